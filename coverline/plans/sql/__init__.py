@@ -1,0 +1,34 @@
+"""What the jobs return, stated as plain DuckDB SQL over the raw tables. The tests compare each job with its file.
+
+The statements favour the obvious way over the fast one. A file may use another file's name as a table.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from importlib import resources
+
+_TABLE_USE = re.compile(r"\b(?:FROM|JOIN|UNPIVOT)\s+(\w+)")
+
+
+@cache
+def _files() -> dict[str, str]:
+    entries = sorted(resources.files(__name__).iterdir(), key=lambda entry: entry.name)
+    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in entries if entry.name.endswith(".sql")}
+
+
+def names() -> list[str]:
+    """The names of all statements."""
+    return list(_files())
+
+
+def statement(name: str) -> str:
+    """One statement, made self-contained by putting the files that it builds on in front of it."""
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_files()[step]})" for step in dict.fromkeys(_build_order(name)))
+    return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def _build_order(name: str) -> list[str]:
+    used = [table for table in dict.fromkeys(_TABLE_USE.findall(_files()[name])) if table in _files()]
+    return [step for table in used for step in _build_order(table)] + [name]
