@@ -61,9 +61,9 @@ def own_texts(markup: str) -> str:
     return f"array_remove({each(f'aggregate({pieces}, {start}, (walk, piece) -> {step}).own', text)}, '')"
 
 
-def inside_div(markup: str, div_id: str) -> str:
-    """What follows the opening tag of the first div with this id; empty if there is none."""
-    return f"regexp_extract({markup}, {literal(_opening('div', div_id) + '(?s:(.*))')}, 1)"
+def after_tag(markup: str, tag: str, element_id: str | None = None) -> str:
+    """What follows the first opening tag of this name and id; empty if there is none."""
+    return f"regexp_extract({markup}, {literal(_opening(tag, element_id) + '(?s:(.*))')}, 1)"
 
 
 def child_divs(content: str) -> str:
@@ -86,9 +86,7 @@ def child_divs(content: str) -> str:
                 (opened, closed) -> array_join(slice({pieces}, opened, coalesce(closed, walk.at) - opened), '')))"""
         return each(starts, lambda div: f"regexp_replace({div}, {literal('^' + _opening('div'))}, '')")
 
-    # A space in front makes the first piece the text before any div tag, even if there is none.
-    pieces = f"split(concat(' ', {content}), {literal(f'(?=</?(?i:div){_NAME_END})')})"
-    return let(f"filter({pieces}, (piece, index) -> index > 0)", children)
+    return let(f"filter({_cut_before_tags(content, 'div')}, (piece, index) -> index > 0)", children)
 
 
 def first_comment(html: str, div_id: str) -> str:
@@ -110,7 +108,7 @@ def first_comment(html: str, div_id: str) -> str:
 
 def table_rows(markup: str, table_id: str | None = None) -> str:
     """The first table, or the first with this id, as an array of body rows of ``td`` markup."""
-    table = f"regexp_extract({markup}, {literal(_opening('table', table_id) + _until('/table'))}, 1)"
+    table = _table_content(after_tag(markup, "table", table_id))
     body = f"regexp_replace({table}, {literal(_opening('thead') + _until('/thead|tbody|tfoot'))}, '')"
     rows = f"regexp_extract_all({body}, {literal(_opening('tr') + _until('/?tr'))}, 1)"
     return each(rows, lambda row: f"regexp_extract_all({row}, {literal(_opening('td') + _until('/td|td|th'))}, 1)")
@@ -127,6 +125,24 @@ def href(anchor: str) -> str:
     return clean(f"get(regexp_extract_all({anchor}, {literal(pattern)}, 1), 0)")
 
 
+def _table_content(rest: str) -> str:
+    """A table's markup up to its own end tag. Tables within its cells lose their row and cell tags."""
+    structure = literal(f"</?(?i:thead|tbody|tfoot|tr|td|th){_NAME_END}{_TAG_REST}")
+    depth = "CASE WHEN walk.depth < 0 THEN -1 ELSE walk.depth + IF(startswith(piece, '</'), -1, int(startswith(piece, '<'))) END"
+
+    def advance(now: str) -> str:
+        kept = f"CASE WHEN {now} = 0 THEN piece WHEN {now} > 0 THEN regexp_replace(piece, {structure}, '') ELSE '' END"
+        return struct({"depth": now, "content": f"concat(walk.content, {kept})"})
+
+    start = struct({"depth": "0", "content": "''"})
+    return f"aggregate({_cut_before_tags(rest, 'table')}, {start}, (walk, piece) -> {let(depth, advance)}).content"
+
+
+def _cut_before_tags(markup: str, tag: str) -> str:
+    """The markup in pieces. The first never starts with a tag; each other starts with an opening or closing one."""
+    return f"split(concat(' ', {markup}), {literal(f'(?=</?(?i:{tag}){_NAME_END})')})"
+
+
 def _up_to_value(tag: str, attribute: str) -> str:
     name = rf"[\s/]*+(?i:{attribute})\s*+=\s*+"
     return rf"<(?i:{tag}){_NAME_END}(?:(?!{name}){_ATTRIBUTE})*+{name}"

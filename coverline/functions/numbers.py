@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from coverline.functions.sql import literal
 
-WHOLE = r"-?[0-9]{1,9}"
+_DIGITS = "[0-9]{1,9}"
+WHOLE = f"-?{_DIGITS}"
 _PLAIN_DECIMAL = r"[+-]?[0-9]++(?:\.[0-9]++)?"
 _DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
@@ -22,9 +23,9 @@ def finite(value: str) -> str:
     return f"nanvl(({value}) - (({value}) - ({value})), NULL)"
 
 
-def whole_number(text: str) -> str:
-    """An optional minus and up to nine digits, as an int."""
-    return f"try_cast({matched(text, WHOLE)} AS INT)"
+def whole_number(text: str, signed: bool = True) -> str:
+    """Up to nine digits, after an optional minus if ``signed``, as an int."""
+    return f"try_cast({matched(text, WHOLE if signed else _DIGITS)} AS INT)"
 
 
 def plain_decimal(text: str) -> str:

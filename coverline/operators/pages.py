@@ -63,7 +63,7 @@ def box_score_fetches(fetches: DataFrame) -> DataFrame:
 
 def with_header(fetches: DataFrame) -> DataFrame:
     """Add the date, teams and final scores, and the last two game notes as ``vegasline`` and ``overunder``."""
-    sections = derive(fetches, {"_sections": markup.child_divs(markup.inside_div(markup.visible("html"), "content"))})
+    sections = derive(fetches, {"_sections": markup.child_divs(markup.after_tag(markup.visible("html"), "div", "content"))})
     facts = f"get({markup.child_divs('get(_sections, 1)')}, 2)"
     parts = {
         "_date": markup.text(f"get({markup.child_divs(facts)}, 0)"),
@@ -74,7 +74,7 @@ def with_header(fetches: DataFrame) -> DataFrame:
     for side in SIDES:
         row = f"get(_line_score, {_POSITION[side]})"
         header[f"{side}_team"] = f"nullif({markup.text(f'get({markup.anchors(f"get({row}, 1)")}, 0)')}, '')"
-        header[f"{side}_score"] = numbers.whole_number(markup.text(f"try_element_at({row}, -1)"))
+        header[f"{side}_score"] = numbers.whole_number(markup.text(f"try_element_at({row}, -1)"), signed=False)
     header["vegasline"] = "try_element_at(_notes, -2)"
     header["overunder"] = "IF(size(_notes) > 1, try_element_at(_notes, -1), NULL)"
     return derive(derive(sections, parts), header).drop("_sections", *parts)

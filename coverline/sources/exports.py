@@ -11,6 +11,7 @@ from coverline.schema import GAME_EXPORT, LINE_EXPORT
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from coverline.schema import TABLES
 from coverline.sources.folders import Folder
 from coverline.sources.store import Store
-from coverline.sources.tables import read_table, table_path
+from coverline.sources.tables import read_table, small_table, table_path
 
 _LAST_BATCH = "last_batch"
 
@@ -58,3 +58,7 @@ def run_batches(stream: DataFrame, store: Store, apply: Callable[[DataFrame], No
         query.awaitTermination()
     finally:
         query.stop()
+    if _LAST_BATCH not in store.notes:
+        # Nothing has arrived yet. An empty batch creates the tables, so that readers find them.
+        apply(small_table(store.spark, [], stream.schema))
+        store.commit()
