@@ -7,7 +7,7 @@ from coverline.functions.numbers import WHOLE, matched
 PASSING_PARTS = ("completions", "attempts", "yards", "touchdowns", "interceptions")
 
 _PASSING_LINE = r"([0-9]{1,9})-([0-9]{1,9})-((?:-|neg)?[0-9]{1,9})-([0-9]{1,9})-([0-9]{1,9})"
-_CLOCK = r"([0-9]{1,2}):([0-5][0-9])"
+_CLOCK = r"[0-9]{1,2}:[0-5][0-9]"
 
 
 def hyphenated(text: str, count: int) -> list[str]:
@@ -30,8 +30,8 @@ def passing_part(line: str, part: str) -> str:
 
 def clock_seconds(clock: str) -> str:
     """A possession clock ``MM:SS`` in seconds."""
-    minutes, seconds = (f"try_cast({matched(f'trim({clock})', _CLOCK, group)} AS INT)" for group in (1, 2))
-    return f"(60 * {minutes} + {seconds})"
+    minutes, seconds = (f"try_cast(substring_index({clock}, ':', {end}) AS INT)" for end in (1, -1))
+    return f"IF({matched(f'trim({clock})', _CLOCK)} IS NULL, NULL, 60 * {minutes} + {seconds})"
 
 
 def share(own: str, other: str) -> str:

@@ -1,8 +1,8 @@
 """Picking divs, comments, table cells and links out of HTML that need not be well formed.
 
 Tag and attribute names match in any case, attributes in any order and with any kind of quotes, and
-the end tags of rows, cells and links may be missing. Repetitions in the patterns are possessive or
-lazy, so they do not recurse on long pages. Nesting is followed by folding over the pieces between tags.
+the end tags of rows, cells and links may be missing. Repeated groups in the patterns are possessive, so
+they neither backtrack nor recurse on long pages. Nesting is followed by folding over the pieces between tags.
 """
 
 from __future__ import annotations
@@ -12,33 +12,36 @@ import re
 from coverline.functions.sql import each, let, literal, struct
 
 _NAME_END = r"(?=[\s/>])"
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
-_ATTRIBUTE = r"""[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+_TAG_REST = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+>"""
+_ATTRIBUTE = r"""[\s/]*[^\s/>=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?"""
 _ANY_TAG = rf"</?[A-Za-z]{_TAG_REST}"
-_VOID_TAG = rf"\A</?(?i:area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr){_NAME_END}|\A<[^>]*/>"
-_COMMENT_TEXT = r"(?:[^-]++|-(?!->))*+"
+_VOID_NAMES = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
+_COMMENT_TEXT = r"(?>[^-]*)(?:-(?!->)[^-]*)*+"
 _COMMENT_REST = rf"!--{_COMMENT_TEXT}(?:-->|\z)"
-_SCRIPT_REST = "|".join(rf"(?is:{name}{_NAME_END}.*?(?:</{name}\s*+>|\z))" for name in ("script", "style"))
-_UNSEEN = f"<(?:{_COMMENT_REST}|{_SCRIPT_REST})"
+_SCRIPT_REST = "|".join(rf"(?is:{name}{_NAME_END}.*?(?:</{name}\s*>|\z))" for name in ("script", "style"))
 _ASCII_SPACE = r"' \t\n\r\u000C\u000B'"
+_NO_TEXTS = "CAST(array() AS ARRAY<STRING>)"
+_NO_NUMBERS = "CAST(array() AS ARRAY<INT>)"
+
+# Apache Commons Text ships with Spark. It knows numeric entities and the named ones of HTML 4.
 _DECODER = "'org.apache.commons.text.StringEscapeUtils', 'unescapeHtml4'"
-_ENTITY_START = literal("(?=&)")
 
 
 def visible(html: str) -> str:
     """The page without its comments, scripts and styles."""
-    return f"regexp_replace({html}, {literal(_UNSEEN)}, '')"
+    return _without(html, f"<(?=[!sS])(?:{_COMMENT_REST}|{_SCRIPT_REST})")
 
 
 def clean(raw: str) -> str:
     """Text with its entities decoded and outer ASCII white space removed."""
 
     def decode(piece: str) -> str:
-        return f"coalesce(try_reflect({_DECODER}, replace({piece}, '&apos;', '&#39;')), {piece})"
+        entity = f"concat('&', {piece})"
+        return f"coalesce(try_reflect({_DECODER}, replace({entity}, '&apos;', '&#39;')), {entity})"
 
     def decode_all(value: str) -> str:
         # Entities are decoded one by one so that a broken one, which stays as written, spoils no other.
-        pieces = each(f"split({value}, {_ENTITY_START})", decode)
+        pieces = f"transform(split({value}, '&'), (part, index) -> IF(index = 0, part, {decode('part')}))"
         return f"IF(contains({value}, '&'), array_join({pieces}, ''), {value})"
 
     return f"btrim({let(raw, decode_all)}, {_ASCII_SPACE})"
@@ -46,101 +49,103 @@ def clean(raw: str) -> str:
 
 def text(markup: str) -> str:
     """All the text in a piece of markup, cleaned."""
-    return clean(f"regexp_replace({markup}, {literal(_ANY_TAG)}, '')")
+    return clean(let(markup, lambda value: f"IF(contains({value}, '<'), {_without(value, _ANY_TAG)}, {value})"))
 
 
 def own_texts(markup: str) -> str:
     """The cleaned, non-blank texts that lie directly in an element, outside its inner tags."""
-    pieces = f"split({markup}, {literal(r'(?=</?[A-Za-z])')})"
+    opens_nothing = literal(rf"\A(?: |</?(?i:{_VOID_NAMES}){_NAME_END}|<[^>]*/>)")
     depth = f"""CASE
-        WHEN piece NOT RLIKE {literal(r"^</?[A-Za-z]")} OR piece RLIKE {literal(_VOID_TAG)} THEN walk.depth
+        WHEN piece RLIKE {opens_nothing} THEN walk.depth
         WHEN startswith(piece, '</') THEN greatest(walk.depth - 1, 0)
         ELSE walk.depth + 1 END"""
-    step = let(depth, lambda now: struct({"depth": now, "own": f"IF({now} = 0, array_append(walk.own, piece), walk.own)"}))
-    start = struct({"depth": "0", "own": "CAST(array() AS ARRAY<STRING>)"})
-    return f"array_remove({each(f'aggregate({pieces}, {start}, (walk, piece) -> {step}).own', text)}, '')"
-
-
-def after_tag(markup: str, tag: str, element_id: str | None = None) -> str:
-    """What follows the first opening tag of this name and id; empty if there is none."""
-    return f"regexp_extract({markup}, {literal(_opening(tag, element_id) + '(?s:(.*))')}, 1)"
-
-
-def child_divs(content: str) -> str:
-    """The contents of the child divs of a div, given what follows its opening tag."""
-
-    def children(pieces: str) -> str:
-        starts = f"""aggregate(
-            {pieces},
-            named_struct('at', 1, 'depth', 0, 'starts', CAST(array() AS ARRAY<INT>), 'ends', CAST(array() AS ARRAY<INT>)),
-            (walk, piece) -> CASE
-                WHEN walk.depth < 0 THEN walk
-                WHEN startswith(piece, '</') THEN named_struct(
-                    'at', walk.at + 1, 'depth', walk.depth - 1, 'starts', walk.starts,
-                    'ends', IF(walk.depth = 1, array_append(walk.ends, walk.at), walk.ends))
-                ELSE named_struct(
-                    'at', walk.at + 1, 'depth', walk.depth + 1,
-                    'starts', IF(walk.depth = 0, array_append(walk.starts, walk.at), walk.starts), 'ends', walk.ends)
-                END,
+
+    def advance(now: str) -> str:
+        return struct({"depth": now, "own": f"IF({now} = 0, array_append(walk.own, piece), walk.own)"})
+
+    pieces = _all(f"concat(' ', {markup})", r"(?s:.)[^<]*(?:<(?!/?[A-Za-z])[^<]*)*+")
+    start = struct({"depth": "0", "own": _NO_TEXTS})
+    own = f"aggregate({pieces}, {start}, (walk, piece) -> {let(depth, advance)}).own"
+    candidates = f"IF(contains({markup}, '<'), {own}, array({markup}))"
+    return f"array_remove({each(candidates, text)}, '')"
+
+
+def div_pieces(markup: str, div_id: str) -> str:
+    """The first div with this id and all that follows it, cut before every opening or closing div tag."""
+    first = _opening("div", div_id)
+    return _all(markup, rf"(?:{first}|\G(?!\A)</?(?i:div){_NAME_END}){_until('/?div')}")
+
+
+def child_divs(pieces: str) -> str:
+    """The child divs of the div that opens an array of :func:`div_pieces`, each as such an array."""
+
+    def children(parts: str) -> str:
+        closes = "startswith(piece, '</')"
+        step = {
+            "at": "walk.at + 1",
+            "depth": f"walk.depth + IF({closes}, -1, 1)",
+            "starts": f"IF(walk.depth = 1 AND NOT {closes}, array_append(walk.starts, walk.at), walk.starts)",
+            "ends": f"IF(walk.depth = 2 AND {closes}, array_append(walk.ends, walk.at), walk.ends)",
+        }
+        return f"""aggregate(
+            {parts},
+            {struct({"at": "1", "depth": "0", "starts": _NO_NUMBERS, "ends": _NO_NUMBERS})},
+            (walk, piece) -> IF(walk.depth = 0 AND walk.at > 1, walk, {struct(step)}),
             walk -> zip_with(walk.starts, walk.ends,
-                (opened, closed) -> array_join(slice({pieces}, opened, coalesce(closed, walk.at) - opened), '')))"""
-        return each(starts, lambda div: f"regexp_replace({div}, {literal('^' + _opening('div'))}, '')")
+                (opened, closed) -> slice({parts}, opened, coalesce(closed, walk.at) - opened)))"""
 
-    return let(f"filter({_cut_before_tags(content, 'div')}, (piece, index) -> index > 0)", children)
+    return let(pieces, children)
 
 
 def first_comment(html: str, div_id: str) -> str:
     """The trimmed content of the first comment within the first div with this id; null if there is none."""
     opening = _opening("div", div_id)
-    up_to_div = rf"\A(?:[^<]++|{_UNSEEN}|(?!{opening})<)*+{opening}"
-    up_to_comment = rf"(?:[^<]++|<(?:{_SCRIPT_REST})|<(?!!--))*+"
-    stretch = f"regexp_extract({html}, {literal(f'{up_to_div}({up_to_comment}<!--{_COMMENT_TEXT})-->')}, 1)"
+    up_to_div = rf"\A(?:[^<]+|<(?![!sSdD])|<(?:{_COMMENT_REST}|{_SCRIPT_REST})|(?!{opening})<)*+{opening}"
+    up_to_comment = rf"(?:[^<]+|<(?:{_SCRIPT_REST}|(?!!--)))*+"
 
-    def content(found: str, lead: str) -> str:
-        slashes = f"regexp_extract_all({visible(lead)}, {literal(f'<(/?)(?i:div){_NAME_END}')}, 1)"
+    def content(stretch: str, lead: str) -> str:
+        slashes = _all(visible(lead), f"<(/?)(?i:div){_NAME_END}", 1)
         open_divs = f"aggregate({slashes}, 1, (depth, slash) -> IF(depth = 0, 0, depth + IF(slash = '', 1, -1)))"
-        comment = f"substring({found}, length({lead}) + length('<!--') + 1)"
-        return f"CASE WHEN {found} <> '' AND {open_divs} > 0 THEN btrim({comment}, {_ASCII_SPACE}) END"
+        comment = f"substring({stretch}, length({lead}) + length('<!--') + 1)"
+        return f"CASE WHEN {stretch} <> '' AND {open_divs} > 0 THEN btrim({comment}, {_ASCII_SPACE}) END"
 
-    lead_pattern = literal("^" + up_to_comment)
-    return let(stretch, lambda found: let(f"regexp_extract({found}, {lead_pattern}, 0)", lambda lead: content(found, lead)))
+    return let(
+        _first(html, f"{up_to_div}({up_to_comment}<!--{_COMMENT_TEXT})-->", 1),
+        lambda stretch: let(_first(stretch, rf"\A{up_to_comment}"), lambda lead: content(stretch, lead)),
+    )
 
 
 def table_rows(markup: str, table_id: str | None = None) -> str:
     """The first table, or the first with this id, as an array of body rows of ``td`` markup."""
-    table = _table_content(after_tag(markup, "table", table_id))
-    body = f"regexp_replace({table}, {literal(_opening('thead') + _until('/thead|tbody|tfoot'))}, '')"
-    rows = f"regexp_extract_all({body}, {literal(_opening('tr') + _until('/?tr'))}, 1)"
-    return each(rows, lambda row: f"regexp_extract_all({row}, {literal(_opening('td') + _until('/td|td|th'))}, 1)")
+    head = _opening("thead") + _until("/thead|tbody|tfoot")
+    row = _opening("tr") + _until("/?tr|thead")
+    rows = f"array_remove({_all(_table(markup, table_id), f'{head}|({row})', 1)}, '')"
+    return each(rows, lambda cells: _all(cells, f"{_opening('td')}({_until('/td|td|th')})", 1))
 
 
 def anchors(markup: str) -> str:
     """Every ``a`` element, from its opening tag to the end of its text."""
-    return f"regexp_extract_all({markup}, {literal(_opening('a') + _until('/?a'))}, 0)"
+    return _all(markup, _opening("a") + _until("/?a"))
 
 
 def href(anchor: str) -> str:
     """The cleaned ``href`` of one of the :func:`anchors`; null if it has none."""
-    pattern = "^" + _up_to_value("a", "href") + r"""["']?((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    return clean(f"get(regexp_extract_all({anchor}, {literal(pattern)}, 1), 0)")
+    value = r"""["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
+    return clean(f"get({_all(anchor, '^' + _up_to_value('a', 'href') + value, 1)}, 0)")
 
 
-def _table_content(rest: str) -> str:
+def _table(markup: str, table_id: str | None) -> str:
     """A table's markup up to its own end tag. Tables within its cells lose their row and cell tags."""
-    structure = literal(f"</?(?i:thead|tbody|tfoot|tr|td|th){_NAME_END}{_TAG_REST}")
-    depth = "CASE WHEN walk.depth < 0 THEN -1 ELSE walk.depth + IF(startswith(piece, '</'), -1, int(startswith(piece, '<'))) END"
+    pieces = _all(markup, rf"(?:{_opening('table', table_id)}|\G(?!\A)</?(?i:table){_NAME_END}){_until('/?table')}")
+    flattened = _without("piece", f"</?(?i:thead|tbody|tfoot|tr|td|th){_NAME_END}{_TAG_REST}")
+    depth = "IF(walk.depth = 0 AND walk.content <> '', 0, walk.depth + IF(startswith(piece, '</'), -1, 1))"
 
     def advance(now: str) -> str:
-        kept = f"CASE WHEN {now} = 0 THEN piece WHEN {now} > 0 THEN regexp_replace(piece, {structure}, '') ELSE '' END"
+        kept = f"CASE {now} WHEN 0 THEN '' WHEN 1 THEN piece ELSE {flattened} END"
         return struct({"depth": now, "content": f"concat(walk.content, {kept})"})
 
     start = struct({"depth": "0", "content": "''"})
-    return f"aggregate({_cut_before_tags(rest, 'table')}, {start}, (walk, piece) -> {let(depth, advance)}).content"
-
-
-def _cut_before_tags(markup: str, tag: str) -> str:
-    """The markup in pieces. The first never starts with a tag; each other starts with an opening or closing one."""
-    return f"split(concat(' ', {markup}), {literal(f'(?=</?(?i:{tag}){_NAME_END})')})"
+    return f"aggregate({pieces}, {start}, (walk, piece) -> {let(depth, advance)}).content"
 
 
 def _up_to_value(tag: str, attribute: str) -> str:
@@ -156,5 +161,17 @@ def _opening(tag: str, element_id: str | None = None) -> str:
 
 
 def _until(tags: str) -> str:
-    """A group that takes everything before the next of these tags."""
-    return f"((?:[^<]++|<(?!(?i:{tags}){_NAME_END}))*+)"
+    """A pattern for everything before the next of these tags."""
+    return f"(?>[^<]*)(?:<(?!(?i:{tags}){_NAME_END})[^<]*)*+"
+
+
+def _first(value: str, pattern: str, group: int = 0) -> str:
+    return f"regexp_extract({value}, {literal(pattern)}, {group})"
+
+
+def _all(value: str, pattern: str, group: int = 0) -> str:
+    return f"regexp_extract_all({value}, {literal(pattern)}, {group})"
+
+
+def _without(value: str, pattern: str) -> str:
+    return f"regexp_replace({value}, {literal(pattern)}, '')"

@@ -8,14 +8,16 @@ from coverline.functions.sql import literal
 
 _DIGITS = "[0-9]{1,9}"
 WHOLE = f"-?{_DIGITS}"
-_PLAIN_DECIMAL = r"[+-]?[0-9]++(?:\.[0-9]++)?"
-_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_PLAIN_DECIMAL = r"[+-]?[0-9]+(?:\.[0-9]+)?"
+_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def matched(text: str, pattern: str, group: int = 0) -> str:
-    """One group of ``pattern`` if it matches the whole text, else the empty string."""
+    """The text, or one group of it, if ``pattern`` matches all of it; else null."""
     whole_text = literal(rf"\A(?:{pattern})\z")
-    return f"regexp_extract({text}, {whole_text}, {group})"
+    if group == 0:
+        return f"IF({text} RLIKE {whole_text}, {text}, NULL)"
+    return f"get(regexp_extract_all({text}, {whole_text}, {group}), 0)"
 
 
 def finite(value: str) -> str:

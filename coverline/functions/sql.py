@@ -54,7 +54,7 @@ def each(items: str, body: Callable[[str], str]) -> str:
 
 def let(value: str, body: Callable[[str], str]) -> str:
     """``body`` applied to a costly ``value``, which is computed once however often ``body`` names it."""
-    return f"{each(array([value]), body)}[0]"
+    return body(value) if value.isidentifier() else f"{each(array([value]), body)}[0]"
 
 
 def named(expressions: Mapping[str, str]) -> list[Column]:

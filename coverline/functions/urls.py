@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from coverline.functions.sql import let, literal, struct
+from coverline.functions.sql import each, let, literal, struct
 
 # Each part keeps its delimiter, so the empty string means that the part is absent.
 _PARTS = literal(r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*+:)?(//[^/?#]*+)?([^?#]*+)(\?[^#]*+)?")
 _PART_NAMES = ("scheme", "authority", "path", "query")
+_PLAIN_PATH = literal(r"\A(?:/[^/.#][^/#]*)++\z")
 _DIRECTORY = literal(r"(?s)\A(.*/)")
 _FINAL_DOTS = literal(r"(/\.\.?)\z")
 
 
-def resolve(base: str, link: str) -> str:
-    """The absolute address of ``link`` on the page at ``base``, without a fragment."""
-    return let(_parts(base), lambda page: let(_parts(link), lambda target: _combine(page, target)))
+def resolve_all(base: str, links: str) -> str:
+    """The absolute addresses, without fragments, of an array of links on the page at ``base``."""
+
+    def resolve(page: str, link: str) -> str:
+        in_full = let(_parts(link), lambda target: _combine(page, target))
+        return f"IF({link} RLIKE {_PLAIN_PATH}, concat({page}.scheme, {page}.authority, {link}), {in_full})"
+
+    return let(_parts(base), lambda page: each(links, lambda link: resolve(page, link)))
 
 
 def _parts(url: str) -> str:

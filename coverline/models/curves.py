@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,13 +15,12 @@ from coverline.models import classifiers, linear
 from coverline.models.moments import Moments, moments_of_subsets
 from coverline.models.passes import as_doubles, summarize_blocks
 from coverline.models.stages import Stage
+from coverline.session import concurrently
 from coverline.sources.tables import small_table
 from coverline.workspace import cached
 
 TRAIN_SHARES = (0.1, 0.325, 0.55, 0.775, 1.0)
 
-_CONCURRENT_FITS = 5
-
 
 @dataclass(frozen=True)
 class CurveDesign:
@@ -85,7 +84,8 @@ def learning_curve(examples: DataFrame, fit: Callable[[DataFrame], Stage | None]
     ``fit`` may be the method of a Spark ML estimator. ``score`` is an aggregate expression over its output.
     """
 
-    def evaluate(split: int, limit: float) -> tuple:
+    def evaluate(trial: tuple[int, float]) -> tuple:
+        split, limit = trial
         drawn = derive(table, {"_draw": uniform([literal(split), quote(design.key)], design.seed)})
         side = f"CASE WHEN _draw < {literal(limit)} THEN 'train' WHEN _draw >= {literal(1 - design.test_share)} THEN 'test' END"
         sides = derive(drawn, {"_side": side}).where("_side IS NOT NULL")
@@ -96,10 +96,9 @@ def learning_curve(examples: DataFrame, fit: Callable[[DataFrame], Stage | None]
         found = {name: (rows, value) for name, rows, value in scores.collect()}
         return *found.get("train", (0, None)), found.get("test", (0, None))[1]
 
-    with cached(examples) as table, ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        pending = [[pool.submit(evaluate, split, limit) for limit in design.limits()] for split in range(design.splits)]
-        results = np.array([[future.result() for future in split] for split in pending], dtype=float)
-    return _summary(examples.sparkSession, design, *np.moveaxis(results, -1, 0))
+    with cached(examples) as table:
+        results = concurrently(table.sparkSession, evaluate, itertools.product(range(design.splits), design.limits()))
+    return _summary(examples.sparkSession, design, *np.array(results, dtype=float).T.reshape(3, design.splits, -1))
 
 
 def _summary(spark: SparkSession, design: CurveDesign, rows: np.ndarray, train: np.ndarray, test: np.ndarray) -> DataFrame:

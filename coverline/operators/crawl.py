@@ -19,11 +19,13 @@ FETCH_PRECEDENCE = ("fetched_at", "page_id")
 
 def index_links(fetches: DataFrame, index_suffix: str = INDEX_SUFFIX, link_text: str = LINK_TEXT) -> DataFrame:
     """``index_url``, ``league_id`` and the absolute ``link_url`` of every matching anchor on a current index."""
-    matching = f"filter({markup.anchors(markup.visible('html'))}, anchor -> contains({markup.text('anchor')}, {literal(link_text)}))"
+    anchors = markup.anchors(markup.visible("html"))
+    matching = f"filter({anchors}, anchor -> contains({markup.text('anchor')}, {literal(link_text)}))"
+    links = urls.resolve_all("url", f"array_compact({each(matching, markup.href)})")
     indexes = fetches.where(f"endswith(url, {literal(index_suffix)}) AND {FETCHED}")
-    indexes = indexes.selectExpr("url", "league_id", *FETCH_PRECEDENCE, f"{each(matching, markup.href)} AS hrefs")
-    anchors = best_per_key(indexes, ["url"], FETCH_PRECEDENCE).selectExpr("url", "league_id", "explode(hrefs) AS href")
-    return anchors.where("href IS NOT NULL").selectExpr("url AS index_url", f"{urls.resolve('url', 'href')} AS link_url", "league_id")
+    indexes = indexes.selectExpr("url AS index_url", "league_id", *FETCH_PRECEDENCE, f"{links} AS links")
+    current = best_per_key(indexes, ["index_url"], FETCH_PRECEDENCE)
+    return current.selectExpr("index_url", "explode(links) AS link_url", "league_id")
 
 
 def linked_games(judged: DataFrame, links: DataFrame) -> DataFrame:

@@ -21,24 +21,23 @@ _RANKS_PER_ROW = 4096
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """Each column's counts in equal-width bins, empty bins included. The last bin includes the maximum."""
-    binned = _binned(df, columns, bins).selectExpr("lows", "highs", "posexplode(bins) AS (column_no, bin)")
-    cell = {"games": "count(*)", "low": "min(lows[column_no])", "high": "min(highs[column_no])"}
-    filled = binned.where("bin IS NOT NULL").groupBy("column_no", "bin").agg(*named(cell))
-    whole = filled.groupBy("column_no", "low", "high").agg(*named({"counts": "map_from_entries(collect_list((bin, games)))"}))
-    return whole.selectExpr("*", f"explode(sequence(1, {bins})) AS bin").selectExpr(
-        f"{_name_of('column_no', columns)} AS variable",
-        "bin",
-        f"low + (bin - 1) * (high - low) / {bins} AS bin_low",
-        f"low + bin * (high - low) / {bins} AS bin_high",
-        "coalesce(try_element_at(counts, bin), 0) AS games",
-    )
+    binned, ranges = _binned(df, columns, bins)
+    counts = binned.selectExpr("posexplode(bins) AS (column_no, bin)").groupBy("column_no", "bin").count()
+    edges = [
+        (columns.index(name), name, at + 1, low + at * (high - low) / bins, low + (at + 1) * (high - low) / bins)
+        for name, (low, high) in ranges.items()
+        for at in range(bins)
+    ]
+    grid = small_table(df.sparkSession, edges, "column_no int, variable string, bin int, bin_low double, bin_high double")
+    return grid.join(counts, ["column_no", "bin"], "left").selectExpr("variable", "bin", "bin_low", "bin_high", "coalesce(count, 0) AS games")
 
 
 def pair_counts(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """For each pair of columns, the rows in every occupied cell of the grid of their histogram bins."""
     columns = sorted(columns)
     pairs = array(struct({"a": str(a), "b": str(b)}) for a, b in itertools.combinations(range(len(columns)), 2))
-    cells = _binned(df, columns, bins).selectExpr("bins", f"inline({pairs})")
+    binned, _ = _binned(df, columns, bins)
+    cells = binned.selectExpr("bins", f"inline({pairs})")
     counts = cells.selectExpr("a", "b", "bins[a] AS bin_a", "bins[b] AS bin_b").na.drop().groupBy("a", "b", "bin_a", "bin_b").count()
     names = [f"{_name_of(end, columns)} AS variable_{end}" for end in "ab"]
     return counts.selectExpr(*names, "bin_a", "bin_b", "count AS games")
@@ -123,19 +122,20 @@ def _stacked(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.selectExpr(f"posexplode({values}) AS (column_no, value)").na.drop()
 
 
-def _binned(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
-    """For each row the arrays ``bins``, ``lows`` and ``highs``, with one entry per column."""
-    values = [f"double({quote(name)})" for name in columns]
-    padding = [f"IF(min({value}) = max({value}), 0.5D, 0D)" for value in values]
-    bounds = {
-        "lows": array(f"min({value}) - {pad}" for value, pad in zip(values, padding)),
-        "highs": array(f"max({value}) + {pad}" for value, pad in zip(values, padding)),
+def _binned(df: DataFrame, columns: Sequence[str], bins: int) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
+    """Each row's ``bins``, one for every column, and the range that is divided for each column that has values."""
+    table = materialize(df.select(*named({name: f"double({quote(name)})" for name in columns})))
+    bounds = table.selectExpr(*(f"array(min({quote(name)}), max({quote(name)}))" for name in columns)).first()
+    ranges = {
+        name: (low, high) if low < high else (low - 0.5, high + 0.5) for name, (low, high) in zip(columns, bounds) if low is not None
     }
-    numbers = (
-        f"IF({value} IS NULL, NULL, least({bins}, 1 + int({bins} * ({value} - lows[{at}]) / (highs[{at}] - lows[{at}]))))"
-        for at, value in enumerate(values)
-    )
-    return with_summary(df.select(*map(quote, columns)), (), bounds).selectExpr("lows", "highs", f"{array(numbers)} AS bins")
+
+    def bin_of(name: str) -> str:
+        low, high = ranges.get(name, (0.0, 1.0))
+        number = f"1 + int({bins} * ({quote(name)} - {literal(low)}) / {literal(high - low)})"
+        return f"IF({quote(name)} IS NULL, NULL, least({bins}, {number}))"
+
+    return table.selectExpr(f"{array(map(bin_of, columns))} AS bins"), ranges
 
 
 def _name_of(number: str, columns: Sequence[str]) -> str:

@@ -53,7 +53,7 @@ def refresh_league_seasons(store: Store, table: str, change: Change, compute: Ca
 
 def apply_fetches(store: Store, judged: DataFrame) -> None:
     """Keep each game's newest readable fetch in the games table and quarantine the unreadable ones."""
-    store.append("rejected_pages", pages.rejected_fetches(judged))
+    store.quarantine("rejected_pages", pages.rejected_fetches(judged), append=True)
     upsert(store, GAMES, derive(pages.readable_fetches(judged), {"season": dates.season("game_date")}), ["game_id"], FETCH_PRECEDENCE)
 
 

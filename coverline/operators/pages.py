@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from coverline.functions import boxscore, dates, markup, numbers
-from coverline.functions.sql import array, derive, each, literal, struct
+from coverline.functions.sql import array, derive, each, let, literal, struct
 from coverline.operators.sides import per_side
 from coverline.schema import BOX_SCORE, GAME_FIELDS, SIDES, box_field
 
@@ -63,18 +63,21 @@ def box_score_fetches(fetches: DataFrame) -> DataFrame:
 
 def with_header(fetches: DataFrame) -> DataFrame:
     """Add the date, teams and final scores, and the last two game notes as ``vegasline`` and ``overunder``."""
-    sections = derive(fetches, {"_sections": markup.child_divs(markup.after_tag(markup.visible("html"), "div", "content"))})
+    sections = derive(fetches, {"_sections": markup.child_divs(markup.div_pieces(markup.visible("html"), "content"))})
     facts = f"get({markup.child_divs('get(_sections, 1)')}, 2)"
+    notes = f"flatten({_hidden_rows('game_info')})"
     parts = {
-        "_date": markup.text(f"get({markup.child_divs(facts)}, 0)"),
-        "_line_score": markup.table_rows("get(_sections, 2)"),
-        "_notes": f"flatten({each(f'flatten({_hidden_rows("game_info")})', markup.own_texts)})",
+        "_date": markup.text(f"array_join(get({markup.child_divs(facts)}, 0), '')"),
+        "_line_score": markup.table_rows("array_join(get(_sections, 2), '')"),
+        "_notes": f"flatten({each(notes, markup.own_texts)})",
     }
     header = {"game_date": dates.long_date("_date")}
     for side in SIDES:
         row = f"get(_line_score, {_POSITION[side]})"
-        header[f"{side}_team"] = f"nullif({markup.text(f'get({markup.anchors(f"get({row}, 1)")}, 0)')}, '')"
-        header[f"{side}_score"] = numbers.whole_number(markup.text(f"try_element_at({row}, -1)"), signed=False)
+        links = markup.anchors(f"get({row}, 1)")
+        last_cell = markup.text(f"try_element_at({row}, -1)")
+        header[f"{side}_team"] = f"nullif({markup.text(f'get({links}, 0)')}, '')"
+        header[f"{side}_score"] = let(last_cell, lambda text: numbers.whole_number(text, signed=False))
     header["vegasline"] = "try_element_at(_notes, -2)"
     header["overunder"] = "IF(size(_notes) > 1, try_element_at(_notes, -1), NULL)"
     return derive(derive(sections, parts), header).drop("_sections", *parts)

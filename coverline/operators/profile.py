@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Sequence
 
@@ -15,23 +16,38 @@ from coverline.operators.relational import lookup, shuffle_tasks
 from coverline.sources.tables import small_table
 
 _NORMAL_95 = 1.96
+_SKETCH_BITS = 15
 
 
 def exact_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's type, number of distinct values and of missing ones, ranked from the fewest values up."""
-    cells, slots = _cells(df, columns)
-    present = " OR ".join(f"{slot} IS NOT NULL" for slot in slots)
-    values = cells.groupBy("column_no", *slots).count()
-    counts = values.groupBy("column_no").agg(*named({"levels": f"count_if({present})", "missing": f"sum(IF({present}, 0, count))"}))
-    return derive(_by_column(df, columns, counts), {"position": "row_number() OVER (ORDER BY levels, column_name)"})
+    """Each column's type, number of distinct values and of missing ones, ranked from the fewest values up.
 
-
-def approximate_levels(df: DataFrame, columns: Sequence[str], relative_error: float = 0.01) -> DataFrame:
+    The columns of each type are stacked and counted by value, so every column is read once and none is cast.
+    """
+    types, counts = dict(df.dtypes), []
+    for kind in dict.fromkeys(types[name] for name in columns):
+        names = [name for name in columns if types[name] == kind]
+        cells = df.selectExpr(f"posexplode({array(_present(name, kind) for name in names)}) AS (column_no, value)")
+        tally = {"levels": "count(value)", "missing": "sum(IF(value IS NULL, count, 0))"}
+        found = cells.groupBy("column_no", "value").count().groupBy("column_no").agg(*named(tally))
+        counts.append(found.selectExpr(f"{array(map(literal, names))}[column_no] AS column_name", *tally))
+    listed = small_table(df.sparkSession, [(name, types[name]) for name in columns], "column_name string, data_type string")
+    levels = listed.join(functools.reduce(DataFrame.union, counts), "column_name", "left").na.fill(0)
+    return derive(levels, {"position": "row_number() OVER (ORDER BY levels, column_name)"})
+
+
+def approximate_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's type, count of values and estimated distinct values. Only fixed-size sketches are shuffled."""
-    cells, slots = _cells(df, columns)
-    present = cells.where(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
-    estimate = f"approx_count_distinct(xxhash64({', '.join(slots)}), {literal(relative_error)})"
-    return _by_column(df, columns, present.groupBy("column_no").agg(*named({"present": "count(*)", "approx_levels": estimate})))
+
+    def describe(name: str, kind: str) -> str:
+        value = _present(name, kind)
+        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"
+        # The estimate of a sketch depends on the order of the rows until the sketch has been through a union.
+        estimate = f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+        return struct({"column_name": literal(name), "data_type": literal(kind), "present": f"count({value})", "approx_levels": estimate})
+
+    types = dict(df.dtypes)
+    return df.selectExpr(f"inline({array(describe(name, types[name]) for name in columns)})")
 
 
 def group_means(df: DataFrame, by: Sequence[str], target: str) -> DataFrame:
@@ -94,21 +110,5 @@ def rank_by_correlation(df: DataFrame, columns: Sequence[str], target: str) -> D
     )
 
 
-def _cells(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """One row per cell, with the value in the one slot column of its type so that nothing is turned into text."""
-    types = dict(df.dtypes)
-    slots = {kind: f"slot_{number}" for number, kind in enumerate(sorted({types[name] for name in columns}))}
-
-    def cell(number: int, name: str) -> str:
-        value = f"IF(isnan({quote(name)}), NULL, {quote(name)})" if types[name] in ("float", "double") else quote(name)
-        filled = {slot: value if kind == types[name] else f"CAST(NULL AS {kind})" for kind, slot in slots.items()}
-        return struct({"column_no": str(number), **filled})
-
-    return df.selectExpr(f"inline({array(itertools.starmap(cell, enumerate(columns)))})"), list(slots.values())
-
-
-def _by_column(df: DataFrame, columns: Sequence[str], counts: DataFrame) -> DataFrame:
-    types = dict(df.dtypes)
-    listed = [(number, name, types[name]) for number, name in enumerate(columns)]
-    names = small_table(df.sparkSession, listed, "column_no int, column_name string, data_type string")
-    return names.join(counts, "column_no", "left").drop("column_no").na.fill(0)
+def _present(name: str, kind: str) -> str:
+    return f"nanvl({quote(name)}, NULL)" if kind in ("float", "double") else quote(name)

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 
 from coverline.functions.sql import derive, named, quote, struct
 
+BROADCAST_BYTES = 32 * 2**20
+
+_ROW_OVERHEAD_BYTES = 64
+
 
 def top_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each key in the given SQL sort order, numbered in ``position``.
@@ -32,11 +36,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     later steps from inheriting a partitioning by league. Null keys match each other. Whether the table is
     small enough to broadcast is left to Spark's size check.
     """
-    key = f"struct({_listed(on)}) AS _key"
+    key = struct({f"part_{at}": quote(name) for at, name in enumerate(on)}) + " AS _key"
     keyed_table = table.selectExpr(key, *(quote(name) for name in table.columns if name not in on))
     return rows.selectExpr("*", key).join(keyed_table, "_key", how).drop("_key")
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Measure whether a table of join keys is small enough to broadcast.
+
+    Adaptive execution would find out as well, but only after shuffling the large side.
+    """
+    size = keys.selectExpr(f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES})").first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def with_summary(df: DataFrame, by: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """Add aggregates of each row's group, or of the whole table, without moving a group into one task."""
     if by:

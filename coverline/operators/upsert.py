@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from coverline.operators.relational import best_per_key, lookup
+from coverline.operators.relational import best_per_key, fits_broadcast, lookup
 from coverline.sources.store import Store
 from coverline.workspace import materialize
 
@@ -34,7 +34,8 @@ def upsert(
     """Write each key's best row, unless the stored row is at least as great in the ``precedence`` columns.
 
     The outcome is therefore the same in whatever order rows arrive, and rows seen before change nothing.
-    To find the rivals, only the key, precedence and ``place`` columns of the stored table are read.
+    To find the rivals, only the key, precedence and ``place`` columns of the stored table are read, and for
+    a small delivery they are not shuffled.
     """
     best = best_per_key(rows, key, precedence)
     rank, where = (f"struct({', '.join(columns)})" for columns in (precedence, place))
@@ -42,7 +43,10 @@ def upsert(
         store.write(table, best, split_by="season")
         return Change(store.read(table).selectExpr("*", f"{where} AS place", f"IF(false, {where}, NULL) AS displaced"), store.splits(table))
 
-    rivals = store.read(table).selectExpr(*key, f"{rank} AS _rival", f"{where} AS displaced")
+    rivals, keys = store.read(table), rows.selectExpr(*key)
+    if fits_broadcast(keys):
+        rivals = rivals.join(keys.hint("broadcast"), list(key), "left_semi")
+    rivals = rivals.selectExpr(*key, f"{rank} AS _rival", f"{where} AS displaced")
     winners = best.join(rivals, list(key), "left").where(f"_rival IS NULL OR {rank} > _rival")
     written = materialize(winners.selectExpr(*rows.columns, f"{where} AS place", "displaced"))
     seasons = seasons_of(_places(written))
@@ -53,6 +57,7 @@ def upsert(
 def replace_rows(store: Store, table: str, scope: DataFrame, rows: DataFrame, seasons: Sequence[int]) -> None:
     """Delete the stored rows that match a row of ``scope`` and insert ``rows``, all within ``seasons``."""
     if seasons:
+        scope = scope.hint("broadcast") if fits_broadcast(scope) else scope
         kept = lookup(in_seasons(store.read(table), seasons), scope, scope.columns, "left_anti")
         store.write_splits(table, kept.unionByName(rows), "season", seasons)
 

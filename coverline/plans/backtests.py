@@ -28,7 +28,7 @@ from coverline.plans.inputs import (
 from coverline.schema import EFF8, EFF9, LEAGUE_SEASON, RAW8, VOL8, statistics_of
 from coverline.sources.store import Store, publish
 from coverline.sources.tables import small_table
-from coverline.workspace import cached, materialize
+from coverline.workspace import materialize
 
 GAME_WEEK = ("game_id", *LEAGUE_SEASON, "week")
 GRADED_PICK = (*GAME_WEEK, "home_line", "cover", "home_prob", "model_line", "pick", "hit")
@@ -96,8 +96,7 @@ def forest_backtest(
     Publishes ``picks`` and reports their hit rate.
     """
     study = load_study(spark, data_dir, EFF9, cutoff)
-    with cached(study.sharded(study.train).selectExpr(*EFF9, "home_win")) as examples:
-        model = linear.EVEN_CHANCES if examples.isEmpty() else trees.fit_forest(examples, EFF9, "home_win", size, depth)
+    model = trees.fit_divided_forest(study.train, EFF9, "home_win", "game_id", size, depth) or linear.EVEN_CHANCES
     holdout_r2 = metrics.measure(model.transform(study.test), metrics.r_squared("home_win", "prediction"))
     predicted = model.transform(study.matchups(FIRST_BACKTEST_WEEK).where("played"))
     sheet = picks.graded_probabilities(predicted, "prediction").selectExpr(*GRADED_PICK, f"{double(holdout_r2)} AS holdout_r2")

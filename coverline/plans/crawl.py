@@ -8,7 +8,7 @@ from coverline.operators import crawl, maintenance, pages
 from coverline.plans.inputs import load_fetches
 from coverline.schema import GAME_FIELDS
 from coverline.sources import exports
-from coverline.sources.store import Store, publish
+from coverline.sources.store import Store
 from coverline.sources.tables import read_table
 from coverline.workspace import materialize
 
@@ -51,7 +51,10 @@ def page_side_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The box-score fetches that give no game, and why. Publishes them with their html as ``rejected_pages``."""
     judged = pages.judge_fetches(load_fetches(spark, data_dir).where("game_id IS NOT NULL"))
-    return publish(pages.rejected_fetches(judged), "rejected_pages", output).selectExpr("page_id", "url", "game_id", "reason")
+    store = Store(spark, output)
+    store.quarantine("rejected_pages", pages.rejected_fetches(judged))
+    store.commit()
+    return store.read("rejected_pages").selectExpr("page_id", "url", "game_id", "reason")
 
 
 def scrape_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,7 +87,7 @@ def extract_crawl(store: Store, data_dir: str) -> DataFrame:
     """The games that the crawl's indexes lead to. Each page is parsed once, and bad pages are quarantined."""
     fetches = load_fetches(store.spark, data_dir)
     judged = materialize(pages.judge_fetches(fetches))
-    store.write("rejected_pages", pages.rejected_fetches(judged))
+    store.quarantine("rejected_pages", pages.rejected_fetches(judged))
     return crawl.linked_games(judged, crawl.index_links(fetches))
 
 

@@ -22,7 +22,7 @@ def clean_games(spark: SparkSession, data_dir: str, output: str | None = None) -
     """
     records = read_table(spark, data_dir, "scraped_games")
     store = Store(spark, output)
-    store.write("rejected_records", games.rejected_records(records))
+    store.quarantine("rejected_records", games.rejected_records(records))
     maintenance.apply_scrapes(store, records)
     store.commit()
     return store.read(maintenance.GAMES).selectExpr(*games.GAME_COLUMNS)
@@ -34,9 +34,9 @@ def load_game_folder(spark: SparkSession, folder: str, output: str | None = None
     Publishes ``games``, split by season, and ``rejected_lines`` with file, line number and reason.
     """
     store = Store(spark, output)
-    with cached(game_files.judge_lines(game_files.read_game_folder(spark.read, folder, default_league))) as lines:
-        store.write("rejected_lines", game_files.rejected_lines(lines))
-        maintenance.apply_export_lines(store, lines)
+    lines = materialize(game_files.judge_lines(game_files.read_game_folder(spark.read, folder, default_league)))
+    store.quarantine("rejected_lines", game_files.rejected_lines(lines))
+    maintenance.apply_export_lines(store, lines)
     store.commit()
     return store.read(maintenance.GAMES).drop("exported_at")
 
@@ -89,9 +89,9 @@ def read_feature_folder(spark: SparkSession, folder: str, output: str | None = N
     Publishes ``examples`` and ``rejected_lines``.
     """
     store = Store(spark, output)
-    with cached(feature_files.judge_examples(feature_files.read_feature_folder(spark, folder, separator))) as lines:
-        store.write("rejected_lines", feature_files.rejected_examples(lines))
-        store.write("examples", feature_files.accepted_examples(lines))
+    lines = materialize(feature_files.judge_examples(feature_files.read_feature_folder(spark, folder, separator)))
+    store.quarantine("rejected_lines", feature_files.rejected_examples(lines))
+    store.write("examples", feature_files.accepted_examples(lines))
     store.commit()
     return store.read("examples")
 

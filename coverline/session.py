@@ -1,9 +1,11 @@
-"""The Spark session that the command line and the tests use."""
+"""Starting a Spark session, and running several small jobs in it at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -14,8 +16,18 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+CONCURRENT_JOBS = 10
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("coverline").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently[Item, Result](spark: SparkSession, run: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``run`` for each item, several at a time, with the caller's job group and scheduler pool. Order is kept."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        # Each call gets its own copy of the caller's properties, because Spark changes them while a query runs.
+        pending = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+        return [future.result() for future in pending]

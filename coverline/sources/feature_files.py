@@ -1,7 +1,7 @@
 """Delimited all-number files of training examples, whose column ``class`` is the label.
 
-The files come as a table with one row per file, or from a folder. In a folder, a path may carry the tag
-``examples=<file_id>_<separator in hexadecimal>``. A file without it has the default separator and is
+The files come as a table with one row per file, or from a folder. In a folder, a file may be named
+``file<file_id>_sep<separator in hexadecimal>.txt``. Any other file has the default separator and is
 identified by a hash of its path.
 """
 
@@ -13,18 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverline.functions import delimited, numbers
 from coverline.functions.sql import array, derive, literal, quote
-from coverline.operators.relational import spread
 from coverline.sources.text_files import numbered_lines, read_files, write_files
 
 LABEL_FIELD = "class"
 INPUTS = tuple(f"x{number}" for number in range(1, 9))
 
-_PATH_TAG = literal(r"examples=(-?[0-9]+)_([0-9A-F]*)/")
+_TAGGED_NAME = literal(r"/file(-?[0-9]+)_sep([0-9A-F]*)\.txt\z")
 
 
 def read_feature_folder(spark: SparkSession, folder: str, separator: str = ",") -> DataFrame:
     """The feature files under a folder, one row per file."""
-    file_id, coded_separator = (f"regexp_extract(file_path, {_PATH_TAG}, {group})" for group in (1, 2))
+    file_id, coded_separator = (f"regexp_extract(file_path, {_TAGGED_NAME}, {group})" for group in (1, 2))
     return read_files(spark.read, folder).selectExpr(
         f"coalesce(try_cast({file_id} AS BIGINT), xxhash64(file_path)) AS file_id",
         f"IF({file_id} = '', {literal(separator)}, string(unhex({coded_separator}))) AS field_sep",
@@ -33,9 +32,8 @@ def read_feature_folder(spark: SparkSession, folder: str, separator: str = ",")
 
 
 def unpack_feature_files(files: DataFrame, folder: str) -> None:
-    """Restore a table of feature files to a new folder of tagged files."""
-    tagged = derive(spread(files, "file_id"), {"examples": "concat(file_id, '_', hex(field_sep))"})
-    write_files(tagged, folder, by=["examples"])
+    """Restore a table of feature files to a new folder, under names that keep identifier and separator."""
+    write_files(derive(files, {"file_name": "concat('file', file_id, '_sep', hex(field_sep), '.txt')"}), folder)
 
 
 def judge_examples(files: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:

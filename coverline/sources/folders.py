@@ -15,12 +15,17 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def create_until_exit(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def uri(self) -> str:
+        """The full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._at()).toUri().toASCIIString()
+
+    def create(self, until_exit: bool = False) -> None:
+        """Create the folder, which must be new, and optionally have it removed when the application ends."""
         if self._files.exists(self._at()):
             raise FileExistsError(self.path)
         self._files.mkdirs(self._at())
-        self._files.deleteOnExit(self._at())
+        if until_exit:
+            self._files.deleteOnExit(self._at())
 
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""

@@ -1,8 +1,8 @@
 """Headed CSV exports of games, as a crawler leaves them: any column order, repeated headers, bad lines.
 
-The files come as a table with one row per file, or from a folder. In a folder, a path may carry the tag
-``export=<league_id>_<file_id>_<exported_at as yyyyMMddTHHmmss.SSSSSS>``. A file without it belongs to a
-default league, is identified by a hash of its path and counts as exported when it was last modified.
+The files come as a table with one row per file, or from a folder. In a folder, a file may be named
+``league<league_id>_file<file_id>_at<export time in microseconds since 1970>.csv``. Any other file belongs to
+a default league, is identified by a hash of its path and counts as exported when it was last modified.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType
 from coverline.functions import delimited, numbers
 from coverline.functions.sql import array, derive, literal, named
 from coverline.operators.games import blank_unplayed, screen_records
-from coverline.operators.relational import best_per_key, spread
+from coverline.operators.relational import best_per_key
 from coverline.schema import GAME_FIELDS, GAME_RECORD, RESULT_FIELDS
 from coverline.sources.text_files import numbered_lines, read_files, write_files
 from coverline.workspace import materialize
@@ -23,8 +23,8 @@ GAME_KEY = ("league_id", "game_date", "home_team", "away_team")
 LINE_PRECEDENCE = ("played", "exported_at", "file_id", "line_no")
 GAME_COLUMNS = (*GAME_KEY, "season", *LINE_PRECEDENCE, "vegasline", "overunder", *RESULT_FIELDS)
 
-_PATH_TAG = literal(r"export=(-?[0-9]+)_(-?[0-9]+)_([0-9]{8}T[0-9]{6}\.[0-9]{6})")
-_TAG_TIME = literal("yyyyMMdd'T'HHmmss.SSSSSS")
+_TAGGED_NAME = literal(r"/league(-?[0-9]+)_file(-?[0-9]+)_at(-?[0-9]+)\.csv\z")
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 _VALUE_READERS = {
     IntegerType(): numbers.whole_number,
     DoubleType(): numbers.decimal_number,
@@ -34,22 +34,20 @@ _VALUE_READERS = {
 
 def read_game_folder(reader: DataFrameReader | DataStreamReader, folder: str, default_league: int = 0) -> DataFrame:
     """The exports under a folder, one row per file."""
-    league, file_id, exported = (f"regexp_extract(file_path, {_PATH_TAG}, {group})" for group in (1, 2, 3))
+    league, file_id, exported = (f"try_cast(regexp_extract(file_path, {_TAGGED_NAME}, {group}) AS BIGINT)" for group in (1, 2, 3))
     return read_files(reader, folder).selectExpr(
-        f"coalesce(try_cast({file_id} AS BIGINT), xxhash64(file_path)) AS file_id",
-        f"coalesce(try_cast({league} AS BIGINT), {literal(default_league)}) AS league_id",
+        f"coalesce({file_id}, xxhash64(file_path)) AS file_id",
+        f"coalesce({league}, {literal(default_league)}) AS league_id",
         "file_path AS file_name",
-        f"coalesce(to_timestamp_ntz(nullif({exported}, ''), {_TAG_TIME}), to_timestamp_ntz(modified_at)) AS exported_at",
+        f"timestampadd(MICROSECOND, coalesce({exported}, unix_micros(modified_at)), {_EPOCH}) AS exported_at",
         "file_text",
     )
 
 
 def unpack_game_files(files: DataFrame, folder: str) -> None:
-    """Restore a table of exports to a new folder of tagged files."""
-    stamp = "regexp_replace(string(exported_at), '[-:]', '')"
-    time = f"replace(rpad(IF(contains({stamp}, '.'), {stamp}, concat({stamp}, '.')), 22, '0'), ' ', 'T')"
-    tagged = derive(spread(files, "file_id"), {"export": f"concat_ws('_', league_id, file_id, {time})"})
-    write_files(tagged, folder, by=["export"])
+    """Restore a table of exports to a new folder, under names that keep league, identifier and time."""
+    exported = f"timestampdiff(MICROSECOND, {_EPOCH}, exported_at)"
+    write_files(derive(files, {"file_name": f"concat('league', league_id, '_file', file_id, '_at', {exported}, '.csv')"}), folder)
 
 
 def judge_lines(files: DataFrame) -> DataFrame:

@@ -74,9 +74,10 @@ class Store:
         kept = [folder for folder in self._folders.get(name, []) if not folder.endswith(replaced)]
         self._folders[name] = kept + self._write_parquet(name, df, split_by)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a table that is not split."""
-        self._folders[name] = self._folders.get(name, []) + self._write_parquet(name, df, None)
+    def quarantine(self, name: str, rejects: DataFrame, append: bool = False) -> None:
+        """Replace or extend a table of rejected rows. They are few and scattered, so they are packed together."""
+        earlier = self._folders.get(name, []) if append else []
+        self._folders[name] = earlier + self._write_parquet(name, rejects.hint("rebalance"), None)
 
     def new_location(self, name: str) -> str:
         """An unused path for an export or a model, which replaces the earlier one of this name."""

@@ -6,13 +6,16 @@ is spread over the files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from coverline.functions import delimited
 from coverline.functions.sql import derive
+from coverline.sources.folders import Folder
 
 
 def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -22,14 +25,26 @@ def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def write_files(files: DataFrame, folder: str, by: Sequence[str]) -> None:
-    """Write each ``file_text`` to a file of its own, in a subfolder named after the ``by`` columns."""
-    # The writer ends every text with LF, which must neither add a line nor turn a last CR into a line ending.
-    body = r"""CASE right(file_text, 1)
-        WHEN '\n' THEN left(file_text, length(file_text) - 1)
-        WHEN '\r' THEN concat(file_text, '\r')
-        ELSE file_text END AS file_text"""
-    files.selectExpr(*by, body).write.partitionBy(*by).text(folder)
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``file_text`` byte for byte to its ``file_name`` in a new folder. Names must be unique.
+
+    Spark's text writer cannot name a file, so it would need a subfolder for each and move those one by one
+    when the job ends. Here every task writes its files itself, and a retried task simply writes them again.
+    """
+    target = Folder(files.sparkSession, folder)
+    target.create()
+    # Arrow knows Hadoop's connector for S3 under the plain scheme.
+    uri = target.uri().replace("s3a://", "s3://", 1)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = FileSystem.from_uri(uri)
+        for batch in batches:
+            for name, text in zip(batch["file_name"], batch["file_text"]):
+                with system.open_output_stream(f"{path.rstrip('/')}/{name}", compression=None) as stream:
+                    stream.write(text.as_buffer())
+        yield from ()
+
+    files.select("file_name", "file_text").mapInArrow(write, "nothing int").count()
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:

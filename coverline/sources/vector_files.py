@@ -37,12 +37,12 @@ def write_graded_vectors(runs: DataFrame, folder: str) -> None:
     """Write each run's picks, covers and hits as one-column files in line order, with ``nan`` for gaps."""
     files = array(
         struct({
-            "vector": f"concat(run_id, '_', {literal(name)})",
-            "file_text": rf"array_join(CAST(games.{name} AS ARRAY<STRING>), '\n', 'nan')",
+            "file_name": f"concat('run', run_id, '_{name}.csv')",
+            "file_text": rf"concat(array_join(CAST(games.{name} AS ARRAY<STRING>), '\n', 'nan'), '\n')",
         })
         for name in GRADED_VECTORS
     )
-    write_files(runs.where("size(games) > 0").selectExpr(f"inline({files})"), folder, by=["vector"])
+    write_files(runs.where("size(games) > 0").selectExpr(f"inline({files})"), folder)
 
 
 def _graded(game: str) -> str:

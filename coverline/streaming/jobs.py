@@ -25,7 +25,7 @@ def stream_games_upsert(spark: SparkSession, data_dir: str, output: str | None =
     store = Store(spark, output)
 
     def apply(records: DataFrame) -> None:
-        store.append("rejected_records", games.rejected_records(records))
+        store.quarantine("rejected_records", games.rejected_records(records), append=True)
         maintenance.apply_scrapes(store, records)
 
     run_batches(table_feed(store, data_dir, "scraped_games", batches), store, apply, follow)
@@ -82,7 +82,7 @@ def stream_game_folder(
 
     def apply(files: DataFrame) -> None:
         lines = materialize(game_files.judge_lines(files))
-        store.append("rejected_lines", game_files.rejected_lines(lines))
+        store.quarantine("rejected_lines", game_files.rejected_lines(lines), append=True)
         maintenance.apply_export_lines(store, lines)
         maintenance.count_sightings(store, lines)
 

@@ -28,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under the shared root, which is removed again when the application ends."""
     folder = Folder(spark, f"{shared_root(spark).rstrip('/')}/coverline-{uuid.uuid4().hex}")
-    folder.create_until_exit()
+    folder.create(until_exit=True)
     return folder.path
 
 

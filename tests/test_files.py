@@ -111,6 +111,6 @@ def test_graded_vectors_are_written_in_line_order(spark, awkward_dir, tmp_path):
     expected = {}
     for row in sorted(stated(awkward_dir, "grade_vector_files"), key=lambda row: row["line_no"]):
         for name in ("pick", "cover", "hit"):
-            expected.setdefault(f"vector={row['run_id']}_{name}", []).append("nan" if row[name] is None else str(row[name]))
+            expected.setdefault(f"run{row['run_id']}_{name}.csv", []).append("nan" if row[name] is None else str(row[name]))
     folder = Path(Store(spark, str(tmp_path)).location("graded_vectors"))
-    assert {file.parent.name: file.read_text().splitlines() for file in folder.glob("*/*.txt")} == expected
+    assert {file.name: file.read_text().splitlines() for file in folder.iterdir()} == expected

@@ -109,8 +109,8 @@ def test_links_resolve_as_in_the_examples_of_rfc_3986(check):
         "g?y/../x": "http://a/b/c/g?y/../x",
         "http:g": "http:g",
     }
-    check(urls.resolve("'http://a/b/c/d;p?q'", "x"), examples)
-    check(urls.resolve("'http://a'", "x"), {"g//h": "http://a/g//h"})
+    check(urls.resolve_all("'http://a/b/c/d;p?q'", "array(x)") + "[0]", examples)
+    check(urls.resolve_all("'http://a'", "array(x)") + "[0]", {"g//h": "http://a/g//h"})
 
 
 def test_text_of_markup(check):
@@ -126,7 +126,13 @@ def test_text_of_markup(check):
 
 
 def test_nesting_of_divs(check):
-    check(markup.child_divs("x"), {"<div>a<div>b</div></div> <DIV id=c>c</DIV></div><div>d</div>": ["a<div>b</div>", "c"], "<div>cut": ["cut"]})
+    children = each(markup.child_divs(markup.div_pieces("x", "p")), lambda div: f"array_join({div}, '')")
+    pages = {
+        "<div>-</div><div id=p><div>a<div>b</div></div> <DIV>c</DIV></div><div>d": ["<div>a<div>b</div>", "<DIV>c"],
+        "<div id=p><div>cut": ["<div>cut"],
+        "<div><div>a</div></div>": [],
+    }
+    check(children, pages)
     comments = {
         "<div id=a><div></div><!-- x --></div>": "x",
         "<div id=a><!----></div>": "",

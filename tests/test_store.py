@@ -25,7 +25,7 @@ def test_writes_are_invisible_until_they_are_committed_together(spark, table, tm
     store.write("a", table((1, 2015, 1)), split_by="season")
     store.commit()
     store.write("a", table((2, 2016, 1)), split_by="season")
-    store.append("b", table((3, 2016, 1)))
+    store.quarantine("b", table((3, 2016, 1)))
     store.report(answer=0.5)
 
     before = Store(spark, str(tmp_path))
