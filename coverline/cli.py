@@ -36,7 +36,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         _add_job_parameters(command, job)
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print without --save")
@@ -66,4 +67,6 @@ def _add_job_parameters(command: argparse.ArgumentParser, job: Callable[..., Dat
         elif kind is bool:
             command.add_argument(flag, action="store_true")
         else:
-            command.add_argument(flag, type=_READERS.get(kind, kind), default=parameter.default, help="default: %(default)s")
+            command.add_argument(
+                flag, type=_READERS.get(kind, kind), default=parameter.default, help="default: %(default)s"
+            )

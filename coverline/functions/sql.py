@@ -18,8 +18,10 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: str | int | float | dt.date) -> str:
+def literal(value: str | int | float | dt.date | None) -> str:
     """A Python value as an SQL literal. Floats become doubles without loss, never decimals."""
+    if value is None:
+        return "NULL"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     if isinstance(value, dt.datetime):
@@ -33,7 +35,7 @@ def literal(value: str | int | float | dt.date) -> str:
 
 def double(value: float | None) -> str:
     """A measured figure, which may be missing, as a double."""
-    return "double(NULL)" if value is None else literal(float(value))
+    return f"double({literal(value)})"
 
 
 def array(items: Iterable[str]) -> str:
@@ -65,3 +67,8 @@ def named(expressions: Mapping[str, str]) -> list[Column]:
 def derive(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns, from a mapping of names to expressions."""
     return df.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def aggregate(df: DataFrame, by: Iterable[str], expressions: Mapping[str, str]) -> DataFrame:
+    """One row per group, from a mapping of names to aggregate expressions."""
+    return df.groupBy(*(F.expr(quote(name)) for name in by)).agg(*named(expressions))

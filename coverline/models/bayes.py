@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from coverline.functions.sql import array, literal, named, quote
+from coverline.functions.sql import aggregate, array, literal, quote
 from coverline.models.linear import sigmoid
 from coverline.models.stages import SqlStage
 
@@ -43,7 +43,7 @@ def fit_naive_bayes(examples: DataFrame, features: Sequence[str], label: str) ->
         "means": array(f"avg({quote(name)})" for name in features),
         "variances": array(f"var_pop({quote(name)})" for name in features),
     }
-    classes = sorted(examples.where(f"{quote(label)} IN (0, 1)").groupBy(label).agg(*named(moments)).collect())
+    classes = sorted(aggregate(examples.where(f"{quote(label)} IN (0, 1)"), [label], moments).collect())
     if len(classes) < 2:
         return None
     rows, means, variances = (np.array([row[name] for row in classes]) for name in moments)

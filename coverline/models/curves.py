@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from coverline.functions.numbers import uniform
-from coverline.functions.sql import derive, literal, named, quote
+from coverline.functions.sql import aggregate, derive, literal, quote
 from coverline.models import classifiers, linear
 from coverline.models.moments import Moments, moments_of_subsets
 from coverline.models.passes import as_doubles, summarize_blocks
@@ -46,15 +46,19 @@ class CurveDesign:
         return np.concatenate([places < self.limits(), places >= 1 - self.test_share], axis=2)
 
 
-def lasso_curve(examples: DataFrame, features: Sequence[str], label: str, alpha: float, design: CurveDesign) -> DataFrame:
+def lasso_curve(
+    examples: DataFrame, features: Sequence[str], label: str, alpha: float, design: CurveDesign
+) -> DataFrame:
     """The curve of a lasso's R-squared. All fits and scores come from the moments of a single pass."""
-    moments = moments_of_subsets(design.with_draw(examples), [*features, label], "_draw", lambda draws: _flat(design.subsets(draws)))
+    drawn = design.with_draw(examples)
+    moments = moments_of_subsets(drawn, [*features, label], "_draw", lambda draws: _flat(design.subsets(draws)))
     if moments is None:
         return _summary(examples.sparkSession, design, 0.0, np.nan, np.nan)
     by_split = [part.reshape(design.splits, -1, *part.shape[1:]) for part in moments]
     train, test = Moments(*(part[:, :-1] for part in by_split)), Moments(*(part[:, -1:] for part in by_split))
     fits = linear.lasso(train, alpha)
-    return _summary(examples.sparkSession, design, train.rows, linear.explained_share(train, fits), linear.explained_share(test, fits))
+    train_scores, test_scores = (linear.explained_share(side, fits) for side in (train, test))
+    return _summary(examples.sparkSession, design, train.rows, train_scores, test_scores)
 
 
 def svm_curve(examples: DataFrame, features: Sequence[str], label: str, cost: float, design: CurveDesign) -> DataFrame:
@@ -71,14 +75,16 @@ def svm_curve(examples: DataFrame, features: Sequence[str], label: str, cost: fl
         return tuple(mask.sum(axis=0) for mask in (train, train & right, test, test & right))
 
     with cached(as_doubles(design.with_draw(examples), [*features, label, "_draw"])) as table:
-        active = np.ones((models, width), dtype=bool)
-        fits, _ = classifiers.minimize(table, classifiers.squared_hinge_loss, np.full(models, cost), active, members=fitted_on)
+        costs, active = np.full(models, cost), np.ones((models, width), dtype=bool)
+        fits, _ = classifiers.minimize(table, classifiers.squared_hinge_loss, costs, active, members=fitted_on)
         train_rows, train_right, test_rows, test_right = summarize_blocks(table, tally) or np.zeros(4)
     with np.errstate(invalid="ignore"):
         return _summary(examples.sparkSession, design, train_rows, train_right / train_rows, test_right / test_rows)
 
 
-def learning_curve(examples: DataFrame, fit: Callable[[DataFrame], Stage | None], score: str, design: CurveDesign) -> DataFrame:
+def learning_curve(
+    examples: DataFrame, fit: Callable[[DataFrame], Stage | None], score: str, design: CurveDesign
+) -> DataFrame:
     """The curve of any learner, at the price of one distributed fit for each split and share.
 
     ``fit`` may be the method of a Spark ML estimator. ``score`` is an aggregate expression over its output.
@@ -87,12 +93,13 @@ def learning_curve(examples: DataFrame, fit: Callable[[DataFrame], Stage | None]
     def evaluate(trial: tuple[int, float]) -> tuple:
         split, limit = trial
         drawn = derive(table, {"_draw": uniform([literal(split), quote(design.key)], design.seed)})
-        side = f"CASE WHEN _draw < {literal(limit)} THEN 'train' WHEN _draw >= {literal(1 - design.test_share)} THEN 'test' END"
+        test_from = literal(1 - design.test_share)
+        side = f"CASE WHEN _draw < {literal(limit)} THEN 'train' WHEN _draw >= {test_from} THEN 'test' END"
         sides = derive(drawn, {"_side": side}).where("_side IS NOT NULL")
         model = fit(sides.where("_side = 'train'"))
         if model is None:
             return 0, None, None
-        scores = model.transform(sides).groupBy("_side").agg(*named({"rows": "count(*)", "score": score}))
+        scores = aggregate(model.transform(sides), ["_side"], {"rows": "count(*)", "score": score})
         found = {name: (rows, value) for name, rows, value in scores.collect()}
         return *found.get("train", (0, None)), found.get("test", (0, None))[1]
 
@@ -101,19 +108,22 @@ def learning_curve(examples: DataFrame, fit: Callable[[DataFrame], Stage | None]
     return _summary(examples.sparkSession, design, *np.array(results, dtype=float).T.reshape(3, design.splits, -1))
 
 
-def _summary(spark: SparkSession, design: CurveDesign, rows: np.ndarray, train: np.ndarray, test: np.ndarray) -> DataFrame:
+def _summary(
+    spark: SparkSession, design: CurveDesign, rows: np.ndarray, train: np.ndarray, test: np.ndarray
+) -> DataFrame:
     """Mean and population deviation over the splits, from values by split and share."""
-    columns = (values.ravel().astype(float).tolist() for values in np.broadcast_arrays(design.shares, rows, train, test))
-    fits = small_table(spark, zip(*columns), "train_share double, rows double, train double, test double")
+    by_fit = np.stack(np.broadcast_arrays(design.shares, rows, train, test), axis=-1).reshape(-1, 4)
+    fits = small_table(spark, by_fit.tolist(), "train_share double, rows double, train double, test double")
     summary = {"splits": str(design.splits), "train_games": "avg(rows)"}
     for side in ("train", "test"):
         summary |= {f"{side}_mean": f"avg({side})", f"{side}_sd": f"stddev_pop({side})"}
-    return fits.groupBy("train_share").agg(*named(summary))
+    return aggregate(fits, ["train_share"], summary)
 
 
 def _split_mix(draws: np.ndarray, count: int) -> np.ndarray:
     """``count`` independent uniform numbers for each draw, from the SplitMix64 generator seeded with it."""
-    state = (draws * 2.0**53).astype(np.uint64)[:, None] + np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    seeds = (draws * 2.0**53).astype(np.uint64)
+    state = seeds[:, None] + np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return ((state ^ (state >> np.uint64(31))) >> np.uint64(11)) / 2.0**53

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from coverline.functions.sql import array, derive, named, quote
+from coverline.functions.sql import aggregate, array, derive, named, quote
 from coverline.models import linear, scaling
 from coverline.models.moments import Moments, moments_by
 from coverline.operators.relational import lookup, with_summary
@@ -21,30 +21,30 @@ def ridge_per_group(examples: DataFrame, group: str, features: Sequence[str], la
     Each group is scaled by its own means and deviations. Rows are reduced to sums of products by an ordinary
     aggregation, so a large group is spread over many tasks and only its sums reach the solver.
     """
-    values = [f"double({quote(name)})" for name in (*features, label)]
-    scales = {"_means": array(map(scaling.mean_of, values)), "_deviations": array(map(scaling.deviation_of, values[:-1]))}
-    centred = [scaling.standard_score(value, f"_means[{at}]", f"_deviations[{at}]") for at, value in enumerate(values[:-1])]
-    centred.append(f"{values[-1]} - _means[{len(features)}]")
-    rows = with_summary(examples, [group], scales).selectExpr(
-        quote(group), f"_means[{len(features)}] AS label_mean", *(f"{value} AS z{at}" for at, value in enumerate(centred))
+    weights, width = [f"w_{name}" for name in features], len(features) + 1
+    first, second = np.triu_indices(width)
+    sums = aggregate(
+        _centred_within(examples, group, features, label),
+        [group],
+        {
+            "games": "count(*)",
+            "label_mean": "min(label_mean)",
+            "products": array(f"sum(centred_{a} * centred_{b})" for a, b in zip(first, second)),
+        },
     )
-    first, second = np.triu_indices(len(values))
-    products = array(f"sum(z{a} * z{b})" for a, b in zip(first, second))
-    sums = rows.groupBy(group).agg(*named({"games": "count(*)", "label_mean": "min(label_mean)", "products": products}))
-    weights = [f"w_{name}" for name in features]
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in filter(len, batches):
-            means, scatter = np.zeros((len(batch), len(values))), np.zeros((len(batch), len(values), len(values)))
+            means, scatter = np.zeros((len(batch), width)), np.zeros((len(batch), width, width))
             means[:, -1] = batch["label_mean"]
             scatter[:, first, second] = scatter[:, second, first] = np.stack(batch["products"])
             moments = Moments(batch["games"].to_numpy(), means, scatter)
             fits = linear.ridge(moments, alpha)
-            fitted = dict(zip(weights, fits.T))
-            yield batch[[group, "games"]].assign(intercept=fits[:, -1], **fitted, train_r2=linear.explained_share(moments, fits))
+            scores = linear.explained_share(moments, fits)
+            yield batch[[group, "games"]].assign(intercept=fits[:, -1], **dict(zip(weights, fits.T)), train_r2=scores)
 
-    schema = sums.select(group, "games", *named(dict.fromkeys(["intercept", *weights, "train_r2"], "double(NULL)"))).schema
-    return sums.mapInPandas(solve, schema)
+    results = dict.fromkeys(["intercept", *weights, "train_r2"], "double(NULL)")
+    return sums.mapInPandas(solve, sums.select(group, "games", *named(results)).schema)
 
 
 def ridge_per_season(examples: DataFrame, features: Sequence[str], label: str, alpha: float) -> DataFrame:
@@ -72,6 +72,19 @@ def predict_per_season(df: DataFrame, fits: DataFrame, features: Sequence[str])
     return derive(lookup(df, fits, ["season"]), {"prediction": prediction}).drop("means", "weights", "intercept")
 
 
+def _centred_within(examples: DataFrame, group: str, features: Sequence[str], label: str) -> DataFrame:
+    """The group, its ``label_mean`` and ``centred_0``, ``centred_1``, ...: the scaled features, then the label."""
+    values, target = [f"double({quote(name)})" for name in features], f"double({quote(label)})"
+    scales = {
+        "_means": array(map(scaling.mean_of, values)),
+        "_deviations": array(map(scaling.deviation_of, values)),
+        "label_mean": scaling.mean_of(target),
+    }
+    scores = [scaling.standard_score(value, f"_means[{at}]", f"_deviations[{at}]") for at, value in enumerate(values)]
+    centred = (f"{value} AS centred_{at}" for at, value in enumerate([*scores, f"{target} - label_mean"]))
+    return with_summary(examples, [group], scales).selectExpr(quote(group), "label_mean", *centred)
+
+
 def _scaled_ridge(history: Moments, width: int, alpha: float) -> tuple[list[float], list[float], float]:
     presence = np.maximum(history.mean[width:-1], np.finfo(float).tiny)
     means = history.mean[:width] / presence

@@ -26,7 +26,8 @@ _TOLERANCE = 1e-10
 
 def weighted_sum(values: Iterable[str], weights: Iterable[str], intercept: str) -> str:
     """The expression of a linear score."""
-    return f"({' + '.join([intercept, *(f'{weight} * {value}' for value, weight in zip(values, weights, strict=True))])})"
+    terms = (f"{weight} * {value}" for value, weight in zip(values, weights, strict=True))
+    return f"({' + '.join([intercept, *terms])})"
 
 
 def sigmoid(score: str) -> str:

@@ -59,7 +59,9 @@ def moments_by_fold(df: DataFrame, columns: Sequence[str], folds: int) -> list[M
     return [found.get(fold, Moments.empty(len(columns))) for fold in range(1, folds + 1)]
 
 
-def moments_of_subsets(df: DataFrame, columns: Sequence[str], draw: str, members: Callable[[np.ndarray], np.ndarray]) -> Moments | None:
+def moments_of_subsets(
+    df: DataFrame, columns: Sequence[str], draw: str, members: Callable[[np.ndarray], np.ndarray]
+) -> Moments | None:
     """The stacked moments of many overlapping subsets, in one pass; ``None`` for an empty table.
 
     ``members`` turns a block's values of the ``draw`` column into a rows-by-subsets matrix of booleans.

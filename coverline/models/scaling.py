@@ -39,7 +39,8 @@ class Scaler(SqlStage):
     def fit(cls, df: DataFrame, features: Sequence[str]) -> Scaler:
         """Learn the scaling from the non-null values, in one aggregation."""
         values = [f"double({quote(name)})" for name in features]
-        means, deviations, rows = df.selectExpr(array(map(mean_of, values)), array(map(deviation_of, values)), "count(*)").first()
+        summary = df.selectExpr(array(map(mean_of, values)), array(map(deviation_of, values)), "count(*)")
+        means, deviations, rows = summary.first()
         return cls(tuple(features), tuple(means), tuple(deviations), rows)
 
     def outputs(self) -> dict[str, str]:

@@ -19,7 +19,9 @@ _WEIGHTS = tuple(f"w_{feature}" for feature in EFF9)
 def newest_model(models: DataFrame) -> tuple[int, LinearModel] | None:
     """The identifier and the model that was saved last; ``None`` if the table is empty."""
     row = models.orderBy("saved_at", "model_id", ascending=False).first()
-    return row and (row.model_id, LinearModel(EFF9, tuple(row[name] for name in _WEIGHTS), row.intercept, logistic=True))
+    if row is None:
+        return None
+    return row.model_id, LinearModel(EFF9, tuple(row[name] for name in _WEIGHTS), row.intercept, logistic=True)
 
 
 def with_each_model(df: DataFrame, models: DataFrame) -> DataFrame:
@@ -29,10 +31,13 @@ def with_each_model(df: DataFrame, models: DataFrame) -> DataFrame:
     are divided over several scans.
     """
     scans = max(1, math.ceil(models.count() / MODELS_PER_SCAN))
-    packed = f"collect_list(struct(model_id, intercept, {', '.join(_WEIGHTS)}))"
-    shares = (models.where(f"pmod(xxhash64(model_id), {scans}) = {scan}").selectExpr(packed) for scan in range(scans))
-    parts = (df.withColumn("_models", share.scalar()).selectExpr("* EXCEPT (_models)", "inline(_models)") for share in shares)
-    return functools.reduce(DataFrame.union, parts)
+
+    def scan(number: int) -> DataFrame:
+        share = models.where(f"pmod(xxhash64(model_id), {scans}) = {number}")
+        packed = share.selectExpr(f"collect_list(struct(model_id, intercept, {', '.join(_WEIGHTS)}))").scalar()
+        return df.withColumn("_models", packed).selectExpr("* EXCEPT (_models)", "inline(_models)")
+
+    return functools.reduce(DataFrame.union, map(scan, range(scans)))
 
 
 def log_odds(features: Iterable[str] = EFF9) -> str:

@@ -12,9 +12,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from coverline.functions.sql import literal
 from coverline.models.passes import in_shards
 from coverline.models.scaling import Scaler
-from coverline.operators import form
+from coverline.models.stages import Stage
+from coverline.operators import form, metrics
 from coverline.operators.calendar import from_week, with_weeks
 from coverline.operators.games import games_from, history_before, seasons_from, with_market, with_result
 from coverline.operators.sides import side_columns, with_differentials, with_side_statistics
@@ -63,6 +65,11 @@ class History:
         """Some of the examples, laid out so that a randomized learner gives the same model in every run."""
         return in_shards(examples, "game_id", self.games)
 
+    def holdout_accuracy(self, model: Stage, threshold: float = 0.5) -> float | None:
+        """The share of held-out games called right, where a prediction above the threshold calls a home win."""
+        called = f"int(prediction > {literal(threshold)})"
+        return metrics.measure(model.transform(self.test), metrics.accuracy("home_win", called))
+
     def has_both_outcomes(self) -> bool:
         """Whether the home team both won and failed to win, without which no classifier can be fitted."""
         return bool(self.unscaled.selectExpr("min(home_win) < max(home_win)").first()[0])
@@ -71,7 +78,15 @@ class History:
 class Study(History):
     """A :class:`History` together with the later games, both taken from a single pass over the games."""
 
-    def __init__(self, games: DataFrame, overrides: DataFrame, features: Sequence[str], cutoff: dt.date, holdout_share: float = 0.2, predict_from: dt.date | None = None):
+    def __init__(
+        self,
+        games: DataFrame,
+        overrides: DataFrame,
+        features: Sequence[str],
+        cutoff: dt.date,
+        holdout_share: float = 0.2,
+        predict_from: dt.date | None = None,
+    ):
         self._measured = materialize(measured_games(games, statistics_of(features)))
         self._overrides = overrides
         self._predict_from = predict_from or cutoff
@@ -88,7 +103,8 @@ class Study(History):
 
     def latest_matchups(self) -> DataFrame:
         """The scaled matchups of each later league season's latest week, with or without form."""
-        return self.scaler.transform(games_from(form.latest_matchups(self._later_seasons, self.features), self._predict_from))
+        latest = form.latest_matchups(self._later_seasons, self.features)
+        return self.scaler.transform(games_from(latest, self._predict_from))
 
     @cached_property
     def _later_seasons(self) -> DataFrame:

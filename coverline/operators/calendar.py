@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from coverline.functions import dates
-from coverline.functions.sql import derive, named
+from coverline.functions.sql import aggregate, derive
 from coverline.operators.relational import lookup, with_summary
 from coverline.schema import LEAGUE_SEASON
 
@@ -16,10 +16,14 @@ def with_weeks(games: DataFrame, overrides: DataFrame, week_start: str = dates.W
     Of several entries for a league and date the newest counts, and ``overridden`` says whether there was one.
     """
     day = ("league_id", "game_date")
-    entries = overrides.where("week_no IS NOT NULL").groupBy(*day).agg(*named({"week_no": "max_by(week_no, override_id)"}))
+    entries = aggregate(overrides.where("week_no IS NOT NULL"), day, {"week_no": "max_by(week_no, override_id)"})
     dated = lookup(with_summary(games, LEAGUE_SEASON, {"first_date": "min(game_date)"}), entries, day, "left")
     calendar_week = dates.week_number("game_date", "first_date", week_start)
-    weeks = {"calendar_week": calendar_week, "week": f"coalesce(week_no, {calendar_week})", "overridden": "week_no IS NOT NULL"}
+    weeks = {
+        "calendar_week": calendar_week,
+        "week": f"coalesce(week_no, {calendar_week})",
+        "overridden": "week_no IS NOT NULL",
+    }
     return derive(dated, weeks).drop("first_date", "week_no")
 
 
@@ -42,4 +46,4 @@ def season_spans(games: DataFrame) -> DataFrame:
         "games": "count(*)",
         "played_games": "count_if(played)",
     }
-    return games.groupBy(*LEAGUE_SEASON).agg(*named(spans))
+    return aggregate(games, LEAGUE_SEASON, spans)

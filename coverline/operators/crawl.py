@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from coverline.functions import markup, urls
-from coverline.functions.sql import each, literal, named
+from coverline.functions.sql import aggregate, each, literal
 from coverline.operators.pages import FETCHED, readable_fetches
 from coverline.operators.relational import best_per_key
 
@@ -42,7 +42,7 @@ def backlog(judged: DataFrame, links: DataFrame) -> DataFrame:
         "last_status": f"max_by(http_status, {recency})",
         "readable": f"max_by(reason IS NULL, IF(fetched, {recency}, NULL))",
     }
-    tried = judged.withColumnRenamed("url", "link_url").groupBy("link_url").agg(*named(history))
+    tried = aggregate(judged.withColumnRenamed("url", "link_url"), ["link_url"], history)
     state = "CASE WHEN attempts IS NULL THEN 'never_fetched' WHEN readable IS NULL THEN 'failed' ELSE 'unreadable' END"
     open_links = links.select("link_url").distinct().join(tried, "link_url", "left").where("readable IS NOT TRUE")
     return open_links.selectExpr("link_url", f"{state} AS state", "coalesce(attempts, 0) AS attempts", "last_status")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from coverline.functions.normal import normal_quantile
-from coverline.functions.sql import array, derive, literal, named, quote, struct
+from coverline.functions.sql import aggregate, array, derive, literal, named, quote, struct
 from coverline.operators.relational import lookup, shuffle_tasks, with_preceding, with_summary
 from coverline.sources.tables import small_table
 from coverline.workspace import materialize
@@ -28,8 +28,9 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFra
         for name, (low, high) in ranges.items()
         for at in range(bins)
     ]
-    grid = small_table(df.sparkSession, edges, "column_no int, variable string, bin int, bin_low double, bin_high double")
-    return grid.join(counts, ["column_no", "bin"], "left").selectExpr("variable", "bin", "bin_low", "bin_high", "coalesce(count, 0) AS games")
+    schema = "column_no int, variable string, bin int, bin_low double, bin_high double"
+    filled = small_table(df.sparkSession, edges, schema).join(counts, ["column_no", "bin"], "left")
+    return filled.selectExpr("variable", "bin", "bin_low", "bin_high", "coalesce(count, 0) AS games")
 
 
 def pair_counts(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
@@ -37,16 +38,23 @@ def pair_counts(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFr
     columns = sorted(columns)
     pairs = array(struct({"a": str(a), "b": str(b)}) for a, b in itertools.combinations(range(len(columns)), 2))
     binned, _ = _binned(df, columns, bins)
-    cells = binned.selectExpr("bins", f"inline({pairs})")
-    counts = cells.selectExpr("a", "b", "bins[a] AS bin_a", "bins[b] AS bin_b").na.drop().groupBy("a", "b", "bin_a", "bin_b").count()
+    paired = binned.selectExpr("bins", f"inline({pairs})")
+    cells = paired.selectExpr("a", "b", "bins[a] AS bin_a", "bins[b] AS bin_b").na.drop()
+    counts = cells.groupBy(*cells.columns).count()
     names = [f"{_name_of(end, columns)} AS variable_{end}" for end in "ab"]
     return counts.selectExpr(*names, "bin_a", "bin_b", "count AS games")
 
 
 def shape(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's count, mean, and skewness and excess kurtosis corrected for the size of the sample."""
-    moments = {"n": "count(*)", "mean": "avg(value)", "g1": "skewness(value)", "g2": "kurtosis(value)", "varies": "min(value) < max(value)"}
-    return _for_every_column(_stacked(df, columns).groupBy("column_no").agg(*named(moments)), columns).selectExpr(
+    moments = {
+        "n": "count(*)",
+        "mean": "avg(value)",
+        "g1": "skewness(value)",
+        "g2": "kurtosis(value)",
+        "varies": "min(value) < max(value)",
+    }
+    return _for_every_column(aggregate(_stacked(df, columns), ["column_no"], moments), columns).selectExpr(
         "variable",
         "n",
         "mean",
@@ -61,12 +69,18 @@ def kernel_density(df: DataFrame, column: str, by: Sequence[str], points: int =
     Equal values are counted first, so a kernel is evaluated once per distinct value and not once per row.
     """
     values = df.selectExpr(*map(quote, by), f"double({quote(column)}) AS _value").where("_value IS NOT NULL")
-    spread = {"_n": "count(*)", "_width": "stddev_samp(_value) * pow(count(*), -0.2D)", "_low": "min(_value)", "_high": "max(_value)"}
-    groups = with_summary(values.groupBy(*by).agg(*named(spread)), (), {"_end": "max(_high)"}).where("_low < _high")
-    grid = lookup(values.groupBy(*by, "_value").count(), groups, by).selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
+    spread = {
+        "_n": "count(*)",
+        "_width": "stddev_samp(_value) * pow(count(*), -0.2D)",
+        "_low": "min(_value)",
+        "_high": "max(_value)",
+    }
+    groups = with_summary(aggregate(values, by, spread), (), {"_end": "max(_high)"}).where("_low < _high")
+    kernels = lookup(values.groupBy(*by, "_value").count(), groups, by)
+    grid = kernels.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
     kernel = "exp(-pow((value - _value) / _width, 2) / 2) / (_width * sqrt(2 * pi()))"
     located = derive(grid, {"value": f"_end * point / {points - 1}"})
-    return located.groupBy(*by, "point", "value").agg(*named({"density": f"sum(count / _n * {kernel})"}))
+    return aggregate(located, [*by, "point", "value"], {"density": f"sum(count / _n * {kernel})"})
 
 
 def normal_fit(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -100,14 +114,14 @@ def normal_fit(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "intercept": "regr_intercept(value, quantile)",
         "r": f"IF(min(value) < max(value), {pearson}, NULL)",
     }
-    return _for_every_column(points.groupBy("column_no").agg(*named(line)), columns)
+    return _for_every_column(aggregate(points, ["column_no"], line), columns)
 
 
 def normal_quantile_points(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Percentiles 1 to 99 of each column, within ``1 / accuracy`` in rank, beside those of a standard normal."""
     shares = array(literal(percentile / 100) for percentile in range(1, 100))
     sketch = {"n": "count(*)", "observed": f"percentile_approx(value, {shares}, {accuracy})"}
-    points = _stacked(df, columns).groupBy("column_no").agg(*named(sketch))
+    points = aggregate(_stacked(df, columns), ["column_no"], sketch)
     return points.selectExpr("column_no", "n", "posexplode(observed) AS (index, observed)").selectExpr(
         f"{_name_of('column_no', columns)} AS variable",
         "index + 1 AS percentile",
@@ -127,7 +141,9 @@ def _binned(df: DataFrame, columns: Sequence[str], bins: int) -> tuple[DataFrame
     table = materialize(df.select(*named({name: f"double({quote(name)})" for name in columns})))
     bounds = table.selectExpr(*(f"array(min({quote(name)}), max({quote(name)}))" for name in columns)).first()
     ranges = {
-        name: (low, high) if low < high else (low - 0.5, high + 0.5) for name, (low, high) in zip(columns, bounds) if low is not None
+        name: (low, high) if low < high else (low - 0.5, high + 0.5)
+        for name, (low, high) in zip(columns, bounds)
+        if low is not None
     }
 
     def bin_of(name: str) -> str:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from coverline.functions.sql import derive, named
+from coverline.functions.sql import aggregate, derive
 from coverline.operators.calendar import with_latest_week
 from coverline.operators.relational import lookup
 from coverline.operators.sides import stack_sides, with_differentials, with_side_statistics
@@ -21,7 +21,9 @@ from coverline.schema import FEATURES, LEAGUE_SEASON, SIDES, STATISTICS, TEAM_SE
 
 BOTH_HAVE_FORM = "home_prior_games > 0 AND away_prior_games > 0"
 
-_EARLIER_WEEKS = f"(PARTITION BY {', '.join(TEAM_SEASON)} ORDER BY bigint(week) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_EARLIER_WEEKS = f"""(
+    PARTITION BY {", ".join(TEAM_SEASON)} ORDER BY bigint(week)
+    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
 def weekly_form(games: DataFrame, statistics: Sequence[str] = STATISTICS) -> DataFrame:
@@ -29,11 +31,14 @@ def weekly_form(games: DataFrame, statistics: Sequence[str] = STATISTICS) -> Dat
     return _form_from_totals(_weekly_totals(games, statistics), statistics, keep=TEAM_WEEK)
 
 
-def calendar_form(games: DataFrame, first_week: int, last_week: int, statistics: Sequence[str] = STATISTICS) -> DataFrame:
+def calendar_form(
+    games: DataFrame, first_week: int, last_week: int, statistics: Sequence[str] = STATISTICS
+) -> DataFrame:
     """Each team's form going into every week of a range, weeks off included."""
     teams = stack_sides(games, LEAGUE_SEASON, statistics=()).select(*TEAM_SEASON).distinct()
     calendar = teams.selectExpr("*", f"explode(sequence({first_week}, {last_week})) AS week", "true AS listed")
-    totals = _weekly_totals(games.where(f"week < {last_week}"), statistics).unionByName(calendar, allowMissingColumns=True)
+    totals = _weekly_totals(games.where(f"week < {last_week}"), statistics)
+    totals = totals.unionByName(calendar, allowMissingColumns=True)
     return _form_from_totals(totals, statistics, keep=(*TEAM_WEEK, "listed")).where("listed").drop("listed")
 
 
@@ -42,7 +47,7 @@ def form_going_into(games: DataFrame, week: str, statistics: Sequence[str] = STA
     marked = derive(games, {"counts": f"played AND week < {week}", "week": week})
     sides = stack_sides(marked, [*LEAGUE_SEASON, "week", "counts"], statistics)
     means = {name: f"avg(IF(counts, {name}, NULL))" for name in statistics}
-    return sides.groupBy(*TEAM_WEEK).agg(*named({"prior_games": "count_if(counts)", **means}))
+    return aggregate(sides, TEAM_WEEK, {"prior_games": "count_if(counts)", **means})
 
 
 def current_form(games: DataFrame, statistics: Sequence[str] = STATISTICS) -> DataFrame:
@@ -55,7 +60,7 @@ def season_averages(games: DataFrame, statistics: Sequence[str] = STATISTICS) ->
     measured = with_side_statistics(games.where("played"), statistics)
     sides = stack_sides(measured, [*LEAGUE_SEASON, "game_date"], statistics)
     means = {name: f"avg({name})" for name in statistics}
-    return sides.groupBy(*TEAM_SEASON).agg(*named({"games": "count(*)", "last_game_date": "max(game_date)", **means}))
+    return aggregate(sides, TEAM_SEASON, {"games": "count(*)", "last_game_date": "max(game_date)", **means})
 
 
 def with_form(games: DataFrame, form: DataFrame, statistics: Sequence[str]) -> DataFrame:
@@ -90,7 +95,7 @@ def _weekly_totals(games: DataFrame, statistics: Sequence[str]) -> DataFrame:
     totals = {"games": "count_if(played)"}
     for name in statistics:
         totals |= {f"{name}_sum": f"sum(double({name}))", f"{name}_count": f"count({name})"}
-    return stack_sides(games, [*LEAGUE_SEASON, "week", "played"], statistics).groupBy(*TEAM_WEEK).agg(*named(totals))
+    return aggregate(stack_sides(games, [*LEAGUE_SEASON, "week", "played"], statistics), TEAM_WEEK, totals)
 
 
 def _form_from_totals(totals: DataFrame, statistics: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -62,8 +62,8 @@ def best_records(records: DataFrame) -> DataFrame:
 
 def with_market(games: DataFrame) -> DataFrame:
     """Add ``quoted_line``, ``favourite``, ``home_line`` and ``market_total``."""
-    quoted = derive(games, {"quoted_line": betting.quoted_line("vegasline"), "market_total": betting.market_total("overunder")})
-    quoted = derive(quoted, {"favourite": betting.favourite("vegasline", "quoted_line")})
+    quotes = {"quoted_line": betting.quoted_line("vegasline"), "market_total": betting.market_total("overunder")}
+    quoted = derive(derive(games, quotes), {"favourite": betting.favourite("vegasline", "quoted_line")})
     return derive(quoted, {"home_line": betting.home_line("quoted_line", "favourite", "home_team", "away_team")})
 
 
@@ -83,7 +83,10 @@ def with_cover(games: DataFrame, line: str = "home_line") -> DataFrame:
     """Add ``cover`` and ``push`` against a line; both are null without a result or a line."""
     return derive(
         games,
-        {"cover": betting.cover("home_score", "away_score", line), "push": betting.push("home_score", "away_score", line)},
+        {
+            "cover": betting.cover("home_score", "away_score", line),
+            "push": betting.push("home_score", "away_score", line),
+        },
     )
 
 

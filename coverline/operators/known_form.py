@@ -7,12 +7,13 @@ day by day gives the totals on every game day without pairing any game with the
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from coverline.functions import dates
-from coverline.functions.sql import derive, named
+from coverline.functions.sql import aggregate, derive
 from coverline.operators.games import RECORD_PRECEDENCE, valid_records
 from coverline.operators.relational import best_per_key, lookup
 from coverline.operators.sides import side_columns, stack_sides, with_differentials, with_side_statistics
@@ -25,29 +26,43 @@ _TEAM_DAY = (*TEAM_SEASON, "day")
 def matchups_as_known(records: DataFrame, features: Sequence[str]) -> DataFrame:
     """Every game with ``<side>_known_games`` and the differences in form over those games."""
     statistics = statistics_of(features)
+    measures = _measures(statistics)
     versions = materialize(_versions(records, statistics))
-    measures = {"games": "1L"}
-    for name in statistics:
-        measures |= {f"{name}_sum": f"coalesce(double({name}), 0D)", f"{name}_count": f"bigint({name} IS NOT NULL)"}
 
-    counted = versions.where("played AND (exits IS NULL OR enters < exits)")
-    counted = derive(stack_sides(counted, ["game_id", *LEAGUE_SEASON, "enters", "exits"], statistics), measures)
+    results = versions.where("played AND (exits IS NULL OR enters < exits)")
+    counted = derive(stack_sides(results, ["game_id", *LEAGUE_SEASON, "enters", "exits"], statistics), measures)
     games = versions.where("exits IS NULL").withColumnRenamed("game_date", "day")
     asked = stack_sides(games, ["game_id", *LEAGUE_SEASON, "day"], statistics=())
-
     known = lookup(asked, _daily_totals(counted, asked, list(measures)), _TEAM_DAY)
+
     # A game whose date was corrected would otherwise find an earlier version of itself among its known games.
     own = asked.join(counted.where("exits IS NOT NULL").drop("side"), ["game_id", *TEAM_SEASON])
     own = derive(own.where("enters <= day AND day < exits"), {name: f"-{name}" for name in measures})
+
     columns = ["game_id", "day AS game_date", "side", *measures]
+    totals = known.selectExpr(*columns).unionByName(own.selectExpr(*columns))
+    matchups = with_differentials(_form_by_game(totals, statistics), features)
+    return matchups.selectExpr("game_id", "game_date", "home_known_games", "away_known_games", *features)
+
+
+def _measures(statistics: Sequence[str]) -> dict[str, str]:
+    """What one side of one result adds to its team's totals."""
+    measures = {"games": "1L"}
+    for name in statistics:
+        measures |= {f"{name}_sum": f"coalesce(double({name}), 0D)", f"{name}_count": f"bigint({name} IS NOT NULL)"}
+    return measures
+
+
+def _form_by_game(totals: DataFrame, statistics: Sequence[str]) -> DataFrame:
+    """From totals by game and side to one row per game with both teams' means."""
+
+    def total(side: str, measure: str) -> str:
+        return f"sum(IF(side = '{side}', {measure}, 0))"
 
-    form = {}
-    for side in SIDES:
-        total = {name: f"sum(IF(side = '{side}', {name}, 0))" for name in measures}
-        form[f"{side}_known_games"] = total["games"]
-        form |= {f"{side}_{name}": f"try_divide({total[f'{name}_sum']}, {total[f'{name}_count']})" for name in statistics}
-    both = known.selectExpr(*columns).unionByName(own.selectExpr(*columns)).groupBy("game_id", "game_date").agg(*named(form))
-    return with_differentials(both, features).selectExpr("game_id", "game_date", "home_known_games", "away_known_games", *features)
+    form = {f"{side}_known_games": total(side, "games") for side in SIDES}
+    for side, name in itertools.product(SIDES, statistics):
+        form[f"{side}_{name}"] = f"try_divide({total(side, name + '_sum')}, {total(side, name + '_count')})"
+    return aggregate(totals, ["game_id", "game_date"], form)
 
 
 def _versions(records: DataFrame, statistics: Sequence[str]) -> DataFrame:
@@ -76,6 +91,6 @@ def _daily_totals(counted: DataFrame, asked: DataFrame, measures: Sequence[str])
     moves = moves.selectExpr(*_TEAM_DAY, "false AS asked", *(f"sign * {name} AS {name}" for name in measures))
     questions = asked.selectExpr(*_TEAM_DAY, "true AS asked", *(f"0 AS {name}" for name in measures))
     net = {"asked": "bool_or(asked)"} | {name: f"sum({name})" for name in measures}
-    daily = moves.unionByName(questions).groupBy(*_TEAM_DAY).agg(*named(net))
+    daily = aggregate(moves.unionByName(questions), _TEAM_DAY, net)
     so_far = f"(PARTITION BY {', '.join(TEAM_SEASON)} ORDER BY day ROWS UNBOUNDED PRECEDING)"
     return derive(daily, {name: f"sum({name}) OVER {so_far}" for name in measures}).where("asked").drop("asked")

@@ -10,20 +10,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from coverline.functions import dates
-from coverline.functions.sql import derive, named
+from coverline.functions.sql import aggregate, derive
 from coverline.operators import games, pages, picks
 from coverline.operators.crawl import FETCH_PRECEDENCE
-from coverline.operators.relational import lookup
+from coverline.operators.relational import fits_broadcast, lookup
 from coverline.operators.upsert import Change, in_seasons, replace_rows, seasons_of, upsert
 from coverline.schema import GAME_FIELDS, LEAGUE_SEASON
 from coverline.sources import game_files
 from coverline.sources.store import Store
 
 GAMES = "games"
-RESULT_COLUMNS = ("game_id", "season", *games.RECORD_PRECEDENCE, "home_line", "home_score", "away_score")
+RESULT_COLUMNS = ("game_id", "season", *games.RECORD_PRECEDENCE, *picks.GRADING_COLUMNS)
 
 # A game read from a crawled page wins over a scrape of the same moment.
 _GAME_PRECEDENCE = ("played", "scraped_at", "crawled", "record_id")
+_TALLY_KEY = ("forecaster_id", "season")
 _TALLIES = {"forecasts": "count(*)", "picks": "count(pick)", "graded": "count(hit)", "hits": "count_if(hit = 1)"}
 
 
@@ -54,7 +55,8 @@ def refresh_league_seasons(store: Store, table: str, change: Change, compute: Ca
 def apply_fetches(store: Store, judged: DataFrame) -> None:
     """Keep each game's newest readable fetch in the games table and quarantine the unreadable ones."""
     store.quarantine("rejected_pages", pages.rejected_fetches(judged), append=True)
-    upsert(store, GAMES, derive(pages.readable_fetches(judged), {"season": dates.season("game_date")}), ["game_id"], FETCH_PRECEDENCE)
+    readable = derive(pages.readable_fetches(judged), {"season": dates.season("game_date")})
+    upsert(store, GAMES, readable, ["game_id"], FETCH_PRECEDENCE)
 
 
 def apply_export_lines(store: Store, lines: DataFrame) -> None:
@@ -69,7 +71,7 @@ def count_sightings(store: Store, lines: DataFrame) -> None:
     seasons = seasons_of(seen)
     if store.has("sightings"):
         seen = seen.unionByName(in_seasons(store.read("sightings"), seasons))
-    store.write_splits("sightings", seen.groupBy(*key).agg(*named({"sightings": "sum(sightings)"})), "season", seasons)
+    store.write_splits("sightings", aggregate(seen, key, {"sightings": "sum(sightings)"}), "season", seasons)
 
 
 def results_of(records: DataFrame) -> DataFrame:
@@ -85,21 +87,26 @@ def apply_forecasts_and_results(store: Store, forecasts: DataFrame, results: Dat
     """
     before = (store.read("forecasts"), store.read("results")) if store.has("pick_tallies") else None
     issued = derive(picks.with_finite_values(forecasts), {"season": dates.season("issued_at")})
-    changes = (
-        upsert(store, "forecasts", issued, picks.FORECAST_KEY, picks.FORECAST_PRECEDENCE),
-        upsert(store, "results", results, ["game_id"], games.RECORD_PRECEDENCE),
-    )
-    changed = changes[0].written.select("game_id").union(changes[1].written.select("game_id")).distinct()
+    new_forecasts = upsert(store, "forecasts", issued, picks.FORECAST_KEY, picks.FORECAST_PRECEDENCE).written
+    new_results = upsert(store, "results", results, ["game_id"], games.RECORD_PRECEDENCE).written
+    after = store.read("forecasts"), store.read("results")
+    if before is None:
+        store.write("pick_tallies", _tallies(*after, sign=1))
+        return
+
+    changed = new_forecasts.select("game_id").union(new_results.select("game_id"))
+    changed = changed.hint("broadcast") if fits_broadcast(changed) else changed.distinct()
+    withdrawn = _tallies(*(table.join(changed, "game_id", "left_semi") for table in before), sign=-1)
+    added = _tallies(*(table.join(changed, "game_id", "left_semi") for table in after), sign=1)
+    parts = store.read("pick_tallies").unionByName(withdrawn).unionByName(added)
+    total = aggregate(parts, _TALLY_KEY, {name: f"sum({name})" for name in _TALLIES})
+    store.write("pick_tallies", total.where("forecasts > 0"))
 
-    def tallies(known_forecasts: DataFrame, known_results: DataFrame, sign: int) -> DataFrame:
-        sheet = picks.graded_forecasts(known_forecasts.drop("season").join(changed, "game_id", "left_semi"), known_results)
-        return sheet.groupBy("forecaster_id", "season").agg(*named({name: f"{sign} * {count}" for name, count in _TALLIES.items()}))
 
-    total = tallies(store.read("forecasts"), store.read("results"), 1)
-    if before:
-        parts = total.unionByName(tallies(*before, -1)).unionByName(store.read("pick_tallies"))
-        total = parts.groupBy("forecaster_id", "season").agg(*named({name: f"sum({name})" for name in _TALLIES}))
-    store.write("pick_tallies", total.where("forecasts > 0"))
+def _tallies(forecasts: DataFrame, results: DataFrame, sign: int) -> DataFrame:
+    # Stored forecasts are split by the season in which they were issued; picks count for the game's season.
+    sheet = picks.graded_forecasts(forecasts.drop("season"), results)
+    return aggregate(sheet, _TALLY_KEY, {name: f"{sign} * {count}" for name, count in _TALLIES.items()})
 
 
 def _upsert_games(store: Store, records: DataFrame) -> Change:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from coverline.functions import betting
-from coverline.functions.sql import named
+from coverline.functions.sql import aggregate
 
 
 class SweepRecord(NamedTuple):
@@ -56,12 +56,13 @@ def pick_record(picks: DataFrame, by: Sequence[str] = (), **more: str) -> DataFr
         "hit_rate_no_push": "avg(IF(push = 0, hit, NULL))",
     }
     # Filtering on ``hit`` first would make Spark copy the whole model and ladder into the filter.
-    return picks.groupBy(*by).agg(*named(record | more)).where("graded > 0")
+    return aggregate(picks, by, record | more).where("graded > 0")
 
 
 def sweep_records(picks: DataFrame, models: int) -> list[SweepRecord]:
     """The record of each model of a sweep, from graded picks whose ``model_no`` counts from 0."""
-    found = {row.model_no: SweepRecord(row.graded, row.hits, row.hit_rate) for row in pick_record(picks, ["model_no"]).collect()}
+    records = pick_record(picks, ["model_no"]).collect()
+    found = {row.model_no: SweepRecord(row.graded, row.hits, row.hit_rate) for row in records}
     return [found.get(number, SweepRecord(0, 0, None)) for number in range(models)]
 
 
@@ -73,7 +74,7 @@ def most_hits(records: Sequence[SweepRecord]) -> int:
 def best_record(records: DataFrame, by: Sequence[str], contender: str) -> DataFrame:
     """In each group of pick records, the one with the highest hit rate; the lowest ``contender`` wins a tie."""
     leader = f"min(struct(-hit_rate AS rank, {contender}, graded, hits, hit_rate))"
-    groups = records.groupBy(*by).agg(*named({"leader": leader, "contenders": "count(*)"}))
+    groups = aggregate(records, by, {"leader": leader, "contenders": "count(*)"})
     return groups.selectExpr(*by, "leader.*", "contenders").drop("rank")
 
 
@@ -81,7 +82,7 @@ def confusion(df: DataFrame, label: str, predicted: str, by: Sequence[str] = ())
     """Confusion counts and accuracy of predicted home wins (1) against actual ones."""
     cells = {"true_home": (1, 1), "false_home": (1, 0), "false_away": (0, 1), "true_away": (0, 0)}
     counts = {name: f"count_if({predicted} = {said} AND {label} = {seen})" for name, (said, seen) in cells.items()}
-    return df.groupBy(*by).agg(*named({"games": "count(*)", **counts, "accuracy": accuracy(label, predicted)}))
+    return aggregate(df, by, {"games": "count(*)", **counts, "accuracy": accuracy(label, predicted)})
 
 
 def regression_errors(df: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
@@ -92,7 +93,7 @@ def regression_errors(df: DataFrame, label: str, predicted: str, by: Sequence[st
         "mae": f"avg(abs({label} - {predicted}))",
         "r2": r_squared(label, predicted),
     }
-    return df.where(f"{label} IS NOT NULL AND {predicted} IS NOT NULL").groupBy(*by).agg(*named(errors))
+    return aggregate(df.where(f"{label} IS NOT NULL AND {predicted} IS NOT NULL"), by, errors)
 
 
 def blind_strategies(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -105,4 +106,4 @@ def blind_strategies(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "favourite_rate": accuracy("cover", "int(home_line <= 0)"),
         "market_mae": line_error("home_line"),
     }
-    return games.where("played AND home_line IS NOT NULL").groupBy(*by).agg(*named(rates))
+    return aggregate(games.where("played AND home_line IS NOT NULL"), by, rates)

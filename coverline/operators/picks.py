@@ -13,6 +13,7 @@ from coverline.operators.relational import best_per_key, with_summary
 
 FORECAST_KEY = ("game_id", "forecaster_id")
 FORECAST_PRECEDENCE = ("issued_at", "forecast_id")
+GRADING_COLUMNS = ("home_line", "home_score", "away_score")
 
 
 def with_finite_values(forecasts: DataFrame) -> DataFrame:
@@ -48,6 +49,11 @@ def with_graded_pick(df: DataFrame) -> DataFrame:
     return derive(with_cover(with_pick(df)), {"hit": betting.hit("pick", "cover")})
 
 
+def graded_lines(df: DataFrame, model_line: str) -> DataFrame:
+    """Add an expression as ``model_line``, with its graded pick."""
+    return with_graded_pick(derive(df, {"model_line": model_line}))
+
+
 def graded_probabilities(df: DataFrame, home_prob: str) -> DataFrame:
     """Add an expression as ``home_prob``, with its line and its graded pick."""
     return with_graded_pick(with_ladder_line(derive(df, {"home_prob": home_prob})))

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverline.functions.sql import array, derive, literal, named, quote, struct
+from coverline.functions.sql import aggregate, array, derive, literal, quote, struct
 from coverline.operators.relational import lookup, shuffle_tasks
 from coverline.sources.tables import small_table
 
@@ -29,9 +29,10 @@ def exact_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         names = [name for name in columns if types[name] == kind]
         cells = df.selectExpr(f"posexplode({array(_present(name, kind) for name in names)}) AS (column_no, value)")
         tally = {"levels": "count(value)", "missing": "sum(IF(value IS NULL, count, 0))"}
-        found = cells.groupBy("column_no", "value").count().groupBy("column_no").agg(*named(tally))
+        found = aggregate(cells.groupBy("column_no", "value").count(), ["column_no"], tally)
         counts.append(found.selectExpr(f"{array(map(literal, names))}[column_no] AS column_name", *tally))
-    listed = small_table(df.sparkSession, [(name, types[name]) for name in columns], "column_name string, data_type string")
+    typed = [(name, types[name]) for name in columns]
+    listed = small_table(df.sparkSession, typed, "column_name string, data_type string")
     levels = listed.join(functools.reduce(DataFrame.union, counts), "column_name", "left").na.fill(0)
     return derive(levels, {"position": "row_number() OVER (ORDER BY levels, column_name)"})
 
@@ -44,7 +45,8 @@ def approximate_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"
         # The estimate of a sketch depends on the order of the rows until the sketch has been through a union.
         estimate = f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
-        return struct({"column_name": literal(name), "data_type": literal(kind), "present": f"count({value})", "approx_levels": estimate})
+        counts = {"present": f"count({value})", "approx_levels": estimate}
+        return struct({"column_name": literal(name), "data_type": literal(kind), **counts})
 
     types = dict(df.dtypes)
     return df.selectExpr(f"inline({array(describe(name, types[name]) for name in columns)})")
@@ -56,7 +58,7 @@ def group_means(df: DataFrame, by: Sequence[str], target: str) -> DataFrame:
     reach = f"{literal(_NORMAL_95)} * try_divide(stddev_samp({value}), sqrt(count({value})))"
     mean = f"avg({value})"
     summary = {"games": f"count({value})", "mean": mean, "ci_low": f"{mean} - {reach}", "ci_high": f"{mean} + {reach}"}
-    return df.groupBy(*by).agg(*named(summary))
+    return aggregate(df, by, summary)
 
 
 def bootstrap_means(df: DataFrame, by: Sequence[str], target: str, resamples: int = 1000, seed: int = 0) -> DataFrame:
@@ -75,9 +77,9 @@ def bootstrap_means(df: DataFrame, by: Sequence[str], target: str, resamples: in
     cell_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by, "_value"), 1)
     draws = cells.select(*by, "_value", F.posexplode(times_taken("count", cell_seed)).alias("_resample", "count"))
     mean = "try_divide(sum(count * _value), sum(count))"
-    resampled = draws.groupBy(*by, "_resample").agg(*named({"mean": mean}))
-    interval = resampled.groupBy(*by).agg(*named({"ci_low": "percentile(mean, 0.025)", "ci_high": "percentile(mean, 0.975)"}))
-    return lookup(cells.groupBy(*by).agg(*named({"games": "sum(count)", "mean": mean})), interval, by)
+    resampled = aggregate(draws, [*by, "_resample"], {"mean": mean})
+    interval = aggregate(resampled, by, {"ci_low": "percentile(mean, 0.025)", "ci_high": "percentile(mean, 0.975)"})
+    return lookup(aggregate(cells, by, {"games": "sum(count)", "mean": mean}), interval, by)
 
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -92,7 +94,8 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     measures = {"games": "count(*)", "correlation": f"IF(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL)"}
     asked = [(a, b, unordered.index(tuple(sorted((a, b))))) for a, b in pairs]
     names = small_table(df.sparkSession, asked, "variable_a string, variable_b string, pair_no int")
-    return names.join(paired.groupBy("pair_no").agg(*named(measures)), "pair_no", "left").drop("pair_no").na.fill(0, ["games"])
+    found = names.join(aggregate(paired, ["pair_no"], measures), "pair_no", "left")
+    return found.drop("pair_no").na.fill(0, ["games"])
 
 
 def correlate_all(df: DataFrame, columns: Sequence[str]) -> DataFrame:

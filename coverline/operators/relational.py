@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from coverline.functions.sql import derive, named, quote, struct
+from coverline.functions.sql import aggregate, derive, quote, struct
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -53,7 +53,7 @@ def fits_broadcast(keys: DataFrame) -> bool:
 def with_summary(df: DataFrame, by: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """Add aggregates of each row's group, or of the whole table, without moving a group into one task."""
     if by:
-        return lookup(df, df.groupBy(*map(quote, by)).agg(*named(aggregates)), by)
+        return lookup(df, aggregate(df, by, aggregates), by)
     summary = df.selectExpr(struct(aggregates)).scalar()
     return df.withColumn("_summary", summary).selectExpr("* EXCEPT (_summary)", "_summary.*")
 
@@ -64,7 +64,7 @@ def with_preceding(df: DataFrame, by: Sequence[str], bucket: str, order: Sequenc
     ``bucket`` names a column that cuts each group into consecutive ranges of ``order``. Rows are sorted
     bucket by bucket, and only the buckets' sums are accumulated over a whole group.
     """
-    sizes = df.groupBy(*by, bucket).agg(*named({"_weight": f"sum({weight})"}))
+    sizes = aggregate(df, [*by, bucket], {"_weight": f"sum({weight})"})
     group = f"PARTITION BY {_listed(by)}" if by else ""
     offsets = sizes.selectExpr(
         *map(quote, (*by, bucket)),

@@ -7,8 +7,18 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from coverline.functions import boxscore
-from coverline.functions.sql import array, derive, literal, named, struct
-from coverline.schema import COUNTS, FEATURE_STATISTIC, FEATURES, OPPONENT, RATES, SIDES, STATISTICS, TEAM_SEASON, box_field
+from coverline.functions.sql import aggregate, array, derive, literal, struct
+from coverline.schema import (
+    COUNTS,
+    FEATURE_STATISTIC,
+    FEATURES,
+    OPPONENT,
+    RATES,
+    SIDES,
+    STATISTICS,
+    TEAM_SEASON,
+    box_field,
+)
 
 MISSING_SENTINEL = -999999
 
@@ -63,7 +73,7 @@ def stack_sides(games: DataFrame, keep: Sequence[str], statistics: Sequence[str]
 def teams_per_season(games: DataFrame) -> DataFrame:
     """Every team of every league season, with the number of its games on each side."""
     sides = stack_sides(games, ["league_id", "season"], statistics=())
-    return sides.groupBy(*TEAM_SEASON).agg(*named({f"{side}_games": f"count_if(side = '{side}')" for side in SIDES}))
+    return aggregate(sides, TEAM_SEASON, {f"{side}_games": f"count_if(side = '{side}')" for side in SIDES})
 
 
 def fill_missing(games: DataFrame, statistics: Sequence[str], value: int = MISSING_SENTINEL) -> DataFrame:
@@ -93,6 +103,9 @@ def broken_rules(games: DataFrame) -> DataFrame:
         **{rule: f"{gap} <> 0" for rule, gap in gaps.items()},
         "rate_range": " OR ".join(f"{rate} < 0 OR {rate} > 1" for rate in RATES),
     }
-    checks = array(struct({"rule": literal(rule), "broken": test, "gap": gaps.get(rule, "bigint(NULL)")}) for rule, test in rules.items())
+    checks = array(
+        struct({"rule": literal(rule), "broken": test, "gap": gaps.get(rule, "bigint(NULL)")})
+        for rule, test in rules.items()
+    )
     findings = sides.selectExpr("game_id", "side", "league_id", "team", f"inline({checks})").where("broken")
     return findings.select("game_id", "side", "rule", "league_id", "team", "gap")

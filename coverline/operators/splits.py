@@ -20,7 +20,8 @@ def with_holdout(df: DataFrame, key: Sequence[str], share: float = 0.2, seed: in
 
 def with_shuffle_splits(df: DataFrame, key: Sequence[str], splits: int, share: float = 0.2, seed: int = 0) -> DataFrame:
     """Repeat every row for each ``split_no``, with an independent ``held_out`` in each."""
-    return with_holdout(df.selectExpr(f"explode(sequence(1, {splits})) AS split_no", "*"), ["split_no", *key], share, seed)
+    repeated = df.selectExpr(f"explode(sequence(1, {splits})) AS split_no", "*")
+    return with_holdout(repeated, ["split_no", *key], share, seed)
 
 
 def with_folds(df: DataFrame, key: Sequence[str], folds: int = 5, seed: int = 7) -> DataFrame:
@@ -35,6 +36,7 @@ def with_stratified_folds(df: DataFrame, key: Sequence[str], stratum: str, folds
     """
     buckets = _BUCKETS_PER_TASK * shuffle_tasks(df)
     draw = uniform([*map(quote, key)], seed)
-    drawn = derive(df, {"_stratum": f"struct({quote(stratum)})", "_draw": draw, "_bucket": f"floor({buckets} * {draw})"})
-    ranked = with_preceding(drawn, ["_stratum"], "_bucket", ["_draw", *key], weight="1")
+    # Inside a struct, a null stratum can be joined on like any other.
+    helpers = {"_stratum": f"struct({quote(stratum)})", "_draw": draw, "_bucket": f"floor({buckets} * {draw})"}
+    ranked = with_preceding(derive(df, helpers), ["_stratum"], "_bucket", ["_draw", *key], weight="1")
     return ranked.selectExpr(*map(quote, df.columns), f"int(1 + preceding % {folds}) AS fold")

@@ -29,7 +29,12 @@ class Change:
 
 
 def upsert(
-    store: Store, table: str, rows: DataFrame, key: Sequence[str], precedence: Sequence[str], place: Sequence[str] = ("season",)
+    store: Store,
+    table: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    precedence: Sequence[str],
+    place: Sequence[str] = ("season",),
 ) -> Change:
     """Write each key's best row, unless the stored row is at least as great in the ``precedence`` columns.
 
@@ -41,7 +46,8 @@ def upsert(
     rank, where = (f"struct({', '.join(columns)})" for columns in (precedence, place))
     if not store.has(table):
         store.write(table, best, split_by="season")
-        return Change(store.read(table).selectExpr("*", f"{where} AS place", f"IF(false, {where}, NULL) AS displaced"), store.splits(table))
+        written = store.read(table).selectExpr("*", f"{where} AS place", f"IF(false, {where}, NULL) AS displaced")
+        return Change(written, store.splits(table))
 
     rivals, keys = store.read(table), rows.selectExpr(*key)
     if fits_broadcast(keys):

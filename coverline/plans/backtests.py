@@ -9,22 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverline.functions import betting
 from coverline.functions.sql import derive, double
-from coverline.models import bayes, classifiers, grouped, linear, network, trees
-from coverline.models.moments import Moments, moments_by, moments_of
-from coverline.models.scaling import Scaler
-from coverline.models.study import measured_games
+from coverline.models import bayes, classifiers, grouped, linear, network, totals, trees
+from coverline.models.moments import Moments, moments_by
 from coverline.operators import form, metrics, picks
-from coverline.operators.calendar import from_week, with_weeks
+from coverline.operators.calendar import from_week
 from coverline.operators.games import games_from, history_before, with_result
 from coverline.operators.sides import with_differentials
-from coverline.plans.inputs import (
-    BACKTEST_START,
-    FIRST_BACKTEST_WEEK,
-    FIRST_PICK_WEEK,
-    load_games,
-    load_overrides,
-    load_study,
-)
+from coverline.plans.inputs import BACKTEST_START, FIRST_BACKTEST_WEEK, FIRST_PICK_WEEK, load_scheduled, load_study
 from coverline.schema import EFF8, EFF9, LEAGUE_SEASON, RAW8, VOL8, statistics_of
 from coverline.sources.store import Store, publish
 from coverline.sources.tables import small_table
@@ -33,11 +24,10 @@ from coverline.workspace import materialize
 GAME_WEEK = ("game_id", *LEAGUE_SEASON, "week")
 GRADED_PICK = (*GAME_WEEK, "home_line", "cover", "home_prob", "model_line", "pick", "hit")
 
-# What both teams' form may say about how many points a game will have.
-TOTAL_STATISTICS = ("score", "points_allowed", "total_yards", "yards_allowed", "turnovers", "third_rate", "yards_per_pass", "yards_per_carry")
 
-
-def svm_winner_backtest(spark: SparkSession, data_dir: str, output: str | None = None, *, cutoff: dt.date = BACKTEST_START) -> DataFrame:
+def svm_winner_backtest(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, cutoff: dt.date = BACKTEST_START
+) -> DataFrame:
     """Call the winners of later games with a linear support vector classifier.
 
     Publishes ``predictions`` and reports the accuracy on held-out history and on the forecasts.
@@ -45,7 +35,7 @@ def svm_winner_backtest(spark: SparkSession, data_dir: str, output: str | None =
     study = load_study(spark, data_dir, EFF8, cutoff)
     model = classifiers.fit_linear_svm(study.train, EFF8, "home_win")
     called = "int(prediction > 0)"
-    holdout_accuracy = metrics.measure(model.transform(study.test), metrics.accuracy("home_win", called))
+    holdout_accuracy = study.holdout_accuracy(model, threshold=0.0)
     predictions = with_result(model.transform(study.matchups(FIRST_BACKTEST_WEEK).where("played"))).selectExpr(
         *GAME_WEEK,
         "home_win",
@@ -54,7 +44,7 @@ def svm_winner_backtest(spark: SparkSession, data_dir: str, output: str | None =
         f"{betting.hit(called, 'home_win')} AS hit",
         f"{double(holdout_accuracy)} AS holdout_accuracy",
     )
-    return publish_graded(predictions, output, "predictions", "forecast_accuracy", holdout_accuracy=holdout_accuracy)
+    return _publish_graded(predictions, output, "predictions", "forecast_accuracy", holdout_accuracy=holdout_accuracy)
 
 
 def naive_bayes_winners(spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START) -> DataFrame:
@@ -66,7 +56,9 @@ def naive_bayes_winners(spark: SparkSession, data_dir: str, *, cutoff: dt.date =
     return predicted.selectExpr(*GAME_WEEK, "prediction AS home_prob", "int(prediction > 0.5D) AS predicted_win")
 
 
-def lasso_sweep_backtest(spark: SparkSession, data_dir: str, output: str | None = None, *, cutoff: dt.date = BACKTEST_START) -> DataFrame:
+def lasso_sweep_backtest(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, cutoff: dt.date = BACKTEST_START
+) -> DataFrame:
     """Fit the point spread at sixteen lasso penalties and bet each fit against the market, one row per penalty.
 
     Publishes ``sweep`` and reports the penalty with the most hits.
@@ -75,21 +67,31 @@ def lasso_sweep_backtest(spark: SparkSession, data_dir: str, output: str | None
     parts = moments_by(study.scaled, [*EFF8, "result_line"], "held_out")
     train, test = (parts.get(held_out, Moments.empty(len(EFF8) + 1)) for held_out in (False, True))
     fits = linear.lasso(train, np.array(linear.SWEEP_GRID))
-    lines = linear.predict_with_each(study.matchups(FIRST_BACKTEST_WEEK), [linear.LinearModel.of(EFF8, fit) for fit in fits])
-    records = metrics.sweep_records(picks.with_graded_pick(lines.withColumnRenamed("prediction", "model_line")), len(fits))
+    scores = linear.explained_share(test, fits)
+
+    models = [linear.LinearModel.of(EFF8, fit) for fit in fits]
+    trials = linear.predict_with_each(study.matchups(FIRST_BACKTEST_WEEK), models)
+    records = metrics.sweep_records(picks.graded_lines(trials, "prediction"), len(models))
     best = metrics.most_hits(records)
 
     rows = [
-        (alpha, fit[-1], *fit[:-1], score, *record, at == best)
-        for at, (alpha, fit, score, record) in enumerate(zip(linear.SWEEP_GRID, fits, linear.explained_share(test, fits), records))
+        (alpha, models[at].intercept, *models[at].weights, scores[at], *records[at], at == best)
+        for at, alpha in enumerate(linear.SWEEP_GRID)
     ]
     weights = ", ".join(f"w_{feature} double" for feature in EFF8)
-    schema = f"alpha double, intercept double, {weights}, holdout_r2 double, graded bigint, hits bigint, hit_rate double, best boolean"
-    return publish(small_table(spark, rows, schema), "sweep", output, best_alpha=linear.SWEEP_GRID[best], hit_rate=records[best].hit_rate)
+    results = "holdout_r2 double, graded bigint, hits bigint, hit_rate double, best boolean"
+    sweep = small_table(spark, rows, f"alpha double, intercept double, {weights}, {results}")
+    return publish(sweep, "sweep", output, best_alpha=linear.SWEEP_GRID[best], hit_rate=records[best].hit_rate)
 
 
 def forest_backtest(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, cutoff: dt.date = BACKTEST_START, size: int = 500, depth: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    cutoff: dt.date = BACKTEST_START,
+    size: int = 500,
+    depth: int = 5,
 ) -> DataFrame:
     """Pick against the spread with a random forest of ``size`` trees, read as the chance of a home win.
 
@@ -99,12 +101,19 @@ def forest_backtest(
     model = trees.fit_divided_forest(study.train, EFF9, "home_win", "game_id", size, depth) or linear.EVEN_CHANCES
     holdout_r2 = metrics.measure(model.transform(study.test), metrics.r_squared("home_win", "prediction"))
     predicted = model.transform(study.matchups(FIRST_BACKTEST_WEEK).where("played"))
-    sheet = picks.graded_probabilities(predicted, "prediction").selectExpr(*GRADED_PICK, f"{double(holdout_r2)} AS holdout_r2")
-    return publish_graded(sheet, output, holdout_r2=holdout_r2)
+    graded = picks.graded_probabilities(predicted, "prediction")
+    sheet = graded.selectExpr(*GRADED_PICK, f"{double(holdout_r2)} AS holdout_r2")
+    return _publish_graded(sheet, output, holdout_r2=holdout_r2)
 
 
 def neural_classifier_backtest(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, cutoff: dt.date = BACKTEST_START, units: int = 300, steps: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    cutoff: dt.date = BACKTEST_START,
+    units: int = 300,
+    steps: int = 1000,
 ) -> DataFrame:
     """Pick against the spread with the chance of a home win from a network of three hidden layers.
 
@@ -112,14 +121,19 @@ def neural_classifier_backtest(
     """
     study = load_study(spark, data_dir, RAW8, cutoff)
     model = network.fit_network(study.sharded(study.train), RAW8, "home_win", [units] * 3, steps, logistic=True)
-    holdout_accuracy = metrics.measure(model.transform(study.test), metrics.accuracy("home_win", "int(prediction > 0.5D)"))
     predicted = model.transform(study.matchups(FIRST_BACKTEST_WEEK).where("played"))
     sheet = picks.graded_probabilities(predicted, "prediction").selectExpr(*GRADED_PICK)
-    return publish_graded(sheet, output, holdout_accuracy=holdout_accuracy)
+    return _publish_graded(sheet, output, holdout_accuracy=study.holdout_accuracy(model))
 
 
 def neural_regressor_backtest(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, cutoff: dt.date = BACKTEST_START, units: int = 100, steps: int = 500
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    cutoff: dt.date = BACKTEST_START,
+    units: int = 100,
+    steps: int = 500,
 ) -> DataFrame:
     """Pick against the spread with a regression network whose scores are stretched into chances from 0 to 1.
 
@@ -130,58 +144,52 @@ def neural_regressor_backtest(
     model = network.fit_network(study.sharded(study.train), RAW8, "home_win", [units] * 3, steps, logistic=False)
     holdout_mse = metrics.measure(model.transform(study.test), metrics.mean_squared_error("home_win", "prediction"))
     predicted = model.transform(study.matchups(FIRST_BACKTEST_WEEK).where("played"))
-    scores = materialize(predicted.selectExpr(*GAME_WEEK, "home_line", "home_score", "away_score", "prediction AS raw_score"))
+    scores = materialize(predicted.selectExpr(*GAME_WEEK, *picks.GRADING_COLUMNS, "prediction AS raw_score"))
     sheet = picks.graded_probabilities(picks.with_rescaled(scores, "raw_score", "stretched"), "stretched")
-    return publish_graded(sheet.selectExpr(*GRADED_PICK, "raw_score"), output, holdout_mse=holdout_mse)
+    return _publish_graded(sheet.selectExpr(*GRADED_PICK, "raw_score"), output, holdout_mse=holdout_mse)
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, *, alpha: float = 1.0, first_week: int = FIRST_PICK_WEEK) -> DataFrame:
+def walk_forward_backtest(
+    spark: SparkSession, data_dir: str, *, alpha: float = 1.0, first_week: int = FIRST_PICK_WEEK
+) -> DataFrame:
     """Backtest every season with a ridge model of the margin that has seen only the seasons before it."""
-    measured = measured_games(load_games(spark, data_dir), statistics_of(VOL8))
-    games = with_result(materialize(with_weeks(measured, load_overrides(spark, data_dir)).where("played")))
+    games = with_result(materialize(load_scheduled(spark, data_dir, statistics_of(VOL8)).where("played")))
     fits = grouped.ridge_per_season(with_differentials(games, VOL8), VOL8, "margin", alpha)
-    matchups = from_week(form.matchups(games, VOL8), first_week).where(f"home_line IS NOT NULL AND {form.BOTH_HAVE_FORM}")
-    sheet = picks.with_graded_pick(derive(grouped.predict_per_season(matchups, fits, VOL8), {"model_line": "-prediction"}))
+    matchups = from_week(form.matchups(games, VOL8), first_week).where(form.BOTH_HAVE_FORM)
+    predicted = grouped.predict_per_season(matchups.where("home_line IS NOT NULL"), fits, VOL8)
+    sheet = picks.graded_lines(predicted, "-prediction")
     errors = {"model_mae": metrics.line_error("model_line"), "market_mae": metrics.line_error("home_line")}
     seasons = metrics.pick_record(sheet, ["season", "history_games"], **errors)
     return seasons.selectExpr("season", "history_games", "graded", "hits", "hit_rate", *errors)
 
 
 def point_total_backtest(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, cutoff: dt.date = BACKTEST_START, alpha: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    cutoff: dt.date = BACKTEST_START,
+    alpha: float = 1.0,
 ) -> DataFrame:
     """Predict each later game's total points from both teams' form, and pick over (1) or under (0) the market.
 
-    A box score gives its own total away, so this ridge model also learns from form. A total that equals the
-    market's is a push and counts as under. Publishes ``picks`` and reports their hit rate.
+    The model is a ridge fit on the games before the cutoff; without any there are no predictions. Publishes
+    ``picks`` and reports their hit rate and the model's weights.
     """
-    measured = measured_games(load_games(spark, data_dir), TOTAL_STATISTICS, keep=["market_total"])
-    games = materialize(with_weeks(measured, load_overrides(spark, data_dir)))
-    paired = form.with_form(games, form.weekly_form(games, TOTAL_STATISTICS), TOTAL_STATISTICS)
-    sums = {f"{name}_sum": f"home_form_{name} + away_form_{name}" for name in TOTAL_STATISTICS}
-    paired = derive(from_week(paired, FIRST_BACKTEST_WEEK).where(form.BOTH_HAVE_FORM), sums)
-    total = "bigint(home_score) + away_score AS total_points"
-    examples = materialize(paired.selectExpr(*GAME_WEEK, "game_date", "played", "market_total", total, *sums))
-
-    history = history_before(examples, cutoff)
-    scaler = Scaler.fit(history, list(sums))
-    model = linear.LinearModel.of(list(sums), linear.ridge(moments_of(scaler.transform(history), [*sums, "total_points"]), alpha))
-    predicted = model.prediction() if scaler.rows else double(None)
-    pick, over = f"int({predicted} > market_total)", "int(total_points > market_total)"
-    sheet = scaler.transform(games_from(examples, cutoff)).selectExpr(
-        *GAME_WEEK,
-        "market_total",
-        f"{predicted} AS predicted_total",
-        "total_points",
-        f"{pick} AS pick",
-        f"{over} AS went_over",
-        "int(total_points = market_total) AS push",
-        f"{betting.hit(pick, over)} AS hit",
+    games = materialize(load_scheduled(spark, data_dir, totals.STATISTICS, keep=["market_total"]))
+    examples = materialize(from_week(totals.total_examples(games), FIRST_BACKTEST_WEEK))
+    scaler, model = totals.fit_totals(history_before(examples, cutoff), alpha)
+    later = scaler.transform(games_from(examples, cutoff))
+    predicted = derive(later, {"predicted_total": model.prediction() if scaler.rows else double(None)})
+    sheet = totals.with_graded_total(predicted).selectExpr(
+        *GAME_WEEK, "market_total", "predicted_total", "total_points", "pick", "went_over", "push", "hit"
     )
-    return publish_graded(sheet, output, weights=model.terms())
+    return _publish_graded(sheet, output, weights=model.terms())
 
 
-def publish_graded(sheet: DataFrame, output: str | None, name: str = "picks", rate: str = "hit_rate", **figures) -> DataFrame:
+def _publish_graded(
+    sheet: DataFrame, output: str | None, name: str = "picks", rate: str = "hit_rate", **figures
+) -> DataFrame:
     """Publish rows that have a ``hit``, report the share of hits with the other figures and return them as stored."""
     store = Store(sheet.sparkSession, output)
     store.write(name, sheet)

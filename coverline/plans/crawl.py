@@ -39,7 +39,15 @@ def game_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date, teams, final score, line and total of every fetched box score, older fetches included."""
     headers = pages.with_header(pages.box_score_fetches(load_fetches(spark, data_dir)))
     return headers.selectExpr(
-        "page_id", "game_id", "game_date", "home_team", "away_team", "home_score", "away_score", "vegasline", "overunder"
+        "page_id",
+        "game_id",
+        "game_date",
+        "home_team",
+        "away_team",
+        "home_score",
+        "away_score",
+        "vegasline",
+        "overunder",
     )
 
 
@@ -94,7 +102,8 @@ def extract_crawl(store: Store, data_dir: str) -> DataFrame:
 def merge_crawl(store: Store, crawled_games: DataFrame) -> None:
     """Upsert crawled games and log in ``merge_actions`` which games that inserted or updated."""
     change = maintenance.apply_crawl(store, crawled_games)
-    store.write("merge_actions", change.written.selectExpr("game_id", "IF(displaced IS NULL, 'inserted', 'updated') AS action"))
+    actions = change.written.selectExpr("game_id", "IF(displaced IS NULL, 'inserted', 'updated') AS action")
+    store.write("merge_actions", actions)
 
 
 def with_action(store: Store, games: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from coverline.functions.sql import literal
 from coverline.models.components import fit_component_lasso, principal_axes
 from coverline.models.moments import moments_by_fold, moments_of
-from coverline.operators.relational import spread
 from coverline.operators.splits import with_folds, with_holdout
 from coverline.sources import feature_files
 from coverline.sources.feature_files import INPUTS
@@ -37,7 +36,8 @@ def principal_components(spark: SparkSession, data_dir: str, output: str | None
         for at in range(len(INPUTS) if moments.rows > 1 else 0)
         for name, loading in zip(INPUTS, projection.axes[:, at])
     ]
-    return small_table(spark, rows, "component int, feature string, loading double, variance double, variance_share double")
+    schema = "component int, feature string, loading double, variance double, variance_share double"
+    return small_table(spark, rows, schema)
 
 
 def pca_lasso_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,7 @@ def pca_lasso_folder(spark: SparkSession, folder: str, *, separator: str = ",")
 
 
 def _examples(files: DataFrame) -> DataFrame:
-    judged = feature_files.judge_examples(spread(files, "file_id"))
-    return feature_files.accepted_examples(materialize(judged))
+    return feature_files.accepted_examples(materialize(feature_files.judge_examples(files)))
 
 
 def _predict_held_out(files: DataFrame) -> DataFrame:

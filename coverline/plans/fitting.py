@@ -22,13 +22,17 @@ WIN_MODEL_COST = 0.003
 KEPT_FEATURES = 4
 
 
-def holdout_split(spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, share: float = 0.2, seed: int = 42) -> DataFrame:
+def holdout_split(
+    spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, share: float = 0.2, seed: int = 42
+) -> DataFrame:
     """A repeatable random split of the history into games for training and games that are held out."""
     history = with_result(history_before(load_games(spark, data_dir), cutoff))
     return splits.with_holdout(history.selectExpr("game_id", "season", "home_win"), ["game_id"], share, seed)
 
 
-def shuffle_splits(spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, count: int = 10, seed: int = 0) -> DataFrame:
+def shuffle_splits(
+    spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, count: int = 10, seed: int = 0
+) -> DataFrame:
     """Independent repeatable 80/20 splits of the history, for repeated validation."""
     history = history_before(load_games(spark, data_dir), cutoff)
     return splits.with_shuffle_splits(history.select("game_id"), ["game_id"], count, seed=seed)
@@ -40,15 +44,25 @@ def stratified_folds(spark: SparkSession, data_dir: str, *, cutoff: dt.date = PI
     return splits.with_stratified_folds(history.selectExpr("game_id", "home_win"), ["game_id"], "home_win", folds)
 
 
-def logistic_fit(spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, cost: float = WIN_MODEL_COST) -> DataFrame:
+def logistic_fit(
+    spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, cost: float = WIN_MODEL_COST
+) -> DataFrame:
     """The weights of the regularized logistic model of a home win; no rows unless both outcomes occur."""
     history = load_history(spark, data_dir, EFF9, cutoff)
-    terms = classifiers.fit_logistic(history.scaled, EFF9, "home_win", cost).terms() if history.has_both_outcomes() else {}
-    return small_table(spark, [(*term, history.games) for term in terms.items()], "term string, weight double, games bigint")
+    rows = []
+    if history.has_both_outcomes():
+        model = classifiers.fit_logistic(history.scaled, EFF9, "home_win", cost)
+        rows = [(term, weight, history.games) for term, weight in model.terms().items()]
+    return small_table(spark, rows, "term string, weight double, games bigint")
 
 
 def feature_elimination(
-    spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, cost: float = WIN_MODEL_COST, keep: int = KEPT_FEATURES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: dt.date = BACKTEST_START,
+    cost: float = WIN_MODEL_COST,
+    keep: int = KEPT_FEATURES,
 ) -> DataFrame:
     """The features that matter most to the logistic model, found by dropping the weakest and refitting."""
     history = load_history(spark, data_dir, EFF9, cutoff)
@@ -65,7 +79,8 @@ def lasso_path(spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST
     history = load_history(spark, data_dir, EFF8, cutoff)
     alphas = linear.SWEEP_GRID if history.games else ()
     fits = linear.lasso(moments_of(history.scaled, [*EFF8, "result_line"]), np.array(alphas))
-    rows = [(alpha, *term) for alpha, fit in zip(alphas, fits) for term in linear.LinearModel.of(EFF8, fit).terms().items()]
+    models = {alpha: linear.LinearModel.of(EFF8, fit) for alpha, fit in zip(alphas, fits)}
+    rows = [(alpha, term, weight) for alpha, model in models.items() for term, weight in model.terms().items()]
     return small_table(spark, rows, "alpha double, term string, weight double")
 
 
@@ -75,32 +90,40 @@ def ridge_path(spark: SparkSession, data_dir: str, *, cutoff: dt.date = PICKS_ST
     alphas = linear.RIDGE_GRID if history.games else ()
     columns = [*VOL8, "margin"]
     fits = linear.ridge(moments_of(history.scaled, columns), np.array(alphas))
-    scores = linear.explained_share(moments_of(history.scaler.transform(games_from(history.examples, cutoff)), columns), fits)
+    later = history.scaler.transform(games_from(history.examples, cutoff))
+    scores = linear.explained_share(moments_of(later, columns), fits)
     rows = [(alpha, fit[-1], *fit[:-1], score) for alpha, fit, score in zip(alphas, fits, scores)]
     names = ["alpha", "intercept", *(f"w_{feature}" for feature in VOL8), "test_r2"]
     return small_table(spark, rows, ", ".join(f"{name} double" for name in names))
 
 
-def league_ridge_models(spark: SparkSession, data_dir: str, *, cutoff: dt.date = PICKS_START, alpha: float = 1.0) -> DataFrame:
+def league_ridge_models(
+    spark: SparkSession, data_dir: str, *, cutoff: dt.date = PICKS_START, alpha: float = 1.0
+) -> DataFrame:
     """A ridge model of the margin for every league, each from that league's own history and scaling."""
     examples = training_examples(history_before(load_games(spark, data_dir), cutoff), VOL8)
-    return grouped.ridge_per_group(materialize(examples.selectExpr("league_id", *VOL8, "margin")), "league_id", VOL8, "margin", alpha)
+    examples = materialize(examples.selectExpr("league_id", *VOL8, "margin"))
+    return grouped.ridge_per_group(examples, "league_id", VOL8, "margin", alpha)
 
 
 def tree_importances(spark: SparkSession, data_dir: str, *, cutoff: dt.date = PICKS_START, depth: int = 8) -> DataFrame:
     """All features ranked by how much a decision tree relies on them to tell home wins, the top ten marked."""
     history = load_history(spark, data_dir, FEATURES, cutoff)
-    tree, accuracy = None, None
-    if history.games:
+    # With a single outcome there is nothing to split, and calling that outcome is always right.
+    ranked, accuracy = [(name, 0.0) for name in sorted(FEATURES)], 1.0 if history.games else None
+    if history.has_both_outcomes():
         with cached(history.sharded(history.scaled).selectExpr(*FEATURES, "home_win")) as examples:
             tree = trees.fit_classification_tree(examples, FEATURES, "home_win", depth)
             accuracy = metrics.measure(tree.transform(examples), metrics.accuracy("home_win", "prediction"))
-    ranked = enumerate(trees.ranked_importances(tree, FEATURES), start=1)
-    rows = [(name, importance, position, position <= 10, accuracy) for position, (name, importance) in ranked]
-    return small_table(spark, rows, "feature string, importance double, position int, top_ten boolean, train_accuracy double")
+        ranked = trees.ranked_importances(tree, FEATURES)
+    rows = [(*entry, position, position <= 10, accuracy) for position, entry in enumerate(ranked, start=1)]
+    schema = "feature string, importance double, position int, top_ten boolean, train_accuracy double"
+    return small_table(spark, rows, schema)
 
 
-def svm_learning_curve(spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, count: int = 10) -> DataFrame:
+def svm_learning_curve(
+    spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, count: int = 10
+) -> DataFrame:
     """Whether more history would help the winner classifier: its accuracy at five training sizes."""
     history = load_history(spark, data_dir, EFF8, cutoff)
     examples = history.scaler.fill_gaps(history.unscaled)
@@ -113,10 +136,13 @@ def lasso_learning_curve(
     """Whether more history would help the spread regression: its R-squared at five training sizes."""
     history = load_history(spark, data_dir, EFF8, cutoff)
     examples = history.scaler.fill_gaps(history.unscaled)
-    return _with_history_size(curves.lasso_curve(examples, EFF8, "result_line", alpha, curves.CurveDesign(count)), history)
+    curve = curves.lasso_curve(examples, EFF8, "result_line", alpha, curves.CurveDesign(count))
+    return _with_history_size(curve, history)
 
 
-def naive_bayes_learning_curve(spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, count: int = 3) -> DataFrame:
+def naive_bayes_learning_curve(
+    spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, count: int = 3
+) -> DataFrame:
     """Whether more history would help the naive Bayes yardstick: its accuracy at five training sizes."""
     history = load_history(spark, data_dir, EFF8, cutoff)
     curve = curves.learning_curve(
@@ -129,4 +155,5 @@ def naive_bayes_learning_curve(spark: SparkSession, data_dir: str, *, cutoff: dt
 
 
 def _with_history_size(curve: DataFrame, history: History) -> DataFrame:
-    return curve.selectExpr("train_share", "splits", f"{history.games}L AS history_games", "* EXCEPT (train_share, splits)")
+    size = f"{history.games}L AS history_games"
+    return curve.selectExpr("train_share", "splits", size, "* EXCEPT (train_share, splits)")

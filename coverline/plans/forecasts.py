@@ -21,7 +21,8 @@ def forecast_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescaled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines from raw scores that are first stretched to run from 0 to 1 for each forecaster."""
     rescaled = picks.with_rescaled(load_forecasts(spark, data_dir), "home_prob", "rescaled_prob", by=["forecaster_id"])
-    return picks.with_ladder_line(rescaled, "rescaled_prob").selectExpr(*picks.FORECAST_KEY, "home_prob", "rescaled_prob", "model_line")
+    lines = picks.with_ladder_line(rescaled, "rescaled_prob")
+    return lines.selectExpr(*picks.FORECAST_KEY, "home_prob", "rescaled_prob", "model_line")
 
 
 def pick_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def winner_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def margin_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each forecaster's margins were off in each season: squared error, absolute error and R-squared."""
-    return metrics.regression_errors(_forecasts_of_played_games(spark, data_dir), "margin", "home_margin", _FORECASTER_SEASON)
+    forecasts = _forecasts_of_played_games(spark, data_dir)
+    return metrics.regression_errors(forecasts, "margin", "home_margin", _FORECASTER_SEASON)
 
 
 def market_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from coverline.plans.inputs import (
     PICKS_START,
     load_games,
     load_overrides,
+    load_scheduled,
     load_study,
 )
 from coverline.schema import EFF8, FEATURES, LEAGUE_SEASON, STATISTICS, TEAM_WEEK, VOL8, statistics_of
@@ -39,10 +40,11 @@ def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return _form_table(load_games(spark, data_dir), load_overrides(spark, data_dir))
 
 
-def team_form_calendar(spark: SparkSession, data_dir: str, *, first_week: int = FIRST_PICK_WEEK, last_week: int = LAST_WEEK) -> DataFrame:
+def team_form_calendar(
+    spark: SparkSession, data_dir: str, *, first_week: int = FIRST_PICK_WEEK, last_week: int = LAST_WEEK
+) -> DataFrame:
     """Each team's season-to-date averages going into every week of a range, whether or not it plays then."""
-    weeks = with_weeks(measured_games(load_games(spark, data_dir), STATISTICS), load_overrides(spark, data_dir))
-    return form.calendar_form(weeks, first_week, last_week)
+    return form.calendar_form(load_scheduled(spark, data_dir, STATISTICS), first_week, last_week)
 
 
 def current_team_form(spark: SparkSession, data_dir: str, *, first_date: dt.date = PICKS_START) -> DataFrame:
@@ -53,18 +55,20 @@ def current_team_form(spark: SparkSession, data_dir: str, *, first_date: dt.date
 
 def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 prediction features of every game: the home team's form minus the away team's."""
-    weeks = with_weeks(measured_games(load_games(spark, data_dir), statistics_of(FEATURES)), load_overrides(spark, data_dir))
-    return form.matchups(materialize(weeks)).selectExpr(*_FIXTURE, "home_prior_games", "away_prior_games", *FEATURES)
+    games = materialize(load_scheduled(spark, data_dir, statistics_of(FEATURES)))
+    return form.matchups(games).selectExpr(*_FIXTURE, "home_prior_games", "away_prior_games", *FEATURES)
 
 
 def matchup_covers(spark: SparkSession, data_dir: str, *, first_week: int = FIRST_BACKTEST_WEEK) -> DataFrame:
     """For each game from week 5 on, how the teams' form differs and whether the home team covered the spread."""
-    weeks = with_weeks(measured_games(load_games(spark, data_dir), statistics_of(EFF8)), load_overrides(spark, data_dir))
-    matchups = from_week(form.matchups(materialize(weeks), EFF8), first_week)
+    games = materialize(load_scheduled(spark, data_dir, statistics_of(EFF8)))
+    matchups = from_week(form.matchups(games, EFF8), first_week)
     return with_cover(matchups).selectExpr(*_FIXTURE, *EFF8, "home_line", "cover", "push")
 
 
-def scaled_matchups(spark: SparkSession, data_dir: str, output: str | None = None, *, cutoff: dt.date = BACKTEST_START) -> DataFrame:
+def scaled_matchups(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, cutoff: dt.date = BACKTEST_START
+) -> DataFrame:
     """The matchups from a cutoff on as a model sees them: in standard scores learned from the games before it.
 
     Publishes ``scaler``, which ``load_model`` reads back, and reports its means and deviations.
@@ -82,7 +86,9 @@ def form_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchups_as_known(read_table(spark, data_dir, "scraped_games"), VOL8)
 
 
-def incremental_form_refresh(spark: SparkSession, data_dir: str, output: str | None = None, *, update_from: dt.datetime = UPDATE_FROM) -> DataFrame:
+def incremental_form_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, update_from: dt.datetime = UPDATE_FROM
+) -> DataFrame:
     """Apply the scrapes from a moment on to a stored form table, recomputing only the league seasons they touch.
 
     An output without ``games`` and ``form`` gets them from the earlier scrapes first. The result is the new

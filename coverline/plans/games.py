@@ -55,7 +55,9 @@ def season_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return sides.teams_per_season(load_games(spark, data_dir))
 
 
-def earliest_games(spark: SparkSession, data_dir: str, *, first_date: dt.date = PICKS_START, limit: int = 20) -> DataFrame:
+def earliest_games(
+    spark: SparkSession, data_dir: str, *, first_date: dt.date = PICKS_START, limit: int = 20
+) -> DataFrame:
     """Each league's opening games from a date on with their quotes, for a quick look at fresh data."""
     opening = games.earliest_per_league(games.games_from(load_games(spark, data_dir), first_date), limit)
     return opening.selectExpr("league_id", "position", "game_id", "game_date", "home_team", "away_team", "vegasline")
@@ -77,7 +79,8 @@ def passing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def possession_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each played game's possession in hours, and as shares that add up to 1 even after overtime."""
     timed = sides.with_side_statistics(load_games(spark, data_dir).where("played"), ["poss_hours", "poss_share"])
-    return timed.selectExpr("game_id", *(f"{side}_poss_{unit} AS {side}_{unit}" for unit in ("hours", "share") for side in SIDES))
+    columns = (f"{side}_poss_{unit} AS {side}_{unit}" for unit in ("hours", "share") for side in SIDES)
+    return timed.selectExpr("game_id", *columns)
 
 
 def box_score_checks(spark: SparkSession, data_dir: str) -> DataFrame:

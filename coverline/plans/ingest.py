@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from coverline.operators import calendar, games, maintenance
-from coverline.operators.relational import spread
 from coverline.plans.inputs import FIRST_PICK_WEEK, PICKS_START, load_games, load_overrides
 from coverline.sources import exports, feature_files, game_files, vector_files
 from coverline.sources.store import Store
@@ -18,7 +17,8 @@ from coverline.workspace import cached, materialize, scratch_folder
 def clean_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reduce the raw scrapes to the typed games table, one row per game, that all analysis starts from.
 
-    Publishes ``games``, split by season, and ``rejected_records`` with a reason for each.
+    Publishes ``games``, split by season, and ``rejected_records`` with a reason for each. Games that the
+    output already holds stay, unless a scrape supersedes them.
     """
     records = read_table(spark, data_dir, "scraped_games")
     store = Store(spark, output)
@@ -28,7 +28,9 @@ def clean_games(spark: SparkSession, data_dir: str, output: str | None = None) -
     return store.read(maintenance.GAMES).selectExpr(*games.GAME_COLUMNS)
 
 
-def load_game_folder(spark: SparkSession, folder: str, output: str | None = None, *, default_league: int = 0) -> DataFrame:
+def load_game_folder(
+    spark: SparkSession, folder: str, output: str | None = None, *, default_league: int = 0
+) -> DataFrame:
     """Load a folder of overlapping CSV exports into one typed games table. Loading it again changes nothing.
 
     Publishes ``games``, split by season, and ``rejected_lines`` with file, line number and reason.
@@ -51,7 +53,7 @@ def load_game_files(spark: SparkSession, data_dir: str, output: str | None = Non
 def game_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every archived CSV export, so that no game goes missing unnoticed."""
     files = read_table(spark, data_dir, "game_files")
-    return game_files.audit_lines(files, game_files.judge_lines(spread(files, "file_id")))
+    return game_files.audit_lines(files, game_files.judge_lines(files))
 
 
 def export_games_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -73,17 +75,26 @@ def export_games_csv(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def export_market_lines(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, first_date: dt.date = PICKS_START, first_week: int = FIRST_PICK_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    first_date: dt.date = PICKS_START,
+    first_week: int = FIRST_PICK_WEEK,
 ) -> DataFrame:
     """Export the dated home lines of the games to be picked as headerless CSV, published as ``market_lines``."""
-    weeks = calendar.with_weeks(games.seasons_from(load_games(spark, data_dir), first_date), load_overrides(spark, data_dir))
+    seasons = games.seasons_from(load_games(spark, data_dir), first_date)
+    weeks = calendar.with_weeks(seasons, load_overrides(spark, data_dir))
+    to_pick = calendar.from_week(games.games_from(weeks, first_date), first_week)
     store = Store(spark, output)
-    exports.write_lines(games.with_market(calendar.from_week(games.games_from(weeks, first_date), first_week)), store.new_location("market_lines"))
+    exports.write_lines(games.with_market(to_pick), store.new_location("market_lines"))
     store.commit()
     return exports.read_lines(spark, store.location("market_lines"))
 
 
-def read_feature_folder(spark: SparkSession, folder: str, output: str | None = None, *, separator: str = ",") -> DataFrame:
+def read_feature_folder(
+    spark: SparkSession, folder: str, output: str | None = None, *, separator: str = ","
+) -> DataFrame:
     """Load a folder of delimited all-number files as training examples, with column ``class`` as the label.
 
     Publishes ``examples`` and ``rejected_lines``.

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverline.models.study import History, Study, training_examples
+from coverline.models.study import History, Study, measured_games, training_examples
+from coverline.operators.calendar import with_weeks
 from coverline.operators.games import best_records
 from coverline.operators.picks import current_forecasts
 from coverline.operators.relational import spread
@@ -33,6 +34,13 @@ def load_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "week_overrides")
 
 
+def load_scheduled(
+    spark: SparkSession, data_dir: str, statistics: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """All games with their week, their home line and both sides' statistics: what form is computed from."""
+    return with_weeks(measured_games(load_games(spark, data_dir), statistics, keep), load_overrides(spark, data_dir))
+
+
 def load_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current forecast of each forecaster for each game."""
     return current_forecasts(read_table(spark, data_dir, "forecasts"))
@@ -48,6 +56,8 @@ def load_history(spark: SparkSession, data_dir: str, features: Sequence[str], cu
     return History(materialize(training_examples(load_games(spark, data_dir), features)), features, cutoff)
 
 
-def load_study(spark: SparkSession, data_dir: str, features: Sequence[str], cutoff: dt.date, holdout_share: float = 0.2) -> Study:
+def load_study(
+    spark: SparkSession, data_dir: str, features: Sequence[str], cutoff: dt.date, holdout_share: float = 0.2
+) -> Study:
     """The history before a cutoff and the matchups from it on, for jobs that fit and predict."""
     return Study(load_games(spark, data_dir), load_overrides(spark, data_dir), features, cutoff, holdout_share)

@@ -40,7 +40,9 @@ def category_means_bootstrap(spark: SparkSession, data_dir: str, *, resamples: i
     return means.withColumnRenamed("mean", "mean_margin")
 
 
-def feature_histograms(spark: SparkSession, data_dir: str, *, cutoff: dt.date = PICKS_START, bins: int = 10) -> DataFrame:
+def feature_histograms(
+    spark: SparkSession, data_dir: str, *, cutoff: dt.date = PICKS_START, bins: int = 10
+) -> DataFrame:
     """Histograms of the margin and the main features over the history."""
     return distributions.histograms(_history(spark, data_dir, cutoff), MAIN_VARIABLES, bins)
 
@@ -65,7 +67,8 @@ def yards_density(spark: SparkSession, data_dir: str, *, points: int = 100) -> D
     statistics = ["total_yards", "score", "points_allowed"]
     played = sides.with_side_statistics(load_games(spark, data_dir).where("played"), statistics)
     outcomes = derive(sides.stack_sides(played, [], statistics), {"won": "int(score > points_allowed)"})
-    return distributions.kernel_density(outcomes, "total_yards", ["side", "won"], points).withColumnRenamed("value", "yards")
+    densities = distributions.kernel_density(outcomes, "total_yards", ["side", "won"], points)
+    return densities.withColumnRenamed("value", "yards")
 
 
 def pair_grid(spark: SparkSession, data_dir: str, *, cutoff: dt.date = PICKS_START, bins: int = 10) -> DataFrame:

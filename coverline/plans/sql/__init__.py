@@ -15,7 +15,9 @@ _TABLE_USE = re.compile(r"\b(?:FROM|JOIN|UNPIVOT)\s+(\w+)")
 @cache
 def _files() -> dict[str, str]:
     entries = sorted(resources.files(__name__).iterdir(), key=lambda entry: entry.name)
-    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in entries if entry.name.endswith(".sql")}
+    return {
+        entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in entries if entry.name.endswith(".sql")
+    }
 
 
 def names() -> list[str]:

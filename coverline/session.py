@@ -25,7 +25,9 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently[Item, Result](spark: SparkSession, run: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently[Item, Result](
+    spark: SparkSession, run: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """``run`` for each item, several at a time, with the caller's job group and scheduler pool. Order is kept."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Each call gets its own copy of the caller's properties, because Spark changes them while a query runs.

@@ -39,7 +39,8 @@ def unpack_feature_files(files: DataFrame, folder: str) -> None:
 def judge_examples(files: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
     """Every non-empty line after a header, with its ``label`` and inputs or else a ``reject_reason``."""
     headed = derive(files, {"pattern": delimited.separator_pattern("field_sep")})
-    headed = derive(headed, {"names": f"transform(split({delimited.first_line('file_text')}, pattern), name -> trim(name))"})
+    header = delimited.first_line("file_text")
+    headed = derive(headed, {"names": f"transform(split({header}, pattern), name -> trim(name))"})
     wanted = array(map(literal, (LABEL_FIELD, *inputs)))
     positions = f"transform({wanted}, name -> int(array_position(names, name)) - 1)"
     lines = numbered_lines(derive(headed, {"positions": positions, "width": "size(names)"}))

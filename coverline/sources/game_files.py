@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
 from coverline.functions import delimited, numbers
-from coverline.functions.sql import array, derive, literal, named
+from coverline.functions.sql import aggregate, array, derive, literal, struct
 from coverline.operators.games import blank_unplayed, screen_records
 from coverline.operators.relational import best_per_key
 from coverline.schema import GAME_FIELDS, GAME_RECORD, RESULT_FIELDS
@@ -34,7 +34,9 @@ _VALUE_READERS = {
 
 def read_game_folder(reader: DataFrameReader | DataStreamReader, folder: str, default_league: int = 0) -> DataFrame:
     """The exports under a folder, one row per file."""
-    league, file_id, exported = (f"try_cast(regexp_extract(file_path, {_TAGGED_NAME}, {group}) AS BIGINT)" for group in (1, 2, 3))
+    league, file_id, exported = (
+        f"try_cast(regexp_extract(file_path, {_TAGGED_NAME}, {group}) AS BIGINT)" for group in (1, 2, 3)
+    )
     return read_files(reader, folder).selectExpr(
         f"coalesce({file_id}, xxhash64(file_path)) AS file_id",
         f"coalesce({league}, {literal(default_league)}) AS league_id",
@@ -46,8 +48,9 @@ def read_game_folder(reader: DataFrameReader | DataStreamReader, folder: str, de
 
 def unpack_game_files(files: DataFrame, folder: str) -> None:
     """Restore a table of exports to a new folder, under names that keep league, identifier and time."""
-    exported = f"timestampdiff(MICROSECOND, {_EPOCH}, exported_at)"
-    write_files(derive(files, {"file_name": f"concat('league', league_id, '_file', file_id, '_at', {exported}, '.csv')"}), folder)
+    exported = f"bigint(CAST(exported_at - {_EPOCH} AS DECIMAL(19, 6)) * 1000000)"
+    name = f"concat('league', league_id, '_file', file_id, '_at', {exported}, '.csv')"
+    write_files(derive(files, {"file_name": name}), folder)
 
 
 def judge_lines(files: DataFrame) -> DataFrame:
@@ -74,11 +77,9 @@ def judge_lines(files: DataFrame) -> DataFrame:
         WHEN reject_reason IS NOT NULL THEN 'rejected'
         ELSE 'valid' END"""
     screened = derive(screen_records(derive(lines, values)), {"reject_reason": reason})
-    return blank_unplayed(derive(screened, {"kind": kind})).selectExpr(
-        *GAME_COLUMNS,
-        "kind",
-        "IF(kind = 'rejected', named_struct('file_name', file_name, 'reason', reject_reason, 'line', line), NULL) AS reject",
-    )
+    reject = struct({"file_name": "file_name", "reason": "reject_reason", "line": "line"})
+    judged = blank_unplayed(derive(screened, {"kind": kind}))
+    return judged.selectExpr(*GAME_COLUMNS, "kind", f"IF(kind = 'rejected', {reject}, NULL) AS reject")
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def audit_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         .unionByName(chosen.selectExpr("file_id", "league_id", "IF(played, 'played', 'unplayed') AS kind"))
     )
     kinds = ("empty", "header", "rejected", "valid", "played", "unplayed")
-    counts = events.groupBy("file_id", "league_id").agg(*named({kind: f"count_if(kind = '{kind}')" for kind in kinds}))
+    counts = aggregate(events, ["file_id", "league_id"], {kind: f"count_if(kind = '{kind}')" for kind in kinds})
     return counts.selectExpr(
         "file_id",
         "league_id",

@@ -1,7 +1,7 @@
 """Moving between folders of text files and tables with one row per file.
 
-Line numbers and per-file headers matter in these formats, so a file is read as one value and the work
-is spread over the files.
+Line numbers and per-file headers matter in these formats, so a file is read as one value, which
+Spark limits to 2 GB.
 """
 
 from __future__ import annotations
@@ -11,12 +11,15 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from coverline.functions import delimited
 from coverline.functions.sql import derive
 from coverline.sources.folders import Folder
 
+_LINES_PER_RUN = 256
+
 
 def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """``file_path``, ``modified_at`` and ``file_text`` of every file under a folder, as a batch or a stream."""
@@ -48,6 +51,13 @@ def write_files(files: DataFrame, folder: str) -> None:
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by one row per ``line``, with ``line_no`` counting from 1."""
-    exploded = files.selectExpr("* EXCEPT (file_text)", f"posexplode({delimited.lines('file_text')}) AS (line_no, line)")
-    return derive(exploded, {"line_no": "line_no + 1"})
+    """Replace ``file_text`` by one row per ``line``, with ``line_no`` counting from 1.
+
+    Cutting a text into lines is cheap and parsing them is not, so the lines are dealt out in runs to all
+    tasks. One very long file then holds up no task.
+    """
+    lines = f"posexplode({delimited.lines('file_text')}) AS (line_no, line)"
+    exploded = files.selectExpr("* EXCEPT (file_text)", lines)
+    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    dealt = exploded.repartition(tasks, "file_id", F.expr(f"line_no DIV {_LINES_PER_RUN}"))
+    return derive(dealt, {"line_no": "line_no + 1"})

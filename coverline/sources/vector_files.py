@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from coverline.functions import betting, delimited, numbers
-from coverline.functions.sql import array, derive, each, literal, named, struct
+from coverline.functions.sql import aggregate, array, derive, each, literal, struct
 from coverline.sources.text_files import write_files
 
 INPUT_VECTORS = ("home_score", "away_score", "market_line", "model_line")
@@ -18,7 +18,7 @@ def grade_runs(files: DataFrame) -> DataFrame:
     A run is never larger than four of its files, and older saves fall away before the shuffle.
     """
     newest = {name: f"max_by(file_text, IF(vector_name = {literal(name)}, file_id, NULL))" for name in INPUT_VECTORS}
-    runs = files.where(files["vector_name"].isin(*INPUT_VECTORS)).groupBy("run_id").agg(*named(newest))
+    runs = aggregate(files.where(files["vector_name"].isin(*INPUT_VECTORS)), ["run_id"], newest)
     vectors = {
         name: each(delimited.lines(f"coalesce({name}, '')"), lambda line: numbers.decimal_number(f"trim({line})"))
         for name in INPUT_VECTORS

@@ -10,27 +10,26 @@ from pyspark.sql import DataFrame
 from coverline.schema import TABLES
 from coverline.sources.folders import Folder
 from coverline.sources.store import Store
-from coverline.sources.tables import read_table, small_table, table_path
+from coverline.sources.tables import conform, read_table, small_table, table_path
 
 _LAST_BATCH = "last_batch"
 
 
-def table_feed(store: Store, data_dir: str, table: str, batches: int) -> DataFrame:
+def table_feed(store: Store, data_dir: str, table: str, batches: int, follow: bool = False) -> DataFrame:
     """A declared table as a stream that takes in what is there now in about ``batches`` batches.
 
-    A table that is a folder is read in place, and files that land in it later are picked up. Spark cannot
-    stream a single file, so such a table is first cut into deliveries, which are kept with the store.
+    A table that is a folder is read in place, and files that land in it later are picked up; with ``follow``
+    every batch takes all that are waiting. Spark cannot stream a single file, so such a table is first cut
+    into deliveries, which are kept with the store.
     """
-    spark, folder = store.spark, table_path(data_dir, table)
-    rows = read_table(spark, data_dir, table)
+    spark, folder, schema = store.spark, table_path(data_dir, table), TABLES[table]
     if not Folder(spark, folder).is_folder():
-        name = f"{table}_deliveries"
-        if not store.has(name):
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(store.new_location(name))
-            store.commit()
-        folder = store.location(name)
-    waiting = len(spark.read.schema(TABLES[table]).parquet(folder).inputFiles())
-    return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch(waiting, batches)).parquet(folder)
+        folder = _deliveries(store, f"{table}_deliveries", read_table(spark, data_dir, table), batches)
+    waiting = spark.read.schema(schema).parquet(folder).inputFiles()
+    if waiting:
+        conform(spark.read.parquet(waiting[0]), schema)
+    limit = {} if follow else {"maxFilesPerTrigger": files_per_batch(len(waiting), batches)}
+    return spark.readStream.schema(schema).options(**limit).parquet(folder)
 
 
 def files_per_batch(waiting: int, batches: int) -> int:
@@ -62,3 +61,10 @@ def run_batches(stream: DataFrame, store: Store, apply: Callable[[DataFrame], No
         # Nothing has arrived yet. An empty batch creates the tables, so that readers find them.
         apply(small_table(store.spark, [], stream.schema))
         store.commit()
+
+
+def _deliveries(store: Store, name: str, rows: DataFrame, count: int) -> str:
+    if not store.has(name):
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / count)).parquet(store.new_location(name))
+        store.commit()
+    return store.location(name)

@@ -20,7 +20,9 @@ from coverline.workspace import materialize
 BATCHES = 3
 
 
-def stream_games_upsert(spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES, follow: bool = False) -> DataFrame:
+def stream_games_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES, follow: bool = False
+) -> DataFrame:
     """Keep ``games`` current as scrapes arrive, in any order, and collect the bad ones in ``rejected_records``."""
     store = Store(spark, output)
 
@@ -28,37 +30,45 @@ def stream_games_upsert(spark: SparkSession, data_dir: str, output: str | None =
         store.quarantine("rejected_records", games.rejected_records(records), append=True)
         maintenance.apply_scrapes(store, records)
 
-    run_batches(table_feed(store, data_dir, "scraped_games", batches), store, apply, follow)
+    run_batches(table_feed(store, data_dir, "scraped_games", batches, follow), store, apply, follow)
     return store.read(GAMES).selectExpr(*games.GAME_COLUMNS)
 
 
-def stream_team_averages(spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES, follow: bool = False) -> DataFrame:
+def stream_team_averages(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES, follow: bool = False
+) -> DataFrame:
     """Keep ``team_averages`` current as scrapes arrive. A correction withdraws what the earlier record added."""
     store = Store(spark, output)
 
     def apply(records: DataFrame) -> None:
-        maintenance.refresh_league_seasons(store, "team_averages", maintenance.apply_scrapes(store, records), form.season_averages)
+        change = maintenance.apply_scrapes(store, records)
+        maintenance.refresh_league_seasons(store, "team_averages", change, form.season_averages)
 
-    run_batches(table_feed(store, data_dir, "scraped_games", batches), store, apply, follow)
+    run_batches(table_feed(store, data_dir, "scraped_games", batches, follow), store, apply, follow)
     return store.read("team_averages")
 
 
-def stream_page_extraction(spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES, follow: bool = False) -> DataFrame:
-    """Keep each game's newest readable box score in ``games`` while a crawl runs, and the rest in ``rejected_pages``."""
+def stream_page_extraction(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES, follow: bool = False
+) -> DataFrame:
+    """Keep each game's newest readable box score in ``games`` while a crawl runs, and quarantine bad pages."""
     store = Store(spark, output)
 
     def apply(fetches: DataFrame) -> None:
         maintenance.apply_fetches(store, materialize(pages.judge_fetches(spread(fetches, "page_id"))))
 
-    run_batches(table_feed(store, data_dir, "crawled_pages", batches).where("game_id IS NOT NULL"), store, apply, follow)
+    box_scores = table_feed(store, data_dir, "crawled_pages", batches, follow).where("game_id IS NOT NULL")
+    run_batches(box_scores, store, apply, follow)
     return store.read(GAMES).selectExpr("game_id", "page_id", "league_id", *GAME_FIELDS)
 
 
-def stream_hit_rates(spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES, follow: bool = False) -> DataFrame:
+def stream_hit_rates(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES, follow: bool = False
+) -> DataFrame:
     """Keep each forecaster's record by season current as forecasts and results arrive, whichever comes first."""
     store = Store(spark, output)
-    forecasts = table_feed(store, data_dir, "forecasts", batches)
-    records = table_feed(store, data_dir, "scraped_games", batches)
+    forecasts = table_feed(store, data_dir, "forecasts", batches, follow)
+    records = table_feed(store, data_dir, "scraped_games", batches, follow)
     deliveries = forecasts.unionByName(maintenance.results_of(records), allowMissingColumns=True)
 
     def apply(batch: DataFrame) -> None:
@@ -70,12 +80,24 @@ def stream_hit_rates(spark: SparkSession, data_dir: str, output: str | None = No
 
     run_batches(deliveries, store, apply, follow)
     return store.read("pick_tallies").selectExpr(
-        "forecaster_id", "season", "picks", "graded", "picks - graded AS pending", "hits", "try_divide(hits, graded) AS hit_rate"
+        "forecaster_id",
+        "season",
+        "picks",
+        "graded",
+        "picks - graded AS pending",
+        "hits",
+        "try_divide(hits, graded) AS hit_rate",
     )
 
 
 def stream_game_folder(
-    spark: SparkSession, folder: str, output: str | None = None, *, default_league: int = 0, max_files: int = 1000, follow: bool = False
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    default_league: int = 0,
+    max_files: int = 1000,
+    follow: bool = False,
 ) -> DataFrame:
     """Merge each CSV export that lands in a folder into ``games`` once, and count how often each game was seen."""
     store = Store(spark, output)
@@ -89,14 +111,19 @@ def stream_game_folder(
     reader = spark.readStream.option("maxFilesPerTrigger", max_files)
     run_batches(game_files.read_game_folder(reader, folder, default_league), store, apply, follow)
     counted = store.read(GAMES).join(store.read("sightings"), [*game_files.GAME_KEY, "season"])
-    return counted.selectExpr(*game_files.GAME_KEY, "played", "home_score", "away_score", "vegasline", "file_id", "line_no", "sightings")
+    return counted.selectExpr(
+        *game_files.GAME_KEY, "played", "home_score", "away_score", "vegasline", "file_id", "line_no", "sightings"
+    )
 
 
-def stream_game_files(spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES) -> DataFrame:
+def stream_game_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES
+) -> DataFrame:
     """Restore the archived CSV exports to a folder and take them in with ``stream_game_folder``."""
     files = read_table(spark, data_dir, "game_files")
     store = Store(spark, output)
     if not store.has("exports"):
         game_files.unpack_game_files(files, store.new_location("exports"))
         store.commit()
-    return stream_game_folder(spark, store.location("exports"), store.root, max_files=files_per_batch(files.count(), batches))
+    max_files = files_per_batch(files.count(), batches)
+    return stream_game_folder(spark, store.location("exports"), store.root, max_files=max_files)

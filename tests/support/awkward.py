@@ -15,9 +15,32 @@ LEAGUES = (1, 2, -7)
 OPENING_DAYS = (dt.date(2013, 9, 5), dt.date(2014, 9, 2), dt.date(2015, 8, 1), dt.date(2016, 9, 8))
 
 FLAWS = {
-    "game_date": (None, "", "TBD", "2015-02-30", "2015-9-13", "0000-09-01", "2015-09-13\n", "2015-07-31", " 2016-08-01 "),
+    "game_date": (
+        None,
+        "",
+        "TBD",
+        "2015-02-30",
+        "2015-9-13",
+        "0000-09-01",
+        "2015-09-13\n",
+        "2015-07-31",
+        " 2016-08-01 ",
+    ),
     "home_team": (None, "", "  ", " Ash ", "ASH", "Ash\t", "Two\r\nLines", "Back\\slash"),
-    "vegasline": (None, "", "Pick", " Pick ", "pick", "7", "0", "Ash  +2.5", "Ash -.5", "Ash 1e1", "Nobody -3", "wet,\n'cold'\r"),
+    "vegasline": (
+        None,
+        "",
+        "Pick",
+        " Pick ",
+        "pick",
+        "7",
+        "0",
+        "Ash  +2.5",
+        "Ash -.5",
+        "Ash 1e1",
+        "Nobody -3",
+        "wet,\n'cold'\r",
+    ),
     "overunder": (None, "", " 44 ", "+38.5", "-40", "0", "40.", "#calm"),
     "home_score": (None, 0),
     "away_oyds": (None, -21, 900),
@@ -26,7 +49,17 @@ FLAWS = {
     "asack_yds": (None, 99),
     "away_turn": (None,),
     "home_third": (None, math.nan, math.inf, -0.0, 1.25, -0.1),
-    "hpass_tot": (None, "", "1-5--7-0-2", "1-5-neg7-0-2", " 0-0-0-0-0 ", "1-5-NEG7-0-2", "-1-5-7-0-2", "1-2-3-4", "1-2-1234567890-0-0"),
+    "hpass_tot": (
+        None,
+        "",
+        "1-5--7-0-2",
+        "1-5-neg7-0-2",
+        " 0-0-0-0-0 ",
+        "1-5-NEG7-0-2",
+        "-1-5-7-0-2",
+        "1-2-3-4",
+        "1-2-1234567890-0-0",
+    ),
     "away_poss": (None, "", "00:00", "9:05", " 39:00 ", "30:60", "100:00", "30.00", "３０:００"),
 }
 
@@ -54,14 +87,19 @@ def _games(rng):
         for home, away in [*zip(order[::2], order[1::2]), order[1:3]][: rng.choice([2, 3, 3, 4])]:
             day = opening + dt.timedelta(days=7 * week + rng.choice([0, 0, 3, 4, 5]))
             fixture = {"game_date": day.isoformat(), "home_team": home, "away_team": away}
-            market = {"vegasline": f"{rng.choice([home, away])} {rng.choice(['-', '-', ''])}{rng.randrange(15) / 2}", "overunder": "44"}
+            market = {
+                "vegasline": f"{rng.choice([home, away])} {rng.choice(['-', '-', ''])}{rng.randrange(15) / 2}",
+                "overunder": "44",
+            }
             yield {"game_id": next(ids), "league_id": league, **fixture, **market, **_box_score(rng, home, away)}
 
 
 def _box_score(rng, home, away):
     fields, minutes = {}, rng.randrange(22, 38)
     for at, team in enumerate((home, away)):
-        rush, gross, lost, turnovers = rng.randrange(-5, 200), rng.randrange(100, 300) + 15 * TEAMS.index(team), rng.randrange(30), rng.randrange(4)
+        rush, gross, lost, turnovers = rng.randrange(-5, 200), rng.randrange(100, 300) + 15 * TEAMS.index(
+            team
+        ), rng.randrange(30), rng.randrange(4)
         figures = {
             "score": max(0, (rush + gross) // 14 - 3 * turnovers + rng.randrange(6)),
             "total_yards": rush + gross - lost,
@@ -114,13 +152,22 @@ def _numbered(rng, rows, key, repeats=0):
 
 
 def _scrapes(rng, games):
-    records = [_version(rng, game) | {"scraped_at": _moment(rng, game)} for game in games for _ in range(rng.choice([1, 1, 2, 4]))]
+    records = [
+        _version(rng, game) | {"scraped_at": _moment(rng, game)}
+        for game in games
+        for _ in range(rng.choice([1, 1, 2, 4]))
+    ]
     return _numbered(rng, records, "record_id", repeats=40)
 
 
 def _overrides(rng, games):
-    days = [{"league_id": game["league_id"], "game_date": dt.date.fromisoformat(game["game_date"])} for game in rng.sample(games, 15)]
-    return _numbered(rng, [day | {"week_no": rng.choice([None, -1, 0, 3, 7, 21, 30])} for day in days * 2], "override_id")
+    days = [
+        {"league_id": game["league_id"], "game_date": dt.date.fromisoformat(game["game_date"])}
+        for game in rng.sample(games, 15)
+    ]
+    return _numbered(
+        rng, [day | {"week_no": rng.choice([None, -1, 0, 3, 7, 21, 30])} for day in days * 2], "override_id"
+    )
 
 
 def _forecasts(rng, games):
@@ -154,14 +201,29 @@ def _fetches(rng, games):
         path = f"/{game['league_id']}/boxscores/{game['game_id']}.htm" + rng.choice(["", "", "?a=1&b=2"])
         anchors[game["league_id"]] += [_anchor(rng, html.escape(path)) for _ in range(rng.choice([1, 2]))]
         for _ in range(rng.choice([0, 1, 1, 2, 3])):
-            fetch = {"league_id": game["league_id"], "game_id": rng.choice([game["game_id"]] * 20 + [None, games[0]["game_id"]])}
-            page = rng.choice([box_score_page(rng, rng.choice([game] * 4 + [_placeholder(game)]))] * 15 + [None, "", "<p>Busy"])
-            rows.append(fetch | {"url": f"https://scores.example{path}", "fetched_at": _moment(rng, game), "html": page})
+            fetch = {
+                "league_id": game["league_id"],
+                "game_id": rng.choice([game["game_id"]] * 20 + [None, games[0]["game_id"]]),
+            }
+            page = rng.choice(
+                [box_score_page(rng, rng.choice([game] * 4 + [_placeholder(game)]))] * 15 + [None, "", "<p>Busy"]
+            )
+            rows.append(
+                fetch | {"url": f"https://scores.example{path}", "fetched_at": _moment(rng, game), "html": page}
+            )
     for league, links in anchors.items():
         for day, shown in ((1, links[:5]), (2, links[3:]), (2, links), (3, None)):
             page = shown and f"<html><body><a href='/boxscore'>All</a>{'<br>'.join(shown)}</body></html>"
             url = f"https://scores.example/{league}/years/2016/games.htm"
-            rows.append({"league_id": league, "game_id": None, "url": url, "fetched_at": dt.datetime(2017, 1, day), "html": page})
+            rows.append(
+                {
+                    "league_id": league,
+                    "game_id": None,
+                    "url": url,
+                    "fetched_at": dt.datetime(2017, 1, day),
+                    "html": page,
+                }
+            )
     return _numbered(rng, [row | {"http_status": rng.choice([200] * 12 + [503, None])} for row in rows], "page_id")
 
 
@@ -201,7 +263,10 @@ def box_score_page(rng, game):
             "18 {rush_attempts}-{rush_yards}-1 {passing_line} {sacks}-{sack_yards} {net_pass_yards} {total_yards} "
             "0-0 {turnovers} {penalties}-{penalty_yards} {sacks}-13 0-{turnovers} {clock}"
         )
-        styled = (rng.choice([text, f" <b>{text}</b>\n", text.replace("-", "&#45;")]) for text in texts.format(**figure).split())
+        styled = (
+            rng.choice([text, f" <b>{text}</b>\n", text.replace("-", "&#45;")])
+            for text in texts.format(**figure).split()
+        )
         return [rarely(text, "", "&mdash;", "3-", "1-2-3-4", "1234567890", "-2--3") for text in styled]
 
     def team_row(side):
@@ -210,12 +275,18 @@ def box_score_page(rng, game):
         return row('<img src="b.png">', link, *[7] * rng.choice([4, 5]), rarely(game[f"{side}_score"], "", "-3", "n/a"))
 
     def hidden(div_id, table):
-        lead = rng.choice(["", "<div class=head><div><h2>More</h2></div></div>", "<script>var a = '</div><!--';</script>"])
+        lead = rng.choice(
+            ["", "<div class=head><div><h2>More</h2></div></div>", "<script>var a = '</div><!--';</script>"]
+        )
         section = rng.choice([f"{lead}<!--\n {table}\n--><!-- end -->", f"{lead}<div><!--{table}--></div>"])
-        return rarely(f"{tag('div', div_id)}{section}</div>", "", f"{tag('div', div_id)}{lead}</div><div><!--{table}--></div>")
+        return rarely(
+            f"{tag('div', div_id)}{section}</div>", "", f"{tag('div', div_id)}{lead}</div><div><!--{table}--></div>"
+        )
 
     day = dt.date.fromisoformat(game["game_date"])
-    date = rarely(f"\n{day:%A %b} {day.day}, {day.year} ", "Sunday Feb 30, 2016", "Oct 2, 2016", "to be set", "Sunday oct 2, 2016")
+    date = rarely(
+        f"\n{day:%A %b} {day.day}, {day.year} ", "Sunday Feb 30, 2016", "Oct 2, 2016", "to be set", "Sunday oct 2, 2016"
+    )
     notes = [
         row("grass", head="<th>Ground</th>"),
         row(html.escape(game["vegasline"]) + rng.choice(["", " <span><span>a</span> b</span> "])),
@@ -228,8 +299,14 @@ def box_score_page(rng, game):
         f"{tag('div', 'content')}<div><br></div>"
         f"<div><div><div>a</div></div><!-- <div> --><div></div><div><div>{date}</div><div>5 pm</div></div></div>"
         f"<div><table>{body.format(team_row('away') + rarely(team_row('home'), ''))}</table></div>"
-        + hidden("all_game_info", f"<table><tr><td>x</table>{tag('table', 'game_info')}{''.join(rarely(notes, notes[:1]))}</table>")
-        + hidden("all_team_stats", f"{tag('table', 'team_stats')}{body.format(''.join(rarely(statistics, statistics[:-1])))}</table>")
+        + hidden(
+            "all_game_info",
+            f"<table><tr><td>x</table>{tag('table', 'game_info')}{''.join(rarely(notes, notes[:1]))}</table>",
+        )
+        + hidden(
+            "all_team_stats",
+            f"{tag('table', 'team_stats')}{body.format(''.join(rarely(statistics, statistics[:-1])))}</table>",
+        )
         + "</div><!-- footer --></body></html>"
     )
     return rarely(page, page[: page.rfind("</table>")])
@@ -245,8 +322,23 @@ def export_text(games, fields=GAME_FIELDS, ending="\n"):
 
 
 def _game_files(rng, games):
-    odd_values = ({}, {}, {}, {"home_score": " 21 "}, {"away_rush": "+5"}, {"home_pass": "1.0"}, {"away_four": "1e-1"}, {"away_third": "0x1"})
-    texts = ["", "\n", "\n" + export_text(games[:2]), export_text(games[:3]).partition("\n")[2], '"game_date\n2016-09-11']
+    odd_values = (
+        {},
+        {},
+        {},
+        {"home_score": " 21 "},
+        {"away_rush": "+5"},
+        {"home_pass": "1.0"},
+        {"away_four": "1e-1"},
+        {"away_third": "0x1"},
+    )
+    texts = [
+        "",
+        "\n",
+        "\n" + export_text(games[:2]),
+        export_text(games[:3]).partition("\n")[2],
+        '"game_date\n2016-09-11',
+    ]
     for _ in range(16):
         fields = rng.sample([*GAME_FIELDS, "notes"], len(GAME_FIELDS) + 1)
         fields.remove(rng.choice(RESULT_FIELDS))
@@ -255,14 +347,33 @@ def _game_files(rng, games):
         ending = rng.choice(["\n", "\r\n"])
         last = export_text(chosen[:1], fields, ending).split(ending)[1]
         junk = ending.join(["", " ", last[:40], last + ",", last + '"', ""])
-        texts.append(export_text(chosen, fields, ending) + junk + export_text(chosen[:4], fields, ending) + rng.choice(["", last, last + "\r"]))
-    moments = (dt.datetime(2016, 1, 1), dt.datetime(2016, 1, 1, 0, 0, 0, 500), dt.datetime(2016, 3, 27, 2, 30, 0, 120000))
-    files = [{"league_id": rng.choice(LEAGUES), "file_name": "export.csv", "exported_at": rng.choice(moments), "file_text": text} for text in texts]
+        texts.append(
+            export_text(chosen, fields, ending) + junk + export_text(chosen[:4], fields, ending) + rng.choice(
+                ["", last, last + "\r"]
+            )
+        )
+    moments = (
+        dt.datetime(2016, 1, 1),
+        dt.datetime(2016, 1, 1, 0, 0, 0, 500),
+        dt.datetime(2016, 3, 27, 2, 30, 0, 120000),
+    )
+    files = [
+        {
+            "league_id": rng.choice(LEAGUES),
+            "file_name": "export.csv",
+            "exported_at": rng.choice(moments),
+            "file_text": text,
+        }
+        for text in texts
+    ]
     return _numbered(rng, files, "file_id")
 
 
 def _feature_files(rng):
-    files = [{"field_sep": ",", "file_text": text} for text in ("", "x1,x2\n1,2\n", "x1,x2,x3,x4,x5,x6,x7,x8,Class\n1,2,3,4,5,6,7,8,9")]
+    files = [
+        {"field_sep": ",", "file_text": text}
+        for text in ("", "x1,x2\n1,2\n", "x1,x2,x3,x4,x5,x6,x7,x8,Class\n1,2,3,4,5,6,7,8,9")
+    ]
     for separator in (",", ";", "\t", "|", "::"):
         names = rng.sample(["class", *(f"x{number}" for number in range(1, 9))], 9) + rng.choice([[], ["x1"], ["note"]])
         lines = [separator.join(f" {name}" for name in names)]
@@ -271,9 +382,15 @@ def _feature_files(rng):
             values["class"] = 3 * values["x1"] - values["x2"] + rng.gauss(0, 1)
             fields = [rng.choice(["{:.3f}", "{:+.4e}", " {:.2f} "]).format(values[name]) for name in names]
             if rng.random() < 0.2:
-                fields[rng.randrange(len(fields))] = rng.choice(["", "nan", "inf", "?", "1e999", "1d", "0x10", ".5", "5."])
-            lines.append(rng.choice([separator.join(fields)] * 15 + ["", lines[0], lines[-1], separator.join(fields[1:])]))
-        files.append({"field_sep": separator, "file_text": rng.choice(["\n", "\r\n"]).join(lines) + rng.choice(["", "\n"])})
+                fields[rng.randrange(len(fields))] = rng.choice(
+                    ["", "nan", "inf", "?", "1e999", "1d", "0x10", ".5", "5."]
+                )
+            lines.append(
+                rng.choice([separator.join(fields)] * 15 + ["", lines[0], lines[-1], separator.join(fields[1:])])
+            )
+        files.append(
+            {"field_sep": separator, "file_text": rng.choice(["\n", "\r\n"]).join(lines) + rng.choice(["", "\n"])}
+        )
     return _numbered(rng, files, "file_id")
 
 
@@ -281,7 +398,12 @@ def _vector_files(rng):
     files = []
     for run, name in itertools.product(range(6), ("home_score", "away_score", "market_line", "model_line", "notes")):
         for _ in range(rng.choice([0, 1, 1, 1, 1, 2])):
-            lines = [rng.choice([f"{rng.randrange(-3, 4):.18e}"] * 8 + ["", "nan", "?", " 2 "]) for _ in range(rng.choice([0, 1, 20, 25, 25]))]
+            lines = [
+                rng.choice([f"{rng.randrange(-3, 4):.18e}"] * 8 + ["", "nan", "?", " 2 "])
+                for _ in range(rng.choice([0, 1, 20, 25, 25]))
+            ]
             ending = rng.choice(["\n", "\r\n"])
-            files.append({"run_id": run, "vector_name": name, "file_text": ending.join(lines) + rng.choice(["", ending])})
+            files.append(
+                {"run_id": run, "vector_name": name, "file_text": ending.join(lines) + rng.choice(["", ending])}
+            )
     return _numbered(rng, files, "file_id")

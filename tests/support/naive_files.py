@@ -29,7 +29,10 @@ def chosen_lines(files):
 
 
 def with_played_and_season(game):
-    played = None not in (game["home_score"], game["away_score"]) and (game["home_poss"], game["away_poss"]) != ("00:00", "00:00")
+    played = None not in (game["home_score"], game["away_score"]) and (game["home_poss"], game["away_poss"]) != (
+        "00:00",
+        "00:00",
+    )
     season = game["game_date"].year - (game["game_date"].month < 8)
     return game | {"played": played, "season": season} | ({} if played else dict.fromkeys(RESULT_FIELDS))
 

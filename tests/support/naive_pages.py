@@ -111,7 +111,12 @@ def header(html):
         found[f"{side}_team"] = item(cells, 1).find("a").text() or None
         score = item(cells, -1).text()
         found[f"{side}_score"] = int(score) if re.fullmatch("[0-9]{1,9}", score) else None
-    texts = (node.data.strip(whitespace) for row in hidden_cells(html, "game_info") for cell in row for node in cell.own("#text"))
+    texts = (
+        node.data.strip(whitespace)
+        for row in hidden_cells(html, "game_info")
+        for cell in row
+        for node in cell.own("#text")
+    )
     notes = [text for text in texts if text]
     found["vegasline"], found["overunder"] = notes[-2:] if len(notes) > 1 else (None, None)
     return found
@@ -163,7 +168,9 @@ def readable(fetch):
 
 def game(fetch):
     sides = side_statistics(fetch["html"])
-    return fetch | header(fetch["html"]) | {box_field(side, name): value for side in sides for name, value in sides[side].items()}
+    return fetch | header(fetch["html"]) | {
+        box_field(side, name): value for side in sides for name, value in sides[side].items()
+    }
 
 
 def current_fetches(fetches):
@@ -184,7 +191,9 @@ def links(fetches):
         for anchor in parse(index["html"]).find_all("a")
         if "href" in anchor.attributes and "boxscore" in anchor.text()
     )
-    return [dict(zip(("index_url", "link_url", "league_id", "anchors"), (*link, count))) for link, count in counts.items()]
+    return [
+        dict(zip(("index_url", "link_url", "league_id", "anchors"), (*link, count))) for link, count in counts.items()
+    ]
 
 
 def linked_games(fetches):

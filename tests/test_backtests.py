@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from coverline.models import totals
 from coverline.models.stages import load_model
 from coverline.plans import backtests, crawl, form, tuning, weekly
 from coverline.schema import EFF8, EFF9, FEATURES, RAW8, VOL8
@@ -22,8 +23,12 @@ def assert_graded(sheet, games):
     assert sheet.index.equals(games.index)
     assert sheet.home_prob.between(0, 1).all()
     np.testing.assert_array_equal(sheet.model_line, naive.ladder(sheet.home_prob))
-    np.testing.assert_array_equal(sheet[["home_line", "cover"]].astype(float), games[["home_line", "cover"]].astype(float))
-    np.testing.assert_array_equal(sheet.pick, (sheet.model_line <= games.home_line).astype(float).where(games.home_line.notna()))
+    np.testing.assert_array_equal(
+        sheet[["home_line", "cover"]].astype(float), games[["home_line", "cover"]].astype(float)
+    )
+    np.testing.assert_array_equal(
+        sheet.pick, (sheet.model_line <= games.home_line).astype(float).where(games.home_line.notna())
+    )
     np.testing.assert_array_equal(sheet.hit, naive.hits(games, sheet.model_line))
 
 
@@ -36,15 +41,23 @@ def test_svm_backtest(spark, sample_dir, graded_games, tmp_path):
     result = indexed(backtests.svm_winner_backtest(spark, sample_dir, str(tmp_path)))
     linear = Past.before(sample_dir, AUGUST_2015, EFF8).least_squares_prediction("home_win", graded_games)
     assert result.index.equals(graded_games.index) and naive.correlation(result.decision, linear) > 0.98
-    assert (result.predicted_win == (result.decision > 0)).all() and (result.hit == (result.predicted_win == graded_games.home_win)).all()
+    assert (result.predicted_win == (result.decision > 0)).all() and (
+        result.hit == (result.predicted_win == graded_games.home_win)
+    ).all()
     notes = Store(spark, str(tmp_path)).notes
-    assert notes == pytest.approx({"holdout_accuracy": result.holdout_accuracy.iloc[0], "forecast_accuracy": result.hit.mean()})
+    assert notes == pytest.approx(
+        {"holdout_accuracy": result.holdout_accuracy.iloc[0], "forecast_accuracy": result.hit.mean()}
+    )
     assert notes["holdout_accuracy"] > 0.8 > notes["forecast_accuracy"] > 0.55
 
 
 @pytest.mark.parametrize(
     "job, features",
-    [(backtests.forest_backtest, EFF9), (backtests.neural_classifier_backtest, RAW8), (backtests.neural_regressor_backtest, RAW8)],
+    [
+        (backtests.forest_backtest, EFF9),
+        (backtests.neural_classifier_backtest, RAW8),
+        (backtests.neural_regressor_backtest, RAW8),
+    ],
 )
 def test_nonlinear_backtests(spark, sample_dir, graded_games, tmp_path, job, features):
     sheet = indexed(job(spark, sample_dir, str(tmp_path)))
@@ -114,7 +127,10 @@ def test_walk_forward(spark, data_dir):
             lines = -naive.predict(past.scale(games), past.fit("margin", 1.0))
             hits = naive.hits(games, lines)
             counts = {"season": season, "history_games": len(past.games), "graded": len(games), "hits": int(hits.sum())}
-            errors = {"model_mae": (games.margin + lines).abs().mean(), "market_mae": (games.margin + games.home_line).abs().mean()}
+            errors = {
+                "model_mae": (games.margin + lines).abs().mean(),
+                "market_mae": (games.margin + games.home_line).abs().mean(),
+            }
             expected.append(counts | {"hit_rate": hits.mean()} | errors)
     assert_same_rows(backtests.walk_forward_backtest(spark, data_dir), expected)
 
@@ -123,7 +139,7 @@ def test_point_totals_follow_from_a_ridge_fit_on_summed_form(spark, awkward_dir)
     sides = pd.DataFrame(stated(awkward_dir, "team_games"))
     allowed = {"opponent": "team", "score": "points_allowed", "total_yards": "yards_allowed"}
     sides = sides.merge(sides[["game_id", *allowed]].rename(columns=allowed))
-    statistics = list(backtests.TOTAL_STATISTICS)
+    statistics = list(totals.STATISTICS)
 
     def summed_form(game):
         earlier = sides[(sides.league_id == game.league_id) & (sides.season == game.season) & (sides.week < game.week)]
@@ -139,7 +155,9 @@ def test_point_totals_follow_from_a_ridge_fit_on_summed_form(spark, awkward_dir)
     np.testing.assert_array_equal(sheet.total_points, later.total)
     graded = sheet.dropna(subset=["total_points", "market_total"])
     assert sheet.hit.count() == len(graded)
-    assert (graded.hit == ((graded.predicted_total > graded.market_total) == (graded.total_points > graded.market_total))).all()
+    assert (
+        graded.hit == ((graded.predicted_total > graded.market_total) == (graded.total_points > graded.market_total))
+    ).all()
 
 
 def test_point_totals_beat_the_average_where_teams_differ_in_scoring(spark, tmp_path):
@@ -160,7 +178,9 @@ def test_logistic_sweep(spark, sample_dir, tmp_path):
     (kept,) = set(sheet.kept_features)
     kept = kept.split(",")
     assert len(kept) == 4 and kept == [name for name in EFF9 if name in kept]
-    assert naive.correlation(sheet.home_prob, Past.before(sample_dir, AUGUST_2016, kept).least_squares_prediction("home_win", games)) > 0.9
+    assert naive.correlation(
+        sheet.home_prob, Past.before(sample_dir, AUGUST_2016, kept).least_squares_prediction("home_win", games)
+    ) > 0.9
     rates = Store(spark, str(tmp_path)).notes["hit_rate_by_cost"]
     assert len(rates) == 16 and set(sheet.best_c) == {float(max(rates, key=rates.get))}
     assert sheet.hit.mean() == pytest.approx(max(rates.values()))
@@ -178,7 +198,11 @@ def test_model_search_and_its_saved_winner(spark, sample_dir, tmp_path):
     errors = store.notes["cross_validated_mse"]
     assert len(errors) >= 10 and set(sheet.winner) == {min(errors, key=errors.get)}
     assert exports.read_lines(spark, store.location("market_lines")).count() == len(games)
-    reloaded = indexed(load_model(store.location("model")).transform(form.matchup_features(spark, sample_dir)).select("game_id", "prediction"))
+    reloaded = indexed(
+        load_model(store.location("model")).transform(form.matchup_features(spark, sample_dir)).select(
+            "game_id", "prediction"
+        )
+    )
     np.testing.assert_allclose(reloaded.prediction[sheet.index], sheet.predicted_margin, atol=1e-9)
 
 
@@ -206,7 +230,14 @@ def test_the_published_scaler_can_be_reused(spark, awkward_dir, tmp_path):
 
 def test_the_weekly_cycle_resumes_after_a_stop_at_any_stage(spark, awkward_dir, tmp_path, monkeypatch):
     merged = rows_of(crawl.merge_crawl_into_games(spark, awkward_dir))
-    records = [game | {"record_id": game["game_id"], "game_date": str(game["game_date"]), "scraped_at": dt.datetime(2017, 1, 1)} for game in merged]
+    records = [
+        game | {
+            "record_id": game["game_id"],
+            "game_date": str(game["game_date"]),
+            "scraped_at": dt.datetime(2017, 1, 1),
+        }
+        for game in merged
+    ]
     others = {name: read_rows(awkward_dir, name) for name in ("week_overrides", "stored_models")}
     actions = {game["game_id"]: game["action"] for game in merged}
     picks = stated(write_tables(tmp_path / "merged", scraped_games=records, **others), "weekly_picks")

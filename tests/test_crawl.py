@@ -87,7 +87,11 @@ def test_merging_a_crawl_and_merging_it_again(spark, data_dir, fetches, tmp_path
     scraped_at = {record["record_id"]: record["scraped_at"] for record in read_rows(data_dir, "scraped_games")}
     stored = {game["game_id"]: game for game in stated(data_dir, "clean_games")}
     merged = {game_id: game | {"action": "kept"} for game_id, game in stored.items()}
-    crawled = [with_played_and_season(game) for game in naive_pages.linked_games(fetches) if game["home_team"] != game["away_team"]]
+    crawled = [
+        with_played_and_season(game)
+        for game in naive_pages.linked_games(fetches)
+        if game["home_team"] != game["away_team"]
+    ]
     for game in sorted(crawled, key=lambda game: (game["played"], *naive_pages.recency(game))):
         old = stored.get(game["game_id"])
         if old is None or (game["played"], game["fetched_at"]) >= (old["played"], scraped_at[old["record_id"]]):

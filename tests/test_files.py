@@ -18,13 +18,21 @@ from tests.support.tables import assert_same_rows, only, read_rows, rows_of, scr
 
 def test_a_table_that_does_not_fit_its_schema_is_refused(spark, awkward_dir, tmp_path):
     records = read_table(spark, awkward_dir, "scraped_games")
-    records.drop("home_team").withColumn("home_score", records.home_score.cast("string")).write.parquet(f"{tmp_path}/scraped_games.parquet")
+    records.drop("home_team").withColumn("home_score", records.home_score.cast("string")).write.parquet(
+        f"{tmp_path}/scraped_games.parquet"
+    )
     with pytest.raises(SchemaMismatch, match="home_team is missing; home_score is string, not int"):
         ingest.clean_games(spark, str(tmp_path))
 
 
 def test_rejected_scrapes_are_quarantined_and_games_are_split_by_season(spark, tmp_path):
-    records = [scrape(1), scrape(2, "2016-01-03"), scrape(3, away=" Ash "), scrape(4, away=""), scrape(5) | {"game_date": "TBD"}]
+    records = [
+        scrape(1),
+        scrape(2, "2016-01-03"),
+        scrape(3, away=" Ash "),
+        scrape(4, away=""),
+        scrape(5) | {"game_date": "TBD"},
+    ]
     ingest.clean_games(spark, write_tables(tmp_path / "in", scraped_games=records), str(tmp_path / "out"))
     rejected = rows_of(Store(spark, str(tmp_path / "out")).read("rejected_records"))
     assert {row["record_id"]: row["reason"] for row in rejected} == {3: "same_team", 4: "missing_team", 5: "bad_date"}
@@ -44,7 +52,10 @@ def test_loading_exports_and_loading_them_again(spark, data_dir, tmp_path):
 
 def test_the_audit_accounts_for_every_line(spark, data_dir):
     files = read_rows(data_dir, "game_files")
-    chosen = {(line["file_id"], line["line_no"]): "played" if line["played"] else "unplayed" for line in naive_files.chosen_lines(files)}
+    chosen = {
+        (line["file_id"], line["line_no"]): "played" if line["played"] else "unplayed"
+        for line in naive_files.chosen_lines(files)
+    }
     counts = Counter()
     for line in naive_files.judged_lines(files):
         kind = chosen.get((line["file_id"], line["line_no"]), "superseded") if line["kind"] == "valid" else line["kind"]
@@ -67,7 +78,9 @@ def test_a_folder_of_plain_exports(spark, tmp_path):
 def test_any_text_survives_a_csv_export(spark, tmp_path, header):
     alphabet = ' ,"\\\r\n\t#a\'é\N{ZERO WIDTH NO-BREAK SPACE}\0'
     texts = ["".join(letters) for length in range(5) for letters in itertools.product(alphabet, repeat=length)]
-    table = spark.createDataFrame([(number, text, text) for number, text in enumerate(texts)], "id int, middle string, last string")
+    table = spark.createDataFrame(
+        [(number, text, text) for number, text in enumerate(texts)], "id int, middle string, last string"
+    )
     path = str(tmp_path / "csv")
     exports.write_csv(table, path, header)
     expected = [{"id": number, "middle": text or None, "last": text or None} for number, text in enumerate(texts)]
@@ -92,7 +105,9 @@ def test_exported_lines_are_in_date_order_without_a_header(spark, awkward_dir, t
 
 def test_every_non_empty_feature_line_is_loaded_or_quarantined(spark, awkward_dir, tmp_path):
     loaded = ingest.read_feature_files(spark, awkward_dir, str(tmp_path))
-    lines = [line for file in read_rows(awkward_dir, "feature_files") for line in file["file_text"].splitlines()[1:] if line]
+    lines = [
+        line for file in read_rows(awkward_dir, "feature_files") for line in file["file_text"].splitlines()[1:] if line
+    ]
     quarantine = rows_of(Store(spark, str(tmp_path)).read("rejected_lines"))
     assert loaded.count() + len(quarantine) == len(lines)
     assert {row["reason"] for row in quarantine} == {"missing_column", "field_count", "not_a_number"}
@@ -111,6 +126,8 @@ def test_graded_vectors_are_written_in_line_order(spark, awkward_dir, tmp_path):
     expected = {}
     for row in sorted(stated(awkward_dir, "grade_vector_files"), key=lambda row: row["line_no"]):
         for name in ("pick", "cover", "hit"):
-            expected.setdefault(f"run{row['run_id']}_{name}.csv", []).append("nan" if row[name] is None else str(row[name]))
+            expected.setdefault(f"run{row['run_id']}_{name}.csv", []).append(
+                "nan" if row[name] is None else str(row[name])
+            )
     folder = Path(Store(spark, str(tmp_path)).location("graded_vectors"))
     assert {file.name: file.read_text().splitlines() for file in folder.iterdir()} == expected

@@ -28,7 +28,9 @@ def test_holdout_takes_a_fifth_of_every_group(spark, data_dir):
 
 
 def test_shuffle_splits_are_independent(spark, data_dir):
-    splits = fitting.shuffle_splits(spark, data_dir).toPandas().pivot(index="game_id", columns="split_no", values="held_out")
+    splits = fitting.shuffle_splits(spark, data_dir).toPandas().pivot(
+        index="game_id", columns="split_no", values="held_out"
+    )
     n = len(Past.before(data_dir, AUGUST_2015, ()).games)
     assert splits.shape == (n, 10)
     assert splits.sum().to_numpy() == pytest.approx(0.2 * n, abs=2 * n**0.5 + 1)
@@ -52,7 +54,10 @@ def test_splits_ignore_row_order_and_repeats(spark, awkward_dir, tmp_path, job):
 def test_logistic_fit(spark, data_dir):
     past = Past.before(data_dir, AUGUST_2015, EFF9)
     optimum = naive.logistic(past.inputs, past.games.home_win.to_numpy(), 0.003)
-    expected = [{"term": term, "weight": weight, "games": len(past.games)} for term, weight in zip([*EFF9, "intercept"], optimum)]
+    expected = [
+        {"term": term, "weight": weight, "games": len(past.games)}
+        for term, weight in zip([*EFF9, "intercept"], optimum)
+    ]
     assert_same_rows(fitting.logistic_fit(spark, data_dir), expected, tolerance=1e-6)
 
 
@@ -62,8 +67,18 @@ def test_feature_elimination(spark, data_dir):
         past = Past.before(data_dir, AUGUST_2015, remaining)
         weights = naive.logistic(past.inputs, past.games.home_win.to_numpy(), 0.003)[:-1]
         if step < 6:
-            expected.append({"feature": remaining.pop(np.abs(weights).argmin()), "kept": False, "dropped_in_round": step, "weight": None})
-    expected += [{"feature": name, "kept": True, "dropped_in_round": None, "weight": weight} for name, weight in zip(remaining, weights)]
+            expected.append(
+                {
+                    "feature": remaining.pop(np.abs(weights).argmin()),
+                    "kept": False,
+                    "dropped_in_round": step,
+                    "weight": None,
+                }
+            )
+    expected += [
+        {"feature": name, "kept": True, "dropped_in_round": None, "weight": weight}
+        for name, weight in zip(remaining, weights)
+    ]
     assert_same_rows(fitting.feature_elimination(spark, data_dir), expected, tolerance=1e-6)
 
 
@@ -72,7 +87,9 @@ def test_lasso_path(spark, data_dir):
     path = fitting.lasso_path(spark, data_dir).toPandas().pivot(index="alpha", columns="term", values="weight")
     assert tuple(path.index) == SWEEP_GRID
     for alpha, fit in path[[*EFF8, "intercept"]].iterrows():
-        assert fit.to_numpy() == pytest.approx(naive.lasso(past.inputs, past.games.result_line.to_numpy(float), alpha, 3000), abs=1e-6)
+        assert fit.to_numpy() == pytest.approx(
+            naive.lasso(past.inputs, past.games.result_line.to_numpy(float), alpha, 3000), abs=1e-6
+        )
 
 
 def test_ridge_path(spark, data_dir):
@@ -83,7 +100,9 @@ def test_ridge_path(spark, data_dir):
     for row in rows:
         fit = past.fit("margin", row["alpha"])
         assert coefficients(row, VOL8) == pytest.approx(fit, abs=1e-9)
-        assert row["test_r2"] == pytest.approx(naive.r_squared(later.margin, naive.predict(past.scale(later), fit)), abs=1e-9)
+        assert row["test_r2"] == pytest.approx(
+            naive.r_squared(later.margin, naive.predict(past.scale(later), fit)), abs=1e-9
+        )
 
 
 def test_league_ridge_models(spark, data_dir):
@@ -94,7 +113,9 @@ def test_league_ridge_models(spark, data_dir):
         past = Past(leagues[row["league_id"]], VOL8)
         fit = past.fit("margin", 1.0)
         assert coefficients(row, VOL8) == pytest.approx(fit, abs=1e-9)
-        assert row["train_r2"] == pytest.approx(naive.r_squared(past.games.margin, naive.predict(past.inputs, fit)), abs=1e-9)
+        assert row["train_r2"] == pytest.approx(
+            naive.r_squared(past.games.margin, naive.predict(past.inputs, fit)), abs=1e-9
+        )
 
 
 def test_tree_importances(spark, sample_dir):
@@ -107,7 +128,9 @@ def test_tree_importances(spark, sample_dir):
     assert ranking.train_accuracy.min() > 0.8
 
 
-@pytest.mark.parametrize("job", [fitting.svm_learning_curve, fitting.naive_bayes_learning_curve, fitting.lasso_learning_curve])
+@pytest.mark.parametrize(
+    "job", [fitting.svm_learning_curve, fitting.naive_bayes_learning_curve, fitting.lasso_learning_curve]
+)
 def test_learning_curves_end_near_a_fit_on_all_history(spark, sample_dir, job):
     games = Past.before(sample_dir, AUGUST_2015, EFF8).games
     inputs = games[list(EFF8)].fillna(games[list(EFF8)].mean()).to_numpy()
@@ -131,7 +154,13 @@ def test_principal_components(spark, data_dir, tmp_path):
     axes *= np.sign([axis[np.abs(axis).argmax()] for axis in axes])[:, None]
     variances = singular**2 / (len(table) - 1)
     expected = [
-        {"component": at + 1, "feature": name, "loading": loading, "variance": variances[at], "variance_share": variances[at] / variances.sum()}
+        {
+            "component": at + 1,
+            "feature": name,
+            "loading": loading,
+            "variance": variances[at],
+            "variance_share": variances[at] / variances.sum(),
+        }
         for at, axis in enumerate(axes)
         for name, loading in zip(INPUTS, axis)
     ]

@@ -34,7 +34,10 @@ def test_a_season_worked_by_hand(spark, tmp_path):
 
 def test_the_same_and_later_weeks_never_affect_a_matchup(spark, awkward_dir, tmp_path):
     later = {game["game_id"] for game in stated(awkward_dir, "game_weeks") if game["week"] >= 6}
-    records = [record | {"home_oyds": 999, "away_turn": 9} if record["game_id"] in later else record for record in read_rows(awkward_dir, "scraped_games")]
+    records = [
+        record | {"home_oyds": 999, "away_turn": 9} if record["game_id"] in later else record
+        for record in read_rows(awkward_dir, "scraped_games")
+    ]
     changed = write_tables(tmp_path, scraped_games=records, week_overrides=read_rows(awkward_dir, "week_overrides"))
     expected = [game for game in stated(awkward_dir, "matchup_features") if game["week"] <= 6]
     assert_same_rows(form.matchup_features(spark, changed).where("week <= 6"), expected)
@@ -43,7 +46,10 @@ def test_the_same_and_later_weeks_never_affect_a_matchup(spark, awkward_dir, tmp
 def test_swapping_the_sides_negates_every_feature(spark, awkward_dir, tmp_path):
     pairs = [("home_team", "away_team"), *BOX_SCORE.values()]
     other = dict(pairs) | {away: home for home, away in pairs}
-    records = [{other.get(field, field): value for field, value in record.items()} for record in read_rows(awkward_dir, "scraped_games")]
+    records = [
+        {other.get(field, field): value for field, value in record.items()}
+        for record in read_rows(awkward_dir, "scraped_games")
+    ]
     swapped_dir = write_tables(tmp_path, scraped_games=records, week_overrides=read_rows(awkward_dir, "week_overrides"))
     swapped = by_game(form.matchup_features(spark, swapped_dir))
     for game in stated(awkward_dir, "matchup_features"):
@@ -58,14 +64,25 @@ def test_a_correction_counts_only_once_it_has_been_scraped(spark, tmp_path):
         *(scrape(day, f"2016-09-{day}", home_score=None) for day in (12, 13, 25, 26)),
     ]
     games = by_game(form.form_as_known(spark, write_tables(tmp_path, scraped_games=records)))
-    assert {game_id: game["yards_diff"] for game_id, game in games.items()} == {1: None, 12: None, 13: 100, 25: 100, 26: 300}
+    assert {game_id: game["yards_diff"] for game_id, game in games.items()} == {
+        1: None,
+        12: None,
+        13: 100,
+        25: 100,
+        26: 300,
+    }
 
 
 def test_a_refresh_equals_a_full_rebuild_and_can_be_repeated(spark, data_dir, tmp_path):
     early = [record for record in read_rows(data_dir, "scraped_games") if record["scraped_at"] < form.UPDATE_FROM]
-    early_dir = write_tables(tmp_path / "early", scraped_games=early, week_overrides=read_rows(data_dir, "week_overrides"))
+    early_dir = write_tables(
+        tmp_path / "early", scraped_games=early, week_overrides=read_rows(data_dir, "week_overrides")
+    )
     before = {tuple(row[name] for name in TEAM_WEEK): row["prior_games"] for row in stated(early_dir, "team_form")}
-    expected = [row | {"prior_games_before": before.get(tuple(row[name] for name in TEAM_WEEK))} for row in stated(data_dir, "team_form")]
+    expected = [
+        row | {"prior_games_before": before.get(tuple(row[name] for name in TEAM_WEEK))}
+        for row in stated(data_dir, "team_form")
+    ]
 
     output = str(tmp_path / "out")
     assert_same_rows(form.incremental_form_refresh(spark, data_dir, output), expected)

@@ -28,22 +28,35 @@ def check(evaluate):
     return compare
 
 
-@pytest.mark.parametrize("value", ["it's", "a\\b\n", "", -3, 0.1 + 0.2, -1e-300, math.inf, dt.date(2016, 2, 29), dt.datetime(2016, 1, 2, 3, 4)])
+@pytest.mark.parametrize(
+    "value",
+    ["it's", "a\\b\n", "", -3, 0.1 + 0.2, -1e-300, math.inf, dt.date(2016, 2, 29), dt.datetime(2016, 1, 2, 3, 4)],
+)
 def test_literals_survive(spark, value):
     assert spark.sql(f"SELECT {literal(value)} AS {quote('odd `name`')}").first()["odd `name`"] == value
 
 
 def test_numbers(check):
-    check(numbers.whole_number("x"), {"-7": -7, "007": 7, "+7": None, "7\n": None, "1234567890": None, "1.0": None, None: None})
+    check(
+        numbers.whole_number("x"),
+        {"-7": -7, "007": 7, "+7": None, "7\n": None, "1234567890": None, "1.0": None, None: None},
+    )
     check(numbers.plain_decimal("x"), {"+2.5": 2.5, "-3": -3.0, ".5": None, "5.": None, "1e1": None})
-    check(numbers.decimal_number("x"), {"2.1e+01": 21.0, "-.5": -0.5, "nan": None, "inf": None, "1e999": None, "1d": None})
+    check(
+        numbers.decimal_number("x"), {"2.1e+01": 21.0, "-.5": -0.5, "nan": None, "inf": None, "1e999": None, "1d": None}
+    )
 
 
 def test_dates(check):
     check(dates.iso_date("x"), {"2016-02-29": dt.date(2016, 2, 29), "2015-02-29": None, "2016-2-9": None, "2016": None})
     check(
         dates.long_date("x"),
-        {"Sunday Sep 14, 2008": dt.date(2008, 9, 14), "Someday May 1, 2016": dt.date(2016, 5, 1), "Monday Feb 30, 2016": None, "": None},
+        {
+            "Sunday Sep 14, 2008": dt.date(2008, 9, 14),
+            "Someday May 1, 2016": dt.date(2016, 5, 1),
+            "Monday Feb 30, 2016": None,
+            "": None,
+        },
     )
     check(dates.season("x"), {dt.date(2016, 7, 31): 2015, dt.date(2016, 8, 1): 2016}, "date")
 
@@ -58,7 +71,15 @@ def test_weeks_turn_on_tuesdays(check):
 
 def test_packed_figures(check):
     parts = array(boxscore.passing_part("x", part) for part in boxscore.PASSING_PARTS)
-    check(parts, {"1-5--7-0-2": [1, 5, -7, 0, 2], " 1-5-neg7-0-2 ": [1, 5, -7, 0, 2], "1-5-7-0": [None] * 5, "1--5-7-0-2": [None] * 5})
+    check(
+        parts,
+        {
+            "1-5--7-0-2": [1, 5, -7, 0, 2],
+            " 1-5-neg7-0-2 ": [1, 5, -7, 0, 2],
+            "1-5-7-0": [None] * 5,
+            "1--5-7-0-2": [None] * 5,
+        },
+    )
     check(array(boxscore.hyphenated("x", 3)), {"20--4-0": [20, -4, 0], "20-4": [None] * 3})
     check(boxscore.conversion_rate("x"), {"3-12": 0.25, "0-0": None, "3-": None})
     check(boxscore.clock_seconds("x"), {"39:00": 2340, " 9:05": 545, "30:60": None, "30.00": None})
@@ -66,7 +87,19 @@ def test_packed_figures(check):
 
 
 def test_ladder(check):
-    lines = {0.5: -0.5, 0.513: -1, 0.6: -3, 0.4: 3, 0.75: -6.5, 0.9: -13.5, 0.998: -16.5, 0.0: 16.5, 1.2: -16.5, None: None, math.nan: None}
+    lines = {
+        0.5: -0.5,
+        0.513: -1,
+        0.6: -3,
+        0.4: 3,
+        0.75: -6.5,
+        0.9: -13.5,
+        0.998: -16.5,
+        0.0: 16.5,
+        1.2: -16.5,
+        None: None,
+        math.nan: None,
+    }
     check(betting.ladder_line("x"), lines, "double")
 
 
@@ -78,12 +111,19 @@ def test_ladder_never_rises_with_the_home_teams_chances(evaluate):
 
 def test_picks_and_covers(check):
     check(betting.pick("x", "-2D"), {-5.5: 1, -2.0: 1, 6.0: 0, None: None}, "double")
-    check(array([betting.cover("21", "24", "x"), betting.push("21", "24", "x")]), {3.5: [1, 0], 3.0: [0, 1], None: [None, None]}, "double")
+    check(
+        array([betting.cover("21", "24", "x"), betting.push("21", "24", "x")]),
+        {3.5: [1, 0], 3.0: [0, 1], None: [None, None]},
+        "double",
+    )
 
 
 def test_lines_and_csv_fields(check):
     check(delimited.lines("x"), {"": [], "\n": [""], "a\r\n\nb": ["a", "", "b"], "a\rb\n\n": ["a\rb", ""]})
-    check(delimited.csv_fields("x"), {"a,,": ["a", "", ""], ' "a,""b""" ,""': ['a,"b"', ""], 'a "b" c,d': ['a "b" c', "d"], '"a,b': None})
+    check(
+        delimited.csv_fields("x"),
+        {"a,,": ["a", "", ""], ' "a,""b""" ,""': ['a,"b"', ""], 'a "b" c,d': ['a "b" c', "d"], '"a,b': None},
+    )
 
 
 def test_links_resolve_as_in_the_examples_of_rfc_3986(check):
@@ -122,7 +162,9 @@ def test_text_of_markup(check):
         "&#99999999; &amp;": "&#99999999; &",
     }
     check(markup.text("x"), cases)
-    check(markup.own_texts("x"), {"a<br>b <i>c<i>d</i>e</i> f": ["a", "b", "f"], " <b>a</b> ": [], "a<x/>b": ["a", "b"]})
+    check(
+        markup.own_texts("x"), {"a<br>b <i>c<i>d</i>e</i> f": ["a", "b", "f"], " <b>a</b> ": [], "a<x/>b": ["a", "b"]}
+    )
 
 
 def test_nesting_of_divs(check):
@@ -147,7 +189,8 @@ def test_nesting_of_divs(check):
 
 def test_a_table_within_a_cell_adds_no_rows(check):
     rows = each(markup.table_rows("x"), lambda row: each(row, markup.text))
-    nested = "<table><tr><td>a<table><tr><td>b<table><tr><td>c</table></table>d</td><td>e<tr><td>f</table><table><tr><td>g"
+    inner = "<table><tr><td>b<table><tr><td>c</table></table>"
+    nested = f"<table><tr><td>a{inner}d</td><td>e<tr><td>f</table><table><tr><td>g"
     check(rows, {nested: [["abcd", "e"], ["f"]], "no table": []})
 
 

@@ -24,7 +24,12 @@ INPUTS = ["a", "b"]
 def planted():
     generator = np.random.default_rng(0)
     a, b, noise = generator.normal(size=(3, 9000))
-    labels = {"line": 2 * a - b + noise, "win": (2 * a - b + noise > 0) * 1, "crossed": (a * b > 0) * 1, "step": np.sign(a)}
+    labels = {
+        "line": 2 * a - b + noise,
+        "win": (2 * a - b + noise > 0) * 1,
+        "crossed": (a * b > 0) * 1,
+        "step": np.sign(a),
+    }
     return pd.DataFrame({"game_id": range(len(a)), "a": a, "b": b, **labels})
 
 
@@ -42,7 +47,9 @@ def test_summaries_are_merged_through_a_tree_of_tasks(spark, monkeypatch):
 
 
 def test_scaling_of_gaps_and_constants(spark):
-    history = spark.createDataFrame([(1.0, 0.1, None), (3.0, 0.1, None), (None, 0.1, None)], "a double, b double, c double")
+    history = spark.createDataFrame(
+        [(1.0, 0.1, None), (3.0, 0.1, None), (None, 0.1, None)], "a double, b double, c double"
+    )
     later = spark.createDataFrame([(4.0, 2.1, 5.0), (None, 0.1, None)], history.schema)
     scaled = Scaler.fit(history, history.columns).transform(later)
     assert rows_of(scaled) == [{"a": 2.0, "b": 2.0, "c": 0.0}, {"a": 0.0, "b": 0.0, "c": 0.0}]
@@ -89,7 +96,9 @@ def test_network_gradients_match_finite_differences(logistic):
 @pytest.mark.parametrize("logistic", [True, False])
 def test_a_network_learns_what_no_line_separates_and_can_be_stored(examples, planted, tmp_path, logistic):
     train, test = examples.where("game_id >= 1000"), examples.where("game_id < 1000")
-    model = network.fit_network(passes.in_shards(train, "game_id", len(planted)), INPUTS, "crossed", [32] * 3, 500, logistic)
+    model = network.fit_network(
+        passes.in_shards(train, "game_id", len(planted)), INPUTS, "crossed", [32] * 3, 500, logistic
+    )
     assert metrics.measure(model.transform(test), metrics.accuracy("crossed", "int(prediction > 0.5)")) > 0.9
     save_model([model], str(tmp_path / "model"))
     assert_same_rows(load_model(str(tmp_path / "model")).transform(test), model.transform(test), tolerance=1e-12)
@@ -103,7 +112,9 @@ def test_cross_validated_errors_equal_those_of_explicit_refits(examples):
     squared = 0.0
     for fold in range(1, 6):
         own = (table.fold == fold).to_numpy()
-        squared += ((naive.predict(terms[own], naive.ridge(terms[~own], table.line[~own], 10)) - table.line[own]) ** 2).sum()
+        squared += (
+            (naive.predict(terms[own], naive.ridge(terms[~own], table.line[~own], 10)) - table.line[own]) ** 2
+        ).sum()
     assert search.Search(folded, INPUTS, "line").errors([candidate]) == {candidate: pytest.approx(squared / len(table))}
 
 
@@ -115,11 +126,15 @@ def test_a_tree_wins_the_search_on_a_step_and_can_be_stored(examples, tmp_path):
     stages = contest.refit(winner)
     save_model(stages, str(tmp_path / "model"))
     reloaded = load_model(str(tmp_path / "model")).transform(examples)
-    assert_same_rows(reloaded.select("game_id", "prediction"), apply_stages(stages, examples).select("game_id", "prediction"))
+    assert_same_rows(
+        reloaded.select("game_id", "prediction"), apply_stages(stages, examples).select("game_id", "prediction")
+    )
 
 
 def test_a_learning_curve_takes_any_spark_ml_estimator(examples):
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=INPUTS, outputCol="features"), LinearRegression(labelCol="line")])
+    pipeline = Pipeline(
+        stages=[VectorAssembler(inputCols=INPUTS, outputCol="features"), LinearRegression(labelCol="line")]
+    )
     design = curves.CurveDesign(splits=2, shares=(0.5, 1.0))
     rows = rows_of(curves.learning_curve(examples, pipeline.fit, metrics.r_squared("line", "prediction"), design))
     assert [row["test_mean"] for row in rows] == pytest.approx([5 / 6, 5 / 6], abs=0.02)

@@ -32,7 +32,11 @@ def test_writes_are_invisible_until_they_are_committed_together(spark, table, tm
     assert (contents(before.read("a")), before.has("b"), before.notes) == ([(1, 2015, 1)], False, {})
     store.commit()
     after = Store(spark, str(tmp_path))
-    assert (contents(after.read("a")), contents(after.read("b")), after.notes) == ([(2, 2016, 1)], [(3, 2016, 1)], {"answer": 0.5})
+    assert (contents(after.read("a")), contents(after.read("b")), after.notes) == (
+        [(2, 2016, 1)],
+        [(3, 2016, 1)],
+        {"answer": 0.5},
+    )
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
@@ -46,7 +50,9 @@ def test_an_upsert_rewrites_only_the_seasons_that_change(spark, table, tmp_path)
     store = Store(spark, str(tmp_path))
     upsert(store, "t", table((1, 2013, 5), (2, 2014, 1), (3, 2015, 1), (4, 2015, 1)), ["id"], ["version"])
     untouched = [file for file in store.read("t").inputFiles() if "season=2013" in file]
-    change = upsert(store, "t", table((1, 2013, 4), (2, 2016, 2), (3, 2015, 3), (3, 2015, 2), (5, 2016, 1)), ["id"], ["version"])
+    change = upsert(
+        store, "t", table((1, 2013, 4), (2, 2016, 2), (3, 2015, 3), (3, 2015, 2), (5, 2016, 1)), ["id"], ["version"]
+    )
 
     assert contents(store.read("t")) == [(1, 2013, 5), (2, 2016, 2), (3, 2015, 3), (4, 2015, 1), (5, 2016, 1)]
     assert (change.seasons, store.splits("t")) == ([2014, 2015, 2016], [2013, 2015, 2016])
@@ -62,7 +68,11 @@ def test_only_folders_written_in_the_same_run_are_discarded(spark, table, tmp_pa
         store.write("t", table((1, 2016, version)))
         store.commit()
         store.discard_superseded(grace_commits=1)
-    assert sorted(folder.name[:12] for folder in (tmp_path / "t").iterdir()) == ["write=000001", "write=000003", "write=000004"]
+    assert sorted(folder.name[:12] for folder in (tmp_path / "t").iterdir()) == [
+        "write=000001",
+        "write=000003",
+        "write=000004",
+    ]
     assert contents(store.read("t")) == [(1, 2016, 3)]
 
 

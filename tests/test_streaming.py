@@ -35,7 +35,9 @@ def newest_pages(data_dir):
 
 def sighted_games(data_dir):
     files = read_rows(data_dir, "game_files")
-    sightings = Counter(naive_files.game_key(line) for line in naive_files.judged_lines(files) if line["kind"] == "valid")
+    sightings = Counter(
+        naive_files.game_key(line) for line in naive_files.judged_lines(files) if line["kind"] == "valid"
+    )
     return [line | {"sightings": sightings[naive_files.game_key(line)]} for line in naive_files.chosen_lines(files)]
 
 
