@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import math
 from collections.abc import Iterable
@@ -9,13 +10,24 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from coverline.models.linear import LinearModel, weighted_sum
-from coverline.schema import EFF9
+from coverline.schema import EFF9, TABLES
+from coverline.sources.store import Store
+from coverline.sources.tables import small_table
 
+MODELS = "stored_models"
 MODELS_PER_SCAN = 1000
 
 _WEIGHTS = tuple(f"w_{feature}" for feature in EFF9)
 
 
+def add_model(store: Store, name: str, model: LinearModel) -> None:
+    """Add a logistic model on the scaled EFF9 features to the store's table of models, as its newest."""
+    earlier = store.read(MODELS)
+    model_id = earlier.selectExpr("coalesce(max(model_id), 0) + 1").first()[0]
+    row = (model_id, name, dt.datetime.now(dt.UTC).replace(tzinfo=None), model.intercept, *model.weights)
+    store.write(MODELS, earlier.union(small_table(store.spark, [row], TABLES[MODELS])))
+
+
 def newest_model(models: DataFrame) -> tuple[int, LinearModel] | None:
     """The identifier and the model that was saved last; ``None`` if the table is empty."""
     row = models.orderBy("saved_at", "model_id", ascending=False).first()

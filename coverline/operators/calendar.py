@@ -14,17 +14,21 @@ def with_weeks(games: DataFrame, overrides: DataFrame, week_start: str = dates.W
     """Add ``calendar_week``, counted from the season's first game, and ``week``, in which a manual entry wins.
 
     Of several entries for a league and date the newest counts, and ``overridden`` says whether there was one.
+    A season's entries, at most one per day, travel as a map beside its first date, so the games are joined once.
     """
-    day = ("league_id", "game_date")
-    entries = aggregate(overrides.where("week_no IS NOT NULL"), day, {"week_no": "max_by(week_no, override_id)"})
-    dated = lookup(with_summary(games, LEAGUE_SEASON, {"first_date": "min(game_date)"}), entries, day, "left")
-    calendar_week = dates.week_number("game_date", "first_date", week_start)
+    usable = derive(overrides.where("week_no IS NOT NULL"), {"season": dates.season("game_date")})
+    newest = aggregate(usable, [*LEAGUE_SEASON, "game_date"], {"week_no": "max_by(week_no, override_id)"})
+    entries = aggregate(newest, LEAGUE_SEASON, {"entries": "map_from_entries(collect_list((game_date, week_no)))"})
+    seasons = aggregate(games, LEAGUE_SEASON, {"first_date": "min(game_date)"})
+    dated = lookup(games, seasons.join(entries, list(LEAGUE_SEASON), "left"), LEAGUE_SEASON, "left")
+
+    counted, entered = dates.week_number("game_date", "first_date", week_start), "try_element_at(entries, game_date)"
     weeks = {
-        "calendar_week": calendar_week,
-        "week": f"coalesce(week_no, {calendar_week})",
-        "overridden": "week_no IS NOT NULL",
+        "calendar_week": counted,
+        "week": f"coalesce({entered}, {counted})",
+        "overridden": f"{entered} IS NOT NULL",
     }
-    return derive(dated, weeks).drop("first_date", "week_no")
+    return derive(dated, weeks).drop("first_date", "entries")
 
 
 def with_latest_week(games: DataFrame) -> DataFrame:

@@ -8,41 +8,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from coverline.functions import markup, urls
-from coverline.functions.sql import aggregate, each, literal
-from coverline.operators.pages import FETCHED, readable_fetches
+from coverline.functions.sql import aggregate, derive, each, literal
+from coverline.operators.pages import FETCHED, judge_fetches, readable_fetches
 from coverline.operators.relational import best_per_key
+from coverline.schema import GAME_FIELDS
+from coverline.workspace import materialize
 
-INDEX_SUFFIX = "/games.htm"
 LINK_TEXT = "boxscore"
 FETCH_PRECEDENCE = ("fetched_at", "page_id")
 
+_IS_INDEX = "endswith(url, '/games.htm')"
 
-def index_links(fetches: DataFrame, index_suffix: str = INDEX_SUFFIX, link_text: str = LINK_TEXT) -> DataFrame:
-    """``index_url``, ``league_id`` and the absolute ``link_url`` of every matching anchor on a current index."""
+
+def with_links(fetches: DataFrame, link_text: str = LINK_TEXT) -> DataFrame:
+    """Add ``links``: for a season index, the absolute address of every anchor whose text contains ``link_text``."""
     anchors = markup.anchors(markup.visible("html"))
     matching = f"filter({anchors}, anchor -> contains({markup.text('anchor')}, {literal(link_text)}))"
     links = urls.resolve_all("url", f"array_compact({each(matching, markup.href)})")
-    indexes = fetches.where(f"endswith(url, {literal(index_suffix)}) AND {FETCHED}")
-    indexes = indexes.selectExpr("url AS index_url", "league_id", *FETCH_PRECEDENCE, f"{links} AS links")
-    current = best_per_key(indexes, ["index_url"], FETCH_PRECEDENCE)
-    return current.selectExpr("index_url", "explode(links) AS link_url", "league_id")
+    return derive(fetches, {"fetched": FETCHED, "links": f"IF({_IS_INDEX}, {links}, NULL)"})
+
+
+def read_crawl(fetches: DataFrame) -> DataFrame:
+    """Every fetch with its links and its game or reject reason, from a single pass over the html."""
+    return judge_fetches(with_links(fetches))
+
+
+def current_links(linked: DataFrame) -> DataFrame:
+    """``index_url``, ``league_id`` and ``link_url`` of every anchor on the current fetch of an index."""
+    current = best_per_key(linked.where(f"{_IS_INDEX} AND fetched"), ["url"], FETCH_PRECEDENCE)
+    return current.selectExpr("url AS index_url", "explode(links) AS link_url", "league_id")
 
 
-def linked_games(judged: DataFrame, links: DataFrame) -> DataFrame:
-    """The game of every linked url whose current fetch is readable. Older fetches never stand in."""
-    current = best_per_key(judged.where("fetched"), ["url"], FETCH_PRECEDENCE)
-    return readable_fetches(current).join(links.selectExpr("link_url AS url").distinct(), "url", "left_semi")
+def linked_games(crawl: DataFrame) -> DataFrame:
+    """From :func:`read_crawl`, the game of every linked url whose current fetch is readable."""
+    current = best_per_key(crawl.where("fetched").drop("links"), ["url"], FETCH_PRECEDENCE)
+    linked = current_links(crawl).selectExpr("link_url AS url").distinct()
+    return readable_fetches(current).join(linked, "url", "left_semi")
 
 
-def backlog(judged: DataFrame, links: DataFrame) -> DataFrame:
-    """The linked urls that still need fetching: ``never_fetched``, ``failed`` or ``unreadable``."""
+def backlog(crawl: DataFrame) -> DataFrame:
+    """From :func:`read_crawl`, the links that still need fetching: ``never_fetched``, ``failed`` or ``unreadable``."""
+    crawl = materialize(crawl.drop("html", *GAME_FIELDS))
     recency = f"struct({', '.join(FETCH_PRECEDENCE)})"
     history = {
         "attempts": "count(*)",
         "last_status": f"max_by(http_status, {recency})",
         "readable": f"max_by(reason IS NULL, IF(fetched, {recency}, NULL))",
     }
-    tried = aggregate(judged.withColumnRenamed("url", "link_url"), ["link_url"], history)
+    tried = aggregate(crawl.withColumnRenamed("url", "link_url"), ["link_url"], history)
     state = "CASE WHEN attempts IS NULL THEN 'never_fetched' WHEN readable IS NULL THEN 'failed' ELSE 'unreadable' END"
-    open_links = links.select("link_url").distinct().join(tried, "link_url", "left").where("readable IS NOT TRUE")
+    linked = current_links(crawl).select("link_url").distinct()
+    open_links = linked.join(tried, "link_url", "left").where("readable IS NOT TRUE")
     return open_links.selectExpr("link_url", f"{state} AS state", "coalesce(attempts, 0) AS attempts", "last_status")

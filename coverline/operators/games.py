@@ -92,12 +92,12 @@ def with_cover(games: DataFrame, line: str = "home_line") -> DataFrame:
 
 def history_before(games: DataFrame, cutoff: dt.date) -> DataFrame:
     """The played games dated before the cutoff, from which models may learn."""
-    return games.where(f"played AND game_date < {literal(cutoff)}")
+    return games.where(f"played AND season <= {dates.season_of(cutoff)} AND game_date < {literal(cutoff)}")
 
 
 def games_from(games: DataFrame, first_date: dt.date) -> DataFrame:
     """The games from a date on, played or not."""
-    return games.where(f"game_date >= {literal(first_date)}")
+    return seasons_from(games, first_date).where(f"game_date >= {literal(first_date)}")
 
 
 def seasons_from(games: DataFrame, first_date: dt.date) -> DataFrame:

@@ -60,8 +60,9 @@ def apply_fetches(store: Store, judged: DataFrame) -> None:
 
 
 def apply_export_lines(store: Store, lines: DataFrame) -> None:
-    """Upsert the judged lines of CSV exports into the games table."""
-    upsert(store, GAMES, game_files.valid_lines(lines), game_files.GAME_KEY, game_files.LINE_PRECEDENCE)
+    """Upsert the judged lines of CSV exports into the games table, with a hash of each game's key as ``game_id``."""
+    identified = derive(game_files.valid_lines(lines), {"game_id": f"xxhash64({', '.join(game_files.GAME_KEY)})"})
+    upsert(store, GAMES, identified, game_files.GAME_KEY, game_files.LINE_PRECEDENCE)
 
 
 def count_sightings(store: Store, lines: DataFrame) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from coverline.functions import boxscore, dates, markup, numbers
 from coverline.functions.sql import array, derive, each, let, literal, struct
 from coverline.operators.sides import per_side
-from coverline.schema import BOX_SCORE, GAME_FIELDS, SIDES, box_field
+from coverline.schema import BOX_SCORE, GAME_FIELDS, SIDES, TABLES, box_field
 
 FETCHED = "http_status <=> 200 AND html IS NOT NULL"
 
@@ -113,7 +113,7 @@ def judge_fetches(fetches: DataFrame) -> DataFrame:
 
 def rejected_fetches(judged: DataFrame) -> DataFrame:
     """The judged fetches for quarantine, with their reason and html."""
-    return judged.where("reason IS NOT NULL").drop("fetched", *GAME_FIELDS)
+    return judged.where("reason IS NOT NULL").selectExpr(*TABLES["crawled_pages"].names, "reason")
 
 
 def readable_fetches(judged: DataFrame) -> DataFrame:

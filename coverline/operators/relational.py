@@ -13,19 +13,21 @@ BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
 
-def top_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
-    """The first ``limit`` rows of each key in the given SQL sort order, numbered in ``position``.
+def top_per_key(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], limit: int, number: str = "position"
+) -> DataFrame:
+    """The first ``limit`` rows of each key in the given SQL sort order, numbered in the column ``number``.
 
     Spark applies a limit on ``row_number`` in every map task, so no key sends more than ``limit`` rows
     per task into the shuffle. Unlike ``max_by`` over a struct, it also leaves unused columns unread.
     """
     position = f"row_number() OVER (PARTITION BY {_listed(key)} ORDER BY {', '.join(order)})"
-    return derive(df, {"position": position}).where(f"position <= {limit}")
+    return derive(df, {number: position}).where(f"{quote(number)} <= {limit}")
 
 
 def best_per_key(df: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the ``precedence`` columns, compared in order."""
-    return top_per_key(df, key, [f"{quote(name)} DESC" for name in precedence], 1).drop("position")
+    return top_per_key(df, key, [f"{quote(name)} DESC" for name in precedence], 1, "_rank").drop("_rank")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -15,14 +15,13 @@ from coverline.workspace import materialize
 
 def boxscore_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absolute box-score links on each current season index, and how many anchors give each."""
-    links = crawl.index_links(load_fetches(spark, data_dir))
+    links = crawl.current_links(crawl.with_links(load_fetches(spark, data_dir)))
     return links.groupBy("index_url", "link_url", "league_id").count().withColumnRenamed("count", "anchors")
 
 
 def crawl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linked box scores that a stopped or partly failed crawl still has to fetch."""
-    fetches = load_fetches(spark, data_dir)
-    return crawl.backlog(pages.judge_fetches(fetches), crawl.index_links(fetches))
+    return crawl.backlog(crawl.read_crawl(load_fetches(spark, data_dir)))
 
 
 def commented_markup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +92,9 @@ def merge_crawl_into_games(spark: SparkSession, data_dir: str, output: str | Non
 
 def extract_crawl(store: Store, data_dir: str) -> DataFrame:
     """The games that the crawl's indexes lead to. Each page is parsed once, and bad pages are quarantined."""
-    fetches = load_fetches(store.spark, data_dir)
-    judged = materialize(pages.judge_fetches(fetches))
-    store.quarantine("rejected_pages", pages.rejected_fetches(judged))
-    return crawl.linked_games(judged, crawl.index_links(fetches))
+    parsed = materialize(crawl.read_crawl(load_fetches(store.spark, data_dir)))
+    store.quarantine("rejected_pages", pages.rejected_fetches(parsed))
+    return crawl.linked_games(parsed)
 
 
 def merge_crawl(store: Store, crawled_games: DataFrame) -> None:

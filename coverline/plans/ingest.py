@@ -40,7 +40,7 @@ def load_game_folder(
     store.quarantine("rejected_lines", game_files.rejected_lines(lines))
     maintenance.apply_export_lines(store, lines)
     store.commit()
-    return store.read(maintenance.GAMES).drop("exported_at")
+    return store.read(maintenance.GAMES).drop("game_id", "exported_at")
 
 
 def load_game_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

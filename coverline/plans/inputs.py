@@ -1,4 +1,8 @@
-"""What the jobs start from: the tables of a data folder, cleaned, and the default dates and weeks."""
+"""What the jobs start from: the tables of a data folder, cleaned, and the default dates and weeks.
+
+The output folder of a job can serve as a data folder. Published games and models are then read in place of
+the raw tables, so that games are cleaned once and analysed many times.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverline.models.stored import MODELS
 from coverline.models.study import History, Study, measured_games, training_examples
 from coverline.operators.calendar import with_weeks
 from coverline.operators.games import best_records
+from coverline.operators.maintenance import GAMES
 from coverline.operators.picks import current_forecasts
 from coverline.operators.relational import spread
-from coverline.sources.tables import read_table
+from coverline.schema import TABLES
+from coverline.sources.folders import Folder
+from coverline.sources.store import Store
+from coverline.sources.tables import read_table, small_table, table_path
 from coverline.workspace import materialize
 
 # Backtests learn from the games before the first date. The season that is being picked starts on the second.
@@ -26,12 +35,21 @@ FIRST_PICK_WEEK = 4
 
 def load_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per game."""
-    return best_records(read_table(spark, data_dir, "scraped_games"))
+    store = Store(spark, data_dir)
+    return store.read(GAMES) if store.has(GAMES) else best_records(read_table(spark, data_dir, "scraped_games"))
+
+
+def load_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored models of a home win."""
+    store = Store(spark, data_dir)
+    return store.read(MODELS) if store.has(MODELS) else read_table(spark, data_dir, MODELS)
 
 
 def load_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manual calendar entries."""
-    return read_table(spark, data_dir, "week_overrides")
+    """The manual calendar entries, which a data folder need not have."""
+    if Folder(spark, table_path(data_dir, "week_overrides")).exists():
+        return read_table(spark, data_dir, "week_overrides")
+    return small_table(spark, [], TABLES["week_overrides"])
 
 
 def load_scheduled(

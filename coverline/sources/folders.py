@@ -11,7 +11,7 @@ class Folder:
     """A folder on a Hadoop file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,7 +21,7 @@ class Folder:
 
     def create(self, until_exit: bool = False) -> None:
         """Create the folder, which must be new, and optionally have it removed when the application ends."""
-        if self._files.exists(self._at()):
+        if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._at())
         if until_exit:
@@ -33,12 +33,18 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(subfolder)))
 
+    def exists(self) -> bool:
+        """Whether there is a file or a folder at the path."""
+        return self._files.exists(self._at())
+
     def is_folder(self) -> bool:
         """Whether the path is an existing folder, and not a single file."""
-        return self._files.exists(self._at()) and self._files.getFileStatus(self._at()).isDirectory()
+        return self.exists() and self._files.getFileStatus(self._at()).isDirectory()
 
     def fingerprint(self) -> str:
         """A text that changes when files under the path are added, removed or rewritten."""
+        if not self.exists():
+            return "absent"
         content = self._files.getContentSummary(self._at())
         modified = self._files.getFileStatus(self._at()).getModificationTime()
         return f"{content.getFileCount()}:{content.getLength()}:{modified}"

@@ -20,7 +20,7 @@ class SchemaMismatch(ValueError):
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table, as a single file or as a folder of files."""
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

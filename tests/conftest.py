@@ -1,13 +1,15 @@
 """The session and the data folders that the tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from coverline.cli import JOBS
 from coverline.session import get_session
 from tests.support import awkward
-from tests.support.tables import write_tables
+from tests.support.tables import rows_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +40,29 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["awkward_dir", "sample_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def job_runs():
+    return {}
+
+
+@pytest.fixture
+def result_of(request, spark, job_runs):
+    """The rows of a job, for tests that are parametrized by job ``name``.
+
+    Small jobs leave most cores idle, so the first case runs the jobs of all selected cases side by side.
+    """
+    cases = [item for item in request.session.items if item.originalname == request.node.originalname]
+
+    def run(name, data_dir):
+        return rows_of(JOBS[name](spark, data_dir))
+
+    def result(name, data_dir):
+        if (name, data_dir) not in job_runs:
+            with ThreadPoolExecutor(5) as pool:
+                for other in {case.callspec.params["name"] for case in cases}:
+                    job_runs[other, data_dir] = pool.submit(run, other, data_dir)
+        return job_runs[name, data_dir].result()
+
+    return result

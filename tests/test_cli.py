@@ -8,7 +8,8 @@ import pytest
 from coverline import cli
 from coverline.plans import backtests, fitting, tuning
 from coverline.sources.store import Store
-from tests.support.tables import assert_same_rows, scrape, stated, write_tables
+from tests.support.awkward import export_text
+from tests.support.tables import assert_same_rows, only, rows_of, scrape, stated, write_tables
 
 TABLE_JOBS = [name for name, job in cli.JOBS.items() if "data_dir" in inspect.signature(job).parameters]
 
@@ -50,9 +51,27 @@ def test_options_reach_the_job(spark, awkward_dir, tmp_path):
     assert not sheet.where("season = 2015").isEmpty()
 
 
+def test_from_a_folder_of_csv_files_to_a_pick_sheet(spark, sample_dir, tmp_path):
+    games = [game for game in stated(sample_dir, "clean_games") if game["league_id"] == 1]
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "results.csv").write_text(export_text(games))
+    book = str(tmp_path / "book")
+    cli.main(["load_game_folder", str(tmp_path / "exports"), "--default-league", "1", "--output", book])
+    for cost in ("1", "0.003"):
+        cli.main(["store_win_model", book, "--cost", cost, "--output", book])
+    cli.main(["weekly_picks", book, "--output", book])
+
+    store = Store(spark, book)
+    records = [game | {"game_date": str(game["game_date"]), "scraped_at": dt.datetime(2017, 1, 1)} for game in games]
+    same = write_tables(tmp_path / "same", scraped_games=records, stored_models=rows_of(store.read("stored_models")))
+    sheet = store.read("pick_sheet").drop("game_id")
+    assert {row["model_id"] for row in rows_of(sheet)} == {2}
+    assert_same_rows(sheet, only(stated(same, "weekly_picks"), sheet.columns))
+
+
 @pytest.mark.parametrize("name", TABLE_JOBS)
-def test_every_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(cli.JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_every_job_copes_with_empty_tables(result_of, empty_dir, name):
+    assert len(result_of(name, empty_dir)) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 @pytest.mark.parametrize(

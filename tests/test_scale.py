@@ -8,10 +8,8 @@ import pytest
 
 from coverline.models import stored
 from coverline.operators import relational
-from coverline.operators.upsert import in_seasons
 from coverline.plans import crawl, forecasts, form, games, ingest, weekly
 from coverline.schema import TABLES
-from coverline.sources.store import Store
 from coverline.sources.text_files import numbered_lines
 from coverline.streaming import jobs
 from tests.support.tables import assert_same_rows, rows_of, scrape, stated, write_tables
@@ -83,10 +81,11 @@ def test_the_lines_of_one_long_file_go_to_many_tasks(spark):
     assert sum(sizes) == 50_000 and max(sizes) < 20_000
 
 
-def test_a_stored_table_is_pruned_by_season(spark, awkward_dir, tmp_path, plan_of):
+def test_jobs_on_published_games_read_only_their_seasons(spark, awkward_dir, tmp_path, plan_of):
     ingest.clean_games(spark, awkward_dir, str(tmp_path))
-    plan = plan_of(in_seasons(Store(spark, str(tmp_path)).read("games"), [2016]))
-    assert re.search(r"PartitionFilters: .*season#\d+ = 2016", plan)
+    opening = games.earliest_games(spark, str(tmp_path))
+    assert re.search(r"PartitionFilters: .*season#\d+ >= 2016", plan_of(opening))
+    assert_same_rows(opening, stated(awkward_dir, "earliest_games"))
 
 
 def test_form_as_known_does_not_pair_the_games_of_a_hot_team(spark, tmp_path):
