@@ -22,6 +22,7 @@ cloudpickle.register_pickle_by_value(coverline)
 FAN_IN = 64
 
 _SUMMARY_SCHEMA = "summary binary"
+_BLOCK_ROWS = 2_000
 _SMALLEST_SHARD = 4_000
 _LARGEST_SHARD = 1_000_000
 _FEW_SHARDS = 8
@@ -69,7 +70,7 @@ def _merge_over_tasks(df: DataFrame, summaries: Callable[[Iterator[np.ndarray]],
             yield pa.record_batch({"summary": [pickle.dumps(total)]})
 
     def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return pack(summaries(_matrix(batch) for batch in batches if batch.num_rows))
+        return pack(summaries(_blocks(batches)))
 
     def from_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pack(pickle.loads(packed.as_py()) for batch in batches for packed in batch["summary"])
@@ -86,5 +87,9 @@ def _merged(parts: Iterable, merge: Callable) -> Any:
     return functools.reduce(merge, parts, next(parts, None))
 
 
-def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The rows as matrices that are small enough for their intermediate results to stay in the processor's cache."""
+    for batch in batches:
+        matrix = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        for start in range(0, len(matrix), _BLOCK_ROWS):
+            yield matrix[start : start + _BLOCK_ROWS]

@@ -92,14 +92,15 @@ class Study(History):
         self._predict_from = predict_from or cutoff
         super().__init__(_examples(self._measured.where("played"), features), features, cutoff, holdout_share)
 
-    def unscaled_matchups(self, first_week: int) -> DataFrame:
-        """The later games from a week on in which both teams have form, with their form features."""
-        matchups = games_from(form.matchups(self._later_seasons, self.features), self._predict_from)
+    def unscaled_matchups(self, first_week: int, last_week: int | None = None) -> DataFrame:
+        """The later games of a range of weeks in which both teams have form, with their form features."""
+        games = self._later_seasons if last_week is None else self._later_seasons.where(f"week <= {last_week}")
+        matchups = games_from(form.matchups(games, self.features), self._predict_from)
         return from_week(matchups, first_week).where(form.BOTH_HAVE_FORM)
 
-    def matchups(self, first_week: int) -> DataFrame:
+    def matchups(self, first_week: int, last_week: int | None = None) -> DataFrame:
         """:meth:`unscaled_matchups` under the scaling of the history."""
-        return self.scaler.transform(self.unscaled_matchups(first_week))
+        return self.scaler.transform(self.unscaled_matchups(first_week, last_week))
 
     def latest_matchups(self) -> DataFrame:
         """The scaled matchups of each later league season's latest week, with or without form."""

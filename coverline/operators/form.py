@@ -21,25 +21,36 @@ from coverline.schema import FEATURES, LEAGUE_SEASON, SIDES, STATISTICS, TEAM_SE
 
 BOTH_HAVE_FORM = "home_prior_games > 0 AND away_prior_games > 0"
 
-_EARLIER_WEEKS = f"""(
-    PARTITION BY {", ".join(TEAM_SEASON)} ORDER BY bigint(week)
-    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+_BY_WEEK = f"PARTITION BY {', '.join(TEAM_SEASON)} ORDER BY week"
 
 
 def weekly_form(games: DataFrame, statistics: Sequence[str] = STATISTICS) -> DataFrame:
     """Each team's form going into every week in which it has a game."""
-    return _form_from_totals(_weekly_totals(games, statistics), statistics, keep=TEAM_WEEK)
+    form = _means_over(f"({_BY_WEEK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)", statistics)
+    return _weekly_totals(games, statistics).selectExpr(*TEAM_WEEK, *form)
 
 
 def calendar_form(
     games: DataFrame, first_week: int, last_week: int, statistics: Sequence[str] = STATISTICS
 ) -> DataFrame:
-    """Each team's form going into every week of a range, weeks off included."""
-    teams = stack_sides(games, LEAGUE_SEASON, statistics=()).select(*TEAM_SEASON).distinct()
-    calendar = teams.selectExpr("*", f"explode(sequence({first_week}, {last_week})) AS week", "true AS listed")
-    totals = _weekly_totals(games.where(f"week < {last_week}"), statistics)
-    totals = totals.unionByName(calendar, allowMissingColumns=True)
-    return _form_from_totals(totals, statistics, keep=(*TEAM_WEEK, "listed")).where("listed").drop("listed")
+    """Each team's form going into every week of a range, weeks off included.
+
+    The form after a week with a game holds until the next such week. A team's first row also stands in for
+    the weeks up to it, in which there is no form yet.
+    """
+    after_each_week = _weekly_totals(games, statistics).selectExpr(
+        *TEAM_SEASON,
+        "week AS game_week",
+        f"IF(row_number() OVER ({_BY_WEEK}) = 1, {first_week}, greatest(week + 1L, {first_week})) AS holds_from",
+        f"least(lead(week) OVER ({_BY_WEEK}), {last_week}) AS holds_to",
+        *_means_over(f"({_BY_WEEK} ROWS UNBOUNDED PRECEDING)", statistics),
+    )
+    weeks = after_each_week.where("holds_from <= holds_to")
+    return weeks.selectExpr("*", "explode(sequence(int(holds_from), holds_to)) AS week").selectExpr(
+        *TEAM_WEEK,
+        "IF(week > game_week, prior_games, 0) AS prior_games",
+        *(f"IF(week > game_week, {name}, NULL) AS {name}" for name in statistics),
+    )
 
 
 def form_going_into(games: DataFrame, week: str, statistics: Sequence[str] = STATISTICS) -> DataFrame:
@@ -98,12 +109,9 @@ def _weekly_totals(games: DataFrame, statistics: Sequence[str]) -> DataFrame:
     return aggregate(stack_sides(games, [*LEAGUE_SEASON, "week", "played"], statistics), TEAM_WEEK, totals)
 
 
-def _form_from_totals(totals: DataFrame, statistics: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    def earlier(column: str) -> str:
-        return f"sum({column}) OVER {_EARLIER_WEEKS}"
-
-    return totals.selectExpr(
-        *keep,
-        f"coalesce({earlier('games')}, 0) AS prior_games",
-        *(f"try_divide({earlier(f'{name}_sum')}, {earlier(f'{name}_count')}) AS {name}" for name in statistics),
+def _means_over(window: str, statistics: Sequence[str]) -> list[str]:
+    """``prior_games`` and each statistic's mean over a window of weekly totals."""
+    means = (
+        f"try_divide(sum({name}_sum) OVER {window}, sum({name}_count) OVER {window}) AS {name}" for name in statistics
     )
+    return [f"coalesce(sum(games) OVER {window}, 0) AS prior_games", *means]

@@ -16,7 +16,7 @@ from coverline.operators.relational import lookup, shuffle_tasks
 from coverline.sources.tables import small_table
 
 _NORMAL_95 = 1.96
-_SKETCH_BITS = 15
+_BUCKETS = 2**14
 
 
 def exact_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -38,18 +38,25 @@ def exact_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approximate_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's type, count of values and estimated distinct values. Only fixed-size sketches are shuffled."""
-
-    def describe(name: str, kind: str) -> str:
-        value = _present(name, kind)
-        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"
-        # The estimate of a sketch depends on the order of the rows until the sketch has been through a union.
-        estimate = f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
-        counts = {"present": f"count({value})", "approx_levels": estimate}
-        return struct({"column_name": literal(name), "data_type": literal(kind), **counts})
+    """Each column's type, count of values and estimated number of distinct values, to within about 1%.
 
+    Values are hashed into a fixed number of buckets that keep only their smallest hash, so no task shuffles more
+    than those, whatever the data. The more distinct values, the smaller these minima: the estimate is the rate
+    of a Poisson process with these first arrivals. Neither repeats nor the order of rows can change it.
+    """
     types = dict(df.dtypes)
-    return df.selectExpr(f"inline({array(describe(name, types[name]) for name in columns)})")
+    values = (_present(name, types[name]) for name in columns)
+    hashes = array(f"IF({value} IS NULL, NULL, xxhash64({value}))" for value in values)
+    cells = df.selectExpr(f"posexplode({hashes}) AS (column_no, hash)").na.drop()
+    cells = cells.selectExpr(
+        "column_no", f"pmod(hash, {_BUCKETS}) AS bucket", "shiftrightunsigned(hash, 16) AS arrival"
+    )
+    buckets = aggregate(cells, ["column_no", "bucket"], {"present": "count(*)", "first": "min(arrival)"})
+    waited = f"(sum(first) / {literal(2.0**48)} + {_BUCKETS} - count(*))"
+    estimates = {"present": "sum(present)", "approx_levels": f"bigint(round({_BUCKETS} * count(*) / {waited}))"}
+    typed = [(number, name, types[name]) for number, name in enumerate(columns)]
+    listed = small_table(df.sparkSession, typed, "column_no int, column_name string, data_type string")
+    return listed.join(aggregate(buckets, ["column_no"], estimates), "column_no", "left").drop("column_no").na.fill(0)
 
 
 def group_means(df: DataFrame, by: Sequence[str], target: str) -> DataFrame:

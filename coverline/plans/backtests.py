@@ -57,11 +57,17 @@ def naive_bayes_winners(spark: SparkSession, data_dir: str, *, cutoff: dt.date =
 
 
 def lasso_sweep_backtest(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, cutoff: dt.date = BACKTEST_START
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    cutoff: dt.date = BACKTEST_START,
+    last_week: int | None = None,
 ) -> DataFrame:
     """Fit the point spread at sixteen lasso penalties and bet each fit against the market, one row per penalty.
 
-    Publishes ``sweep`` and reports the penalty with the most hits.
+    Publishes ``sweep`` and reports the penalty with the most hits. Grading only up to a ``last_week`` keeps the
+    weeks after it unseen, for an honest test of that penalty.
     """
     study = load_study(spark, data_dir, EFF8, cutoff)
     parts = moments_by(study.scaled, [*EFF8, "result_line"], "held_out")
@@ -70,7 +76,7 @@ def lasso_sweep_backtest(
     scores = linear.explained_share(test, fits)
 
     models = [linear.LinearModel.of(EFF8, fit) for fit in fits]
-    trials = linear.predict_with_each(study.matchups(FIRST_BACKTEST_WEEK), models)
+    trials = linear.predict_with_each(study.matchups(FIRST_BACKTEST_WEEK, last_week), models)
     records = metrics.sweep_records(picks.graded_lines(trials, "prediction"), len(models))
     best = metrics.most_hits(records)
 

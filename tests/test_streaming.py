@@ -1,7 +1,9 @@
 """The streams end where the batch jobs do, whatever the order of arrival and however often they stop."""
 
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -99,3 +101,26 @@ def test_a_watched_folder_takes_each_export_once(spark, tmp_path):
         (folder / name).write_text(export_text([game]))
         result = jobs.stream_game_folder(spark, str(folder), str(tmp_path / "out"))
     assert [(game["home_score"], game["sightings"]) for game in rows_of(result)] == [(20, 2)]
+
+
+def test_a_following_stream_publishes_while_it_runs(spark, tmp_path):
+    landing, output = tmp_path / "scraped_games.parquet", str(tmp_path / "out")
+    landing.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_games_upsert, spark, str(tmp_path), output, follow=True)
+        try:
+            for batch, record in enumerate([scrape(1, home_score=None), scrape(2, game_id=1, home_score=20)]):
+                pq.write_table(arrow_table("scraped_games", [record]), tmp_path / "draft")
+                (tmp_path / "draft").rename(landing / f"{batch}.parquet")
+                deadline = time.monotonic() + 120
+                while Store(spark, output).notes.get("last_batch") != batch:
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+                assert [game["home_score"] for game in rows_of(Store(spark, output).read("games"))] == [
+                    record["home_score"]
+                ]
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 1
