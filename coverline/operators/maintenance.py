@@ -13,7 +13,7 @@ from coverline.functions import dates
 from coverline.functions.sql import aggregate, derive
 from coverline.operators import games, pages, picks
 from coverline.operators.crawl import FETCH_PRECEDENCE
-from coverline.operators.relational import fits_broadcast, lookup
+from coverline.operators.relational import broadcast_if_small, fits_broadcast, lookup
 from coverline.operators.upsert import Change, in_seasons, replace_rows, seasons_of, upsert
 from coverline.schema import GAME_FIELDS, LEAGUE_SEASON
 from coverline.sources import game_files
@@ -41,22 +41,29 @@ def apply_crawl(store: Store, crawled_games: DataFrame) -> Change:
     return _upsert_games(store, derive(records, {"game_date": "string(game_date)"}))
 
 
-def refresh_league_seasons(store: Store, table: str, change: Change, compute: Callable[[DataFrame], DataFrame]) -> None:
-    """Recompute a table derived from the games, for just the league seasons that a change took games from or to."""
-    stored_games = store.read(GAMES)
-    if not store.has(table):
+def refresh_league_seasons(
+    store: Store, table: str, change: Change, compute: Callable[[DataFrame], DataFrame], other_inputs: str = ""
+) -> None:
+    """Recompute a table derived from the games, for just the league seasons that a change took games from or to.
+
+    The whole table is rebuilt if it has missed an earlier change to the games, or if the fingerprint of the
+    ``other_inputs`` of ``compute`` is no longer the same.
+    """
+    stored_games, note = store.read(GAMES), f"{table}_built_from"
+    if store.notes.get(note) != [change.base, other_inputs]:
         store.write(table, compute(stored_games), split_by="season")
     elif change.seasons:
-        scope = change.places()
+        scope = broadcast_if_small(change.places())
         affected = lookup(in_seasons(stored_games, change.seasons), scope, LEAGUE_SEASON, "left_semi")
         replace_rows(store, table, scope, compute(affected), change.seasons)
+    store.notes[note] = [store.fingerprint(GAMES), other_inputs]
 
 
 def apply_fetches(store: Store, judged: DataFrame) -> None:
-    """Keep each game's newest readable fetch in the games table and quarantine the unreadable ones."""
+    """Keep each game's newest readable fetch in ``page_games`` and quarantine the unreadable ones."""
     store.quarantine("rejected_pages", pages.rejected_fetches(judged), append=True)
     readable = derive(pages.readable_fetches(judged), {"season": dates.season("game_date")})
-    upsert(store, GAMES, readable, ["game_id"], FETCH_PRECEDENCE)
+    upsert(store, "page_games", readable, ["game_id"], FETCH_PRECEDENCE)
 
 
 def apply_export_lines(store: Store, lines: DataFrame) -> None:

@@ -52,6 +52,11 @@ def fits_broadcast(keys: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """The keys, marked for broadcast if they fit; otherwise a join with them shuffles."""
+    return keys.hint("broadcast") if fits_broadcast(keys) else keys
+
+
 def with_summary(df: DataFrame, by: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """Add aggregates of each row's group, or of the whole table, without moving a group into one task."""
     if by:

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from coverline.operators.relational import best_per_key, fits_broadcast, lookup
+from coverline.operators.relational import best_per_key, broadcast_if_small, fits_broadcast, lookup
 from coverline.sources.store import Store
+from coverline.sources.tables import SchemaMismatch
 from coverline.workspace import materialize
 
 
@@ -17,11 +18,12 @@ class Change:
     """What an upsert did, so that derived tables can follow it.
 
     ``written`` has the new rows with two structs: their ``place`` and that of the row they ``displaced``, if any.
-    ``seasons`` lists the seasons of both.
+    ``seasons`` lists the seasons of both, and ``base`` is the fingerprint of the table before the change.
     """
 
     written: DataFrame
     seasons: Sequence[int]
+    base: str
 
     def places(self) -> DataFrame:
         """The distinct places that gained or lost a row."""
@@ -42,28 +44,29 @@ def upsert(
     To find the rivals, only the key, precedence and ``place`` columns of the stored table are read, and for
     a small delivery they are not shuffled.
     """
-    best = best_per_key(rows, key, precedence)
+    best, base = best_per_key(rows, key, precedence), store.fingerprint(table)
     rank, where = (f"struct({', '.join(columns)})" for columns in (precedence, place))
     if not store.has(table):
         store.write(table, best, split_by="season")
         written = store.read(table).selectExpr("*", f"{where} AS place", f"IF(false, {where}, NULL) AS displaced")
-        return Change(written, store.splits(table))
+        return Change(written, store.splits(table), base)
 
     rivals, keys = store.read(table), rows.selectExpr(*key)
+    if set(rivals.columns) != set(rows.columns):
+        raise SchemaMismatch(f"{store.root} holds a table {table} from another kind of source")
     if fits_broadcast(keys):
         rivals = rivals.join(keys.hint("broadcast"), list(key), "left_semi")
     rivals = rivals.selectExpr(*key, f"{rank} AS _rival", f"{where} AS displaced")
     winners = best.join(rivals, list(key), "left").where(f"_rival IS NULL OR {rank} > _rival")
     written = materialize(winners.selectExpr(*rows.columns, f"{where} AS place", "displaced"))
     seasons = seasons_of(_places(written))
-    replace_rows(store, table, written.selectExpr(*key), written.selectExpr(*rows.columns), seasons)
-    return Change(written, seasons)
+    replace_rows(store, table, broadcast_if_small(written.selectExpr(*key)), written.selectExpr(*rows.columns), seasons)
+    return Change(written, seasons, base)
 
 
 def replace_rows(store: Store, table: str, scope: DataFrame, rows: DataFrame, seasons: Sequence[int]) -> None:
     """Delete the stored rows that match a row of ``scope`` and insert ``rows``, all within ``seasons``."""
     if seasons:
-        scope = scope.hint("broadcast") if fits_broadcast(scope) else scope
         kept = lookup(in_seasons(store.read(table), seasons), scope, scope.columns, "left_anti")
         store.write_splits(table, kept.unionByName(rows), "season", seasons)
 

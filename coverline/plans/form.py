@@ -25,8 +25,9 @@ from coverline.plans.inputs import (
     load_study,
 )
 from coverline.schema import EFF8, FEATURES, LEAGUE_SEASON, STATISTICS, TEAM_WEEK, VOL8, statistics_of
+from coverline.sources.folders import Folder
 from coverline.sources.store import Store
-from coverline.sources.tables import read_table
+from coverline.sources.tables import read_table, table_path
 from coverline.workspace import materialize
 
 LAST_WEEK = 21
@@ -96,10 +97,11 @@ def incremental_form_refresh(
     """
     records, overrides = read_table(spark, data_dir, "scraped_games"), load_overrides(spark, data_dir)
     store = Store(spark, output)
+    calendar = Folder(spark, table_path(data_dir, "week_overrides")).fingerprint()
 
     def apply(delivery: DataFrame) -> None:
         change = maintenance.apply_scrapes(store, delivery)
-        maintenance.refresh_league_seasons(store, "form", change, lambda games: _form_table(games, overrides))
+        maintenance.refresh_league_seasons(store, "form", change, lambda games: _form_table(games, overrides), calendar)
         store.commit()
 
     if not store.has("form"):

@@ -32,7 +32,7 @@ def read_feature_folder(spark: SparkSession, folder: str, separator: str = ",")
 
 
 def unpack_feature_files(files: DataFrame, folder: str) -> None:
-    """Restore a table of feature files to a new folder, under names that keep identifier and separator."""
+    """Restore a table of feature files to a folder, under names that keep identifier and separator."""
     write_files(derive(files, {"file_name": "concat('file', file_id, '_sep', hex(field_sep), '.txt')"}), folder)
 
 

@@ -19,13 +19,16 @@ class Folder:
         """The full address, with the scheme of its file system."""
         return self._files.makeQualified(self._at()).toUri().toASCIIString()
 
-    def create(self, until_exit: bool = False) -> None:
-        """Create the folder, which must be new, and optionally have it removed when the application ends."""
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._at())
+
+    def create_until_exit(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._files.mkdirs(self._at())
-        if until_exit:
-            self._files.deleteOnExit(self._at())
+        self.create()
+        self._files.deleteOnExit(self._at())
 
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""

@@ -47,7 +47,7 @@ def read_game_folder(reader: DataFrameReader | DataStreamReader, folder: str, de
 
 
 def unpack_game_files(files: DataFrame, folder: str) -> None:
-    """Restore a table of exports to a new folder, under names that keep league, identifier and time."""
+    """Restore a table of exports to a folder, under names that keep league, identifier and time."""
     exported = f"bigint(CAST(exported_at - {_EPOCH} AS DECIMAL(19, 6)) * 1000000)"
     name = f"concat('league', league_id, '_file', file_id, '_at', {exported}, '.csv')"
     write_files(derive(files, {"file_name": name}), folder)
@@ -56,7 +56,7 @@ def unpack_game_files(files: DataFrame, folder: str) -> None:
 def judge_lines(files: DataFrame) -> DataFrame:
     """Every line of every export with its typed fields and its ``kind``: empty, header, rejected or valid.
 
-    Fields are bound by the names in the file's first line. A rejected line has a ``reject_reason``.
+    Fields are bound by the names in the file's first line. A rejected line has its reason and text in ``reject``.
     """
     headed = derive(files, {"header": delimited.first_line("file_text")})
     headed = derive(headed, {"names": delimited.csv_fields("header")})

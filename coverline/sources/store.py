@@ -10,6 +10,7 @@ folders that are current::
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
@@ -64,6 +65,10 @@ class Store:
         """The values for which a split table has a folder."""
         return sorted(int(folder.rpartition("=")[2]) for folder in self._folders[name])
 
+    def fingerprint(self, name: str) -> str:
+        """A text that changes whenever the table is written to."""
+        return hashlib.sha256(json.dumps(self._folders.get(name)).encode()).hexdigest()
+
     def write(self, name: str, df: DataFrame, split_by: str | None = None) -> None:
         """Replace a table, optionally with one folder for each value of an integer column."""
         self._folders[name] = self._write_parquet(name, df, split_by)

@@ -29,7 +29,7 @@ def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 
 def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``file_text`` byte for byte to its ``file_name`` in a new folder. Names must be unique.
+    """Write each row's ``file_text`` byte for byte to its ``file_name`` in a folder. Names must be unique.
 
     Spark's text writer cannot name a file, so it would need a subfolder for each and move those one by one
     when the job ends. Here every task writes its files itself, and a retried task simply writes them again.

@@ -4,15 +4,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from coverline.schema import TABLES
 from coverline.sources.folders import Folder
 from coverline.sources.store import Store
 from coverline.sources.tables import conform, read_table, small_table, table_path
 
-_LAST_BATCH = "last_batch"
+
+def file_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader that takes up to ``max_files`` per batch, however old they are when they land."""
+    # By default Spark ignores a file that was last modified a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+
+
+def files_per_batch(waiting: int, batches: int) -> int:
+    """How many files a batch takes so that those waiting are done in about ``batches`` batches."""
+    return max(1, math.ceil(waiting / batches))
 
 
 def table_feed(store: Store, data_dir: str, table: str, batches: int, follow: bool = False) -> DataFrame:
@@ -24,47 +36,47 @@ def table_feed(store: Store, data_dir: str, table: str, batches: int, follow: bo
     """
     spark, folder, schema = store.spark, table_path(data_dir, table), TABLES[table]
     if not Folder(spark, folder).is_folder():
-        folder = _deliveries(store, f"{table}_deliveries", read_table(spark, data_dir, table), batches)
+        folder = _deliveries(store, data_dir, table, batches)
     waiting = spark.read.schema(schema).parquet(folder).inputFiles()
     if waiting:
-        conform(spark.read.parquet(waiting[0]), schema)
-    limit = {} if follow else {"maxFilesPerTrigger": files_per_batch(len(waiting), batches)}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder)
-
-
-def files_per_batch(waiting: int, batches: int) -> int:
-    """How many files a batch takes so that those waiting are done in about ``batches`` batches."""
-    return max(1, math.ceil(waiting / batches))
+        conform(spark.read.parquet(unquote(waiting[0])), schema)
+    return file_reader(spark, None if follow else files_per_batch(len(waiting), batches)).schema(schema).parquet(folder)
 
 
-def run_batches(stream: DataFrame, store: Store, apply: Callable[[DataFrame], None], follow: bool = False) -> None:
+def run_batches(name: str, stream: DataFrame, store: Store, apply: Callable[[DataFrame], None], follow: bool) -> None:
     """Apply each batch to the store and commit it, until the stream has caught up or, with ``follow``, for good.
 
     The batch's number is part of its commit. So if Spark repeats a batch after a stop, it is skipped when it
     had been committed and applied afresh when it had not.
     """
+    last_batch = store.notes.setdefault("last_batch", {})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.notes.get(_LAST_BATCH, -1):
+        if batch_id > last_batch.get(name, -1):
             apply(batch)
-            store.notes[_LAST_BATCH] = batch_id
+            last_batch[name] = batch_id
             store.commit()
             store.discard_superseded()
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/_stream")
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/_streams/{name}")
     query = (writer if follow else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if _LAST_BATCH not in store.notes:
+    if name not in last_batch:
         # Nothing has arrived yet. An empty batch creates the tables, so that readers find them.
         apply(small_table(store.spark, [], stream.schema))
         store.commit()
 
 
-def _deliveries(store: Store, name: str, rows: DataFrame, count: int) -> str:
+def _deliveries(store: Store, data_dir: str, table: str, count: int) -> str:
+    name, path = f"{table}_deliveries", table_path(data_dir, table)
+    fingerprint = Folder(store.spark, path).fingerprint()
+    if store.notes.setdefault(name, fingerprint) != fingerprint:
+        raise ValueError(f"{path} has changed since it was streamed; keep a table that grows as a folder of files")
     if not store.has(name):
+        rows = read_table(store.spark, data_dir, table)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / count)).parquet(store.new_location(name))
         store.commit()
     return store.location(name)

@@ -14,8 +14,8 @@ from coverline.schema import GAME_FIELDS
 from coverline.sources import game_files
 from coverline.sources.store import Store
 from coverline.sources.tables import read_table
-from coverline.streaming.feeds import files_per_batch, run_batches, table_feed
-from coverline.workspace import materialize
+from coverline.streaming.feeds import file_reader, files_per_batch, run_batches, table_feed
+from coverline.workspace import materialize, scratch_folder
 
 BATCHES = 3
 
@@ -30,7 +30,7 @@ def stream_games_upsert(
         store.quarantine("rejected_records", games.rejected_records(records), append=True)
         maintenance.apply_scrapes(store, records)
 
-    run_batches(table_feed(store, data_dir, "scraped_games", batches, follow), store, apply, follow)
+    run_batches("scrapes", table_feed(store, data_dir, "scraped_games", batches, follow), store, apply, follow)
     return store.read(GAMES).selectExpr(*games.GAME_COLUMNS)
 
 
@@ -44,22 +44,22 @@ def stream_team_averages(
         change = maintenance.apply_scrapes(store, records)
         maintenance.refresh_league_seasons(store, "team_averages", change, form.season_averages)
 
-    run_batches(table_feed(store, data_dir, "scraped_games", batches, follow), store, apply, follow)
+    run_batches("team_averages", table_feed(store, data_dir, "scraped_games", batches, follow), store, apply, follow)
     return store.read("team_averages")
 
 
 def stream_page_extraction(
     spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES, follow: bool = False
 ) -> DataFrame:
-    """Keep each game's newest readable box score in ``games`` while a crawl runs, and quarantine bad pages."""
+    """Keep each game's newest readable box score in ``page_games`` as a crawl runs, and quarantine bad pages."""
     store = Store(spark, output)
 
     def apply(fetches: DataFrame) -> None:
         maintenance.apply_fetches(store, materialize(pages.judge_fetches(spread(fetches, "page_id"))))
 
     box_scores = table_feed(store, data_dir, "crawled_pages", batches, follow).where("game_id IS NOT NULL")
-    run_batches(box_scores, store, apply, follow)
-    return store.read(GAMES).selectExpr("game_id", "page_id", "league_id", *GAME_FIELDS)
+    run_batches("pages", box_scores, store, apply, follow)
+    return store.read("page_games").selectExpr("game_id", "page_id", "league_id", *GAME_FIELDS)
 
 
 def stream_hit_rates(
@@ -78,7 +78,7 @@ def stream_hit_rates(
             batch.where("record_id IS NOT NULL").selectExpr(*maintenance.RESULT_COLUMNS),
         )
 
-    run_batches(deliveries, store, apply, follow)
+    run_batches("hit_rates", deliveries, store, apply, follow)
     return store.read("pick_tallies").selectExpr(
         "forecaster_id",
         "season",
@@ -108,8 +108,8 @@ def stream_game_folder(
         maintenance.apply_export_lines(store, lines)
         maintenance.count_sightings(store, lines)
 
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files)
-    run_batches(game_files.read_game_folder(reader, folder, default_league), store, apply, follow)
+    exports = game_files.read_game_folder(file_reader(spark, max_files), folder, default_league)
+    run_batches("exports", exports, store, apply, follow)
     counted = store.read(GAMES).join(store.read("sightings"), [*game_files.GAME_KEY, "season"])
     return counted.selectExpr(
         *game_files.GAME_KEY, "played", "home_score", "away_score", "vegasline", "file_id", "line_no", "sightings"
@@ -119,11 +119,7 @@ def stream_game_folder(
 def stream_game_files(
     spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
-    """Restore the archived CSV exports to a folder and take them in with ``stream_game_folder``."""
-    files = read_table(spark, data_dir, "game_files")
-    store = Store(spark, output)
-    if not store.has("exports"):
-        game_files.unpack_game_files(files, store.new_location("exports"))
-        store.commit()
-    max_files = files_per_batch(files.count(), batches)
-    return stream_game_folder(spark, store.location("exports"), store.root, max_files=max_files)
+    """Restore the archived CSV exports to a folder and take in the new ones with ``stream_game_folder``."""
+    files, output = read_table(spark, data_dir, "game_files"), output or scratch_folder(spark)
+    game_files.unpack_game_files(files, f"{output}/exports")
+    return stream_game_folder(spark, f"{output}/exports", output, max_files=files_per_batch(files.count(), batches))

@@ -66,6 +66,12 @@ def test_the_audit_accounts_for_every_line(spark, data_dir):
     assert_same_rows(result, only(expected, result.columns))
 
 
+def test_games_from_exports_are_not_mixed_with_games_from_scrapes(spark, awkward_dir, tmp_path):
+    ingest.clean_games(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(SchemaMismatch, match="another kind of source"):
+        ingest.load_game_files(spark, awkward_dir, str(tmp_path))
+
+
 def test_a_folder_of_plain_exports(spark, tmp_path):
     placeholder = scrape(1, home_poss="00:00", away_poss="00:00")
     (tmp_path / "week 1.csv").write_text(export_text([scrape(1, home_score=20)]))

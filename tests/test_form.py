@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from coverline.plans import form
+from coverline.plans import form, ingest
 from coverline.schema import BOX_SCORE, FEATURES, TEAM_WEEK
 from coverline.sources.store import Store
 from tests.support.tables import assert_same_rows, read_rows, rows_of, scrape, stated, write_tables
@@ -90,3 +90,20 @@ def test_a_refresh_equals_a_full_rebuild_and_can_be_repeated(spark, data_dir, tm
     form.incremental_form_refresh(spark, data_dir, output)
     assert sorted(Store(spark, output).read("form").inputFiles()) == files
     assert any("write=000001" in file for file in files) and any("write=000002" in file for file in files)
+
+
+def test_a_refresh_catches_up_with_changes_that_it_did_not_make(spark, tmp_path):
+    tables = {"scraped_games": [scrape(1, "2015-09-13"), scrape(2, "2015-09-20"), scrape(3, "2016-10-09")]}
+    data_dir, output = write_tables(tmp_path / "data", **tables), str(tmp_path / "out")
+
+    def refreshed():
+        return form.incremental_form_refresh(spark, data_dir, output).drop("prior_games_before")
+
+    refreshed()
+    tables["scraped_games"].append(scrape(4, "2015-09-06"))
+    ingest.clean_games(spark, write_tables(tmp_path / "more games", **tables), output)
+    assert_same_rows(refreshed(), stated(str(tmp_path / "more games"), "team_form"))
+
+    tables["week_overrides"] = [{"override_id": 1, "league_id": 1, "game_date": dt.date(2015, 9, 6), "week_no": 9}]
+    write_tables(data_dir, **tables)
+    assert_same_rows(refreshed(), stated(data_dir, "team_form"))

@@ -3,12 +3,13 @@
 import datetime as dt
 import re
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
 from coverline.models import stored
 from coverline.operators import relational
-from coverline.plans import crawl, forecasts, form, games, ingest, weekly
+from coverline.plans import backtests, crawl, forecasts, form, games, ingest, profile, weekly
 from coverline.schema import TABLES
 from coverline.sources.text_files import numbered_lines
 from coverline.streaming import jobs
@@ -126,3 +127,26 @@ def test_results_do_not_depend_on_ansi_mode_or_time_zone(spark, tmp_path):
     other.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     for job in (form.form_as_known, games.game_differentials):
         assert_same_rows(job(other, data_dir), stated(data_dir, job.__name__))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        profile.normal_probability_fit,
+        partial(backtests.neural_regressor_backtest, units=8),
+        partial(backtests.forest_backtest, size=5),
+    ],
+)
+def test_losing_all_that_the_executors_hold_changes_no_result(spark, awkward_dir, monkeypatch, job):
+    expected, frame_class = rows_of(job(spark, awkward_dir)), type(spark.range(0))
+    collect, context = frame_class.collect, spark.sparkContext._jsc
+    environment = context.sc().env()
+
+    def collect_after_a_loss(df):
+        for cached_id in list(context.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached_id, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return collect(df)
+
+    monkeypatch.setattr(frame_class, "collect", collect_after_a_loss)
+    assert_same_rows([row.asDict() for row in job(spark, awkward_dir).collect()], expected)

@@ -1,5 +1,6 @@
 """The streams end where the batch jobs do, whatever the order of arrival and however often they stop."""
 
+import os
 import random
 import time
 from collections import Counter
@@ -15,7 +16,21 @@ from coverline.sources.store import Store
 from coverline.streaming import jobs
 from tests.support import naive_files, naive_pages
 from tests.support.awkward import export_text
-from tests.support.tables import arrow_table, assert_same_rows, only, read_rows, rows_of, run_sql, scrape, stated
+from tests.support.tables import (
+    arrow_table,
+    assert_same_rows,
+    only,
+    read_rows,
+    rows_of,
+    run_sql,
+    scrape,
+    stated,
+    write_tables,
+)
+
+
+def last_batch(store):
+    return next(iter(store.notes.get("last_batch", {}).values()), None)
 
 
 def team_averages(data_dir):
@@ -55,7 +70,7 @@ STREAMS = {
 @pytest.mark.parametrize("job", STREAMS)
 def test_stream_ends_with_the_batch_result(spark, sample_dir, tmp_path, job):
     result = job(spark, sample_dir, str(tmp_path))
-    assert Store(spark, str(tmp_path)).notes["last_batch"] == 2
+    assert last_batch(Store(spark, str(tmp_path))) == 2
     assert_same_rows(result, only(STREAMS[job](sample_dir), result.columns))
 
 
@@ -65,7 +80,7 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, awkward_
     for committed in (False, True):
 
         def stop_in_second_batch(store, committed=committed):
-            stopping = store.notes.get("last_batch") == 1
+            stopping = last_batch(store) == 1
             if committed or not stopping:
                 commit(store)
             if stopping:
@@ -93,16 +108,25 @@ def test_files_that_land_between_runs_are_picked_up(spark, awkward_dir, tmp_path
     assert_same_rows(result, forecaster_records(awkward_dir))
 
 
-def test_a_watched_folder_takes_each_export_once(spark, tmp_path):
-    folder = tmp_path / "exports"
+def test_a_watched_folder_takes_each_export_once_however_old_it_is(spark, tmp_path):
+    folder, output = tmp_path / "new exports", str(tmp_path / "out")
     folder.mkdir()
-    assert jobs.stream_game_folder(spark, str(folder), str(tmp_path / "out")).isEmpty()
-    for name, game in (("result.csv", scrape(1, home_score=20)), ("late placeholder.csv", scrape(1, home_score=None))):
-        (folder / name).write_text(export_text([game]))
-        result = jobs.stream_game_folder(spark, str(folder), str(tmp_path / "out"))
+    assert jobs.stream_game_folder(spark, str(folder), output).isEmpty()
+    for age_in_days, score in ((0, 20), (400, 17)):
+        file, modified = folder / f"{score}.csv", time.time() - age_in_days * 86_400
+        file.write_text(export_text([scrape(1, home_score=score)]))
+        os.utime(file, (modified, modified))
+        result = jobs.stream_game_folder(spark, str(folder), output)
     assert [(game["home_score"], game["sightings"]) for game in rows_of(result)] == [(20, 2)]
 
 
+def test_a_single_file_that_changes_between_runs_is_refused(spark, tmp_path):
+    data_dir, output = tmp_path / "my data", str(tmp_path / "my output")
+    jobs.stream_games_upsert(spark, write_tables(data_dir, scraped_games=[scrape(1)]), output)
+    with pytest.raises(ValueError, match="folder of files"):
+        jobs.stream_games_upsert(spark, write_tables(data_dir, scraped_games=[scrape(1), scrape(2)]), output)
+
+
 def test_a_following_stream_publishes_while_it_runs(spark, tmp_path):
     landing, output = tmp_path / "scraped_games.parquet", str(tmp_path / "out")
     landing.mkdir()
@@ -113,7 +137,7 @@ def test_a_following_stream_publishes_while_it_runs(spark, tmp_path):
                 pq.write_table(arrow_table("scraped_games", [record]), tmp_path / "draft")
                 (tmp_path / "draft").rename(landing / f"{batch}.parquet")
                 deadline = time.monotonic() + 120
-                while Store(spark, output).notes.get("last_batch") != batch:
+                while last_batch(Store(spark, output)) != batch:
                     assert not running.done() and time.monotonic() < deadline
                     time.sleep(0.2)
                 assert [game["home_score"] for game in rows_of(Store(spark, output).read("games"))] == [
