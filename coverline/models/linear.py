@@ -6,6 +6,7 @@ solvers accept stacked moments and penalties, so a grid of fits costs one pass o
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ RIDGE_GRID = (0.1, 0.3, 0.9, 1.0, 1.3, 1.9, 2.0, 2.3, 2.9)
 
 _MAX_SWEEPS = 50_000
 _TOLERANCE = 1e-10
+_logger = logging.getLogger(__name__)
 
 
 def weighted_sum(values: Iterable[str], weights: Iterable[str], intercept: str) -> str:
@@ -101,6 +103,8 @@ def lasso(moments: Moments, alpha: float | np.ndarray, l1_share: float = 1.0) ->
             weights[..., at] = (pull - np.minimum(np.maximum(pull, -threshold), threshold)) * give[..., at]
         if not (np.abs(weights - before) * np.sqrt(np.abs(variances)) > settled).any():
             break
+    else:
+        _logger.warning("the lasso has not converged after %d sweeps", _MAX_SWEEPS)
     return _with_intercept(moments, weights)
 
 

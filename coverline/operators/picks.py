@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from coverline.functions import betting, numbers
 from coverline.functions.sql import derive, quote
 from coverline.operators.games import with_cover
-from coverline.operators.relational import best_per_key, with_summary
+from coverline.operators.relational import best_per_key, lookup, with_summary
 
 FORECAST_KEY = ("game_id", "forecaster_id")
 FORECAST_PRECEDENCE = ("issued_at", "forecast_id")
@@ -61,4 +61,4 @@ def graded_probabilities(df: DataFrame, home_prob: str) -> DataFrame:
 
 def graded_forecasts(forecasts: DataFrame, games: DataFrame) -> DataFrame:
     """Current forecasts lined up with their games, which need ``home_line``, as graded picks."""
-    return with_graded_pick(with_ladder_line(forecasts).join(games, "game_id"))
+    return with_graded_pick(lookup(with_ladder_line(forecasts), games, ["game_id"]))

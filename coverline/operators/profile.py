@@ -16,6 +16,8 @@ from coverline.operators.relational import lookup, shuffle_tasks
 from coverline.sources.tables import small_table
 
 _NORMAL_95 = 1.96
+
+# Enough for an error of 0.8%, and few enough for the sum of their 48-bit minima to fit in a bigint.
 _BUCKETS = 2**14
 
 

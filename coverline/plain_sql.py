@@ -1,6 +1,7 @@
 """What the jobs return, stated as plain DuckDB SQL over the raw tables. The tests compare each job with its file.
 
-The statements favour the obvious way over the fast one. A file may use another file's name as a table.
+The files lie in a folder ``sql`` beside their jobs and favour the obvious way over the fast one. A file may use
+another file's name as a table.
 """
 
 from __future__ import annotations
@@ -14,10 +15,9 @@ _TABLE_USE = re.compile(r"\b(?:FROM|JOIN|UNPIVOT)\s+(\w+)")
 
 @cache
 def _files() -> dict[str, str]:
-    entries = sorted(resources.files(__name__).iterdir(), key=lambda entry: entry.name)
-    return {
-        entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in entries if entry.name.endswith(".sql")
-    }
+    folders = (resources.files("coverline") / package / "sql" for package in ("plans", "streaming"))
+    files = sorted((file for folder in folders for file in folder.iterdir()), key=lambda file: file.name)
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files if file.name.endswith(".sql")}
 
 
 def names() -> list[str]:

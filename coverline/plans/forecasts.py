@@ -1,4 +1,4 @@
-"""Jobs that turn outside forecasts into picks and judge the forecasters."""
+"""Jobs that turn outside forecasts into picks and score the forecasters."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverline.operators import metrics, picks
 from coverline.operators.games import with_cover, with_market, with_result
+from coverline.operators.relational import lookup
 from coverline.plans.inputs import load_forecasts, load_games
 from coverline.schema import LEAGUE_SEASON
 
@@ -60,4 +61,5 @@ def market_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forecasts_of_played_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_forecasts(spark, data_dir).join(with_result(load_games(spark, data_dir).where("played")), "game_id")
+    results = with_result(load_games(spark, data_dir).where("played"))
+    return lookup(load_forecasts(spark, data_dir), results, ["game_id"])

@@ -11,7 +11,7 @@ from coverline.plans.inputs import FIRST_PICK_WEEK, PICKS_START, load_games, loa
 from coverline.sources import exports, feature_files, game_files, vector_files
 from coverline.sources.store import Store
 from coverline.sources.tables import read_table
-from coverline.workspace import cached, materialize, scratch_folder
+from coverline.workspace import materialize, scratch_folder
 
 
 def clean_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,9 +63,9 @@ def export_games_csv(spark: SparkSession, data_dir: str, output: str | None = No
     """
     store = Store(spark, output)
     layouts = {"header": True, "plain": False}
-    with cached(load_games(spark, data_dir)) as table:
-        for layout, header in layouts.items():
-            exports.write_games(table, store.new_location(f"games_{layout}"), header)
+    table = materialize(load_games(spark, data_dir))
+    for layout, header in layouts.items():
+        exports.write_games(table, store.new_location(f"games_{layout}"), header)
     store.commit()
     headed, plain = (
         exports.read_games(spark, store.location(f"games_{layout}"), header).selectExpr(f"'{layout}' AS layout", "*")

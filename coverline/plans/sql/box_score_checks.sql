@@ -11,6 +11,7 @@ WITH sides AS (
     UNION ALL SELECT *, 'clock', NULL FROM sides WHERE poss_seconds IS NULL
     UNION ALL SELECT *, 'net_passing', passing_gap FROM sides WHERE passing_gap <> 0
     UNION ALL SELECT *, 'total_yards', yards_gap FROM sides WHERE yards_gap <> 0
-    UNION ALL SELECT *, 'rate_range', NULL FROM sides WHERE third_rate NOT BETWEEN 0 AND 1 OR fourth_rate NOT BETWEEN 0 AND 1
+    UNION ALL SELECT *, 'rate_range', NULL FROM sides WHERE third_rate NOT BETWEEN 0
+        AND 1 OR fourth_rate NOT BETWEEN 0 AND 1
 )
 SELECT game_id, side, rule, league_id, team, gap FROM findings

@@ -9,7 +9,8 @@ WITH fields AS (
     )
     FROM scraped_games
 ), counts AS (
-    SELECT {'type': typeof(any_value(COLUMNS(*))), 'levels': count(DISTINCT COLUMNS(*)), 'missing': count(*) - count(COLUMNS(*))}
+    SELECT {'type': typeof(any_value(COLUMNS(*))), 'levels': count(DISTINCT COLUMNS(*)),
+        'missing': count(*) - count(COLUMNS(*))}
     FROM fields
 )
 SELECT

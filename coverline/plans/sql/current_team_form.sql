@@ -1,7 +1,8 @@
 -- Each team's means before the latest week of its league season, from 2016 on.
 WITH asked AS (
     SELECT league_id, season, team, week
-    FROM season_teams JOIN (SELECT league_id, season, max(week) AS week FROM game_weeks GROUP BY ALL) USING (league_id, season)
+    FROM season_teams
+    JOIN (SELECT league_id, season, max(week) AS week FROM game_weeks GROUP BY ALL) USING (league_id, season)
     WHERE season >= 2016
 )
 SELECT

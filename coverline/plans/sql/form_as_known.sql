@@ -3,7 +3,8 @@ WITH known AS (
     SELECT game.game_id AS asked_id, sides.team = game.home_team AS at_home, sides.*
     FROM clean_games AS game
     JOIN scrape_sides AS sides
-        ON sides.league_id = game.league_id AND sides.season = game.season AND sides.team IN (game.home_team, game.away_team)
+        ON sides.league_id = game.league_id AND sides.season = game.season
+            AND sides.team IN (game.home_team, game.away_team)
     JOIN (SELECT DISTINCT record_id, scraped_at FROM valid_scrapes) AS seen ON seen.record_id = sides.record_id
     WHERE sides.played
         AND sides.game_id <> game.game_id

@@ -8,7 +8,8 @@ WITH dated AS (
 )
 SELECT
     game_id, league_id, season, game_date,
-    (1 + len([d FOR d IN generate_series(first_date, game_date, INTERVAL 1 DAY) IF isodow(d) = 2]))::INT AS calendar_week,
+    (1 + len([d FOR d IN generate_series(first_date, game_date, INTERVAL 1 DAY) IF isodow(d) = 2]))::INT
+        AS calendar_week,
     coalesce(week_no, calendar_week) AS week,
     week_no IS NOT NULL AS overridden
 FROM dated LEFT JOIN entries USING (league_id, game_date)

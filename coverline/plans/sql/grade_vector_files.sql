@@ -7,7 +7,8 @@ WITH files AS (
 ), numbers AS (
     SELECT
         *,
-        if(regexp_full_match(line, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'), try_cast(line AS DOUBLE), NULL) AS value
+        if(regexp_full_match(line, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'),
+            try_cast(line AS DOUBLE), NULL) AS value
     FROM (SELECT run_id, vector_name, generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line FROM files)
 )
 SELECT

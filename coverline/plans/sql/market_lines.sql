@@ -18,5 +18,6 @@ SELECT
         WHEN favourite = home_team THEN -abs(quoted_line)
         WHEN favourite = away_team THEN abs(quoted_line)
     END AS home_line,
-    CASE WHEN regexp_full_match(total, '\+?[0-9]+(\.[0-9]+)?') THEN nullif(try_cast(total AS DOUBLE), 0) END AS market_total
+    CASE WHEN regexp_full_match(total, '\+?[0-9]+(\.[0-9]+)?')
+        THEN nullif(try_cast(total AS DOUBLE), 0) END AS market_total
 FROM quotes

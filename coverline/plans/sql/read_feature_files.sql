@@ -13,7 +13,8 @@ WITH files AS (
     SELECT
         *,
         [
-            if(regexp_full_match(field, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'), try_cast(field AS DOUBLE), NULL)
+            if(regexp_full_match(field, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'),
+                try_cast(field AS DOUBLE), NULL)
             FOR field IN string_split(line, field_sep)
         ] AS numbers
     FROM lines

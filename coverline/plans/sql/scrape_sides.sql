@@ -3,7 +3,8 @@ WITH scrapes AS (
     SELECT DISTINCT * FROM valid_scrapes
 ), stacked AS (
     SELECT
-        record_id, game_id, league_id, season, game_date, played, 'home' AS side, home_team AS team, away_team AS opponent,
+        record_id, game_id, league_id, season, game_date, played, 'home' AS side, home_team AS team,
+        away_team AS opponent,
         home_score AS score, home_oyds AS total_yards, home_rush AS rush_yards, hrush_att AS rush_attempts,
         home_pass AS net_pass_yards, home_sack AS sacks, hsack_yds AS sack_yards, home_turn AS turnovers,
         home_pens AS penalties, hpens_yds AS penalty_yards, home_third AS third_rate, home_four AS fourth_rate,
@@ -19,7 +20,8 @@ WITH scrapes AS (
     SELECT
         *,
         CASE WHEN regexp_full_match(trim(passing_line, ' '), '([0-9]{1,9}-){2}(-|neg)?[0-9]{1,9}(-[0-9]{1,9}){2}')
-            THEN [try_cast(replace(part, 'neg', '-') AS INT) FOR part IN string_split(replace(passing_line, '--', '-neg'), '-')]
+            THEN [try_cast(replace(part, 'neg', '-') AS INT)
+                FOR part IN string_split(replace(passing_line, '--', '-neg'), '-')]
         END AS passing,
         CASE WHEN regexp_full_match(trim(clock, ' '), '[0-9]{1,2}:[0-5][0-9]')
             THEN 60 * try_cast(split_part(clock, ':', 1) AS INT) + try_cast(split_part(clock, ':', 2) AS INT)

@@ -19,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="coverline-")
+        root = _new_folder(spark, tempfile.gettempdir())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -27,9 +27,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under the shared root, which is removed again when the application ends."""
-    folder = Folder(spark, f"{shared_root(spark).rstrip('/')}/coverline-{uuid.uuid4().hex}")
-    folder.create_until_exit()
-    return folder.path
+    return _new_folder(spark, shared_root(spark))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -46,3 +44,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = Folder(spark, f"{parent.rstrip('/')}/coverline-{uuid.uuid4().hex}")
+    folder.create_until_exit()
+    return folder.path

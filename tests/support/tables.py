@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from coverline.plans import sql
+from coverline import plain_sql
 from coverline.schema import COUNT_FIELDS, RATE_FIELDS, TABLES
 
 
@@ -63,7 +63,7 @@ def run_sql(data_dir, statement):
 @cache
 def stated(data_dir, name):
     """The rows that the library's plain SQL of this name gives."""
-    return run_sql(data_dir, sql.statement(name))
+    return run_sql(data_dir, plain_sql.statement(name))
 
 
 def rows_of(df):

@@ -186,6 +186,18 @@ def test_logistic_sweep(spark, sample_dir, tmp_path):
     assert sheet.hit.mean() == pytest.approx(max(rates.values()))
 
 
+def test_sweeps_can_be_tuned_on_earlier_weeks(spark, awkward_dir, tmp_path):
+    early = naive.matchups(awkward_dir, AUGUST_2015, 5).query("week <= 6")
+    assert set(backtests.lasso_sweep_backtest(spark, awkward_dir, last_week=6).toPandas().graded) == {
+        early.cover.count()
+    }
+
+    tuned = indexed(tuning.logistic_sweep_picks(spark, awkward_dir, week=8))
+    sheet = indexed(tuning.logistic_sweep_picks(spark, awkward_dir, str(tmp_path), week=11, tuning_week=8))
+    assert_graded(sheet, naive.matchups(awkward_dir, AUGUST_2016, 11).query("week == 11"))
+    assert max(Store(spark, str(tmp_path)).notes["hit_rate_by_cost"].values()) == pytest.approx(tuned.hit.mean())
+
+
 def test_model_search_and_its_saved_winner(spark, sample_dir, tmp_path):
     sheet = indexed(tuning.model_search_picks(spark, sample_dir, str(tmp_path)))
     past, games = Past.before(sample_dir, AUGUST_2016, VOL8), naive.matchups(sample_dir, AUGUST_2016, 4)

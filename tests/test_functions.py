@@ -1,4 +1,4 @@
-"""Hand-worked cases for the single-value expressions."""
+"""Hand-worked cases for the single-value expressions. All texts, the broken ones included, are made up."""
 
 import datetime as dt
 import math

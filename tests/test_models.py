@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from coverline.models import classifiers, curves, grouped, linear, network, passes, search
+from coverline.models import classifiers, curves, grouped, linear, network, passes, search, trees
 from coverline.models.moments import moments_of
 from coverline.models.scaling import Scaler
 from coverline.models.stages import apply_stages, load_model, save_model
@@ -131,6 +131,17 @@ def test_a_tree_wins_the_search_on_a_step_and_can_be_stored(examples, tmp_path):
     )
 
 
+def test_a_divided_forest_has_all_its_trees_and_can_be_stored(examples, tmp_path, monkeypatch):
+    monkeypatch.setattr(trees, "_MAX_GROVES", 3)
+    forest = trees.fit_divided_forest(examples, INPUTS, "step", "game_id", trees=20)
+    assert [grove.getNumTrees for grove in forest.stages[1:-1]] == [7, 7, 6]
+    assert metrics.measure(forest.transform(examples), metrics.r_squared("step", "prediction")) > 0.9
+    assert dict(trees.ranked_importances(forest, INPUTS)) == pytest.approx({"a": 1, "b": 0}, abs=0.15)
+    save_model([forest], str(tmp_path / "model"))
+    reloaded = load_model(str(tmp_path / "model"))
+    assert_same_rows(*(model.transform(examples).select("game_id", "prediction") for model in (reloaded, forest)))
+
+
 def test_a_learning_curve_takes_any_spark_ml_estimator(examples):
     pipeline = Pipeline(
         stages=[VectorAssembler(inputCols=INPUTS, outputCol="features"), LinearRegression(labelCol="line")]

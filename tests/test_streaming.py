@@ -10,41 +10,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from coverline.plans import sql
-from coverline.schema import STATISTICS
 from coverline.sources.store import Store
 from coverline.streaming import jobs
 from tests.support import naive_files, naive_pages
 from tests.support.awkward import export_text
-from tests.support.tables import (
-    arrow_table,
-    assert_same_rows,
-    only,
-    read_rows,
-    rows_of,
-    run_sql,
-    scrape,
-    stated,
-    write_tables,
-)
+from tests.support.tables import arrow_table, assert_same_rows, only, read_rows, rows_of, scrape, stated, write_tables
 
 
 def last_batch(store):
     return next(iter(store.notes.get("last_batch", {}).values()), None)
 
 
-def team_averages(data_dir):
-    means = ", ".join(f"avg({name}) AS {name}" for name in STATISTICS)
-    columns = f"league_id, season, team, count(*) AS games, max(game_date) AS last_game_date, {means}"
-    return run_sql(data_dir, f"SELECT {columns} FROM ({sql.statement('game_sides')}) WHERE played GROUP BY ALL")
-
-
-def forecaster_records(data_dir):
-    columns = """forecaster_id, season, count(pick) AS picks, count(hit) AS graded, picks - graded AS pending,
-        count(*) FILTER (hit = 1) AS hits, avg(hit) AS hit_rate"""
-    return run_sql(data_dir, f"SELECT {columns} FROM ({sql.statement('pick_sheet')}) GROUP BY 1, 2")
-
-
 def newest_pages(data_dir):
     readable = sorted(filter(naive_pages.readable, read_rows(data_dir, "crawled_pages")), key=naive_pages.recency)
     return list({fetch["game_id"]: naive_pages.game(fetch) for fetch in readable}.values())
@@ -59,19 +35,18 @@ def sighted_games(data_dir):
 
 
 STREAMS = {
-    jobs.stream_games_upsert: lambda data_dir: stated(data_dir, "clean_games"),
-    jobs.stream_team_averages: team_averages,
-    jobs.stream_hit_rates: forecaster_records,
+    jobs.stream_games_upsert: lambda data_dir: stated(data_dir, "stream_games_upsert"),
+    jobs.stream_team_averages: lambda data_dir: stated(data_dir, "stream_team_averages"),
+    jobs.stream_hit_rates: lambda data_dir: stated(data_dir, "stream_hit_rates"),
     jobs.stream_page_extraction: newest_pages,
     jobs.stream_game_files: sighted_games,
 }
 
 
-@pytest.mark.parametrize("job", STREAMS)
-def test_stream_ends_with_the_batch_result(spark, sample_dir, tmp_path, job):
-    result = job(spark, sample_dir, str(tmp_path))
+def test_page_stream_ends_with_the_newest_readable_pages(spark, sample_dir, tmp_path):
+    result = jobs.stream_page_extraction(spark, sample_dir, str(tmp_path))
     assert last_batch(Store(spark, str(tmp_path))) == 2
-    assert_same_rows(result, only(STREAMS[job](sample_dir), result.columns))
+    assert_same_rows(result, only(newest_pages(sample_dir), result.columns))
 
 
 @pytest.mark.parametrize("job", STREAMS)
@@ -105,7 +80,7 @@ def test_files_that_land_between_runs_are_picked_up(spark, awkward_dir, tmp_path
             chosen = random.Random(delivery).sample(table, int(share * len(table)))
             pq.write_table(arrow_table(name, chosen), tmp_path / f"{name}.parquet" / f"{delivery}.parquet")
         result = jobs.stream_hit_rates(spark, str(tmp_path), str(tmp_path / "out"))
-    assert_same_rows(result, forecaster_records(awkward_dir))
+    assert_same_rows(result, stated(awkward_dir, "stream_hit_rates"))
 
 
 def test_a_watched_folder_takes_each_export_once_however_old_it_is(spark, tmp_path):
