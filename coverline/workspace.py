@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverline.sources.folders import Folder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -36,6 +38,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder, for large results that are read in parts.
+
+    Unlike a checkpoint, the table is compressed, and its readers skip the columns and the ``split_by`` values that
+    they do not need. The shuffle files that led to it are released as soon as it is written.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark)}/table"
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path, partitionBy=list(split_by))
+    finally:
+        if before != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for a series of passes. Lost blocks are recomputed from its lineage."""
