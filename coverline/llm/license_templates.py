@@ -74,6 +74,7 @@ def _creative_commons() -> Iterator[Template]:
 
 _WORDINGS = (
     Template("MIT", "permissive", "MIT License", "under the MIT License"),
+    Template("MIT", "permissive", "MIT License", "under the terms of the MIT License"),
     Template("MIT", "permissive", "permission granted", _MIT),
     Template("ISC", "permissive", "permission fee", _ISC),
     Template("BSD-2-Clause", "permissive", "redistribution", _BSD),

@@ -25,12 +25,12 @@ from coverline.functions.sql import array, each, let, literal
 from coverline.llm.license_templates import CATEGORIES, TEMPLATES, Template
 from coverline.llm.tables import packed, per_batch, readable, unpacked
 
-_WORD = re.compile(r"[^\W_]+")
+_WORD = re.compile(r"[^\W\d_]+|\d+")
 _NOTICES = "array<struct<license: string, category: string, start: int, end: int, coverage: double>>"
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8, stretch: float = 1.5
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8, stretch: float = 1.3
 ) -> DataFrame:
     """Add the ``notices`` in each whole ``text``, in order, and ``license_category``, the strictest among them.
 
@@ -107,7 +107,7 @@ def _notices(text: str, prepared: Sequence[tuple], min_coverage: float, stretch:
     present, found = set(words), []
     for number, (template, wording, keys) in enumerate(prepared):
         if present.issuperset(keys):
-            needed, width = math.ceil(min_coverage * len(wording) - 1e-9), math.ceil(stretch * len(wording)) + 1
+            needed, width = math.ceil(min_coverage * len(wording) - 1e-9), int(stretch * len(wording))
             for start in _promising_starts(words, wording, needed, width):
                 pairs = patience_align(wording, words[start : start + width])
                 if len(pairs) >= needed and {wording[at] for at, _ in pairs}.issuperset(keys):

@@ -109,7 +109,9 @@ class _LineReader(HTMLParser):
     def read(self, html: str) -> list[_Line]:
         # The parser gives up at a marked section that it does not know; browsers read one as a comment.
         self.feed(html.replace("<![", "<!_["))
-        self.close()
+        # What the parser still holds is either text or a tag or comment that the page ends in the middle of.
+        if not self.rawdata.startswith("<"):
+            self.close()
         self._end_line()
         return self.lines
 
