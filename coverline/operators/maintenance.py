@@ -11,19 +11,22 @@ from pyspark.sql import DataFrame
 
 from coverline.functions import dates
 from coverline.functions.sql import aggregate, derive
-from coverline.operators import games, pages, picks
+from coverline.operators import form, games, pages, picks
 from coverline.operators.crawl import FETCH_PRECEDENCE
-from coverline.operators.relational import broadcast_if_small, fits_broadcast, lookup
-from coverline.operators.upsert import Change, in_seasons, replace_rows, seasons_of, upsert
-from coverline.schema import GAME_FIELDS, LEAGUE_SEASON
+from coverline.operators.relational import best_per_key
+from coverline.operators.upsert import Change, in_seasons, matching, replace_rows, upsert
+from coverline.schema import GAME_FIELDS, LEAGUE_SEASON, TEAM_SEASON
 from coverline.sources import game_files
 from coverline.sources.store import Store
+from coverline.sources.tables import SchemaMismatch, read_table, table_fingerprint
+from coverline.workspace import materialize
 
 GAMES = "games"
 RESULT_COLUMNS = ("game_id", "season", *games.RECORD_PRECEDENCE, *picks.GRADING_COLUMNS)
 
 # A game read from a crawled page wins over a scrape of the same moment.
 _GAME_PRECEDENCE = ("played", "scraped_at", "crawled", "record_id")
+_ABSORBED = "absorbed_scrapes"
 _TALLY_KEY = ("forecaster_id", "season")
 _TALLIES = {"forecasts": "count(*)", "picks": "count(pick)", "graded": "count(hit)", "hits": "count_if(hit = 1)"}
 
@@ -33,6 +36,23 @@ def apply_scrapes(store: Store, records: DataFrame) -> Change:
     return _upsert_games(store, derive(records, {"crawled": "false"}))
 
 
+def absorb_scrapes(store: Store, data_dir: str) -> None:
+    """Upsert all raw scrapes of a data folder, and note which state of them the games table now reflects."""
+    store.notes[_ABSORBED] = table_fingerprint(store.spark, data_dir, "scraped_games")
+    apply_scrapes(store, read_table(store.spark, data_dir, "scraped_games"))
+
+
+def games_with_scrapes(store: Store, data_dir: str) -> DataFrame:
+    """The games table as :func:`absorb_scrapes` would leave it, without writing anything."""
+    published = store.read(GAMES)
+    if store.notes.get(_ABSORBED) == table_fingerprint(store.spark, data_dir, "scraped_games"):
+        return published
+    scraped = _game_rows(derive(read_table(store.spark, data_dir, "scraped_games"), {"crawled": "false"}))
+    if set(published.columns) != set(scraped.columns):
+        raise SchemaMismatch(f"{data_dir} holds both scrapes and games from another kind of source")
+    return best_per_key(published.unionByName(scraped), ["game_id"], _GAME_PRECEDENCE)
+
+
 def apply_crawl(store: Store, crawled_games: DataFrame) -> Change:
     """Upsert games read from pages into the games table, each timed by its fetch."""
     records = crawled_games.selectExpr(
@@ -49,14 +69,13 @@ def refresh_league_seasons(
     The whole table is rebuilt if it has missed an earlier change to the games, or if the fingerprint of the
     ``other_inputs`` of ``compute`` is no longer the same.
     """
-    stored_games, note = store.read(GAMES), f"{table}_built_from"
-    if store.notes.get(note) != [change.base, other_inputs]:
-        store.write(table, compute(stored_games), split_by="season")
-    elif change.seasons:
-        scope = broadcast_if_small(change.places())
-        affected = lookup(in_seasons(stored_games, change.seasons), scope, LEAGUE_SEASON, "left_semi")
-        replace_rows(store, table, scope, compute(affected), change.seasons)
-    store.notes[note] = [store.fingerprint(GAMES), other_inputs]
+    _refresh(store, table, change, change.places().select(*LEAGUE_SEASON).distinct(), compute, other_inputs)
+
+
+def refresh_team_averages(store: Store, change: Change) -> None:
+    """Recompute ``team_averages`` for just the teams that a change took games from or gave games to."""
+    teams = change.places().selectExpr(*LEAGUE_SEASON, "explode(array(home_team, away_team)) AS team")
+    _refresh(store, "team_averages", change, teams.select(*TEAM_SEASON).distinct(), form.season_averages, "")
 
 
 def apply_fetches(store: Store, judged: DataFrame) -> None:
@@ -74,12 +93,17 @@ def apply_export_lines(store: Store, lines: DataFrame) -> None:
 
 def count_sightings(store: Store, lines: DataFrame) -> None:
     """Add the valid lines to each game's count in the table ``sightings``. Every line must be delivered once."""
-    key = [*game_files.GAME_KEY, "season"]
-    seen = game_files.valid_lines(lines).selectExpr(*key, "1L AS sightings")
-    seasons = seasons_of(seen)
+    key = game_files.GAME_KEY
+    seen = game_files.valid_lines(lines).selectExpr(*key, "season", "1L AS sightings")
+
+    def counted(sightings: DataFrame) -> DataFrame:
+        return aggregate(sightings, [*key, "season"], {"sightings": "sum(sightings)"})
+
     if store.has("sightings"):
-        seen = seen.unionByName(in_seasons(store.read("sightings"), seasons))
-    store.write_splits("sightings", aggregate(seen, key, {"sightings": "sum(sightings)"}), "season", seasons)
+        earlier = store.read("sightings", matching(seen.select(*key)))
+        replace_rows(store, "sightings", counted(seen.unionByName(earlier)), key)
+    else:
+        store.write("sightings", counted(seen), split_by="season", key=key)
 
 
 def results_of(records: DataFrame) -> DataFrame:
@@ -90,27 +114,43 @@ def results_of(records: DataFrame) -> DataFrame:
 def apply_forecasts_and_results(store: Store, forecasts: DataFrame, results: DataFrame) -> None:
     """Bring the table ``pick_tallies``, by forecaster and season, up to date with new forecasts and results.
 
-    Forecasts are stored whether or not their game is known yet. For the games that either delivery changes,
+    Forecasts are stored whether or not their game is known yet. For the games that either delivery names,
     the old grades are taken out of the tallies and the new ones put in.
     """
-    before = (store.read("forecasts"), store.read("results")) if store.has("pick_tallies") else None
-    issued = derive(picks.with_finite_values(forecasts), {"season": dates.season("issued_at")})
-    new_forecasts = upsert(store, "forecasts", issued, picks.FORECAST_KEY, picks.FORECAST_PRECEDENCE).written
-    new_results = upsert(store, "results", results, ["game_id"], games.RECORD_PRECEDENCE).written
-    after = store.read("forecasts"), store.read("results")
-    if before is None:
-        store.write("pick_tallies", _tallies(*after, sign=1))
+
+    def store_both() -> None:
+        issued = derive(picks.with_finite_values(forecasts), {"season": dates.season("issued_at")})
+        upsert(store, "forecasts", issued, picks.FORECAST_KEY, picks.FORECAST_PRECEDENCE)
+        upsert(store, "results", results, ["game_id"], games.RECORD_PRECEDENCE)
+
+    if not store.has("pick_tallies"):
+        store_both()
+        store.write("pick_tallies", _tallies(store.read("forecasts"), store.read("results"), sign=1))
         return
 
-    changed = new_forecasts.select("game_id").union(new_results.select("game_id"))
-    changed = changed.hint("broadcast") if fits_broadcast(changed) else changed.distinct()
-    withdrawn = _tallies(*(table.join(changed, "game_id", "left_semi") for table in before), sign=-1)
-    added = _tallies(*(table.join(changed, "game_id", "left_semi") for table in after), sign=1)
+    named = matching(forecasts.select("game_id").union(results.select("game_id")))
+    withdrawn = _tallies(store.read("forecasts", named), store.read("results", named), sign=-1)
+    store_both()
+    added = _tallies(store.read("forecasts", named), store.read("results", named), sign=1)
     parts = store.read("pick_tallies").unionByName(withdrawn).unionByName(added)
     total = aggregate(parts, _TALLY_KEY, {name: f"sum({name})" for name in _TALLIES})
     store.write("pick_tallies", total.where("forecasts > 0"))
 
 
+def _refresh(
+    store: Store, table: str, change: Change, scope: DataFrame, compute: Callable, other_inputs: str
+) -> None:
+    """Replace the derived rows that match a row of ``scope``, or all of them if the table is not up to date."""
+    note = f"{table}_built_from"
+    if store.notes.get(note) != [change.base, other_inputs]:
+        store.write(table, compute(store.read(GAMES)), split_by="season")
+    elif change.seasons:
+        scope = materialize(scope)
+        affected = matching(scope.select(*LEAGUE_SEASON))(in_seasons(store.read(GAMES), change.seasons))
+        replace_rows(store, table, compute(affected).join(scope, scope.columns, "left_semi"), scope.columns, scope)
+    store.notes[note] = [store.fingerprint(GAMES), other_inputs]
+
+
 def _tallies(forecasts: DataFrame, results: DataFrame, sign: int) -> DataFrame:
     # Stored forecasts are split by the season in which they were issued; picks count for the game's season.
     sheet = picks.graded_forecasts(forecasts.drop("season"), results)
@@ -118,5 +158,9 @@ def _tallies(forecasts: DataFrame, results: DataFrame, sign: int) -> DataFrame:
 
 
 def _upsert_games(store: Store, records: DataFrame) -> Change:
-    rows = games.valid_records(records).selectExpr(*games.GAME_COLUMNS, "scraped_at", "crawled")
-    return upsert(store, GAMES, rows, ["game_id"], _GAME_PRECEDENCE, place=LEAGUE_SEASON)
+    place = (*LEAGUE_SEASON, "home_team", "away_team")
+    return upsert(store, GAMES, _game_rows(records), ["game_id"], _GAME_PRECEDENCE, place)
+
+
+def _game_rows(records: DataFrame) -> DataFrame:
+    return games.valid_records(records).selectExpr(*games.GAME_COLUMNS, "scraped_at", "crawled")

@@ -1,17 +1,28 @@
-"""Keeping stored tables current. They are split by season, and only the seasons that change are rewritten."""
+"""Keeping stored tables current at a cost that follows the size of the delivery, not that of the table.
+
+A table is split by season and clustered by its key, so looking up a delivery's keys skips most of it. Changes are
+written as patches. Those are merged now and then, and folded into the table only once they are half its size, so a row
+is rewritten a logarithmic number of times.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from coverline.operators.relational import best_per_key, broadcast_if_small, fits_broadcast, lookup
+from coverline.operators.relational import best_per_key, broadcast_if_small
 from coverline.sources.store import Store
 from coverline.sources.tables import SchemaMismatch
 from coverline.workspace import materialize
 
+MAX_PATCHES = 8
+
+# Up to this many values of a key are handed to the Parquet reader one by one, and more as a range.
+_LISTED_VALUES = 100
+
 
 @dataclass(frozen=True)
 class Change:
@@ -26,8 +37,8 @@ class Change:
     base: str
 
     def places(self) -> DataFrame:
-        """The distinct places that gained or lost a row."""
-        return _places(self.written).distinct()
+        """The places that gained or lost a row, with repeats."""
+        return _places(self.written)
 
 
 def upsert(
@@ -47,28 +58,49 @@ def upsert(
     best, base = best_per_key(rows, key, precedence), store.fingerprint(table)
     rank, where = (f"struct({', '.join(columns)})" for columns in (precedence, place))
     if not store.has(table):
-        store.write(table, best, split_by="season")
+        store.write(table, best, split_by="season", key=key)
         written = store.read(table).selectExpr("*", f"{where} AS place", f"IF(false, {where}, NULL) AS displaced")
         return Change(written, store.splits(table), base)
 
-    rivals, keys = store.read(table), rows.selectExpr(*key)
+    rivals = store.read(table, matching(rows.selectExpr(*key)))
     if set(rivals.columns) != set(rows.columns):
         raise SchemaMismatch(f"{store.root} holds a table {table} from another kind of source")
-    if fits_broadcast(keys):
-        rivals = rivals.join(keys.hint("broadcast"), list(key), "left_semi")
     rivals = rivals.selectExpr(*key, f"{rank} AS _rival", f"{where} AS displaced")
     winners = best.join(rivals, list(key), "left").where(f"_rival IS NULL OR {rank} > _rival")
     written = materialize(winners.selectExpr(*rows.columns, f"{where} AS place", "displaced"))
     seasons = seasons_of(_places(written))
-    replace_rows(store, table, broadcast_if_small(written.selectExpr(*key)), written.selectExpr(*rows.columns), seasons)
+    if seasons:
+        replace_rows(store, table, written.selectExpr(*rows.columns), key)
     return Change(written, seasons, base)
 
 
-def replace_rows(store: Store, table: str, scope: DataFrame, rows: DataFrame, seasons: Sequence[int]) -> None:
-    """Delete the stored rows that match a row of ``scope`` and insert ``rows``, all within ``seasons``."""
-    if seasons:
-        kept = lookup(in_seasons(store.read(table), seasons), scope, scope.columns, "left_anti")
-        store.write_splits(table, kept.unionByName(rows), "season", seasons)
+def replace_rows(
+    store: Store, table: str, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None
+) -> None:
+    """Put ``rows`` in the place of the stored rows with their keys, and remove the rows of other ``deleted`` keys."""
+    store.patch(table, rows, key, deleted)
+    sizes = store.patch_sizes(table)
+    if len(sizes) < MAX_PATCHES:
+        return
+    if 2 * sum(sizes) >= store.size(table):
+        store.write(table, store.read(table), split_by="season", key=key)
+        return
+    count = 2
+    while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+        count += 1
+    store.merge_patches(table, count)
+
+
+def matching(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that narrows a stored table to the rows with these keys. The first key column reaches the file scan."""
+    leading = F.col(keys.columns[0])
+    listed = [value for (value,) in keys.select(leading).distinct().orderBy(leading).take(_LISTED_VALUES + 1)]
+    if len(listed) <= _LISTED_VALUES:
+        nearby = leading.isin(listed)
+    else:
+        nearby = leading.between(listed[0], keys.select(F.max(leading)).first()[0])
+    wanted = broadcast_if_small(keys)
+    return lambda table: table.where(nearby).join(wanted, keys.columns, "left_semi")
 
 
 def in_seasons(df: DataFrame, seasons: Sequence[int]) -> DataFrame:

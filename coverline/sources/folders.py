@@ -44,6 +44,10 @@ class Folder:
         """Whether the path is an existing folder, and not a single file."""
         return self.exists() and self._files.getFileStatus(self._at()).isDirectory()
 
+    def size(self, subfolder: str) -> int:
+        """The bytes in the files under a subfolder."""
+        return self._files.getContentSummary(self._at(subfolder)).getLength()
+
     def fingerprint(self) -> str:
         """A text that changes when files under the path are added, removed or rewritten."""
         if not self.exists():

@@ -5,7 +5,8 @@ So nothing is overwritten here. Every write goes to a new folder, and a small co
 folders that are current::
 
     output/games/write=000002-9f3c51d0/season=2016/part-....parquet
-    output/_commits/000002.json
+    output/games/write=000003-07b2e6c4/part-....parquet                 (a patch)
+    output/_commits/000003.json
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from coverline.sources import patches
 from coverline.sources.folders import Folder
 from coverline.sources.tables import small_table
 from coverline.workspace import scratch_folder
@@ -41,6 +43,7 @@ class Store:
         self.notes: dict[str, Any] = state.get("notes", {})
         self._folders: dict[str, list[str]] = state.get("folders", {})
         self._schemas: dict[str, dict] = state.get("schemas", {})
+        self._patches: dict[str, dict] = state.get("patches", {})
         self._last_listed: dict[str, int] = {}
 
     @property
@@ -52,37 +55,66 @@ class Store:
         """Whether a table or export of this name has been written."""
         return name in self._folders
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table. A filter on the column that splits it prunes whole folders."""
+    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows of a table. A filter on the column that splits it prunes whole folders.
+
+        ``narrow`` selects rows by their key before any patches are applied to them.
+        """
         schema = StructType.fromJson(self._schemas[name])
-        paths = [f"{self.root}/{folder}" for folder in self._folders[name]]
-        if not paths:
-            return small_table(self.spark, [], schema)
-        table = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*paths)
-        return table.selectExpr(*schema.names)
+        table = narrow(self._read_parquet(name, self._folders[name], schema))
+        if name not in self._patches:
+            return table
+        changes = self._read_parquet(name, self._patches[name]["folders"], patches.patch_schema(schema))
+        return patches.patched(table, narrow(changes), self._patches[name]["key"])
 
     def splits(self, name: str) -> list[int]:
         """The values for which a split table has a folder."""
         return sorted(int(folder.rpartition("=")[2]) for folder in self._folders[name])
 
+    def size(self, name: str) -> int:
+        """The bytes of a table, without its patches."""
+        return sum(map(self._root.size, self._folders[name]))
+
+    def patch_sizes(self, name: str) -> list[int]:
+        """The bytes of each patch of a table, oldest first."""
+        return [self._root.size(folder) for folder in self._patches.get(name, {}).get("folders", [])]
+
     def fingerprint(self, name: str) -> str:
         """A text that changes whenever the table is written to."""
-        return hashlib.sha256(json.dumps(self._folders.get(name)).encode()).hexdigest()
-
-    def write(self, name: str, df: DataFrame, split_by: str | None = None) -> None:
-        """Replace a table, optionally with one folder for each value of an integer column."""
-        self._folders[name] = self._write_parquet(name, df, split_by)
+        return hashlib.sha256(json.dumps([self._folders.get(name), self._patches.get(name)]).encode()).hexdigest()
 
-    def write_splits(self, name: str, df: DataFrame, split_by: str, values: Collection[int]) -> None:
-        """Replace only the folders of these values with ``df``; the rest of the table is not touched."""
-        replaced = tuple(f"/{split_by}={value}" for value in values)
-        kept = [folder for folder in self._folders.get(name, []) if not folder.endswith(replaced)]
-        self._folders[name] = kept + self._write_parquet(name, df, split_by)
+    def write(self, name: str, df: DataFrame, split_by: str | None = None, key: Sequence[str] = ()) -> None:
+        """Replace a table, optionally with a folder per value of an integer column and files per range of a key."""
+        if key:
+            df = df.repartitionByRange(split_by, *key).sortWithinPartitions(split_by, *key)
+        elif split_by:
+            # Rebalancing gives files of even size: small splits share a task and large ones get many.
+            df = df.hint("rebalance", split_by)
+        self._folders[name], self._schemas[name] = self._write_parquet(name, df, split_by), df.schema.jsonValue()
+        self._patches.pop(name, None)
+
+    def patch(self, name: str, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None) -> None:
+        """Replace the rows of some keys, and remove those of the ``deleted`` keys, without touching the others."""
+        state = self._patches.get(name, {"key": list(key), "made": 0, "folders": []})
+        written = self._write_parquet(name, patches.as_patch(rows, deleted, state["made"]).sortWithinPartitions(*key))
+        self._patches[name] = state | {"made": state["made"] + 1, "folders": state["folders"] + written}
+
+    def merge_patches(self, name: str, count: int) -> None:
+        """Rewrite the last patches of a table as one."""
+        folders, schema = self._patches[name]["folders"], StructType.fromJson(self._schemas[name])
+        changes = self._read_parquet(name, folders[-count:], patches.patch_schema(schema))
+        folders[-count:] = self._write_parquet(name, patches.newest(changes, self._patches[name]["key"]))
 
     def quarantine(self, name: str, rejects: DataFrame, append: bool = False) -> None:
         """Replace or extend a table of rejected rows. They are few and scattered, so they are packed together."""
         earlier = self._folders.get(name, []) if append else []
-        self._folders[name] = earlier + self._write_parquet(name, rejects.hint("rebalance"), None)
+        self._folders[name] = earlier + self._write_parquet(name, rejects.hint("rebalance"))
+        self._schemas[name] = rejects.schema.jsonValue()
+
+    def quarantine_new(self, name: str, rejects: DataFrame, key: Sequence[str]) -> None:
+        """Extend a table of rejected rows by those whose key it does not hold yet."""
+        unseen = rejects.join(self.read(name), list(key), "left_anti") if self.has(name) else rejects
+        self.quarantine(name, unseen.select(*rejects.columns), append=True)
 
     def new_location(self, name: str) -> str:
         """An unused path for an export or a model, which replaces the earlier one of this name."""
@@ -102,10 +134,10 @@ class Store:
 
     def commit(self) -> None:
         """Publish all writes and notes since the last commit in one step."""
-        state = {"notes": self.notes, "folders": self._folders, "schemas": self._schemas}
+        state = {"notes": self.notes, "folders": self._folders, "schemas": self._schemas, "patches": self._patches}
         self._root.publish_text(_commit_file(self.version + 1), json.dumps(state, indent=1))
         self.version += 1
-        listed = {folder for folders in self._folders.values() for folder in folders}
+        listed = set().union(*self._folders.values(), *(table["folders"] for table in self._patches.values()))
         self._last_listed.update(dict.fromkeys(listed & self._last_listed.keys(), self.version))
 
     def discard_superseded(self, grace_commits: int = 10) -> None:
@@ -115,16 +147,20 @@ class Store:
                 self._root.remove(folder)
                 del self._last_listed[folder]
 
-    def _write_parquet(self, name: str, df: DataFrame, split_by: str | None) -> list[str]:
+    def _read_parquet(self, name: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).selectExpr(*schema.names)
+
+    def _write_parquet(self, name: str, df: DataFrame, split_by: str | None = None) -> list[str]:
         folder = self._new_folder(name)
         if split_by is None:
             df.write.parquet(f"{self.root}/{folder}")
             written = [folder]
         else:
-            # Rebalancing gives files of even size: small splits share a task and large ones get many.
-            df.hint("rebalance", split_by).write.partitionBy(split_by).parquet(f"{self.root}/{folder}")
+            df.write.partitionBy(split_by).parquet(f"{self.root}/{folder}")
             written = [f"{folder}/{split}" for split in self._root.names(folder) if split.startswith(f"{split_by}=")]
-        self._schemas[name] = df.schema.jsonValue()
         self._last_listed.update(dict.fromkeys(written, self.version + 1))
         return written
 

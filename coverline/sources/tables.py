@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType, TimestampNTZType, TimestampType
 
 from coverline.schema import TABLES
+from coverline.sources.folders import Folder
 
 _TYPE_FAMILIES = (IntegralType, FractionalType, (TimestampType, TimestampNTZType))
 
@@ -23,6 +24,16 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether a data folder holds a table."""
+    return Folder(spark, table_path(data_dir, table)).exists()
+
+
+def table_fingerprint(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A text that changes when a table's files do."""
+    return Folder(spark, table_path(data_dir, table)).fingerprint()
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the declared tables of a data folder."""
     return conform(spark.read.parquet(table_path(data_dir, table)), TABLES[table])

@@ -14,25 +14,26 @@ from coverline.sources.folders import Folder
 from coverline.sources.store import Store
 from coverline.sources.tables import conform, read_table, small_table, table_path
 
+MAX_FILES = 256
 
-def file_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+
+def file_reader(spark: SparkSession, max_files: int) -> DataStreamReader:
     """A reader that takes up to ``max_files`` per batch, however old they are when they land."""
     # By default Spark ignores a file that was last modified a week before the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+    return spark.readStream.option("maxFileAge", "36500d").option("maxFilesPerTrigger", max_files)
 
 
-def files_per_batch(waiting: int, batches: int) -> int:
-    """How many files a batch takes so that those waiting are done in about ``batches`` batches."""
-    return max(1, math.ceil(waiting / batches))
+def files_per_batch(waiting: int, batches: int, max_files: int) -> int:
+    """How many files a batch takes: at most ``max_files``, and few enough to make ``batches`` of those waiting."""
+    return min(max_files, max(1, math.ceil(waiting / batches)))
 
 
-def table_feed(store: Store, data_dir: str, table: str, batches: int, follow: bool = False) -> DataFrame:
-    """A declared table as a stream that takes in what is there now in about ``batches`` batches.
+def table_feed(store: Store, data_dir: str, table: str, batches: int, max_files: int, follow: bool) -> DataFrame:
+    """A declared table as a stream whose batches never hold more than ``max_files`` files.
 
-    A table that is a folder is read in place, and files that land in it later are picked up; with ``follow``
-    every batch takes all that are waiting. Spark cannot stream a single file, so such a table is first cut
-    into deliveries, which are kept with the store.
+    A table that is a folder is read in place, and files that land in it later are picked up. Without ``follow``,
+    a small backlog is still spread over ``batches`` batches. Spark cannot stream a single file, so such a table
+    is first cut into deliveries, which are kept with the store.
     """
     spark, folder, schema = store.spark, table_path(data_dir, table), TABLES[table]
     if not Folder(spark, folder).is_folder():
@@ -40,7 +41,8 @@ def table_feed(store: Store, data_dir: str, table: str, batches: int, follow: bo
     waiting = spark.read.schema(schema).parquet(folder).inputFiles()
     if waiting:
         conform(spark.read.parquet(unquote(waiting[0])), schema)
-    return file_reader(spark, None if follow else files_per_batch(len(waiting), batches)).schema(schema).parquet(folder)
+    limit = max_files if follow else files_per_batch(len(waiting), batches, max_files)
+    return file_reader(spark, limit).schema(schema).parquet(folder)
 
 
 def run_batches(name: str, stream: DataFrame, store: Store, apply: Callable[[DataFrame], None], follow: bool) -> None:

@@ -1,27 +1,33 @@
 """The streaming jobs. Each catches up with its input and returns the stored table, or with ``follow`` keeps running.
 
-Started again on the same ``output``, a job continues where it stopped.
+Started again on the same ``output``, a job continues where it stopped. No batch takes more than ``max_files`` files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverline.operators import form, games, maintenance, pages
+from coverline.operators import games, maintenance, pages
 from coverline.operators.maintenance import GAMES
 from coverline.operators.relational import spread
 from coverline.schema import GAME_FIELDS
 from coverline.sources import game_files
 from coverline.sources.store import Store
 from coverline.sources.tables import read_table
-from coverline.streaming.feeds import file_reader, files_per_batch, run_batches, table_feed
+from coverline.streaming.feeds import MAX_FILES, file_reader, files_per_batch, run_batches, table_feed
 from coverline.workspace import materialize, scratch_folder
 
 BATCHES = 3
 
 
 def stream_games_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    batches: int = BATCHES,
+    max_files: int = MAX_FILES,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep ``games`` current as scrapes arrive, in any order, and collect the bad ones in ``rejected_records``."""
     store = Store(spark, output)
@@ -30,26 +36,39 @@ def stream_games_upsert(
         store.quarantine("rejected_records", games.rejected_records(records), append=True)
         maintenance.apply_scrapes(store, records)
 
-    run_batches("scrapes", table_feed(store, data_dir, "scraped_games", batches, follow), store, apply, follow)
+    scrapes = table_feed(store, data_dir, "scraped_games", batches, max_files, follow)
+    run_batches("scrapes", scrapes, store, apply, follow)
     return store.read(GAMES).selectExpr(*games.GAME_COLUMNS)
 
 
 def stream_team_averages(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    batches: int = BATCHES,
+    max_files: int = MAX_FILES,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep ``team_averages`` current as scrapes arrive. A correction withdraws what the earlier record added."""
     store = Store(spark, output)
 
     def apply(records: DataFrame) -> None:
-        change = maintenance.apply_scrapes(store, records)
-        maintenance.refresh_league_seasons(store, "team_averages", change, form.season_averages)
+        maintenance.refresh_team_averages(store, maintenance.apply_scrapes(store, records))
 
-    run_batches("team_averages", table_feed(store, data_dir, "scraped_games", batches, follow), store, apply, follow)
+    scrapes = table_feed(store, data_dir, "scraped_games", batches, max_files, follow)
+    run_batches("team_averages", scrapes, store, apply, follow)
     return store.read("team_averages")
 
 
 def stream_page_extraction(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    batches: int = BATCHES,
+    max_files: int = MAX_FILES,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep each game's newest readable box score in ``page_games`` as a crawl runs, and quarantine bad pages."""
     store = Store(spark, output)
@@ -57,18 +76,24 @@ def stream_page_extraction(
     def apply(fetches: DataFrame) -> None:
         maintenance.apply_fetches(store, materialize(pages.judge_fetches(spread(fetches, "page_id"))))
 
-    box_scores = table_feed(store, data_dir, "crawled_pages", batches, follow).where("game_id IS NOT NULL")
+    box_scores = table_feed(store, data_dir, "crawled_pages", batches, max_files, follow).where("game_id IS NOT NULL")
     run_batches("pages", box_scores, store, apply, follow)
     return store.read("page_games").selectExpr("game_id", "page_id", "league_id", *GAME_FIELDS)
 
 
 def stream_hit_rates(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    batches: int = BATCHES,
+    max_files: int = MAX_FILES,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep each forecaster's record by season current as forecasts and results arrive, whichever comes first."""
     store = Store(spark, output)
-    forecasts = table_feed(store, data_dir, "forecasts", batches, follow)
-    records = table_feed(store, data_dir, "scraped_games", batches, follow)
+    forecasts = table_feed(store, data_dir, "forecasts", batches, max_files, follow)
+    records = table_feed(store, data_dir, "scraped_games", batches, max_files, follow)
     deliveries = forecasts.unionByName(maintenance.results_of(records), allowMissingColumns=True)
 
     def apply(batch: DataFrame) -> None:
@@ -96,7 +121,7 @@ def stream_game_folder(
     output: str | None = None,
     *,
     default_league: int = 0,
-    max_files: int = 1000,
+    max_files: int = MAX_FILES,
     follow: bool = False,
 ) -> DataFrame:
     """Merge each CSV export that lands in a folder into ``games`` once, and count how often each game was seen."""
@@ -117,9 +142,10 @@ def stream_game_folder(
 
 
 def stream_game_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Restore the archived CSV exports to a folder and take in the new ones with ``stream_game_folder``."""
     files, output = read_table(spark, data_dir, "game_files"), output or scratch_folder(spark)
     game_files.unpack_game_files(files, f"{output}/exports")
-    return stream_game_folder(spark, f"{output}/exports", output, max_files=files_per_batch(files.count(), batches))
+    limit = files_per_batch(files.count(), batches, max_files)
+    return stream_game_folder(spark, f"{output}/exports", output, max_files=limit)

@@ -3,10 +3,11 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from coverline import workspace
-from coverline.operators.upsert import upsert
+from coverline.operators.upsert import matching, replace_rows, upsert
 from coverline.sources.store import Store
 from coverline.sources.tables import small_table
 
@@ -46,19 +47,46 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
         second.commit()
 
 
-def test_an_upsert_rewrites_only_the_seasons_that_change(spark, table, tmp_path):
+def test_an_upsert_rewrites_no_stored_file(spark, table, tmp_path):
     store = Store(spark, str(tmp_path))
     upsert(store, "t", table((1, 2013, 5), (2, 2014, 1), (3, 2015, 1), (4, 2015, 1)), ["id"], ["version"])
-    untouched = [file for file in store.read("t").inputFiles() if "season=2013" in file]
+    untouched = store.read("t").inputFiles()
     change = upsert(
         store, "t", table((1, 2013, 4), (2, 2016, 2), (3, 2015, 3), (3, 2015, 2), (5, 2016, 1)), ["id"], ["version"]
     )
 
     assert contents(store.read("t")) == [(1, 2013, 5), (2, 2016, 2), (3, 2015, 3), (4, 2015, 1), (5, 2016, 1)]
-    assert (change.seasons, store.splits("t")) == ([2014, 2015, 2016], [2013, 2015, 2016])
+    assert change.seasons == [2014, 2015, 2016]
     assert untouched and set(untouched) <= set(store.read("t").inputFiles())
 
 
+def test_one_record_costs_one_row_and_patches_are_merged_as_they_pile_up(spark, table, tmp_path, monkeypatch):
+    def stored_rows():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    def versions(version):
+        return spark.range(50_000).selectExpr("int(id)", "2016 AS season", f"{version} AS version")
+
+    monkeypatch.setattr("coverline.operators.upsert.MAX_PATCHES", 3)
+    store = Store(spark, str(tmp_path))
+    upsert(store, "t", versions(1), ["id"], ["version"])
+    files = set(store.read("t").inputFiles())
+    upsert(store, "t", table((7, 2016, 2)), ["id"], ["version"])
+    assert stored_rows() == 50_001
+    rivals = store.read("t", matching(table((7, 2016, 2)).select("id")))
+    assert "EqualTo(id,7)" in rivals._jdf.queryExecution().executedPlan().toString()
+
+    upsert(store, "t", table((7, 2015, 3)), ["id"], ["version"])
+    replace_rows(store, "t", table(), ["id"], deleted=table((8, 2016, 0)).select("id"))
+    store.commit()
+    assert len(store.patch_sizes("t")) == 1 and files < set(store.read("t").inputFiles())
+    assert contents(Store(spark, str(tmp_path)).read("t").where("id IN (7, 8, 9)")) == [(7, 2015, 3), (9, 2016, 1)]
+
+    for version in (2, 4):
+        upsert(store, "t", versions(version), ["id"], ["version"])
+    assert not store.patch_sizes("t") and contents(store.read("t").groupBy("version").count()) == [(4, 50_000)]
+
+
 def test_only_folders_written_in_the_same_run_are_discarded(spark, table, tmp_path):
     earlier = Store(spark, str(tmp_path))
     earlier.write("t", table((1, 2016, 0)))

@@ -95,6 +95,14 @@ def test_a_watched_folder_takes_each_export_once_however_old_it_is(spark, tmp_pa
     assert [(game["home_score"], game["sightings"]) for game in rows_of(result)] == [(20, 2)]
 
 
+def test_no_batch_takes_more_than_its_limit_of_files(spark, tmp_path):
+    (tmp_path / "scraped_games.parquet").mkdir()
+    for number in range(4):
+        pq.write_table(arrow_table("scraped_games", [scrape(number)]), tmp_path / f"scraped_games.parquet/{number}")
+    result = jobs.stream_games_upsert(spark, str(tmp_path), str(tmp_path / "out"), batches=1, max_files=2)
+    assert (result.count(), last_batch(Store(spark, str(tmp_path / "out")))) == (4, 1)
+
+
 def test_a_single_file_that_changes_between_runs_is_refused(spark, tmp_path):
     data_dir, output = tmp_path / "my data", str(tmp_path / "my output")
     jobs.stream_games_upsert(spark, write_tables(data_dir, scraped_games=[scrape(1)]), output)
