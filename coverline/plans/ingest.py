@@ -17,13 +17,13 @@ from coverline.workspace import materialize, scratch_folder
 def clean_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reduce the raw scrapes to the typed games table, one row per game, that all analysis starts from.
 
-    Publishes ``games``, split by season, and ``rejected_records`` with a reason for each. Games that the
-    output already holds stay, unless a scrape supersedes them.
+    Publishes ``games``, split by season, and ``rejected_records`` with a reason for each. What the
+    output already holds stays, but for games that a scrape supersedes.
     """
     records = read_table(spark, data_dir, "scraped_games")
     store = Store(spark, output)
-    store.quarantine("rejected_records", games.rejected_records(records))
-    maintenance.apply_scrapes(store, records)
+    store.quarantine_new("rejected_records", games.rejected_records(records), ["record_id"])
+    maintenance.absorb_scrapes(store, data_dir)
     store.commit()
     return store.read(maintenance.GAMES).selectExpr(*games.GAME_COLUMNS)
 
@@ -33,11 +33,12 @@ def load_game_folder(
 ) -> DataFrame:
     """Load a folder of overlapping CSV exports into one typed games table. Loading it again changes nothing.
 
-    Publishes ``games``, split by season, and ``rejected_lines`` with file, line number and reason.
+    Publishes ``games``, split by season, and ``rejected_lines`` with file, line number and reason. Both keep
+    what earlier loads brought.
     """
     store = Store(spark, output)
     lines = materialize(game_files.judge_lines(game_files.read_game_folder(spark.read, folder, default_league)))
-    store.quarantine("rejected_lines", game_files.rejected_lines(lines))
+    store.quarantine_new("rejected_lines", game_files.rejected_lines(lines), ["file_id", "line_no", "line"])
     maintenance.apply_export_lines(store, lines)
     store.commit()
     return store.read(maintenance.GAMES).drop("game_id", "exported_at")
@@ -119,8 +120,8 @@ def grade_vector_files(spark: SparkSession, data_dir: str, output: str | None =
 
     Publishes ``graded_vectors``: for each run a file of picks, one of covers and one of hits.
     """
-    runs = materialize(vector_files.grade_runs(read_table(spark, data_dir, "vector_files")))
+    lines = materialize(vector_files.graded_lines(read_table(spark, data_dir, "vector_files")))
     store = Store(spark, output)
-    vector_files.write_graded_vectors(runs, store.new_location("graded_vectors"))
+    vector_files.write_graded_vectors(lines, store.new_location("graded_vectors"))
     store.commit()
-    return vector_files.graded_lines(runs)
+    return lines

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from coverline.schema import GAME_EXPORT, LINE_EXPORT
 
@@ -26,7 +26,9 @@ def write_csv(df: DataFrame, path: str, header: bool) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool) -> DataFrame:
     """Read what :func:`write_csv` wrote. A header or a line that does not fit the schema is an error."""
-    reader = spark.read.options(header=header, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    # Only text can hold a line break, and a file that may have one within a field cannot be split among tasks.
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    reader = spark.read.options(header=header, multiLine=has_text, enforceSchema=False, mode="FAILFAST", **_DIALECT)
     return reader.schema(schema).csv(path)
 
 

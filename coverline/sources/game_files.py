@@ -1,8 +1,9 @@
 """Headed CSV exports of games, as a crawler leaves them: any column order, repeated headers, bad lines.
 
 The files come as a table with one row per file, or from a folder. In a folder, a file may be named
-``league<league_id>_file<file_id>_at<export time in microseconds since 1970>.csv``. Any other file belongs to
-a default league, is identified by a hash of its path and counts as exported when it was last modified.
+``league<league_id>_file<file_id>_at<export time in microseconds since 1970>[_<its own name>].csv``, where its own name
+is URL-encoded with ``~`` for ``%``. Any other file belongs to a default league, is identified by a hash of its path
+and counts as exported when it was last modified.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ GAME_KEY = ("league_id", "game_date", "home_team", "away_team")
 LINE_PRECEDENCE = ("played", "exported_at", "file_id", "line_no")
 GAME_COLUMNS = (*GAME_KEY, "season", *LINE_PRECEDENCE, "vegasline", "overunder", *RESULT_FIELDS)
 
-_TAGGED_NAME = literal(r"/league(-?[0-9]+)_file(-?[0-9]+)_at(-?[0-9]+)\.csv\z")
+_TAGGED_NAME = literal(r"/league(-?[0-9]+)_file(-?[0-9]+)_at(-?[0-9]+)(?:_([^/]*))?\.csv\z")
+# File systems allow names of 255 bytes, and an encoded character takes up to twelve.
+_LONGEST_OWN_NAME = 168
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 _VALUE_READERS = {
     IntegerType(): numbers.whole_number,
@@ -37,19 +40,22 @@ def read_game_folder(reader: DataFrameReader | DataStreamReader, folder: str, de
     league, file_id, exported = (
         f"try_cast(regexp_extract(file_path, {_TAGGED_NAME}, {group}) AS BIGINT)" for group in (1, 2, 3)
     )
+    own_name = f"try_url_decode(replace(regexp_extract(file_path, {_TAGGED_NAME}, 4), '~', '%'))"
     return read_files(reader, folder).selectExpr(
         f"coalesce({file_id}, xxhash64(file_path)) AS file_id",
         f"coalesce({league}, {literal(default_league)}) AS league_id",
-        "file_path AS file_name",
+        f"coalesce(nullif({own_name}, ''), file_path) AS file_name",
         f"timestampadd(MICROSECOND, coalesce({exported}, unix_micros(modified_at)), {_EPOCH}) AS exported_at",
         "file_text",
     )
 
 
 def unpack_game_files(files: DataFrame, folder: str) -> None:
-    """Restore a table of exports to a folder, under names that keep league, identifier and time."""
+    """Restore a table of exports to a folder, under names that keep league, identifier, time and their own name."""
     exported = f"bigint(CAST(exported_at - {_EPOCH} AS DECIMAL(19, 6)) * 1000000)"
-    name = f"concat('league', league_id, '_file', file_id, '_at', {exported}, '.csv')"
+    fits = f"length(url_encode(file_name)) <= {_LONGEST_OWN_NAME}"
+    encoded = f"translate(url_encode(IF({fits}, file_name, left(file_name, {_LONGEST_OWN_NAME // 12}))), '%*', '~_')"
+    name = f"concat('league', league_id, '_file', file_id, '_at', {exported}, '_', {encoded}, '.csv')"
     write_files(derive(files, {"file_name": name}), folder)
 
 

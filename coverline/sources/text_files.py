@@ -6,6 +6,7 @@ Spark limits to 2 GB.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,10 +30,11 @@ def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 
 def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``file_text`` byte for byte to its ``file_name`` in a folder. Names must be unique.
+    """Write each row's ``file_text`` byte for byte to its ``file_name`` in a folder, unless that file exists.
 
     Spark's text writer cannot name a file, so it would need a subfolder for each and move those one by one
-    when the job ends. Here every task writes its files itself, and a retried task simply writes them again.
+    when the job ends. Here every task writes its files itself, each under a hidden name until it is complete,
+    so that a stream which watches the folder never sees a part of one. Names must be unique.
     """
     target = Folder(files.sparkSession, folder)
     target.create()
@@ -42,9 +44,13 @@ def write_files(files: DataFrame, folder: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(uri)
         for batch in batches:
-            for name, text in zip(batch["file_name"], batch["file_text"]):
-                with system.open_output_stream(f"{path.rstrip('/')}/{name}", compression=None) as stream:
-                    stream.write(text.as_buffer())
+            targets = [f"{path.rstrip('/')}/{name}" for name in batch["file_name"]]
+            for found, text in zip(system.get_file_info(targets), batch["file_text"]):
+                if not found.is_file:
+                    draft = f"{path.rstrip('/')}/.{uuid.uuid4().hex}.draft"
+                    with system.open_output_stream(draft, compression=None) as stream:
+                        stream.write(text.as_buffer())
+                    system.move(draft, found.path)
         yield from ()
 
     files.select("file_name", "file_text").mapInArrow(write, "nothing int").count()

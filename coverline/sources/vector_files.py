@@ -4,49 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from coverline.functions import betting, delimited, numbers
-from coverline.functions.sql import aggregate, array, derive, each, literal, struct
-from coverline.sources.text_files import write_files
+from coverline.functions import betting, numbers
+from coverline.functions.sql import aggregate, array, derive, literal, struct
+from coverline.operators.relational import best_per_key
+from coverline.sources.text_files import numbered_lines, write_files
+from coverline.workspace import materialize
 
 INPUT_VECTORS = ("home_score", "away_score", "market_line", "model_line")
 GRADED_VECTORS = ("pick", "cover", "hit")
 
 
-def grade_runs(files: DataFrame) -> DataFrame:
-    """One row per run with the array ``games``: its newest four vectors zipped line by line and graded.
+def graded_lines(files: DataFrame) -> DataFrame:
+    """One row per run and line number, with the values of the run's newest four vectors and their grade."""
+    saves = files.where(files["vector_name"].isin(*INPUT_VECTORS))
+    lines = numbered_lines(materialize(best_per_key(saves, ["run_id", "vector_name"], ["file_id"])))
+    values = derive(lines, {"value": numbers.decimal_number("trim(line)")})
+    vectors = {name: f"max(IF(vector_name = {literal(name)}, value, NULL))" for name in INPUT_VECTORS}
+    pick, cover = betting.pick("model_line", "market_line"), betting.cover("home_score", "away_score", "market_line")
+    grades = {"pick": pick, "cover": cover, "hit": betting.hit(pick, cover)}
+    return derive(aggregate(values, ["run_id", "line_no"], vectors), grades)
 
-    A run is never larger than four of its files, and older saves fall away before the shuffle.
-    """
-    newest = {name: f"max_by(file_text, IF(vector_name = {literal(name)}, file_id, NULL))" for name in INPUT_VECTORS}
-    runs = aggregate(files.where(files["vector_name"].isin(*INPUT_VECTORS)), ["run_id"], newest)
-    vectors = {
-        name: each(delimited.lines(f"coalesce({name}, '')"), lambda line: numbers.decimal_number(f"trim({line})"))
-        for name in INPUT_VECTORS
-    }
-    games = each(f"arrays_zip({', '.join(INPUT_VECTORS)})", _graded)
-    return derive(runs, vectors).selectExpr("run_id", f"{games} AS games")
 
-
-def graded_lines(runs: DataFrame) -> DataFrame:
-    """One row per line of every graded run."""
-    exploded = runs.selectExpr("run_id", "posexplode(games) AS (index, game)")
-    return exploded.selectExpr("run_id", "index + 1 AS line_no", "game.*")
-
-
-def write_graded_vectors(runs: DataFrame, folder: str) -> None:
+def write_graded_vectors(lines: DataFrame, folder: str) -> None:
     """Write each run's picks, covers and hits as one-column files in line order, with ``nan`` for gaps."""
+    grades = f"sort_array(collect_list(struct(line_no, {', '.join(GRADED_VECTORS)})))"
     files = array(
         struct({
             "file_name": f"concat('run', run_id, '_{name}.csv')",
-            "file_text": rf"concat(array_join(CAST(games.{name} AS ARRAY<STRING>), '\n', 'nan'), '\n')",
+            "file_text": rf"concat(array_join(CAST(grades.{name} AS ARRAY<STRING>), '\n', 'nan'), '\n')",
         })
         for name in GRADED_VECTORS
     )
-    write_files(runs.where("size(games) > 0").selectExpr(f"inline({files})"), folder)
-
-
-def _graded(game: str) -> str:
-    pick = betting.pick(f"{game}.model_line", f"{game}.market_line")
-    cover = betting.cover(f"{game}.home_score", f"{game}.away_score", f"{game}.market_line")
-    given = {name: f"{game}.{name}" for name in INPUT_VECTORS}
-    return struct({**given, "pick": pick, "cover": cover, "hit": betting.hit(pick, cover)})
+    write_files(aggregate(lines, ["run_id"], {"grades": grades}).selectExpr(f"inline({files})"), folder)

@@ -47,9 +47,26 @@ def test_loading_exports_and_loading_them_again(spark, data_dir, tmp_path):
     rejected = [line for line in naive_files.judged_lines(files) if line["kind"] == "rejected"]
     quarantine = Store(spark, str(tmp_path)).read("rejected_lines").where("reason IS NOT NULL")
     assert_same_rows(quarantine.select("file_id", "line_no"), only(rejected, ["file_id", "line_no"]))
+    names = {(file["file_id"], file["file_name"]) for file in files}
+    assert set(quarantine.select("file_id", "file_name").collect()) <= names
     assert sorted(ingest.load_game_files(spark, data_dir, str(tmp_path)).inputFiles()) == sorted(result.inputFiles())
 
 
+def test_the_quarantine_keeps_the_rejects_of_every_load_once_under_their_own_names(spark, tmp_path):
+    names, output = {1: "week 1/é 100%~.csv", 2: "_second.csv"}, str(tmp_path / "out")
+    for number in (1, 2, 1):
+        bad = scrape(number, away="Ash")
+        file = {"file_id": number, "league_id": 1, "exported_at": bad["scraped_at"], "file_text": export_text([bad])}
+        tables = {"game_files": [file | {"file_name": names[number]}], "scraped_games": [bad]}
+        data_dir = write_tables(tmp_path / str(number), **tables)
+        ingest.load_game_files(spark, data_dir, f"{output}/files")
+        ingest.clean_games(spark, data_dir, f"{output}/scrapes")
+    lines = Store(spark, f"{output}/files").read("rejected_lines").select("file_id", "file_name")
+    assert sorted(lines.collect()) == list(names.items())
+    records = Store(spark, f"{output}/scrapes").read("rejected_records")
+    assert sorted(row.record_id for row in records.collect()) == [1, 2]
+
+
 def test_the_audit_accounts_for_every_line(spark, data_dir):
     files = read_rows(data_dir, "game_files")
     chosen = {
