@@ -8,6 +8,7 @@ they neither backtrack nor recurse on long pages. Nesting is followed by folding
 from __future__ import annotations
 
 import re
+from html.entities import html5
 
 from coverline.functions.sql import each, let, literal, struct
 
@@ -23,8 +24,10 @@ _ASCII_SPACE = r"' \t\n\r\u000C\u000B'"
 _NO_TEXTS = "CAST(array() AS ARRAY<STRING>)"
 _NO_NUMBERS = "CAST(array() AS ARRAY<INT>)"
 
-# Apache Commons Text ships with Spark. It knows numeric entities and the named ones of HTML 4.
-_DECODER = "'org.apache.commons.text.StringEscapeUtils', 'unescapeHtml4'"
+# Every named character reference of HTML5 as one text: a separator, the name with its semicolon, the characters.
+_SEPARATOR = "\x01"
+_ENTITIES = literal("".join(f"{_SEPARATOR}{name}{value}" for name, value in html5.items() if name.endswith(";")))
+_REFERENCE = r"\A(?:#[0-9]{1,8}|#[xX][0-9A-Fa-f]{1,7}|[A-Za-z][A-Za-z0-9]*);"
 
 
 def visible(html: str) -> str:
@@ -36,8 +39,10 @@ def clean(raw: str) -> str:
     """Text with its entities decoded and outer ASCII white space removed."""
 
     def decode(piece: str) -> str:
-        entity = f"concat('&', {piece})"
-        return f"coalesce(try_reflect({_DECODER}, replace({entity}, '&apos;', '&#39;')), {entity})"
+        def replaced(reference: str) -> str:
+            return f"coalesce({_characters(reference)} || substring({piece}, length({reference}) + 1), '&' || {piece})"
+
+        return let(_first(piece, _REFERENCE), replaced)
 
     def decode_all(value: str) -> str:
         # Entities are decoded one by one so that a broken one, which stays as written, spoils no other.
@@ -134,6 +139,20 @@ def href(anchor: str) -> str:
     return clean(f"get({_all(anchor, '^' + _up_to_value('a', 'href') + value, 1)}, 0)")
 
 
+def _characters(reference: str) -> str:
+    """What a character reference without its ampersand stands for; null if it is empty or unknown."""
+
+    def character(code: str) -> str:
+        valid = f"{code} BETWEEN 1 AND {0x10FFFF} AND {code} NOT BETWEEN {0xD800} AND {0xDFFF}"
+        return f"IF({valid}, decode(unhex('0000FEFF' || lpad(hex({code}), 8, '0')), 'UTF-32'), NULL)"
+
+    number = f"int(conv(btrim({reference}, '#xX;'), IF({reference} RLIKE '[xX]', 16, 10), 10))"
+    separator = literal(_SEPARATOR)
+    listed = f"substring_index(substring_index({_ENTITIES}, {separator} || {reference}, -1), {separator}, 1)"
+    numeric, named = let(number, character), let(listed, lambda found: f"IF({found} = '', NULL, {found})")
+    return f"CASE WHEN startswith({reference}, '#') THEN {numeric} WHEN {reference} <> '' THEN {named} END"
+
+
 def _table(markup: str, table_id: str | None) -> str:
     """A table's markup up to its own end tag. Tables within its cells lose their row and cell tags."""
     pieces = _all(markup, rf"(?:{_opening('table', table_id)}|\G(?!\A)</?(?i:table){_NAME_END}){_until('/?table')}")

@@ -20,6 +20,11 @@ FETCH_PRECEDENCE = ("fetched_at", "page_id")
 _IS_INDEX = "endswith(url, '/games.htm')"
 
 
+def index_fetches(fetches: DataFrame) -> DataFrame:
+    """The fetches that brought a season index. The filter reaches the scan, so apply it before any parsing."""
+    return fetches.where(f"{_IS_INDEX} AND {FETCHED}")
+
+
 def with_links(fetches: DataFrame, link_text: str = LINK_TEXT) -> DataFrame:
     """Add ``links``: for a season index, the absolute address of every anchor whose text contains ``link_text``."""
     anchors = markup.anchors(markup.visible("html"))

@@ -9,13 +9,12 @@ from coverline.plans.inputs import load_fetches
 from coverline.schema import GAME_FIELDS
 from coverline.sources import exports
 from coverline.sources.store import Store
-from coverline.sources.tables import read_table
 from coverline.workspace import materialize
 
 
 def boxscore_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absolute box-score links on each current season index, and how many anchors give each."""
-    links = crawl.current_links(crawl.with_links(load_fetches(spark, data_dir)))
+    links = crawl.current_links(crawl.with_links(crawl.index_fetches(load_fetches(spark, data_dir))))
     return links.groupBy("index_url", "link_url", "league_id").count().withColumnRenamed("count", "anchors")
 
 
@@ -82,7 +81,7 @@ def merge_crawl_into_games(spark: SparkSession, data_dir: str, output: str | Non
     Results replace placeholders and newer versions replace older ones. No game is ever deleted.
     """
     store = Store(spark, output)
-    maintenance.apply_scrapes(store, read_table(spark, data_dir, "scraped_games"))
+    maintenance.absorb_scrapes(store, data_dir)
     store.commit()
     merge_crawl(store, extract_crawl(store, data_dir))
     store.commit()

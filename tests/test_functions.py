@@ -160,6 +160,8 @@ def test_text_of_markup(check):
         "a < b & c": "a < b & c",
         "&nbsp;": "\N{NO-BREAK SPACE}",
         "&#99999999; &amp;": "&#99999999; &",
+        "&ccaron;&period;&colon;&AMP;&semi;&bsol;&dollar;&lbrace;&nvlt;&#X1F600;": "č.:&;\\${<\u20d2😀",
+        "&nosuch; &caron &#xD800; &#; &; &&": "&nosuch; &caron &#xD800; &#; &; &&",
     }
     check(markup.text("x"), cases)
     check(
