@@ -1,8 +1,9 @@
 """Form as it could be known on the morning of each game, from the records scraped until then.
 
 Every version of a result counts for a stretch of days. It enters a team's totals once it has been scraped
-and its week is over, and leaves them when a correction has been scraped. Adding these entries and exits up
-day by day gives the totals on every game day without pairing any game with the games before it.
+and its week is over, and leaves them when a correction has been scraped. The versions that stand are added up
+day by day, and a corrected one is added on just the team's game days within its stretch. So no game is paired with
+the games before it, and since nothing is ever subtracted, a wild value leaves no rounding error once it is corrected.
 """
 
 from __future__ import annotations
@@ -33,14 +34,15 @@ def matchups_as_known(records: DataFrame, features: Sequence[str]) -> DataFrame:
     counted = derive(stack_sides(results, ["game_id", *LEAGUE_SEASON, "enters", "exits"], statistics), measures)
     games = versions.where("exits IS NULL").withColumnRenamed("game_date", "day")
     asked = stack_sides(games, ["game_id", *LEAGUE_SEASON, "day"], statistics=())
-    known = lookup(asked, _daily_totals(counted, asked, list(measures)), _TEAM_DAY)
 
-    # A game whose date was corrected would otherwise find an earlier version of itself among its known games.
-    own = asked.join(counted.where("exits IS NOT NULL").drop("side"), ["game_id", *TEAM_SEASON])
-    own = derive(own.where("enters <= day AND day < exits"), {name: f"-{name}" for name in measures})
+    # A game whose date was corrected would find an earlier version of itself among its known games. It is the ``owner``
+    # of that version, and gets the totals of the day without it.
+    passing = materialize(_on_game_days(counted.where("exits IS NOT NULL"), asked))
+    owners = passing.join(asked, ["game_id", *_TEAM_DAY]).selectExpr("game_id", *_TEAM_DAY, "game_id AS owner")
+    passing, owning = (side.join(owners, ["game_id", *_TEAM_DAY], "left") for side in (passing, asked))
+    daily = _daily_totals(counted.where("exits IS NULL"), passing, asked, list(measures))
 
-    columns = ["game_id", "day AS game_date", "side", *measures]
-    totals = known.selectExpr(*columns).unionByName(own.selectExpr(*columns))
+    totals = lookup(owning, daily, [*_TEAM_DAY, "owner"]).selectExpr("game_id", "day AS game_date", "side", *measures)
     matchups = with_differentials(_form_by_game(totals, statistics), features)
     return matchups.selectExpr("game_id", "game_date", "home_known_games", "away_known_games", *features)
 
@@ -84,13 +86,28 @@ def _versions(records: DataFrame, statistics: Sequence[str]) -> DataFrame:
     )
 
 
-def _daily_totals(counted: DataFrame, asked: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Each team's running totals on the days on which it has a game."""
-    moves = counted.selectExpr("*", "inline(array(struct(enters AS day, 1 AS sign), struct(exits AS day, -1 AS sign)))")
-    moves = moves.where(f"{dates.season('day')} = season")
-    moves = moves.selectExpr(*_TEAM_DAY, "false AS asked", *(f"sign * {name} AS {name}" for name in measures))
+def _on_game_days(corrected: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each corrected version once for every ``day`` of its stretch on which its team has a game."""
+    calendars = aggregate(asked, TEAM_SEASON, {"days": "collect_set(day)"})
+    within = "explode(filter(days, day -> enters <= day AND day < exits)) AS day"
+    return lookup(corrected, calendars, TEAM_SEASON).selectExpr("* EXCEPT (days, side)", within)
+
+
+def _daily_totals(standing: DataFrame, passing: DataFrame, asked: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each team's totals on its game days: in full under the null ``owner``, and for each owner without its version."""
+    sums = {name: f"sum({name})" for name in measures}
+    entries = standing.selectExpr(*TEAM_SEASON, "enters AS day", "false AS asked", *measures)
     questions = asked.selectExpr(*_TEAM_DAY, "true AS asked", *(f"0 AS {name}" for name in measures))
-    net = {"asked": "bool_or(asked)"} | {name: f"sum({name})" for name in measures}
-    daily = aggregate(moves.unionByName(questions), _TEAM_DAY, net)
+    daily = aggregate(entries.unionByName(questions), _TEAM_DAY, {"asked": "bool_or(asked)"} | sums)
     so_far = f"(PARTITION BY {', '.join(TEAM_SEASON)} ORDER BY day ROWS UNBOUNDED PRECEDING)"
-    return derive(daily, {name: f"sum({name}) OVER {so_far}" for name in measures}).where("asked").drop("asked")
+    running = derive(daily, {name: f"sum({name}) OVER {so_far}" for name in measures}).where("asked")
+
+    parts = running.selectExpr(*_TEAM_DAY, "NULL AS owner", *measures)
+    shares = aggregate(parts.unionByName(passing.select(*parts.columns)), [*_TEAM_DAY, "owner"], sums)
+
+    def others(name: str, direction: str) -> str:
+        frame = f"ORDER BY owner {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"coalesce(sum({name}) OVER (PARTITION BY {', '.join(_TEAM_DAY)} {frame}), 0)"
+
+    totals = {name: f"IF(owner IS NULL, {name}, 0) + {others(name, 'ASC')} + {others(name, 'DESC')}" for name in sums}
+    return derive(shares, totals)

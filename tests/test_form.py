@@ -73,6 +73,26 @@ def test_a_correction_counts_only_once_it_has_been_scraped(spark, tmp_path):
     }
 
 
+def test_a_corrected_wild_value_leaves_no_trace_in_known_form(spark, tmp_path):
+    def version(record_id, game_id, date, scraped, third):
+        scraped_at = dt.datetime.fromisoformat(scraped)
+        return scrape(record_id, date, game_id=game_id, scraped_at=scraped_at, home_third=third, away_third=0.6)
+
+    records = [
+        version(1, 1, "2016-09-11", "2016-09-12", 1e17),
+        version(2, 1, "2016-09-11", "2016-09-20", 0.5),
+        version(3, 2, "2016-09-18", "2016-09-19", 0.5),
+        version(4, 3, "2016-09-25", "2016-09-26", 0.5),
+        # Game 4 was first reported for an earlier date, so on its real day it has to leave out its own wild version.
+        version(5, 4, "2016-09-26", "2016-09-27", 1e300),
+        version(6, 4, "2016-10-09", "2016-10-10", 0.5),
+    ]
+    found = form.form_as_known(spark, write_tables(tmp_path, scraped_games=records))
+    expected = [(1, 0, None), (2, 1, 1e17), (3, 2, -0.1), (4, 3, -0.1)]
+    columns = ["game_id", "home_known_games", "third_diff"]
+    assert_same_rows(found.select(*columns), [dict(zip(columns, row)) for row in expected], tolerance=1e-12)
+
+
 def test_a_refresh_equals_a_full_rebuild_and_can_be_repeated(spark, data_dir, tmp_path):
     early = [record for record in read_rows(data_dir, "scraped_games") if record["scraped_at"] < form.UPDATE_FROM]
     early_dir = write_tables(
