@@ -7,7 +7,7 @@ import datetime as dt
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,11 @@ from coverline.session import get_session
 from coverline.streaming import jobs as streams
 
 _JOB_MODULES = (ingest, crawl, games, form, profile, forecasts, fitting, examples, backtests, tuning, weekly, streams)
-_READERS = {dt.date: dt.date.fromisoformat, dt.datetime: dt.datetime.fromisoformat}
+_READERS = {
+    dt.date: dt.date.fromisoformat,
+    dt.datetime: dt.datetime.fromisoformat,
+    Sequence[str]: lambda names: [name for name in names.split(",") if name],
+}
 
 # A job is a public function of a job module whose first parameter is the session.
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -58,12 +62,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_job_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    """Lists are given with commas. A mapping, such as one of learners, can be passed only from Python."""
     hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        kind = (typing.get_args(hints[name]) or [hints[name]])[0]
+        kind = hints[name] if hints[name] in _READERS else (typing.get_args(hints[name]) or [hints[name]])[0]
         flag = "--" + name.replace("_", "-")
         if parameter.default is parameter.empty:
             command.add_argument(name)
+        elif typing.get_origin(kind) is Mapping:
+            continue
         elif kind is bool:
             command.add_argument(flag, action="store_true")
         else:

@@ -47,6 +47,14 @@ def fit_naive_bayes(examples: DataFrame, features: Sequence[str], label: str) ->
     if len(classes) < 2:
         return None
     rows, means, variances = (np.array([row[name] for row in classes]) for name in moments)
-    priors = rows / rows.sum()
-    largest = (priors @ (variances + (means - priors @ means) ** 2)).max()
-    return NaiveBayes(tuple(features), priors, means, variances + VARIANCE_SMOOTHING * largest) if largest > 0 else None
+    smoothed = smoothed_variances(rows, means, variances)
+    return None if np.isnan(smoothed).any() else NaiveBayes(tuple(features), rows / rows.sum(), means, smoothed)
+
+
+def smoothed_variances(rows: np.ndarray, means: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """A model's variances from its moments by label, or NaN if there can be no model. Models may be stacked."""
+    priors = (rows / np.maximum(rows.sum(axis=-1, keepdims=True), 1))[..., None]
+    overall = (priors * means).sum(axis=-2, keepdims=True)
+    largest = (priors * (variances + (means - overall) ** 2)).sum(axis=-2, keepdims=True).max(axis=-1, keepdims=True)
+    possible = (largest > 0) & (priors > 0).all(axis=-2, keepdims=True)
+    return np.where(possible, variances + VARIANCE_SMOOTHING * largest, np.nan)

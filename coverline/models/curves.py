@@ -1,4 +1,4 @@
-"""Learning curves: training and test scores at growing training sizes, over repeated random splits."""
+"""Learning curves: training and test scores at growing training sizes, over random splits or folds."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverline.functions.numbers import uniform
 from coverline.functions.sql import aggregate, derive, literal, quote
-from coverline.models import classifiers, linear
+from coverline.models import bayes, classifiers, linear
 from coverline.models.moments import Moments, moments_of_subsets
 from coverline.models.passes import as_doubles, summarize_blocks
 from coverline.models.stages import Stage
@@ -24,13 +24,28 @@ TRAIN_SHARES = (0.1, 0.325, 0.55, 0.775, 1.0)
 
 @dataclass(frozen=True)
 class CurveDesign:
-    """Random splits, each with a test side and nested shares of its training side."""
+    """Splits, each with a test side and nested shares of its training side.
+
+    The test sides are drawn independently or, if ``folded``, divide the rows among them.
+    """
 
     splits: int
     shares: tuple[float, ...] = TRAIN_SHARES
     test_share: float = 0.2
     key: str = "game_id"
     seed: int = 0
+    folded: bool = False
+
+    @classmethod
+    def over_folds(cls, folds: int, **options) -> CurveDesign:
+        """The design in which each of some folds is the test side once."""
+        return cls(folds, test_share=1 / folds, folded=True, **options)
+
+    def place(self, split: int) -> str:
+        """The expression of a row's place in a split, from 0 to 1. The test side is at the top."""
+        if self.folded:
+            return f"({uniform([quote(self.key)], self.seed)} + {literal(split / self.splits)}) % 1"
+        return uniform([literal(split), quote(self.key)], self.seed)
 
     def limits(self) -> np.ndarray:
         """A row belongs to a share if its draw is below that share's limit."""
@@ -42,7 +57,8 @@ class CurveDesign:
 
     def subsets(self, draws: np.ndarray) -> np.ndarray:
         """Booleans by row, split and subset: the training shares in order, and then the test side."""
-        places = _split_mix(draws, self.splits)[:, :, None]
+        turns = np.arange(self.splits) / self.splits
+        places = ((draws[:, None] + turns) % 1 if self.folded else _split_mix(draws, self.splits))[:, :, None]
         return np.concatenate([places < self.limits(), places >= 1 - self.test_share], axis=2)
 
 
@@ -68,18 +84,34 @@ def svm_curve(examples: DataFrame, features: Sequence[str], label: str, cost: fl
     def fitted_on(block: np.ndarray) -> np.ndarray:
         return _flat(design.subsets(block[:, -1])[:, :, :-1])
 
-    def tally(block: np.ndarray) -> tuple:
-        subsets = design.subsets(block[:, -1])
-        train, test = subsets[:, :, :-1], subsets[:, :, -1:]
-        right = (classifiers.signed_inputs(block, width) @ fits.T > 0).reshape(train.shape)
-        return tuple(mask.sum(axis=0) for mask in (train, train & right, test, test & right))
-
     with cached(as_doubles(design.with_draw(examples), [*features, label, "_draw"])) as table:
         costs, active = np.full(models, cost), np.ones((models, width), dtype=bool)
         fits, _ = classifiers.minimize(table, classifiers.squared_hinge_loss, costs, active, members=fitted_on)
-        train_rows, train_right, test_rows, test_right = summarize_blocks(table, tally) or np.zeros(4)
-    with np.errstate(invalid="ignore"):
-        return _summary(examples.sparkSession, design, train_rows, train_right / train_rows, test_right / test_rows)
+        return _accuracy_curve(table, design, lambda block: classifiers.signed_inputs(block, width) @ fits.T > 0)
+
+
+def naive_bayes_curve(examples: DataFrame, features: Sequence[str], label: str, design: CurveDesign) -> DataFrame:
+    """The curve of Gaussian naive Bayes' accuracy on scaled features. One pass fits all models and one scores them."""
+
+    def powers(block: np.ndarray) -> np.ndarray:
+        return np.hstack([np.ones((len(block), 1)), block[:, :-2], block[:, :-2] ** 2])
+
+    def class_sums(block: np.ndarray) -> tuple:
+        members = _flat(design.subsets(block[:, -1])[:, :, :-1])
+        return (np.stack([(members.T & (block[:, -2] == value)) @ powers(block) for value in (0, 1)], axis=1),)
+
+    def right(block: np.ndarray) -> np.ndarray:
+        log_odds = powers(block) @ (terms[:, 1] - terms[:, 0]).T
+        return np.where(np.isnan(log_odds), np.nan, (log_odds > 0) == block[:, -2:-1])
+
+    with cached(as_doubles(design.with_draw(examples), [*features, label, "_draw"])) as table:
+        (sums,) = summarize_blocks(table, class_sums) or (np.zeros((1, 2, 1 + 2 * len(features))),)
+        rows = np.maximum(sums[..., :1], 1)
+        means, squares = np.split(sums[..., 1:] / rows, 2, axis=-1)
+        variances = bayes.smoothed_variances(sums[..., 0], means, np.maximum(squares - means**2, 0))
+        constants = np.log(rows) - (means**2 / variances + np.log(variances)).sum(axis=-1, keepdims=True) / 2
+        terms = np.concatenate([constants, means / variances, -0.5 / variances], axis=-1)
+        return _accuracy_curve(table, design, right)
 
 
 def learning_curve(
@@ -92,11 +124,12 @@ def learning_curve(
 
     def evaluate(trial: tuple[int, float]) -> tuple:
         split, limit = trial
-        drawn = derive(table, {"_draw": uniform([literal(split), quote(design.key)], design.seed)})
+        drawn = derive(table, {"_draw": design.place(split)})
         test_from = literal(1 - design.test_share)
         side = f"CASE WHEN _draw < {literal(limit)} THEN 'train' WHEN _draw >= {test_from} THEN 'test' END"
         sides = derive(drawn, {"_side": side}).where("_side IS NOT NULL")
-        model = fit(sides.where("_side = 'train'"))
+        train = sides.where("_side = 'train'")
+        model = None if train.isEmpty() else fit(train)
         if model is None:
             return 0, None, None
         scores = aggregate(model.transform(sides), ["_side"], {"rows": "count(*)", "score": score})
@@ -108,6 +141,20 @@ def learning_curve(
     return _summary(examples.sparkSession, design, *np.array(results, dtype=float).T.reshape(3, design.splits, -1))
 
 
+def _accuracy_curve(table: DataFrame, design: CurveDesign, right: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Score all models in one pass. ``right`` says, for each row of a block and each model, whether it was right."""
+
+    def tally(block: np.ndarray) -> tuple:
+        subsets = design.subsets(block[:, -1])
+        train, test = subsets[:, :, :-1], subsets[:, :, -1:]
+        hits = right(block).reshape(train.shape)
+        return tuple(counted.sum(axis=0) for counted in (train, train * hits, test, test * hits))
+
+    train_rows, train_right, test_rows, test_right = summarize_blocks(table, tally) or np.zeros(4)
+    with np.errstate(invalid="ignore"):
+        return _summary(table.sparkSession, design, train_rows, train_right / train_rows, test_right / test_rows)
+
+
 def _summary(
     spark: SparkSession, design: CurveDesign, rows: np.ndarray, train: np.ndarray, test: np.ndarray
 ) -> DataFrame:

@@ -6,14 +6,12 @@ solvers accept stacked moments and penalties, so a grid of fits costs one pass o
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from coverline.functions.sql import array, literal, quote
+from coverline.functions.sql import literal, quote
 from coverline.models.moments import Moments
 from coverline.models.stages import SqlStage
 
@@ -21,9 +19,13 @@ from coverline.models.stages import SqlStage
 SWEEP_GRID = (0.0001, 0.0003, 0.0006, 0.001, 0.003, 0.006, 0.01, 0.03, 0.06, 0.1, 0.3, 0.6, 1.0, 3.0, 6.0, 10.0)
 RIDGE_GRID = (0.1, 0.3, 0.9, 1.0, 1.3, 1.9, 2.0, 2.3, 2.9)
 
-_MAX_SWEEPS = 50_000
+MAX_SWEEPS = 1_000_000
+
 _TOLERANCE = 1e-10
-_logger = logging.getLogger(__name__)
+
+
+class NotConverged(ArithmeticError):
+    """A solver used up its steps before it reached the optimum."""
 
 
 def weighted_sum(values: Iterable[str], weights: Iterable[str], intercept: str) -> str:
@@ -69,11 +71,6 @@ class LinearModel(SqlStage):
 EVEN_CHANCES = LinearModel((), (), 0.0, logistic=True)
 
 
-def predict_with_each(df: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
-    """Score a grid of models in one scan: a row for each row and ``model_no``, with its ``prediction``."""
-    return df.selectExpr("*", f"posexplode({array(model.prediction() for model in models)}) AS (model_no, prediction)")
-
-
 def ridge(moments: Moments, alpha: float | np.ndarray) -> np.ndarray:
     """Minimize the sum of squared errors plus ``alpha`` times the sum of squared weights."""
     inputs = moments.scatter[..., :-1, :-1]
@@ -95,17 +92,15 @@ def lasso(moments: Moments, alpha: float | np.ndarray, l1_share: float = 1.0) ->
     give = np.divide(1.0, stiffness, out=np.zeros_like(stiffness), where=stiffness > 0)
     settled = _TOLERANCE * np.sqrt(np.abs(covariance[..., -1:, -1]))
     weights = np.zeros_like(stiffness)
-    for _ in range(_MAX_SWEEPS):
+    for _ in range(MAX_SWEEPS):
         before = weights.copy()
         for at in range(weights.shape[-1]):
             weights[..., at] = 0.0
             pull = target[..., at] - (inputs[..., at, :] * weights).sum(axis=-1)
             weights[..., at] = (pull - np.minimum(np.maximum(pull, -threshold), threshold)) * give[..., at]
         if not (np.abs(weights - before) * np.sqrt(np.abs(variances)) > settled).any():
-            break
-    else:
-        _logger.warning("the lasso has not converged after %d sweeps", _MAX_SWEEPS)
-    return _with_intercept(moments, weights)
+            return _with_intercept(moments, weights)
+    raise NotConverged(f"the lasso has not converged after {MAX_SWEEPS} sweeps")
 
 
 def squared_error(moments: Moments, coefficients: np.ndarray) -> np.ndarray:

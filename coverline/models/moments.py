@@ -40,6 +40,20 @@ def moments_of(df: DataFrame, columns: Sequence[str]) -> Moments:
     return Moments(*found) if found else Moments.empty(len(columns))
 
 
+def pairwise_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Moments:
+    """The stacked moments of each pair of columns over the rows that have both, in one pass."""
+    columns = sorted({name for pair in pairs for name in pair})
+    places = [[columns.index(name) for name in pair] for pair in pairs]
+
+    def describe(block: np.ndarray) -> tuple:
+        present = ~np.isnan(block.T)
+        complete = (block.T[[a, b]].compress(present[a] & present[b], axis=1).T for a, b in places)
+        return tuple(map(np.stack, zip(*(_describe(rows) if len(rows) else Moments.empty(2) for rows in complete))))
+
+    found = summarize_blocks(as_doubles(df, columns), describe, _combine)
+    return Moments(*(found or describe(np.empty((0, len(columns))))))
+
+
 def moments_by(df: DataFrame, columns: Sequence[str], group: str) -> dict[int, Moments]:
     """The moments for each value of an integer or boolean column with few values, such as a fold or a season."""
 

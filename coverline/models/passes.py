@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import functools
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
 import coverline
@@ -23,9 +25,7 @@ FAN_IN = 64
 
 _SUMMARY_SCHEMA = "summary binary"
 _BLOCK_ROWS = 2_000
-_SMALLEST_SHARD = 4_000
 _LARGEST_SHARD = 1_000_000
-_FEW_SHARDS = 8
 
 
 def add(left: tuple, right: tuple) -> tuple:
@@ -43,22 +43,47 @@ def summarize_blocks(df: DataFrame, summarize: Callable[[np.ndarray], Any], merg
     return _merge_over_tasks(df, lambda blocks: map(summarize, blocks), merge)
 
 
-def summarize_shards(df: DataFrame, summarize: Callable[[np.ndarray], Any], merge: Callable = add) -> Any:
-    """Like :func:`summarize_blocks`, but each partition of a table from :func:`in_shards` is one matrix."""
+@contextmanager
+def cached_blocks(df: DataFrame) -> Iterator[RDD]:
+    """The rows as single-precision matrices on the executors, for learners that make hundreds of short passes.
 
-    def whole(blocks: Iterator[np.ndarray]) -> list:
-        parts = list(blocks)
-        return [summarize(np.concatenate(parts))] if parts else []
+    A pass over an RDD needs no planning and no conversion, which is most of what such a pass would cost otherwise.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            yield pa.record_batch({"summary": [pickle.dumps(block.astype(np.float32))]})
+
+    blocks = df.mapInArrow(pack, _SUMMARY_SCHEMA).rdd.map(lambda row: pickle.loads(row.summary))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield blocks
+    finally:
+        blocks.unpersist()
+
+
+def sum_over_tasks(blocks: RDD, summarize: Callable[[Iterator[np.ndarray]], Iterable[tuple]]) -> tuple | None:
+    """The sum of the summaries that every task makes of its :func:`cached_blocks`; ``None`` if there are none."""
+
+    def run(own_blocks: Iterator[np.ndarray]) -> Iterable[tuple]:
+        # A worker collects garbage after every task. Leaving out its imported modules halves the time of a short one.
+        if not gc.get_freeze_count():
+            gc.freeze()
+        return summarize(own_blocks)
+
+    def merge(left: tuple | None, right: tuple | None) -> tuple | None:
+        return add(left, right) if left and right else left or right
 
-    return _merge_over_tasks(df, whole, merge)
+    levels = math.ceil(math.log(max(blocks.getNumPartitions(), 2), FAN_IN))
+    return blocks.mapPartitions(run).treeAggregate(None, merge, merge, levels)
 
 
 def in_shards(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """About ``rows`` rows in partitions of bounded size, whose content and order depend on the keys alone.
+    """About ``rows`` rows in partitions of bounded size, at least one per core, laid out by their keys alone.
 
     Learners that draw random numbers row by row give the same model only if the rows lie the same way.
     """
-    shards = max(math.ceil(rows / _LARGEST_SHARD), min(_FEW_SHARDS, rows // _SMALLEST_SHARD), 1)
+    shards = max(math.ceil(rows / _LARGEST_SHARD), df.sparkSession.sparkContext.defaultParallelism)
     shuffled = df.repartition(shards, key).selectExpr("*", f"xxhash64({quote(key)}) AS _order")
     return shuffled.sortWithinPartitions("_order", key).drop("_order")
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from coverline.functions.sql import array, derive, literal, quote
+from coverline.functions.sql import array, derive, double, literal, quote
 from coverline.models.stages import SqlStage
 
 
@@ -52,6 +52,10 @@ class Scaler(SqlStage):
     def replaced(self) -> Sequence[str]:
         return self.features
 
+    def only(self, features: Sequence[str]) -> Scaler:
+        """The scaling of some of the features."""
+        return Scaler(*zip(*(entry for entry in self.table() if entry[0] in features)), self.rows)
+
     def fill_gaps(self, df: DataFrame) -> DataFrame:
         """Leave the features unscaled, but replace each gap by the feature's mean."""
         return derive(df, {name: f"coalesce({quote(name)}, {literal(mean or 0.0)})" for name, mean, _ in self.table()})
@@ -59,3 +63,22 @@ class Scaler(SqlStage):
     def table(self) -> list[tuple[str, float | None, float]]:
         """Name, mean and deviation of each feature, in order."""
         return list(zip(self.features, self.means, self.deviations))
+
+
+@dataclass(frozen=True)
+class Stretch(SqlStage):
+    """Maps predictions from ``low`` to ``high`` onto 0 to 1, and any beyond to those ends. Without a range, to null."""
+
+    low: float | None
+    high: float | None
+
+    def of(self, value: str) -> str:
+        """The expression of a stretched value."""
+        low, high = double(self.low), double(self.high)
+        return f"try_divide(least(greatest({value}, {low}), {high}) - {low}, {high} - {low})"
+
+    def outputs(self) -> dict[str, str]:
+        return {"prediction": self.of("prediction")}
+
+    def replaced(self) -> Sequence[str]:
+        return ("prediction",)

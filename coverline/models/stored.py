@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from coverline.models.linear import LinearModel, weighted_sum
 from coverline.schema import EFF9, TABLES
-from coverline.sources.store import Store
 from coverline.sources.tables import small_table
 
 MODELS = "stored_models"
@@ -20,12 +19,12 @@ MODELS_PER_SCAN = 1000
 _WEIGHTS = tuple(f"w_{feature}" for feature in EFF9)
 
 
-def add_model(store: Store, name: str, model: LinearModel) -> None:
-    """Add a logistic model on the scaled EFF9 features to the store's table of models, as its newest."""
-    earlier = store.read(MODELS)
-    model_id = earlier.selectExpr("coalesce(max(model_id), 0) + 1").first()[0]
-    row = (model_id, name, dt.datetime.now(dt.UTC).replace(tzinfo=None), model.intercept, *model.weights)
-    store.write(MODELS, earlier.union(small_table(store.spark, [row], TABLES[MODELS])))
+def with_new_model(models: DataFrame, name: str, model: LinearModel) -> DataFrame:
+    """The table with a logistic model on the scaled EFF9 features added as its newest."""
+    last_id, last_saved = models.selectExpr("coalesce(max(model_id), 0)", "max(saved_at)").first()
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    row = (last_id + 1, name, max(now, last_saved or now), model.intercept, *model.weights)
+    return models.union(small_table(models.sparkSession, [row], TABLES[MODELS]))
 
 
 def newest_model(models: DataFrame) -> tuple[int, LinearModel] | None:

@@ -22,7 +22,7 @@ from coverline.operators.games import games_from, history_before, seasons_from,
 from coverline.operators.sides import side_columns, with_differentials, with_side_statistics
 from coverline.operators.splits import with_holdout
 from coverline.schema import LEAGUE_SEASON, statistics_of
-from coverline.workspace import materialize
+from coverline.workspace import materialize, stored
 
 LABELS = ("margin", "result_line", "home_win")
 
@@ -76,7 +76,10 @@ class History:
 
 
 class Study(History):
-    """A :class:`History` together with the later games, both taken from a single pass over the games."""
+    """A :class:`History` together with the later games, both taken from a single pass over the games.
+
+    That pass is stored by season, so a fit reads no later season and the matchups read no earlier one.
+    """
 
     def __init__(
         self,
@@ -87,7 +90,7 @@ class Study(History):
         holdout_share: float = 0.2,
         predict_from: dt.date | None = None,
     ):
-        self._measured = materialize(measured_games(games, statistics_of(features)))
+        self._measured = stored(measured_games(games, statistics_of(features)), split_by=["season"])
         self._overrides = overrides
         self._predict_from = predict_from or cutoff
         super().__init__(_examples(self._measured.where("played"), features), features, cutoff, holdout_share)

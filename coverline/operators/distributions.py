@@ -17,6 +17,17 @@ from coverline.sources.tables import small_table
 from coverline.workspace import materialize
 
 _RANKS_PER_ROW = 4096
+_MOMENTS = {
+    "n": "count(value)",
+    "mean": "avg(value)",
+    "g1": "skewness(value)",
+    "g2": "kurtosis(value)",
+    "varies": "min(value) < max(value)",
+}
+_SHAPE = (
+    "IF(varies AND n > 2, g1 * sqrt(n * (n - 1D)) / (n - 2), NULL) AS skewness",
+    "IF(varies AND n > 3, ((n + 1) * g2 + 6) * (n - 1) / ((n - 2D) * (n - 3)), NULL) AS kurtosis",
+)
 
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
@@ -47,25 +58,38 @@ def pair_counts(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFr
 
 def shape(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's count, mean, and skewness and excess kurtosis corrected for the size of the sample."""
-    moments = {
-        "n": "count(*)",
-        "mean": "avg(value)",
-        "g1": "skewness(value)",
-        "g2": "kurtosis(value)",
-        "varies": "min(value) < max(value)",
+    moments = aggregate(_stacked(df, columns), ["column_no"], _MOMENTS)
+    return _for_every_column(moments, columns).selectExpr("variable", "n", "mean", *_SHAPE)
+
+
+def in_long_form(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """A row with ``variable`` and ``value`` for each row and column, nulls included, beside the columns to ``keep``."""
+    cells = array(struct({"variable": literal(name), "value": f"double({quote(name)})"}) for name in columns)
+    return df.selectExpr(*map(quote, dict.fromkeys(keep)), f"inline({cells})")
+
+
+def panel_summary(df: DataFrame, columns: Sequence[str], target: str, by: Sequence[str]) -> DataFrame:
+    """For each group and column: counts, mean, range, shape and the correlation with the target where both vary."""
+    both = f"value IS NOT NULL AND {quote(target)} IS NOT NULL"
+    paired = {"_x": f"IF({both}, value, NULL)", "_y": f"IF({both}, double({quote(target)}), NULL)"}
+    pearson = "greatest(-1D, least(1D, try_divide(covar_pop(_x, _y), stddev_pop(_x) * stddev_pop(_y))))"
+    more = {
+        "missing": "count_if(value IS NULL)",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+        "target_correlation": f"IF(min(_x) < max(_x) AND min(_y) < max(_y), {pearson}, NULL)",
     }
-    return _for_every_column(aggregate(_stacked(df, columns), ["column_no"], moments), columns).selectExpr(
-        "variable",
-        "n",
-        "mean",
-        "IF(varies AND n > 2, g1 * sqrt(n * (n - 1D)) / (n - 2), NULL) AS skewness",
-        "IF(varies AND n > 3, ((n + 1) * g2 + 6) * (n - 1) / ((n - 2D) * (n - 3)), NULL) AS kurtosis",
-    )
+    summary = aggregate(derive(in_long_form(df, columns, [*by, target]), paired), [*by, "variable"], _MOMENTS | more)
+    figures = ("n", "missing", "mean", "min_value", "max_value", *_SHAPE, "target_correlation")
+    return summary.selectExpr(*map(quote, by), "variable", *figures)
 
 
-def kernel_density(df: DataFrame, column: str, by: Sequence[str], points: int = 100) -> DataFrame:
+def kernel_density(
+    df: DataFrame, column: str, by: Sequence[str], points: int = 100, grid_by: Sequence[str] | None = None
+) -> DataFrame:
     """Each group's Gaussian kernel ``density`` with Scott's bandwidth, on one grid from 0 to the overall maximum.
 
+    With ``grid_by``, the groups that agree in those columns share a grid from their minimum to their maximum.
     Equal values are counted first, so a kernel is evaluated once per distinct value and not once per row.
     """
     values = df.selectExpr(*map(quote, by), f"double({quote(column)}) AS _value").where("_value IS NOT NULL")
@@ -75,11 +99,13 @@ def kernel_density(df: DataFrame, column: str, by: Sequence[str], points: int =
         "_low": "min(_value)",
         "_high": "max(_value)",
     }
-    groups = with_summary(aggregate(values, by, spread), (), {"_end": "max(_high)"}).where("_low < _high")
+    ends = {"_start": "min(0D)" if grid_by is None else "min(_low)", "_end": "max(_high)"}
+    groups = with_summary(aggregate(values, by, spread), grid_by or (), ends).where("_low < _high")
     kernels = lookup(values.groupBy(*by, "_value").count(), groups, by)
-    grid = kernels.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
+    dealt = kernels.repartition(shuffle_tasks(df), *by, "_value")
+    grid = dealt.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
     kernel = "exp(-pow((value - _value) / _width, 2) / 2) / (_width * sqrt(2 * pi()))"
-    located = derive(grid, {"value": f"_end * point / {points - 1}"})
+    located = derive(grid, {"value": f"_start + (_end - _start) * point / {points - 1}"})
     return aggregate(located, [*by, "point", "value"], {"density": f"sum(count / _n * {kernel})"})
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from coverline.functions import betting
-from coverline.functions.sql import aggregate
+from coverline.functions.sql import aggregate, array
 
 
 class SweepRecord(NamedTuple):
@@ -59,11 +59,12 @@ def pick_record(picks: DataFrame, by: Sequence[str] = (), **more: str) -> DataFr
     return aggregate(picks, by, record | more).where("graded > 0")
 
 
-def sweep_records(picks: DataFrame, models: int) -> list[SweepRecord]:
-    """The record of each model of a sweep, from graded picks whose ``model_no`` counts from 0."""
-    records = pick_record(picks, ["model_no"]).collect()
-    found = {row.model_no: SweepRecord(row.graded, row.hits, row.hit_rate) for row in records}
-    return [found.get(number, SweepRecord(0, 0, None)) for number in range(models)]
+def sweep_records(picks: DataFrame, models: int, periods: Sequence[str]) -> list[list[SweepRecord]]:
+    """For each condition in ``periods``, every model's record, from graded picks whose ``model_no`` counts from 0."""
+    tallies = array(f"array(count_if({when} AND hit IS NOT NULL), count_if({when} AND hit = 1))" for when in periods)
+    found = dict(aggregate(picks, ["model_no"], {"tallies": tallies}).collect())
+    by_model = [found.get(number, [(0, 0)] * len(periods)) for number in range(models)]
+    return [[SweepRecord(n, hits, hits / n if n else None) for n, hits in period] for period in zip(*by_model)]
 
 
 def most_hits(records: Sequence[SweepRecord]) -> int:

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverline.functions.sql import aggregate, array, derive, literal, quote, struct
+from coverline.models.moments import pairwise_moments
 from coverline.operators.relational import lookup, shuffle_tasks
 from coverline.sources.tables import small_table
 
 _NORMAL_95 = 1.96
 
-# Enough for an error of 0.8%, and few enough for the sum of their 48-bit minima to fit in a bigint.
-_BUCKETS = 2**14
+# A sketch of 2 ** 14 registers has a standard error of 0.8%.
+_SKETCH_BITS = 14
 
 
 def exact_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -42,23 +43,17 @@ def exact_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approximate_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's type, count of values and estimated number of distinct values, to within about 1%.
 
-    Values are hashed into a fixed number of buckets that keep only their smallest hash, so no task shuffles more
-    than those, whatever the data. The more distinct values, the smaller these minima: the estimate is the rate
-    of a Poisson process with these first arrivals. Neither repeats nor the order of rows can change it.
+    One aggregation keeps a HyperLogLog sketch per column, so a task passes on a few kilobytes whatever the data.
     """
     types = dict(df.dtypes)
-    values = (_present(name, types[name]) for name in columns)
-    hashes = array(f"IF({value} IS NULL, NULL, xxhash64({value}))" for value in values)
-    cells = df.selectExpr(f"posexplode({hashes}) AS (column_no, hash)").na.drop()
-    cells = cells.selectExpr(
-        "column_no", f"pmod(hash, {_BUCKETS}) AS bucket", "shiftrightunsigned(hash, 16) AS arrival"
-    )
-    buckets = aggregate(cells, ["column_no", "bucket"], {"present": "count(*)", "first": "min(arrival)"})
-    waited = f"(sum(first) / {literal(2.0**48)} + {_BUCKETS} - count(*))"
-    estimates = {"present": "sum(present)", "approx_levels": f"bigint(round({_BUCKETS} * count(*) / {waited}))"}
-    typed = [(number, name, types[name]) for number, name in enumerate(columns)]
-    listed = small_table(df.sparkSession, typed, "column_no int, column_name string, data_type string")
-    return listed.join(aggregate(buckets, ["column_no"], estimates), "column_no", "left").drop("column_no").na.fill(0)
+
+    def summary(name: str) -> str:
+        value = _present(name, types[name])
+        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"
+        described = {"column_name": literal(name), "data_type": literal(types[name])}
+        return struct(described | {"present": f"count({value})", "approx_levels": f"hll_sketch_estimate({sketch})"})
+
+    return df.selectExpr(f"{array(map(summary, columns))} AS columns").selectExpr("inline(columns)")
 
 
 def group_means(df: DataFrame, by: Sequence[str], target: str) -> DataFrame:
@@ -94,17 +89,12 @@ def bootstrap_means(df: DataFrame, by: Sequence[str], target: str, resamples: in
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's correlation of each pair over the ``games`` that have both; null if either is constant there."""
     unordered = sorted({tuple(sorted(pair)) for pair in pairs})
-    columns = sorted({name for pair in unordered for name in pair})
-    positions = array(struct({"first": str(columns.index(a)), "second": str(columns.index(b))}) for a, b in unordered)
-    values = df.selectExpr(f"{array(f'double({quote(name)})' for name in columns)} AS values")
-    paired = values.selectExpr("values", f"posexplode({positions}) AS (pair_no, pair)")
-    paired = paired.selectExpr("pair_no", "values[pair.first] AS x", "values[pair.second] AS y").na.drop()
-    pearson = "greatest(-1D, least(1D, try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))))"
-    measures = {"games": "count(*)", "correlation": f"IF(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL)"}
-    asked = [(a, b, unordered.index(tuple(sorted((a, b))))) for a, b in pairs]
-    names = small_table(df.sparkSession, asked, "variable_a string, variable_b string, pair_no int")
-    found = names.join(aggregate(paired, ["pair_no"], measures), "pair_no", "left")
-    return found.drop("pair_no").na.fill(0, ["games"])
+    moments = pairwise_moments(df, unordered)
+    spreads = np.sqrt(moments.scatter[:, 0, 0]) * np.sqrt(moments.scatter[:, 1, 1])
+    pearson = np.clip(moments.scatter[:, 0, 1] / np.where(spreads > 0, spreads, np.nan), -1, 1)
+    found = dict(zip(unordered, zip(moments.rows.astype(int).tolist(), pearson.tolist())))
+    rows = [(*pair, *found[tuple(sorted(pair))]) for pair in pairs]
+    return small_table(df.sparkSession, rows, "variable_a string, variable_b string, games bigint, correlation double")
 
 
 def correlate_all(df: DataFrame, columns: Sequence[str]) -> DataFrame:

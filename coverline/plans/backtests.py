@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverline.functions import betting
 from coverline.functions.sql import derive, double
-from coverline.models import bayes, classifiers, grouped, linear, network, totals, trees
+from coverline.models import bayes, classifiers, grouped, linear, recipes, totals
 from coverline.models.moments import Moments, moments_by
+from coverline.models.predictors import Predictor, sweep
+from coverline.models.scaling import Stretch
 from coverline.operators import form, metrics, picks
 from coverline.operators.calendar import from_week
 from coverline.operators.games import games_from, history_before, with_result
@@ -76,8 +78,8 @@ def lasso_sweep_backtest(
     scores = linear.explained_share(test, fits)
 
     models = [linear.LinearModel.of(EFF8, fit) for fit in fits]
-    trials = linear.predict_with_each(study.matchups(FIRST_BACKTEST_WEEK, last_week), models)
-    records = metrics.sweep_records(picks.graded_lines(trials, "prediction"), len(models))
+    matchups = study.matchups(FIRST_BACKTEST_WEEK, last_week)
+    (records,) = sweep([Predictor(EFF8, [model], "line") for model in models], matchups)
     best = metrics.most_hits(records)
 
     rows = [
@@ -86,8 +88,8 @@ def lasso_sweep_backtest(
     ]
     weights = ", ".join(f"w_{feature} double" for feature in EFF8)
     results = "holdout_r2 double, graded bigint, hits bigint, hit_rate double, best boolean"
-    sweep = small_table(spark, rows, f"alpha double, intercept double, {weights}, {results}")
-    return publish(sweep, "sweep", output, best_alpha=linear.SWEEP_GRID[best], hit_rate=records[best].hit_rate)
+    table = small_table(spark, rows, f"alpha double, intercept double, {weights}, {results}")
+    return publish(table, "sweep", output, best_alpha=linear.SWEEP_GRID[best], hit_rate=records[best].hit_rate)
 
 
 def forest_backtest(
@@ -101,15 +103,15 @@ def forest_backtest(
 ) -> DataFrame:
     """Pick against the spread with a random forest of ``size`` trees, read as the chance of a home win.
 
-    Publishes ``picks`` and reports their hit rate.
+    Publishes ``picks`` and the ``model``, and reports the hit rate.
     """
     study = load_study(spark, data_dir, EFF9, cutoff)
-    model = trees.fit_divided_forest(study.train, EFF9, "home_win", "game_id", size, depth) or linear.EVEN_CHANCES
+    model = recipes.win_forest(study, size, depth)
     holdout_r2 = metrics.measure(model.transform(study.test), metrics.r_squared("home_win", "prediction"))
     predicted = model.transform(study.matchups(FIRST_BACKTEST_WEEK).where("played"))
     graded = picks.graded_probabilities(predicted, "prediction")
     sheet = graded.selectExpr(*GRADED_PICK, f"{double(holdout_r2)} AS holdout_r2")
-    return _publish_graded(sheet, output, holdout_r2=holdout_r2)
+    return _publish_graded(sheet, output, model=model.after(study.scaler), holdout_r2=holdout_r2)
 
 
 def neural_classifier_backtest(
@@ -123,13 +125,14 @@ def neural_classifier_backtest(
 ) -> DataFrame:
     """Pick against the spread with the chance of a home win from a network of three hidden layers.
 
-    Publishes ``picks`` and reports their hit rate.
+    Publishes ``picks`` and the ``model``, and reports the hit rate and the steps taken.
     """
     study = load_study(spark, data_dir, RAW8, cutoff)
-    model = network.fit_network(study.sharded(study.train), RAW8, "home_win", [units] * 3, steps, logistic=True)
+    model = recipes.win_network(study, units, steps)
     predicted = model.transform(study.matchups(FIRST_BACKTEST_WEEK).where("played"))
     sheet = picks.graded_probabilities(predicted, "prediction").selectExpr(*GRADED_PICK)
-    return _publish_graded(sheet, output, holdout_accuracy=study.holdout_accuracy(model))
+    figures = {"steps": model.stages[0].steps_taken, "holdout_accuracy": study.holdout_accuracy(model)}
+    return _publish_graded(sheet, output, model=model.after(study.scaler), **figures)
 
 
 def neural_regressor_backtest(
@@ -143,16 +146,18 @@ def neural_regressor_backtest(
 ) -> DataFrame:
     """Pick against the spread with a regression network whose scores are stretched into chances from 0 to 1.
 
-    The stretch uses the scores of all graded games, later weeks included. Publishes ``picks`` and reports
-    their hit rate and the mean squared error on held-out history.
+    The stretch uses the scores of all graded games, later weeks included. Publishes ``picks`` and the ``model``,
+    which keeps that stretch, and reports the hit rate, the steps taken and the mean squared error on held-out history.
     """
     study = load_study(spark, data_dir, RAW8, cutoff)
-    model = network.fit_network(study.sharded(study.train), RAW8, "home_win", [units] * 3, steps, logistic=False)
+    model = recipes.win_network(study, units, steps, logistic=False)
     holdout_mse = metrics.measure(model.transform(study.test), metrics.mean_squared_error("home_win", "prediction"))
     predicted = model.transform(study.matchups(FIRST_BACKTEST_WEEK).where("played"))
     scores = materialize(predicted.selectExpr(*GAME_WEEK, *picks.GRADING_COLUMNS, "prediction AS raw_score"))
-    sheet = picks.graded_probabilities(picks.with_rescaled(scores, "raw_score", "stretched"), "stretched")
-    return _publish_graded(sheet.selectExpr(*GRADED_PICK, "raw_score"), output, holdout_mse=holdout_mse)
+    stretch = Stretch(*scores.selectExpr("min(raw_score)", "max(raw_score)").first())
+    sheet = picks.graded_probabilities(scores, stretch.of("raw_score")).selectExpr(*GRADED_PICK, "raw_score")
+    saved = Predictor(RAW8, [study.scaler, *model.stages, stretch], "probability")
+    return _publish_graded(sheet, output, model=saved, steps=model.stages[0].steps_taken, holdout_mse=holdout_mse)
 
 
 def walk_forward_backtest(
@@ -194,11 +199,18 @@ def point_total_backtest(
 
 
 def _publish_graded(
-    sheet: DataFrame, output: str | None, name: str = "picks", rate: str = "hit_rate", **figures
+    sheet: DataFrame,
+    output: str | None,
+    name: str = "picks",
+    rate: str = "hit_rate",
+    model: Predictor | None = None,
+    **figures,
 ) -> DataFrame:
     """Publish rows that have a ``hit``, report the share of hits with the other figures and return them as stored."""
     store = Store(sheet.sparkSession, output)
     store.write(name, sheet)
+    if model:
+        model.save(store.new_location("model"))
     stored = store.read(name)
     store.report(**figures, **{rate: metrics.measure(stored, "avg(hit)")})
     store.commit()

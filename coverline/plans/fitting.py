@@ -7,18 +7,18 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from coverline.models import bayes, classifiers, curves, grouped, linear, trees
+from coverline.models import classifiers, curves, grouped, linear, trees
 from coverline.models.moments import moments_of
+from coverline.models.recipes import WIN_MODEL_COST
 from coverline.models.study import History, training_examples
 from coverline.operators import metrics, splits
 from coverline.operators.games import games_from, history_before, with_result
 from coverline.plans.inputs import BACKTEST_START, PICKS_START, load_games, load_history
 from coverline.schema import EFF8, EFF9, FEATURES, VOL8
 from coverline.sources.tables import small_table
-from coverline.workspace import cached, materialize
+from coverline.workspace import cached, materialize, stored
 
-# The cost of the logistic model that the weekly picks rely on, and how many features survive elimination.
-WIN_MODEL_COST = 0.003
+# How many features survive elimination.
 KEPT_FEATURES = 4
 
 
@@ -41,7 +41,8 @@ def shuffle_splits(
 def stratified_folds(spark: SparkSession, data_dir: str, *, cutoff: dt.date = PICKS_START, folds: int = 5) -> DataFrame:
     """Cross-validation folds of the history that all have the same share of home wins."""
     history = with_result(history_before(load_games(spark, data_dir), cutoff))
-    return splits.with_stratified_folds(history.selectExpr("game_id", "home_win"), ["game_id"], "home_win", folds)
+    outcomes = materialize(history.selectExpr("game_id", "home_win"))
+    return splits.with_stratified_folds(outcomes, ["game_id"], "home_win", folds)
 
 
 def logistic_fit(
@@ -86,7 +87,7 @@ def lasso_path(spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST
 
 def ridge_path(spark: SparkSession, data_dir: str, *, cutoff: dt.date = PICKS_START) -> DataFrame:
     """Ridge fits of the margin at nine penalties, each with its R-squared on the box scores from the cutoff on."""
-    history = load_history(spark, data_dir, VOL8, cutoff)
+    history = History(stored(training_examples(load_games(spark, data_dir), VOL8), split_by=["season"]), VOL8, cutoff)
     alphas = linear.RIDGE_GRID if history.games else ()
     columns = [*VOL8, "margin"]
     fits = linear.ridge(moments_of(history.scaled, columns), np.array(alphas))
@@ -122,38 +123,51 @@ def tree_importances(spark: SparkSession, data_dir: str, *, cutoff: dt.date = PI
 
 
 def svm_learning_curve(
-    spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, count: int = 10
+    spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, count: int = 10, folded: bool = False
 ) -> DataFrame:
-    """Whether more history would help the winner classifier: its accuracy at five training sizes."""
+    """Whether more history would help the winner classifier: its accuracy at five training sizes.
+
+    Scores are averaged over ``count`` random splits or, if ``folded``, over that many folds.
+    """
     history = load_history(spark, data_dir, EFF8, cutoff)
     examples = history.scaler.fill_gaps(history.unscaled)
-    return _with_history_size(curves.svm_curve(examples, EFF8, "home_win", 1.0, curves.CurveDesign(count)), history)
+    return _with_history_size(curves.svm_curve(examples, EFF8, "home_win", 1.0, _design(count, folded)), history)
 
 
 def lasso_learning_curve(
-    spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, count: int = 100, alpha: float = 10.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: dt.date = BACKTEST_START,
+    count: int = 100,
+    folded: bool = False,
+    alpha: float = 10.0,
 ) -> DataFrame:
-    """Whether more history would help the spread regression: its R-squared at five training sizes."""
+    """Whether more history would help the spread regression: its R-squared at five training sizes.
+
+    Scores are averaged over ``count`` random splits or, if ``folded``, over that many folds.
+    """
     history = load_history(spark, data_dir, EFF8, cutoff)
     examples = history.scaler.fill_gaps(history.unscaled)
-    curve = curves.lasso_curve(examples, EFF8, "result_line", alpha, curves.CurveDesign(count))
-    return _with_history_size(curve, history)
+    return _with_history_size(curves.lasso_curve(examples, EFF8, "result_line", alpha, _design(count, folded)), history)
 
 
 def naive_bayes_learning_curve(
-    spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, count: int = 3
+    spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, count: int = 100, folded: bool = False
 ) -> DataFrame:
-    """Whether more history would help the naive Bayes yardstick: its accuracy at five training sizes."""
+    """Whether more history would help the naive Bayes yardstick: its accuracy at five training sizes.
+
+    Scores are averaged over ``count`` random splits or, if ``folded``, over that many folds.
+    """
     history = load_history(spark, data_dir, EFF8, cutoff)
-    curve = curves.learning_curve(
-        history.scaled.selectExpr("game_id", *EFF8, "home_win"),
-        lambda examples: bayes.fit_naive_bayes(examples, EFF8, "home_win"),
-        metrics.accuracy("home_win", "int(prediction > 0.5D)"),
-        curves.CurveDesign(count),
-    )
+    curve = curves.naive_bayes_curve(history.scaled, EFF8, "home_win", _design(count, folded))
     return _with_history_size(curve, history)
 
 
+def _design(count: int, folded: bool) -> curves.CurveDesign:
+    return curves.CurveDesign.over_folds(count) if folded else curves.CurveDesign(count)
+
+
 def _with_history_size(curve: DataFrame, history: History) -> DataFrame:
     size = f"{history.games}L AS history_games"
     return curve.selectExpr("train_share", "splits", size, "* EXCEPT (train_share, splits)")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverline.operators import metrics, picks
 from coverline.operators.games import with_cover, with_market, with_result
-from coverline.operators.relational import lookup
 from coverline.plans.inputs import load_forecasts, load_games
 from coverline.schema import LEAGUE_SEASON
+from coverline.workspace import materialize
 
 _FORECASTER_SEASON = ("forecaster_id", "season")
 
@@ -21,7 +21,8 @@ def forecast_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescaled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines from raw scores that are first stretched to run from 0 to 1 for each forecaster."""
-    rescaled = picks.with_rescaled(load_forecasts(spark, data_dir), "home_prob", "rescaled_prob", by=["forecaster_id"])
+    scores = materialize(load_forecasts(spark, data_dir).selectExpr(*picks.FORECAST_KEY, "home_prob"))
+    rescaled = picks.with_rescaled(scores, "home_prob", "rescaled_prob", by=["forecaster_id"])
     lines = picks.with_ladder_line(rescaled, "rescaled_prob")
     return lines.selectExpr(*picks.FORECAST_KEY, "home_prob", "rescaled_prob", "model_line")
 
@@ -62,4 +63,4 @@ def market_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _forecasts_of_played_games(spark: SparkSession, data_dir: str) -> DataFrame:
     results = with_result(load_games(spark, data_dir).where("played"))
-    return lookup(load_forecasts(spark, data_dir), results, ["game_id"])
+    return load_forecasts(spark, data_dir).join(results, "game_id")

@@ -25,9 +25,8 @@ from coverline.plans.inputs import (
     load_study,
 )
 from coverline.schema import EFF8, FEATURES, LEAGUE_SEASON, STATISTICS, TEAM_WEEK, VOL8, statistics_of
-from coverline.sources.folders import Folder
 from coverline.sources.store import Store
-from coverline.sources.tables import read_table, table_path
+from coverline.sources.tables import read_table, table_fingerprint
 from coverline.workspace import materialize
 
 LAST_WEEK = 21
@@ -38,7 +37,7 @@ _FIXTURE = ("game_id", *LEAGUE_SEASON, "week", "game_date", "home_team", "away_t
 
 def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's season-to-date averages going into every week in which it has a game."""
-    return _form_table(load_games(spark, data_dir), load_overrides(spark, data_dir))
+    return form.weekly_form(load_scheduled(spark, data_dir, STATISTICS))
 
 
 def team_form_calendar(
@@ -97,7 +96,7 @@ def incremental_form_refresh(
     """
     records, overrides = read_table(spark, data_dir, "scraped_games"), load_overrides(spark, data_dir)
     store = Store(spark, output)
-    calendar = Folder(spark, table_path(data_dir, "week_overrides")).fingerprint()
+    calendar = table_fingerprint(spark, data_dir, "week_overrides")
 
     def apply(delivery: DataFrame) -> None:
         change = maintenance.apply_scrapes(store, delivery)

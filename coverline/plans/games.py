@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from coverline.models.study import training_examples
-from coverline.operators import calendar, games, sides
-from coverline.plans.inputs import PICKS_START, load_games, load_overrides
+from coverline.operators import calendar, calibration, games, sides
+from coverline.plans.inputs import PICKS_START, load_games, load_overrides, load_scheduled
 from coverline.schema import FEATURES, LEAGUE_SEASON, SIDES, STATISTICS, statistics_of
+from coverline.workspace import stored
 
 LEGACY_FEATURES = (
     "yards_diff",
@@ -33,6 +34,11 @@ def market_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quoted.selectExpr("game_id", "favourite", "quoted_line", "home_line", "market_total")
 
 
+def ladder_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each league's own ladder from lines to the favourite's chance of winning, beside the fixed one of the picks."""
+    return calibration.calibrate_ladder(games.with_market(load_games(spark, data_dir)), ["league_id"])
+
+
 def game_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """What there is to predict about each played game: margin, winner and result against the spread."""
     labelled = games.with_cover(games.with_result(games.with_market(load_games(spark, data_dir).where("played"))))
@@ -41,7 +47,8 @@ def game_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's week of its season. Weeks turn on Tuesdays, and a manual calendar entry takes priority."""
-    weeks = calendar.with_weeks(load_games(spark, data_dir), load_overrides(spark, data_dir))
+    dated = stored(load_games(spark, data_dir).selectExpr("game_id", *LEAGUE_SEASON, "game_date"))
+    weeks = calendar.with_weeks(dated, load_overrides(spark, data_dir))
     return weeks.selectExpr("game_id", *LEAGUE_SEASON, "game_date", "calendar_week", "week", "overridden")
 
 
@@ -90,8 +97,8 @@ def box_score_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game twice, once from each team's side, with its week and the 17 side statistics."""
-    weeks = calendar.with_weeks(load_games(spark, data_dir), load_overrides(spark, data_dir))
-    stacked = sides.stack_sides(sides.with_side_statistics(weeks), ["game_id", *LEAGUE_SEASON, "week", "played"])
+    scheduled = load_scheduled(spark, data_dir, STATISTICS)
+    stacked = sides.stack_sides(scheduled, ["game_id", *LEAGUE_SEASON, "week", "played"])
     return stacked.selectExpr("game_id", "side", *LEAGUE_SEASON, "week", "team", "opponent", "played", *STATISTICS)
 
 

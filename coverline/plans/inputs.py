@@ -1,12 +1,13 @@
 """What the jobs start from: the tables of a data folder, cleaned, and the default dates and weeks.
 
-The output folder of a job can serve as a data folder. Published games and models are then read in place of
-the raw tables, so that games are cleaned once and analysed many times.
+The output folder of a job can serve as a data folder, so that games are cleaned once and analysed many times.
+Where a folder holds both a published table and a raw one, the rows of both count.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from coverline.models.stored import MODELS
 from coverline.models.study import History, Study, measured_games, training_examples
 from coverline.operators.calendar import with_weeks
-from coverline.operators.games import best_records
-from coverline.operators.maintenance import GAMES
+from coverline.operators.games import best_records, history_before
+from coverline.operators.maintenance import GAMES, games_with_scrapes
 from coverline.operators.picks import current_forecasts
 from coverline.operators.relational import spread
 from coverline.schema import TABLES
-from coverline.sources.folders import Folder
 from coverline.sources.store import Store
-from coverline.sources.tables import read_table, small_table, table_path
-from coverline.workspace import materialize
+from coverline.sources.tables import has_table, read_table, small_table
+from coverline.workspace import stored
 
 # Backtests learn from the games before the first date. The season that is being picked starts on the second.
 BACKTEST_START = dt.date(2015, 8, 1)
@@ -34,20 +34,30 @@ FIRST_PICK_WEEK = 4
 
 
 def load_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One cleaned row per game."""
+    """One cleaned row per game, from the published games, the raw scrapes or both."""
     store = Store(spark, data_dir)
-    return store.read(GAMES) if store.has(GAMES) else best_records(read_table(spark, data_dir, "scraped_games"))
+    if not store.has(GAMES):
+        return best_records(read_table(spark, data_dir, "scraped_games"))
+    return games_with_scrapes(store, data_dir) if has_table(spark, data_dir, "scraped_games") else store.read(GAMES)
 
 
-def load_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored models of a home win."""
-    store = Store(spark, data_dir)
-    return store.read(MODELS) if store.has(MODELS) else read_table(spark, data_dir, MODELS)
+def load_models(spark: SparkSession, *folders: str, required: bool = True) -> DataFrame:
+    """The models of a home win that some folders hold, raw or published. No identifier may stand for two models."""
+    tables = [store.read(MODELS) for store in (Store(spark, folder) for folder in folders) if store.has(MODELS)]
+    tables += [read_table(spark, folder, MODELS) for folder in folders if has_table(spark, folder, MODELS)]
+    if len(tables) == 1:
+        return tables[0]
+    if required and not tables:
+        raise FileNotFoundError(f"no {MODELS} in {', '.join(folders)}")
+    models = functools.reduce(DataFrame.unionByName, tables, small_table(spark, [], TABLES[MODELS])).distinct()
+    if not models.groupBy("model_id").count().where("count > 1").isEmpty():
+        raise ValueError(f"different {MODELS} in {', '.join(folders)} have the same model_id")
+    return models
 
 
 def load_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manual calendar entries, which a data folder need not have."""
-    if Folder(spark, table_path(data_dir, "week_overrides")).exists():
+    if has_table(spark, data_dir, "week_overrides"):
         return read_table(spark, data_dir, "week_overrides")
     return small_table(spark, [], TABLES["week_overrides"])
 
@@ -55,8 +65,12 @@ def load_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_scheduled(
     spark: SparkSession, data_dir: str, statistics: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """All games with their week, their home line and both sides' statistics: what form is computed from."""
-    return with_weeks(measured_games(load_games(spark, data_dir), statistics, keep), load_overrides(spark, data_dir))
+    """All games with their week, their home line and both sides' statistics: what form is computed from.
+
+    Weeks need each season's first date, so the games are read twice. They are cleaned and narrowed only once.
+    """
+    measured = stored(measured_games(load_games(spark, data_dir), statistics, keep))
+    return with_weeks(measured, load_overrides(spark, data_dir))
 
 
 def load_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +85,8 @@ def load_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_history(spark: SparkSession, data_dir: str, features: Sequence[str], cutoff: dt.date) -> History:
     """The history before a cutoff, for jobs that only fit."""
-    return History(materialize(training_examples(load_games(spark, data_dir), features)), features, cutoff)
+    examples = training_examples(history_before(load_games(spark, data_dir), cutoff), features)
+    return History(stored(examples), features, cutoff)
 
 
 def load_study(

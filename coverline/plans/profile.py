@@ -3,21 +3,58 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverline.functions.sql import derive
 from coverline.models.study import training_examples
 from coverline.operators import distributions, profile, sides
-from coverline.operators.games import history_before
+from coverline.operators.games import history_before, with_cover, with_market, with_result
 from coverline.plans.inputs import PICKS_START, load_games
 from coverline.schema import FEATURES, GAME_FIELDS, VOL8
+from coverline.sources.store import Store
 from coverline.sources.tables import read_table
+from coverline.workspace import stored
 
 MAIN_VARIABLES = ("margin", *VOL8)
 ALL_VARIABLES = (*MAIN_VARIABLES, "fourth_diff", "pens_diff", "rush_yards_diff", "p_yards_diff")
 
 
+def profile_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    variables: Sequence[str] = ("margin", *FEATURES),
+    category: str = "turn_diff",
+    target: str = "home_win",
+    facets: Sequence[str] = ("season", "favoured"),
+    cutoff: dt.date = PICKS_START,
+) -> DataFrame:
+    """The whole exploration of the history in one job, with a panel for each combination of the facets.
+
+    Any field, side statistic, feature or label of a game can be named, and ``favoured``: home, away or none.
+    Publishes ``summary``, which is returned, ``histograms``, ``correlations``, each panel's ``densities`` by class
+    of the target, and its ``category_means`` of the target.
+    """
+    history = sides.with_side_statistics(history_before(load_games(spark, data_dir), cutoff))
+    described = with_cover(with_result(with_market(sides.with_differentials(history, FEATURES))))
+    favoured = {"favoured": "CASE WHEN home_line < 0 THEN 'home' WHEN home_line > 0 THEN 'away' ELSE 'none' END"}
+    table = stored(derive(described, favoured).select(*_once(*facets, target, category, *variables)))
+
+    classes = _once(*facets, target)
+    values = distributions.in_long_form(table, variables, classes)
+    store = Store(spark, output)
+    store.write("summary", distributions.panel_summary(table, variables, target, facets))
+    store.write("histograms", distributions.histograms(table, variables))
+    store.write("correlations", profile.correlate_all(table, variables))
+    store.write("densities", distributions.kernel_density(values, "value", [*classes, "variable"], 50, ["variable"]))
+    store.write("category_means", profile.group_means(table.na.drop(subset=category), _once(*facets, category), target))
+    store.commit()
+    return store.read("summary")
+
+
 def column_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, distinct values and missing values of every raw field, fewest values first."""
     return profile.exact_levels(read_table(spark, data_dir, "scraped_games"), GAME_FIELDS)
@@ -87,6 +124,10 @@ def normal_quantiles_approx(spark: SparkSession, data_dir: str, *, cutoff: dt.da
     return distributions.normal_quantile_points(_history(spark, data_dir, cutoff), MAIN_VARIABLES)
 
 
+def _once(*columns: str) -> list[str]:
+    return list(dict.fromkeys(columns))
+
+
 def _history(spark: SparkSession, data_dir: str, cutoff: dt.date) -> DataFrame:
     return training_examples(history_before(load_games(spark, data_dir), cutoff), FEATURES)
 

@@ -54,8 +54,8 @@ def scrape(record_id, game_date="2016-09-11", home="Ash", away="Birch", **fields
 
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

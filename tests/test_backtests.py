@@ -64,13 +64,22 @@ def test_nonlinear_backtests(spark, sample_dir, graded_games, tmp_path, job, fea
     assert_graded(sheet, graded_games)
     linear = Past.before(sample_dir, AUGUST_2015, features).least_squares_prediction("home_win", graded_games)
     assert naive.correlation(sheet.home_prob, linear) > 0.85
-    assert Store(spark, str(tmp_path)).notes["hit_rate"] == pytest.approx(sheet.hit.mean())
+    store = Store(spark, str(tmp_path))
+    assert store.notes["hit_rate"] == pytest.approx(sheet.hit.mean())
+    saved = load_model(store.location("model"))
+    if job is backtests.forest_backtest:
+        assert saved.stages[-1].stages[-1].getNumTrees == 500
+    else:
+        assert store.notes["steps"] == (1000 if job is backtests.neural_classifier_backtest else 500)
+    again = indexed(saved.transform(form.matchup_features(spark, sample_dir)).select("game_id", "prediction"))
+    np.testing.assert_allclose(again.prediction[sheet.index], sheet.home_prob, atol=1e-9)
     if "raw_score" in sheet:
         np.testing.assert_allclose(sheet.home_prob, (sheet.raw_score - sheet.raw_score.min()) / np.ptp(sheet.raw_score))
 
 
 @pytest.mark.parametrize(
-    "job, options", [(backtests.forest_backtest, {"size": 5}), (backtests.neural_classifier_backtest, {"units": 8})]
+    "job, options",
+    [(backtests.forest_backtest, {"size": 5}), (backtests.neural_classifier_backtest, {"units": 8, "steps": 20})],
 )
 def test_randomized_models_depend_on_the_history_alone(spark, awkward_dir, tmp_path, job, options):
     newcomers = [scrape(10_000 + day, f"2016-09-{day}", league_id=50) for day in range(10, 20)]
@@ -218,12 +227,14 @@ def test_model_search_and_its_saved_winner(spark, sample_dir, tmp_path):
     np.testing.assert_allclose(reloaded.prediction[sheet.index], sheet.predicted_margin, atol=1e-9)
 
 
-def test_evolution_tries_fifty_candidates_and_ranks_them(spark, awkward_dir):
-    board = tuning.evolved_model_leaderboard(spark, awkward_dir).toPandas().sort_values("position")
+def test_evolution_tries_fifty_candidates_and_keeps_the_winner(spark, awkward_dir, tmp_path):
+    board = tuning.evolved_model_leaderboard(spark, awkward_dir, str(tmp_path)).toPandas().sort_values("position")
     assert board.candidate.nunique() == 50 and board.cv_mse.is_monotonic_increasing
     assert board.generation.value_counts().to_dict() == dict.fromkeys(range(1, 6), 10)
     medians = board.groupby("generation").cv_mse.median()
     assert medians[2:].mean() < medians[1]
+    sheet = indexed(weekly.picks_from_model(spark, awkward_dir, str(tmp_path))).dropna(subset="prediction")
+    assert len(sheet) and (sheet.model_line == -sheet.prediction).all()
 
 
 def test_a_reloaded_model_scores_like_the_exact_optimum(spark, data_dir):
@@ -264,6 +275,6 @@ def test_the_weekly_cycle_resumes_after_a_stop_at_any_stage(spark, awkward_dir,
     for stage in ("store_games", "extract", "merge", "pick"):
         with pytest.raises(InterruptedError):
             weekly.crawl_to_picks(spark, awkward_dir, output)
-        assert Store(spark, output).notes["finished_stages"][-1] == stage
+        assert Store(spark, output).notes["stage_inputs"].popitem()[0] == stage
     result = weekly.crawl_to_picks(spark, awkward_dir, output)
     assert_same_rows(result, only((pick | {"action": actions[pick["game_id"]]} for pick in picks), result.columns))

@@ -69,6 +69,11 @@ def test_from_a_folder_of_csv_files_to_a_pick_sheet(spark, sample_dir, tmp_path)
     assert_same_rows(sheet, only(stated(same, "weekly_picks"), sheet.columns))
 
 
+def test_lists_are_given_with_commas():
+    options = cli.build_parser().parse_args(["profile_report", "data", "--variables", "a,b", "--facets", ""])
+    assert (options.variables, options.facets) == (["a", "b"], [])
+
+
 @pytest.mark.parametrize("name", TABLE_JOBS)
 def test_every_job_copes_with_empty_tables(result_of, empty_dir, name):
     assert len(result_of(name, empty_dir)) == ROWS_WITHOUT_DATA.get(name, 0)

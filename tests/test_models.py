@@ -1,5 +1,7 @@
 """The learners on planted signals and degenerate input."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,8 +10,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from coverline.models import classifiers, curves, grouped, linear, network, passes, search, trees
+from coverline.models import bayes, classifiers, curves, grouped, linear, network, passes, search, trees
+from coverline.models.learners import SparkLearner
 from coverline.models.moments import moments_of
+from coverline.models.predictors import sweep
 from coverline.models.scaling import Scaler
 from coverline.models.stages import apply_stages, load_model, save_model
 from coverline.operators import metrics
@@ -97,13 +101,52 @@ def test_network_gradients_match_finite_differences(logistic):
 def test_a_network_learns_what_no_line_separates_and_can_be_stored(examples, planted, tmp_path, logistic):
     train, test = examples.where("game_id >= 1000"), examples.where("game_id < 1000")
     model = network.fit_network(
-        passes.in_shards(train, "game_id", len(planted)), INPUTS, "crossed", [32] * 3, 500, logistic
+        passes.in_shards(train, "game_id", len(planted)), INPUTS, "crossed", [32] * 3, 120, logistic
     )
     assert metrics.measure(model.transform(test), metrics.accuracy("crossed", "int(prediction > 0.5)")) > 0.9
     save_model([model], str(tmp_path / "model"))
     assert_same_rows(load_model(str(tmp_path / "model")).transform(test), model.transform(test), tolerance=1e-12)
 
 
+@pytest.mark.parametrize("rows", [5, 9000])
+def test_every_step_applies_the_gradient_summed_over_all_tasks(spark, examples, planted, rows):
+    shards = passes.in_shards(examples.where(f"game_id < {rows}"), "game_id", rows)
+    model = network.fit_network(shards, INPUTS, "win", [4], steps=12, logistic=True, batch_rows=rows)
+    parameters, squares = network.initial_parameters([2, 4, 1], 42).astype(float), network.INITIAL_ACCUMULATOR
+    for _ in range(12):
+        gradient = network.loss_and_gradient(parameters, [2, 4, 1], planted[[*INPUTS, "win"]].values[:rows], True)[1]
+        squares = squares + gradient**2
+        parameters -= network.LEARNING_RATE * gradient / np.sqrt(squares)
+    assert shards.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and model.steps_taken == 12
+    assert model.getOrDefault(model.weights) == pytest.approx(parameters, abs=1e-5)
+
+
+def test_a_fit_that_has_not_converged_is_an_error(examples, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_PASSES", 1)
+    monkeypatch.setattr(linear, "MAX_SWEEPS", 1)
+    with pytest.raises(linear.NotConverged):
+        classifiers.fit_logistic(examples, INPUTS, "win", cost=1.0)
+    with pytest.raises(linear.NotConverged):
+        linear.lasso(moments_of(examples, [*INPUTS, "line"]), 0.01)
+
+
+def test_the_two_pass_naive_bayes_curve_equals_separate_fits_on_the_same_folds(examples, planted):
+    design = curves.CurveDesign.over_folds(3, shares=(0.01, 1.0))
+    fit = partial(bayes.fit_naive_bayes, features=INPUTS, label="win")
+    separate = rows_of(curves.learning_curve(examples, fit, metrics.accuracy("win", "int(prediction > 0.5)"), design))
+    assert_same_rows(curves.naive_bayes_curve(examples, INPUTS, "win", design), separate)
+    assert max(row["train_games"] for row in separate) == pytest.approx(2 / 3 * len(planted))
+
+
+def test_elimination_and_sweep_take_any_spark_ml_estimator(examples):
+    games = examples.selectExpr(*INPUTS, "line AS margin", "line AS home_score", "0 AS away_score", "0D AS home_line")
+    learner = SparkLearner(LinearRegression(elasticNetParam=1.0), "regParam", (0.0, 100.0), output="margin")
+    (both, stronger), (constant, _) = learner.eliminate(games, INPUTS, keep=1)
+    overall, never = sweep([both, stronger, constant], games, ["true", "false"])
+    assert stronger.features == ("a",) and set(never) == {(0, 0, None)}
+    assert [record.hit_rate for record in overall] == pytest.approx([0.866, 0.804, 0.5], abs=0.015)
+
+
 def test_cross_validated_errors_equal_those_of_explicit_refits(examples):
     folded = with_folds(examples, ["game_id"])
     candidate = search.Candidate("quadratic", "ridge", 10)
@@ -131,10 +174,11 @@ def test_a_tree_wins_the_search_on_a_step_and_can_be_stored(examples, tmp_path):
     )
 
 
-def test_a_divided_forest_has_all_its_trees_and_can_be_stored(examples, tmp_path, monkeypatch):
-    monkeypatch.setattr(trees, "_MAX_GROVES", 3)
-    forest = trees.fit_divided_forest(examples, INPUTS, "step", "game_id", trees=20)
-    assert [grove.getNumTrees for grove in forest.stages[1:-1]] == [7, 7, 6]
+def test_a_forest_is_one_model_on_all_examples_and_can_be_stored(examples, planted, tmp_path):
+    forest = trees.fit_forest(examples, INPUTS, "step", trees=20)
+    assert forest.stages[-1].getNumTrees == 20
+    sizes = [tree._java_obj.rootNode().impurityStats().count() for tree in forest.stages[-1].trees]
+    assert sizes == pytest.approx([len(planted)] * 20, rel=0.05)
     assert metrics.measure(forest.transform(examples), metrics.r_squared("step", "prediction")) > 0.9
     assert dict(trees.ranked_importances(forest, INPUTS)) == pytest.approx({"a": 1, "b": 0}, abs=0.15)
     save_model([forest], str(tmp_path / "model"))

@@ -6,11 +6,12 @@ from contextlib import contextmanager
 from functools import partial
 
 import pytest
+from pyspark import RDD
 
 from coverline.models import stored
 from coverline.operators import relational
-from coverline.plans import backtests, crawl, forecasts, form, games, ingest, profile, weekly
-from coverline.schema import TABLES
+from coverline.plans import backtests, crawl, forecasts, form, games, ingest, inputs, profile, weekly
+from coverline.schema import EFF9, TABLES
 from coverline.sources.text_files import numbered_lines
 from coverline.streaming import jobs
 from tests.support.tables import assert_same_rows, rows_of, scrape, stated, write_tables
@@ -48,6 +49,26 @@ def test_a_narrow_job_reads_only_its_columns(spark, awkward_dir, plan_of):
     assert len(read.split(",")) == 11 and "home_oyds" not in read
 
 
+def test_only_season_indexes_are_read_for_their_links(spark, awkward_dir, plan_of):
+    assert re.search(r"PushedFilters: .*StringEndsWith\(url", plan_of(crawl.boxscore_links(spark, awkward_dir)))
+
+
+@pytest.mark.parametrize("job", [form.team_form, games.team_games, games.game_weeks])
+def test_weeks_do_not_clean_the_scrapes_a_second_time(spark, awkward_dir, job):
+    assert not any("scraped_games" in file for file in job(spark, awkward_dir).inputFiles())
+
+
+def test_a_fit_reads_only_the_seasons_and_columns_that_it_needs(spark, awkward_dir, plan_of):
+    study = inputs.load_study(spark, awkward_dir, EFF9, inputs.BACKTEST_START)
+    plan = plan_of(study.train.select("sack_diff"))
+    assert re.search(r"PartitionFilters: .*season#\d+ <= 2015", plan)
+    assert not re.search("ReadSchema: .*(turnovers|team)", plan)
+
+
+def test_correlations_explode_no_rows(spark, awkward_dir, plan_of):
+    assert "Generate" not in plan_of(profile.correlation_matrix(spark, awkward_dir))
+
+
 def test_repeats_of_a_game_are_dropped_before_the_shuffle(spark, awkward_dir, plan_of):
     plan = plan_of(games.earliest_games(spark, awkward_dir))
     assert "row_number(), 1, Partial" in plan and "row_number(), 20, Partial" in plan
@@ -133,20 +154,23 @@ def test_results_do_not_depend_on_ansi_mode_or_time_zone(spark, tmp_path):
     "job",
     [
         profile.normal_probability_fit,
-        partial(backtests.neural_regressor_backtest, units=8),
+        partial(backtests.neural_regressor_backtest, units=8, steps=10),
         partial(backtests.forest_backtest, size=5),
     ],
 )
 def test_losing_all_that_the_executors_hold_changes_no_result(spark, awkward_dir, monkeypatch, job):
-    expected, frame_class = rows_of(job(spark, awkward_dir)), type(spark.range(0))
-    collect, context = frame_class.collect, spark.sparkContext._jsc
+    expected, context = rows_of(job(spark, awkward_dir)), spark.sparkContext._jsc
     environment = context.sc().env()
 
-    def collect_after_a_loss(df):
-        for cached_id in list(context.getPersistentRDDs()):
-            environment.blockManager().master().removeRdd(cached_id, True)
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        return collect(df)
+    def after_a_loss(collect):
+        def collect_again(rows):
+            for cached_id in list(context.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached_id, True)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            return collect(rows)
+
+        return collect_again
 
-    monkeypatch.setattr(frame_class, "collect", collect_after_a_loss)
+    for kind in (type(spark.range(0)), RDD):
+        monkeypatch.setattr(kind, "collect", after_a_loss(kind.collect))
     assert_same_rows([row.asDict() for row in job(spark, awkward_dir).collect()], expected)
