@@ -3,10 +3,9 @@
 import random
 import re
 
-import duckdb
-
 from coverline.llm import plain_sql
 from coverline.sources.tables import small_table
+from tests.support.tables import run_sql
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "a\x00b \x1c c d e", "😀 İß ǅ é ﻿", "y" * 30_000]
 
@@ -43,10 +42,7 @@ def by_id(df):
 
 
 def stated(data_dir, job):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        result = connection.sql(plain_sql.statement(job))
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+    return run_sql(data_dir, plain_sql.statement(job))
 
 
 def runs_python(df):

@@ -56,7 +56,7 @@ def test_scores_are_bm25_over_the_whole_benchmark_and_every_passage(spark, width
 def test_questions_and_answers_are_verified(spark):
     question, answer, long = prose("question", 30), prose("answer", 10), prose("long", 900)
     asked = question.split()
-    rows = [(1, question + "?", answer), (1, question + "?", answer), (None, long, None), (3, None, None), (4, "a", "b")]
+    rows = [*[(1, question + "?", answer)] * 2, (None, long, None), (3, None, None), (4, "a", "b")]
     cases = {
         f"{question.upper()}!!\n{answer}": [(1, 1.0, 1.0, 40)],
         question: [(1, 1.0, 0.0, 30)],
