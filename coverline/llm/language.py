@@ -13,11 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from coverline.functions.numbers import uniform
 from coverline.functions.sql import array, derive, literal
 from coverline.llm.recurrent import PADDING, Network, train
 from coverline.llm.tables import packed, per_batch, readable, unpacked
 from coverline.llm.words import as_lists, bounds_of, ranges
-from coverline.operators.relational import top_per_key
+from coverline.operators.relational import broadcast_if_small
+from coverline.workspace import stored
 
 UNDETERMINED = "und"
 
@@ -29,7 +31,7 @@ _WINDOWS_AT_ONCE = 1024
 class Training:
     """The size of the network, of the sample that it is fitted on and of the fit.
 
-    The sample has one excerpt of ``excerpt_chars`` from a random place in each of at most ``docs_per_language`` random
+    The sample has one excerpt of ``excerpt_chars`` from a random place in each of about ``docs_per_language`` random
     documents per language, and at most ``max_docs`` in all. Eight units tell a handful of languages apart; time per
     byte grows a little faster than ``units``.
     """
@@ -118,14 +120,19 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
 
 
 def _sample(docs: DataFrame, training: Training) -> pa.Table:
-    draw = f"xxhash64({training.seed}, doc_id, text) AS draw"
-    examples = docs.selectExpr("string(lang) AS lang", f"{readable()} AS text", draw)
-    start = f"int(1 + pmod(draw, greatest(1, length(text) - {training.excerpt_chars} + 1)))"
-    excerpts = examples.where(f"lang IS NOT NULL AND {_HAS_LETTER}").selectExpr(
-        "lang", "draw", f"substring(text, {start}, {training.excerpt_chars}) AS excerpt"
+    """Every row draws a place in its language's queue, scaled by the language's size, so no language is gathered."""
+    rows = docs.selectExpr("doc_id", "string(lang) AS lang", f"{readable()} AS text")
+    examples = rows.where(f"lang IS NOT NULL AND {_HAS_LETTER}")
+    sizes = stored(examples.groupBy("lang").count())
+    starts = f"greatest(1, length(text) - {training.excerpt_chars} + 1)"
+    start = f"int(1 + {starts} * {uniform(['doc_id', 'text'], training.seed + 1)})"
+    queued = examples.join(broadcast_if_small(sizes), "lang").selectExpr(
+        f"count * {uniform(['doc_id', 'text'], training.seed)} AS place",
+        "lang",
+        f"substring(text, {start}, {training.excerpt_chars}) AS excerpt",
     )
-    drawn = top_per_key(excerpts, ["lang"], ["draw"], training.docs_per_language)
-    return drawn.orderBy("position", "lang").limit(training.max_docs).toArrow()
+    drawn = queued.where(f"place < {training.docs_per_language}")
+    return drawn.orderBy("place", "lang").limit(training.max_docs).toArrow()
 
 
 def _windows(texts: pa.Array, window_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
