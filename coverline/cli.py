@@ -8,6 +8,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,30 +16,35 @@ from coverline.plans import backtests, crawl, examples, fitting, forecasts, form
 from coverline.session import get_session
 from coverline.streaming import jobs as streams
 
-_JOB_MODULES = (ingest, crawl, games, form, profile, forecasts, fitting, examples, backtests, tuning, weekly, streams)
 _READERS = {
     dt.date: dt.date.fromisoformat,
     dt.datetime: dt.datetime.fromisoformat,
     Sequence[str]: lambda names: [name for name in names.split(",") if name],
 }
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-# A job is a public function of a job module whose first parameter is the session.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _JOB_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and next(iter(inspect.signature(function).parameters)) == "spark"
-}
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions of some modules whose first parameter is the session, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters)) == "spark"
+    }
+
+
+JOBS = jobs_of(ingest, crawl, games, form, profile, forecasts, fitting, examples, backtests, tuning, weekly, streams)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="coverline", description="From box scores to graded picks.")
+    parser = argparse.ArgumentParser(prog="coverline", description="Run one job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -48,13 +54,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job and print or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("coverline").setLevel(logging.INFO)
-    result = JOBS[job](get_session(), **options)
+    result = jobs[job](get_session(), **options)
     if save:
         result.write.parquet(save)
     else:
