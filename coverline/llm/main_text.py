@@ -8,6 +8,7 @@ first or last paragraph is not lost. Links, and what the markup itself declares
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -36,14 +37,16 @@ _CONTAINERS = frozenset(
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply search share sharing "
-    "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus feedback foot "
+    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pagination paywall popup "
+    "promo recommended related replies reply responses search share sharing side sidebar signup social sponsor "
+    "sponsored subscribe teaser toolbar topbar trending widget".split()
 )
 _STATE_WORDS = frozenset("has no open with without category tag".split())
 _CLOSED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -64,6 +67,8 @@ def with_main_text(pages: DataFrame, smoothing_lines: float = 1.0) -> DataFrame:
 def main_text(html: str, smoothing_lines: float = 1.0) -> str:
     """The article of one page. ``smoothing_lines`` is the standard deviation of the Gaussian."""
     lines = _LineReader().read(html)
+    if any(line.chars and line.element.in_main for line in lines):
+        lines = [line for line in lines if line.element.in_main]
     ratios = np.array([line.chars / max(line.tags, 1) for line in lines])
     if not ratios.any():
         return ""
@@ -80,6 +85,7 @@ class _Element:
     container: int = 0
     block: str = ""
     in_article: bool = False
+    in_main: bool = False
     in_link: bool = False
     unseen: bool = False
     furniture: frozenset[str] = frozenset()
@@ -107,8 +113,8 @@ class _LineReader(HTMLParser):
         self.tags = self.elements = 0
 
     def read(self, html: str) -> list[_Line]:
-        # The parser gives up at a marked section that it does not know; browsers read one as a comment.
-        self.feed(html.replace("<![", "<!_["))
+        # The parser raises at an unknown marked section and at a huge number. Both are read here as browsers do.
+        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<!_["))
         # What the parser still holds is either text or a tag or comment that the page ends in the middle of.
         if not self.rawdata.startswith("<"):
             self.close()
@@ -155,6 +161,7 @@ class _LineReader(HTMLParser):
             container=self.elements if tag in _CONTAINERS else parent.container,
             block=tag if tag in _PARAGRAPHS or tag in _CONTAINERS else parent.block,
             in_article=parent.in_article or tag == "article",
+            in_main=parent.in_main or "main" in (tag, attributes.get("role")),
             in_link=parent.in_link or tag == "a" and "href" in attributes,
             unseen=parent.unseen or tag in _UNSEEN or hidden,
             furniture=inherited | _furniture_marks(tag, attributes),
@@ -211,7 +218,7 @@ def _high_cluster(values: np.ndarray) -> np.ndarray:
 
 
 def _region(lines: list[_Line], high: np.ndarray) -> list[_Line]:
-    """The lines from the first to the last container of the richest layout, and the headings right before them."""
+    """The lines from the first to the last container of the richest layout, and their headline if it leads to them."""
     weights = Counter()
     for at in np.flatnonzero(high):
         weights[lines[at].element.layout] += lines[at].chars
@@ -222,7 +229,9 @@ def _region(lines: list[_Line], high: np.ndarray) -> list[_Line]:
         for at, line in enumerate(lines)
         if line.element.layout == layout and (line.element.in_article or line.element.container in containers)
     ]
-    first = inside[0]
-    while first and lines[first - 1].element.block in _HEADINGS:
-        first -= 1
-    return lines[first : inside[-1] + 1]
+    region = lines[inside[0] : inside[-1] + 1]
+    if not any(line.element.block == "h1" for line in region):
+        for at in itertools.takewhile(lambda at: lines[at].is_prose, range(inside[0] - 1, -1, -1)):
+            if lines[at].element.block in _HEADINGS:
+                return lines[at : inside[0]] + region
+    return region
