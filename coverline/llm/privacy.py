@@ -19,9 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from coverline.functions.sql import aggregate, derive, each, let, literal, struct
-from coverline.llm.spans import matches, replaced
+from coverline.llm.spans import last_at_most, matches, replaced, running
 from coverline.llm.tables import fingerprint, packed, readable, unpacked, with_fields
-from coverline.operators.relational import lookup
+from coverline.operators.relational import broadcast_if_small, lookup
 from coverline.workspace import stored
 
 TERM = "term"
@@ -147,8 +147,9 @@ def _revealing_terms(exposed: DataFrame, corpus: DataFrame, policy: Policy) -> D
         f"pmi > 0 AND pmi >= {literal(policy.max_disclosure)} * information"
         f" AND n_texts * pmi >= {literal(policy.min_evidence_bits)}"
     )
-    present = meetings.join(stored(revealing.select("entity", "term")), ["entity", "term"], "left_semi")
-    return aggregate(present, ["digest"], {"revealing": "collect_set(term)"})
+    revealing = broadcast_if_small(stored(revealing.select("entity", "term")))
+    present = meetings.join(revealing, ["entity", "term"], "left_semi")
+    return aggregate(present, ["digest"], {"revealing": "sort_array(collect_set(term))"})
 
 
 def _meetings(exposed: DataFrame, policy: Policy) -> DataFrame:
@@ -187,15 +188,21 @@ def _entity_spans(identifiers: Sequence[Identifier]) -> str:
 def _term_spans(policy: Policy) -> str:
     """The spans of the ``revealing`` terms in ``text``, but for those within the ``spans`` of an entity."""
 
+    def reveals(term: str) -> str:
+        return f"(get(revealing, {last_at_most('revealing', term)}) <=> {term})"
+
     def replacement(broader: str) -> str:
-        return f"IF({broader} IS NULL OR array_contains(revealing, {broader}), {literal(REMOVED)}, {broader})"
+        return f"IF({broader} IS NULL OR {reveals(broader)}, {literal(REMOVED)}, {broader})"
 
     def span(match: str) -> str:
         return _span(match, len(policy.identifiers), TERM, let(policy.generalise(f"lower({match}.value)"), replacement))
 
-    masked = "exists(spans, entity -> entity.start <= match.start AND match.end <= entity.end)"
-    reveals = f"array_contains(revealing, lower(match.value)) AND NOT {masked}"
-    return each(f"filter({matches('text', _TERM_PATTERN)}, match -> {reveals})", span)
+    def unmasked(starts: str, reach: str) -> str:
+        outside = f"coalesce(get({reach}, {last_at_most(starts, 'match.start')}), 0) < match.end"
+        return f"filter({matches('text', _TERM_PATTERN)}, match -> {let('lower(match.value)', reveals)} AND {outside})"
+
+    furthest = running("spans.end", lambda left, right: f"greatest({left}, {right})")
+    return each(let("spans.start", lambda starts: let(furthest, lambda reach: unmasked(starts, reach))), span)
 
 
 def _span(match: str, order: int, kind: str, replacement: str) -> str:

@@ -66,3 +66,10 @@ def running(values: str, merge: Callable[[str, str], str]) -> str:
         return f"aggregate({passes}, {items}, (partial, pass) -> {one_pass})"
 
     return let(values, scan)
+
+
+def last_at_most(ordered: str, value: str) -> str:
+    """The index of the last element of an ascending array that is not above a value, or -1, by binary search."""
+    bits = f"sequence(int(log2(greatest(size({ordered}), 1))) + 1, 0)"
+    further = "reached + shiftleft(1, bit)"
+    return f"aggregate({bits}, -1, (reached, bit) -> IF(get({ordered}, {further}) <= {value}, {further}, reached))"

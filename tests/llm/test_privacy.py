@@ -99,6 +99,12 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     assert not any(span["kind"] == "term" for at in range(len(cases), 1024) for span in found[at]["spans"])
 
 
+def test_two_versions_of_a_long_mailing_list_pair_no_names_with_addresses(spark):
+    listing = "".join(f"name{at} <box{at}@example.org>\n" for at in range(20_000))
+    found = privacy.sanitize(numbered(spark, [listing, listing + "end", *["nameless"] * 1022])).where("doc_id = 0")
+    assert found.first().text == "nam* <[EMAIL]>\n" * 20_000
+
+
 def test_the_sample(spark, sample_dir):
     found = by_id(jobs.personal_data(spark, sample_dir))
     for doc in read_rows(sample_dir, "documents"):
