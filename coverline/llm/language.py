@@ -140,6 +140,8 @@ def _windows(texts: pa.Array, window_bytes: int) -> tuple[np.ndarray, np.ndarray
     encoded = texts.cast(pa.large_binary()).to_pylist()
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
     counts = -(-sizes // window_bytes)
-    symbols = np.full(counts.sum() * window_bytes, PADDING, np.int16)
-    symbols[ranges(bounds_of(counts)[:-1] * window_bytes, sizes)] = np.frombuffer(b"".join(encoded), np.uint8)
-    return symbols.reshape(-1, window_bytes), np.repeat(np.arange(len(texts)), counts), sizes
+    owners = np.repeat(np.arange(len(texts)), counts)
+    remaining = sizes[owners] - window_bytes * ranges(np.zeros_like(counts), counts)
+    windows = np.full((len(owners), window_bytes), PADDING, np.int16)
+    windows[np.arange(window_bytes) < remaining[:, None]] = np.frombuffer(b"".join(encoded), np.uint8)
+    return windows, owners, sizes
