@@ -13,6 +13,7 @@ from coverline.llm import bpe, contamination, language, licenses, main_text, pri
 from coverline.llm.near_duplicates import near_duplicates
 from coverline.llm.tables import per_batch, read, read_documents
 from coverline.operators.relational import spread
+from coverline.workspace import stored
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +94,8 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 8) -> DataF
     records = read(spark, data_dir, "documents").selectExpr(
         "doc_id", f"octet_length({content}) + 1L AS size", f"crc32({content}) AS text_crc32", "'key' AS law"
     )
-    placed = sharding.with_shard(records, "doc_id", sharding.equal_weights(shards))
-    numbered = sharding.with_slot(placed, ["doc_id"], shards)
+    placed = stored(sharding.with_shard(records, "doc_id", sharding.equal_weights(shards)))
+    numbered = sharding.with_slot(placed, ["doc_id", "size", "text_crc32"], shards)
     return sharding.with_shard(numbered, "doc_id", sharding.equal_weights(shards + 1), "grown_shard")
 
 
