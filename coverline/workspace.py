@@ -49,7 +49,8 @@ def stored(df: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        df.write.parquet(path, partitionBy=list(split_by))
+        # Without rebalancing, every task would write a small file for every value.
+        (df.hint("rebalance", *split_by) if split_by else df).write.parquet(path, partitionBy=list(split_by))
     finally:
         if before != "true":
             spark.conf.set(_RELEASE_SHUFFLES, before)
