@@ -85,10 +85,11 @@ def search_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Find the links between two blocks of a cell, or within one, and reduce them to a row per linked node.
 
     A row has the smallest node that the tile's links reach and the summed weight of the node's partners. A pair that
-    meets in several cells counts only in the cell of its rarest common shingle.
+    meets in several cells counts only in the cell of its rarest common shingle. Nodes of one camp are not compared.
     """
     tile = tile.sort_by("node").combine_chunks().to_batches()[0]
-    nodes, sizes, weights, blocks = (tile[name].to_numpy() for name in ("node", "n_shingles", "weight", "block"))
+    nodes, sizes, weights = (tile[name].to_numpy() for name in ("node", "n_shingles", "weight"))
+    blocks, camps = tile["block"].to_numpy(), tile["camp"].to_numpy()
     cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
     tokens = tile["shingles"].flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
     n_shared, n_rare = (tile[name].value_lengths().to_numpy() for name in ("shingles", "cells"))
@@ -101,7 +102,8 @@ def search_tile(tile: pa.Table, percent: int) -> pa.Table:
     roots, n_links = number.copy(), np.zeros(len(nodes), np.int64)
     for query in np.flatnonzero(blocks == high):
         required = -(-percent * (sizes[query] + sizes) // (100 + percent))
-        eligible = (indexed if low < high else number < query) & (np.minimum(n_shared, n_shared[query]) >= required)
+        eligible = (indexed if low < high else number < query) & (camps != camps[query])
+        eligible &= np.minimum(n_shared, n_shared[query]) >= required
         own = tokens[token_bounds[query] : token_bounds[query + 1]]
         if eligible.any():
             here = np.append(belongs_here[rare_bounds[query] : rare_bounds[query + 1]], False)

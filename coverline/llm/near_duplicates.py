@@ -6,8 +6,7 @@ No step loses a link:
 2. The others are reduced to one node per set of shared shingles, ordered from rare to common.
 3. Two linked nodes share one of their rarest shingles. A node goes to the *cell* of each of those, which is named after
    the first set on the shingle's list, so the many shingles of a group of copies lead to few cells.
-4. A large cell is cut into blocks, and each task searches one block against another with DivideSkip. It returns a row
-   per node, never the pairs.
+4. The cells are searched with DivideSkip, in tiles of bounded size (see ``linking``).
 
 Shingles are compared by 64-bit hashes.
 """
@@ -23,8 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from coverline.functions.sql import aggregate, derive
-from coverline.llm.components import connected_components
-from coverline.llm.divide_skip import search_tile
+from coverline.llm.linking import find_all_links, find_spanning_links
 from coverline.llm.tables import having, map_batches, packed, readable, unpacked
 from coverline.llm.words import Hashed, as_lists, bounds_of, hash_words
 from coverline.operators.relational import best_per_key, broadcast_if_small, lookup, shuffle_tasks
@@ -33,17 +31,21 @@ from coverline.workspace import stored
 BLOCK_SHINGLES = 100_000
 
 _SKETCH_MARGIN_PERCENT = 10
-_NODE_OVERHEAD = 100
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A to Z in lower case; a shorter text is
     one shingle. Two documents link if their Jaccard similarity is ``percent`` or more. ``component_id`` is the smallest
     id that links lead to, and ``n_links`` counts direct partners. ``block_shingles`` bounds a task, not the result.
+    Without ``count_links`` there is no ``n_links``. The groups are the same, and large, loose ones cost far less.
 
     Texts are read whole. A null or wordless text links with nothing. Rows that repeat an id are one document, for which
     the text with the most shingles stands. Rows without an id cannot be named and are left out. Other columns are
@@ -59,14 +61,15 @@ def near_duplicates(
 
     suspects = texts.join(broadcast_if_small(stored(_suspects(sketches, percent))), "doc_id", "left_semi")
     sets = _shingle_sets(suspects, shingle_words, 100).drop("doc_id").dropDuplicates(["digest"]).join(classes, "digest")
-    linked = _linked_sets(stored(_shared_shingles(stored(sets), percent)), percent, block_shingles)
+    linked = _linked_sets(stored(_shared_shingles(stored(sets), percent)), percent, block_shingles, count_links)
 
-    return lookup(members, classes.join(linked, "set_id", "left"), ["digest"], "left").selectExpr(
+    groups = lookup(members, classes.join(linked, "set_id", "left"), ["digest"], "left").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(root, set_id, doc_id) AS component_id",
         "coalesce(n_links, 0) + coalesce(copies - 1, 0) AS n_links",
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -74,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Of rows that repeat that id, the one with the longest text stays. Rows without an id or without words all stay.
     """
-    groups = near_duplicates(docs, shingle_words, percent)
+    groups = near_duplicates(docs, shingle_words, percent, count_links=False)
     surplus = groups.where("doc_id != component_id").selectExpr("doc_id", "false AS stays")
     repeated = docs.groupBy("doc_id").count().where("count > 1").selectExpr("doc_id", "true AS stays")
     marked = stored(aggregate(surplus.unionByName(repeated), ["doc_id"], {"stays": "bool_and(stays)"}))
@@ -129,7 +132,10 @@ def _suspects(sketches: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """For the sets that share enough: their shared shingles from rare to common, and the cells of the rarest."""
+    """For the sets that share enough: their shared shingles from rare to common, and the cells of the rarest.
+
+    A set's ``home`` is the median cell of those shingles, which is the cell of most of them if there is such a one.
+    """
     postings = sets.selectExpr("set_id", "explode(shingles) AS shingle")
     lists = aggregate(postings, ["shingle"], {"n_sets": "count(*)", "cell": "min(set_id)"}).where("n_sets > 1")
     entries = postings.join(stored(lists), "shingle").repartition(shuffle_tasks(sets), "set_id")
@@ -142,45 +148,25 @@ def _shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
         "copies",
         "entries.shingle AS shingles",
         "slice(entries.cell, 1, int(slack) + 1) AS cells",
+        "sort_array(entries.cell)[int(size(entries) / 2)] AS home",
         "xxhash64(entries.shingle) AS shared_hash",
         "xxhash64(n_shingles, entries.shingle) AS sized_hash",
     )
 
 
-def _linked_sets(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+def _linked_sets(sets: DataFrame, percent: int, block_shingles: int, count_links: bool) -> DataFrame:
     """For each set with a link to another: its ``root``, and ``n_links``, the documents in the sets it links with.
 
     Sets of one size that differ only in shingles of their own, such as a form letter with its serial number, look the
     same to every other set. They are searched as one node, and link with each other if they share enough.
     """
     look = ["shared_hash", "sized_hash"]
-    alike = {name: f"first({name})" for name in ("n_shingles", "shingles", "cells")}
+    alike = {name: f"first({name})" for name in ("n_shingles", "shingles", "cells", "home")}
     nodes = aggregate(sets, look, {"node": "min(set_id)", "weight": "sum(copies)", **alike})
     nodes = stored(derive(nodes, {"mutual": f"100 * size(shingles) >= {percent} * (2 * n_shingles - size(shingles))"}))
 
-    tiles = _tiles(nodes, block_shingles).groupBy("cell", "low", "high")
-    found = tiles.applyInArrow(lambda tile: search_tile(tile, percent), "node bigint, root bigint, n_links bigint")
-    found = stored(found)
-    degrees = aggregate(found, ["node"], {"n_links": "sum(n_links)"})
-    outcomes = (
-        nodes.select(*look, "node", "weight", "mutual")
-        .join(degrees, "node", "left")
-        .join(connected_components(found, "node", "root"), "node", "left")
-    )
+    found = (find_all_links if count_links else find_spanning_links)(nodes, percent, block_shingles)
+    outcomes = nodes.select(*look, "node", "weight", "mutual").join(found, "node", "left")
     links = "coalesce(n_links, 0) + IF(mutual, weight - copies, 0) AS n_links"
     judged = lookup(sets.select(*look, "set_id", "copies"), outcomes, look)
     return judged.selectExpr("set_id", "coalesce(root, node) AS root", links).where("n_links > 0")
-
-
-def _tiles(nodes: DataFrame, block_shingles: int) -> DataFrame:
-    """Every node once for each of its cells and each block of that cell that its own block has to meet."""
-    placed = nodes.selectExpr(
-        "node", "n_shingles", "weight", "shingles", "cells", "explode(array_distinct(cells)) AS cell"
-    )
-    blocks = f"int(least(count(*), ceil(sum(size(shingles) + {_NODE_OVERHEAD}) / {block_shingles})))"
-    cells = aggregate(placed, ["cell"], {"n_nodes": "count(*)", "n_blocks": blocks}).where("n_nodes > 1")
-    dealt = lookup(placed, cells, ["cell"]).selectExpr(
-        "*", "pmod(xxhash64(node), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other"
-    )
-    tiles = derive(dealt, {"low": "least(block, other)", "high": "greatest(block, other)"})
-    return tiles.drop("n_nodes", "n_blocks", "other").repartition(shuffle_tasks(nodes), "cell", "low", "high")

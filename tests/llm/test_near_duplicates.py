@@ -10,14 +10,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from coverline.llm import jobs
+from coverline.llm import jobs, linking
 from coverline.llm.components import connected_components
 from coverline.llm.divide_skip import InvertedLists, divide_skip, merge_skip
 from coverline.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from coverline.operators import relational
 from coverline.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, numbered, prose, stated, table, with_clashes, words
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, only, rows_of
 
 
 def all_pairs(texts, width, percent):
@@ -61,8 +61,8 @@ def test_divide_skip_finds_every_eligible_record_that_reaches_the_threshold(thre
     assert counts.tolist() == holds.sum(axis=0)[found].tolist()
 
 
-@pytest.mark.parametrize("width, percent", [(4, 85), (2, 50)])
-def test_groups_and_links_equal_those_of_all_pairs(spark, width, percent):
+@pytest.mark.parametrize("width, percent, count_links", [(4, 85, True), (2, 50, True), (4, 85, False)])
+def test_groups_and_links_equal_those_of_all_pairs(spark, width, percent, count_links):
     chain, exact = prose("chain", 400).split(), [f"t{at}" for at in range(103)]
     texts = [
         *ODD_TEXTS * 2,
@@ -76,8 +76,15 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, width, percent):
         *(prose(seed, 60, vocabulary=3) for seed in range(30)),
     ]
     random.Random(0).shuffle(texts)
-    found = near_duplicates(numbered(spark, texts), width, percent, block_shingles=3000)
-    assert_same_rows(found, all_pairs(texts, width, percent))
+    found = near_duplicates(numbered(spark, texts), width, percent, block_shingles=3000, count_links=count_links)
+    assert found.columns == ["doc_id", "n_shingles", "component_id"] + ["n_links"] * count_links
+    assert_same_rows(found, only(all_pairs(texts, width, percent), found.columns))
+
+
+def test_links_between_distant_blocks_still_join_their_groups(spark):
+    texts = list(variants(7, 100, 150, edits=6))
+    found = near_duplicates(numbered(spark, texts), 4, 85, block_shingles=200, count_links=False)
+    assert_same_rows(found, only(all_pairs(texts, 4, 85), ["doc_id", "n_shingles", "component_id"]))
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark, monkeypatch):
@@ -96,6 +103,18 @@ def test_a_form_letter_in_most_rows_is_never_paired(spark):
     assert rows_of(groups) == [{"component_id": 0, "n_links": 19_999, "count": 20_000}]
 
 
+def test_close_copies_that_all_differ_are_counted_without_a_search(spark, monkeypatch):
+    def refuse(tile, percent):
+        raise AssertionError("a clique was searched")
+
+    monkeypatch.setattr(linking, "search_tile", refuse)
+    original = prose(0, 300).split()
+    edits = itertools.combinations(range(0, 300, 5), 2)
+    texts = [" ".join("swap" if at in edited else word for at, word in enumerate(original)) for edited in edits]
+    groups = near_duplicates(numbered(spark, texts)).groupBy("component_id", "n_links").count()
+    assert rows_of(groups) == [{"component_id": 0, "n_links": len(texts) - 1, "count": len(texts)}]
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(at, at + 1) for at in range(16)] + [(99, leaf) for leaf in range(50, 60)] + [(70, 70)]
     roots = dict(connected_components(small_table(spark, links, "a bigint, b bigint"), "a", "b").collect())
