@@ -36,8 +36,7 @@ def sanitize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, the ``text`` that its tokens decode to, ``n_tokens`` and ``ids``. Null has no tokens."""
-    vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.with_decoded(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.encode(docs, bpe.Vocabulary.load(), round_trip=True)
     return decoded.selectExpr("doc_id", "string(decoded) AS text", "bigint(size(ids)) AS n_tokens", "ids")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -29,6 +29,7 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 BLOCK_BYTES = 8 * 2**20
 
 _NONE = -1
+_TEXTS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -71,43 +72,42 @@ class Vocabulary:
         at = np.searchsorted(self.pairs, wanted)
         return np.where(self.pairs[at] == wanted, self.merged[at], _NONE)
 
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes of each list of ids; null if the list or one of its ids is null or unknown."""
+        flat = ids.flatten()
+        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.tokens)))
+        bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
+        joined = pc.binary_join(as_lists(self.tokens.take(pc.if_else(known, flat, None)), bounds), b"")
+        return pc.if_else(ids.is_valid(), joined, None)
+
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES, round_trip: bool = False
+) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every row's whole text. Nothing is shuffled.
 
     The merges are replayed once per ``block_bytes`` of text, which bounds memory and does not change the result. Null
     and empty texts have no tokens, and the names of special tokens are ordinary text. Of equal neighbouring pairs the
     left one merges. Rows with null or repeated ids are encoded like any other, further columns are ignored, and an
     empty table stays empty.
+
+    ``round_trip`` adds ``decoded`` as :func:`with_decoded` would, but without a second Python worker per task.
     """
 
     def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(vocabulary.pattern).findall
         for block in _blocks(batches, block_bytes):
-            pieces = [pa.array(map(split, batch["text"].to_pylist()), pa.list_(pa.string())) for batch in block]
-            coded = pa.concat_arrays([part.flatten() for part in pieces]).dictionary_encode()
-            tokens, bounds = _encode_pieces(coded.dictionary.cast(pa.binary()), vocabulary)
-            cuts = bounds_of([len(part.values) for part in pieces])[1:-1]
-            for batch, part, which in zip(block, pieces, np.split(coded.indices.to_numpy(), cuts)):
-                sizes = bounds[which + 1] - bounds[which]
-                ids = as_lists(tokens[ranges(bounds[which], sizes)], bounds_of(sizes)[part.offsets.to_numpy()])
-                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            for ids, batch in zip(_encode_block(block, vocabulary), block):
+                decoded = {"decoded": vocabulary.decode(ids)} if round_trip else {}
+                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{readable()} AS text")
-    return map_batches(texts, encode_blocks, "doc_id bigint, ids array<int>")
+    schema = "doc_id bigint, ids array<int>" + (", decoded binary" if round_trip else "")
+    return map_batches(texts, encode_blocks, schema)
 
 
 def with_decoded(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add or replace ``decoded``, the bytes that ``ids`` stand for: null if the list or an id is null or unknown."""
-
-    def decode(ids: pa.Array) -> pa.Array:
-        flat = ids.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(vocabulary.tokens)))
-        bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
-        joined = pc.binary_join(as_lists(vocabulary.tokens.take(pc.if_else(known, flat, None)), bounds), b"")
-        return pc.if_else(ids.is_valid(), joined, None)
-
-    return encoded.withColumn("decoded", per_batch(encoded.sparkSession, decode, "binary")("ids"))
+    return encoded.withColumn("decoded", per_batch(encoded.sparkSession, vocabulary.decode, "binary")("ids"))
 
 
 class _MergeReplay:
@@ -166,6 +166,32 @@ class _MergeReplay:
             self.index.setdefault(rank, []).append(at[start:end])
 
 
+def _encode_block(block: Sequence[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    """The ids of each batch's texts, from one replay over the distinct pieces of all batches."""
+    distinct, batches = _distinct_pieces(block, vocabulary.pattern)
+    # Arrow's allocator keeps freed pages, which the NumPy arrays of the replay cannot reuse.
+    pa.default_memory_pool().release_unused()
+    tokens, bounds = _encode_pieces(distinct, vocabulary)
+    for which, text_bounds in batches:
+        sizes = bounds[which + 1] - bounds[which]
+        yield as_lists(tokens[ranges(bounds[which], sizes)], bounds_of(sizes)[text_bounds])
+
+
+def _distinct_pieces(block: Sequence[pa.RecordBatch], pattern: str) -> tuple[pa.Array, list[tuple]]:
+    """The distinct pieces, and per batch the numbers of its pieces among them and where each text's pieces start."""
+    split = regex.compile(pattern).findall
+    pieces = [_pieces(batch["text"], split) for batch in block]
+    coded = pa.concat_arrays([part.flatten() for part in pieces]).dictionary_encode()
+    numbers = np.split(coded.indices.to_numpy(), bounds_of([len(part.values) for part in pieces])[1:-1])
+    return coded.dictionary, [(which, part.offsets.to_numpy().copy()) for which, part in zip(numbers, pieces)]
+
+
+def _pieces(texts: pa.Array, split: Callable[[str], list[str]]) -> pa.ListArray:
+    """Each text's pieces. As Python strings they take ten times the room, so few texts are in that form at once."""
+    slices = (texts[start : start + _TEXTS_AT_ONCE] for start in range(0, max(len(texts), 1), _TEXTS_AT_ONCE))
+    return pa.concat_arrays([pa.array(map(split, part.to_pylist()), pa.list_(pa.binary())) for part in slices])
+
+
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all pieces, end to end, and each piece's bounds. A piece that is a token needs no merging."""
     whole = pc.index_in(pieces, vocabulary.tokens).fill_null(_NONE).to_numpy()

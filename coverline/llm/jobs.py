@@ -57,8 +57,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
-    vocabulary = bpe.Vocabulary.load(ranks)
-    decoded = bpe.with_decoded(bpe.encode(read_documents(spark, data_dir), vocabulary), vocabulary)
+    decoded = bpe.encode(read_documents(spark, data_dir), bpe.Vocabulary.load(ranks), round_trip=True)
     return decoded.withColumn("ids_sha256", per_batch(spark, _digest_ids, "string")("ids")).selectExpr(
         "doc_id", "bigint(size(ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )

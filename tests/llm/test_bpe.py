@@ -55,6 +55,13 @@ def test_a_block_of_nothing_but_empty_texts(spark, vocabulary):
     assert rows_of(decoded) == [{"doc_id": 0, "ids": [], "decoded": b""}]
 
 
+def test_a_round_trip_takes_one_python_step(spark, vocabulary):
+    docs = numbered(spark, [*ODD_TEXTS, *(prose(seed, 20) for seed in range(400))])
+    both = bpe.encode(docs, vocabulary, round_trip=True)
+    assert "EvalPython" not in both._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(both, rows_of(bpe.with_decoded(bpe.encode(docs, vocabulary), vocabulary)))
+
+
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     lists = small_table(spark, enumerate([[64], None, [64, None], [-1], [50_256]]), "doc_id int, ids array<int>")
     found = by_id(bpe.with_decoded(lists, vocabulary))
