@@ -45,6 +45,9 @@ _FURNITURE_WORDS = frozenset(
 _STATE_WORDS = frozenset("has no open with without category tag".split())
 _CLOSED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
+# An ``article`` with no more text than this may be just a headline and a lead, with the body outside it.
+_LONGEST_LEAD_CHARS = 500
+
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -66,9 +69,7 @@ def with_main_text(pages: DataFrame, smoothing_lines: float = 1.0) -> DataFrame:
 
 def main_text(html: str, smoothing_lines: float = 1.0) -> str:
     """The article of one page. ``smoothing_lines`` is the standard deviation of the Gaussian."""
-    lines = _LineReader().read(html)
-    if any(line.chars and line.element.in_main for line in lines):
-        lines = [line for line in lines if line.element.in_main]
+    lines = _declared_content(_LineReader().read(html))
     ratios = np.array([line.chars / max(line.tags, 1) for line in lines])
     if not ratios.any():
         return ""
@@ -199,6 +200,21 @@ def _furniture_marks(tag: str, attributes: dict) -> set[str]:
     return marks
 
 
+def _declared_content(lines: list[_Line]) -> list[_Line]:
+    """The lines of ``main``, and of those the ones of the ``article`` that has the only headline and a text of its own.
+
+    Reader comments that nothing marks as such can then be longer than the article without taking its place.
+    """
+    if any(line.chars and line.element.in_main for line in lines):
+        lines = [line for line in lines if line.element.in_main]
+    headlines = [line.element for line in lines if line.chars and line.element.block == "h1"]
+    if len({headline.layout for headline in headlines}) == 1 and headlines[0].in_article:
+        article = [line for line in lines if line.element.layout == headlines[0].layout]
+        if sum(line.chars for line in article) > _LONGEST_LEAD_CHARS:
+            return article
+    return lines
+
+
 def _smoothed(values: np.ndarray, deviation: float) -> np.ndarray:
     radius = int(3 * deviation)
     if not radius:
