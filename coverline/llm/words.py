@@ -41,6 +41,26 @@ class Hashed:
         return Hashed(values[ranges(self.bounds[:-1], counts)], bounds_of(counts))
 
 
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings or binary values without nulls, end to end, and the bounds of each value in them."""
+    wide = values.cast(pa.large_binary())
+    _, offsets, content = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def as_binary(content: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:
+    """A binary value or a string per pair of neighbouring bounds, which count the items of ``content``."""
+    offsets = pa.array(bounds * content.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, offsets, pa.py_buffer(content)])
+
+
+def hash_values(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    encoded = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def split_words(texts: pa.Array) -> pa.ListArray:
     """The words of each text: its runs of characters other than ASCII white space."""
     pieces = pc.ascii_split_whitespace(texts)
@@ -53,9 +73,7 @@ def hash_words(texts: pa.Array) -> Hashed:
     """The hashes of each text's words."""
     words = split_words(texts)
     coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return Hashed(hashes[coded.indices.to_numpy()], words.offsets.to_numpy().astype(np.int64))
+    return Hashed(hash_values(coded.dictionary)[coded.indices.to_numpy()], words.offsets.to_numpy().astype(np.int64))
 
 
 def hash_terms(texts: pa.Array) -> Hashed:
