@@ -10,5 +10,8 @@
 ``main_text``        The article of a web page.
 ``sharding``         Stable, weighted shards.
 ``contamination``    Test items that have leaked into documents.
+``filter_audit``     What filters remove in every order in which they could run.
+``collocations``     Frequent phrases whose words belong together.
+``packing``          Training sequences of one length, with little padding.
 ``jobs``             Each of these applied to the tables of a data folder.
 """

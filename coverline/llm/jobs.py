@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverline.functions.sql import derive, each, literal
 from coverline.llm import bpe, contamination, language, licenses, main_text, privacy, quality, repeats, sharding
+from coverline.llm.collocations import collocations
+from coverline.llm.filter_audit import audit_filters
 from coverline.llm.near_duplicates import near_duplicates
+from coverline.llm.packing import cut_pieces, place_pieces
 from coverline.llm.tables import per_batch, read, read_documents
+from coverline.llm.token_ids import with_token_ids
 from coverline.operators.relational import spread
 from coverline.workspace import stored
 
@@ -111,6 +115,24 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source and every order of five filters: what each step removes, and what that costs in good text."""
+    return audit_filters(read_documents(spark, data_dir), read(spark, data_dir, "labels"))
+
+
+def top_collocations(
+    spark: SparkSession, data_dir: str, min_count: int = 30, max_words: int = 4, top: int = 2000
+) -> DataFrame:
+    """Each language's most cohesive phrases, with the counts that their score comes from."""
+    return collocations(read_documents(spark, data_dir), min_count, max_words, top)
+
+
+def packing_manifest(spark: SparkSession, data_dir: str, window: int = 4096, tokenizer: str | None = None) -> DataFrame:
+    """Each piece of each tokenized document, a checksum of its ids, and its place in the training sequences."""
+    pieces = cut_pieces(with_token_ids(read_documents(spark, data_dir), tokenizer), window)
+    return place_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"), window)
+
+
 def _digest_ids(ids: pa.Array) -> pa.Array:
     """The SHA-256 of each list, written as little-endian unsigned 32-bit integers."""
     lists = np.split(ids.flatten().to_numpy().astype("<u4"), np.cumsum(ids.value_lengths().to_numpy()))[:-1]

@@ -62,4 +62,5 @@ def test_every_job_copes_with_empty_tables_and_with_a_row_of_nulls(spark, tmp_pa
     public = [job for name, job in inspect.getmembers(jobs, inspect.isfunction) if not name.startswith("_")]
     every_job = [job for job in public if job.__module__ == jobs.__name__] + [corpus_pipeline.run]
     sizes = concurrently(spark, lambda job: len(job(spark, data_dir).collect()), every_job)
-    assert sizes == [rows] * 10 + [0]
+    special = {"filter_interactions": 600 * rows, "top_collocations": 0, "run": 0}
+    assert len(sizes) == 14 and sizes == [special.get(job.__name__, rows) for job in every_job]
