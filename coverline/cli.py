@@ -20,6 +20,8 @@ _READERS = {
     dt.date: dt.date.fromisoformat,
     dt.datetime: dt.datetime.fromisoformat,
     Sequence[str]: lambda names: [name for name in names.split(",") if name],
+    Sequence[int]: lambda numbers: list(map(int, numbers.split(","))),
+    Sequence[float]: lambda numbers: list(map(float, numbers.split(","))),
 }
 Jobs = Mapping[str, Callable[..., DataFrame]]
 
@@ -68,14 +70,14 @@ def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
 
 
 def _add_job_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    """Lists are given with commas. A mapping, such as one of learners, can be passed only from Python."""
+    """Lists are given with commas. Objects, such as learners and estimators, can be passed only from Python."""
     hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         kind = hints[name] if hints[name] in _READERS else (typing.get_args(hints[name]) or [hints[name]])[0]
         flag = "--" + name.replace("_", "-")
         if parameter.default is parameter.empty:
             command.add_argument(name)
-        elif typing.get_origin(kind) is Mapping:
+        elif kind not in (*_READERS, bool, int, float, str):
             continue
         elif kind is bool:
             command.add_argument(flag, action="store_true")

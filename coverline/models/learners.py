@@ -8,6 +8,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.ml import Estimator
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from coverline.models import classifiers, linear, trees
 from coverline.models.moments import Moments, moments_of
+from coverline.models.permutation import Shuffles
 from coverline.models.predictors import Predictor
 from coverline.operators import metrics
 from coverline.session import concurrently
@@ -85,7 +87,8 @@ class Lasso(Learner):
 class SparkLearner(Learner):
     """Any Spark ML regressor or probabilistic classifier, with the settings as values of one ``parameter``.
 
-    Elimination needs models with ``featureImportances`` or ``coefficients``, and fits one per setting and step.
+    Elimination fits a model per setting and step. It goes by the model's ``coefficients`` or ``featureImportances``
+    and, if it has neither, by permutation importance.
     """
 
     estimator: Estimator
@@ -101,11 +104,19 @@ class SparkLearner(Learner):
         return Predictor(tuple(features), stages, self.output)
 
     def eliminate(self, examples: DataFrame, features: Sequence[str], keep: int) -> list[list[Predictor]]:
+        shuffles = cache(lambda: Shuffles(examples.select(*features, LABELS[self.output]), features))
+
+        def importances(model: Predictor) -> Sequence[float]:
+            own = trees.importances(model.stages[0])
+            if own is not None:
+                return own
+            return list(shuffles().importances(model, model.features, SCORES[self.output])[1].values())
+
         def path_of(setting: float) -> list[Predictor]:
-            left, path = list(features), []
-            while len(left) >= keep:
+            left, path = list(features), [self.fit(examples, features, setting)]
+            while len(left) > keep:
+                del left[np.argmin(importances(path[-1]))]
                 path.append(self.fit(examples, left, setting))
-                del left[trees.importances(path[-1].stages[0]).argmin()]
             return path
 
         return concurrently(examples.sparkSession, path_of, self.settings)

@@ -25,7 +25,7 @@ FAN_IN = 64
 
 _SUMMARY_SCHEMA = "summary binary"
 _BLOCK_ROWS = 2_000
-_LARGEST_SHARD = 1_000_000
+_SMALLEST_SHARD, _LARGEST_SHARD = 400, 1_000_000
 
 
 def add(left: tuple, right: tuple) -> tuple:
@@ -43,6 +43,11 @@ def summarize_blocks(df: DataFrame, summarize: Callable[[np.ndarray], Any], merg
     return _merge_over_tasks(df, lambda blocks: map(summarize, blocks), merge)
 
 
+def summarize_together(df: DataFrame, summarize: Callable[[np.ndarray], Any]) -> Any:
+    """The summary that one task makes of a non-empty table of bounded size, which it is given as one matrix."""
+    return _merge_over_tasks(df.coalesce(1), lambda blocks: [summarize(np.concatenate(list(blocks)))], add)
+
+
 @contextmanager
 def cached_blocks(df: DataFrame) -> Iterator[RDD]:
     """The rows as single-precision matrices on the executors, for learners that make hundreds of short passes.
@@ -62,14 +67,14 @@ def cached_blocks(df: DataFrame) -> Iterator[RDD]:
         blocks.unpersist()
 
 
-def sum_over_tasks(blocks: RDD, summarize: Callable[[Iterator[np.ndarray]], Iterable[tuple]]) -> tuple | None:
-    """The sum of the summaries that every task makes of its :func:`cached_blocks`; ``None`` if there are none."""
+def sum_over_tasks(blocks: RDD, summarize: Callable[[np.ndarray], tuple]) -> tuple | None:
+    """The sum of the summaries of all :func:`cached_blocks`; ``None`` if there are none."""
 
     def run(own_blocks: Iterator[np.ndarray]) -> Iterable[tuple]:
         # A worker collects garbage after every task. Leaving out its imported modules halves the time of a short one.
         if not gc.get_freeze_count():
             gc.freeze()
-        return summarize(own_blocks)
+        return map(summarize, own_blocks)
 
     def merge(left: tuple | None, right: tuple | None) -> tuple | None:
         return add(left, right) if left and right else left or right
@@ -79,11 +84,13 @@ def sum_over_tasks(blocks: RDD, summarize: Callable[[Iterator[np.ndarray]], Iter
 
 
 def in_shards(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """About ``rows`` rows in partitions of bounded size, at least one per core, laid out by their keys alone.
+    """About ``rows`` rows in partitions of bounded size, laid out by their number and their keys alone.
 
-    Learners that draw random numbers row by row give the same model only if the rows lie the same way.
+    Learners that draw random numbers row by row give the same model only if the rows lie the same way, so the cluster
+    has no say. The partitions grow in number and in size alike, until they are full.
     """
-    shards = max(math.ceil(rows / _LARGEST_SHARD), df.sparkSession.sparkContext.defaultParallelism)
+    doublings = math.isqrt(max(1, rows // _SMALLEST_SHARD)).bit_length() - 1
+    shards = max(2**doublings, math.ceil(rows / _LARGEST_SHARD))
     shuffled = df.repartition(shards, key).selectExpr("*", f"xxhash64({quote(key)}) AS _order")
     return shuffled.sortWithinPartitions("_order", key).drop("_order")
 

@@ -54,17 +54,23 @@ class Predictor:
         return apply_stages(self.stages, df).select(*df.columns, "prediction")
 
 
+def with_predictions(df: DataFrame, models: Sequence[Sequence[Stage]]) -> tuple[DataFrame, list[str]]:
+    """The table, widened as needed, and the expression of each chain of stages' prediction in it."""
+    predictions = []
+    for number, stages in enumerate(models):
+        if len(stages) == 1 and isinstance(stages[0], LinearModel):
+            predictions.append(stages[0].prediction())
+        else:
+            predictions.append(f"_prediction_{number}")
+            df = apply_stages(stages, df).select(*df.columns, "prediction").toDF(*df.columns, predictions[-1])
+    return df, predictions
+
+
 def sweep(
     predictors: Sequence[Predictor], matchups: DataFrame, periods: Sequence[str] = ("true",)
 ) -> list[list[metrics.SweepRecord]]:
     """Every model's record against the spread in each period, which is a condition on the matchups, from one scan."""
-    predictions = []
-    for number, predictor in enumerate(predictors):
-        if len(predictor.stages) == 1 and isinstance(predictor.stages[0], LinearModel):
-            predictions.append(predictor.stages[0].prediction())
-        else:
-            predictions.append(f"_prediction_{number}")
-            matchups = predictor.transform(matchups).withColumnRenamed("prediction", predictions[-1])
+    matchups, predictions = with_predictions(matchups, [predictor.stages for predictor in predictors])
     scored = derive(matchups, {"_periods": array(periods), "_predictions": array(predictions)})
     trials = scored.selectExpr(*picks.GRADING_COLUMNS, "_periods", "posexplode(_predictions) AS (model_no, prediction)")
     output = f"{array(literal(predictor.output) for predictor in predictors)}[model_no]"

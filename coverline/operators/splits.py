@@ -29,6 +29,20 @@ def with_folds(df: DataFrame, key: Sequence[str], folds: int = 5, seed: int = 7)
     return derive(df, {"fold": f"int(1 + floor({folds} * {uniform([*map(quote, key)], seed)}))"})
 
 
+def with_random_position(
+    df: DataFrame, key: Sequence[str], seed: int, by: Sequence[str] = (), share: float = 1.0
+) -> DataFrame:
+    """Add ``position``, which numbers each group's rows from 0 in a random order, range by range of their draws.
+
+    With a ``share`` below 1, only about that start of the order is kept, and the other rows are never shuffled.
+    """
+    draw = uniform([*map(quote, (*by, *key))], seed)
+    bucket = f"floor(_draw * {literal(_BUCKETS_PER_TASK * shuffle_tasks(df) / share)})"
+    drawn = derive(derive(df, {"_draw": draw}).where(f"_draw < {literal(share)}"), {"_bucket": bucket})
+    ranked = with_preceding(drawn, by, "_bucket", ["_draw", *key], weight="1L")
+    return ranked.selectExpr(*map(quote, df.columns), "preceding AS position")
+
+
 def with_stratified_folds(df: DataFrame, key: Sequence[str], stratum: str, folds: int = 5, seed: int = 7) -> DataFrame:
     """Add ``fold`` so that the folds' sizes differ by at most one row within every value of ``stratum``.
 

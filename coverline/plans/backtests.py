@@ -11,16 +11,17 @@ from coverline.functions import betting
 from coverline.functions.sql import derive, double
 from coverline.models import bayes, classifiers, grouped, linear, recipes, totals
 from coverline.models.moments import Moments, moments_by
+from coverline.models.network import ALL_ROWS, Training
 from coverline.models.predictors import Predictor, sweep
 from coverline.models.scaling import Stretch
 from coverline.operators import form, metrics, picks
 from coverline.operators.calendar import from_week
-from coverline.operators.games import games_from, history_before, with_result
+from coverline.operators.games import best_records, games_from, history_before, with_result
 from coverline.operators.sides import with_differentials
 from coverline.plans.inputs import BACKTEST_START, FIRST_BACKTEST_WEEK, FIRST_PICK_WEEK, load_scheduled, load_study
 from coverline.schema import EFF8, EFF9, LEAGUE_SEASON, RAW8, VOL8, statistics_of
 from coverline.sources.store import Store, publish
-from coverline.sources.tables import small_table
+from coverline.sources.tables import read_table, small_table
 from coverline.workspace import materialize
 
 GAME_WEEK = ("game_id", *LEAGUE_SEASON, "week")
@@ -100,13 +101,16 @@ def forest_backtest(
     cutoff: dt.date = BACKTEST_START,
     size: int = 500,
     depth: int = 5,
+    features_per_split: str = "all",
+    leaf_rows: int = 1,
 ) -> DataFrame:
     """Pick against the spread with a random forest of ``size`` trees, read as the chance of a home win.
 
-    Publishes ``picks`` and the ``model``, and reports the hit rate.
+    Trees may have a ``depth`` of up to 30; ``forest_depth_curve`` shows what that brings. Publishes ``picks`` and the
+    ``model``, and reports the hit rate.
     """
     study = load_study(spark, data_dir, EFF9, cutoff)
-    model = recipes.win_forest(study, size, depth)
+    model = recipes.win_forest(study, size, depth=depth, features_per_split=features_per_split, leaf_rows=leaf_rows)
     holdout_r2 = metrics.measure(model.transform(study.test), metrics.r_squared("home_win", "prediction"))
     predicted = model.transform(study.matchups(FIRST_BACKTEST_WEEK).where("played"))
     graded = picks.graded_probabilities(predicted, "prediction")
@@ -122,16 +126,20 @@ def neural_classifier_backtest(
     cutoff: dt.date = BACKTEST_START,
     units: int = 300,
     steps: int = 1000,
+    batch_rows: int = 100,
+    optimizer: str = "adagrad",
+    decay: float = 0.0,
 ) -> DataFrame:
     """Pick against the spread with the chance of a home win from a network of three hidden layers.
 
+    Each step learns from ``batch_rows`` games, or from all if that is 0; only then may the ``optimizer`` be ``lbfgs``.
     Publishes ``picks`` and the ``model``, and reports the hit rate and the steps taken.
     """
     study = load_study(spark, data_dir, RAW8, cutoff)
-    model = recipes.win_network(study, units, steps)
+    model = recipes.win_network(study, units, Training(steps, batch_rows, optimizer, decay))
     predicted = model.transform(study.matchups(FIRST_BACKTEST_WEEK).where("played"))
     sheet = picks.graded_probabilities(predicted, "prediction").selectExpr(*GRADED_PICK)
-    figures = {"steps": model.stages[0].steps_taken, "holdout_accuracy": study.holdout_accuracy(model)}
+    figures = {"steps": len(model.stages[0].step_losses), "holdout_accuracy": study.holdout_accuracy(model)}
     return _publish_graded(sheet, output, model=model.after(study.scaler), **figures)
 
 
@@ -143,21 +151,25 @@ def neural_regressor_backtest(
     cutoff: dt.date = BACKTEST_START,
     units: int = 100,
     steps: int = 500,
+    batch_rows: int = ALL_ROWS,
+    optimizer: str = "adagrad",
+    decay: float = 0.0,
 ) -> DataFrame:
     """Pick against the spread with a regression network whose scores are stretched into chances from 0 to 1.
 
+    Every step learns from all games, unless ``batch_rows`` is above 0. The ``optimizer`` is ``adagrad`` or ``lbfgs``.
     The stretch uses the scores of all graded games, later weeks included. Publishes ``picks`` and the ``model``,
     which keeps that stretch, and reports the hit rate, the steps taken and the mean squared error on held-out history.
     """
     study = load_study(spark, data_dir, RAW8, cutoff)
-    model = recipes.win_network(study, units, steps, logistic=False)
+    model = recipes.win_network(study, units, Training(steps, batch_rows, optimizer, decay), logistic=False)
     holdout_mse = metrics.measure(model.transform(study.test), metrics.mean_squared_error("home_win", "prediction"))
     predicted = model.transform(study.matchups(FIRST_BACKTEST_WEEK).where("played"))
     scores = materialize(predicted.selectExpr(*GAME_WEEK, *picks.GRADING_COLUMNS, "prediction AS raw_score"))
     stretch = Stretch(*scores.selectExpr("min(raw_score)", "max(raw_score)").first())
     sheet = picks.graded_probabilities(scores, stretch.of("raw_score")).selectExpr(*GRADED_PICK, "raw_score")
     saved = Predictor(RAW8, [study.scaler, *model.stages, stretch], "probability")
-    return _publish_graded(sheet, output, model=saved, steps=model.stages[0].steps_taken, holdout_mse=holdout_mse)
+    return _publish_graded(sheet, output, model=saved, steps=len(model.stages[0].step_losses), holdout_mse=holdout_mse)
 
 
 def walk_forward_backtest(
@@ -187,8 +199,25 @@ def point_total_backtest(
     The model is a ridge fit on the games before the cutoff; without any there are no predictions. Publishes
     ``picks`` and reports their hit rate and the model's weights.
     """
-    games = materialize(load_scheduled(spark, data_dir, totals.STATISTICS, keep=["market_total"]))
-    examples = materialize(from_week(totals.total_examples(games), FIRST_BACKTEST_WEEK))
+    return _total_backtest(load_scheduled(spark, data_dir, totals.STATISTICS, ["market_total"]), output, cutoff, alpha)
+
+
+def paced_total_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    cutoff: dt.date = BACKTEST_START,
+    alpha: float = 1.0,
+) -> DataFrame:
+    """``point_total_backtest`` on ``paced_games``, the scrapes of leagues whose teams differ in how fast they score."""
+    games = best_records(read_table(spark, data_dir, "paced_games"))
+    scheduled = load_scheduled(spark, data_dir, totals.STATISTICS, ["market_total"], games)
+    return _total_backtest(scheduled, output, cutoff, alpha)
+
+
+def _total_backtest(games: DataFrame, output: str | None, cutoff: dt.date, alpha: float) -> DataFrame:
+    examples = materialize(from_week(totals.total_examples(materialize(games)), FIRST_BACKTEST_WEEK))
     scaler, model = totals.fit_totals(history_before(examples, cutoff), alpha)
     later = scaler.transform(games_from(examples, cutoff))
     predicted = derive(later, {"predicted_total": model.prediction() if scaler.rows else double(None)})

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
-from coverline.models import classifiers, curves, grouped, linear, trees
+from coverline.functions.sql import aggregate
+from coverline.models import bayes, classifiers, curves, grouped, linear, permutation, recipes, trees
+from coverline.models.learners import SCORES
 from coverline.models.moments import moments_of
+from coverline.models.network import ALL_ROWS, Training
+from coverline.models.predictors import Predictor, sweep
 from coverline.models.recipes import WIN_MODEL_COST
 from coverline.models.study import History, training_examples
 from coverline.operators import metrics, splits
 from coverline.operators.games import games_from, history_before, with_result
-from coverline.plans.inputs import BACKTEST_START, PICKS_START, load_games, load_history
-from coverline.schema import EFF8, EFF9, FEATURES, VOL8
+from coverline.plans.inputs import BACKTEST_START, FIRST_BACKTEST_WEEK, PICKS_START, load_games, load_history, load_study
+from coverline.schema import EFF8, EFF9, FEATURES, RAW8, VOL8
+from coverline.session import concurrently
+from coverline.sources.store import Store
 from coverline.sources.tables import small_table
 from coverline.workspace import cached, materialize, stored
 
@@ -75,6 +83,48 @@ def feature_elimination(
     return small_table(spark, rows, "feature string, kept boolean, dropped_in_round int, weight double")
 
 
+def permutation_elimination(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    cutoff: dt.date = BACKTEST_START,
+    classifier: Estimator | None = None,
+    keep: int = KEPT_FEATURES,
+    repeats: int = 5,
+    seed: int = 42,
+) -> DataFrame:
+    """The features that matter most to a model without weights, by the accuracy that shuffling each of them costs.
+
+    The ``classifier`` is any of Spark ML; by default Gaussian naive Bayes. Each round fits it on the history, judges it
+    on the later games' own box scores and drops the weakest feature. There is a row per round and feature, and none
+    without later games or a first model. Publishes ``rounds`` and reports the kept features with their accuracy.
+    """
+    history = History(stored(training_examples(load_games(spark, data_dir), EFF9), split_by=["season"]), EFF9, cutoff)
+    later = history.scaler.transform(games_from(history.examples, cutoff)).select("game_id", *EFF9, "home_win")
+    shuffles, store, rounds = permutation.Shuffles(later, EFF9, ["game_id"], repeats, seed), Store(spark, output), []
+
+    def fit(features: Sequence[str]) -> Predictor:
+        if classifier:
+            model = trees.fit_estimator(classifier, history.sharded(history.scaled), features, "home_win")
+        elif not (model := bayes.fit_naive_bayes(history.scaled, features, "home_win")):
+            model = linear.LinearModel((), (), metrics.measure(history.scaled, "avg(home_win)"))
+        return Predictor(tuple(features), [model], "probability")
+
+    if shuffles.rows and bayes.fit_naive_bayes(history.scaled, EFF9, "home_win"):
+        rounds = permutation.eliminate(fit, shuffles, EFF9, keep, SCORES["probability"])
+        store.report(kept_features=rounds[-1].model.features, accuracy=rounds[-1].score)
+    rows = [
+        (number, name, shuffles.rows, outcome.score, outcome.importances.get(name), name == outcome.dropped)
+        for number, outcome in enumerate(rounds, start=1)
+        for name in EFF9
+    ]
+    schema = "round_no int, feature string, games bigint, accuracy double, importance double, dropped boolean"
+    store.write("rounds", small_table(spark, rows, schema))
+    store.commit()
+    return store.read("rounds")
+
+
 def lasso_path(spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START) -> DataFrame:
     """The lasso's weights for the point spread at sixteen penalties, showing which features survive."""
     history = load_history(spark, data_dir, EFF8, cutoff)
@@ -122,6 +172,56 @@ def tree_importances(spark: SparkSession, data_dir: str, *, cutoff: dt.date = PI
     return small_table(spark, rows, schema)
 
 
+def forest_depth_curve(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: dt.date = BACKTEST_START,
+    size: int = 20,
+    depths: Sequence[int] = (5, 10, trees.MAX_DEPTH),
+) -> DataFrame:
+    """What deeper trees bring: for each depth limit a forest's size, its fit and its record against the spread.
+
+    The fit is the R-squared of a home win, on the games learned from and on those held out. Without any of the former
+    there are no rows.
+    """
+    study = load_study(spark, data_dir, EFF9, cutoff)
+    depths, rows = () if study.train.isEmpty() else depths, []
+    models = concurrently(spark, lambda depth: recipes.win_forest(study, size, depth=depth), depths)
+    (records,) = sweep(models, study.matchups(FIRST_BACKTEST_WEEK)) if models else [()]
+    for depth, model, record in zip(depths, models, records):
+        fits = aggregate(model.transform(study.scaled), ["held_out"], {"r2": metrics.r_squared("home_win", "prediction")})
+        rows.append((depth, model.stages[0].stages[-1].totalNumNodes, *map(dict(fits.collect()).get, (False, True)), *record))
+    results = "train_r2 double, holdout_r2 double, graded bigint, hits bigint, hit_rate double"
+    return small_table(spark, rows, f"depth int, nodes bigint, {results}")
+
+
+def network_loss_curves(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: dt.date = BACKTEST_START,
+    units: int = 100,
+    steps: int = 40,
+    batch_rows: int = 100,
+) -> DataFrame:
+    """How fast the regression network learns by Adagrad on small batches, Adagrad on all games and L-BFGS.
+
+    A row has the mean of half the squared errors on the step's batch, and the finished network's held-out error.
+    """
+    history = load_history(spark, data_dir, RAW8, cutoff)
+
+    def curve(training: Training) -> list[tuple]:
+        model = recipes.win_network(history, units, training, logistic=False)
+        error = metrics.measure(model.transform(history.test), metrics.mean_squared_error("home_win", "prediction"))
+        method = training.optimizer, training.batch_rows == ALL_ROWS
+        return [(*method, step, loss, error) for step, loss in enumerate(model.stages[0].step_losses, start=1)]
+
+    trainings = Training(steps, batch_rows), Training(steps, ALL_ROWS), Training(steps, ALL_ROWS, "lbfgs")
+    rows = [row for found in concurrently(spark, curve, trainings) for row in found]
+    return small_table(spark, rows, "optimizer string, full_batch boolean, step int, loss double, holdout_mse double")
+
+
 def svm_learning_curve(
     spark: SparkSession, data_dir: str, *, cutoff: dt.date = BACKTEST_START, count: int = 10, folded: bool = False
 ) -> DataFrame:

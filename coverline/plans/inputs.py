@@ -63,13 +63,18 @@ def load_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_scheduled(
-    spark: SparkSession, data_dir: str, statistics: Sequence[str], keep: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    statistics: Sequence[str],
+    keep: Sequence[str] = (),
+    games: DataFrame | None = None,
 ) -> DataFrame:
     """All games with their week, their home line and both sides' statistics: what form is computed from.
 
     Weeks need each season's first date, so the games are read twice. They are cleaned and narrowed only once.
+    Other cleaned ``games`` may take the place of the folder's own.
     """
-    measured = stored(measured_games(load_games(spark, data_dir), statistics, keep))
+    measured = stored(measured_games(load_games(spark, data_dir) if games is None else games, statistics, keep))
     return with_weeks(measured, load_overrides(spark, data_dir))
 
 

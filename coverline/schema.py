@@ -134,14 +134,13 @@ GAME_RECORD = _table(**_SCRAPED_FIELD_TYPES)
 GAME_EXPORT = _table(game_id=LongType(), league_id=LongType(), **_SCRAPED_FIELD_TYPES | {"game_date": DateType()})
 LINE_EXPORT = _table(game_date=DateType(), home_line=DoubleType())
 
+SCRAPE = _table(
+    record_id=LongType(), game_id=LongType(), league_id=LongType(), scraped_at=TimestampNTZType(), **_SCRAPED_FIELD_TYPES
+)
+
 TABLES = {
-    "scraped_games": _table(
-        record_id=LongType(),
-        game_id=LongType(),
-        league_id=LongType(),
-        scraped_at=TimestampNTZType(),
-        **_SCRAPED_FIELD_TYPES,
-    ),
+    "scraped_games": SCRAPE,
+    "paced_games": SCRAPE,
     "crawled_pages": _table(
         page_id=LongType(),
         league_id=LongType(),

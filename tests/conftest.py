@@ -4,6 +4,8 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from coverline.cli import JOBS
@@ -19,7 +21,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.codegen.cache.maxEntries": "1000",
-        "spark.python.unix.domain.socket.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
     }
@@ -47,6 +48,27 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def planted():
+    """Made-up examples with two features and labels that depend on them in known ways."""
+    generator = np.random.default_rng(0)
+    a, b, noise = generator.normal(size=(3, 9000))
+    labels = {
+        "line": 2 * a - b + noise,
+        "win": (2 * a - b + noise > 0) * 1,
+        "crossed": (a * b > 0) * 1,
+        "step": np.sign(a),
+    }
+    return pd.DataFrame({"game_id": range(len(a)), "a": a, "b": b, **labels})
+
+
+@pytest.fixture(scope="session")
+def examples(spark, planted, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("planted") / "examples.parquet")
+    planted.to_parquet(path)
+    return spark.read.parquet(path).repartition(3, "game_id")
+
+
 @pytest.fixture(scope="session")
 def job_runs():
     return {}

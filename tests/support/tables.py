@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -52,6 +53,23 @@ def scrape(record_id, game_date="2016-09-11", home="Ash", away="Birch", **fields
     return record
 
 
+@contextmanager
+def configured(spark, settings):
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def joined_parts(folder):
+    """The lines of an export's parts, in the order of their names."""
+    return "".join(part.read_text() for part in sorted(Path(folder).glob("part-*"))).splitlines()
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):

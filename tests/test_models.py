@@ -1,49 +1,30 @@
 """The learners on planted signals and degenerate input."""
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from coverline.models import bayes, classifiers, curves, grouped, linear, network, passes, search, trees
+from coverline.models import bayes, classifiers, curves, grouped, linear, passes, trees
 from coverline.models.learners import SparkLearner
 from coverline.models.moments import moments_of
 from coverline.models.predictors import sweep
 from coverline.models.scaling import Scaler
-from coverline.models.stages import apply_stages, load_model, save_model
+from coverline.models.stages import load_model, save_model
 from coverline.operators import metrics
-from coverline.operators.splits import with_folds
+from coverline.workspace import shared_root
 from tests.support import naive_models as naive
 from tests.support.tables import assert_same_rows, rows_of
 
 INPUTS = ["a", "b"]
 
 
-@pytest.fixture(scope="module")
-def planted():
-    generator = np.random.default_rng(0)
-    a, b, noise = generator.normal(size=(3, 9000))
-    labels = {
-        "line": 2 * a - b + noise,
-        "win": (2 * a - b + noise > 0) * 1,
-        "crossed": (a * b > 0) * 1,
-        "step": np.sign(a),
-    }
-    return pd.DataFrame({"game_id": range(len(a)), "a": a, "b": b, **labels})
-
-
-@pytest.fixture(scope="module")
-def examples(spark, planted, tmp_path_factory):
-    path = str(tmp_path_factory.mktemp("planted") / "examples.parquet")
-    planted.to_parquet(path)
-    return spark.read.parquet(path).repartition(3, "game_id")
-
-
 def test_summaries_are_merged_through_a_tree_of_tasks(spark, monkeypatch):
     monkeypatch.setattr(passes, "FAN_IN", 2)
     moments = moments_of(spark.range(0, 7, numPartitions=11).selectExpr("1e9 + id AS x"), ["x"])
@@ -84,43 +65,6 @@ def test_the_svm_ends_where_its_gradient_vanishes(examples, label):
     assert gradient / [1000, 1, 1] == pytest.approx(0, abs=1e-3)
 
 
-@pytest.mark.parametrize("logistic", [True, False])
-def test_network_gradients_match_finite_differences(logistic):
-    generator, sizes = np.random.default_rng(1), [3, 4, 4, 4, 1]
-    parameters = generator.normal(size=len(network.initial_parameters(sizes, 0)))
-    batch = np.column_stack([generator.normal(size=(20, 3)), generator.integers(2, size=20)])
-
-    def loss(at):
-        return network.loss_and_gradient(at, sizes, batch, logistic)[0]
-
-    slopes = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(parameters))]
-    assert network.loss_and_gradient(parameters, sizes, batch, logistic)[1] == pytest.approx(slopes, abs=1e-6)
-
-
-@pytest.mark.parametrize("logistic", [True, False])
-def test_a_network_learns_what_no_line_separates_and_can_be_stored(examples, planted, tmp_path, logistic):
-    train, test = examples.where("game_id >= 1000"), examples.where("game_id < 1000")
-    model = network.fit_network(
-        passes.in_shards(train, "game_id", len(planted)), INPUTS, "crossed", [32] * 3, 120, logistic
-    )
-    assert metrics.measure(model.transform(test), metrics.accuracy("crossed", "int(prediction > 0.5)")) > 0.9
-    save_model([model], str(tmp_path / "model"))
-    assert_same_rows(load_model(str(tmp_path / "model")).transform(test), model.transform(test), tolerance=1e-12)
-
-
-@pytest.mark.parametrize("rows", [5, 9000])
-def test_every_step_applies_the_gradient_summed_over_all_tasks(spark, examples, planted, rows):
-    shards = passes.in_shards(examples.where(f"game_id < {rows}"), "game_id", rows)
-    model = network.fit_network(shards, INPUTS, "win", [4], steps=12, logistic=True, batch_rows=rows)
-    parameters, squares = network.initial_parameters([2, 4, 1], 42).astype(float), network.INITIAL_ACCUMULATOR
-    for _ in range(12):
-        gradient = network.loss_and_gradient(parameters, [2, 4, 1], planted[[*INPUTS, "win"]].values[:rows], True)[1]
-        squares = squares + gradient**2
-        parameters -= network.LEARNING_RATE * gradient / np.sqrt(squares)
-    assert shards.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and model.steps_taken == 12
-    assert model.getOrDefault(model.weights) == pytest.approx(parameters, abs=1e-5)
-
-
 def test_a_fit_that_has_not_converged_is_an_error(examples, monkeypatch):
     monkeypatch.setattr(classifiers, "MAX_PASSES", 1)
     monkeypatch.setattr(linear, "MAX_SWEEPS", 1)
@@ -147,33 +91,6 @@ def test_elimination_and_sweep_take_any_spark_ml_estimator(examples):
     assert [record.hit_rate for record in overall] == pytest.approx([0.866, 0.804, 0.5], abs=0.015)
 
 
-def test_cross_validated_errors_equal_those_of_explicit_refits(examples):
-    folded = with_folds(examples, ["game_id"])
-    candidate = search.Candidate("quadratic", "ridge", 10)
-    table = folded.toPandas()
-    terms = np.column_stack([table.a, table.b, table.a**2, table.a * table.b, table.b**2])
-    squared = 0.0
-    for fold in range(1, 6):
-        own = (table.fold == fold).to_numpy()
-        squared += (
-            (naive.predict(terms[own], naive.ridge(terms[~own], table.line[~own], 10)) - table.line[own]) ** 2
-        ).sum()
-    assert search.Search(folded, INPUTS, "line").errors([candidate]) == {candidate: pytest.approx(squared / len(table))}
-
-
-def test_a_tree_wins_the_search_on_a_step_and_can_be_stored(examples, tmp_path):
-    contest = search.Search(with_folds(examples, ["game_id"]), INPUTS, "step")
-    errors = contest.errors(search.SHORTLIST)
-    winner = min(errors, key=errors.get)
-    assert winner.regressor == "tree"
-    stages = contest.refit(winner)
-    save_model(stages, str(tmp_path / "model"))
-    reloaded = load_model(str(tmp_path / "model")).transform(examples)
-    assert_same_rows(
-        reloaded.select("game_id", "prediction"), apply_stages(stages, examples).select("game_id", "prediction")
-    )
-
-
 def test_a_forest_is_one_model_on_all_examples_and_can_be_stored(examples, planted, tmp_path):
     forest = trees.fit_forest(examples, INPUTS, "step", trees=20)
     assert forest.stages[-1].getNumTrees == 20
@@ -186,6 +103,27 @@ def test_a_forest_is_one_model_on_all_examples_and_can_be_stored(examples, plant
     assert_same_rows(*(model.transform(examples).select("game_id", "prediction") for model in (reloaded, forest)))
 
 
+def test_every_split_of_a_forest_tries_all_features(examples):
+    def root_features(**shape):
+        forest = trees.fit_forest(examples, INPUTS, "step", trees=20, depth=1, **shape).stages[-1]
+        return {tree._java_obj.rootNode().split().featureIndex() for tree in forest.trees}
+
+    assert (root_features(), root_features(features_per_split="onethird")) == ({0}, {0, 1})
+
+
+def test_a_deep_forest_checkpoints_its_nodes_and_equals_one_that_walks_its_trees(spark, examples, monkeypatch):
+    few = passes.in_shards(examples.where("game_id < 1500"), "game_id", 1500)
+    shared_root(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = folder.stat().st_mtime_ns
+    deep = trees.fit_forest(few, INPUTS, "line", trees=3, depth=trees.MAX_DEPTH)
+    assert folder.stat().st_mtime_ns > before and min(tree.depth for tree in deep.stages[-1].trees) > 12
+    monkeypatch.setattr(trees, "_WALKED_DEPTH", trees.MAX_DEPTH)
+    walked = trees.fit_forest(few, INPUTS, "line", trees=3, depth=trees.MAX_DEPTH)
+    assert deep.stages[-1].getCacheNodeIds() and not walked.stages[-1].getCacheNodeIds()
+    assert_same_rows(*(model.transform(few).select("game_id", "prediction") for model in (deep, walked)))
+
+
 def test_a_learning_curve_takes_any_spark_ml_estimator(examples):
     pipeline = Pipeline(
         stages=[VectorAssembler(inputCols=INPUTS, outputCol="features"), LinearRegression(labelCol="line")]

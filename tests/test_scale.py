@@ -2,7 +2,6 @@
 
 import datetime as dt
 import re
-from contextlib import contextmanager
 from functools import partial
 
 import pytest
@@ -14,22 +13,11 @@ from coverline.plans import backtests, crawl, forecasts, form, games, ingest, in
 from coverline.schema import EFF9, TABLES
 from coverline.sources.text_files import numbered_lines
 from coverline.streaming import jobs
-from tests.support.tables import assert_same_rows, rows_of, scrape, stated, write_tables
+from tests.support.tables import assert_same_rows, configured, rows_of, scrape, stated, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@contextmanager
-def configured(spark, settings):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
-
 @pytest.fixture
 def plan_of(capsys):
     def executed_plan(df):
@@ -155,6 +143,7 @@ def test_results_do_not_depend_on_ansi_mode_or_time_zone(spark, tmp_path):
     [
         profile.normal_probability_fit,
         partial(backtests.neural_regressor_backtest, units=8, steps=10),
+        partial(backtests.neural_classifier_backtest, units=8, steps=150),
         partial(backtests.forest_backtest, size=5),
     ],
 )
