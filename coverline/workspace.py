@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from coverline.sources.folders import Folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_release_lock = threading.Lock()
+# For each session in which a table is being stored: how many are, and the setting before the first.
+_releasing: dict[SparkSession, tuple[int, str]] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,14 +50,9 @@ def stored(df: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{scratch_folder(spark)}/table"
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         # Without rebalancing, every task would write a small file for every value.
         (df.hint("rebalance", *split_by) if split_by else df).write.parquet(path, partitionBy=list(split_by))
-    finally:
-        if before != "true":
-            spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -67,6 +66,24 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the session, so the first of several threads turns it on and the last one restores it."""
+    with _release_lock:
+        writers, before = _releasing.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        _releasing[spark] = writers + 1, before
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _release_lock:
+            writers, before = _releasing.pop(spark)
+            if writers > 1:
+                _releasing[spark] = writers - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def _new_folder(spark: SparkSession, parent: str) -> str:
     folder = Folder(spark, f"{parent.rstrip('/')}/coverline-{uuid.uuid4().hex}")
     folder.create_until_exit()
