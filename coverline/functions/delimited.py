@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from coverline.functions.sql import each, literal
+from collections.abc import Iterable
+
+from coverline.functions.sql import array, each, literal
 
 _LINE_END = literal(r"\r?\n")
 _LAST_LINE_END = literal(r"\r?\n\z")
@@ -30,6 +32,11 @@ def csv_fields(line: str) -> str:
     return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',') WHEN {quotes} % 2 = 0 THEN {unquoted} END"""
 
 
+def positions(names: str, wanted: Iterable[str]) -> str:
+    """For each wanted name, where it first stands in a header's array of names, from 0; -1 if it is absent."""
+    return f"transform({array(map(literal, wanted))}, name -> int(array_position({names}, name)) - 1)"
+
+
 def separator_pattern(separator: str) -> str:
     """A pattern for ``split`` that matches the separator literally."""
     return f"regexp_replace({separator}, {_REGEX_SYMBOL}, {_ESCAPED_SYMBOL})"

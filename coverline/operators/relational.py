@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from coverline.functions.sql import aggregate, derive, quote, struct
+from coverline.workspace import stored
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -83,6 +84,14 @@ def with_preceding(df: DataFrame, by: Sequence[str], bucket: str, order: Sequenc
     return derive(df.join(offsets, [*by, bucket]), {"preceding": preceding}).drop("_offset")
 
 
+def with_row_number(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in the order of some columns. Each range of that order is sorted by a task of its own."""
+    # The ranges come from a sample, so they are stored to be the same when counted and when numbered.
+    ranged = stored(df.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _range"))
+    numbered = with_preceding(ranged, [], "_range", order, "1L")
+    return numbered.selectExpr(*map(quote, df.columns), f"preceding + 1 AS {quote(name)}")
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small input before costly work per row. Large inputs are left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism

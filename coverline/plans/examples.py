@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from coverline.functions.sql import literal
+from coverline.functions.sql import derive, literal
 from coverline.models.components import fit_component_lasso, principal_axes
 from coverline.models.moments import moments_by_fold, moments_of
 from coverline.operators.splits import with_folds, with_holdout
@@ -13,6 +13,7 @@ from coverline.sources import feature_files
 from coverline.sources.feature_files import INPUTS
 from coverline.sources.store import publish
 from coverline.sources.tables import read_table, small_table
+from coverline.sources.text_files import TextFiles, split_files, whole_files
 from coverline.workspace import materialize
 
 HOLDOUT_SHARE = 0.25
@@ -26,7 +27,7 @@ def principal_components(spark: SparkSession, data_dir: str, output: str | None
 
     Publishes ``coordinates``: every example, centred and rotated.
     """
-    examples = _examples(read_table(spark, data_dir, "feature_files"))
+    examples = _examples(whole_files(read_table(spark, data_dir, "feature_files")))
     moments = moments_of(examples, INPUTS)
     projection, variances = principal_axes(moments, INPUTS)
     publish(projection.transform(examples).drop(*INPUTS), "coordinates", output)
@@ -42,19 +43,20 @@ def principal_components(spark: SparkSession, data_dir: str, output: str | None
 
 def pca_lasso_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a held-out quarter of the archived examples by a cross-validated lasso on principal components."""
-    return _predict_held_out(read_table(spark, data_dir, "feature_files"))
+    predicted = _predict_held_out(whole_files(read_table(spark, data_dir, "feature_files")))
+    return derive(predicted, {"line_no": "int(line_no)"})
 
 
 def pca_lasso_folder(spark: SparkSession, folder: str, *, separator: str = ",") -> DataFrame:
-    """``pca_lasso_predictions`` for a folder of delimited files."""
-    return _predict_held_out(feature_files.read_feature_folder(spark, folder, separator))
+    """``pca_lasso_predictions`` for a delimited file of any size, or a folder of them."""
+    return _predict_held_out(feature_files.identified(split_files(spark, folder), separator))
 
 
-def _examples(files: DataFrame) -> DataFrame:
+def _examples(files: TextFiles) -> DataFrame:
     return feature_files.accepted_examples(materialize(feature_files.judge_examples(files)))
 
 
-def _predict_held_out(files: DataFrame) -> DataFrame:
+def _predict_held_out(files: TextFiles) -> DataFrame:
     examples = with_holdout(_examples(files), _KEY, HOLDOUT_SHARE)
     folds = moments_by_fold(with_folds(examples.where("NOT held_out"), _KEY, FOLDS), [*INPUTS, "label"], FOLDS)
     model, alpha = fit_component_lasso(folds, INPUTS)

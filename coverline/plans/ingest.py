@@ -6,12 +6,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverline.functions.sql import derive
 from coverline.operators import calendar, games, maintenance
+from coverline.operators.relational import with_row_number
 from coverline.plans.inputs import FIRST_PICK_WEEK, PICKS_START, load_games, load_overrides
-from coverline.sources import exports, feature_files, game_files, vector_files
+from coverline.sources import archive, exports, feature_files, game_files, vector_files
+from coverline.sources.folders import Folder
 from coverline.sources.store import Store
 from coverline.sources.tables import read_table
-from coverline.workspace import materialize, scratch_folder
+from coverline.sources.text_files import split_files, whole_files
+from coverline.workspace import materialize, scratch_folder, stored
+
+# The text of a table's file is one value, so its lines are few enough for an int.
+_SHORT_LINE_NO = {"line_no": "int(line_no)"}
 
 
 def clean_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,17 +35,56 @@ def clean_games(spark: SparkSession, data_dir: str, output: str | None = None) -
     return store.read(maintenance.GAMES).selectExpr(*games.GAME_COLUMNS)
 
 
+def load_game_archive(
+    spark: SparkSession,
+    file: str,
+    output: str | None = None,
+    *,
+    cutoff: dt.date = PICKS_START,
+    first_week: int = FIRST_PICK_WEEK,
+    calendar_dir: str | None = None,
+) -> DataFrame:
+    """Load one CSV file of scrapes of any size, trace each game to its line, and export the lines to be picked.
+
+    Publishes ``games``, split by season, ``rejected_lines`` with number and reason, and ``market_lines``: the dated home
+    lines from the cutoff and the first week on, in parts that join in name order to one file in order of date and
+    game. Returns each game with its ``line_no`` in the input and its ``export_line_no``, if it is exported. Manual
+    calendar entries are those of the data folder ``calendar_dir``.
+    """
+    if Folder(spark, file).is_folder():
+        raise IsADirectoryError(f"{file} is a folder; load_game_folder reads those")
+    store = Store(spark, output)
+    judged = stored(archive.judge_records(split_files(spark, file)))
+    store.quarantine("rejected_lines", archive.rejected_lines(judged))
+    store.write(maintenance.GAMES, archive.traced_games(judged), split_by="season")
+
+    weeks = calendar.with_weeks(store.read(maintenance.GAMES), load_overrides(spark, calendar_dir or store.root))
+    shown = (*games.GAME_COLUMNS[:8], "home_score", "away_score", "line_no", "week", "home_line")
+    traced = stored(games.with_market(weeks).select(*shown))
+    to_pick = calendar.from_week(games.games_from(traced, cutoff), first_week)
+    exports.write_lines(to_pick, store.new_location("market_lines"))
+    store.commit()
+    places = with_row_number(to_pick.select(*exports.LINE_ORDER), exports.LINE_ORDER, "export_line_no")
+    return traced.join(places.drop("game_date"), "game_id", "left")
+
+
 def load_game_folder(
-    spark: SparkSession, folder: str, output: str | None = None, *, default_league: int = 0
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    default_league: int = 0,
+    names: DataFrame | None = None,
 ) -> DataFrame:
-    """Load a folder of overlapping CSV exports into one typed games table. Loading it again changes nothing.
+    """Load a CSV export of any size, or a folder of overlapping ones, into one typed games table.
 
     Publishes ``games``, split by season, and ``rejected_lines`` with file, line number and reason. Both keep
-    what earlier loads brought.
+    what earlier loads brought, so loading the same files again changes nothing. In the quarantine a file is called by
+    its path, or by its ``file_name`` in ``names``.
     """
     store = Store(spark, output)
-    lines = materialize(game_files.judge_lines(game_files.read_game_folder(spark.read, folder, default_league)))
-    store.quarantine_new("rejected_lines", game_files.rejected_lines(lines), ["file_id", "line_no", "line"])
+    lines = materialize(game_files.judge_lines(game_files.identified(split_files(spark, folder), default_league)))
+    store.quarantine_new("rejected_lines", game_files.rejected_lines(lines, names), ["file_id", "line_no", "line"])
     maintenance.apply_export_lines(store, lines)
     store.commit()
     return store.read(maintenance.GAMES).drop("game_id", "exported_at")
@@ -46,15 +92,15 @@ def load_game_folder(
 
 def load_game_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restore the archived CSV exports to a folder and load them with ``load_game_folder``."""
-    folder = f"{scratch_folder(spark)}/exports"
-    game_files.unpack_game_files(read_table(spark, data_dir, "game_files"), folder)
-    return load_game_folder(spark, folder, output)
+    files, folder = read_table(spark, data_dir, "game_files"), f"{scratch_folder(spark)}/exports"
+    game_files.unpack_game_files(files, folder)
+    return derive(load_game_folder(spark, folder, output, names=files), _SHORT_LINE_NO)
 
 
 def game_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every archived CSV export, so that no game goes missing unnoticed."""
     files = read_table(spark, data_dir, "game_files")
-    return game_files.audit_lines(files, game_files.judge_lines(files))
+    return game_files.audit_lines(files, game_files.judge_lines(whole_files(files)))
 
 
 def export_games_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,7 +129,10 @@ def export_market_lines(
     first_date: dt.date = PICKS_START,
     first_week: int = FIRST_PICK_WEEK,
 ) -> DataFrame:
-    """Export the dated home lines of the games to be picked as headerless CSV, published as ``market_lines``."""
+    """Export the dated home lines of the games to be picked as headerless CSV, published as ``market_lines``.
+
+    Its parts, joined in the order of their names, are one file in date order.
+    """
     seasons = games.seasons_from(load_games(spark, data_dir), first_date)
     weeks = calendar.with_weeks(seasons, load_overrides(spark, data_dir))
     to_pick = calendar.from_week(games.games_from(weeks, first_date), first_week)
@@ -96,12 +145,12 @@ def export_market_lines(
 def read_feature_folder(
     spark: SparkSession, folder: str, output: str | None = None, *, separator: str = ","
 ) -> DataFrame:
-    """Load a folder of delimited all-number files as training examples, with column ``class`` as the label.
+    """Load a delimited all-number file of any size, or a folder of them, as examples whose label is ``class``.
 
     Publishes ``examples`` and ``rejected_lines``.
     """
     store = Store(spark, output)
-    lines = materialize(feature_files.judge_examples(feature_files.read_feature_folder(spark, folder, separator)))
+    lines = materialize(feature_files.judge_examples(feature_files.identified(split_files(spark, folder), separator)))
     store.quarantine("rejected_lines", feature_files.rejected_examples(lines))
     store.write("examples", feature_files.accepted_examples(lines))
     store.commit()
@@ -112,13 +161,13 @@ def read_feature_files(spark: SparkSession, data_dir: str, output: str | None =
     """Restore the archived feature files to a folder and load them with ``read_feature_folder``."""
     folder = f"{scratch_folder(spark)}/examples"
     feature_files.unpack_feature_files(read_table(spark, data_dir, "feature_files"), folder)
-    return read_feature_folder(spark, folder, output)
+    return derive(read_feature_folder(spark, folder, output), _SHORT_LINE_NO)
 
 
 def grade_vector_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Grade old backtests again whose scores and lines were saved as separate one-column files.
 
-    Publishes ``graded_vectors``: for each run a file of picks, one of covers and one of hits.
+    Publishes ``graded_vectors``: for each run its picks, its covers and its hits, as one-column text in line order.
     """
     lines = materialize(vector_files.graded_lines(read_table(spark, data_dir, "vector_files")))
     store = Store(spark, output)

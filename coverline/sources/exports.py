@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from coverline.operators.relational import shuffle_tasks
 from coverline.schema import GAME_EXPORT, LINE_EXPORT
 
+LINE_ORDER = ("game_date", "game_id")
+
 # Quoting as in RFC 4180. Spark's defaults would escape with backslashes and trim spaces on writing.
 _DIALECT = {
     "encoding": "UTF-8",
@@ -17,6 +22,17 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "emptyValue": "",
 }
+# Spark gives the numbers in the names of parts five digits, so more of them would not sort by name.
+_MOST_PARTS = 100_000
+
+
+def in_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows for writing, so that the parts of the output, joined in the order of their names, are one sorted file.
+
+    Every task writes a range of the order. With a unique last column no value of the first ones has to fit in a task.
+    """
+    parts = [_MOST_PARTS] if shuffle_tasks(df) > _MOST_PARTS else []
+    return df.repartitionByRange(*parts, *order).sortWithinPartitions(*order)
 
 
 def write_csv(df: DataFrame, path: str, header: bool) -> None:
@@ -43,8 +59,9 @@ def read_games(spark: SparkSession, path: str, header: bool = True) -> DataFrame
 
 
 def write_lines(games: DataFrame, path: str) -> None:
-    """Export headerless dated home lines, in date order within each file."""
-    write_csv(games.selectExpr(*LINE_EXPORT.names).sortWithinPartitions("game_date"), path, header=False)
+    """Export headerless dated home lines, ordered as a whole by date and then by ``game_id``."""
+    ordered = in_order(games.select("game_id", *LINE_EXPORT.names), LINE_ORDER)
+    write_csv(ordered.drop("game_id"), path, header=False)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

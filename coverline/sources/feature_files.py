@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from coverline.functions import delimited, numbers
-from coverline.functions.sql import array, derive, literal, quote
-from coverline.sources.text_files import numbered_lines, read_files, write_files
+from coverline.functions.sql import derive, literal, quote
+from coverline.sources.text_files import TextFiles, write_files
 
 LABEL_FIELD = "class"
 INPUTS = tuple(f"x{number}" for number in range(1, 9))
@@ -21,13 +21,12 @@ INPUTS = tuple(f"x{number}" for number in range(1, 9))
 _TAGGED_NAME = literal(r"/file(-?[0-9]+)_sep([0-9A-F]*)\.txt\z")
 
 
-def read_feature_folder(spark: SparkSession, folder: str, separator: str = ",") -> DataFrame:
-    """The feature files under a folder, one row per file."""
+def identified(files: TextFiles, separator: str = ",") -> TextFiles:
+    """The files of a folder with the columns that those of a table have."""
     file_id, coded_separator = (f"regexp_extract(file_path, {_TAGGED_NAME}, {group})" for group in (1, 2))
-    return read_files(spark.read, folder).selectExpr(
-        f"coalesce(try_cast({file_id} AS BIGINT), xxhash64(file_path)) AS file_id",
-        f"IF({file_id} = '', {literal(separator)}, string(unhex({coded_separator}))) AS field_sep",
-        "file_text",
+    return files.described(
+        file_id=f"coalesce(try_cast({file_id} AS BIGINT), xxhash64(file_path))",
+        field_sep=f"IF({file_id} = '', {literal(separator)}, string(unhex({coded_separator})))",
     )
 
 
@@ -36,14 +35,11 @@ def unpack_feature_files(files: DataFrame, folder: str) -> None:
     write_files(derive(files, {"file_name": "concat('file', file_id, '_sep', hex(field_sep), '.txt')"}), folder)
 
 
-def judge_examples(files: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
+def judge_examples(files: TextFiles, inputs: Sequence[str] = INPUTS) -> DataFrame:
     """Every non-empty line after a header, with its ``label`` and inputs or else a ``reject_reason``."""
-    headed = derive(files, {"pattern": delimited.separator_pattern("field_sep")})
-    header = delimited.first_line("file_text")
-    headed = derive(headed, {"names": f"transform(split({header}, pattern), name -> trim(name))"})
-    wanted = array(map(literal, (LABEL_FIELD, *inputs)))
-    positions = f"transform({wanted}, name -> int(array_position(names, name)) - 1)"
-    lines = numbered_lines(derive(headed, {"positions": positions, "width": "size(names)"}))
+    separated = files.described(pattern=delimited.separator_pattern("field_sep"))
+    named = separated.described(names="transform(split(header, pattern), name -> trim(name))")
+    lines = named.described(positions=delimited.positions("names", (LABEL_FIELD, *inputs)), width="size(names)").lines()
     lines = derive(lines.where("line_no > 1 AND line <> ''"), {"fields": "split(line, pattern)"})
     values = {
         name: numbers.decimal_number(f"trim(get(fields, positions[{index}]))")

@@ -1,32 +1,28 @@
 """Headed CSV exports of games, as a crawler leaves them: any column order, repeated headers, bad lines.
 
 The files come as a table with one row per file, or from a folder. In a folder, a file may be named
-``league<league_id>_file<file_id>_at<export time in microseconds since 1970>[_<its own name>].csv``, where its own name
-is URL-encoded with ``~`` for ``%``. Any other file belongs to a default league, is identified by a hash of its path
-and counts as exported when it was last modified.
+``league<league_id>_file<file_id>_at<export time in microseconds since 1970>.csv``. Any other file belongs to a default
+league, is identified by a hash of its path and counts as exported when it was last modified.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
 from coverline.functions import delimited, numbers
-from coverline.functions.sql import aggregate, array, derive, literal, struct
+from coverline.functions.sql import aggregate, derive, literal, struct
 from coverline.operators.games import blank_unplayed, screen_records
-from coverline.operators.relational import best_per_key
+from coverline.operators.relational import best_per_key, lookup
 from coverline.schema import GAME_FIELDS, GAME_RECORD, RESULT_FIELDS
-from coverline.sources.text_files import numbered_lines, read_files, write_files
+from coverline.sources.text_files import TextFiles, write_files
 from coverline.workspace import materialize
 
 GAME_KEY = ("league_id", "game_date", "home_team", "away_team")
 LINE_PRECEDENCE = ("played", "exported_at", "file_id", "line_no")
 GAME_COLUMNS = (*GAME_KEY, "season", *LINE_PRECEDENCE, "vegasline", "overunder", *RESULT_FIELDS)
 
-_TAGGED_NAME = literal(r"/league(-?[0-9]+)_file(-?[0-9]+)_at(-?[0-9]+)(?:_([^/]*))?\.csv\z")
-# File systems allow names of 255 bytes, and an encoded character takes up to twelve.
-_LONGEST_OWN_NAME = 168
+_TAGGED_NAME = literal(r"/league(-?[0-9]+)_file(-?[0-9]+)_at(-?[0-9]+)\.csv\z")
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 _VALUE_READERS = {
     IntegerType(): numbers.whole_number,
@@ -35,39 +31,33 @@ _VALUE_READERS = {
 }
 
 
-def read_game_folder(reader: DataFrameReader | DataStreamReader, folder: str, default_league: int = 0) -> DataFrame:
-    """The exports under a folder, one row per file."""
+def identified(files: TextFiles, default_league: int = 0) -> TextFiles:
+    """The files of a folder with the columns that those of a table have. Their path is their ``file_name``."""
     league, file_id, exported = (
         f"try_cast(regexp_extract(file_path, {_TAGGED_NAME}, {group}) AS BIGINT)" for group in (1, 2, 3)
     )
-    own_name = f"try_url_decode(replace(regexp_extract(file_path, {_TAGGED_NAME}, 4), '~', '%'))"
-    return read_files(reader, folder).selectExpr(
-        f"coalesce({file_id}, xxhash64(file_path)) AS file_id",
-        f"coalesce({league}, {literal(default_league)}) AS league_id",
-        f"coalesce(nullif({own_name}, ''), file_path) AS file_name",
-        f"timestampadd(MICROSECOND, coalesce({exported}, unix_micros(modified_at)), {_EPOCH}) AS exported_at",
-        "file_text",
+    return files.described(
+        file_id=f"coalesce({file_id}, xxhash64(file_path))",
+        league_id=f"coalesce({league}, {literal(default_league)})",
+        file_name="file_path",
+        exported_at=f"timestampadd(MICROSECOND, coalesce({exported}, unix_micros(modified_at)), {_EPOCH})",
     )
 
 
 def unpack_game_files(files: DataFrame, folder: str) -> None:
-    """Restore a table of exports to a folder, under names that keep league, identifier, time and their own name."""
+    """Restore a table of exports to a folder, under names that keep league, identifier and time."""
     exported = f"bigint(CAST(exported_at - {_EPOCH} AS DECIMAL(19, 6)) * 1000000)"
-    fits = f"length(url_encode(file_name)) <= {_LONGEST_OWN_NAME}"
-    encoded = f"translate(url_encode(IF({fits}, file_name, left(file_name, {_LONGEST_OWN_NAME // 12}))), '%*', '~_')"
-    name = f"concat('league', league_id, '_file', file_id, '_at', {exported}, '_', {encoded}, '.csv')"
+    name = f"concat('league', league_id, '_file', file_id, '_at', {exported}, '.csv')"
     write_files(derive(files, {"file_name": name}), folder)
 
 
-def judge_lines(files: DataFrame) -> DataFrame:
+def judge_lines(files: TextFiles) -> DataFrame:
     """Every line of every export with its typed fields and its ``kind``: empty, header, rejected or valid.
 
     Fields are bound by the names in the file's first line. A rejected line has its reason and text in ``reject``.
     """
-    headed = derive(files, {"header": delimited.first_line("file_text")})
-    headed = derive(headed, {"names": delimited.csv_fields("header")})
-    positions = f"transform({array(map(literal, GAME_FIELDS))}, name -> int(array_position(names, name)) - 1)"
-    lines = numbered_lines(derive(headed, {"positions": positions, "width": "array_size(names)"}))
+    named = files.described(names=delimited.csv_fields("header"))
+    lines = named.described(positions=delimited.positions("names", GAME_FIELDS), width="array_size(names)").lines()
     lines = derive(lines, {"fields": delimited.csv_fields("line")})
     values = {
         field.name: _VALUE_READERS[field.dataType](f"trim(get(fields, positions[{index}]))")
@@ -93,9 +83,16 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return lines.where("kind = 'valid'").selectExpr(*GAME_COLUMNS)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The judged lines for quarantine, with their file, number, reason and text."""
-    return lines.where("kind = 'rejected'").selectExpr("league_id", "file_id", "line_no", "reject.*")
+def rejected_lines(lines: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """The judged lines for quarantine, with their file, number, reason and text.
+
+    ``names`` gives each ``file_id`` the ``file_name`` that it had before it was unpacked, which no file system limits.
+    """
+    rejects = lines.where("kind = 'rejected'").selectExpr("league_id", "file_id", "line_no", "reject.*")
+    if names is None:
+        return rejects
+    named = lookup(rejects, names.selectExpr("file_id", "file_name AS own_name"), ["file_id"], "left")
+    return derive(named, {"file_name": "coalesce(own_name, file_name)"}).drop("own_name")
 
 
 def audit_lines(files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,29 +1,104 @@
-"""Moving between folders of text files and tables with one row per file.
+"""Text files as numbered lines, each with its file's header, and tables of files as folders.
 
-Line numbers and per-file headers matter in these formats, so a file is read as one value, which
-Spark limits to 2 GB.
+There are two ways to the same lines. :func:`split_files` reads files of any size, many tasks sharing each.
+:func:`whole_files` is for texts that are one value already: the rows of a table, or the files of a stream.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from coverline.functions import delimited
-from coverline.functions.sql import derive
+from coverline.functions.sql import aggregate, derive, literal
+from coverline.operators.relational import broadcast_if_small
 from coverline.sources.folders import Folder
+from coverline.workspace import stored
+
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _LINES_PER_RUN = 256
+_COMPRESSED = literal(r"\.(bz2|deflate|gz|lz4|snappy|zst)\z")
+
+# Spark's reader drops a byte order mark and does not say whether the last line had an ending. Both show in ``surplus``,
+# the bytes by which a file's lines, each with a line feed, exceed the file: 1 for a missing ending, -3 for a mark.
+_EXACT_LINE = f"""concat(
+    IF(line_no = 1 AND surplus IN (-3, -2), '{BYTE_ORDER_MARK}', ''),
+    IF(endswith(value, '\\r') AND NOT (line_no = n_lines AND surplus IN (1, -2)), left(value, length(value) - 1), value))"""
+
+
+@dataclass(frozen=True)
+class TextFiles:
+    """A row per file, with its first line as ``header``, and the step that leads from those rows to the lines."""
+
+    files: DataFrame
+    expand: Callable[[DataFrame], DataFrame]
+
+    def described(self, **columns: str) -> TextFiles:
+        """With more columns, which are computed once per file."""
+        return replace(self, files=derive(self.files, columns))
+
+    def lines(self) -> DataFrame:
+        """A row per ``line``, with ``line_no`` from 1 and its file's columns.
+
+        LF and CRLF end a line, and a last line ending opens no further line.
+        """
+        return self.expand(self.files)
+
+
+def whole_files(files: DataFrame) -> TextFiles:
+    """The files of a table with a ``file_id`` and a ``file_text`` for each."""
+    return TextFiles(derive(files, {"header": delimited.first_line("file_text")}), numbered_lines)
+
+
+def split_files(spark: SparkSession, path: str) -> TextFiles:
+    """A file, or the files under a folder, each with ``file_path`` and ``modified_at``. Empty files are left out.
+
+    Each task numbers the lines of the splits that it reads. A line's place in its file then follows from the line
+    counts of the splits before its own, so nothing is sorted and no task holds a file. The files are read once.
+    """
+    read = stored(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS file_path",
+            "_metadata.file_size AS file_size",
+            "_metadata.file_modification_time AS modified_at",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS serial",
+            "value",
+        )
+    )
+    counts = {"first": "min(serial)", "n": "count(*)", "size": "sum(octet_length(value) + 1L)"}
+    splits = stored(
+        aggregate(read, ["file_path", "file_size", "modified_at", "split"], counts).selectExpr(
+            "file_path",
+            "modified_at",
+            "split",
+            "sum(n) OVER (PARTITION BY file_path ORDER BY split) - n + 1 - first AS to_line_no",
+            "sum(n) OVER (PARTITION BY file_path) AS n_lines",
+            f"IF(file_path RLIKE {_COMPRESSED}, 0, sum(size) OVER (PARTITION BY file_path) - file_size) AS surplus",
+        )
+    )
+    starts = derive(splits.where("split = 0"), {"serial": "1 - to_line_no", "line_no": "1"})
+    first_lines = read.where("split = 0").select("serial", "value").join(broadcast_if_small(starts), "serial")
+
+    def expand(files: DataFrame) -> DataFrame:
+        places = broadcast_if_small(splits.drop("modified_at").join(files, "file_path"))
+        placed = read.select("file_path", "split", "serial", "value").join(places, ["file_path", "split"])
+        numbered = derive(placed, {"line_no": "serial + to_line_no"})
+        return numbered.selectExpr(*files.columns, "line_no", f"{_EXACT_LINE} AS line")
+
+    return TextFiles(stored(first_lines.selectExpr("file_path", "modified_at", f"{_EXACT_LINE} AS header")), expand)
 
 
-def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``file_path``, ``modified_at`` and ``file_text`` of every file under a folder, as a batch or a stream."""
+def stream_files(reader: DataStreamReader, folder: str) -> DataFrame:
+    """``file_path``, ``modified_at`` and ``file_text`` of every file that lands in a folder. Each must be below 2 GB."""
     return reader.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_path", "_metadata.file_modification_time AS modified_at", "value AS file_text"
     )
@@ -66,4 +141,4 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     exploded = files.selectExpr("* EXCEPT (file_text)", lines)
     tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
     dealt = exploded.repartition(tasks, "file_id", F.expr(f"line_no DIV {_LINES_PER_RUN}"))
-    return derive(dealt, {"line_no": "line_no + 1"})
+    return derive(dealt, {"line_no": "line_no + 1L"})

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from coverline.functions import betting, numbers
-from coverline.functions.sql import aggregate, array, derive, literal, struct
+from coverline.functions.sql import aggregate, derive, literal
 from coverline.operators.relational import best_per_key
-from coverline.sources.text_files import numbered_lines, write_files
+from coverline.sources.exports import in_order
+from coverline.sources.text_files import numbered_lines
 from coverline.workspace import materialize
 
 INPUT_VECTORS = ("home_score", "away_score", "market_line", "model_line")
@@ -18,7 +19,7 @@ def graded_lines(files: DataFrame) -> DataFrame:
     """One row per run and line number, with the values of the run's newest four vectors and their grade."""
     saves = files.where(files["vector_name"].isin(*INPUT_VECTORS))
     lines = numbered_lines(materialize(best_per_key(saves, ["run_id", "vector_name"], ["file_id"])))
-    values = derive(lines, {"value": numbers.decimal_number("trim(line)")})
+    values = derive(lines, {"line_no": "int(line_no)", "value": numbers.decimal_number("trim(line)")})
     vectors = {name: f"max(IF(vector_name = {literal(name)}, value, NULL))" for name in INPUT_VECTORS}
     pick, cover = betting.pick("model_line", "market_line"), betting.cover("home_score", "away_score", "market_line")
     grades = {"pick": pick, "cover": cover, "hit": betting.hit(pick, cover)}
@@ -26,13 +27,10 @@ def graded_lines(files: DataFrame) -> DataFrame:
 
 
 def write_graded_vectors(lines: DataFrame, folder: str) -> None:
-    """Write each run's picks, covers and hits as one-column files in line order, with ``nan`` for gaps."""
-    grades = f"sort_array(collect_list(struct(line_no, {', '.join(GRADED_VECTORS)})))"
-    files = array(
-        struct({
-            "file_name": f"concat('run', run_id, '_{name}.csv')",
-            "file_text": rf"concat(array_join(CAST(grades.{name} AS ARRAY<STRING>), '\n', 'nan'), '\n')",
-        })
-        for name in GRADED_VECTORS
-    )
-    write_files(aggregate(lines, ["run_id"], {"grades": grades}).selectExpr(f"inline({files})"), folder)
+    """Write each run's picks, covers and hits as one-column text in line order, with ``nan`` for gaps.
+
+    A vector is the folder ``run_id=<run>/vector=<name>``. A long one has several parts, which join in name order.
+    """
+    values = lines.unpivot(["run_id", "line_no"], list(GRADED_VECTORS), "vector", "grade")
+    ordered = in_order(values, ["run_id", "vector", "line_no"])
+    ordered.selectExpr("run_id", "vector", "nvl(string(grade), 'nan')").write.partitionBy("run_id", "vector").text(folder)

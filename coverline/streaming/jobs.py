@@ -14,6 +14,7 @@ from coverline.schema import GAME_FIELDS
 from coverline.sources import game_files
 from coverline.sources.store import Store
 from coverline.sources.tables import read_table
+from coverline.sources.text_files import stream_files, whole_files
 from coverline.streaming.feeds import MAX_FILES, file_reader, files_per_batch, run_batches, table_feed
 from coverline.workspace import materialize, scratch_folder
 
@@ -123,22 +124,24 @@ def stream_game_folder(
     default_league: int = 0,
     max_files: int = MAX_FILES,
     follow: bool = False,
+    names: DataFrame | None = None,
 ) -> DataFrame:
-    """Merge each CSV export that lands in a folder into ``games`` once, and count how often each game was seen."""
+    """Merge each CSV export that lands in a folder into ``games`` once, and count how often each game was seen.
+
+    In the quarantine a file is called by its path, or by its ``file_name`` in ``names``.
+    """
     store = Store(spark, output)
 
     def apply(files: DataFrame) -> None:
-        lines = materialize(game_files.judge_lines(files))
-        store.quarantine("rejected_lines", game_files.rejected_lines(lines), append=True)
+        lines = materialize(game_files.judge_lines(game_files.identified(whole_files(files), default_league)))
+        store.quarantine("rejected_lines", game_files.rejected_lines(lines, names), append=True)
         maintenance.apply_export_lines(store, lines)
         maintenance.count_sightings(store, lines)
 
-    exports = game_files.read_game_folder(file_reader(spark, max_files), folder, default_league)
-    run_batches("exports", exports, store, apply, follow)
+    run_batches("exports", stream_files(file_reader(spark, max_files), folder), store, apply, follow)
     counted = store.read(GAMES).join(store.read("sightings"), [*game_files.GAME_KEY, "season"])
-    return counted.selectExpr(
-        *game_files.GAME_KEY, "played", "home_score", "away_score", "vegasline", "file_id", "line_no", "sightings"
-    )
+    result = ("played", "home_score", "away_score", "vegasline")
+    return counted.selectExpr(*game_files.GAME_KEY, *result, "file_id", "int(line_no) AS line_no", "sightings")
 
 
 def stream_game_files(
@@ -148,4 +151,4 @@ def stream_game_files(
     files, output = read_table(spark, data_dir, "game_files"), output or scratch_folder(spark)
     game_files.unpack_game_files(files, f"{output}/exports")
     limit = files_per_batch(files.count(), batches, max_files)
-    return stream_game_folder(spark, f"{output}/exports", output, max_files=limit)
+    return stream_game_folder(spark, f"{output}/exports", output, max_files=limit, names=files)

@@ -8,12 +8,14 @@ from pathlib import Path
 import pytest
 
 from coverline.plans import examples, ingest
-from coverline.sources import exports
+from coverline.sources import exports, vector_files
 from coverline.sources.store import Store
 from coverline.sources.tables import SchemaMismatch, read_table
 from tests.support import naive_files
 from tests.support.awkward import export_text
-from tests.support.tables import assert_same_rows, only, read_rows, rows_of, scrape, stated, write_tables
+from tests.support.tables import assert_same_rows, configured, joined_parts, only, read_rows, rows_of, scrape, stated, write_tables
+
+MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def test_a_table_that_does_not_fit_its_schema_is_refused(spark, awkward_dir, tmp_path):
@@ -53,7 +55,7 @@ def test_loading_exports_and_loading_them_again(spark, data_dir, tmp_path):
 
 
 def test_the_quarantine_keeps_the_rejects_of_every_load_once_under_their_own_names(spark, tmp_path):
-    names, output = {1: "week 1/é 100%~.csv", 2: "_second.csv"}, str(tmp_path / "out")
+    names, output = {1: "week 1/é 100%~.csv", 2: f"_{'é*' * 148}.csv"}, str(tmp_path / "out")
     for number in (1, 2, 1):
         bad = scrape(number, away="Ash")
         file = {"file_id": number, "league_id": 1, "exported_at": bad["scraped_at"], "file_text": export_text([bad])}
@@ -117,13 +119,14 @@ def test_a_rerun_replaces_the_export(spark, tmp_path):
     assert sorted((row["layout"], row["game_id"]) for row in rows_of(result)) == [("header", 3), ("plain", 3)]
 
 
-def test_exported_lines_are_in_date_order_without_a_header(spark, awkward_dir, tmp_path):
-    ingest.export_market_lines(spark, awkward_dir, str(tmp_path))
-    files = list(tmp_path.glob("market_lines/*/*.csv"))
-    assert files
-    for file in files:
-        days = [dt.date.fromisoformat(line.split(",")[0]) for line in file.read_text().splitlines()]
-        assert days == sorted(days)
+def test_the_parts_of_the_lines_export_join_to_one_ordered_file(spark, awkward_dir, tmp_path):
+    with configured(spark, MANY_PARTS):
+        ingest.export_market_lines(spark, awkward_dir, str(tmp_path))
+    lines = {game["game_id"]: game["home_line"] for game in stated(awkward_dir, "market_lines")}
+    games = sorted((game["game_date"], game["game_id"]) for game in stated(awkward_dir, "game_weeks") if game["week"] >= 4)
+    expected = [f"{day},{'' if lines[game] is None else lines[game]}" for day, game in games if day >= dt.date(2016, 8, 1)]
+    (folder,) = tmp_path.glob("market_lines/*")
+    assert len(list(folder.glob("part-*"))) == 4 and joined_parts(folder) == expected
 
 
 def test_every_non_empty_feature_line_is_loaded_or_quarantined(spark, awkward_dir, tmp_path):
@@ -149,8 +152,17 @@ def test_graded_vectors_are_written_in_line_order(spark, awkward_dir, tmp_path):
     expected = {}
     for row in sorted(stated(awkward_dir, "grade_vector_files"), key=lambda row: row["line_no"]):
         for name in ("pick", "cover", "hit"):
-            expected.setdefault(f"run{row['run_id']}_{name}.csv", []).append(
+            expected.setdefault(f"run_id={row['run_id']}/vector={name}", []).append(
                 "nan" if row[name] is None else str(row[name])
             )
     folder = Path(Store(spark, str(tmp_path)).location("graded_vectors"))
-    assert {file.name: file.read_text().splitlines() for file in folder.iterdir()} == expected
+    assert {str(vector.relative_to(folder)): joined_parts(vector) for vector in folder.glob("*/vector=*")} == expected
+
+
+def test_no_task_holds_a_whole_vector_of_a_long_run(spark, tmp_path):
+    lines = spark.range(30_000).selectExpr("1L AS run_id", "id AS line_no", "id AS pick", "id AS cover", "id AS hit")
+    with configured(spark, MANY_PARTS | {"spark.sql.shuffle.partitions": "12"}):
+        vector_files.write_graded_vectors(lines.repartition(5), f"{tmp_path}/out")
+    folder = tmp_path / "out/run_id=1/vector=hit"
+    assert joined_parts(folder) == list(map(str, range(30_000)))
+    assert max(len(part.read_text().split()) for part in folder.glob("part-*")) < 15_000
