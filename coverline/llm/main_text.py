@@ -1,59 +1,41 @@
 """The main text of web pages, by tag ratios ("CETR", Weninger, Hsu and Han, 2010).
 
-Parser events cut a page into lines, one per block of text, whatever its own line breaks are. A line's ratio is its
-characters per tag. The ratios are smoothed with a Gaussian and split into a high and a low cluster. The high lines of
-the richest part of the page are its content, and that region grows to the ends of their containers, so that a short
-first or last paragraph is not lost. Links, and what the markup itself declares to be furniture, count as no text.
+1. Parser events cut a page into lines. A line's ratio is its characters outside links per tag.
+2. The ratios are smoothed with a Gaussian. Lines in one box are close, so a short line in a story is lifted by the
+   paragraphs around it, and a teaser among links is pulled down.
+3. Threshold clustering splits the smoothed ratios into high and low.
+4. High lines that continue one another form a region. The richest region is the article, with the short lines that
+   share its boxes.
+
+Hints in the markup only weight the ratios. Those on the elements that hold the page's high lines are not believed.
 """
 
 from __future__ import annotations
 
 import itertools
-import re
+import math
 from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverline.llm.page_lines import HEADINGS, LANDMARKS, Element, Line, read_lines
 from coverline.llm.tables import per_batch, readable
 
-# Element names, roles and customary class names of HTML, by the part that they play in a page.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | frozenset(
-    "address blockquote br caption dd dl dt figcaption figure hgroup hr li ol p pre summary ul".split()
-)
-_CONTAINERS = frozenset(
-    "article aside body center details dialog div fieldset footer form header html main menu nav section "
-    "table tbody td tfoot th thead tr".split()
-)
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus feedback foot "
-    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pagination paywall popup "
-    "promo recommended related replies reply responses search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe teaser toolbar topbar trending widget".split()
-)
-_STATE_WORDS = frozenset("has no open with without category tag".split())
-_CLOSED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
-
-# An ``article`` with no more text than this may be just a headline and a lead, with the body outside it.
-_LONGEST_LEAD_CHARS = 500
-
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-
-def with_main_text(pages: DataFrame, smoothing_lines: float = 1.0) -> DataFrame:
+# More characters per tag make a line no more like prose, so long comments cannot push a story into the low cluster.
+_FULL_RATIO = 200
+# What the ratio is multiplied by under a doubtful name and in furniture, and a region's richness for each sign of it
+# being the story: a headline, and lying in ``main``.
+_DOUBTFUL, _FURNITURE, _SIGN = 0.5, 0.02, 5.0
+# The distance, in lines, that a wall of a box adds.
+_WALL = 2
+
+
+def with_main_text(pages: DataFrame, smoothing_lines: float = 2.0) -> DataFrame:
     """Add or replace ``text``: the article in each whole ``html``, one block per line. Nothing is shuffled.
 
     Character references are decoded and white space within a block becomes one space; ``<br>`` ends a block. The text
@@ -67,163 +49,45 @@ def with_main_text(pages: DataFrame, smoothing_lines: float = 1.0) -> DataFrame:
     return pages.withColumn("text", per_batch(pages.sparkSession, extract, "string")(F.expr(readable("html"))))
 
 
-def main_text(html: str, smoothing_lines: float = 1.0) -> str:
+def main_text(html: str, smoothing_lines: float = 2.0) -> str:
     """The article of one page. ``smoothing_lines`` is the standard deviation of the Gaussian."""
-    lines = _declared_content(_LineReader().read(html))
-    ratios = np.array([line.chars / max(line.tags, 1) for line in lines])
+    lines = read_lines(html)
+    ratios = tag_ratios(lines)
     if not ratios.any():
         return ""
-    high = _high_cluster(_smoothed(np.sqrt(ratios), smoothing_lines) * (ratios > 0))
-    return "\n".join(line.text for line in _region(lines, high) if line.is_prose)
-
-
-@dataclass(eq=False, slots=True)
-class _Element:
-    """An open element. Parts of a page that are built alike, or lie in the same article, have the same ``layout``."""
-
-    tag: str
-    layout: int = 0
-    container: int = 0
-    block: str = ""
-    in_article: bool = False
-    in_main: bool = False
-    in_link: bool = False
-    unseen: bool = False
-    furniture: frozenset[str] = frozenset()
-
-
-@dataclass(slots=True)
-class _Line:
-    """A block of text. ``chars`` leaves out links and furniture, and ``tags`` are those opened since the last line."""
-
-    text: str
-    chars: int
-    tags: int
-    is_prose: bool
-    element: _Element
-
-
-class _LineReader(HTMLParser):
-    """Turns parser events into lines. It keeps the open elements, but builds no tree."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.lines: list[_Line] = []
-        self.open, self.n_open = [_Element("")], Counter()
-        self.pieces: list[tuple[str, _Element]] = []
-        self.tags = self.elements = 0
-
-    def read(self, html: str) -> list[_Line]:
-        # The parser raises at an unknown marked section and at a huge number. Both are read here as browsers do.
-        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<!_["))
-        # What the parser still holds is either text or a tag or comment that the page ends in the middle of.
-        if not self.rawdata.startswith("<"):
-            self.close()
-        self._end_line()
-        return self.lines
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _PARAGRAPHS or tag in _CONTAINERS:
-            self._end_line()
-            if tag != "br" and (self.open[-1].block == "p" or self.open[-1].block in _CLOSED_BY_SIBLING.get(tag, ())):
-                self._close(self.open[-1].block)
-        self.tags += 1
-        if tag not in _VOID:
-            self.n_open[tag] += 1
-            self.open.append(self._child(tag, dict(attrs)))
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _PARAGRAPHS or tag in _CONTAINERS:
-            self._end_line()
-        if self.n_open[tag]:
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        if not self.open[-1].unseen:
-            self.pieces.append((data, self.open[-1]))
-
-    def _child(self, tag: str, attributes: dict) -> _Element:
-        parent = self.open[-1]
-        self.elements += 1
-        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        inherited = parent.furniture
-        if tag == "main":
-            inherited = frozenset()
-        elif tag == "article":
-            inherited = inherited - {"form"}
-        elif tag == "h1" and parent.in_article:
-            inherited = inherited - {"header"}
-        layout = parent.layout
-        if tag in _CONTAINERS and not parent.in_article:
-            layout = self.elements if tag == "article" else hash((layout, tag, attributes.get("class")))
-        return _Element(
-            tag,
-            layout,
-            container=self.elements if tag in _CONTAINERS else parent.container,
-            block=tag if tag in _PARAGRAPHS or tag in _CONTAINERS else parent.block,
-            in_article=parent.in_article or tag == "article",
-            in_main=parent.in_main or "main" in (tag, attributes.get("role")),
-            in_link=parent.in_link or tag == "a" and "href" in attributes,
-            unseen=parent.unseen or tag in _UNSEEN or hidden,
-            furniture=inherited | _furniture_marks(tag, attributes),
-        )
-
-    def _close(self, tag: str) -> None:
-        closed = None
-        while closed != tag:
-            closed = self.open.pop().tag
-            self.n_open[closed] -= 1
-
-    def _end_line(self) -> None:
-        pieces, self.pieces = self.pieces, []
-        filled = [(data, element) for data, element in pieces if not data.isspace()]
-        if not filled:
-            return
-        content = [(data, element) for data, element in filled if not element.furniture]
-        text = " ".join("".join(data for data, element in pieces if not element.furniture).split())
-        linked = sum(len(" ".join(data.split())) for data, element in content if element.in_link)
-        element = (content or filled)[0][1]
-        is_prose = bool(text) and (2 * linked <= len(text) or element.block == "p" or element.block in _HEADINGS)
-        self.lines.append(_Line(text, len(text) - linked if is_prose else 0, self.tags, is_prose, element))
-        self.tags = 0
-
-
-def _furniture_marks(tag: str, attributes: dict) -> set[str]:
-    """The words by which an element declares itself furniture. A name such as ``has-sidebar`` describes a wrapper."""
-    marks = {tag} & _FURNITURE_TAGS
-    if attributes and tag not in ("html", "body", "main", "h1"):
-        named_by = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
-        for name in " ".join(attributes.get(key) or "" for key in named_by).split():
-            parts = {part.lower() for part in _NAME_PART.findall(name)}
-            if parts.isdisjoint(_STATE_WORDS):
-                marks |= parts & _FURNITURE_WORDS
-    return marks
-
-
-def _declared_content(lines: list[_Line]) -> list[_Line]:
-    """The lines of ``main``, and of those the ones of the ``article`` that has the only headline and a text of its own.
-
-    Reader comments that nothing marks as such can then be longer than the article without taking its place.
-    """
-    if any(line.chars and line.element.in_main for line in lines):
-        lines = [line for line in lines if line.element.in_main]
-    headlines = [line.element for line in lines if line.chars and line.element.block == "h1"]
-    if len({headline.layout for headline in headlines}) == 1 and headlines[0].in_article:
-        article = [line for line in lines if line.element.layout == headlines[0].layout]
-        if sum(line.chars for line in article) > _LONGEST_LEAD_CHARS:
-            return article
-    return lines
+    places = np.cumsum([1 + _WALL * line.walls for line in lines])
+
+    def high_values(weighted: np.ndarray) -> np.ndarray:
+        values = smoothed(np.sqrt(weighted), places, smoothing_lines) * (weighted > 0)
+        return values * high_cluster(values)
+
+    wrappers = _wrappers(lines, high_values(ratios))
+    is_furniture = [line.element.furniture not in wrappers for line in lines]
+    values = high_values(np.where(is_furniture, _FURNITURE * ratios, ratios))
+    blocks = list(_blocks(lines, values, is_furniture))
+    region = max(_regions(blocks), key=_Region.richness, default=None)
+    return "\n".join(line.text for line in _grown(region, blocks) if line.is_prose) if region else ""
 
 
-def _smoothed(values: np.ndarray, deviation: float) -> np.ndarray:
-    radius = int(3 * deviation)
-    if not radius:
-        return values
-    kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / deviation) ** 2)
-    return np.convolve(values, kernel / kernel.sum())[radius:-radius]
+def tag_ratios(lines: Sequence[Line]) -> np.ndarray:
+    """Each line's characters per tag."""
+    ratios = [line.chars / max(line.tags, 1) * (_DOUBTFUL if line.element.doubtful else 1) for line in lines]
+    return np.minimum(ratios, _FULL_RATIO)
 
 
-def _high_cluster(values: np.ndarray) -> np.ndarray:
+def smoothed(values: np.ndarray, places: np.ndarray, deviation: float) -> np.ndarray:
+    """The Gaussian mean of the values within three deviations of each one's place. Places are ascending integers."""
+    totals, weights = values.astype(float), np.ones(len(values))
+    for step in range(1, min(int(3 * deviation) + 1, len(values))):
+        distances = (places[step:] - places[:-step]) / deviation
+        closeness = np.exp(-0.5 * distances**2) * (distances <= 3)
+        for own, other in itertools.permutations((slice(step, None), slice(-step))):
+            totals[own] += closeness * values[other]
+            weights[own] += closeness
+    return totals / weights
+
+
+def high_cluster(values: np.ndarray) -> np.ndarray:
     """Two-means clustering with the low centre held at zero, so that a page of nothing but content is not split."""
     high = values > 0
     while True:
@@ -233,21 +97,123 @@ def _high_cluster(values: np.ndarray) -> np.ndarray:
         high = narrower
 
 
-def _region(lines: list[_Line], high: np.ndarray) -> list[_Line]:
-    """The lines from the first to the last container of the richest layout, and their headline if it leads to them."""
-    weights = Counter()
-    for at in np.flatnonzero(high):
-        weights[lines[at].element.layout] += lines[at].chars
-    layout = max(weights, key=weights.get)
-    containers = {lines[at].element.container for at in np.flatnonzero(high)}
-    inside = [
-        at
-        for at, line in enumerate(lines)
-        if line.element.layout == layout and (line.element.in_article or line.element.container in containers)
-    ]
-    region = lines[inside[0] : inside[-1] + 1]
-    if not any(line.element.block == "h1" for line in region):
-        for at in itertools.takewhile(lambda at: lines[at].is_prose, range(inside[0] - 1, -1, -1)):
-            if lines[at].element.block in _HEADINGS:
-                return lines[at : inside[0]] + region
-    return region
+def _wrappers(lines: Sequence[Line], values: np.ndarray) -> set[Element | None]:
+    """The elements that look like furniture but wrap the story, and ``None`` for the page itself.
+
+    The story is where the high paragraphs are. Furniture needs many more of them, unless it has a sign of the story.
+    """
+    chars, sizes, signed = Counter({None: 0}), Counter(), {None}
+    for line, value in zip(lines, values):
+        holder = line.element.furniture
+        sizes[holder] += 1
+        chars[holder] += line.chars * bool(value and line.element.block not in HEADINGS)
+        if _is_headline(line) and not (holder and holder.tag == "header"):
+            signed.add(holder)
+
+    def claim(holder: Element | None) -> float:
+        if holder in signed:
+            return chars[holder]
+        return 0 if holder.tag in LANDMARKS or sizes[holder] == 1 else _FURNITURE * chars[holder]
+
+    holder, wrappers = max(chars, key=claim), {None}
+    while holder:
+        wrappers.add(holder)
+        holder = holder.parent.furniture
+    return wrappers
+
+
+def _is_headline(line: Line) -> bool:
+    return line.element.block == "h1" and line.chars > 0
+
+
+@dataclass(eq=False)
+class _Block:
+    """Consecutive lines of one box. ``mass`` is the sum of the high values, and ``paragraphs`` counts high non-headings."""
+
+    number: int
+    lines: Sequence[Line]
+    box: Element
+    is_furniture: bool
+    mass: float
+    paragraphs: int
+
+
+def _blocks(lines: Sequence[Line], values: np.ndarray, is_furniture: Sequence[bool]) -> Iterator[_Block]:
+    runs = itertools.groupby(zip(lines, values, is_furniture), lambda entry: (entry[0].element.box, entry[2]))
+    for number, (kind, entries) in enumerate(runs):
+        own_lines, own_values, _ = zip(*entries)
+        paragraphs = sum(bool(value) and line.element.block not in HEADINGS for line, value in zip(own_lines, own_values))
+        yield _Block(number, own_lines, *kind, sum(own_values), paragraphs)
+
+
+@dataclass
+class _Region:
+    """High blocks that continue one another."""
+
+    blocks: list[_Block] = field(default_factory=list)
+    boxes: set[Element] = field(default_factory=set)
+    styles: set[int] = field(default_factory=set)
+    paragraphs: int = 0
+
+    def add(self, block: _Block) -> None:
+        self.blocks.append(block)
+        self.boxes.add(block.box)
+        self.styles |= {block.box.style} - {0}
+        self.paragraphs += block.paragraphs
+
+    def shares_a_box_with(self, block: _Block) -> bool:
+        articles = self.blocks[0].box.article, self.blocks[-1].box.article
+        return block.box in self.boxes or block.box.article is not None and block.box.article in articles
+
+    def goes_on_in(self, block: _Block, adjacent: bool) -> bool:
+        """Across low lines a story goes on only in its own kind of box. Directly after it, it goes on anywhere, except
+        that a lone paragraph in a nameless box after a story that was complete in one box is a reader's comment.
+        """
+        if self.shares_a_box_with(block):
+            return True
+        if any(map(_is_headline, block.lines)) or block.box.article and self.blocks[-1].box.article:
+            return False
+        is_complete = len(self.boxes) == 1 and self.paragraphs > 1
+        if is_complete and block.paragraphs < 2 and not block.box.named_story:
+            return False
+        return adjacent or block.box.style in self.styles
+
+    def richness(self) -> float:
+        """Like a length, so that one rich block outweighs many poor ones."""
+        signs = any(_is_headline(line) for block in self.blocks for line in block.lines) + self.blocks[-1].box.in_main
+        return math.hypot(*(block.mass for block in self.blocks)) * _SIGN**signs
+
+
+def _regions(blocks: Sequence[_Block]) -> list[_Region]:
+    """Furniture neither joins nor parts a region. A headline starts one even if it is too short to be high."""
+    regions, by_box, adjacent = [], {}, False
+    for block in blocks:
+        if block.is_furniture:
+            continue
+        if not (block.mass or any(map(_is_headline, block.lines))):
+            adjacent = False
+            continue
+        # A box that is taken up again after something nested in it brings back its own region.
+        if block.box in by_box:
+            regions.append(by_box[block.box])
+        elif not (regions and regions[-1].goes_on_in(block, adjacent or not regions[-1].paragraphs)):
+            regions.append(_Region())
+        regions[-1].add(block)
+        by_box[block.box], adjacent = regions[-1], True
+    return list({id(region): region for region in regions}.values())
+
+
+def _grown(region: _Region, blocks: Sequence[_Block]) -> Iterator[Line]:
+    """The lines from the first to the last block that shares a box with the region, and a heading that leads to them.
+
+    Of furniture among them only a headline stays.
+    """
+    inside = [block.number for block in blocks if region.shares_a_box_with(block)]
+    before = blocks[max(inside[0] - 1, 0)]
+    is_heading = not before.is_furniture and all(line.chars and line.element.block in HEADINGS for line in before.lines)
+    first = before.number if is_heading and blocks[inside[0]].lines[0].element.block != "h1" else inside[0]
+    for block in blocks[first : inside[-1] + 1]:
+        if block.is_furniture:
+            yield from filter(_is_headline, block.lines)
+        elif block.mass or not block.box.doubtful or block.box in region.boxes:
+            yield from block.lines
