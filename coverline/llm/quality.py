@@ -5,7 +5,11 @@ chosen per stratum on labelled documents that had no part in designing the rules
 al., 2021). A cutoff is *certified* if an exact binomial test shows that it rejects few enough good documents.
 
 Strata and rules share the error probability equally (Bonferroni). A rule's cutoffs need no further correction: they
-reject nested sets, so their p-values are monotone and testing them all is a fixed-sequence test.
+reject nested sets, so their p-values are monotone and testing them all is a fixed-sequence test. Strata with too few
+labels to certify anything take no share (Tarone, 1990).
+
+Every stratum stands on its own labels. Its rules share the risk equally, so a stratum with few labels uses only as many
+rules as it could certify at that share, and one with fewer still uses none.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from coverline.functions.sql import aggregate, array, derive, double, let, literal, quote, struct
+from coverline.functions.sql import aggregate, array, derive, let, literal, quote, struct
 from coverline.llm.tables import packed, readable, unpacked, with_fields
 from coverline.operators.relational import broadcast_if_small, fits_broadcast, lookup
 from coverline.workspace import stored
@@ -46,15 +50,13 @@ class RiskControl:
     With probability ``confidence``, in all strata at once, the rules together reject at most ``max_false_rejection``
     of the good documents that pass the base rules. That holds if the labelled documents are a random sample.
 
-    ``stratum``         The column whose values are calibrated separately.
-    ``min_labelled``    Values with fewer good examples, and null, form one pooled stratum.
+    ``stratum``         The column whose values, null included, are calibrated separately.
     ``rejection_cost``  How many bad documents must be caught to make up for a good one that is lost.
     """
 
     max_false_rejection: float = 0.05
     confidence: float = 0.9
     stratum: str = "lang"
-    min_labelled: int = 1000
     rejection_cost: float = 10.0
     cutoffs: Sequence[float] = (0.01, 0.02, 0.03, 0.05, 0.07, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5, 0.7, 1.0, 2.0)
     rules: Mapping[str, str] = field(default_factory=RULES.copy)
@@ -69,7 +71,7 @@ def screen(docs: DataFrame, labels: DataFrame, control: RiskControl | None = Non
 
     A null or empty text has no words and fails the base rules. Texts of any length are read whole. Every row is judged
     on its own, whether its id is null or repeated, and a signal equal to its cutoff passes. Columns with the added
-    names are replaced. An empty table stays empty, and without labels only the base rules reject.
+    names are replaced. An empty table stays empty. In a stratum that certifies no cutoff only the base rules reject.
     """
     added = (*COUNTS, "base_failed", "kept", "failed_rules")
     return unpacked(_judged(docs, labels, control or RiskControl()), {name: name for name in added})
@@ -81,52 +83,62 @@ def keep_good(docs: DataFrame, labels: DataFrame, control: RiskControl | None =
 
 
 def calibrate(docs: DataFrame, labels: DataFrame, control: RiskControl) -> DataFrame:
-    """The cutoff of each rule in each stratum (null is the pooled one), with the evidence for it.
+    """The cutoff of each rule in each stratum that has labels, with the evidence for it.
 
     ``labels`` has ``doc_id`` and ``quality``. Null labels are ignored, and a document that is labelled both ways is
     good. Of the certified cutoffs the most useful is taken, and of equally useful ones the middle. ``cutoff`` is null
-    where none is both certified and useful. ``risk_bound`` is the Clopper-Pearson bound on its false rejections.
+    where none is both certified and useful, and for the least useful rules of a stratum that cannot afford them all.
+    ``risk_bound`` is the Clopper-Pearson bound on a cutoff's false rejections.
+    """
+    return _cutoffs(_measure(docs, labels, control)[1], control)
+
+
+def _measure(docs: DataFrame, labels: DataFrame, control: RiskControl) -> tuple[DataFrame, DataFrame]:
+    """All rows with their counts, and the counts of the labelled ones that pass the base rules. No text is shuffled.
+
+    Labels that fit a broadcast pick out their few documents beforehand. Otherwise all counts are stored once.
     """
-    trials = stored(_trials(_examples(docs, labels, control), control))
-    tests = max(1, trials.select("stratum", "rule").distinct().count())
-    level = literal(math.log((1 - control.confidence) / tests))
-    risk = literal(control.max_false_rejection / len(control.rules))
+    verdicts = aggregate(labels.where("quality IS NOT NULL"), ["doc_id"], {"good": "max(int(quality)) > 0"})
+    rows = packed(docs, "doc_id", f"{readable()} AS text", f"string({quote(control.stratum)}) AS stratum")
+    measured = with_fields(rows, _counts()).drop("text")
+    if fits_broadcast(verdicts):
+        labelled = with_fields(rows.drop("_row").join(verdicts.hint("broadcast"), "doc_id"), _counts())
+    else:
+        measured = stored(measured)
+        labelled = measured.drop("_row").join(verdicts, "doc_id")
+    return measured, labelled.where(f"NOT ({_BASE_FAILED})").drop("text").distinct()
+
+
+def _cutoffs(examples: DataFrame, control: RiskControl) -> DataFrame:
+    trials, n_rules, error = stored(_trials(examples, control)), len(control.rules), 1 - control.confidence
+    whole_risk = literal(control.max_false_rejection)
+    testable = trials.where(f"n_good * log1p(-{whole_risk}) <= {literal(math.log(error / n_rules))}")
+    level = literal(math.log(error / max(n_rules, testable.select("stratum", "rule").distinct().count())))
+    # The number of rules follows from the number of labels alone, so choosing it is no further test.
+    affordable = f"size(filter(sequence(1, {n_rules}), k -> n_good * log1p(-{whole_risk} / k) <= {level}))"
+    risk = f"({whole_risk} / greatest(n_affordable, 1))"
     certified = f"IF(n_rejected < n_good * {risk}, {_log_binomial_tail(risk)} <= {level}, false)"
     gain = f"IF({certified}, n_caught - {literal(control.rejection_cost)} * n_rejected, 0)"
-    options = f"sort_array(collect_list(struct(cutoff, n_rejected, n_caught, {gain} AS gain)))"
-    per_rule = aggregate(trials, ["stratum", "rule", "n_good"], {"options": options})
+    options = {"options": f"sort_array(collect_list(struct(cutoff, n_rejected, n_caught, {gain} AS gain)))"}
+    per_rule = aggregate(derive(trials, {"n_affordable": affordable}), ["stratum", "rule", "n_good", "n_affordable"], options)
     best = "filter(options, option -> option.gain > 0 AND option.gain = array_max(options.gain))"
-    chosen = with_fields(per_rule, let(best, lambda ties: f"get({ties}, int(size({ties}) / 2))"))
+    chosen = derive(per_rule, {"chosen": let(best, lambda ties: f"get({ties}, int(size({ties}) / 2))")})
+    rank = "row_number() OVER (PARTITION BY stratum ORDER BY chosen.gain DESC, rule)"
+    afforded = derive(chosen, {"chosen": f"IF({rank} <= n_affordable, chosen, NULL)"}).select("*", "chosen.*")
     bound = f"IF(cutoff IS NULL, NULL, {_upper_bound(level)}) AS risk_bound"
-    return chosen.selectExpr("stratum", "rule", "cutoff", "n_good", "n_rejected", "n_caught", bound)
+    return afforded.selectExpr("stratum", "rule", "cutoff", "n_good", "n_rejected", "n_caught", bound)
 
 
 def _judged(docs: DataFrame, labels: DataFrame, control: RiskControl) -> DataFrame:
-    cutoffs = stored(calibrate(docs, labels, control))
-    pooled = dict(cutoffs.where("stratum IS NULL").select("rule", "cutoff").collect())
-    limits = aggregate(cutoffs, ["stratum"], {"limits": "map_from_entries(collect_list(struct(rule, cutoff)))"})
-    rows = packed(docs, f"{readable()} AS text", f"string({quote(control.stratum)}) AS stratum")
-
-    def failure(rule: str) -> str:
-        cutoff = f"IF(limits IS NULL, {double(pooled.get(rule))}, limits[{literal(rule)}])"
-        return f"IF(({control.rules[rule]}) > {cutoff}, {literal(rule)}, NULL)"
-
-    measured = with_fields(rows, _counts()).join(broadcast_if_small(limits), "stratum", "left")
-    failures = {"base_failed": _BASE_FAILED, "failed_rules": f"array_compact({array(map(failure, control.rules))})"}
-    return derive(derive(measured, failures), {"kept": "NOT base_failed AND size(failed_rules) = 0"})
-
-
-def _examples(docs: DataFrame, labels: DataFrame, control: RiskControl) -> DataFrame:
-    """The counts of the labelled documents that pass the base rules. No text is shuffled."""
-    verdicts = aggregate(labels.where("quality IS NOT NULL"), ["doc_id"], {"good": "max(int(quality)) > 0"})
-    rows = docs.selectExpr("doc_id", f"{readable()} AS text", f"string({quote(control.stratum)}) AS stratum")
-    if fits_broadcast(verdicts):
-        measured = with_fields(rows.join(verdicts.hint("broadcast"), "doc_id"), _counts())
-    else:
-        measured = with_fields(rows, _counts()).join(verdicts, "doc_id")
-    examples = stored(measured.where(f"NOT ({_BASE_FAILED})").drop("text").distinct())
-    large = aggregate(examples, ["stratum"], {"large": f"count_if(good) >= {control.min_labelled}"})
-    return derive(lookup(examples, large, ["stratum"]), {"stratum": "IF(large, stratum, NULL)"})
+    measured, examples = _measure(docs, labels, control)
+    cutoffs = _cutoffs(examples, control).where("cutoff IS NOT NULL")
+    limits = stored(aggregate(cutoffs, ["stratum"], {"limits": "map_from_entries(collect_list(struct(rule, cutoff)))"}))
+    failed = array(
+        f"IF(({signal}) > limits[{literal(rule)}], {literal(rule)}, NULL)" for rule, signal in control.rules.items()
+    )
+    limited = lookup(measured, broadcast_if_small(limits), ["stratum"], "left")
+    failures = {"base_failed": _BASE_FAILED, "failed_rules": f"array_compact({failed})"}
+    return derive(derive(limited, failures), {"kept": "NOT base_failed AND size(failed_rules) = 0"})
 
 
 def _trials(examples: DataFrame, control: RiskControl) -> DataFrame:
