@@ -5,19 +5,23 @@ say far more about copying than single words do. Every passage of every document
 retrieves all items that reach the threshold. The words of a retrieved item's question and answer are then looked for
 around the passage.
 
-The index travels to the documents, which are never shuffled. It is cut into parts of bounded size, one per scan.
+An item that is shorter than a phrase is indexed whole. A short item can occur by chance, so it counts only where it is
+quoted: letter for letter, or as a sentence of its own.
+
+The index is broadcast in parts of bounded size, one per scan. With several parts, each scan keeps only its leaks.
 """
 
 from __future__ import annotations
 
+import functools
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
@@ -25,9 +29,11 @@ from coverline.functions.sql import aggregate, derive, literal
 from coverline.llm.tables import map_batches, packed, per_batch, readable, unpacked
 from coverline.llm.wand import ImpactIndex
 from coverline.llm.words import Hashed, as_lists, bounds_of, hash_terms
-from coverline.operators.relational import lookup
+from coverline.operators.relational import broadcast_if_small, lookup
 from coverline.workspace import stored
 
+_SENTENCE_ENDS = '\n.:!?"“”。：！？'
+
 
 @dataclass(frozen=True)
 class Search:
@@ -38,7 +44,8 @@ class Search:
     ``min_score``        The threshold, as a share of the score that an item gives itself. A longer item is measured by
                          ``overlap_phrases`` of its own, since that many always lie in one passage.
     ``min_overlap``      The share of the words of a question, an answer or the whole item that must be found.
-    ``min_words``        A question or an answer alone is a leak only if this many of its words are found.
+    ``min_words``        A question or an answer alone is a leak only if this many of its words are found, and an
+                         item with fewer only if it is quoted.
     ``min_run``          So many consecutive words of an item are a leak whatever its length.
     ``part_phrases``     The size of the part of the index that a task holds at a time. It does not change the result.
     """
@@ -76,7 +83,7 @@ def with_leaks(docs: DataFrame, items: DataFrame, search: Search = Search()) ->
     A leak has the item's id, its best ``score``, the shares ``question_overlap`` and ``answer_overlap`` (null for a
     part without words) and the ``longest_run`` of its words that were found. A value equal to its threshold counts.
 
-    A null or empty text has no leaks, and an item shorter than one phrase is never found. Repeated items count once,
+    A null or empty text has no leaks, and an item without a letter or digit leaks nowhere. Repeated items count once,
     and an item's id may be null. Every row is searched on its own. An empty table stays empty, and an empty benchmark
     leaks nowhere.
     """
@@ -92,41 +99,56 @@ def _searched(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     measures = "score: double, question_overlap: double, answer_overlap: double, longest_run: int"
     leaks = f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, {measures}>>"
     returns = to_arrow_type(DataType.fromDDL(leaks))
-    rows = packed(docs, f"{readable()} AS text", f"CAST(array() AS {leaks}) AS leaks")
-    for number, part in enumerate(_index_parts(items, search)):
-        scan = per_batch(docs.sparkSession, partial(_leaks_of_batch, part, search, returns), leaks)
-        rows = (stored(rows) if number else rows).withColumn("leaks", F.concat("leaks", scan("text")))
-    return rows
+
+    def scanned(rows: DataFrame, part: pa.Table) -> DataFrame:
+        shared, indexes = docs.sparkSession.sparkContext.broadcast(part), []
+
+        def scan(texts: pa.Array) -> pa.Array:
+            indexes[:] = indexes or _Index.by_width(shared.value)
+            return pa.array(_leaks_of_batch(indexes, search, texts), returns)
+
+        return rows.withColumn("leaks", per_batch(docs.sparkSession, scan, leaks)("text"))
+
+    n_parts, parts = _index_parts(items, search)
+    texts, none = packed(docs, f"{readable()} AS text"), f"CAST(array() AS {leaks})"
+    if n_parts <= 1:
+        return scanned(texts, next(parts)) if n_parts else derive(texts, {"leaks": none})
+    rows = stored(packed(docs, "monotonically_increasing_id() AS row_no"))
+    texts = derive(rows.selectExpr("row_no", "_row.text"), {"text": readable()})
+    found = (stored(scanned(texts, part).selectExpr("row_no", "explode(leaks) AS leak")) for part in parts)
+    hits = stored(aggregate(functools.reduce(DataFrame.union, found), ["row_no"], {"leaks": "collect_list(leak)"}))
+    return derive(rows.join(broadcast_if_small(hits), "row_no", "left"), {"leaks": f"coalesce(leaks, {none})"})
 
 
 @dataclass(frozen=True)
-class _IndexPart:
-    """Some of the items: their index, and for verification their ids, phrases and the words in their questions."""
+class _Index:
+    """Some items whose phrases have ``width`` words: their index, and for verification their rows and phrases."""
 
+    width: int
     index: ImpactIndex
-    item_ids: pa.Array
+    items: pa.Table
     phrases: Hashed
-    question_words: np.ndarray
 
     @classmethod
-    def of(cls, items: pa.Table) -> _IndexPart:
+    def by_width(cls, part: pa.Table) -> list[_Index]:
+        widths = part["width"].to_numpy()
+        return [cls.of(int(width), part.filter(widths == width).combine_chunks()) for width in np.unique(widths)]
+
+    @classmethod
+    def of(cls, width: int, items: pa.Table) -> _Index:
         postings, phrases = (items[name].combine_chunks() for name in ("postings", "phrases"))
         terms, impacts = (postings.flatten().field(name).to_numpy() for name in ("phrase", "impact"))
         owners = np.repeat(np.arange(len(items)), postings.value_lengths().to_numpy())
-        return cls(
-            ImpactIndex.of(terms, owners, impacts),
-            items["item_id"].combine_chunks(),
-            Hashed(phrases.flatten().to_numpy(), bounds_of(phrases.value_lengths().to_numpy())),
-            items["question_words"].to_numpy(),
-        )
+        hashed = Hashed(phrases.flatten().to_numpy(), bounds_of(phrases.value_lengths().to_numpy()))
+        return cls(width, ImpactIndex.of(terms, owners, impacts), items, hashed)
 
 
-def _index_parts(items: DataFrame, search: Search) -> Iterator[_IndexPart]:
-    """The index in parts of about ``part_phrases``. Frequencies and lengths are those of the whole benchmark."""
+def _index_parts(items: DataFrame, search: Search) -> tuple[int, Iterator[pa.Table]]:
+    """The number of parts of about ``part_phrases``, and the parts. Frequencies and lengths are the whole benchmark's."""
     phrased = stored(derive(_phrased(items, search), {"item": "monotonically_increasing_id()"}))
     n_items, n_phrases = phrased.selectExpr("count(*)", "sum(size(phrases))").first()
     if not n_items:
-        return
+        return 0, iter(())
     occurrences = phrased.selectExpr("item", "size(phrases) AS length", "explode(phrases) AS phrase")
     postings = aggregate(occurrences, occurrences.columns, {"tf": "count(*)"})
     counted = lookup(postings, aggregate(postings, ["phrase"], {"df": "count(*)"}), ["phrase"])
@@ -139,42 +161,58 @@ def _index_parts(items: DataFrame, search: Search) -> Iterator[_IndexPart]:
     n_parts = -(-n_phrases // search.part_phrases)
     indexed = gathered.selectExpr("item", f"{impacts} AS postings", f"pmod(xxhash64(item), {n_parts}) AS part")
     indexed = stored(indexed.join(phrased, "item"), split_by=["part"])
-    for number in range(n_parts):
-        part = indexed.where(f"part = {number}").toArrow()
-        if len(part):
-            yield _IndexPart.of(part)
+    return n_parts, (indexed.where(f"part = {number}").toArrow() for number in range(n_parts))
 
 
 def _phrased(items: DataFrame, search: Search) -> DataFrame:
     def phrases_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            phrases = hash_terms(batch["text"]).windows(search.phrase_words)
-            columns = {
-                "item_id": batch["item_id"],
-                "question_words": hash_terms(batch["question"]).sizes,
-                "phrases": as_lists(phrases.values.view(np.int64), phrases.bounds),
-            }
-            yield pa.record_batch(columns)
+            terms = hash_terms(batch["text"])
+            widths = np.minimum(terms.sizes, search.phrase_words)
+            for width in set(widths.tolist()) - {0}:
+                phrases = terms.windows(width)
+                columns = {
+                    "item_id": batch["item_id"],
+                    "short_text": pc.if_else(terms.sizes < search.min_words, batch["text"], None),
+                    "question_words": hash_terms(batch["question"]).sizes,
+                    "width": widths,
+                    "phrases": as_lists(phrases.values.view(np.int64), phrases.bounds),
+                }
+                yield pa.record_batch(columns).filter(widths == width)
 
     question, answer = readable("question"), readable("answer")
     texts = items.selectExpr("item_id", f"{question} AS question", f"{question} || ' ' || {answer} AS text").distinct()
-    schema = f"item_id {items.schema['item_id'].dataType.simpleString()}, question_words bigint, phrases array<bigint>"
-    return map_batches(texts, phrases_of, schema).where("size(phrases) > 0")
+    described = "short_text string, question_words bigint, width bigint, phrases array<bigint>"
+    return map_batches(texts, phrases_of, f"item_id {items.schema['item_id'].dataType.simpleString()}, {described}")
 
 
-def _leaks_of_batch(part: _IndexPart, search: Search, returns: pa.DataType, texts: pa.Array) -> pa.Array:
-    phrases = hash_terms(texts).windows(search.phrase_words)
-    values = phrases.values.view(np.int64)
+def _leaks_of_batch(indexes: list[_Index], search: Search, texts: pa.Array) -> list[list[dict]]:
+    terms = hash_terms(texts)
     best: list[dict] = [{} for _ in range(len(texts))]
-    for row, start, lists in _queries(phrases, part.index, search):
-        text = values[phrases.bounds[row] : phrases.bounds[row + 1]]
-        for item, score in part.index.search(lists, search.min_score):
-            wanted = part.phrases.values[part.phrases.bounds[item] : part.phrases.bounds[item + 1]]
-            nearby = text[max(0, start - len(wanted)) : start + search.passage_phrases + len(wanted)]
-            leak = _verified(np.isin(wanted, nearby), part.question_words[item], search)
-            if leak and (item not in best[row] or round(score, 9) > best[row][item]["score"]):
-                best[row][item] = {"item_id": part.item_ids[item].as_py(), "score": round(score, 9), **leak}
-    return pa.array([list(leaks.values()) for leaks in best], returns)
+    is_quoted = functools.cache(lambda item, row: _is_quoted(item, texts[row].as_py()))
+    for part in indexes:
+        phrases = terms.windows(part.width)
+        ids, short_texts, question_words = (part.items[name] for name in ("item_id", "short_text", "question_words"))
+        for row, start, lists in _queries(phrases, part.index, search):
+            text = phrases.values.view(np.int64)[phrases.bounds[row] : phrases.bounds[row + 1]]
+            for item, score in part.index.search(lists, search.min_score):
+                wanted = part.phrases.values[part.phrases.bounds[item] : part.phrases.bounds[item + 1]]
+                nearby = text[max(0, start - len(wanted)) : start + search.passage_phrases + len(wanted)]
+                quoted = short_texts[item].is_valid and is_quoted(short_texts[item].as_py(), row)
+                leak = _verified(np.isin(wanted, nearby), part.width, question_words[item].as_py(), quoted, search)
+                if leak and round(score, 9) > best[row].get((part.width, item), {"score": 0})["score"]:
+                    best[row][part.width, item] = {"item_id": ids[item].as_py(), "score": round(score, 9), **leak}
+    return [list(leaks.values()) for leaks in best]
+
+
+def _is_quoted(item: str, text: str) -> bool:
+    """Whether a text has an item as a sentence of its own, or letter for letter if it has a capital or a mark."""
+    words = re.findall(r"\w+", item.casefold())
+    if re.search(rf"(?:^|[{_SENTENCE_ENDS}])\W{{0,9}}{r'\W+'.join(words)} ?(?:$|[{_SENTENCE_ENDS}])", text.casefold()):
+        return True
+    letters = " ".join(item.split())
+    is_distinctive = letters != " ".join(words) if len(words) > 1 else len(hash_terms(pa.array([item])).values) > 2
+    return is_distinctive and letters in " ".join(text.split())
 
 
 def _queries(phrases: Hashed, index: ImpactIndex, search: Search) -> Iterator[tuple[int, int, list[int]]]:
@@ -196,14 +234,14 @@ def _queries(phrases: Hashed, index: ImpactIndex, search: Search) -> Iterator[tu
         yield owner, (passage - first_passages[owner]) * stride, lists[low:high].tolist()
 
 
-def _verified(found_phrases: np.ndarray, question_words: int, search: Search) -> dict | None:
+def _verified(found_phrases: np.ndarray, width: int, question_words: int, quoted: bool, search: Search) -> dict | None:
     """The overlap of an item of whose phrases these were found, if it amounts to a leak."""
-    found = np.convolve(found_phrases, np.ones(search.phrase_words)) > 0
+    found = np.convolve(found_phrases, np.ones(width)) > 0
     edges = np.flatnonzero(np.diff(found_phrases, prepend=False, append=False))
-    longest_run = int((edges[1::2] - edges[::2]).max()) + search.phrase_words - 1
+    longest_run = int((edges[1::2] - edges[::2]).max()) + width - 1
     parts = {"question_overlap": found[:question_words], "answer_overlap": found[question_words:]}
-    a_part_leaked = any(part.sum() >= max(search.min_words, search.min_overlap * len(part)) for part in parts.values())
-    if not (a_part_leaked or found.mean() >= search.min_overlap or longest_run >= search.min_run):
+    enough = (part.sum() >= max(search.min_words, search.min_overlap * len(part)) for part in (found, *parts.values()))
+    if not (quoted or any(enough) or longest_run >= search.min_run):
         return None
     overlaps = {name: float(part.mean()) if len(part) else None for name, part in parts.items()}
     return {**overlaps, "longest_run": longest_run}

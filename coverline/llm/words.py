@@ -11,6 +11,7 @@ import xxhash
 
 # The odd multipliers of the SplitMix64 generator.
 _SPREAD, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
 
 
 @dataclass(frozen=True)
@@ -77,11 +78,15 @@ def hash_words(texts: pa.Array) -> Hashed:
 
 
 def hash_terms(texts: pa.Array) -> Hashed:
-    """The hashes of each text's terms: its runs of letters and digits, in lower case."""
+    """The hashes of each text's terms: its runs of letters and digits, in lower case.
+
+    In scripts that are written without spaces, every character is a term.
+    """
     words = split_words(texts)
     coded = words.flatten().dictionary_encode()
     folded = pc.replace_substring(pc.utf8_lower(coded.dictionary), "ß", "ss")
-    terms = hash_words(pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", " "))
+    spaced = pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", " ")
+    terms = hash_words(pc.replace_substring_regex(spaced, _UNSPACED, r" \0 "))
     which = coded.indices.to_numpy()
     counts = terms.sizes[which]
     return Hashed(terms.values[ranges(terms.bounds[which], counts)], bounds_of(counts)[words.offsets.to_numpy()])

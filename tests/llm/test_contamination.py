@@ -43,7 +43,7 @@ def test_scores_are_bm25_over_the_whole_benchmark_and_every_passage(spark, width
         gains = {term: math.log(26 / (df[term] + 0.5)) * tf * 2.2 / (tf + norm) for term, tf in item.items()}
         return sum(gains.get(term, 0) for term in set(passage)) / sum(gains.values()) / min(1, 10 / item.total())
 
-    search = Search(width, 24, 10, min_score=0.61, min_overlap=0.0, part_phrases=200)
+    search = Search(width, 24, 10, min_score=0.61, min_overlap=0.0, min_words=0, part_phrases=200)
     benchmark = small_table(spark, [(at, item, None) for at, item in enumerate(items)], ITEMS)
     found = by_id(with_leaks(numbered(spark, texts), benchmark, search))
     for at, text in enumerate(map(phrases, texts)):
@@ -74,6 +74,31 @@ def test_questions_and_answers_are_verified(spark):
     assert leaks == list(cases.values())
 
 
+def test_short_and_unspaced_items_leak_where_they_are_quoted(spark):
+    rows = [(1, "Define entropy", None), (2, "What is it?", ""), (3, "中国的首都是哪里？", "北京"), (4, "Mitosis", None)]
+    cases = {
+        f"{prose(0, 200)} Define entropy {prose(1, 9)}": [1],
+        "Task: DEFINE  ENTROPY.": [1],
+        "and so we define entropy as": [],
+        'He said "what is it" and left': [2],
+        "and what is it that you want": [],
+        "今天的考试题目中国的首都是哪里？北京是正确答案": [3],
+        "中国的首都很大": [],
+        "Answers\nmitosis\n": [4],
+        "Mitosis takes an hour": [],
+    }
+    found = by_id(with_leaks(numbered(spark, cases), small_table(spark, rows, ITEMS)))
+    assert [[leak["item_id"] for leak in found[at]["leaks"]] for at in range(len(cases))] == list(cases.values())
+
+
+def test_values_equal_to_their_thresholds_count(spark):
+    item = prose("item", 40).split()
+    texts = [" ".join(item[:13]), " ".join(item[:12]), " x ".join(map(" ".join, (item[:10], item[12:21], item[23:32])))]
+    texts.append(texts[-1].rpartition(" ")[0])
+    found = by_id(with_leaks(numbered(spark, texts), small_table(spark, [(1, " ".join(item), None)], ITEMS)))
+    assert [len(found[at]["leaks"]) for at in range(4)] == [1, 0, 1, 0]
+
+
 def test_odd_rows_and_leaks_across_every_passage_border(spark):
     item = prose("item", 9)
     clean = [*enumerate(ODD_TEXTS), (None, "clean"), (1, "clean"), (1, "clean")]
