@@ -25,12 +25,15 @@ from coverline.functions.sql import aggregate, derive
 from coverline.llm.linking import find_all_links, find_spanning_links
 from coverline.llm.tables import having, map_batches, packed, readable, unpacked
 from coverline.llm.words import Hashed, as_lists, bounds_of, hash_words
-from coverline.operators.relational import best_per_key, broadcast_if_small, lookup, shuffle_tasks
+from coverline.operators.relational import best_per_key, broadcast_if_small, lookup, shuffle_tasks, with_summary
 from coverline.workspace import stored
 
 BLOCK_SHINGLES = 100_000
 
 _SKETCH_MARGIN_PERCENT = 10
+# A row is known by its id and a hash of its text. Inside a struct, a null id can be joined on like any other.
+_KEYS = ("bigint(doc_id) AS doc_id", f"xxhash64({readable()}) AS text_hash")
+_IDENTITY = "struct(doc_id, text_hash)"
 
 
 def near_duplicates(
@@ -40,57 +43,65 @@ def near_duplicates(
     block_shingles: int = BLOCK_SHINGLES,
     count_links: bool = True,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A to Z in lower case; a shorter text is
     one shingle. Two documents link if their Jaccard similarity is ``percent`` or more. ``component_id`` is the smallest
     id that links lead to, and ``n_links`` counts direct partners. ``block_shingles`` bounds a task, not the result.
     Without ``count_links`` there is no ``n_links``. The groups are the same, and large, loose ones cost far less.
 
-    Texts are read whole. A null or wordless text links with nothing. Rows that repeat an id are one document, for which
-    the text with the most shingles stands. Rows without an id cannot be named and are left out. Other columns are
-    ignored, and an empty table stays empty.
+    Texts are read whole. A null or wordless text links with nothing. Every row is a document, also if its id is
+    repeated or null; ``component_id`` is null only if no row of the group has an id. Other columns are ignored, and an
+    empty table stays empty.
     """
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("a shingle needs at least one word, and the similarity must be 1 to 100 percent")
-    texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", f"{readable()} AS text")
-    sketches = stored(_shingle_sets(texts, shingle_words, 100 - percent + _SKETCH_MARGIN_PERCENT))
-    members = aggregate(sketches, ["doc_id"], {"set": "max(struct(n_shingles, digest))"}).select("doc_id", "set.*")
-    copies = {"set_id": "min(doc_id)", "copies": "count(*)"}
-    classes = stored(aggregate(members.where("n_shingles > 0"), ["digest"], copies))
-
-    suspects = texts.join(broadcast_if_small(stored(_suspects(sketches, percent))), "doc_id", "left_semi")
-    sets = _shingle_sets(suspects, shingle_words, 100).drop("doc_id").dropDuplicates(["digest"]).join(classes, "digest")
-    linked = _linked_sets(stored(_shared_shingles(stored(sets), percent)), percent, block_shingles, count_links)
-
-    groups = lookup(members, classes.join(linked, "set_id", "left"), ["digest"], "left").selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(root, set_id, doc_id) AS component_id",
-        "coalesce(n_links, 0) + coalesce(copies - 1, 0) AS n_links",
-    )
-    return groups if count_links else groups.drop("n_links")
+    groups = _groups(docs, shingle_words, percent, block_shingles, count_links)
+    return groups.selectExpr("doc_id", "n_shingles", "leader.doc_id AS component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Of each group that :func:`near_duplicates` finds, the document with the smallest id, with all its columns.
+    """Of each group that :func:`near_duplicates` finds, the one row with the smallest id, with all its columns.
 
-    Of rows that repeat that id, the one with the longest text stays. Rows without an id or without words all stay.
+    A null id comes last, and rows that tie in their id are ordered by a hash of their text. Rows without words all stay.
     """
-    groups = near_duplicates(docs, shingle_words, percent, count_links=False)
-    surplus = groups.where("doc_id != component_id").selectExpr("doc_id", "false AS stays")
-    repeated = docs.groupBy("doc_id").count().where("count > 1").selectExpr("doc_id", "true AS stays")
-    marked = stored(aggregate(surplus.unionByName(repeated), ["doc_id"], {"stays": "bool_and(stays)"}))
-    kept = docs.join(broadcast_if_small(marked.select("doc_id")), "doc_id", "left_anti")
+    groups = _groups(docs, shingle_words, percent, BLOCK_SHINGLES, count_links=False).where("n_links > 0")
+    leads = "doc_id <=> leader.doc_id AND text_hash = leader.text_hash"
+    fates = aggregate(groups, ["doc_id", "text_hash"], {"stays": f"bool_or({leads})", "n_rows": "count(*)"})
+    marked = stored(fates.where("NOT stays OR n_rows > 1").selectExpr(f"{_IDENTITY} AS identity", "stays"))
+    rows = derive(packed(docs, *_KEYS), {"identity": _IDENTITY})
+    kept = unpacked(rows.join(broadcast_if_small(marked.select("identity")), "identity", "left_anti"))
     if marked.where("stays").isEmpty():
         return kept
-    rivals = docs.join(marked.where("stays"), "doc_id", "left_semi")
-    ranked = packed(rivals, "doc_id", "length(text) AS size", "string(struct(*)) AS tie")
-    return kept.unionByName(unpacked(best_per_key(ranked, ["doc_id"], ["size", "tie"])))
+    rivals = derive(rows.join(marked.where("stays"), "identity", "left_semi"), {"tie": "string(_row)"})
+    return kept.unionByName(unpacked(best_per_key(rivals, ["identity"], ["tie"])))
+
+
+def _groups(docs: DataFrame, shingle_words: int, percent: int, block_shingles: int, count_links: bool) -> DataFrame:
+    """Per row: ``doc_id``, ``text_hash``, ``n_shingles``, ``n_links``, and id and hash of its group's ``leader``."""
+    if shingle_words < 1 or not 0 < percent <= 100:
+        raise ValueError("a shingle needs at least one word, and the similarity must be 1 to 100 percent")
+    texts = derive(docs.selectExpr(*_KEYS, f"{readable()} AS text"), {"row_hash": "xxhash64(doc_id, text_hash)"})
+    sketches = stored(_shingle_sets(texts, shingle_words, 100 - percent + _SKETCH_MARGIN_PERCENT))
+    itself = "named_struct('nameless', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', text_hash)"
+    classes = aggregate(sketches.where("n_shingles > 0"), ["digest"], {"first": f"min({itself})", "copies": "count(*)"})
+    classes = stored(derive(classes, {"set_id": "monotonically_increasing_id()"}))
+
+    suspects = texts.join(broadcast_if_small(stored(_suspects(sketches, percent))), "row_hash", "left_semi")
+    sets = _shingle_sets(suspects.select("text"), shingle_words, 100).dropDuplicates(["digest"])
+    shared = stored(_shared_shingles(stored(sets.join(classes.drop("first"), "digest")), percent))
+    linked = _linked_sets(shared, percent, block_shingles, count_links).join(classes.select("set_id", "first"), "set_id")
+    led = with_summary(stored(linked), ["root"], {"leader": "min(first)"}).select("set_id", "leader", "n_links")
+    return lookup(sketches, classes.join(led, "set_id", "left"), ["digest"], "left").selectExpr(
+        "doc_id",
+        "text_hash",
+        "n_shingles",
+        f"coalesce(leader, first, {itself}) AS leader",
+        "coalesce(n_links, 0) + coalesce(copies - 1, 0) AS n_links",
+    )
 
 
 def _shingle_sets(texts: DataFrame, shingle_words: int, share_percent: int) -> DataFrame:
-    """The size and digest of each text's set, and the given share of its hashes, from the smallest on."""
+    """In the place of each text: its set's size and digest, and the given share of its hashes from the smallest on."""
+    carried = texts.drop("text").columns
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,14 +109,15 @@ def _shingle_sets(texts: DataFrame, shingle_words: int, share_percent: int) -> D
             sets = [_distinct(values) for values in np.split(shingles.values.view(np.int64), shingles.bounds[1:-1])]
             heads = [values[: len(values) * share_percent // 100 + 1] for values in sets]
             columns = {
-                "doc_id": batch["doc_id"],
+                **{name: batch[name] for name in carried},
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
                 "shingles": as_lists(np.concatenate(heads), bounds_of([len(head) for head in heads])),
             }
             yield pa.record_batch(columns)
 
-    return map_batches(texts, sets_of, "doc_id bigint, n_shingles bigint, digest binary, shingles array<bigint>")
+    schema = "".join(f"{name} bigint, " for name in carried) + "n_shingles bigint, digest binary, shingles array<bigint>"
+    return map_batches(texts, sets_of, schema)
 
 
 def _padded(words: Hashed, length: int) -> Hashed:
@@ -120,15 +132,15 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _suspects(sketches: DataFrame, percent: int) -> DataFrame:
-    """The ids of the documents that may have a link.
+    """The ``row_hash`` of the documents that may have a link.
 
     A partner lacks at most ``100 - percent`` percent of a set, so the margin of a sketch is filled with their smallest
     common hashes. That holds for both, and the partner has at least ``percent`` percent of the size.
     """
-    postings = sketches.selectExpr("doc_id", "explode(shingles) AS shingle")
-    shared = aggregate(having(postings, "shingle", "count(*) > 1"), ["doc_id"], {"n_shared": "count(*)"})
+    postings = sketches.selectExpr("row_hash", "explode(shingles) AS shingle")
+    shared = aggregate(having(postings, "shingle", "count(*) > 1"), ["row_hash"], {"n_shared": "count(*)"})
     enough = f"100 * 100 * n_shared >= {_SKETCH_MARGIN_PERCENT * percent} * n_shingles"
-    return sketches.join(shared, "doc_id").where(enough).select("doc_id")
+    return sketches.join(shared, "row_hash").where(enough).select("row_hash")
 
 
 def _shared_shingles(sets: DataFrame, percent: int) -> DataFrame:

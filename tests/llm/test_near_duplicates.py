@@ -89,14 +89,22 @@ def test_links_between_distant_blocks_still_join_their_groups(spark):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark, monkeypatch):
     monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
-    first, second = prose(1, 100), prose(2, 100)
-    stay = [(1, first), (3, second), (None, first), (None, first), (5, None), (6, None)]
-    docs = with_clashes(table(spark, [*stay, (1, first), (2, first + " more"), (2, first + " more"), (3, "shorter")]))
+    first, second, third = prose(1, 100), prose(2, 100), prose(3, 100)
+    stay = [(1, first), (3, second), (3, "shorter"), (None, third), (5, None), (6, None), (6, None)]
+    go = [(1, first), (2, first + " more"), (2, first + " more"), (None, first), (None, third)]
+    docs = with_clashes(table(spark, stay + go))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter((row["doc_id"], row["text"]) for row in rows_of(kept)) == Counter(stay)
 
 
+def test_rows_with_repeated_and_null_ids_keep_their_links(spark):
+    short, long, other = prose(1, 50), prose(2, 100), prose(3, 100)
+    rows = [(1, short), (1, long), (2, short), (None, long + " more"), (None, other), (None, other)]
+    found = near_duplicates(table(spark, rows)).collect()
+    assert Counter(found) == Counter([(1, 46, 1, 1), (1, 96, 1, 1), (2, 46, 1, 1), (None, 97, 1, 1), *[(None, 96, None, 1)] * 2])
+
+
 def test_a_form_letter_in_most_rows_is_never_paired(spark):
     letters = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{prose(0, 40)} ', id DIV 2) AS text")
     groups = near_duplicates(letters).groupBy("component_id", "n_links").count()
