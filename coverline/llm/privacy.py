@@ -7,18 +7,19 @@ enough if the words around it occur almost nowhere else, so the corpus is asked
     disclosure(term, entity) = PMI(term, entity) / IC(entity) = log(p(entity | term) / p(entity)) / -log p(entity)
 
 is 0 for an unrelated term and 1 for one that never occurs without the entity. In the documents that hold the entity,
-a term at or above the threshold is replaced by its generalisation, or removed if that would disclose too much as well.
+a term at or above the threshold climbs a hierarchy of ever broader terms until it is below it, and is removed if even
+the broadest discloses too much. A broader term counts as occurring wherever one below it does.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from coverline.functions.sql import aggregate, derive, each, let, literal, struct
+from coverline.functions.sql import aggregate, array, derive, each, let, literal, struct
 from coverline.llm.spans import last_at_most, matches, replaced, running
 from coverline.llm.tables import fingerprint, packed, readable, unpacked, with_fields
 from coverline.operators.relational import broadcast_if_small, lookup
@@ -80,9 +81,12 @@ IDENTIFIERS = (
 )
 
 
-def first_letters(term: str) -> str:
-    """SQL that generalises a term to its first three characters, as in ``941*``; null if it has no more."""
-    return f"IF(length({term}) > 3, left({term}, 3) || '*', NULL)"
+def _by_shape(term: str) -> str:
+    """A number keeps three digits, then one, then none. Any other term is a word, or a code if it has a digit."""
+    blurred = (f"IF(length({term}) > {kept}, rpad(left({term}, {kept}), length({term}), '*'), NULL)" for kept in (3, 1))
+    number = f"array_compact({array([*blurred, literal('[NUMBER]')])})"
+    with_digits = f"IF({term} RLIKE '[^0-9]', array('[CODE]'), {number})"
+    return f"IF({term} RLIKE '[0-9]', {with_digits}, array('[WORD]'))"
 
 
 @dataclass(frozen=True)
@@ -92,14 +96,27 @@ class Policy:
     ``max_disclosure``     The share of an entity's information from which a term counts as revealing.
     ``min_texts``          The number of different texts in which term and entity must meet; one is no evidence.
     ``min_evidence_bits``  The PMI that those meetings must add up to, which rules out chance with a frequent entity.
-    ``generalise``         SQL from a lower-case term to a broader one, or null.
+    ``taxonomy``           The next broader term of some lower-case terms, as from ``marlowe`` to ``physician``. Above
+                           it, and for all other terms, the hierarchy goes by shape: ``941**``, ``9****``, ``[NUMBER]``.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
     max_disclosure: float = 0.9
     min_texts: int = 2
     min_evidence_bits: float = 16.0
-    generalise: Callable[[str], str] = first_letters
+    taxonomy: Mapping[str, str] = field(default_factory=dict)
+
+    def broader(self, term: str) -> str:
+        """SQL for the generalisations of a lower-case term, from the narrowest to the broadest."""
+
+        def above(name: str) -> str:
+            chain = [name]
+            while chain[-1] in self.taxonomy and self.taxonomy[chain[-1]] not in chain:
+                chain.append(self.taxonomy[chain[-1]])
+            return f"{literal(name)}, {array(map(literal, chain[1:]))}"
+
+        listed = f"coalesce(try_element_at(map({', '.join(map(above, self.taxonomy))}), {term}), array()) || "
+        return f"({listed if self.taxonomy else ''}{_by_shape(term)})"
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -135,44 +152,57 @@ def _sanitized(docs: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _revealing_terms(exposed: DataFrame, corpus: DataFrame, policy: Policy) -> DataFrame:
-    """For each exposed text, those of its terms and generalisations that reveal one of its entities."""
-    meetings = stored(_meetings(exposed, policy))
-    counts = {"n_texts": "count(*)", "n_both": "sum(copies)"}
-    pairs = aggregate(meetings, ["entity", "n_entity", "term"], counts).where(f"n_texts >= {policy.min_texts}")
-    everywhere = corpus.selectExpr(f"explode({_vocabulary(policy)}) AS term")
-    counted = lookup(pairs, aggregate(everywhere, ["term"], {"n_term": "count(*)"}), ["term"])
-    n_docs = literal(float(corpus.count()))
-    bits = {"pmi": f"log2(n_both / n_term * {n_docs} / n_entity)", "information": f"log2({n_docs} / n_entity)"}
-    revealing = derive(counted, bits).where(
-        f"pmi > 0 AND pmi >= {literal(policy.max_disclosure)} * information"
-        f" AND n_texts * pmi >= {literal(policy.min_evidence_bits)}"
-    )
-    revealing = broadcast_if_small(stored(revealing.select("entity", "term")))
-    present = meetings.join(revealing, ["entity", "term"], "left_semi")
-    return aggregate(present, ["digest"], {"revealing": "sort_array(collect_set(term))"})
-
+    """For each exposed text, those of its terms and generalisations that reveal one of its entities.
 
-def _meetings(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each distinct text, entity in it that occurs in enough texts, and term in it.
-
-    Entities that occur in exactly the same texts, like those of a mailing list, have the same statistics and count as
-    one, which is named by a hash of those texts.
+    Entities or terms that occur in exactly the same exposed texts form a *circle*, named by a hash of those texts. No
+    entity discloses more with a term than one of the term's own circle would. So a term is safe if that would be, and is
+    settled if there is such an entity, as for the names in a mailing list. Only the circles of the other terms are
+    paired with those of the entities.
     """
     values = each("spans.value", lambda value: f"lower({value})")
     content = {"copies": "count(*)", "text": "first(text)", "values": f"first(array_distinct({values}))"}
-    texts = stored(aggregate(exposed, ["digest"], content))
-    mentions = texts.selectExpr("digest", "copies", "explode(values) AS value")
-    spread = {"n_texts": "count(*)", "n_entity": "sum(copies)", "entity": "bit_xor(xxhash64(digest))"}
-    entities = aggregate(mentions, ["value"], spread).where(f"n_texts >= {policy.min_texts}")
-    held = lookup(mentions, entities, ["value"]).select("digest", "entity", "n_entity").distinct()
-    terms = f"explode({_vocabulary(policy)}) AS term"
-    return lookup(held, texts, ["digest"]).selectExpr("digest", "copies", "entity", "n_entity", terms)
+    texts = aggregate(exposed, ["digest"], content)
+    texts = stored(texts.selectExpr("digest", "copies", "values", f"{_vocabulary(policy)} AS terms"))
+    mentions, uses = (texts.selectExpr("digest", "copies", f"explode({name}s) AS {name}") for name in ("value", "term"))
+    entities = lookup(mentions, _circles(mentions, "value", policy), ["value"])
+    entities = stored(entities.selectExpr("digest", "circle AS entity", "n_rows AS n_entity").distinct())
+    n_docs = literal(float(corpus.count()))
+
+    def reveals(n_both: str, n_entity: str) -> str:
+        pmi, information = f"log2({n_both} / n_term * {n_docs} / {n_entity})", f"log2({n_docs} / {n_entity})"
+        enough = f"{pmi} >= {literal(policy.max_disclosure)} * {information}"
+        return f"{pmi} > 0 AND {enough} AND n_texts * {pmi} >= {literal(policy.min_evidence_bits)}"
+
+    everywhere = aggregate(corpus.selectExpr(f"explode({_vocabulary(policy)}) AS term"), ["term"], {"n_term": "count(*)"})
+    risky = _circles(uses, "term", policy).join(everywhere, "term").where(reveals("n_rows", "n_rows"))
+    twins = entities.selectExpr("entity AS circle", "true AS has_twin").distinct()
+    risky = stored(risky.join(twins, "circle", "left").selectExpr("term", "circle", "n_term", "has_twin"))
+    uses = stored(uses.join(broadcast_if_small(risky), "term"))
+
+    meetings = _meetings(uses.where("has_twin IS NULL"), entities)
+    pair = ["circle", "n_term", "entity"]
+    counted = aggregate(meetings, [*pair, "n_entity"], {"n_texts": "count(*)", "n_both": "sum(copies)"})
+    disclosing = stored(counted.where(f"n_texts >= {policy.min_texts} AND {reveals('n_both', 'n_entity')}").select(pair))
+    present = meetings.join(broadcast_if_small(disclosing), pair, "left_semi")
+    revealing = uses.where("has_twin").unionByName(uses.join(present, ["digest", "circle", "n_term"], "left_semi"))
+    return aggregate(revealing, ["digest"], {"revealing": "sort_array(collect_list(term))"})
+
+
+def _circles(occurrences: DataFrame, name: str, policy: Policy) -> DataFrame:
+    """For each entity or term in enough exposed texts: their number, the rows that have them, and its ``circle``."""
+    spread = {"n_texts": "count(*)", "n_rows": "sum(copies)", "circle": "bit_xor(xxhash64(digest))"}
+    return aggregate(occurrences, [name], spread).where(f"n_texts >= {policy.min_texts}")
+
+
+def _meetings(uses: DataFrame, entities: DataFrame) -> DataFrame:
+    """A row for each text, each circle and frequency of the given terms in it, and each circle of entities in it."""
+    return uses.select("digest", "copies", "circle", "n_term").distinct().join(entities, "digest")
 
 
 def _vocabulary(policy: Policy) -> str:
     """The distinct terms of ``text`` and their generalisations."""
     distinct = f"array_distinct(regexp_extract_all(lower(text), {literal(_TERM_PATTERN)}, 0))"
-    return let(distinct, lambda terms: f"array_union({terms}, array_compact({each(terms, policy.generalise)}))")
+    return let(distinct, lambda terms: f"array_union({terms}, flatten({each(terms, policy.broader)}))")
 
 
 def _entity_spans(identifiers: Sequence[Identifier]) -> str:
@@ -191,11 +221,9 @@ def _term_spans(policy: Policy) -> str:
     def reveals(term: str) -> str:
         return f"(get(revealing, {last_at_most('revealing', term)}) <=> {term})"
 
-    def replacement(broader: str) -> str:
-        return f"IF({broader} IS NULL OR {reveals(broader)}, {literal(REMOVED)}, {broader})"
-
     def span(match: str) -> str:
-        return _span(match, len(policy.identifiers), TERM, let(policy.generalise(f"lower({match}.value)"), replacement))
+        safe = f"filter({let(f'lower({match}.value)', policy.broader)}, broader -> NOT {reveals('broader')})"
+        return _span(match, len(policy.identifiers), TERM, f"coalesce(get({safe}, 0), {literal(REMOVED)})")
 
     def unmasked(starts: str, reach: str) -> str:
         outside = f"coalesce(get({reach}, {last_at_most(starts, 'match.start')}), 0) < match.end"

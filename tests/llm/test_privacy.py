@@ -4,11 +4,14 @@ All addresses, numbers and names here are made up for the tests.
 """
 
 import hashlib
+import math
 import random
 import re
 
+import pytest
+
 from coverline.llm import jobs, privacy
-from tests.llm.support import ODD_TEXTS, by_id, numbered, runs_python, table, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, numbered, prose, runs_python, table, with_clashes
 from tests.support.tables import assert_same_rows, read_rows
 
 CARD = "4111 1111 1111 1111"
@@ -80,29 +83,66 @@ def test_long_texts_and_odd_ids(spark):
 
 def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     # Of 1,024 documents two hold the address, so it carries 9 bits. "Marlowe" and "Zyx" occur only with it and give
-    # away all 9; "harbour" is in four documents and gives 8, which is 89%. "mar*" is common, but "quu*" is not.
+    # away all 9; "harbour" is in four documents and gives 8, which is 89%. So "surgeon" reveals too, but "person" not.
     cases = {
-        "Dr Marlowe, Zyx harbour, quuxwell: kim@example.org": "Dr mar*, [REMOVED] harbour, [REMOVED]: [EMAIL]",
-        "é KIM@example.org marlowe zyx harbour quuxwell once": "é [EMAIL] mar* [REMOVED] harbour [REMOVED] once",
+        "Dr Marlowe, Zyx harbour, 94110 x9: kim@example.org": "Dr person, [WORD] harbour, 9**** [REMOVED]: [EMAIL]",
+        "é KIM@example.org marlowe zyx harbour 94110 X9 once": "é [EMAIL] person [WORD] harbour 9**** [REMOVED] once",
         "harbour one": "harbour one",
         "harbour two": "harbour two",
-        "Blue Fever needs vortexol": "[ILLNESS] needs [REMOVED]",
-        "vortexol cured blue fever": "[REMOVED] cured [ILLNESS]",
+        "Blue Fever needs vortexol": "[ILLNESS] needs [WORD]",
+        "vortexol cured blue fever": "[WORD] cured [ILLNESS]",
     }
     copies = ["copied note from lee@example.org"] * 5
     frequent = [f"help@example.org chance{'ab'[at % 2] if at < 4 else ''} {at}" for at in range(340)]
-    filler = ["market chance"] * (1024 - len(cases) - len(copies) - len(frequent))
-    policy = privacy.Policy((*privacy.IDENTIFIERS, privacy.Identifier.listed("illness", ["blue fever"])))
+    filler = ["baker chance 90000"] * (1024 - len(cases) - len(copies) - len(frequent))
+    identifiers = (*privacy.IDENTIFIERS, privacy.Identifier.listed("illness", ["blue fever"]))
+    policy = privacy.Policy(identifiers, taxonomy={"marlowe": "surgeon", "surgeon": "person", "baker": "person"})
     found = by_id(privacy.find_personal_data(numbered(spark, [*cases, *copies, *frequent, *filler]), policy))
     assert [found[at]["sanitized_text"] for at in range(len(cases))] == list(cases.values())
-    assert places(found[0]) == [("term", 3, 10), ("term", 12, 15), ("term", 25, 33), ("email", 35, 50)]
+    assert places(found[0]) == [("term", 3, 10), ("term", 12, 15), ("term", 25, 30), ("term", 31, 33), ("email", 35, 50)]
     assert not any(span["kind"] == "term" for at in range(len(cases), 1024) for span in found[at]["spans"])
 
 
 def test_two_versions_of_a_long_mailing_list_pair_no_names_with_addresses(spark):
     listing = "".join(f"name{at} <box{at}@example.org>\n" for at in range(20_000))
-    found = privacy.sanitize(numbered(spark, [listing, listing + "end", *["nameless"] * 1022])).where("doc_id = 0")
-    assert found.first().text == "nam* <[EMAIL]>\n" * 20_000
+    found = privacy.sanitize(numbered(spark, [listing, listing + "end", *["b2b"] * 1022])).where("doc_id = 0")
+    assert found.first().text == "[CODE] <[EMAIL]>\n" * 20_000
+
+
+@pytest.mark.parametrize("threshold", [0.5, 1.0])
+def test_revealing_terms_are_those_of_trying_every_entity_with_every_term(spark, threshold):
+    generator = random.Random(1)
+    people = [(f"{letter}@example.org", prose(letter, 8, 300).split()) for letter in "abcdefghijklmnopqrst"]
+    mentioned = [generator.sample(people, generator.randint(1, 2)) for _ in range(60)]
+    texts = [" ".join(f"{address} {' '.join(generator.sample(own, 5))}" for address, own in some) for some in mentioned]
+    texts += texts[:9] + [prose(at, 1, 300) for at in range(128 - 69)]
+    terms = [set(re.findall(r"\w+", text)) for text in texts]
+
+    def reveals(term, address):
+        holding = [at for at, text in enumerate(texts) if address in text]
+        both = [texts[at] for at in holding if term in terms[at]]
+        pmi = math.log2(len(both) / sum(term in own for own in terms) * len(texts) / len(holding))
+        evident = len(set(both)) >= 2 and len(set(both)) * pmi >= 9
+        return evident and pmi >= threshold * math.log2(len(texts) / len(holding))
+
+    policy = privacy.Policy(max_disclosure=threshold, min_evidence_bits=9.0)
+    found = by_id(privacy.find_personal_data(numbered(spark, texts), policy))
+    expected = [
+        [word for word in text.split() if "@" not in word and any(reveals(word, one) for one, _ in people if one in text)]
+        for text in texts
+    ]
+    masked_terms = [[text[a:b] for kind, a, b in places(found[at]) if kind == "term"] for at, text in enumerate(texts)]
+    assert masked_terms == expected and 0 < sum(map(len, expected)) < 450
+
+
+def test_overlapping_mailing_lists_cost_rows_in_proportion_to_their_size(spark, monkeypatch):
+    sizes, pair = [], privacy._meetings
+    monkeypatch.setattr(privacy, "_meetings", lambda *sides: sizes.append(pair(*sides).count()) or pair(*sides))
+    for members in (300, 600):
+        lists = [random.Random(seed).sample(range(members), members // 2) for seed in range(16)]
+        texts = ["".join(f"name{at} <box{at}@example.org>\n" for at in listed) for listed in lists]
+        privacy.sanitize(numbered(spark, [*texts, *["filler"] * 1000]))
+    assert sizes[0] < 16 * 300 and sizes[1] < 2.2 * sizes[0]
 
 
 def test_the_sample(spark, sample_dir):
