@@ -40,8 +40,11 @@ def repeated_passages(spark: SparkSession, data_dir: str, window_words: int = 35
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language. A fifth of the documents are held out of training, to measure accuracy on."""
-    docs = derive(read_documents(spark, data_dir), {"held_out": "crc32(binary(string(doc_id))) % 5 = 0"})
+    """Each document's predicted language. A fifth of the documents are held out of training, to measure accuracy on.
+
+    A row without an id is not held out.
+    """
+    docs = derive(read_documents(spark, data_dir), {"held_out": "crc32(binary(string(doc_id))) % 5 <=> 0"})
     model = language.fit_language_model(docs.where("NOT held_out"))
     return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 

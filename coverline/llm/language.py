@@ -1,7 +1,8 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
-A text is read in consecutive windows, which lets thousands of them advance in one array operation however long the
-texts are. The network gives every byte a probability per language, and their mean is the document's.
+The network gives every byte a probability per language, and their mean is the document's. Both readings run through
+the whole text. To keep memory small, a first sweep notes only their states at the borders of short windows, for all
+texts of a block side by side. From those, thousands of windows are then labelled in one array operation.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from coverline.functions.numbers import uniform
 from coverline.functions.sql import array, derive, literal
 from coverline.llm.recurrent import PADDING, Network, train
-from coverline.llm.tables import packed, per_batch, readable, unpacked
+from coverline.llm.tables import packed, per_block, readable, unpacked
 from coverline.llm.words import as_lists, bounds_of, ranges
 from coverline.operators.relational import broadcast_if_small
 from coverline.workspace import stored
@@ -25,6 +26,8 @@ UNDETERMINED = "und"
 
 _HAS_LETTER = r"text RLIKE r'\p{L}'"
 _WINDOWS_AT_ONCE = 1024
+# The first sweep takes as many steps as the longest text has bytes, however many texts share them.
+_BLOCK_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted network and the languages of its classes, in alphabetical order."""
+    """A fitted network and the languages of its classes, in alphabetical order. ``window_bytes`` changes no result."""
 
     languages: tuple[str, ...]
     network: Network
@@ -61,7 +64,7 @@ class LanguageModel:
         A text that is null or has no letter is ``und`` with score 0. A tie goes to the first language. Every row is
         judged on its own, columns with the added names are replaced, and an empty table stays empty.
         """
-        pool = per_batch(docs.sparkSession, self._pooled, "array<double>")
+        pool = per_block(docs.sparkSession, self._pooled, "array<double>", _BLOCK_BYTES)
         rows = packed(docs, f"{readable()} AS text")
         scored = derive(rows, {"has_letter": _HAS_LETTER}).withColumn("scores", pool("text"))
         languages = array(map(literal, self.languages))
@@ -74,30 +77,48 @@ class LanguageModel:
         return unpacked(scored, added)
 
     def label_bytes(self, docs: DataFrame) -> DataFrame:
-        """Add ``byte_langs``: for each UTF-8 byte of ``text``, the place in ``languages`` of its likeliest language."""
-        label = per_batch(docs.sparkSession, self._labels, "array<smallint>")
+        """Add ``byte_langs``: for each UTF-8 byte of ``text``, the place in ``languages`` of its likeliest language.
+
+        Texts are read whole, and a null or empty one has no labels. Ties, odd rows and names are as in :meth:`identify`.
+        """
+        label = per_block(docs.sparkSession, self._labels, "array<smallint>", _BLOCK_BYTES)
         labelled = packed(docs, f"{readable()} AS text").withColumn("labels", label("text"))
         return unpacked(labelled, {"byte_langs": "labels"})
 
     def _pooled(self, texts: pa.Array) -> pa.Array:
         windows, owners, _ = _windows(texts, self.window_bytes)
         totals = np.zeros((len(texts), len(self.languages)))
-        for part, probabilities in self._read(windows):
+        for part, probabilities in self._read(windows, owners):
             np.add.at(totals, owners[part], probabilities.sum(axis=0).T)
         means = totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
         return as_lists(means.round(6).ravel(), np.arange(len(texts) + 1) * len(self.languages))
 
     def _labels(self, texts: pa.Array) -> pa.Array:
-        windows, _, sizes = _windows(texts, self.window_bytes)
+        windows, owners, sizes = _windows(texts, self.window_bytes)
         labels = np.zeros(windows.shape, np.int16)
-        for part, probabilities in self._read(windows):
+        for part, probabilities in self._read(windows, owners):
             labels[part] = probabilities.argmax(axis=1).T
         return as_lists(labels[windows != PADDING], bounds_of(sizes))
 
-    def _read(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    def _read(self, windows: np.ndarray, owners: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        entries = self._entry_states(windows, np.bincount(owners))
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             part = slice(start, start + _WINDOWS_AT_ONCE)
-            yield part, self.network.probabilities(np.ascontiguousarray(windows[part].T))
+            yield part, self.network.probabilities(np.ascontiguousarray(windows[part].T), entries[:, part])
+
+    def _entry_states(self, windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The states in which each window is entered from the left and from the right, for texts of so many windows."""
+        entries = np.zeros((2, len(windows), self.network.inputs.shape[-1]), self.network.inputs.dtype)
+        bounds, by_length = bounds_of(counts), np.argsort(-counts)
+        for start in range(0, len(counts), _WINDOWS_AT_ONCE):
+            texts = by_length[start : start + _WINDOWS_AT_ONCE]
+            for done in range(counts[texts[0]] - 1):
+                texts = texts[counts[texts] > done + 1]
+                ahead, behind = bounds[texts] + done, bounds[texts + 1] - 1 - done
+                states = np.stack([entries[0, ahead], entries[1, behind]])
+                states = self.network.advance(windows[ahead].T, windows[behind].T, states)
+                entries[0, ahead + 1], entries[1, behind - 1] = states
+        return entries
 
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:

@@ -6,6 +6,7 @@ the forward reading and the backward one. The three gates are, in order: keep, r
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -36,13 +37,20 @@ class Network(NamedTuple):
         output = generator.normal(0, units**-0.5, (2, classes, units))
         return cls(*(part.astype(np.float32) for part in (inputs, recurrent, output, np.zeros((classes, 1)))))
 
-    def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """The class probabilities at every byte, as position x class x window; zero at padding."""
-        return self._classify(np.stack([state for state, *_ in self._read(_both_ways(windows))]), windows)
+    def probabilities(self, windows: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
+        """The class probabilities at every byte, as position x class x window; zero at padding.
+
+        ``start`` has the states in which the two readings enter each window, as direction x window x unit.
+        """
+        return self._classify(np.stack([state for state, *_ in self._read(_both_ways(windows, windows), start)]), windows)
+
+    def advance(self, forward: np.ndarray, backward: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """The states in which the two readings leave their windows, which need not be the same ones."""
+        return deque(self._read(_both_ways(forward, backward), state), maxlen=1)[0][0]
 
     def gradient(self, windows: np.ndarray, labels: np.ndarray) -> Network:
         """The gradient of the mean cross-entropy over all bytes, by backpropagation through time."""
-        symbols, filled = _both_ways(windows), (windows != PADDING)[:, None]
+        symbols, filled = _both_ways(windows, windows), (windows != PADDING)[:, None]
         states, gates, candidates, recalled = map(np.stack, zip(*self._read(symbols)))
         earlier = np.concatenate([np.zeros_like(states[:1]), states[:-1]])
         truth = (np.arange(len(self.bias))[:, None] == labels) & filled
@@ -70,9 +78,9 @@ class Network(NamedTuple):
             d_logits.sum(axis=(0, 2))[:, None],
         )
 
-    def _read(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _read(self, symbols: np.ndarray, start: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
         """For every position: the new state, the keep and reset gates, the candidate and what it recalled."""
-        state = np.zeros((*symbols.shape[1:], self.inputs.shape[-1]), self.inputs.dtype)
+        state = np.zeros((*symbols.shape[1:], self.inputs.shape[-1]), self.inputs.dtype) if start is None else start
         for current in symbols:
             seen, recalled = self.inputs.take(current, axis=1), state @ self.recurrent
             gates = 0.5 + 0.5 * np.tanh(0.5 * (seen[:2] + recalled[:2]))
@@ -104,6 +112,6 @@ def train(
     return network
 
 
-def _both_ways(windows: np.ndarray) -> np.ndarray:
+def _both_ways(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
     """The rows of ``inputs`` that the two directions read, as position x direction x window."""
-    return np.stack([windows, windows[::-1] + _SYMBOLS], axis=1).astype(np.intp, order="C")
+    return np.stack([forward, backward[::-1] + _SYMBOLS], axis=1).astype(np.intp, order="C")

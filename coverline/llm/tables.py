@@ -82,6 +82,26 @@ def per_batch(spark: SparkSession, function: Callable[[pa.Array], pa.Array], ret
     return F.arrow_udf(apply, returns)
 
 
+def per_block(
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, block_bytes: int
+) -> Callable[..., Column]:
+    """Like :func:`per_batch`, for functions that gain from seeing about ``block_bytes`` at once."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        waiting, size = [], 0
+        for values in batches:
+            waiting.append(values)
+            size += values.nbytes
+            if size >= block_bytes:
+                yield function(pa.concat_arrays(waiting))
+                waiting, size = [], 0
+        if waiting:
+            yield function(pa.concat_arrays(waiting))
+
+    _limit_batches(spark)
+    return F.arrow_udf(apply, returns)
+
+
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from coverline.llm import jobs
-from coverline.llm.language import Training, fit_language_model
+from coverline.llm.language import LanguageModel, Training, fit_language_model
 from coverline.llm.recurrent import PADDING, Network
 from coverline.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, by_id, numbered, prose, table, with_clashes
@@ -55,6 +55,44 @@ def test_a_byte_is_judged_from_both_sides_and_padding_is_ignored():
     assert network.probabilities(np.array([[1, 2, 3, PADDING, PADDING]]).T)[1, :, 0] == pytest.approx(plain)
 
 
+def read_byte_by_byte(network, content):
+    def states(direction, symbols):
+        state = np.zeros(network.inputs.shape[-1])
+        for symbol in symbols:
+            seen, recalled = network.inputs[:, 257 * direction + symbol], state @ network.recurrent[:, direction]
+            keep, reset = 1 / (1 + np.exp(-seen[:2] - recalled[:2]))
+            state = keep * state + (1 - keep) * np.tanh(seen[2] + reset * recalled[2])
+            yield state
+
+    both = zip(states(0, content), list(states(1, content[::-1]))[::-1])
+    odds = np.exp([network.output[0] @ left + network.output[1] @ right + network.bias[:, 0] for left, right in both])
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("window_bytes", [1, 7, 64])
+def test_any_window_gives_what_reading_the_whole_text_byte_by_byte_gives(spark, window_bytes):
+    network = Network.random(5, 3, np.random.default_rng(0))
+    network.inputs[0] += 2
+    model, texts = LanguageModel(("a", "b", "c"), network, window_bytes), ["x", greek(1, 3), prose(2, 40), greek(3, 30)]
+    found = by_id(model.label_bytes(model.identify(numbered(spark, [*texts, ""]).coalesce(1))))
+    for at, text in enumerate(texts):
+        expected = read_byte_by_byte(network, text.encode())
+        assert [score for _, score in found[at]["lang_scores"]] == pytest.approx(expected.mean(axis=0), abs=2e-6)
+        assert found[at]["byte_langs"] == expected.argmax(axis=1).tolist()
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    network = Network.random(2, 2, np.random.default_rng(0))
+    network.output[:] = 0
+    found = LanguageModel(("first", "second"), network, 8).identify(numbered(spark, ["text"])).first()
+    assert (found.lang_pred, found.score) == ("first", 0.5)
+
+
+def test_a_row_without_an_id_is_learned_from(spark, tmp_path):
+    small_table(spark, [(None, "text", "en")], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    assert jobs.document_languages(spark, str(tmp_path)).collect() == [(None, False, "en", 1.0)]
+
+
 def test_odd_rows_and_whole_texts(spark, model):
     rows = [*enumerate([*ODD_TEXTS[:3], "12 + 34 😀"]), (None, greek(1, 9)), *[(4, prose(1, 9))] * 2]
     rows.append((5, f"{prose(0, 10_000)} {greek(0, 30_000)}"))
