@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -54,6 +55,14 @@ _CREATIVE_COMMONS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
 )
+# SPDX identifiers without their versions, by category.
+_FAMILIES = {
+    "public_domain": "0BSD CC0 CC-PDDC PDDL Unlicense WTFPL",
+    "permissive": "AFL Apache Artistic BSD BSL CC-BY CDLA-Permissive ISC MIT NCSA ODC-By PostgreSQL PSF Python X11 Zlib",
+    "copyleft": "AGPL CC-BY-SA CDDL CPL EPL EUPL GFDL GPL LGPL MPL ODbL OFL OSL",
+    "proprietary": "LicenseRef-Proprietary UNLICENSED",
+}
+RESERVATION = "All-Rights-Reserved"
 
 
 def _gnu() -> Iterator[Template]:
@@ -62,39 +71,49 @@ def _gnu() -> Iterator[Template]:
             spdx, keys = f"{prefix}-{float(version)}", f"{name.removesuffix('General Public License')} {version}"
             yield Template(spdx, "copyleft", keys, f"{name}, version {version}")
             yield Template(spdx, "copyleft", keys, _GNU.format(name=name, version=version))
+            for short in (f"{prefix}v{version}", f"{prefix} v{version}", spdx):
+                yield Template(spdx, "copyleft", short, short)
 
 
 def _creative_commons() -> Iterator[Template]:
     for code, name, category in _CREATIVE_COMMONS:
-        for version in ("3.0", "4.0"):
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
             spdx = f"CC-{code}-{version}"
             yield Template(spdx, category, spdx, spdx)
             yield Template(spdx, category, f"Commons {name} {version}", f"Creative Commons {name} {version}")
+            address = f"creativecommons.org/licenses/{code.lower()}/{version}"
+            yield Template(spdx, category, address, address)
 
 
-_WORDINGS = (
+def _by_short_name() -> Iterator[Template]:
+    """The ways to cite a licence by its identifier, of which no word may be missing."""
+    for spdx in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "EPL-1.0", "EPL-2.0"):
+        for wording in (f"{spdx} License", f"License: {spdx}", f"licensed under {spdx}"):
+            yield Template(spdx, category_of(spdx), f"{spdx} {wording}", wording)
+
+
+def category_of(spdx: str) -> str:
+    """The category of an SPDX identifier. An unknown licence counts as restricted until someone has read it."""
+    family = re.sub(r"-[0-9].*", "", spdx).upper()
+    return next((category for category, known in _FAMILIES.items() if family in known.upper().split()), "restricted")
+
+
+TEMPLATES = (
     Template("MIT", "permissive", "MIT License", "under the MIT License"),
     Template("MIT", "permissive", "MIT License", "under the terms of the MIT License"),
     Template("MIT", "permissive", "permission granted", _MIT),
     Template("ISC", "permissive", "permission fee", _ISC),
     Template("BSD-2-Clause", "permissive", "redistribution", _BSD),
     Template("BSD-3-Clause", "permissive", "redistribution endorse", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
-    Template("BSD-2-Clause", "permissive", "BSD 2", "BSD 2-Clause License"),
-    Template("BSD-3-Clause", "permissive", "BSD 3", "BSD 3-Clause License"),
     Template("Apache-2.0", "permissive", "Apache 2", "Apache License, Version 2.0"),
     Template("Apache-2.0", "permissive", "Apache 2", _APACHE),
     Template("MPL-2.0", "copyleft", "Mozilla 2", "Mozilla Public License, v. 2.0"),
+    *(Template(f"EPL-{major}.0", "copyleft", f"Eclipse {major}", f"Eclipse Public License v{major}.0") for major in "12"),
+    *_by_short_name(),
     *_gnu(),
     *_creative_commons(),
     Template("CC0-1.0", "public_domain", "CC0", "CC0 1.0"),
+    Template("CC0-1.0", "public_domain", "creativecommons zero", "creativecommons.org/publicdomain/zero/1.0"),
     Template("Unlicense", "public_domain", "unencumbered", _UNLICENSE),
-)
-
-TEMPLATES = (
-    *_WORDINGS,
-    *(
-        Template(spdx, category, f"SPDX {spdx}", f"SPDX-License-Identifier: {spdx}")
-        for spdx, category in {wording.license: wording.category for wording in _WORDINGS}.items()
-    ),
-    Template("All-Rights-Reserved", "proprietary", "reserved", "All rights reserved"),
+    Template(RESERVATION, "proprietary", "reserved", "All rights reserved"),
 )

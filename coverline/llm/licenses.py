@@ -4,6 +4,8 @@ Words that occur once in both a template and a stretch of text are anchors. The
 on both sides is kept, and the gaps between them are aligned in the same way, where more words have become unique.
 *Coverage* is the share of the template's words that end up aligned. Case, punctuation and line breaks do not count.
 
+An SPDX tag is no prose but an expression, so every identifier in it is a notice as it stands.
+
 Spark first looks for the templates' key words, so only the few texts that can hold a notice reach Python.
 """
 
@@ -22,10 +24,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from coverline.functions.sql import array, each, let, literal
-from coverline.llm.license_templates import CATEGORIES, TEMPLATES, Template
+from coverline.llm.license_templates import CATEGORIES, RESERVATION, TEMPLATES, Template, category_of
 from coverline.llm.tables import packed, per_batch, readable, unpacked
 
 _WORD = re.compile(r"[^\W\d_]+|\d+")
+_SPDX_TAG = re.compile(r"SPDX[- ]License[- ]Identifier\s*:", re.IGNORECASE)
+_SPDX_TERM = re.compile(
+    r"[ \t(]*(?P<id>[a-z0-9]+(?:[.-][a-z0-9]+)*)\+?(?:[ \t]+WITH[ \t]+[\w.-]+)?(?P<more>[ \t)]+(?:AND|OR)\b)?", re.IGNORECASE
+)
+# A reservation of rights this close to a licence is only the start of that licence's header.
+_HEADER_CHARS = 120
 _NOTICES = "array<struct<license: string, category: string, start: int, end: int, coverage: double>>"
 
 
@@ -36,7 +44,8 @@ def scan_licenses(
 
     A notice has its licence, category, coverage and range of characters. It may take up to ``stretch`` times the words
     of its template. Of overlapping notices, the one with the most aligned words less missing ones stays, and of equals
-    the earlier template. A null or empty text has no notices and a null category. Every row is scanned on its own,
+    the earlier template. "All rights reserved" beside a licence is no notice. Every licence of an SPDX expression counts,
+    also one of a choice. A null or empty text has no notices and a null category. Every row is scanned on its own,
     columns with the added names are replaced, and an empty table stays empty.
     """
     prepared = [(template, _words(template.text), _words(template.keys)) for template in templates]
@@ -48,7 +57,8 @@ def scan_licenses(
         found = [_notices(text, prepared, min_coverage, stretch) if text else [] for text in texts.to_pylist()]
         return pa.array(found, returns)
 
-    suspect = let("lower(text)", lambda text: _holds_any(text, [keys for _, _, keys in prepared]))
+    folded = "replace(lower(text), 'licence', 'license')"
+    suspect = let(folded, lambda text: _holds_any(text, [["spdx"], *(keys for _, _, keys in prepared)]))
     notices = per_batch(docs.sparkSession, scan, _NOTICES)(F.expr(f"IF({suspect}, text, NULL)"))
     categories = array(map(literal, CATEGORIES))
     strictness = each("notices.category", lambda category: f"int(array_position({categories}, {category}))")
@@ -116,13 +126,25 @@ def _notices(text: str, prepared: Sequence[tuple], min_coverage: float, stretch:
                     found.append((rank, first, last, template, len(pairs) / len(wording)))
 
     places = [match.span() for match in _WORD.finditer(text)] if found else []
-    taken, notices = bytearray(len(words)), []
+    matches = list(_spdx_matches(text))
     for _, first, last, template, coverage in sorted(found, key=lambda match: match[0]):
-        if not any(taken[first : last + 1]):
-            taken[first : last + 1] = b"\1" * (last + 1 - first)
-            span = {"start": places[first][0], "end": places[last][1]}
-            notices.append({"license": template.license, "category": template.category, **span, "coverage": coverage})
-    return sorted(notices, key=lambda notice: notice["start"])
+        matches.append((template.license, template.category, places[first][0], places[last][1], coverage))
+    taken, notices = bytearray(len(text)), []
+    for name, category, start, end, coverage in sorted(matches, key=lambda match: match[0] == RESERVATION):
+        reach = _HEADER_CHARS * (name == RESERVATION)
+        if not any(taken[max(0, start - reach) : end + reach]):
+            taken[start:end] = bytes([not reach]) * (end - start)
+            notices.append({"license": name, "category": category, "start": start, "end": end, "coverage": coverage})
+    return sorted({notice["start"]: notice for notice in notices}.values(), key=lambda notice: notice["start"])
+
+
+def _spdx_matches(text: str) -> Iterator[tuple]:
+    for tag in _SPDX_TAG.finditer(text):
+        term = _SPDX_TERM.match(text, tag.end())
+        while term:
+            name = term["id"].removesuffix("-only").removesuffix("-or-later")
+            yield name, category_of(name), *term.span("id"), 1.0
+            term = term["more"] and _SPDX_TERM.match(text, term.end())
 
 
 def _promising_starts(words: Sequence[str], wording: Sequence[str], needed: int, width: int) -> Iterator[int]:
@@ -142,7 +164,7 @@ def _promising_starts(words: Sequence[str], wording: Sequence[str], needed: int,
 
 
 def _words(text: str) -> list[str]:
-    return [word.lower() for word in _WORD.findall(text)]
+    return [word.lower().replace("licence", "license") for word in _WORD.findall(text)]
 
 
 def _holds_any(text: str, key_lists: Sequence[Sequence[str]]) -> str:

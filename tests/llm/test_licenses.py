@@ -1,17 +1,19 @@
 """Patience alignment, and licence notices planted in made-up prose."""
 
 import itertools
+import random
 
 from hypothesis import given
 from hypothesis import strategies as st
 
-from coverline.llm import jobs
-from coverline.llm.license_templates import TEMPLATES
+from coverline.llm import jobs, licenses
+from coverline.llm.license_templates import TEMPLATES, Template
 from coverline.llm.licenses import patience_align, scan_licenses
 from tests.llm.support import ODD_TEXTS, by_id, numbered, prose, table, with_clashes
 from tests.support.tables import read_rows, rows_of
 
 MIT = max((template.text for template in TEMPLATES if template.license == "MIT"), key=len)
+BSD = max((template.text for template in TEMPLATES if template.license == "BSD-3-Clause"), key=len)
 
 
 def longest_common(left, right):
@@ -66,6 +68,44 @@ def test_edited_repeated_and_look_alike_notices(spark):
     assert 0.9 < found[0]["notices"][0]["coverage"] < 1 and found[3]["license_category"] == "restricted"
 
 
+def test_notices_as_they_stand_in_real_files(spark):
+    cases = {
+        "SPDX-License-Identifier: MIT AND GPL-3.0-only": ("MIT,GPL-3.0", "copyleft"),
+        "// SPDX-License-Identifier: (GPL-2.0+ WITH Some-note) OR BSD-3-Clause\nx": ("GPL-2.0,BSD-3-Clause", "copyleft"),
+        "SPDX-License-Identifier: EPL-2.0": ("EPL-2.0", "copyleft"),
+        "SPDX-License-Identifier: Unheard-Of-1.0": ("Unheard-Of-1.0", "restricted"),
+        f"Copyright (c) 2020, Someone\nAll rights reserved.\n\n{BSD}": ("BSD-3-Clause", "permissive"),
+        f"All rights reserved. {prose(0, 50)} MIT License": ("All-Rights-Reserved,MIT", "proprietary"),
+        "MIT License": ("MIT", "permissive"),
+        "Licence: MIT": ("MIT", "permissive"),
+        "Licensed under GPLv3": ("GPL-3.0", "copyleft"),
+        "Licensed under the Apache 2.0 license": ("Apache-2.0", "permissive"),
+        "CC BY-NC 2.5": ("CC-BY-NC-2.5", "restricted"),
+        "https://creativecommons.org/licenses/by-sa/4.0/": ("CC-BY-SA-4.0", "copyleft"),
+    }
+    found = sorted(by_id(scan_licenses(numbered(spark, cases))).items())
+    names = [(",".join(notice["license"] for notice in row["notices"]), row["license_category"]) for _, row in found]
+    assert names == list(cases.values())
+
+
+def test_the_scan_equals_aligning_every_template_at_every_offset(spark, monkeypatch):
+    generator = random.Random(0)
+
+    def damaged(template):
+        return " ".join(word if generator.random() > 0.08 else "edit" for word in template.text.split())
+
+    texts = [f" {prose(at, 30)} ".join(map(damaged, generator.sample(TEMPLATES[:60], 3))) for at in range(40)]
+    found = by_id(scan_licenses(numbered(spark, texts)))
+    monkeypatch.setattr(licenses, "_promising_starts", lambda words, *_: range(len(words)))
+    prepared = [(template, licenses._words(template.text), licenses._words(template.keys)) for template in TEMPLATES]
+    assert [found[at]["notices"] for at in range(40)] == [licenses._notices(text, prepared, 0.8, 1.3) for text in texts]
+
+
+def test_the_earlier_of_equal_templates_wins(spark):
+    twins = [Template(name, "permissive", "use", "use it freely") for name in ("First", "Second")]
+    assert scan_licenses(numbered(spark, ["Use it freely."]), twins).first().notices[0].license == "First"
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), *[(None, "CC0 1.0")] * 2]
     found = rows_of(scan_licenses(with_clashes(table(spark, rows)).selectExpr("*", "1 AS notices")))
