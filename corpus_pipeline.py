@@ -11,31 +11,47 @@ from pyspark.sql import DataFrame, SparkSession
 from coverline.functions.sql import derive
 from coverline.llm import bpe, contamination, near_duplicates, privacy, quality
 from coverline.llm.tables import read, read_documents
-from coverline.workspace import stored
+from coverline.sources.store import Store
+from coverline.sources.tables import table_fingerprint
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. Cutoffs are calibrated on ``labels``."""
+    """Drop what the quality rules reject, null and empty texts included. Cutoffs are calibrated on ``labels``.
+
+    Very long texts are read whole, repeated rows share their fate, and a signal equal to its cutoff passes.
+    """
     return quality.keep_good(docs, read(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles are 80% alike, once. Rows without an id stay."""
+    """Keep one row, that with the smallest id, of each group whose five-word shingles are at least 80% alike.
+
+    Very long texts are read whole. Repeated rows are copies, a null id comes last, and texts without words all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that hold an item of ``benchmark``. Null and empty texts stay.
+
+    Very long texts are searched whole, repeated rows share their fate, and a value equal to its threshold counts.
+    """
     return contamination.drop_contaminated(docs, contamination.split_items(read(spark, sf_dir, "benchmark")))
 
 
 def sanitize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that reveal it, and count ``n_chars`` anew. All rows stay; null stays null."""
+    """Mask personal data and the terms that reveal it, and count ``n_chars`` anew. All rows stay; null stays null.
+
+    Very long texts are masked whole, repeated rows alike, and a disclosure equal to the threshold counts.
+    """
     return derive(privacy.sanitize(docs), {"n_chars": "bigint(length(text))"})
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, the ``text`` that its tokens decode to, ``n_tokens`` and ``ids``. Null has no tokens."""
+    """Per row: ``doc_id``, the ``text`` that its tokens decode to, ``n_tokens`` and ``ids``. Null has no tokens.
+
+    Very long texts are encoded whole, and repeated rows all stay.
+    """
     decoded = bpe.encode(docs, bpe.Vocabulary.load(), round_trip=True)
     return decoded.selectExpr("doc_id", "string(decoded) AS text", "bigint(size(ids)) AS n_tokens", "ids")
 
@@ -49,9 +65,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder. Each result is written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder. Each result is written as Parquet and read again.
+
+    Each is committed to ``output`` under its stage's name, so a run that stopped resumes at the stage that it was in.
+    """
+    store, docs = Store(spark, output), read_documents(spark, sf_dir)
+    inputs = [sf_dir, *(table_fingerprint(spark, sf_dir, table) for table in ("documents", "labels", "benchmark"))]
+    for name, stage in STAGES:
+        if store.notes.get(name) != inputs:
+            stage(spark, docs, sf_dir).write.parquet(store.new_location(name))
+            store.notes[name] = inputs
+            store.commit()
+        docs, inputs = spark.read.parquet(store.location(name)), [store.location(name)]
     return docs
