@@ -56,5 +56,8 @@ def with_slot(records: DataFrame, identity: Sequence[str], shards: int) -> DataF
 
 
 def write_shards(records: DataFrame, key: str, weights: Mapping[int, float], path: str) -> None:
-    """Write the records to the new folder ``path``, with a subfolder of evenly sized Parquet files per shard."""
+    """Write the records to the new folder ``path``, with a subfolder of evenly sized Parquet files per shard.
+
+    Odd rows are placed as by :func:`with_shard`, and all are written. An empty table gives a folder without shards.
+    """
     with_shard(records, key, weights).hint("rebalance", "shard").write.partitionBy("shard").parquet(path)

@@ -55,6 +55,22 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert all(row["n_tokens"] == len(row["ids"]) > 0 for row in tokens)
 
 
+def test_a_stopped_run_resumes_at_its_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(spark, docs, data_dir):
+        calls.append(docs.first().text)
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.selectExpr("doc_id", "text || '+' AS text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    data_dir = write_corpus(spark, tmp_path, documents=[(1, "a", None, None, None)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, f"{data_dir}/out")
+    assert corpus_pipeline.run(spark, data_dir, f"{data_dir}/out").first().text == "a++" and calls == ["a", "a+", "a+"]
+
+
 @pytest.mark.parametrize("rows", [0, 1])
 def test_every_job_copes_with_empty_tables_and_with_a_row_of_nulls(spark, tmp_path, rows):
     tables = {name: [(1, *[None] * schema.count(","))] * rows for name, schema in SCHEMAS.items()}

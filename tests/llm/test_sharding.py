@@ -1,9 +1,11 @@
 """Shards follow their weights, move little and are numbered without gaps."""
 
+import math
 import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 
 from coverline.llm import jobs, sharding
 from tests.llm.support import ODD_TEXTS, by_id, runs_python, table, with_clashes
@@ -22,6 +24,20 @@ def assert_gapless(rows):
     assert {(row["shard"], row["slot"]) for row in rows} == {(at, slot) for at in sizes for slot in range(sizes[at])}
 
 
+def test_winners_and_slots_equal_those_of_plain_python(spark):
+    def score(key, shard):
+        drawn = xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), xxhash.xxh64_intdigest(str(key).encode(), 42))
+        return math.log(((drawn >> 12) + 0.5) / 2**52) / WEIGHTS[shard]
+
+    expected, sizes = [], Counter()
+    for key in sorted(range(500), key=lambda key: xxhash.xxh64_intdigest(key.to_bytes(8, "little"), 42) ^ 2**63):
+        shard = max(WEIGHTS, key=lambda shard: score(key, shard))
+        expected.append((key, shard, sizes[shard]))
+        sizes[shard] += 1
+    placed = sharding.with_slot(sharding.with_shard(spark.range(500), "id", WEIGHTS), ["id"], len(WEIGHTS))
+    assert sorted(placed.collect()) == sorted(expected)
+
+
 def test_shares_follow_the_weights(spark):
     assert moves(spark, WEIGHTS) == pytest.approx({(0, 0): 1 / 8, (1, 1): 2 / 8, (5, 5): 5 / 8}, abs=0.01)
 
