@@ -6,6 +6,10 @@ cell. A large cell is cut into blocks, and a task searches one block against ano
 
 A group of near copies would need tiles by the square of its size. So nodes that are known to belong together are first
 put into a *camp*, by work that grows with their number, and are never compared with each other.
+
+A link counts in the cell of the pair's rarest common shingle, so only a node's shingles from there on can make it. That
+limits the size of its partners in the cell. A node for which all are too large stays out of the cell, and those that need
+a smaller partner cannot link with each other and share a camp too. This is settled before any shingles are dealt.
 """
 
 from __future__ import annotations
@@ -21,6 +25,9 @@ from coverline.workspace import stored
 # What a node costs a task, in shingles.
 _LOAD = "size(shingles) + 100"
 
+# The camp of the nodes that can link only with smaller ones. No node has this number.
+_DEMANDING = -1
+
 # The blocks that a block meets. Those from ``n_open`` on hold a single camp and need not meet each other.
 _ALL_BLOCKS = "sequence(0, IF(block < n_open, n_open + n_closed, n_open) - 1)"
 _NEIGHBOURING_BLOCKS = "array_distinct(array(pmod(block - 1, n_open), block, pmod(block + 1, n_open)))"
@@ -32,7 +39,7 @@ def find_all_links(nodes: DataFrame, percent: int, block_shingles: int) -> DataF
     The camps are cliques, whose inner links are counted without being searched.
     """
     cliques = _cliques(nodes, percent, block_shingles)
-    placed = _placed(nodes, cliques)
+    placed = _placed(nodes, percent, cliques)
     found = cliques.unionByName(_search(placed, _cells(placed, block_shingles), _ALL_BLOCKS, percent))
     return _per_node(found, connected_components(found, "node", "root"))
 
@@ -43,14 +50,14 @@ def find_spanning_links(nodes: DataFrame, percent: int, block_shingles: int) ->
     A first search meets each block with its two neighbours, and the components that it finds are the camps. A second
     search, in the cells of more than three blocks, finds every link between different camps.
     """
-    placed = _placed(nodes)
+    placed = _placed(nodes, percent)
     cells = stored(_cells(placed, block_shingles))
     found = _search(placed, cells, _NEIGHBOURING_BLOCKS, percent)
     roots = connected_components(found, "node", "root")
     crowded = cells.where("n_open > 3").select("cell")
     if crowded.isEmpty():
         return _per_node(found, roots)
-    placed = _placed(nodes, roots).join(broadcast_if_small(crowded), "cell", "left_semi")
+    placed = _placed(nodes, percent, roots).join(broadcast_if_small(crowded), "cell", "left_semi")
     bridges = _search(placed, _cells(placed, block_shingles), _ALL_BLOCKS, percent)
     roots = connected_components(roots.unionByName(bridges.drop("n_links")), "node", "root")
     return _per_node(found.unionByName(bridges), roots)
@@ -78,18 +85,23 @@ def _cliques(nodes: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     return stored(summed.selectExpr("node", "root", "total - weight AS n_links").where("n_links > 0"))
 
 
-def _placed(nodes: DataFrame, roots: DataFrame | None = None) -> DataFrame:
-    """Every node once per cell, with its ``camp``: its root, or else itself."""
+def _placed(nodes: DataFrame, percent: int, roots: DataFrame | None = None) -> DataFrame:
+    """Every node once per cell, with the size of its ``largest`` possible partner there and its ``camp``.
+
+    Without ``roots``, every node is a camp of its own.
+    """
     camp = "node"
     if roots is not None:
-        nodes, camp = nodes.join(broadcast_if_small(roots.select("node", "root")), "node", "left"), "nvl(root, node)"
-    return nodes.selectExpr(
-        "node", "n_shingles", "weight", "shingles", "cells", f"{camp} AS camp", "explode(array_distinct(cells)) AS cell"
-    )
+        nodes = nodes.join(broadcast_if_small(roots.select("node", "root")), "node", "left")
+        camp = f"nvl(root, IF(largest < n_shingles, {_DEMANDING}, node))"
+    left = "(size(shingles) - array_position(cells, cell) + 1)"
+    exploded = nodes.selectExpr("*", "explode(array_distinct(cells)) AS cell")
+    limited = derive(exploded, {"largest": f"{100 + percent} * {left} DIV {percent} - n_shingles"})
+    return limited.selectExpr("node", "n_shingles", "weight", "shingles", "cells", "cell", "largest", f"{camp} AS camp")
 
 
 def _cells(placed: DataFrame, block_shingles: int) -> DataFrame:
-    """The blocks of the cells with several camps.
+    """The blocks of the cells in which nodes of several camps could link with the ``smallest`` node.
 
     If the largest camp overflows a block, it is the ``closed_camp`` and has ``n_closed`` blocks to itself. All other
     nodes are dealt into ``n_open`` blocks.
@@ -98,29 +110,38 @@ def _cells(placed: DataFrame, block_shingles: int) -> DataFrame:
     def blocks(n_nodes: str, load: str) -> str:
         return f"int(least({n_nodes}, ceil(({load}) / {block_shingles})))"
 
-    camps = aggregate(placed, ["cell", "camp"], {"n_nodes": "count(*)", "load": f"sum({_LOAD})"})
+    sized = placed.selectExpr("cell", "camp", "n_shingles", "largest", f"{_LOAD} AS load")
+    able = with_summary(sized, ["cell"], {"smallest": "min(n_shingles)"}).where("smallest <= largest")
+    camps = aggregate(able, ["cell", "smallest", "camp"], {"n_nodes": "count(*)", "load": "sum(load)"})
     totals = {
         "n_camps": "count(*)",
         "all_nodes": "sum(n_nodes)",
         "all_load": "sum(load)",
         "closed": f"max(struct(load, n_nodes, camp)) FILTER (WHERE n_nodes > 1 AND load > {block_shingles})",
     }
-    cells = aggregate(camps, ["cell"], totals).where("n_camps > 1")
+    cells = aggregate(camps, ["cell", "smallest"], totals).where("n_camps > 1")
     closed_nodes, closed_load = "nvl(closed.n_nodes, 0)", "nvl(closed.load, 0)"
     return cells.selectExpr(
         "cell",
+        "smallest",
         "closed.camp AS closed_camp",
         f"{blocks(closed_nodes, closed_load)} AS n_closed",
         f"{blocks(f'all_nodes - {closed_nodes}', f'all_load - {closed_load}')} AS n_open",
     )
 
 
-def _search(placed: DataFrame, cells: DataFrame, met_blocks: str, percent: int) -> DataFrame:
-    """Send every node to a tile for each block that its own meets. A tile returns a row per node, never the pairs."""
+def _tiles(placed: DataFrame, cells: DataFrame, met_blocks: str) -> DataFrame:
+    """Every node that can link in a cell, once for each block that its own meets."""
     block = "IF(camp = closed_camp, n_open + pmod(xxhash64(node), n_closed), pmod(xxhash64(node), n_open))"
-    dealt = derive(lookup(placed, cells, ["cell"]), {"block": block}).selectExpr("*", f"explode({met_blocks}) AS other")
+    able = lookup(placed, cells, ["cell"]).where("smallest <= largest")
+    dealt = derive(able, {"block": block}).selectExpr("*", f"explode({met_blocks}) AS other")
     tiles = derive(dealt, {"low": "least(block, other)", "high": "greatest(block, other)"})
-    tiles = tiles.drop("closed_camp", "n_closed", "n_open", "other")
+    return tiles.drop("smallest", "largest", "closed_camp", "n_closed", "n_open", "other")
+
+
+def _search(placed: DataFrame, cells: DataFrame, met_blocks: str, percent: int) -> DataFrame:
+    """Search all tiles. A tile returns a row per node, never the pairs."""
+    tiles = _tiles(placed, cells, met_blocks)
     grouped = tiles.repartition(shuffle_tasks(placed), "cell", "low", "high").groupBy("cell", "low", "high")
     schema = "node bigint, root bigint, n_links bigint"
     return stored(grouped.applyInArrow(lambda tile: search_tile(tile, percent), schema))

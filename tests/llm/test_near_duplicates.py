@@ -123,6 +123,17 @@ def test_close_copies_that_all_differ_are_counted_without_a_search(spark, monkey
     assert rows_of(groups) == [{"component_id": 0, "n_links": len(texts) - 1, "count": len(texts)}]
 
 
+def test_variants_that_just_fail_to_link_are_never_dealt_to_tiles(spark, monkeypatch):
+    def variant(number):
+        edited = random.Random(number).sample(range(5, 195, 5), 4)
+        return " ".join(f"own{number}" if at in edited else f"w{at}" for at in range(200))
+
+    dealt, deal = [], linking._tiles
+    monkeypatch.setattr(linking, "_tiles", lambda *arguments: dealt.append(deal(*arguments).count()) or deal(*arguments))
+    found = near_duplicates(numbered(spark, map(variant, range(2000))), 4, 85)
+    assert found.where("n_links > 0").isEmpty() and dealt == [0]
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(at, at + 1) for at in range(16)] + [(99, leaf) for leaf in range(50, 60)] + [(70, 70)]
     roots = dict(connected_components(small_table(spark, links, "a bigint, b bigint"), "a", "b").collect())
