@@ -8,8 +8,10 @@ one step, and only the pairs next to a merge are indexed again. The result equal
 from __future__ import annotations
 
 import base64
+import functools
 import heapq
 import os
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -18,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from coverline.llm.tables import map_batches, per_batch, readable
@@ -41,6 +44,7 @@ class Vocabulary:
     pairs: np.ndarray
     merged: np.ndarray
     pattern: str
+    newer_letters: str
 
     @classmethod
     def of(cls, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -54,7 +58,7 @@ class Vocabulary:
         )
         pairs, merged = np.array([*merges, (np.iinfo(np.int64).max, _NONE)]).T
         byte_tokens = np.array([rank[bytes([byte])] for byte in range(256)], np.int32)
-        return cls(pa.array(tokens, pa.binary()), byte_tokens, pairs.copy(), merged.astype(np.int32), pattern)
+        return cls(pa.array(tokens, pa.binary()), byte_tokens, pairs.copy(), merged.astype(np.int32), pattern, _newer_letters())
 
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -168,7 +172,7 @@ class _MergeReplay:
 
 def _encode_block(block: Sequence[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
     """The ids of each batch's texts, from one replay over the distinct pieces of all batches."""
-    distinct, batches = _distinct_pieces(block, vocabulary.pattern)
+    distinct, batches = _distinct_pieces(block, _pattern_for(block, vocabulary))
     # Arrow's allocator keeps freed pages, which the NumPy arrays of the replay cannot reuse.
     pa.default_memory_pool().release_unused()
     tokens, bounds = _encode_pieces(distinct, vocabulary)
@@ -177,6 +181,26 @@ def _encode_block(block: Sequence[pa.RecordBatch], vocabulary: Vocabulary) -> It
         yield as_lists(tokens[ranges(bounds[which], sizes)], bounds_of(sizes)[text_bounds])
 
 
+@functools.cache
+def _newer_letters() -> str:
+    """The ranges of the letters and digits that ``regex`` knows but tiktoken, with its older Unicode tables, does not."""
+    characters, every = r"[\p{L}\p{N}]", np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    ours = regex.findall(characters, every)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("letters", pat_str=characters, mergeable_ranks=single_bytes, special_tokens={})
+    newer = sorted(map(ord, set(ours).difference(sieve.decode(sieve.encode_ordinary("".join(ours))))))
+    runs = np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1) if newer else []
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+
+
+def _pattern_for(block: Sequence[pa.RecordBatch], vocabulary: Vocabulary) -> str:
+    """The split pattern with tiktoken's classes. That form is slower, so only a block in which it matters gets it."""
+    newer = f"[{vocabulary.newer_letters}]"
+    if newer == "[]" or not any(pc.any(pc.match_substring_regex(batch["text"], newer)).as_py() for batch in block):
+        return vocabulary.pattern
+    return "(?V1)" + regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{newer}]", vocabulary.pattern)
+
+
 def _distinct_pieces(block: Sequence[pa.RecordBatch], pattern: str) -> tuple[pa.Array, list[tuple]]:
     """The distinct pieces, and per batch the numbers of its pieces among them and where each text's pieces start."""
     split = regex.compile(pattern).findall

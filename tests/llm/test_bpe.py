@@ -50,6 +50,12 @@ def test_odd_rows_encode_like_tiktoken_and_decode_to_themselves(spark, vocabular
     assert_same_rows(bpe.with_decoded(encoded, vocabulary), expected)
 
 
+def test_recent_additions_to_unicode_split_as_in_tiktoken(spark, vocabulary, known):
+    codes = [*range(0x500, 0x2000), *range(0x10000, 0x40000, 41)]
+    text = "".join(f"{chr(code)}'s " for code in codes)
+    assert bpe.encode(numbered(spark, [text]), vocabulary).first().ids == known.encode_ordinary(text)
+
+
 def test_a_block_of_nothing_but_empty_texts(spark, vocabulary):
     decoded = bpe.with_decoded(bpe.encode(numbered(spark, [None]), vocabulary), vocabulary)
     assert rows_of(decoded) == [{"doc_id": 0, "ids": [], "decoded": b""}]
