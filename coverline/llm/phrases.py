@@ -12,6 +12,7 @@ it does not accept are counted per batch and summed in the same shuffle. The res
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,7 @@ _FOLDED = bytes.maketrans(BREAKS, b"\n" * len(BREAKS)).lower()
 _TEXT_BYTES_PER_BUCKET = 8
 _MOST_BUCKET_BITS = 32
 _BLOCK_BITS = 19
+_BLOCKS_PER_TASK = 4
 # A candidate that is longer than this takes the room of several in the trie.
 _PHRASE_BYTES = 40
 _COUNTS = pa.schema({"state": pa.int32(), "lang": pa.string(), "phrase": pa.string(), "n": pa.int64()})
@@ -118,19 +120,20 @@ def _heavy_buckets(texts: DataFrame, bits: int, min_count: int, max_words: int)
             gaps = np.diff(buckets, prepend=np.uint32(0))
             gaps[bounds_of(sizes)[:-1]] = buckets[bounds_of(sizes)[:-1]] % (1 << _BLOCK_BITS)
             packed = (as_binary(values.astype(np.uint32), bounds_of(sizes)) for values in (gaps, counts))
-            yield pa.record_batch([blocks.astype(np.int64), *packed], ["block", "gaps", "counts"])
+            yield pa.record_batch([blocks.astype(np.int32), *packed], ["block", "gaps", "counts"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(1 << _BLOCK_BITS, np.int64)
+        totals = defaultdict(lambda: np.zeros(1 << _BLOCK_BITS, np.int64))
         for batch in batches:
-            first_bucket = batch["block"][0].as_py() << _BLOCK_BITS
-            for gaps, counts in zip(batch["gaps"].to_pylist(), batch["counts"].to_pylist()):
-                totals[np.frombuffer(gaps, np.uint32).cumsum()] += np.frombuffer(counts, np.uint32)
-        heavy = np.flatnonzero(totals >= min_count)
-        yield pa.record_batch({"bucket": first_bucket + heavy, "n": totals[heavy]})
-
-    scattered = map_batches(texts, scatter, "block bigint, gaps binary, counts binary")
-    return scattered.groupBy("block").applyInArrow(gather, "bucket bigint, n bigint")
+            for block, gaps, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                totals[block][np.frombuffer(gaps, np.uint32).cumsum()] += np.frombuffer(counts, np.uint32)
+        for block, counts in totals.items():
+            heavy = np.flatnonzero(counts >= min_count)
+            yield pa.record_batch({"bucket": (block << _BLOCK_BITS) + heavy, "n": counts[heavy]})
+
+    tasks = -(-(1 << bits - _BLOCK_BITS) // _BLOCKS_PER_TASK)
+    scattered = map_batches(texts, scatter, "block int, gaps binary, counts binary").repartitionById(tasks, "block")
+    return map_batches(scattered, gather, "bucket bigint, n bigint")
 
 
 def _candidates(texts: DataFrame, heavy: np.ndarray, bits: int, max_words: int) -> DataFrame:
