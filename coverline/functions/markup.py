@@ -26,6 +26,7 @@ _NO_NUMBERS = "CAST(array() AS ARRAY<INT>)"
 
 # Every named character reference of HTML5 as one text: a separator, the name with its semicolon, the characters.
 _SEPARATOR = "\x01"
+_COMMON_ENTITIES = ("amp;", "nbsp;", "quot;", "apos;", "lt;", "gt;")
 _ENTITIES = literal("".join(f"{_SEPARATOR}{name}{value}" for name, value in html5.items() if name.endswith(";")))
 _REFERENCE = r"\A(?:#[0-9]{1,8}|#[xX][0-9A-Fa-f]{1,7}|[A-Za-z][A-Za-z0-9]*);"
 
@@ -150,7 +151,8 @@ def _characters(reference: str) -> str:
     separator = literal(_SEPARATOR)
     listed = f"substring_index(substring_index({_ENTITIES}, {separator} || {reference}, -1), {separator}, 1)"
     numeric, named = let(number, character), let(listed, lambda found: f"IF({found} = '', NULL, {found})")
-    return f"CASE WHEN startswith({reference}, '#') THEN {numeric} WHEN {reference} <> '' THEN {named} END"
+    common = " ".join(f"WHEN {reference} = {literal(name)} THEN {literal(html5[name])}" for name in _COMMON_ENTITIES)
+    return f"CASE WHEN startswith({reference}, '#') THEN {numeric} {common} WHEN {reference} <> '' THEN {named} END"
 
 
 def _table(markup: str, table_id: str | None) -> str:

@@ -31,6 +31,8 @@ def write_graded_vectors(lines: DataFrame, folder: str) -> None:
 
     A vector is the folder ``run_id=<run>/vector=<name>``. A long one has several parts, which join in name order.
     """
-    values = lines.unpivot(["run_id", "line_no"], list(GRADED_VECTORS), "vector", "grade")
+    # If Spark can see that ``run_id`` is a constant, its writer replaces the sort below by one without the line number.
+    grades = materialize(lines.select("run_id", "line_no", *GRADED_VECTORS))
+    values = grades.unpivot(["run_id", "line_no"], list(GRADED_VECTORS), "vector", "grade")
     ordered = in_order(values, ["run_id", "vector", "line_no"])
     ordered.selectExpr("run_id", "vector", "nvl(string(grade), 'nan')").write.partitionBy("run_id", "vector").text(folder)

@@ -9,7 +9,7 @@ import pytest
 
 from coverline.models import totals
 from coverline.models.stages import load_model
-from coverline.plans import backtests, crawl, form, tuning, weekly
+from coverline.plans import backtests, crawl, fitting, form, tuning, weekly
 from coverline.schema import EFF8, EFF9, FEATURES, RAW8, VOL8
 from coverline.sources import exports
 from coverline.sources.store import Store
@@ -180,6 +180,18 @@ def test_point_totals_beat_the_average_where_teams_differ_in_scoring(spark, tmp_
     assert naive.r_squared(sheet.total_points, sheet.predicted_total) > 0.8 and sheet.hit.mean() > 0.8
 
 
+def test_point_totals_follow_the_pace_of_the_teams(spark, sample_dir):
+    sheet = backtests.paced_total_backtest(spark, sample_dir).toPandas().dropna(subset="total_points")
+    assert naive.correlation(sheet.total_points, sheet.predicted_total) > 0.2
+
+
+def test_deeper_forests_are_larger_and_fit_their_own_games_better(spark, awkward_dir):
+    curve = fitting.forest_depth_curve(spark, awkward_dir, size=5, depths=(2, 30)).toPandas().set_index("depth")
+    assert curve.nodes[2] <= 5 * 7 < curve.nodes[30] and curve.train_r2[2] < curve.train_r2[30]
+    hits = backtests.forest_backtest(spark, awkward_dir, size=5, depth=30).toPandas().hit
+    assert (curve.graded[30], curve.hits[30]) == (hits.count(), hits.sum())
+
+
 def test_logistic_sweep(spark, sample_dir, tmp_path):
     sheet = indexed(tuning.logistic_sweep_picks(spark, sample_dir, str(tmp_path)))
     games = naive.matchups(sample_dir, AUGUST_2016, 4).query("week == 4")
