@@ -44,8 +44,8 @@ def tuning_table(history: DataFrame, matchups: DataFrame, features: Sequence[str
     Only the last have a market line, so an evaluator of picks may be given the whole table.
     """
     later = f"game_date >= {literal(cutoff)}"
-    games = with_result(matchups.where(f"played OR {later}"))
-    games = derive(games, {"role": f"IF({later}, 'graded', 'calibrating')", "home_line": f"IF({later}, home_line, NULL)"})
+    roles = {"role": f"IF({later}, 'graded', 'calibrating')", "home_line": f"IF({later}, home_line, NULL)"}
+    games = derive(with_result(matchups.where(f"played OR {later}")), roles)
     both = games.select("game_id", *features, "home_win", *picks.GRADING_COLUMNS, "role").unionByName(
         history.selectExpr("game_id", *features, "home_win", "'fitting' AS role"), allowMissingColumns=True
     )

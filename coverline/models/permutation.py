@@ -33,7 +33,8 @@ class Shuffles:
         possible = range(1, max(self.rows, 2))
         shifts = random.Random(seed).sample(possible, min(repeats, len(possible)))
         receivers = array(f"(position + {shift}) % {max(self.rows, 1)}" for shift in shifts)
-        donors = circle.selectExpr(f"explode({receivers}) AS position", f"struct({', '.join(map(quote, features))}) _donor")
+        values = f"struct({', '.join(map(quote, features))})"
+        donors = circle.selectExpr(f"explode({receivers}) AS position", f"{values} AS _donor")
         self._pairs = stored(circle.join(donors, "position").drop("position"))
 
     def importances(self, model: Stage, features: Sequence[str], score: str) -> tuple[float | None, dict[str, float]]:

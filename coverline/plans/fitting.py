@@ -19,7 +19,14 @@ from coverline.models.recipes import WIN_MODEL_COST
 from coverline.models.study import History, training_examples
 from coverline.operators import metrics, splits
 from coverline.operators.games import games_from, history_before, with_result
-from coverline.plans.inputs import BACKTEST_START, FIRST_BACKTEST_WEEK, PICKS_START, load_games, load_history, load_study
+from coverline.plans.inputs import (
+    BACKTEST_START,
+    FIRST_BACKTEST_WEEK,
+    PICKS_START,
+    load_games,
+    load_history,
+    load_study,
+)
 from coverline.schema import EFF8, EFF9, FEATURES, RAW8, VOL8
 from coverline.session import concurrently
 from coverline.sources.store import Store
@@ -189,9 +196,10 @@ def forest_depth_curve(
     depths, rows = () if study.train.isEmpty() else depths, []
     models = concurrently(spark, lambda depth: recipes.win_forest(study, size, depth=depth), depths)
     (records,) = sweep(models, study.matchups(FIRST_BACKTEST_WEEK)) if models else [()]
+    score = {"r2": metrics.r_squared("home_win", "prediction")}
     for depth, model, record in zip(depths, models, records):
-        fits = aggregate(model.transform(study.scaled), ["held_out"], {"r2": metrics.r_squared("home_win", "prediction")})
-        rows.append((depth, model.stages[0].stages[-1].totalNumNodes, *map(dict(fits.collect()).get, (False, True)), *record))
+        fits = dict(aggregate(model.transform(study.scaled), ["held_out"], score).collect())
+        rows.append((depth, model.stages[0].stages[-1].totalNumNodes, fits.get(False), fits.get(True), *record))
     results = "train_r2 double, holdout_r2 double, graded bigint, hits bigint, hit_rate double"
     return small_table(spark, rows, f"depth int, nodes bigint, {results}")
 

@@ -46,8 +46,8 @@ def load_game_archive(
 ) -> DataFrame:
     """Load one CSV file of scrapes of any size, trace each game to its line, and export the lines to be picked.
 
-    Publishes ``games``, split by season, ``rejected_lines`` with number and reason, and ``market_lines``: the dated home
-    lines from the cutoff and the first week on, in parts that join in name order to one file in order of date and
+    Publishes ``games``, split by season, ``rejected_lines`` with number and reason, and ``market_lines``: the dated
+    home lines from the cutoff and the first week on, in parts that join in name order to one file in order of date and
     game. Returns each game with its ``line_no`` in the input and its ``export_line_no``, if it is exported. Manual
     calendar entries are those of the data folder ``calendar_dir``.
     """

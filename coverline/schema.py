@@ -135,7 +135,11 @@ GAME_EXPORT = _table(game_id=LongType(), league_id=LongType(), **_SCRAPED_FIELD_
 LINE_EXPORT = _table(game_date=DateType(), home_line=DoubleType())
 
 SCRAPE = _table(
-    record_id=LongType(), game_id=LongType(), league_id=LongType(), scraped_at=TimestampNTZType(), **_SCRAPED_FIELD_TYPES
+    record_id=LongType(),
+    game_id=LongType(),
+    league_id=LongType(),
+    scraped_at=TimestampNTZType(),
+    **_SCRAPED_FIELD_TYPES,
 )
 
 TABLES = {

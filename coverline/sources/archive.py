@@ -32,13 +32,13 @@ def judge_records(archive: TextFiles) -> DataFrame:
     lines = named.described(positions=delimited.positions("names", SCRAPE.names), width="array_size(names)").lines()
     filled = derive(lines.where("line_no > 1 AND line NOT IN ('', header)"), {"fields": delimited.csv_fields("line")})
     screened = screen_records(derive(filled, {field.name: _value(field) for field in SCRAPE}))
-    identified = derive(screened, {name: f"IF({_position(name)} < 0, {own}, {name})" for name, own in _IF_ABSENT.items()})
+    identifiers = {name: f"IF({_position(name)} < 0, {default}, {name})" for name, default in _IF_ABSENT.items()}
     reason = f"""CASE
         WHEN fields IS NULL THEN 'unclosed_quote'
         WHEN NOT size(fields) <=> width THEN 'field_count'
         WHEN {" OR ".join(f"{name} IS NULL" for name in _IF_ABSENT)} THEN 'bad_identifier'
         ELSE reject_reason END"""
-    return blank_unplayed(derive(identified, {"reject_reason": reason})).selectExpr(
+    return blank_unplayed(derive(derive(screened, identifiers), {"reject_reason": reason})).selectExpr(
         *GAME_COLUMNS, "scraped_at", "line_no", "reject_reason", "IF(reject_reason IS NULL, NULL, line) AS line"
     )
 

@@ -31,7 +31,8 @@ _COMPRESSED = literal(r"\.(bz2|deflate|gz|lz4|snappy|zst)\z")
 # the bytes by which a file's lines, each with a line feed, exceed the file: 1 for a missing ending, -3 for a mark.
 _EXACT_LINE = f"""concat(
     IF(line_no = 1 AND surplus IN (-3, -2), '{BYTE_ORDER_MARK}', ''),
-    IF(endswith(value, '\\r') AND NOT (line_no = n_lines AND surplus IN (1, -2)), left(value, length(value) - 1), value))"""
+    IF(endswith(value, '\\r') AND NOT (line_no = n_lines AND surplus IN (1, -2)),
+        left(value, length(value) - 1), value))"""
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ def split_files(spark: SparkSession, path: str) -> TextFiles:
 
 
 def stream_files(reader: DataStreamReader, folder: str) -> DataFrame:
-    """``file_path``, ``modified_at`` and ``file_text`` of every file that lands in a folder. Each must be below 2 GB."""
+    """``file_path``, ``modified_at`` and ``file_text`` of every file that lands in a folder, up to 2 GB."""
     return reader.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_path", "_metadata.file_modification_time AS modified_at", "value AS file_text"
     )

@@ -35,4 +35,5 @@ def write_graded_vectors(lines: DataFrame, folder: str) -> None:
     grades = materialize(lines.select("run_id", "line_no", *GRADED_VECTORS))
     values = grades.unpivot(["run_id", "line_no"], list(GRADED_VECTORS), "vector", "grade")
     ordered = in_order(values, ["run_id", "vector", "line_no"])
-    ordered.selectExpr("run_id", "vector", "nvl(string(grade), 'nan')").write.partitionBy("run_id", "vector").text(folder)
+    texts = ordered.selectExpr("run_id", "vector", "nvl(string(grade), 'nan')")
+    texts.write.partitionBy("run_id", "vector").text(folder)

@@ -19,7 +19,8 @@ from tests.support.naive_models import AUGUST_2015, Past
 
 
 def test_the_backtest_has_optimal_classifiers_optimal_calibrations_and_their_hits(spark, data_dir, tmp_path):
-    found = tuning.calibrated_score_backtest(spark, data_dir, str(tmp_path)).toPandas().set_index("setting").sort_index()
+    found = tuning.calibrated_score_backtest(spark, data_dir, str(tmp_path)).toPandas()
+    found = found.set_index("setting").sort_index()
     past, games = Past.before(data_dir, AUGUST_2015, EFF8), naive.matchups(data_dir, AUGUST_2015.min, 5)
     earlier, later = games[games.game_date < AUGUST_2015].dropna(subset="margin"), games[games.game_date >= AUGUST_2015]
     signed, chances = naive.with_ones(past.inputs) * (2.0 * past.games[["home_win"]].to_numpy() - 1), {}

@@ -13,7 +13,17 @@ from coverline.sources.store import Store
 from coverline.sources.tables import SchemaMismatch, read_table
 from tests.support import naive_files
 from tests.support.awkward import export_text
-from tests.support.tables import assert_same_rows, configured, joined_parts, only, read_rows, rows_of, scrape, stated, write_tables
+from tests.support.tables import (
+    assert_same_rows,
+    configured,
+    joined_parts,
+    only,
+    read_rows,
+    rows_of,
+    scrape,
+    stated,
+    write_tables,
+)
 
 MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -123,8 +133,9 @@ def test_the_parts_of_the_lines_export_join_to_one_ordered_file(spark, awkward_d
     with configured(spark, MANY_PARTS):
         ingest.export_market_lines(spark, awkward_dir, str(tmp_path))
     lines = {game["game_id"]: game["home_line"] for game in stated(awkward_dir, "market_lines")}
-    games = sorted((game["game_date"], game["game_id"]) for game in stated(awkward_dir, "game_weeks") if game["week"] >= 4)
-    expected = [f"{day},{'' if lines[game] is None else lines[game]}" for day, game in games if day >= dt.date(2016, 8, 1)]
+    late = [game for game in stated(awkward_dir, "game_weeks") if game["week"] >= 4 and game["season"] >= 2016]
+    games = sorted((game["game_date"], game["game_id"]) for game in late)
+    expected = [f"{day},{'' if lines[game] is None else lines[game]}" for day, game in games]
     (folder,) = tmp_path.glob("market_lines/*")
     assert len(list(folder.glob("part-*"))) == 4 and joined_parts(folder) == expected
 

@@ -91,8 +91,8 @@ def test_an_archive_gives_the_games_of_its_records_and_one_ordered_export(spark,
 
 
 def test_an_archive_without_identifiers_is_corrected_by_later_lines_and_feeds_other_jobs(spark, tmp_path):
-    text = export_text([scrape(1), scrape(2, "2016-09-18")]) + '\nshort\n"open\n' + export_text([scrape(1, home_score=8)])
-    (tmp_path / "games.csv").write_text(text)
+    text = export_text([scrape(1), scrape(2, "2016-09-18")]) + '\nshort\n"open\n'
+    (tmp_path / "games.csv").write_text(text + export_text([scrape(1, home_score=8)]))
     found = ingest.load_game_archive(spark, str(tmp_path / "games.csv"), str(tmp_path / "out"))
     assert sorted(found.select("line_no", "home_score").collect()) == [(3, 1), (8, 8)]
     rejected = Store(spark, str(tmp_path / "out")).read("rejected_lines")
