@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -33,6 +34,7 @@ _FULL_RATIO = 200
 _DOUBTFUL, _FURNITURE, _SIGN = 0.5, 0.02, 5.0
 # The distance, in lines, that a wall of a box adds.
 _WALL = 2
+_COMMENTS_HEADING = re.compile(r"(\S+ ){0,2}(comments?|reply|replies|responses)[\W\d]*", re.IGNORECASE)
 
 
 def with_main_text(pages: DataFrame, smoothing_lines: float = 2.0) -> DataFrame:
@@ -128,7 +130,7 @@ def _is_headline(line: Line) -> bool:
 
 @dataclass(eq=False)
 class _Block:
-    """Consecutive lines of one box. ``mass`` is the sum of the high values, and ``paragraphs`` counts high non-headings."""
+    """Consecutive lines of one box. ``mass`` sums their high values, and ``paragraphs`` counts high non-headings."""
 
     number: int
     lines: Sequence[Line]
@@ -142,7 +144,7 @@ def _blocks(lines: Sequence[Line], values: np.ndarray, is_furniture: Sequence[bo
     runs = itertools.groupby(zip(lines, values, is_furniture), lambda entry: (entry[0].element.box, entry[2]))
     for number, (kind, entries) in enumerate(runs):
         own_lines, own_values, _ = zip(*entries)
-        paragraphs = sum(bool(value) and line.element.block not in HEADINGS for line, value in zip(own_lines, own_values))
+        paragraphs = sum(line.element.block not in HEADINGS for line in itertools.compress(own_lines, own_values))
         yield _Block(number, own_lines, *kind, sum(own_values), paragraphs)
 
 
@@ -153,30 +155,37 @@ class _Region:
     blocks: list[_Block] = field(default_factory=list)
     boxes: set[Element] = field(default_factory=set)
     styles: set[int] = field(default_factory=set)
-    paragraphs: int = 0
+    paragraphs: Counter[Element] = field(default_factory=Counter)
 
     def add(self, block: _Block) -> None:
         self.blocks.append(block)
         self.boxes.add(block.box)
         self.styles |= {block.box.style} - {0}
-        self.paragraphs += block.paragraphs
+        self.paragraphs.update([block.box] * block.paragraphs)
 
     def shares_a_box_with(self, block: _Block) -> bool:
         articles = self.blocks[0].box.article, self.blocks[-1].box.article
         return block.box in self.boxes or block.box.article is not None and block.box.article in articles
 
-    def goes_on_in(self, block: _Block, adjacent: bool) -> bool:
-        """Across low lines a story goes on only in its own kind of box. Directly after it, it goes on anywhere, except
-        that a lone paragraph in a nameless box after a story that was complete in one box is a reader's comment.
-        """
+    def goes_on_in(self, block: _Block, between: Sequence[_Block]) -> bool:
+        """Whether a high block continues the region, after the low blocks between them."""
+        last = self.blocks[-1].box
         if self.shares_a_box_with(block):
             return True
-        if any(map(_is_headline, block.lines)) or block.box.article and self.blocks[-1].box.article:
+        if any(map(_is_headline, block.lines)) or block.box.article and last.article:
             return False
-        is_complete = len(self.boxes) == 1 and self.paragraphs > 1
-        if is_complete and block.paragraphs < 2 and not block.box.named_story:
+        if self.paragraphs and any(map(_opens_comments, (*between, block))):
             return False
-        return adjacent or block.box.style in self.styles
+        if block.box.style in self.styles or not self.paragraphs:
+            return True
+        is_sibling = block.box.parent is last.parent
+        if between:
+            # A caption or a small table does not end a story, but a list of links does.
+            return is_sibling and block.paragraphs > 1 and all(line.chars for low in between for line in low.lines)
+        # A lone paragraph in a nameless box is a reader's comment, unless the story is spread over such boxes.
+        is_spread = is_sibling and len(self.paragraphs) > 1
+        is_lone = block.paragraphs < 2 and not (len(block.lines) > 1 and all(line.chars for line in block.lines))
+        return not is_lone or block.box.named_story or is_spread or self.paragraphs.total() == 1
 
     def richness(self) -> float:
         """Like a length, so that one rich block outweighs many poor ones."""
@@ -184,22 +193,26 @@ class _Region:
         return math.hypot(*(block.mass for block in self.blocks)) * _SIGN**signs
 
 
+def _opens_comments(block: _Block) -> bool:
+    return block.lines[0].element.block in HEADINGS and bool(_COMMENTS_HEADING.fullmatch(block.lines[0].text))
+
+
 def _regions(blocks: Sequence[_Block]) -> list[_Region]:
     """Furniture neither joins nor parts a region. A headline starts one even if it is too short to be high."""
-    regions, by_box, adjacent = [], {}, False
+    regions, by_box, between = [], {}, []
     for block in blocks:
         if block.is_furniture:
             continue
         if not (block.mass or any(map(_is_headline, block.lines))):
-            adjacent = False
+            between.append(block)
             continue
         # A box that is taken up again after something nested in it brings back its own region.
         if block.box in by_box:
             regions.append(by_box[block.box])
-        elif not (regions and regions[-1].goes_on_in(block, adjacent or not regions[-1].paragraphs)):
+        elif not (regions and regions[-1].goes_on_in(block, between)):
             regions.append(_Region())
         regions[-1].add(block)
-        by_box[block.box], adjacent = regions[-1], True
+        by_box[block.box], between = regions[-1], []
     return list({id(region): region for region in regions}.values())
 
 

@@ -22,13 +22,13 @@ _CONTAINERS = LANDMARKS | frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr header login masthead menu modal "
-    "nav navbar navigation newsletter notice pagination paywall popup promo sidebar signup sponsor sponsored subscribe "
-    "toolbar topbar".split()
+    "consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr header login masthead menu "
+    "modal nav navbar navigation newsletter notice pagination paywall popup promo sidebar signup sponsor sponsored "
+    "subscribe toolbar topbar".split()
 )
 _DOUBTFUL_WORDS = frozenset(
-    "alert discussion feedback foot recommended related replies reply responses search share sharing side social teaser "
-    "trending widget".split()
+    "alert discussion feedback foot recommended related replies reply responses search share sharing side social "
+    "teaser trending widget".split()
 )
 _STORY_WORDS = frozenset("article body content entry intro lead outro post story text".split())
 _STATE_WORDS = frozenset("category closed disabled enabled has no open tag with without".split())
@@ -56,6 +56,7 @@ class Element:
     style: int = 0
     doubtful: bool = False
     named_story: bool = False
+    heads_story: bool = False
     in_main: bool = False
     in_link: bool = False
     unseen: bool = False
@@ -63,7 +64,7 @@ class Element:
 
 @dataclass(eq=False, slots=True)
 class Line:
-    """A block of text. ``chars`` leaves out links. ``tags`` were opened and ``walls`` of boxes crossed since the last."""
+    """A block of text, its ``chars`` outside links, and the ``tags`` and ``walls`` of boxes since the last line."""
 
     text: str
     chars: int
@@ -139,15 +140,16 @@ class _LineReader(HTMLParser):
 
 def _child(parent: Element, tag: str, attributes: dict) -> Element:
     names = _names(tag, attributes)
-    words = set().union(*names)
+    words, kind = set().union(*names), attributes.get("class")
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     child = Element(
         tag,
         parent,
         block=tag if tag in _PARAGRAPHS or tag in _CONTAINERS else parent.block,
-        style=hash((parent.box.style, tag, attributes["class"])) if attributes.get("class") else 0,
+        style=hash((parent.box.style, tag, kind)) if kind or tag == "section" else 0,
         doubtful=parent.doubtful or not words.isdisjoint(_DOUBTFUL_WORDS),
         named_story=any(name <= _STORY_WORDS for name in names),
+        heads_story="header" in words and not words.isdisjoint(_STORY_WORDS),
         in_main=parent.in_main or "main" in (tag, attributes.get("role")),
         in_link=parent.in_link or tag == "a" and "href" in attributes,
         unseen=parent.unseen or tag in _UNSEEN or hidden,
@@ -156,6 +158,8 @@ def _child(parent: Element, tag: str, attributes: dict) -> Element:
     child.box = child if tag in _CONTAINERS else parent.box
     child.article = child if tag == "article" else parent.article
     child.furniture = child if is_furniture else parent.furniture
+    if tag == "h1" and parent.furniture and parent.furniture.heads_story:
+        child.furniture = parent.furniture.parent.furniture
     return child
 
 
