@@ -58,7 +58,8 @@ class Vocabulary:
         )
         pairs, merged = np.array([*merges, (np.iinfo(np.int64).max, _NONE)]).T
         byte_tokens = np.array([rank[bytes([byte])] for byte in range(256)], np.int32)
-        return cls(pa.array(tokens, pa.binary()), byte_tokens, pairs.copy(), merged.astype(np.int32), pattern, _newer_letters())
+        spellings = pa.array(tokens, pa.binary())
+        return cls(spellings, byte_tokens, pairs.copy(), merged.astype(np.int32), pattern, _newer_letters())
 
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -183,8 +184,9 @@ def _encode_block(block: Sequence[pa.RecordBatch], vocabulary: Vocabulary) -> It
 
 @functools.cache
 def _newer_letters() -> str:
-    """The ranges of the letters and digits that ``regex`` knows but tiktoken, with its older Unicode tables, does not."""
-    characters, every = r"[\p{L}\p{N}]", np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    """The ranges of the letters and digits that ``regex`` knows and tiktoken's older Unicode tables lack."""
+    characters = r"[\p{L}\p{N}]"
+    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     ours = regex.findall(characters, every)
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     sieve = tiktoken.Encoding("letters", pat_str=characters, mergeable_ranks=single_bytes, special_tokens={})

@@ -30,16 +30,14 @@ def collocations(
 
 
 def rank_phrases(counts: DataFrame, top: int, nested_percent: int = 80) -> DataFrame:
-    """``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, the language's words ``n`` and ``score``, from phrase counts.
+    """``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` (the language's words) and ``score``.
 
     Of equally weak cuts the leftmost counts. A phrase is left out if a single longer one accounts for
     ``nested_percent`` of its occurrences. Ranks follow the score, then ``a``, then the phrase's bytes.
     """
     worded = derive(counts, {"words": "split(phrase, ' ')"}).where("size(words) > 1").withColumnRenamed("n", "a")
-    cuts = derive(
-        worded.selectExpr("*", "explode(sequence(1, size(words) - 1)) AS cut"),
-        {"left": "array_join(slice(words, 1, cut), ' ')", "right": "array_join(slice(words, cut + 1, size(words)), ' ')"},
-    )
+    parts = {"left": "substring_index(phrase, ' ', cut)", "right": "substring_index(phrase, ' ', cut - size(words))"}
+    cuts = derive(worded.selectExpr("*", "explode(sequence(1, size(words) - 1)) AS cut"), parts)
     for side, count in (("left", "l"), ("right", "r")):
         cuts = lookup(cuts, counts.selectExpr("lang", f"phrase AS {side}", f"n AS {count}"), ["lang", side])
     weakest = "min(struct(2000000 * CAST(a AS DECIMAL(20)) DIV (CAST(l AS DECIMAL(20)) + r) AS score, cut, l, r))"

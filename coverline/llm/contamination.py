@@ -144,7 +144,7 @@ class _Index:
 
 
 def _index_parts(items: DataFrame, search: Search) -> tuple[int, Iterator[pa.Table]]:
-    """The number of parts of about ``part_phrases``, and the parts. Frequencies and lengths are the whole benchmark's."""
+    """The number of parts of about ``part_phrases``, and the parts. All statistics are the whole benchmark's."""
     phrased = stored(derive(_phrased(items, search), {"item": "monotonically_increasing_id()"}))
     n_items, n_phrases = phrased.selectExpr("count(*)", "sum(size(phrases))").first()
     if not n_items:

@@ -79,7 +79,7 @@ class LanguageModel:
     def label_bytes(self, docs: DataFrame) -> DataFrame:
         """Add ``byte_langs``: for each UTF-8 byte of ``text``, the place in ``languages`` of its likeliest language.
 
-        Texts are read whole, and a null or empty one has no labels. Ties, odd rows and names are as in :meth:`identify`.
+        Texts are read whole, and a null or empty one has no labels. All else is as in :meth:`identify`.
         """
         label = per_block(docs.sparkSession, self._labels, "array<smallint>", _BLOCK_BYTES)
         labelled = packed(docs, f"{readable()} AS text").withColumn("labels", label("text"))

@@ -58,7 +58,7 @@ _CREATIVE_COMMONS = (
 # SPDX identifiers without their versions, by category.
 _FAMILIES = {
     "public_domain": "0BSD CC0 CC-PDDC PDDL Unlicense WTFPL",
-    "permissive": "AFL Apache Artistic BSD BSL CC-BY CDLA-Permissive ISC MIT NCSA ODC-By PostgreSQL PSF Python X11 Zlib",
+    "permissive": "AFL Apache Artistic BSD BSL CC-BY ISC MIT NCSA ODC-By PostgreSQL PSF Python X11 Zlib",
     "copyleft": "AGPL CC-BY-SA CDDL CPL EPL EUPL GFDL GPL LGPL MPL ODbL OFL OSL",
     "proprietary": "LicenseRef-Proprietary UNLICENSED",
 }
@@ -108,7 +108,8 @@ TEMPLATES = (
     Template("Apache-2.0", "permissive", "Apache 2", "Apache License, Version 2.0"),
     Template("Apache-2.0", "permissive", "Apache 2", _APACHE),
     Template("MPL-2.0", "copyleft", "Mozilla 2", "Mozilla Public License, v. 2.0"),
-    *(Template(f"EPL-{major}.0", "copyleft", f"Eclipse {major}", f"Eclipse Public License v{major}.0") for major in "12"),
+    Template("EPL-1.0", "copyleft", "Eclipse 1", "Eclipse Public License v1.0"),
+    Template("EPL-2.0", "copyleft", "Eclipse 2", "Eclipse Public License v2.0"),
     *_by_short_name(),
     *_gnu(),
     *_creative_commons(),

@@ -30,7 +30,8 @@ from coverline.llm.tables import packed, per_batch, readable, unpacked
 _WORD = re.compile(r"[^\W\d_]+|\d+")
 _SPDX_TAG = re.compile(r"SPDX[- ]License[- ]Identifier\s*:", re.IGNORECASE)
 _SPDX_TERM = re.compile(
-    r"[ \t(]*(?P<id>[a-z0-9]+(?:[.-][a-z0-9]+)*)\+?(?:[ \t]+WITH[ \t]+[\w.-]+)?(?P<more>[ \t)]+(?:AND|OR)\b)?", re.IGNORECASE
+    r"[ \t(]*(?P<id>[a-z0-9]+(?:[.-][a-z0-9]+)*)\+?(?:[ \t]+WITH[ \t]+[\w.-]+)?(?P<more>[ \t)]+(?:AND|OR)\b)?",
+    re.IGNORECASE,
 )
 # A reservation of rights this close to a licence is only the start of that licence's header.
 _HEADER_CHARS = 120
@@ -44,9 +45,9 @@ def scan_licenses(
 
     A notice has its licence, category, coverage and range of characters. It may take up to ``stretch`` times the words
     of its template. Of overlapping notices, the one with the most aligned words less missing ones stays, and of equals
-    the earlier template. "All rights reserved" beside a licence is no notice. Every licence of an SPDX expression counts,
-    also one of a choice. A null or empty text has no notices and a null category. Every row is scanned on its own,
-    columns with the added names are replaced, and an empty table stays empty.
+    the earlier template. "All rights reserved" beside a licence is no notice. Every licence of an SPDX expression
+    counts, also one of a choice. A null or empty text has no notices and a null category. Every row is scanned on its
+    own, columns with the added names are replaced, and an empty table stays empty.
     """
     prepared = [(template, _words(template.text), _words(template.keys)) for template in templates]
     if not 0 < min_coverage <= 1 <= stretch or not all(keys and set(keys) <= set(text) for _, text, keys in prepared):

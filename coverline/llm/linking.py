@@ -8,8 +8,8 @@ A group of near copies would need tiles by the square of its size. So nodes that
 put into a *camp*, by work that grows with their number, and are never compared with each other.
 
 A link counts in the cell of the pair's rarest common shingle, so only a node's shingles from there on can make it. That
-limits the size of its partners in the cell. A node for which all are too large stays out of the cell, and those that need
-a smaller partner cannot link with each other and share a camp too. This is settled before any shingles are dealt.
+limits the size of its partners in the cell. A node for which all are too large stays out of the cell. Those that need a
+smaller partner cannot link with each other, so they share a camp too. This is settled before any tile is dealt.
 """
 
 from __future__ import annotations

@@ -61,7 +61,7 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Of each group that :func:`near_duplicates` finds, the one row with the smallest id, with all its columns.
 
-    A null id comes last, and rows that tie in their id are ordered by a hash of their text. Rows without words all stay.
+    A null id comes last, and a hash of the text decides between equal ids. Rows without words all stay.
     """
     groups = _groups(docs, shingle_words, percent, BLOCK_SHINGLES, count_links=False).where("n_links > 0")
     leads = "doc_id <=> leader.doc_id AND text_hash = leader.text_hash"
@@ -88,8 +88,9 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int, block_shingles: i
     suspects = texts.join(broadcast_if_small(stored(_suspects(sketches, percent))), "row_hash", "left_semi")
     sets = _shingle_sets(suspects.select("text"), shingle_words, 100).dropDuplicates(["digest"])
     shared = stored(_shared_shingles(stored(sets.join(classes.drop("first"), "digest")), percent))
-    linked = _linked_sets(shared, percent, block_shingles, count_links).join(classes.select("set_id", "first"), "set_id")
-    led = with_summary(stored(linked), ["root"], {"leader": "min(first)"}).select("set_id", "leader", "n_links")
+    linked = _linked_sets(shared, percent, block_shingles, count_links)
+    linked = stored(linked.join(classes.select("set_id", "first"), "set_id"))
+    led = with_summary(linked, ["root"], {"leader": "min(first)"}).select("set_id", "leader", "n_links")
     return lookup(sketches, classes.join(led, "set_id", "left"), ["digest"], "left").selectExpr(
         "doc_id",
         "text_hash",
@@ -116,8 +117,8 @@ def _shingle_sets(texts: DataFrame, shingle_words: int, share_percent: int) -> D
             }
             yield pa.record_batch(columns)
 
-    schema = "".join(f"{name} bigint, " for name in carried) + "n_shingles bigint, digest binary, shingles array<bigint>"
-    return map_batches(texts, sets_of, schema)
+    keys = "".join(f"{name} bigint, " for name in carried)
+    return map_batches(texts, sets_of, f"{keys}n_shingles bigint, digest binary, shingles array<bigint>")
 
 
 def _padded(words: Hashed, length: int) -> Hashed:

@@ -155,9 +155,9 @@ def _revealing_terms(exposed: DataFrame, corpus: DataFrame, policy: Policy) -> D
     """For each exposed text, those of its terms and generalisations that reveal one of its entities.
 
     Entities or terms that occur in exactly the same exposed texts form a *circle*, named by a hash of those texts. No
-    entity discloses more with a term than one of the term's own circle would. So a term is safe if that would be, and is
-    settled if there is such an entity, as for the names in a mailing list. Only the circles of the other terms are
-    paired with those of the entities.
+    entity discloses more with a term than one of the term's own circle would. So a term is safe if it would be even
+    then, and is settled if there is such an entity, as for the names in a mailing list. Only the circles of the other
+    terms are paired with those of the entities.
     """
     values = each("spans.value", lambda value: f"lower({value})")
     content = {"copies": "count(*)", "text": "first(text)", "values": f"first(array_distinct({values}))"}
@@ -173,7 +173,8 @@ def _revealing_terms(exposed: DataFrame, corpus: DataFrame, policy: Policy) -> D
         enough = f"{pmi} >= {literal(policy.max_disclosure)} * {information}"
         return f"{pmi} > 0 AND {enough} AND n_texts * {pmi} >= {literal(policy.min_evidence_bits)}"
 
-    everywhere = aggregate(corpus.selectExpr(f"explode({_vocabulary(policy)}) AS term"), ["term"], {"n_term": "count(*)"})
+    all_terms = corpus.selectExpr(f"explode({_vocabulary(policy)}) AS term")
+    everywhere = aggregate(all_terms, ["term"], {"n_term": "count(*)"})
     risky = _circles(uses, "term", policy).join(everywhere, "term").where(reveals("n_rows", "n_rows"))
     twins = entities.selectExpr("entity AS circle", "true AS has_twin").distinct()
     risky = stored(risky.join(twins, "circle", "left").selectExpr("term", "circle", "n_term", "has_twin"))
@@ -182,8 +183,8 @@ def _revealing_terms(exposed: DataFrame, corpus: DataFrame, policy: Policy) -> D
     meetings = _meetings(uses.where("has_twin IS NULL"), entities)
     pair = ["circle", "n_term", "entity"]
     counted = aggregate(meetings, [*pair, "n_entity"], {"n_texts": "count(*)", "n_both": "sum(copies)"})
-    disclosing = stored(counted.where(f"n_texts >= {policy.min_texts} AND {reveals('n_both', 'n_entity')}").select(pair))
-    present = meetings.join(broadcast_if_small(disclosing), pair, "left_semi")
+    disclosing = counted.where(f"n_texts >= {policy.min_texts} AND {reveals('n_both', 'n_entity')}")
+    present = meetings.join(broadcast_if_small(stored(disclosing.select(pair))), pair, "left_semi")
     revealing = uses.where("has_twin").unionByName(uses.join(present, ["digest", "circle", "n_term"], "left_semi"))
     return aggregate(revealing, ["digest"], {"revealing": "sort_array(collect_list(term))"})
 

@@ -120,7 +120,8 @@ def _cutoffs(examples: DataFrame, control: RiskControl) -> DataFrame:
     certified = f"IF(n_rejected < n_good * {risk}, {_log_binomial_tail(risk)} <= {level}, false)"
     gain = f"IF({certified}, n_caught - {literal(control.rejection_cost)} * n_rejected, 0)"
     options = {"options": f"sort_array(collect_list(struct(cutoff, n_rejected, n_caught, {gain} AS gain)))"}
-    per_rule = aggregate(derive(trials, {"n_affordable": affordable}), ["stratum", "rule", "n_good", "n_affordable"], options)
+    budgeted = derive(trials, {"n_affordable": affordable})
+    per_rule = aggregate(budgeted, ["stratum", "rule", "n_good", "n_affordable"], options)
     best = "filter(options, option -> option.gain > 0 AND option.gain = array_max(options.gain))"
     chosen = derive(per_rule, {"chosen": let(best, lambda ties: f"get({ties}, int(size({ties}) / 2))")})
     rank = "row_number() OVER (PARTITION BY stratum ORDER BY chosen.gain DESC, rule)"

@@ -42,7 +42,8 @@ class Network(NamedTuple):
 
         ``start`` has the states in which the two readings enter each window, as direction x window x unit.
         """
-        return self._classify(np.stack([state for state, *_ in self._read(_both_ways(windows, windows), start)]), windows)
+        states = [state for state, *_ in self._read(_both_ways(windows, windows), start)]
+        return self._classify(np.stack(states), windows)
 
     def advance(self, forward: np.ndarray, backward: np.ndarray, state: np.ndarray) -> np.ndarray:
         """The states in which the two readings leave their windows, which need not be the same ones."""

@@ -15,10 +15,13 @@ WITH texts AS (
             if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
         ) AS failed
     FROM texts
+), words_of_five AS (
+    SELECT ['ABCDE'[1 + code // place % 5] FOR place IN [1, 5, 25, 125, 625]] AS letters FROM range(3125) codes(code)
 ), steps AS (
-    SELECT array_to_string(letters, '') AS filter_order, step::INT AS step, letters[step] AS letter, letters[:step - 1] AS earlier
-    FROM (SELECT ['ABCDE'[1 + code // place % 5] FOR place IN [1, 5, 25, 125, 625]] AS letters FROM range(3125) codes(code)),
-        range(1, 6) numbers(step)
+    SELECT
+        array_to_string(letters, '') AS filter_order, step::INT AS step,
+        letters[step] AS letter, letters[:step - 1] AS earlier
+    FROM words_of_five, range(1, 6) numbers(step)
     WHERE list_unique(letters) = 5
 ), fates AS (
     SELECT *, contains(failed, letter) AS fails, list_has_any(string_split(failed, ''), earlier) AS gone

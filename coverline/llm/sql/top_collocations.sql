@@ -13,7 +13,9 @@ WITH pieces AS (
     GROUP BY ALL
     HAVING f >= 30
 ), scored AS (
-    SELECT whole.lang, whole.words, whole.f AS a, head.f AS l, tail.f AS r, (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    SELECT
+        whole.lang, whole.words, whole.f AS a, head.f AS l, tail.f AS r,
+        (2000000::HUGEINT * a // (l + r))::BIGINT AS score
     FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM counts) whole
     JOIN counts head ON head.lang = whole.lang AND head.words = whole.words[:cut]
     JOIN counts tail ON tail.lang = whole.lang AND tail.words = whole.words[cut + 1:]

@@ -92,7 +92,8 @@ def test_the_audit_equals_running_every_order(spark):
 
 
 def test_own_filters_and_parts(spark):
-    docs = small_table(spark, [(1, "a A", "en"), (2, "b", "en"), (3, "c c", "en")], "doc_id int, text string, lang string")
+    rows = [(1, "a A", "en"), (2, "b", "en"), (3, "c c", "en")]
+    docs = small_table(spark, rows, "doc_id int, text string, lang string")
     labels = small_table(spark, [], LABELS)
     found = rows_of(audit_filters(docs, labels, {"L": "n_words > 1", "U": "n_capitals > 0"}, part="lang"))
     removed = {(row["filter_order"], row["step"]): (row["removed"], row["shapley"]) for row in found}

@@ -71,7 +71,7 @@ def test_edited_repeated_and_look_alike_notices(spark):
 def test_notices_as_they_stand_in_real_files(spark):
     cases = {
         "SPDX-License-Identifier: MIT AND GPL-3.0-only": ("MIT,GPL-3.0", "copyleft"),
-        "// SPDX-License-Identifier: (GPL-2.0+ WITH Some-note) OR BSD-3-Clause\nx": ("GPL-2.0,BSD-3-Clause", "copyleft"),
+        "// SPDX-License-Identifier: (GPL-2.0+ WITH A-note) OR BSD-3-Clause\nx": ("GPL-2.0,BSD-3-Clause", "copyleft"),
         "SPDX-License-Identifier: EPL-2.0": ("EPL-2.0", "copyleft"),
         "SPDX-License-Identifier: Unheard-Of-1.0": ("Unheard-Of-1.0", "restricted"),
         f"Copyright (c) 2020, Someone\nAll rights reserved.\n\n{BSD}": ("BSD-3-Clause", "permissive"),

@@ -102,7 +102,8 @@ def test_rows_with_repeated_and_null_ids_keep_their_links(spark):
     short, long, other = prose(1, 50), prose(2, 100), prose(3, 100)
     rows = [(1, short), (1, long), (2, short), (None, long + " more"), (None, other), (None, other)]
     found = near_duplicates(table(spark, rows)).collect()
-    assert Counter(found) == Counter([(1, 46, 1, 1), (1, 96, 1, 1), (2, 46, 1, 1), (None, 97, 1, 1), *[(None, 96, None, 1)] * 2])
+    expected = [(1, 46, 1, 1), (1, 96, 1, 1), (2, 46, 1, 1), (None, 97, 1, 1), *[(None, 96, None, 1)] * 2]
+    assert Counter(found) == Counter(expected)
 
 
 def test_a_form_letter_in_most_rows_is_never_paired(spark):
@@ -129,7 +130,7 @@ def test_variants_that_just_fail_to_link_are_never_dealt_to_tiles(spark, monkeyp
         return " ".join(f"own{number}" if at in edited else f"w{at}" for at in range(200))
 
     dealt, deal = [], linking._tiles
-    monkeypatch.setattr(linking, "_tiles", lambda *arguments: dealt.append(deal(*arguments).count()) or deal(*arguments))
+    monkeypatch.setattr(linking, "_tiles", lambda *given: dealt.append(deal(*given).count()) or deal(*given))
     found = near_duplicates(numbered(spark, map(variant, range(2000))), 4, 85)
     assert found.where("n_links > 0").isEmpty() and dealt == [0]
 

@@ -95,7 +95,9 @@ def test_sequences_hold_every_id_once(spark):
         for piece in sequence["pieces"]:
             found[piece["doc_id"], piece["start"], *ids[piece["offset"] :][: piece["length"]]] += 1
     expected = Counter(
-        (doc_id, 32 * at, *ids) for doc_id, text in rows for at, ids in enumerate(itertools.batched([*ids_of(text), 2], 32))
+        (doc_id, 32 * at, *ids)
+        for doc_id, text in rows
+        for at, ids in enumerate(itertools.batched([*ids_of(text), 2], 32))
     )
     assert found == expected
     pieces = [sequence | piece for sequence in sequences for piece in sequence["pieces"]]

@@ -99,7 +99,8 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     policy = privacy.Policy(identifiers, taxonomy={"marlowe": "surgeon", "surgeon": "person", "baker": "person"})
     found = by_id(privacy.find_personal_data(numbered(spark, [*cases, *copies, *frequent, *filler]), policy))
     assert [found[at]["sanitized_text"] for at in range(len(cases))] == list(cases.values())
-    assert places(found[0]) == [("term", 3, 10), ("term", 12, 15), ("term", 25, 30), ("term", 31, 33), ("email", 35, 50)]
+    terms = [("term", 3, 10), ("term", 12, 15), ("term", 25, 30), ("term", 31, 33)]
+    assert places(found[0]) == [*terms, ("email", 35, 50)]
     assert not any(span["kind"] == "term" for at in range(len(cases), 1024) for span in found[at]["spans"])
 
 
@@ -128,8 +129,8 @@ def test_revealing_terms_are_those_of_trying_every_entity_with_every_term(spark,
     policy = privacy.Policy(max_disclosure=threshold, min_evidence_bits=9.0)
     found = by_id(privacy.find_personal_data(numbered(spark, texts), policy))
     expected = [
-        [word for word in text.split() if "@" not in word and any(reveals(word, one) for one, _ in people if one in text)]
-        for text in texts
+        [word for word in words if "@" not in word and any(reveals(word, other) for other in words if "@" in other)]
+        for words in map(str.split, texts)
     ]
     masked_terms = [[text[a:b] for kind, a, b in places(found[at]) if kind == "term"] for at, text in enumerate(texts)]
     assert masked_terms == expected and 0 < sum(map(len, expected)) < 450
