@@ -49,14 +49,14 @@ def summarize_together(df: DataFrame, summarize: Callable[[np.ndarray], Any]) ->
 
 
 @contextmanager
-def cached_blocks(df: DataFrame) -> Iterator[RDD]:
+def cached_blocks(df: DataFrame, block_rows: int) -> Iterator[RDD]:
     """The rows as single-precision matrices on the executors, for learners that make hundreds of short passes.
 
     A pass over an RDD needs no planning and no conversion, which is most of what such a pass would cost otherwise.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        for block in _blocks(batches, block_rows):
             yield pa.record_batch({"summary": [pickle.dumps(block.astype(np.float32))]})
 
     blocks = df.mapInArrow(pack, _SUMMARY_SCHEMA).rdd.map(lambda row: pickle.loads(row.summary))
@@ -119,9 +119,9 @@ def _merged(parts: Iterable, merge: Callable) -> Any:
     return functools.reduce(merge, parts, next(parts, None))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _blocks(batches: Iterator[pa.RecordBatch], rows: int = _BLOCK_ROWS) -> Iterator[np.ndarray]:
     """The rows as matrices that are small enough for their intermediate results to stay in the processor's cache."""
     for batch in batches:
         matrix = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-        for start in range(0, len(matrix), _BLOCK_ROWS):
-            yield matrix[start : start + _BLOCK_ROWS]
+        for start in range(0, len(matrix), rows):
+            yield matrix[start : start + rows]
