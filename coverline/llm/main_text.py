@@ -34,6 +34,8 @@ _FULL_RATIO = 200
 _DOUBTFUL, _FURNITURE, _SIGN = 0.5, 0.02, 5.0
 # The distance, in lines, that a wall of a box adds.
 _WALL = 2
+# So many lines of links after a headline are a menu, which makes the headline the name of the site.
+_MENU_LINES = 4
 _COMMENTS_HEADING = re.compile(r"(\S+ ){0,2}(comments?|reply|replies|responses)[\W\d]*", re.IGNORECASE)
 
 
@@ -167,21 +169,25 @@ class _Region:
         articles = self.blocks[0].box.article, self.blocks[-1].box.article
         return block.box in self.boxes or block.box.article is not None and block.box.article in articles
 
-    def goes_on_in(self, block: _Block, between: Sequence[_Block]) -> bool:
-        """Whether a high block continues the region, after the low blocks between them."""
+    def goes_on_in(self, block: _Block, blocks: Sequence[_Block]) -> bool:
+        """Whether a later high block of a page continues the region. Furniture between them plays no part."""
         last = self.blocks[-1].box
+        between = [other for other in blocks[self.blocks[-1].number + 1 : block.number] if not other.is_furniture]
+        links = sum(not line.chars for other in between for line in other.lines)
         if self.shares_a_box_with(block):
             return True
         if any(map(_is_headline, block.lines)) or block.box.article and last.article:
             return False
-        if self.paragraphs and any(map(_opens_comments, (*between, block))):
+        if not self.paragraphs:
+            return links < _MENU_LINES
+        if any(map(_opens_comments, (*between, block))):
             return False
-        if block.box.style in self.styles or not self.paragraphs:
+        if block.box.style in self.styles:
             return True
         is_sibling = block.box.parent is last.parent
         if between:
-            # A caption or a small table does not end a story, but a list of links does.
-            return is_sibling and block.paragraphs > 1 and all(line.chars for low in between for line in low.lines)
+            # A caption, a quotation or a small table does not end a story, but a list of links does.
+            return is_sibling and block.paragraphs > 1 and not links
         # A lone paragraph in a nameless box is a reader's comment, unless the story is spread over such boxes.
         is_spread = is_sibling and len(self.paragraphs) > 1
         is_lone = block.paragraphs < 2 and not (len(block.lines) > 1 and all(line.chars for line in block.lines))
@@ -189,7 +195,10 @@ class _Region:
 
     def richness(self) -> float:
         """Like a length, so that one rich block outweighs many poor ones."""
-        signs = any(_is_headline(line) for block in self.blocks for line in block.lines) + self.blocks[-1].box.in_main
+        # A headline with a lone paragraph in another box may be the name of the site and a notice.
+        several = self.paragraphs.total() > 1
+        headed = (block for block in self.blocks if several or block.paragraphs or block.box.article)
+        signs = any(_is_headline(line) for block in headed for line in block.lines) + self.blocks[-1].box.in_main
         return math.hypot(*(block.mass for block in self.blocks)) * _SIGN**signs
 
 
@@ -198,22 +207,19 @@ def _opens_comments(block: _Block) -> bool:
 
 
 def _regions(blocks: Sequence[_Block]) -> list[_Region]:
-    """Furniture neither joins nor parts a region. A headline starts one even if it is too short to be high."""
-    regions, by_box, between = [], {}, []
+    """A block joins the region of its box or a recent one. A headline counts even if it is too short to be high."""
+    regions, by_box, recent = [], {}, []
     for block in blocks:
-        if block.is_furniture:
-            continue
-        if not (block.mass or any(map(_is_headline, block.lines))):
-            between.append(block)
-            continue
-        # A box that is taken up again after something nested in it brings back its own region.
-        if block.box in by_box:
-            regions.append(by_box[block.box])
-        elif not (regions and regions[-1].goes_on_in(block, between)):
-            regions.append(_Region())
-        regions[-1].add(block)
-        by_box[block.box], between = regions[-1], []
-    return list({id(region): region for region in regions}.values())
+        if not block.is_furniture and (block.mass or any(map(_is_headline, block.lines))):
+            region = by_box.get(block.box) or next((one for one in recent if one.goes_on_in(block, blocks)), None)
+            if region is None:
+                regions.append(region := _Region())
+            region.add(block)
+            by_box[block.box] = region
+            # Only a lone paragraph can interrupt the region before it without ending it.
+            is_aside = len(region.blocks) == len(block.lines) == block.paragraphs == 1
+            recent = [*recent[-1:], region] if is_aside else [region]
+    return regions
 
 
 def _grown(region: _Region, blocks: Sequence[_Block]) -> Iterator[Line]:

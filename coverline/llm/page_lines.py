@@ -44,7 +44,8 @@ class Element:
     """An element, and the nearest ones of some kinds among itself and its ancestors.
 
     Its ``box`` is the nearest container, and its ``furniture`` the nearest element whose tag or name hints that it is
-    no part of the story. Boxes with the same ``style`` have the same names all the way up; 0 stands for no name.
+    no part of the story. A header that ``heads_story`` is furniture but for its headings. Boxes with the same ``style``
+    have the same names, as have the boxes around them; 0 stands for no name.
     """
 
     tag: str
@@ -149,7 +150,7 @@ def _child(parent: Element, tag: str, attributes: dict) -> Element:
         style=hash((parent.box.style, tag, kind)) if kind or tag == "section" else 0,
         doubtful=parent.doubtful or not words.isdisjoint(_DOUBTFUL_WORDS),
         named_story=any(name <= _STORY_WORDS for name in names),
-        heads_story="header" in words and not words.isdisjoint(_STORY_WORDS),
+        heads_story="header" in (tag, *words) and bool(parent.article or words & _STORY_WORDS),
         in_main=parent.in_main or "main" in (tag, attributes.get("role")),
         in_link=parent.in_link or tag == "a" and "href" in attributes,
         unseen=parent.unseen or tag in _UNSEEN or hidden,
@@ -158,7 +159,7 @@ def _child(parent: Element, tag: str, attributes: dict) -> Element:
     child.box = child if tag in _CONTAINERS else parent.box
     child.article = child if tag == "article" else parent.article
     child.furniture = child if is_furniture else parent.furniture
-    if tag == "h1" and parent.furniture and parent.furniture.heads_story:
+    if tag in HEADINGS and parent.furniture and parent.furniture.heads_story:
         child.furniture = parent.furniture.parent.furniture
     return child
 
