@@ -7,12 +7,12 @@
    word per level. The states that they reach are counted with ``bincount``, and Spark sums the tasks' counts.
 
 The trie has a bounded size. If the candidates outgrow it, it keeps those of the heaviest buckets, and the phrases that
-it does not accept are counted per batch and summed in the same shuffle. The result is the same.
+it does not accept are counted per batch and summed by name. The result is the same.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,11 +21,15 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from coverline.functions.sql import aggregate
 from coverline.llm.double_array import DEAD, ROOT, DoubleArray
 from coverline.llm.tables import map_batches, readable
+from coverline.llm.tallies import PACKED, Tally
 from coverline.llm.words import as_binary, as_lists, bounds_of, bytes_of, combine, hash_values, split_words
+from coverline.operators.relational import shuffle_tasks
 from coverline.workspace import stored
 
 # No phrase reaches across these characters.
@@ -34,12 +38,12 @@ TRIE_PHRASES = 2_000_000
 
 _FOLDED = bytes.maketrans(BREAKS, b"\n" * len(BREAKS)).lower()
 _TEXT_BYTES_PER_BUCKET = 8
-_MOST_BUCKET_BITS = 32
-_BLOCK_BITS = 19
-_BLOCKS_PER_TASK = 4
+_FEWEST_BUCKET_BITS, _MOST_BUCKET_BITS = 19, 32
 # A candidate that is longer than this takes the room of several in the trie.
 _PHRASE_BYTES = 40
-_COUNTS = pa.schema({"state": pa.int32(), "lang": pa.string(), "phrase": pa.string(), "n": pa.int64()})
+_PROPOSALS_AT_ONCE = 64
+_NAME = ["lang", "phrase"]
+_COUNTS = f"{PACKED}, lang string, phrase string, n bigint"
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
@@ -56,13 +60,13 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, trie_phras
         raise ValueError("the least count, the most words and the size of the trie must be positive")
     texts = docs.selectExpr("make_valid_utf8(coalesce(string(lang), 'und')) AS lang", f"{readable()} AS text")
     n_buckets = (texts.selectExpr("sum(octet_length(text))").first()[0] or 0) // _TEXT_BYTES_PER_BUCKET
-    bits = min(max(n_buckets.bit_length(), _BLOCK_BITS), _MOST_BUCKET_BITS)
+    bits = min(max(n_buckets.bit_length(), _FEWEST_BUCKET_BITS), _MOST_BUCKET_BITS)
 
     heavy = stored(_heavy_buckets(texts, bits, min_count, max_words))
     n_heavy, occurrences = heavy.selectExpr("count(*)", "sum(n)").first()
     if n_heavy > trie_phrases:
         heavy = heavy.where(f"n > {occurrences // trie_phrases}")
-    candidates = stored(_candidates(texts, heavy.select("bucket").toArrow()["bucket"].to_numpy(), bits, max_words))
+    candidates = stored(_candidates(texts, heavy.select("key").toArrow()["key"].to_numpy(), bits, max_words))
     room = f"1 + (octet_length(lang) + octet_length(phrase)) DIV {_PHRASE_BYTES}"
     needed = candidates.selectExpr(f"sum({room})").first()[0] or 0
     if needed > trie_phrases:
@@ -105,7 +109,8 @@ def _buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _heavy_buckets(texts: DataFrame, bits: int, min_count: int, max_words: int) -> DataFrame:
-    """``bucket`` and ``n`` of those that reach the count. A batch sends one packed row per block of buckets."""
+    """``key`` and ``n`` of the buckets that reach the count."""
+    tally = Tally.of(1 << bits, shuffle_tasks(texts))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in map(_Positions.of, batches):
@@ -114,33 +119,19 @@ def _heavy_buckets(texts: DataFrame, bits: int, min_count: int, max_words: int)
             for level in range(max_words):
                 hashes = combine(hashes[: len(words[level:])], words[level:])
                 found.append(_buckets(hashes, bits)[text.room[: len(hashes)] > level])
-            buckets, counts = np.unique(np.concatenate(found), return_counts=True)
-            blocks, sizes = np.unique(buckets >> _BLOCK_BITS, return_counts=True)
-            # Gaps between sorted buckets are small numbers, which compress well.
-            gaps = np.diff(buckets, prepend=np.uint32(0))
-            gaps[bounds_of(sizes)[:-1]] = buckets[bounds_of(sizes)[:-1]] % (1 << _BLOCK_BITS)
-            packed = (as_binary(values.astype(np.uint32), bounds_of(sizes)) for values in (gaps, counts))
-            yield pa.record_batch([blocks.astype(np.int32), *packed], ["block", "gaps", "counts"])
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.zeros(1 << _BLOCK_BITS, np.int64))
-        for batch in batches:
-            for block, gaps, counts in zip(*(column.to_pylist() for column in batch.columns)):
-                totals[block][np.frombuffer(gaps, np.uint32).cumsum()] += np.frombuffer(counts, np.uint32)
-        for block, counts in totals.items():
-            heavy = np.flatnonzero(counts >= min_count)
-            yield pa.record_batch({"bucket": (block << _BLOCK_BITS) + heavy, "n": counts[heavy]})
+            yield pa.record_batch(tally.pack(*np.unique(np.concatenate(found), return_counts=True)))
 
-    tasks = -(-(1 << bits - _BLOCK_BITS) // _BLOCKS_PER_TASK)
-    scattered = map_batches(texts, scatter, "block int, gaps binary, counts binary").repartitionById(tasks, "block")
-    return map_batches(scattered, gather, "bucket bigint, n bigint")
+    return tally.totals(map_batches(texts, scatter, PACKED), min_count)
 
 
 def _candidates(texts: DataFrame, heavy: np.ndarray, bits: int, max_words: int) -> DataFrame:
-    """``lang`` and ``phrase`` of the candidates. A task remembers by 64-bit hashes which of them it has named."""
-    shared = texts.sparkSession.sparkContext.broadcast(heavy.astype(np.uint32))
+    """``lang`` and ``phrase`` of the candidates.
 
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A task remembers by 64-bit hashes which of them it has met, and sends one list to each task that drops the repeats.
+    """
+    shared, tasks = texts.sparkSession.sparkContext.broadcast(heavy.astype(np.uint32)), shuffle_tasks(texts)
+
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         index, named = pd.Index(shared.value), np.zeros(len(shared.value), np.uint64)
         for text in map(_Positions.of, batches):
             name_hashes = hash_values(text.names)
@@ -151,11 +142,27 @@ def _candidates(texts: DataFrame, heavy: np.ndarray, bits: int, max_words: int)
                 at, hashes, buckets = at[buckets >= 0], hashes[buckets >= 0], buckets[buckets >= 0]
                 new = np.flatnonzero(named[buckets] != hashes)
                 named[buckets[new]] = hashes[new]
-                yield from text.spelled(at[new[np.unique(hashes[new], return_index=True)[1]]], level + 1).to_batches()
+                new = new[np.unique(hashes[new], return_index=True)[1]]
+                yield text.spelled(at[new], level + 1).append_column("task", [buckets[new] % tasks])
                 grows = (np.diff(at, append=-1) == 1) & (text.room[at] > level + 1)
                 at, hashes = at[grows], hashes[grows]
 
-    return map_batches(texts, propose, "lang string, phrase string").distinct()
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tables in itertools.batched(met(batches), _PROPOSALS_AT_ONCE):
+            found = pa.concat_tables(tables).sort_by("task").combine_chunks()
+            receivers, sizes = np.unique(found["task"], return_counts=True)
+            lists = (as_lists(found[name].combine_chunks(), bounds_of(sizes)) for name in _NAME)
+            yield pa.record_batch([receivers.astype(np.int32), *lists], ["task", *_NAME])
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = []
+        for batch in batches:
+            arrived = pa.table({name: batch[name].flatten() for name in _NAME})
+            known = [pa.concat_tables([*known, arrived]).group_by(_NAME, use_threads=False).aggregate([])]
+        return (batch for table in known for batch in table.to_batches())
+
+    proposals = map_batches(texts, propose, "task int, lang array<string>, phrase array<string>")
+    return map_batches(proposals.repartitionById(tasks, "task"), distinct, "lang string, phrase string")
 
 
 def _trie(candidates: pa.Table, max_words: int) -> tuple[pa.Array, DoubleArray]:
@@ -174,6 +181,12 @@ def _count(texts: DataFrame, candidates: pa.Table, complete: bool, min_count: in
     """Walk the candidates' trie over all texts. Unless they are ``complete``, other phrases are counted by name."""
     vocabulary, built = _trie(candidates, max_words)
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary, *built))
+    tally, schema = Tally.of(len(built.base), shuffle_tasks(texts)), to_arrow_schema(StructType.fromDDL(_COUNTS))
+
+    def rows(**columns) -> pa.RecordBatch:
+        """Packed counts of states, or counts by name. The columns of the other kind are null."""
+        missing = [None] * max(map(len, columns.values()))
+        return pa.record_batch([pa.array(columns.get(field.name, missing), field.type) for field in schema], schema)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, trie = shared.value[0], DoubleArray(*shared.value[1:])
@@ -181,39 +194,31 @@ def _count(texts: DataFrame, candidates: pa.Table, complete: bool, min_count: in
         for text in map(_Positions.of, batches):
             symbols = 1 + index.get_indexer(pd.Index(text.names.to_numpy(zero_copy_only=False), object))
             sizes = np.bincount(text.langs)
-            yield _count_rows(lang=text.names[: len(sizes)], phrase=[""] * len(sizes), n=sizes)
+            yield rows(lang=text.names[: len(sizes)], phrase=[""] * len(sizes), n=sizes)
             at = np.arange(len(text.words))
             states = trie.advance(np.full(len(sizes), ROOT), symbols[: len(sizes)])[text.langs]
             for level in range(max_words):
                 states = trie.advance(states, symbols[text.words[at + level]])
                 visits += np.bincount(states, minlength=len(visits))
                 if not complete:
-                    others = text.spelled(at[states == DEAD], level + 1).group_by(["lang", "phrase"], use_threads=False)
-                    counted = others.aggregate([([], "count_all")])
-                    yield _count_rows(lang=counted["lang"], phrase=counted["phrase"], n=counted["count_all"])
+                    others = text.spelled(at[states == DEAD], level + 1).group_by(_NAME, use_threads=False)
+                    for counted in others.aggregate([([], "count_all")]).to_batches():
+                        yield rows(lang=counted["lang"], phrase=counted["phrase"], n=counted["count_all"])
                 going_on = (text.room[at] > level + 1) & ((states != DEAD) | (not complete))
                 at, states = at[going_on], states[going_on]
         accepted = ROOT + np.flatnonzero(visits[ROOT:])
-        yield _count_rows(state=accepted, n=visits[accepted])
+        yield rows(**tally.pack(accepted, visits[accepted]))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, trie = shared.value[0], DoubleArray(*shared.value[1:])
         for batch in batches:
-            named = batch.filter(batch["state"].is_null())
-            yield _count_rows(lang=named["lang"], phrase=named["phrase"], n=named["n"])
-            accepted = batch.filter(batch["state"].is_valid())
-            paths = trie.paths_to(accepted["state"].to_numpy(), 1 + max_words)
+            paths = trie.paths_to(batch["key"].to_numpy(), 1 + max_words)
             spelled = as_lists(names.take(paths[paths > 0] - 1), bounds_of((paths > 0).sum(axis=1)))
             phrases = pc.binary_join(pc.list_slice(spelled, 1), " ")
-            yield _count_rows(lang=pc.list_element(spelled, 0), phrase=phrases, n=accepted["n"])
-
-    schema = "state int, lang string, phrase string, n bigint"
-    summed = aggregate(map_batches(texts, walk, schema), ["state", "lang", "phrase"], {"n": "sum(n)"})
-    frequent = summed.where(f"n >= IF(phrase = '', 1, {min_count})")
-    return stored(map_batches(frequent, spell, schema).drop("state"))
-
+            yield pa.record_batch({"lang": pc.list_element(spelled, 0), "phrase": phrases, "n": batch["n"]})
 
-def _count_rows(**columns) -> pa.RecordBatch:
-    """Counts by state or by name; the columns that are not given are null."""
-    missing = [None] * len(columns["n"])
-    return pa.record_batch([pa.array(columns.get(field.name, missing), field.type) for field in _COUNTS], _COUNTS)
+    shards = stored(map_batches(texts, walk, _COUNTS))
+    by_state = stored(tally.totals(shards.where("block IS NOT NULL"), min_count))
+    by_name = aggregate(shards.where("block IS NULL"), _NAME, {"n": "sum(n)"})
+    spelled = map_batches(by_state, spell, "lang string, phrase string, n bigint")
+    return stored(spelled.union(by_name.where(f"n >= IF(phrase = '', 1, {min_count})")))

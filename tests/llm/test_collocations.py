@@ -69,7 +69,8 @@ def corpus():
 @given(st.lists(st.lists(st.sampled_from(SYMBOLS), min_size=1, max_size=3), max_size=40))
 def test_the_trie_accepts_exactly_the_beginnings_of_its_paths(paths):
     trie = DoubleArray.of(np.array([path + [0] * (3 - len(path)) for path in paths], int).reshape(-1, 3))
-    walks = np.array(list(itertools.product((0, *(symbol for symbol in SYMBOLS if symbol < 16**trie.digits)), repeat=3)))
+    alphabet = [symbol for symbol in (0, *SYMBOLS) if symbol < 16**trie.digits]
+    walks = np.array(list(itertools.product(alphabet, repeat=3)))
     states = np.full(len(walks), ROOT)
     for depth in (1, 2, 3):
         states = trie.advance(states, walks[:, depth - 1])
@@ -86,9 +87,9 @@ def test_the_trie_stays_dense_over_a_large_alphabet():
 @pytest.mark.parametrize("trie_phrases", [phrases.TRIE_PHRASES, 300, 1])
 def test_counts_are_exact_whatever_the_trie_may_hold(spark, corpus, monkeypatch, trie_phrases):
     # In so few buckets most rare phrases become candidates too, and only the trie can tell that they are rare.
-    monkeypatch.setattr(phrases, "_BLOCK_BITS", 10)
+    monkeypatch.setattr(phrases, "_FEWEST_BUCKET_BITS", 10)
     sizes, build = [], phrases._trie
-    monkeypatch.setattr(phrases, "_trie", lambda candidates, most: sizes.append(len(candidates)) or build(candidates, most))
+    monkeypatch.setattr(phrases, "_trie", lambda found, most: sizes.append(len(found)) or build(found, most))
     expected = [
         {"lang": lang, "phrase": " ".join(words), "n": n}
         for (lang, words), n in every_phrase(corpus).items()
