@@ -6,8 +6,8 @@ the forward reading and the backward one. The three gates are, in order: keep, r
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -42,12 +42,14 @@ class Network(NamedTuple):
 
         ``start`` has the states in which the two readings enter each window, as direction x window x unit.
         """
-        states = [state for state, *_ in self._read(_both_ways(windows, windows), start)]
-        return self._classify(np.stack(states), windows)
+        symbols = _both_ways(windows, windows)
+        states = np.empty((*symbols.shape, self.inputs.shape[-1]), self.inputs.dtype)
+        self._run(symbols, np.zeros_like(states[0]) if start is None else start, states)
+        return self._classify(states, windows)
 
     def advance(self, forward: np.ndarray, backward: np.ndarray, state: np.ndarray) -> np.ndarray:
         """The states in which the two readings leave their windows, which need not be the same ones."""
-        return deque(self._read(_both_ways(forward, backward), state), maxlen=1)[0][0]
+        return self._run(_both_ways(forward, backward), state, itertools.repeat(np.empty_like(state)))
 
     def gradient(self, windows: np.ndarray, labels: np.ndarray) -> Network:
         """The gradient of the mean cross-entropy over all bytes, by backpropagation through time."""
@@ -79,9 +81,33 @@ class Network(NamedTuple):
             d_logits.sum(axis=(0, 2))[:, None],
         )
 
-    def _read(self, symbols: np.ndarray, start: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    def _run(self, symbols: np.ndarray, state: np.ndarray, targets: Iterable[np.ndarray]) -> np.ndarray:
+        """The steps of :meth:`_read` for predicting: in place, writing only each new state to its target.
+
+        A gate is ``1 / (1 + exp(-x))``, so its weights are negated and it is applied by a division.
+        """
+        inputs, recurrent = (np.concatenate([-weights[:2], weights[2:]]) for weights in (self.inputs, self.recurrent))
+        seen, sums = np.empty((2, 3, *state.shape), state.dtype)
+        (keep, reset, candidate), gates, seen_by_gates, seen_by_candidate = sums, sums[:2], seen[:2], seen[2]
+        one = np.array(1, state.dtype)
+        with np.errstate(over="ignore"):
+            for current, target in zip(symbols, targets):
+                inputs.take(current, 1, seen, "clip")
+                np.matmul(state, recurrent, sums)
+                gates += seen_by_gates
+                np.exp(gates, gates)
+                gates += one
+                candidate /= reset
+                candidate += seen_by_candidate
+                np.tanh(candidate, candidate)
+                state = np.subtract(state, candidate, target)
+                state /= keep
+                state += candidate
+        return state
+
+    def _read(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For every position: the new state, the keep and reset gates, the candidate and what it recalled."""
-        state = np.zeros((*symbols.shape[1:], self.inputs.shape[-1]), self.inputs.dtype) if start is None else start
+        state = np.zeros((*symbols.shape[1:], self.inputs.shape[-1]), self.inputs.dtype)
         for current in symbols:
             seen, recalled = self.inputs.take(current, axis=1), state @ self.recurrent
             gates = 0.5 + 0.5 * np.tanh(0.5 * (seen[:2] + recalled[:2]))
