@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverline.llm.page_lines import HEADINGS, LANDMARKS, Element, Line, read_lines
+from coverline.llm.page_lines import HEADINGS, Element, Hint, Line, read_lines
 from coverline.llm.tables import per_batch, readable
 
 # More characters per tag make a line no more like prose, so long comments cannot push a story into the low cluster.
@@ -32,11 +32,18 @@ _FULL_RATIO = 200
 # What the ratio is multiplied by under a doubtful name and in furniture, and a region's richness for each sign of it
 # being the story: a headline, and lying in ``main``.
 _DOUBTFUL, _FURNITURE, _SIGN = 0.5, 0.02, 5.0
+# What the paragraphs in furniture count for when the holder of the story is chosen.
+_CREDIT = {Hint.IN_PASSING: 0.5, Hint.LIKELY: 1e-9, Hint.PLAIN: 0.0}
 # The distance, in lines, that a wall of a box adds.
 _WALL = 2
 # So many lines of links after a headline are a menu, which makes the headline the name of the site.
 _MENU_LINES = 4
-_COMMENTS_HEADING = re.compile(r"(\S+ ){0,2}(comments?|reply|replies|responses)[\W\d]*", re.IGNORECASE)
+_REMARKS = "(comments?|reply|replies|responses?|thoughts?)"
+_COMMENTS_HEADING = re.compile(
+    rf"(((all|readers?'?|user|your) )?(comments|replies)|(add|leave|post|write) (a|your) {_REMARKS}"
+    rf'|([\d,]+|no|one) {_REMARKS}( (on|to) ["“].*)?|{_REMARKS} \(\d+\))[\W\d]*',
+    re.IGNORECASE,
+)
 
 
 def with_main_text(pages: DataFrame, smoothing_lines: float = 2.0) -> DataFrame:
@@ -70,7 +77,8 @@ def main_text(html: str, smoothing_lines: float = 2.0) -> str:
     values = high_values(np.where(is_furniture, _FURNITURE * ratios, ratios))
     blocks = list(_blocks(lines, values, is_furniture))
     region = max(_regions(blocks), key=_Region.richness, default=None)
-    return "\n".join(line.text for line in _grown(region, blocks) if line.is_prose) if region else ""
+    story = [line for line in _grown(region, blocks) if line.is_prose] if region else []
+    return "\n".join(line.text for line in _before_comments(story))
 
 
 def tag_ratios(lines: Sequence[Line]) -> np.ndarray:
@@ -104,20 +112,21 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
 def _wrappers(lines: Sequence[Line], values: np.ndarray) -> set[Element | None]:
     """The elements that look like furniture but wrap the story, and ``None`` for the page itself.
 
-    The story is where the high paragraphs are. Furniture needs many more of them, unless it has a sign of the story.
+    The story is where the high paragraphs are. The plainer furniture is, the more of them it needs, unless it holds the
+    headline. Long furniture can make a whole short story low, so low lines count in what is marked as a story.
     """
-    chars, sizes, signed = Counter({None: 0}), Counter(), {None}
+    chars, sizes, signs = Counter({None: 0}), Counter(), {None: 1.0}
+    headed = {line.element.box for line in lines if _is_headline(line)}
     for line, value in zip(lines, values):
-        holder = line.element.furniture
+        holder, box = line.element.furniture, line.element.box
         sizes[holder] += 1
-        chars[holder] += line.chars * bool(value and line.element.block not in HEADINGS)
-        if _is_headline(line) and not (holder and holder.tag == "header"):
-            signed.add(holder)
+        if line.element.block not in HEADINGS and (value or box in headed or box.article or box.named_story):
+            chars[holder] += line.chars
+        if holder and holder.tag != "header" and _is_headline(line):
+            signs[holder] = _SIGN if box.article else signs.get(holder, 1.0)
 
     def claim(holder: Element | None) -> float:
-        if holder in signed:
-            return chars[holder]
-        return 0 if holder.tag in LANDMARKS or sizes[holder] == 1 else _FURNITURE * chars[holder]
+        return chars[holder] * (signs.get(holder) or _CREDIT[holder.hint] * (sizes[holder] > 1))
 
     holder, wrappers = max(chars, key=claim), {None}
     while holder:
@@ -167,7 +176,8 @@ class _Region:
 
     def shares_a_box_with(self, block: _Block) -> bool:
         articles = self.blocks[0].box.article, self.blocks[-1].box.article
-        return block.box in self.boxes or block.box.article is not None and block.box.article in articles
+        in_article = block.box.article is not None and block.box.article in articles
+        return in_article or block.box in self.boxes or self.paragraphs[block.box.host] > 0
 
     def goes_on_in(self, block: _Block, blocks: Sequence[_Block]) -> bool:
         """Whether a later high block of a page continues the region. Furniture between them plays no part."""
@@ -180,16 +190,15 @@ class _Region:
             return False
         if not self.paragraphs:
             return links < _MENU_LINES
-        if any(map(_opens_comments, (*between, block))):
+        if any(_opens_comments(other.lines[0]) for other in (*between, block)):
             return False
         if block.box.style in self.styles:
             return True
-        is_sibling = block.box.parent is last.parent
         if between:
             # A caption, a quotation or a small table does not end a story, but a list of links does.
-            return is_sibling and block.paragraphs > 1 and not links
+            return block.box.parent is last.parent and block.paragraphs > 1 and not links
         # A lone paragraph in a nameless box is a reader's comment, unless the story is spread over such boxes.
-        is_spread = is_sibling and len(self.paragraphs) > 1
+        is_spread = block.box.depth == last.depth and len(self.paragraphs) > 1
         is_lone = block.paragraphs < 2 and not (len(block.lines) > 1 and all(line.chars for line in block.lines))
         return not is_lone or block.box.named_story or is_spread or self.paragraphs.total() == 1
 
@@ -199,11 +208,26 @@ class _Region:
         several = self.paragraphs.total() > 1
         headed = (block for block in self.blocks if several or block.paragraphs or block.box.article)
         signs = any(_is_headline(line) for block in headed for line in block.lines) + self.blocks[-1].box.in_main
-        return math.hypot(*(block.mass for block in self.blocks)) * _SIGN**signs
+        mass = math.hypot(*(block.mass for block in self.blocks))
+        # An article with a headline and only low lines weighs as much as one full paragraph.
+        is_brief = not mass and any(block.box.article and len(block.lines) > 1 for block in self.blocks)
+        return (math.sqrt(_FULL_RATIO) if is_brief else mass) * _SIGN**signs
 
 
-def _opens_comments(block: _Block) -> bool:
-    return block.lines[0].element.block in HEADINGS and bool(_COMMENTS_HEADING.fullmatch(block.lines[0].text))
+def _opens_comments(line: Line) -> bool:
+    return line.element.block in HEADINGS and bool(_COMMENTS_HEADING.fullmatch(line.text))
+
+
+def _before_comments(story: Sequence[Line]) -> Sequence[Line]:
+    """The lines up to a heading of comments. If another heading of its rank follows, it is a section of the story."""
+    end, highest = len(story), "h7"
+    for at in range(len(story) - 1, 0, -1):
+        rank = story[at].element.block
+        if _opens_comments(story[at]):
+            end = at if rank < highest else end
+        elif rank in HEADINGS:
+            highest = min(highest, rank)
+    return story[:end]
 
 
 def _regions(blocks: Sequence[_Block]) -> list[_Region]:
@@ -229,7 +253,10 @@ def _grown(region: _Region, blocks: Sequence[_Block]) -> Iterator[Line]:
     """
     inside = [block.number for block in blocks if region.shares_a_box_with(block)]
     before = blocks[max(inside[0] - 1, 0)]
-    is_heading = not before.is_furniture and all(line.chars and line.element.block in HEADINGS for line in before.lines)
+    # A heading that is a link is the name of the site, unless its box is named as a story.
+    is_heading = not before.is_furniture and all(
+        line.element.block in HEADINGS and (line.chars or before.box.named_story) for line in before.lines
+    )
     first = before.number if is_heading and blocks[inside[0]].lines[0].element.block != "h1" else inside[0]
     for block in blocks[first : inside[-1] + 1]:
         if block.is_furniture:

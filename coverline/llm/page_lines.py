@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 
 # Element names, roles and customary class names of HTML, by the part that they play in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-LANDMARKS = frozenset("aside dialog footer menu nav".split())
+LANDMARKS = frozenset("aside dialog footer header menu nav".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -17,21 +18,30 @@ _UNSEEN = frozenset(
 _PARAGRAPHS = HEADINGS | frozenset(
     "address blockquote br caption dd dl dt figcaption figure hgroup hr li ol p pre summary ul".split()
 )
-_CONTAINERS = LANDMARKS | frozenset(
-    "article body center details div fieldset form header html main section table tbody td tfoot th thead tr".split()
+_TABLE_PARTS = frozenset("tbody td tfoot th thead tr".split())
+_CONTAINERS = LANDMARKS | _TABLE_PARTS | frozenset(
+    "article body center details div fieldset form html main section table".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr header login masthead menu "
-    "modal nav navbar navigation newsletter notice pagination paywall popup promo sidebar signup sponsor sponsored "
-    "subscribe toolbar topbar".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr header "
+    "login masthead menu modal nav navbar navigation newsletter notice pagination popup promo respond sidebar signup "
+    "sponsor sponsored subscribe toolbar topbar".split()
 )
-_DOUBTFUL_WORDS = frozenset(
-    "alert discussion feedback foot recommended related replies reply responses search share sharing side social "
-    "teaser trending widget".split()
+# These name furniture only on their own: ``related-posts`` is such, and ``related-work`` may be a part of the story.
+_PROMOTION_WORDS = frozenset("recommended related share sharing social trending".split())
+_DOUBTFUL_WORDS = _PROMOTION_WORDS | frozenset(
+    "alert discussion feedback foot paywall replies reply responses search side teaser widget".split()
+)
+# These give the shape or the place of an element and say nothing about its part.
+_SHAPE_WORDS = frozenset(
+    "area articles bar block bottom box buttons container inner left links list outer posts right section stories top "
+    "wrap wrapper".split()
 )
 _STORY_WORDS = frozenset("article body content entry intro lead outro post story text".split())
 _STATE_WORDS = frozenset("category closed disabled enabled has no open tag with without".split())
+_FOR_SCREEN_READERS = frozenset("screen-reader-text sr-only visually-hidden visuallyhidden".split())
+_ADVERT_LABELS = frozenset(("advertisement", "advertisements", "sponsored", "sponsored content"))
 _CLOSED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -39,13 +49,26 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Hint(IntEnum):
+    """How plainly markup calls an element furniture."""
+
+    NONE = 0
+    # A form, or a name such as ``ad-supported``.
+    IN_PASSING = 1
+    # A name such as ``post-comments``, or a landmark that is never closed.
+    LIKELY = 2
+    # A landmark, or a name such as ``comment-list``.
+    PLAIN = 3
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """An element, and the nearest ones of some kinds among itself and its ancestors.
 
     Its ``box`` is the nearest container, and its ``furniture`` the nearest element whose tag or name hints that it is
     no part of the story. A header that ``heads_story`` is furniture but for its headings. Boxes with the same ``style``
-    have the same names, as have the boxes around them; 0 stands for no name.
+    have the same names, as have the boxes around them; 0 stands for no name. The ``host`` of a part of a table is the
+    box around that table.
     """
 
     tag: str
@@ -54,12 +77,16 @@ class Element:
     box: Element | None = None
     article: Element | None = None
     furniture: Element | None = None
+    host: Element | None = None
+    hint: Hint = Hint.NONE
+    depth: int = 0
     style: int = 0
     doubtful: bool = False
     named_story: bool = False
     heads_story: bool = False
     in_main: bool = False
     in_link: bool = False
+    in_code: bool = False
     unseen: bool = False
 
 
@@ -122,10 +149,12 @@ class _LineReader(HTMLParser):
         filled = [(data, element) for data, element in pieces if data and not data.isspace()]
         if not filled:
             return
-        # The line belongs to its longest piece. Furniture that is set into it, such as a sharing button, is left out.
+        # The line belongs to its longest piece.
         owner = max(filled, key=lambda piece: len(piece[0]))[1]
-        own = [(data, element) for data, element in pieces if element.furniture in (None, owner.furniture)]
+        own = _without_insets(pieces, owner)
         text = " ".join("".join(data for data, _ in own).split())
+        if owner.block not in HEADINGS and text.lower() in _ADVERT_LABELS:
+            return
         linked = sum(len(" ".join(data.split())) for data, element in own if element.in_link)
         is_prose = 2 * linked <= len(text) or owner.block == "p" or owner.block in HEADINGS
         self.lines.append(Line(text, len(text) - linked if is_prose else 0, self.tags, self.walls, is_prose, owner))
@@ -134,40 +163,82 @@ class _LineReader(HTMLParser):
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:
+            if self.open.tag == tag and tag in LANDMARKS:
+                self.open.hint = Hint.PLAIN
             closed, self.open = self.open.tag, self.open.parent
             self.n_open[closed] -= 1
             self.walls += closed in _CONTAINERS
 
 
+def _without_insets(pieces: list[tuple[str, Element]], owner: Element) -> list[tuple[str, Element]]:
+    """Furniture between the sentences of a line, such as a sharing button, is left out. Within one it is a word."""
+    kept, inset, in_sentence = [], [], False
+    for data, element in pieces:
+        if element.furniture not in (None, owner.furniture):
+            inset += [(data, element)] * in_sentence
+        elif data.strip():
+            kept += [*inset, (data, element)]
+            inset, in_sentence = [], not data.rstrip().endswith((".", "!", "?"))
+        else:
+            (inset or kept).append((data, element))
+    return kept
+
+
 def _child(parent: Element, tag: str, attributes: dict) -> Element:
-    names = _names(tag, attributes)
-    words, kind = set().union(*names), attributes.get("class")
-    hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    names, kind = [] if parent.in_code else _names(tag, attributes), attributes.get("class")
+    words, hint = set().union(*names), _hint(tag, names)
+    in_story = parent.article or parent.in_main or parent.named_story or words & _STORY_WORDS
     child = Element(
         tag,
         parent,
         block=tag if tag in _PARAGRAPHS or tag in _CONTAINERS else parent.block,
+        host=parent.box if tag == "table" else parent.host if tag in _TABLE_PARTS else None,
+        hint=max(hint, parent.hint),
+        depth=parent.depth + 1,
         style=hash((parent.box.style, tag, kind)) if kind or tag == "section" else 0,
         doubtful=parent.doubtful or not words.isdisjoint(_DOUBTFUL_WORDS),
-        named_story=any(name <= _STORY_WORDS for name in names),
-        heads_story="header" in (tag, *words) and bool(parent.article or words & _STORY_WORDS),
+        named_story=any(map(_STORY_WORDS.issuperset, names)),
+        heads_story="header" in (tag, *words) and bool(in_story),
         in_main=parent.in_main or "main" in (tag, attributes.get("role")),
         in_link=parent.in_link or tag == "a" and "href" in attributes,
-        unseen=parent.unseen or tag in _UNSEEN or hidden,
+        in_code=parent.in_code or tag in ("code", "pre"),
+        unseen=parent.unseen or tag in _UNSEEN or _is_hidden(tag, attributes),
     )
-    is_furniture = tag in LANDMARKS or tag in ("form", "header") or not words.isdisjoint(_FURNITURE_WORDS)
     child.box = child if tag in _CONTAINERS else parent.box
     child.article = child if tag == "article" else parent.article
-    child.furniture = child if is_furniture else parent.furniture
+    child.furniture = child if hint else parent.furniture
     if tag in HEADINGS and parent.furniture and parent.furniture.heads_story:
         child.furniture = parent.furniture.parent.furniture
+    # What holds the main part of a page is no furniture, whatever its name.
+    if child.in_main and not parent.in_main:
+        child.furniture, child.hint = None, Hint.NONE
     return child
 
 
-def _names(tag: str, attributes: dict) -> list[set[str]]:
+def _is_hidden(tag: str, attributes: dict) -> bool:
+    """A whole page is hidden only until its scripts have run."""
+    if not attributes or tag in ("html", "body"):
+        return False
+    is_spoken = not _FOR_SCREEN_READERS.isdisjoint((attributes.get("class") or "").split())
+    return is_spoken or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+
+
+def _hint(tag: str, names: list[list[str]]) -> Hint:
+    """The last word of a name says what an element is, and the others what it belongs to."""
+    hint = Hint.LIKELY if tag in LANDMARKS else Hint.IN_PASSING if tag == "form" else Hint.NONE
+    for name in names:
+        if all(word in _FURNITURE_WORDS or word in _PROMOTION_WORDS for word in name):
+            return Hint.PLAIN
+        if not _FURNITURE_WORDS.isdisjoint(name):
+            hint = max(hint, Hint.LIKELY if name[-1] in _FURNITURE_WORDS else Hint.IN_PASSING)
+    return hint
+
+
+def _names(tag: str, attributes: dict) -> list[list[str]]:
     """The words of each name that says what an element is. One such as ``has-sidebar`` says only what it is like.
 
-    The id of a section or a heading is an anchor that names its topic, unless it is a single word.
+    The id of a section or a heading is an anchor that names its topic, unless it is a single word. Nor does it say
+    anything to call a heading a header.
     """
     if not attributes or tag in ("html", "body", "main", "h1"):
         return []
@@ -175,5 +246,6 @@ def _names(tag: str, attributes: dict) -> list[set[str]]:
     anchor = attributes.get("id") or ""
     if tag not in HEADINGS and (tag != "section" or anchor in _FURNITURE_WORDS):
         names.append(anchor)
-    worded = ({word.lower() for word in _NAME_PART.findall(name)} for name in names)
-    return [words for words in worded if words and words.isdisjoint(_STATE_WORDS)]
+    idle = _SHAPE_WORDS | {"header"} if tag in HEADINGS else _SHAPE_WORDS
+    worded = ([word for word in map(str.lower, _NAME_PART.findall(name)) if word not in idle] for name in names)
+    return [words for words in worded if words and _STATE_WORDS.isdisjoint(words)]
