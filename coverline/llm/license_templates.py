@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,26 +39,28 @@ _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you
 compliance with the License. You may obtain a copy of the License at"""
 _GNU = """is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the
 Free Software Foundation, either version {version} of the License"""
+_ZLIB = """Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+to alter it and redistribute it freely, subject to the following restrictions:"""
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 # SPDX prefix, name and versions of the GNU licences.
 _GNU_FAMILY = (
-    ("GPL", "GNU General Public License", ("2", "3")),
-    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+    ("GPL", "GNU General Public License", ("1", "2", "3")),
+    ("LGPL", "GNU Lesser General Public License", ("2", "2.1", "3")),
     ("AGPL", "GNU Affero General Public License", ("3",)),
+    ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
 )
-# Code, spelt-out name and category of the Creative Commons licences.
-_CREATIVE_COMMONS = (
-    ("BY", "Attribution", "permissive"),
-    ("BY-SA", "Attribution-ShareAlike", "copyleft"),
-    ("BY-ND", "Attribution-NoDerivatives", "restricted"),
-    ("BY-NC", "Attribution-NonCommercial", "restricted"),
-    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
-    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
-)
+# The Creative Commons licences by their conditions, and the ways in which each condition is spelt out.
+_CREATIVE_COMMONS = ("BY-NC-ND", "BY-NC-SA", "BY-NC", "BY-ND", "BY-SA", "BY")
+_CONDITIONS = {
+    "BY": ("Attribution",),
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "SA": ("ShareAlike", "Share Alike"),
+}
 # SPDX identifiers without their versions, by category.
 _FAMILIES = {
-    "public_domain": "0BSD CC0 CC-PDDC PDDL Unlicense WTFPL",
+    "public_domain": "0BSD CC0 CC-PDDC LicenseRef-Public-Domain PDDL Unlicense WTFPL",
     "permissive": "AFL Apache Artistic BSD BSL CC-BY ISC MIT NCSA ODC-By PostgreSQL PSF Python X11 Zlib",
     "copyleft": "AGPL CC-BY-SA CDDL CPL EPL EUPL GFDL GPL LGPL MPL ODbL OFL OSL",
     "proprietary": "LicenseRef-Proprietary UNLICENSED",
@@ -65,31 +68,48 @@ _FAMILIES = {
 RESERVATION = "All-Rights-Reserved"
 
 
+def _cited(spdx: str, *wordings: str) -> Iterator[Template]:
+    """Short ways to name a licence, of which no word may be missing. A rare word is searched for first."""
+    for wording in wordings:
+        name = spdx.split("-")[0]
+        rarest = name if name in wording else max(re.findall(r"\w+", wording), key=len)
+        yield Template(spdx, category_of(spdx), f"{rarest} {wording}", wording)
+
+
 def _gnu() -> Iterator[Template]:
     for prefix, name, versions in _GNU_FAMILY:
         for version in versions:
             spdx, keys = f"{prefix}-{float(version)}", f"{name.removesuffix('General Public License')} {version}"
-            yield Template(spdx, "copyleft", keys, f"{name}, version {version}")
-            yield Template(spdx, "copyleft", keys, _GNU.format(name=name, version=version))
-            for short in (f"{prefix}v{version}", f"{prefix} v{version}", spdx):
-                yield Template(spdx, "copyleft", short, short)
+            for wording in ("{name}, version {version}", "{name} v{version}", _GNU):
+                yield Template(spdx, "copyleft", keys, wording.format(name=name, version=version))
+            yield Template(spdx, "copyleft", f"{prefix}v{version}", f"{prefix}v{version}")
+            yield from _cited(spdx, spdx, *(f"{prefix}{link}{version}" for link in (" ", " v", " version ")))
+        yield from _cited(prefix, name)
 
 
 def _creative_commons() -> Iterator[Template]:
-    for code, name, category in _CREATIVE_COMMONS:
+    for code in _CREATIVE_COMMONS:
+        spellings = itertools.product(*(_CONDITIONS[condition] for condition in code.split("-")))
+        names = [f"Creative Commons {'-'.join(words)}" for words in spellings]
+        address = f"creativecommons.org/licenses/{code.lower()}"
         for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
             spdx = f"CC-{code}-{version}"
-            yield Template(spdx, category, spdx, spdx)
-            yield Template(spdx, category, f"Commons {name} {version}", f"Creative Commons {name} {version}")
-            address = f"creativecommons.org/licenses/{code.lower()}/{version}"
-            yield Template(spdx, category, address, address)
+            yield from _cited(spdx, spdx, f"{address}/{version}", *(f"{name} {version}" for name in names))
+        # On their own, the words "cc by" also occur in letters.
+        short = ["under CC BY", "CC BY license", "License: CC BY"] if code == "BY" else [f"CC {code}"]
+        yield from _cited(f"CC-{code}", *short, address, *names)
 
 
 def _by_short_name() -> Iterator[Template]:
-    """The ways to cite a licence by its identifier, of which no word may be missing."""
-    for spdx in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "EPL-1.0", "EPL-2.0"):
-        for wording in (f"{spdx} License", f"License: {spdx}", f"licensed under {spdx}"):
-            yield Template(spdx, category_of(spdx), f"{spdx} {wording}", wording)
+    for spdx in ("MIT", "ISC", "BSD", "GPL", "Zlib"):
+        yield from _cited(spdx, f"{spdx} License", f"{spdx} licenses", f"{spdx} licensed", f"License: {spdx}")
+    for spdx in ("MIT", "ISC"):
+        yield from _cited(spdx, f"licensed under {spdx}", f"licensed under the {spdx}")
+    yield from _cited("BSD", "licensed under BSD")
+    for spdx in ("LGPL", "AGPL", "GFDL", "CDDL", "EUPL", "ODbL", "Unlicense", "WTFPL"):
+        yield from _cited(spdx, spdx)
+    # On their own, these letters are also a fuel in several languages.
+    yield from _cited("GPL", *(f"{word} GPL" for word in ("GNU", "the", "under", "and", "or")))
 
 
 def category_of(spdx: str) -> str:
@@ -110,11 +130,31 @@ TEMPLATES = (
     Template("MPL-2.0", "copyleft", "Mozilla 2", "Mozilla Public License, v. 2.0"),
     Template("EPL-1.0", "copyleft", "Eclipse 1", "Eclipse Public License v1.0"),
     Template("EPL-2.0", "copyleft", "Eclipse 2", "Eclipse Public License v2.0"),
-    *_by_short_name(),
-    *_gnu(),
-    *_creative_commons(),
+    Template("Zlib", "permissive", "redistribute freely", _ZLIB),
+    Template("Unlicense", "public_domain", "unencumbered", _UNLICENSE),
     Template("CC0-1.0", "public_domain", "CC0", "CC0 1.0"),
     Template("CC0-1.0", "public_domain", "creativecommons zero", "creativecommons.org/publicdomain/zero/1.0"),
-    Template("Unlicense", "public_domain", "unencumbered", _UNLICENSE),
+    *_cited("CC0-1.0", "under CC0", "CC0 license", "License: CC0", "Creative Commons Zero"),
+    *_cited("BSD-2-Clause", "BSD-2-Clause", "2-clause BSD", "Simplified BSD License"),
+    *_cited("BSD-3-Clause", "BSD-3-Clause", "3-clause BSD", "New BSD License", "Modified BSD License"),
+    *_cited("Apache-2.0", "Apache-2.0 License", "License: Apache-2.0", "licensed under Apache-2.0"),
+    *_cited("MPL-2.0", "MPL-2.0"),
+    *_cited("EPL-1.0", "EPL-1.0 License", "License: EPL-1.0", "under EPL-1.0"),
+    *_cited("EPL-2.0", "EPL-2.0 License", "License: EPL-2.0", "under EPL-2.0"),
+    *_cited("BSL-1.0", "Boost Software License"),
+    *_gnu(),
+    *_creative_commons(),
+    # A name without a version has no more words than with one and comes later, so it gives way to that.
+    *_by_short_name(),
+    *_cited("Apache", "Apache License"),
+    *_cited("Artistic", "under the Artistic License"),
+    *_cited("EPL", "Eclipse Public License"),
+    *_cited("MPL", "Mozilla Public License"),
+    *_cited("OFL", "SIL Open Font License"),
+    *_cited(
+        "LicenseRef-Public-Domain",
+        *(f"{words} the public domain" for words in ("dedicated to", "released into", "This work is in")),
+    ),
+    *_cited("LicenseRef-Proprietary", "Unauthorized copying of this file", "Proprietary and confidential"),
     Template(RESERVATION, "proprietary", "reserved", "All rights reserved"),
 )

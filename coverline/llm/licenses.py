@@ -35,6 +35,8 @@ _SPDX_TERM = re.compile(
 )
 # A reservation of rights this close to a licence is only the start of that licence's header.
 _HEADER_CHARS = 120
+# How many of a template's keys Spark looks for. The others are checked after the alignment.
+_SEARCHED_KEYS = 3
 _NOTICES = "array<struct<license: string, category: string, start: int, end: int, coverage: double>>"
 
 
@@ -59,7 +61,8 @@ def scan_licenses(
         return pa.array(found, returns)
 
     folded = "replace(lower(text), 'licence', 'license')"
-    suspect = let(folded, lambda text: _holds_any(text, [["spdx"], *(keys for _, _, keys in prepared)]))
+    clues = [["spdx"], *(list(dict.fromkeys(keys))[:_SEARCHED_KEYS] for _, _, keys in prepared)]
+    suspect = let(folded, lambda text: _holds_any(text, clues))
     notices = per_batch(docs.sparkSession, scan, _NOTICES)(F.expr(f"IF({suspect}, text, NULL)"))
     categories = array(map(literal, CATEGORIES))
     strictness = each("notices.category", lambda category: f"int(array_position({categories}, {category}))")
@@ -173,7 +176,13 @@ def _holds_any(text: str, key_lists: Sequence[Sequence[str]]) -> str:
     if not all(key_lists):
         return "true"
     options = [
-        f"contains({text}, {literal(first)}) AND {_holds_any(text, [rest for key, *rest in key_lists if key == first])}"
+        f"{_holds(text, first)} AND {_holds_any(text, [rest for key, *rest in key_lists if key == first])}"
         for first in dict.fromkeys(keys[0] for keys in key_lists)
     ]
     return f"({' OR '.join(options) or 'false'})"
+
+
+def _holds(text: str, key: str) -> str:
+    """Keys such as ``mit`` and ``cc`` are part of common words, so a text that has the letters is searched again."""
+    alike = "[0-9]" if key.isdigit() else "[a-z]"
+    return f"contains({text}, {literal(key)}) AND {text} RLIKE {literal(f'{key}(?!{alike})(?<!{alike}{key})')}"

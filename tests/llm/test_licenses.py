@@ -60,8 +60,9 @@ def test_edited_repeated_and_look_alike_notices(spark):
         "CC BY-NC 4.0, and the code is under the MIT license": ["CC-BY-NC-4.0", "MIT"],
         " ".join(MIT.split()[::-1]): [],
         MIT[:200]: [],
-        "the GNU General Public License, version 1, has 3 parts": [],
+        "the GNU General Public License, version 1, has 3 parts": ["GPL-1.0"],
         "a license to study under the staff of MIT": [],
+        "Send the cc by mail. Une voiture au GPL. Install Apache 2.0 first. Allow me some artistic license.": [],
     }
     found = by_id(scan_licenses(numbered(spark, cases)))
     assert [[notice["license"] for notice in found[at]["notices"]] for at in sorted(found)] == list(cases.values())
@@ -82,6 +83,22 @@ def test_notices_as_they_stand_in_real_files(spark):
         "Licensed under the Apache 2.0 license": ("Apache-2.0", "permissive"),
         "CC BY-NC 2.5": ("CC-BY-NC-2.5", "restricted"),
         "https://creativecommons.org/licenses/by-sa/4.0/": ("CC-BY-SA-4.0", "copyleft"),
+        "Dual licensed under the MIT and GPL licenses": ("MIT,GPL", "copyleft"),
+        "Released under the MIT license or the GNU LGPL": ("MIT,LGPL", "copyleft"),
+        "GNU General Public License v3.0": ("GPL-3.0", "copyleft"),
+        "Licensed under the GPL": ("GPL", "copyleft"),
+        "Licensed under the GNU GPL version 2 or later": ("GPL-2.0", "copyleft"),
+        "under the terms of the GNU General Public License": ("GPL", "copyleft"),
+        "GNU Lesser General Public License, version 2.1": ("LGPL-2.1", "copyleft"),
+        "under the GNU Free Documentation License": ("GFDL", "copyleft"),
+        "Text is available under the Creative Commons Attribution-Share Alike License": ("CC-BY-SA", "copyleft"),
+        "Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported": ("CC-BY-NC-ND-3.0", "restricted"),
+        "Photo under CC BY-NC": ("CC-BY-NC", "restricted"),
+        "Licensed under BSD-3-Clause": ("BSD-3-Clause", "permissive"),
+        "under the 2-clause BSD license": ("BSD-2-Clause", "permissive"),
+        "Distributed under the Boost Software License, Version 1.0": ("BSL-1.0", "permissive"),
+        "This work is in the public domain": ("LicenseRef-Public-Domain", "public_domain"),
+        "Proprietary and confidential": ("LicenseRef-Proprietary", "proprietary"),
     }
     found = sorted(by_id(scan_licenses(numbered(spark, cases))).items())
     names = [(",".join(notice["license"] for notice in row["notices"]), row["license_category"]) for _, row in found]
@@ -94,11 +111,12 @@ def test_the_scan_equals_aligning_every_template_at_every_offset(spark, monkeypa
     def damaged(template):
         return " ".join(word if generator.random() > 0.08 else "edit" for word in template.text.split())
 
-    texts = [f" {prose(at, 30)} ".join(map(damaged, generator.sample(TEMPLATES[:60], 3))) for at in range(40)]
+    pools = enumerate([TEMPLATES[:60]] * 40 + [TEMPLATES] * 40)
+    texts = [f" {prose(at, 30)} ".join(map(damaged, generator.sample(pool, 3))) for at, pool in pools]
     found = by_id(scan_licenses(numbered(spark, texts)))
     monkeypatch.setattr(licenses, "_promising_starts", lambda words, *_: range(len(words)))
     prepared = [(template, licenses._words(template.text), licenses._words(template.keys)) for template in TEMPLATES]
-    assert [found[at]["notices"] for at in range(40)] == [licenses._notices(text, prepared, 0.8, 1.3) for text in texts]
+    assert [found[at]["notices"] for at in range(80)] == [licenses._notices(text, prepared, 0.8, 1.3) for text in texts]
 
 
 def test_the_earlier_of_equal_templates_wins(spark):
