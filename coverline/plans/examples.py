@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +12,7 @@ from coverline.models.components import fit_component_lasso, principal_axes
 from coverline.models.moments import moments_by_fold, moments_of
 from coverline.operators.splits import with_folds, with_holdout
 from coverline.sources import feature_files
-from coverline.sources.feature_files import INPUTS
+from coverline.sources.feature_files import INPUTS, LABEL_FIELD
 from coverline.sources.store import publish
 from coverline.sources.tables import read_table, small_table
 from coverline.sources.text_files import TextFiles, split_files, whole_files
@@ -47,18 +49,26 @@ def pca_lasso_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(predicted, {"line_no": "int(line_no)"})
 
 
-def pca_lasso_folder(spark: SparkSession, folder: str, *, separator: str = ",") -> DataFrame:
-    """``pca_lasso_predictions`` for a delimited file of any size, or a folder of them."""
-    return _predict_held_out(feature_files.identified(split_files(spark, folder), separator))
+def pca_lasso_folder(
+    spark: SparkSession, folder: str, *, separator: str = ",", label: str = LABEL_FIELD, inputs: Sequence[str] = ()
+) -> DataFrame:
+    """``pca_lasso_predictions`` for a delimited file of any size, or a folder of them.
+
+    The ``inputs`` are by default all columns of the first file but the ``label``.
+    """
+    files = feature_files.identified(split_files(spark, folder), separator)
+    return _predict_held_out(files, inputs or feature_files.header_inputs(files, label), label)
 
 
-def _examples(files: TextFiles) -> DataFrame:
-    return feature_files.accepted_examples(materialize(feature_files.judge_examples(files)))
+def _examples(files: TextFiles, inputs: Sequence[str] = INPUTS, label: str = LABEL_FIELD) -> DataFrame:
+    return feature_files.accepted_examples(materialize(feature_files.judge_examples(files, inputs, label)))
 
 
-def _predict_held_out(files: TextFiles) -> DataFrame:
-    examples = with_holdout(_examples(files), _KEY, HOLDOUT_SHARE)
-    folds = moments_by_fold(with_folds(examples.where("NOT held_out"), _KEY, FOLDS), [*INPUTS, "label"], FOLDS)
-    model, alpha = fit_component_lasso(folds, INPUTS)
+def _predict_held_out(files: TextFiles, inputs: Sequence[str] = INPUTS, label: str = LABEL_FIELD) -> DataFrame:
+    # The files' own names could clash with the columns that are added here.
+    numbered = [f"x{number}" for number in range(1, len(inputs) + 1)]
+    examples = with_holdout(_examples(files, inputs, label).toDF(*_KEY, "label", *numbered), _KEY, HOLDOUT_SHARE)
+    folds = moments_by_fold(with_folds(examples.where("NOT held_out"), _KEY, FOLDS), [*numbered, "label"], FOLDS)
+    model, alpha = fit_component_lasso(folds, numbered)
     prediction = f"IF(held_out, {model.prediction()}, NULL) AS prediction"
     return examples.selectExpr(*_KEY, "label", "held_out", prediction, f"{literal(alpha)} AS alpha")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -143,14 +144,20 @@ def export_market_lines(
 
 
 def read_feature_folder(
-    spark: SparkSession, folder: str, output: str | None = None, *, separator: str = ","
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    separator: str = ",",
+    label: str = feature_files.LABEL_FIELD,
+    inputs: Sequence[str] = (),
 ) -> DataFrame:
-    """Load a delimited all-number file of any size, or a folder of them, as examples whose label is ``class``.
+    """Load a delimited all-number file of any size, or a folder of them, as examples with a ``label``.
 
-    Publishes ``examples`` and ``rejected_lines``.
+    The ``inputs`` are by default all other columns of the first file. Publishes ``examples`` and ``rejected_lines``.
     """
-    store = Store(spark, output)
-    lines = materialize(feature_files.judge_examples(feature_files.identified(split_files(spark, folder), separator)))
+    store, files = Store(spark, output), feature_files.identified(split_files(spark, folder), separator)
+    lines = materialize(feature_files.judge_examples(files, inputs or feature_files.header_inputs(files, label), label))
     store.quarantine("rejected_lines", feature_files.rejected_examples(lines))
     store.write("examples", feature_files.accepted_examples(lines))
     store.commit()
@@ -161,7 +168,7 @@ def read_feature_files(spark: SparkSession, data_dir: str, output: str | None =
     """Restore the archived feature files to a folder and load them with ``read_feature_folder``."""
     folder = f"{scratch_folder(spark)}/examples"
     feature_files.unpack_feature_files(read_table(spark, data_dir, "feature_files"), folder)
-    return derive(read_feature_folder(spark, folder, output), _SHORT_LINE_NO)
+    return derive(read_feature_folder(spark, folder, output, inputs=feature_files.INPUTS), _SHORT_LINE_NO)
 
 
 def grade_vector_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

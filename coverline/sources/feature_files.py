@@ -1,4 +1,4 @@
-"""Delimited all-number files of training examples, whose column ``class`` is the label.
+"""Delimited all-number files of training examples, in which one column is the label and others are the inputs.
 
 The files come as a table with one row per file, or from a folder. In a folder, a file may be named
 ``file<file_id>_sep<separator in hexadecimal>.txt``. Any other file has the default separator and is
@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from coverline.functions import delimited, numbers
-from coverline.functions.sql import derive, literal, quote
+from coverline.functions.sql import derive, literal, struct
 from coverline.sources.text_files import TextFiles, write_files
 
 LABEL_FIELD = "class"
 INPUTS = tuple(f"x{number}" for number in range(1, 9))
 
+_OWN_COLUMNS = ("file_id", "line_no", "label")
 _TAGGED_NAME = literal(r"/file(-?[0-9]+)_sep([0-9A-F]*)\.txt\z")
 
 
@@ -35,30 +36,49 @@ def unpack_feature_files(files: DataFrame, folder: str) -> None:
     write_files(derive(files, {"file_name": "concat('file', file_id, '_sep', hex(field_sep), '.txt')"}), folder)
 
 
-def judge_examples(files: TextFiles, inputs: Sequence[str] = INPUTS) -> DataFrame:
-    """Every non-empty line after a header, with its ``label`` and inputs or else a ``reject_reason``."""
-    separated = files.described(pattern=delimited.separator_pattern("field_sep"))
-    named = separated.described(names="transform(split(header, pattern), name -> trim(name))")
-    lines = named.described(positions=delimited.positions("names", (LABEL_FIELD, *inputs)), width="size(names)").lines()
-    lines = derive(lines.where("line_no > 1 AND line <> ''"), {"fields": "split(line, pattern)"})
+def header_inputs(files: TextFiles, label: str = LABEL_FIELD) -> tuple[str, ...]:
+    """The other named columns of the first file in a folder that has the label, in their order."""
+    labelled = _named(files).files.where(f"array_contains(names, {literal(label)})")
+    names = labelled.selectExpr("min_by(names, file_path)").first()[0] or ()
+    inputs = tuple(name for name in dict.fromkeys(names) if name not in ("", label))
+    if not inputs:
+        raise ValueError(f"no header has the column {label} and another one; is the separator right?")
+    return inputs
+
+
+def judge_examples(files: TextFiles, inputs: Sequence[str] = INPUTS, label: str = LABEL_FIELD) -> DataFrame:
+    """Every non-empty line after a header, with its ``example`` or else a ``reject_reason``.
+
+    Columns that are neither the label nor an input may hold anything.
+    """
+    if len({name.lower() for name in (*_OWN_COLUMNS, *inputs)}) < len(_OWN_COLUMNS) + len(inputs):
+        raise ValueError(f"inputs must differ in more than case from each other and from {', '.join(_OWN_COLUMNS)}")
+    described = _named(files).described(positions=delimited.positions("names", (label, *inputs)), width="size(names)")
+    lines = derive(described.lines().where("line_no > 1 AND line <> ''"), {"fields": "split(line, pattern)"})
     values = {
-        name: numbers.decimal_number(f"trim(get(fields, positions[{index}]))")
-        for index, name in enumerate(("label", *inputs))
+        f"value_{index}": numbers.decimal_number(f"trim(get(fields, positions[{index}]))")
+        for index in range(1 + len(inputs))
     }
     reason = f"""CASE
         WHEN array_contains(positions, -1) THEN 'missing_column'
         WHEN size(fields) <> width THEN 'field_count'
-        WHEN {" OR ".join(f"{quote(name)} IS NULL" for name in values)} THEN 'not_a_number' END"""
+        WHEN {" OR ".join(f"{name} IS NULL" for name in values)} THEN 'not_a_number' END"""
+    example = struct(dict(zip(("label", *inputs), values)))
     return derive(derive(lines, values), {"reject_reason": reason}).selectExpr(
-        "file_id", "line_no", *map(quote, values), "reject_reason", "IF(reject_reason IS NULL, NULL, line) AS line"
+        "file_id", "line_no", f"{example} AS example", "reject_reason", "IF(reject_reason IS NULL, NULL, line) AS line"
     )
 
 
 def accepted_examples(lines: DataFrame) -> DataFrame:
-    """The judged lines that are complete examples."""
-    return lines.where("reject_reason IS NULL").drop("reject_reason", "line")
+    """The judged lines that are complete examples: ``file_id``, ``line_no``, ``label`` and then the inputs."""
+    return lines.where("reject_reason IS NULL").select("file_id", "line_no", "example.*")
 
 
 def rejected_examples(lines: DataFrame) -> DataFrame:
     """The judged lines for quarantine."""
     return lines.where("reject_reason IS NOT NULL").selectExpr("file_id", "line_no", "reject_reason AS reason", "line")
+
+
+def _named(files: TextFiles) -> TextFiles:
+    separated = files.described(pattern=delimited.separator_pattern("field_sep"))
+    return separated.described(names="transform(split(header, pattern), name -> trim(name))")

@@ -21,6 +21,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from coverline.functions.sql import quote
 from coverline.sources import patches
 from coverline.sources.folders import Folder
 from coverline.sources.tables import small_table
@@ -151,7 +152,7 @@ class Store:
         if not folders:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).selectExpr(*schema.names)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).selectExpr(*map(quote, schema.names))
 
     def _write_parquet(self, name: str, df: DataFrame, split_by: str | None = None) -> list[str]:
         folder = self._new_folder(name)

@@ -1,7 +1,7 @@
 """Text files as numbered lines, each with its file's header, and tables of files as folders.
 
-There are two ways to the same lines. :func:`split_files` reads files of any size, many tasks sharing each.
-:func:`whole_files` is for texts that are one value already: the rows of a table, or the files of a stream.
+There are two ways to the same lines. :func:`split_files` reads files of any size, many tasks sharing each, and its two
+halves do so for a stream. :func:`whole_files` is for texts that are one value already: the rows of a table.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -60,21 +60,28 @@ def whole_files(files: DataFrame) -> TextFiles:
 
 
 def split_files(spark: SparkSession, path: str) -> TextFiles:
-    """A file, or the files under a folder, each with ``file_path`` and ``modified_at``. Empty files are left out.
+    """A file, or the files under a folder, each with ``file_path`` and ``modified_at``. Empty files are left out."""
+    return from_splits(split_lines(spark.read, path))
+
+
+def split_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The unnumbered lines under a path, each with its file and its split. No file spans two batches of a stream."""
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_path",
+        "_metadata.file_size AS file_size",
+        "_metadata.file_modification_time AS modified_at",
+        "_metadata.file_block_start AS split",
+        "value",
+    )
+
+
+def from_splits(lines: DataFrame) -> TextFiles:
+    """The files of some :func:`split_lines`, which must still lie as they were read.
 
     Each task numbers the lines of the splits that it reads. A line's place in its file then follows from the line
     counts of the splits before its own, so nothing is sorted and no task holds a file. The files are read once.
     """
-    read = stored(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS file_path",
-            "_metadata.file_size AS file_size",
-            "_metadata.file_modification_time AS modified_at",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS serial",
-            "value",
-        )
-    )
+    read = stored(derive(lines, {"serial": "monotonically_increasing_id()"}))
     counts = {"first": "min(serial)", "n": "count(*)", "size": "sum(octet_length(value) + 1L)"}
     splits = stored(
         aggregate(read, ["file_path", "file_size", "modified_at", "split"], counts).selectExpr(
@@ -98,13 +105,6 @@ def split_files(spark: SparkSession, path: str) -> TextFiles:
     return TextFiles(stored(first_lines.selectExpr("file_path", "modified_at", f"{_EXACT_LINE} AS header")), expand)
 
 
-def stream_files(reader: DataStreamReader, folder: str) -> DataFrame:
-    """``file_path``, ``modified_at`` and ``file_text`` of every file that lands in a folder, up to 2 GB."""
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_path", "_metadata.file_modification_time AS modified_at", "value AS file_text"
-    )
-
-
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``file_text`` byte for byte to its ``file_name`` in a folder, unless that file exists.
 

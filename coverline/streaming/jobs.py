@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverline.functions.sql import derive
 from coverline.operators import games, maintenance, pages
 from coverline.operators.maintenance import GAMES
 from coverline.operators.relational import spread
@@ -14,7 +15,7 @@ from coverline.schema import GAME_FIELDS
 from coverline.sources import game_files
 from coverline.sources.store import Store
 from coverline.sources.tables import read_table
-from coverline.sources.text_files import stream_files, whole_files
+from coverline.sources.text_files import from_splits, split_lines
 from coverline.streaming.feeds import MAX_FILES, file_reader, files_per_batch, run_batches, table_feed
 from coverline.workspace import materialize, scratch_folder
 
@@ -128,20 +129,20 @@ def stream_game_folder(
 ) -> DataFrame:
     """Merge each CSV export that lands in a folder into ``games`` once, and count how often each game was seen.
 
-    In the quarantine a file is called by its path, or by its ``file_name`` in ``names``.
+    An export may have any size. In the quarantine it is called by its path, or by its ``file_name`` in ``names``.
     """
     store = Store(spark, output)
 
-    def apply(files: DataFrame) -> None:
-        lines = materialize(game_files.judge_lines(game_files.identified(whole_files(files), default_league)))
+    def apply(batch: DataFrame) -> None:
+        lines = materialize(game_files.judge_lines(game_files.identified(from_splits(batch), default_league)))
         store.quarantine("rejected_lines", game_files.rejected_lines(lines, names), append=True)
         maintenance.apply_export_lines(store, lines)
         maintenance.count_sightings(store, lines)
 
-    run_batches("exports", stream_files(file_reader(spark, max_files), folder), store, apply, follow)
+    run_batches("exports", split_lines(file_reader(spark, max_files), folder), store, apply, follow)
     counted = store.read(GAMES).join(store.read("sightings"), [*game_files.GAME_KEY, "season"])
     result = ("played", "home_score", "away_score", "vegasline")
-    return counted.selectExpr(*game_files.GAME_KEY, *result, "file_id", "int(line_no) AS line_no", "sightings")
+    return counted.selectExpr(*game_files.GAME_KEY, *result, "file_id", "line_no", "sightings")
 
 
 def stream_game_files(
@@ -151,4 +152,5 @@ def stream_game_files(
     files, output = read_table(spark, data_dir, "game_files"), output or scratch_folder(spark)
     game_files.unpack_game_files(files, f"{output}/exports")
     limit = files_per_batch(files.count(), batches, max_files)
-    return stream_game_folder(spark, f"{output}/exports", output, max_files=limit, names=files)
+    counted = stream_game_folder(spark, f"{output}/exports", output, max_files=limit, names=files)
+    return derive(counted, {"line_no": "int(line_no)"})

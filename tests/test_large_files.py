@@ -8,11 +8,12 @@ from pathlib import Path
 
 import pytest
 
-from coverline.plans import games, ingest
+from coverline.plans import examples, games, ingest
 from coverline.schema import SCRAPE
 from coverline.sources import text_files
 from coverline.sources.store import Store
 from coverline.sources.tables import small_table
+from coverline.streaming import jobs
 from tests.support.awkward import export_text
 from tests.support.tables import (
     assert_same_rows,
@@ -60,6 +61,42 @@ def test_one_feature_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
     assert all(row["line_no"] == row["label"] for row in found)
 
 
+def test_a_feature_file_may_have_any_columns(spark, tmp_path):
+    rows = [(number, number % 7, number % 5, number % 3) for number in range(200)]
+    lines = [f"row {at};{line};{3 * line - fold + 1};{fold};{odd}" for at, line, fold, odd in rows]
+    (tmp_path / "a.txt").write_text("\n".join([";line;margin; fold ;odd `name.", *lines]))
+    (tmp_path / "b.txt").write_text("fold;margin;line\n1;2;3")
+    options = {"separator": ";", "label": "margin"}
+
+    found = ingest.read_feature_folder(spark, str(tmp_path), **options).drop("file_id")
+    assert found.columns == ["line_no", "label", "line", "fold", "odd `name."]
+    assert sorted(found.collect()) == [(at + 2, 3 * line - fold + 1, line, fold, odd) for at, line, fold, odd in rows]
+    assert ingest.read_feature_folder(spark, str(tmp_path), inputs=["line"], **options).count() == 201
+    held_out = rows_of(examples.pca_lasso_folder(spark, str(tmp_path), **options).where("held_out"))
+    assert len(held_out) > 20 and all(abs(row["prediction"] - row["label"]) < 0.05 for row in held_out)
+
+
+def test_a_feature_file_without_the_label_or_with_clashing_names_is_refused(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("class,Label\n1,2")
+    for label, reason in (("margin", "no header has the column margin"), ("class", "more than case")):
+        with pytest.raises(ValueError, match=reason):
+            ingest.read_feature_folder(spark, str(tmp_path), label=label)
+
+
+def test_an_export_that_lands_in_a_watched_folder_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    tasks, number_lines = [], jobs.from_splits
+    monkeypatch.setattr(jobs, "from_splits", lambda df: tasks.append(df.rdd.getNumPartitions()) or number_lines(df))
+    records = [scrape(number, away=f"Team {number % 300}", home_score=number) for number in range(2, 602)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "games.csv").write_text(export_text(records) + "short\n")
+    with in_splits_of(spark, 10_000):
+        found = rows_of(jobs.stream_game_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")))
+    assert len(tasks) == 1 and tasks[0] > 5
+    expected = [{"line_no": number, "home_score": number, "sightings": 2} for number in range(302, 602)]
+    assert_same_rows(only(found, expected[0]), expected)
+    assert [row["line_no"] for row in rows_of(Store(spark, str(tmp_path / "out")).read("rejected_lines"))] == [602]
+
+
 def test_an_archive_gives_the_games_of_its_records_and_one_ordered_export(spark, awkward_dir, tmp_path):
     records = [
         {name: re.sub("[\r\n]", " ", value) or None if isinstance(value, str) else value for name, value in row.items()}
