@@ -6,20 +6,21 @@
 3. The candidates become a trie. In each batch of texts, all word positions start at the root and advance together, a
    word per level. The states that they reach are counted with ``bincount``, and Spark sums the tasks' counts.
 
-The trie has a bounded size. If the candidates outgrow it, it keeps those of the heaviest buckets, and the phrases that
-it does not accept are counted per batch and summed by name. The result is the same.
+The trie has a bounded size. If the candidates outgrow it, it keeps those of the heaviest buckets. The others are told
+from rare phrases by a bitmap of the heavy buckets, and are summed by name. The result is the same.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,8 +43,13 @@ _FEWEST_BUCKET_BITS, _MOST_BUCKET_BITS = 19, 32
 # A candidate that is longer than this takes the room of several in the trie.
 _PHRASE_BYTES = 40
 _PROPOSALS_AT_ONCE = 64
+# The bitmap takes at most 32 MB. Spark builds it in parts of a fixed number of places.
+_MOST_BITMAP_BITS, _BITMAP_PART = 28, 2**15
+_NAMES_AT_ONCE = 250_000
+_TEXT_BYTES_PER_ADDER = 64 * 2**20
 _NAME = ["lang", "phrase"]
-_COUNTS = f"{PACKED}, lang string, phrase string, n bigint"
+_NAMED_COUNTS = "lang string, phrase string, n bigint"
+_COUNTS = f"{PACKED}, lang string, n bigint, adder int, parcel binary"
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
@@ -59,19 +65,20 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, trie_phras
     if min(min_count, max_words, trie_phrases) < 1:
         raise ValueError("the least count, the most words and the size of the trie must be positive")
     texts = docs.selectExpr("make_valid_utf8(coalesce(string(lang), 'und')) AS lang", f"{readable()} AS text")
-    n_buckets = (texts.selectExpr("sum(octet_length(text))").first()[0] or 0) // _TEXT_BYTES_PER_BUCKET
-    bits = min(max(n_buckets.bit_length(), _FEWEST_BUCKET_BITS), _MOST_BUCKET_BITS)
+    size = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
+    bits = min(max((size // _TEXT_BYTES_PER_BUCKET).bit_length(), _FEWEST_BUCKET_BITS), _MOST_BUCKET_BITS)
 
     heavy = stored(_heavy_buckets(texts, bits, min_count, max_words))
-    n_heavy, occurrences = heavy.selectExpr("count(*)", "sum(n)").first()
-    if n_heavy > trie_phrases:
-        heavy = heavy.where(f"n > {occurrences // trie_phrases}")
-    candidates = stored(_candidates(texts, heavy.select("key").toArrow()["key"].to_numpy(), bits, max_words))
+    n_heavy = heavy.count()
+    # A bucket may hold several candidates, or long ones, so some room is left.
+    heaviest = _heaviest(heavy, trie_phrases // 2) if n_heavy > trie_phrases else heavy
+    candidates = stored(_candidates(texts, heaviest.select("key").toArrow()["key"].to_numpy(), bits, max_words))
     room = f"1 + (octet_length(lang) + octet_length(phrase)) DIV {_PHRASE_BYTES}"
     needed = candidates.selectExpr(f"sum({room})").first()[0] or 0
     if needed > trie_phrases:
         candidates = candidates.where(f"{room} = 1").limit(trie_phrases)
-    return _count(texts, candidates.toArrow(), max(n_heavy, needed) <= trie_phrases, min_count, max_words)
+    overflow = _Overflow.of(heavy, bits, size) if max(n_heavy, needed) > trie_phrases else None
+    return _count(texts, candidates.toArrow(), overflow, min_count, max_words)
 
 
 @dataclass(frozen=True)
@@ -124,6 +131,13 @@ def _heavy_buckets(texts: DataFrame, bits: int, min_count: int, max_words: int)
     return tally.totals(map_batches(texts, scatter, PACKED), min_count)
 
 
+def _heaviest(buckets: DataFrame, most: int) -> DataFrame:
+    """At most so many buckets: those above the lowest count that allows it."""
+    reached = buckets.groupBy("n").count().selectExpr("n", "sum(count) OVER (ORDER BY n DESC) AS buckets")
+    too_low = reached.where(f"buckets > {most}").selectExpr("nvl(max(n), 0)").first()[0]
+    return buckets.where(f"n > {too_low}")
+
+
 def _candidates(texts: DataFrame, heavy: np.ndarray, bits: int, max_words: int) -> DataFrame:
     """``lang`` and ``phrase`` of the candidates.
 
@@ -177,35 +191,115 @@ def _trie(candidates: pa.Table, max_words: int) -> tuple[pa.Array, DoubleArray]:
     return coded.dictionary.take(most_used).cast(pa.string()), DoubleArray.of(paths)
 
 
-def _count(texts: DataFrame, candidates: pa.Table, complete: bool, min_count: int, max_words: int) -> DataFrame:
-    """Walk the candidates' trie over all texts. Unless they are ``complete``, other phrases are counted by name."""
+@dataclass(frozen=True)
+class _Overflow:
+    """The way of the candidates that the trie has no room for: a bitmap admits them, and ``adders`` tasks sum them.
+
+    Neighbouring buckets may share a place in the bitmap. That admits some rare phrases, but bars no frequent one.
+    """
+
+    bitmap: np.ndarray
+    bits: int
+    adders: int
+
+    @classmethod
+    def of(cls, heavy: DataFrame, bucket_bits: int, text_bytes: int) -> _Overflow:
+        bits = min(bucket_bits, _MOST_BITMAP_BITS)
+        place = f"shiftright(key, {bucket_bits - bits})"
+        places = heavy.selectExpr(f"{place} DIV {_BITMAP_PART} AS part", f"{place} % {_BITMAP_PART} AS place")
+        bitmap = np.zeros((max(1, 2**bits // _BITMAP_PART), _BITMAP_PART // 8), np.uint8)
+        for part, marks in aggregate(places, ["part"], {"marks": "bitmap_construct_agg(place)"}).collect():
+            bitmap[part] = np.frombuffer(marks, np.uint8)
+        cores = heavy.sparkSession.sparkContext.defaultParallelism
+        return cls(bitmap.ravel(), bits, max(cores, text_bytes // _TEXT_BYTES_PER_ADDER))
+
+    def admits(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the phrases with these hashes may be frequent."""
+        places = _buckets(hashes, self.bits)
+        return (self.bitmap[places >> 3] >> (places & 7) & 1).astype(bool)
+
+
+def _summed(counts: Iterable[pa.Table], by: list[str]) -> pa.Table:
+    sums = pa.concat_tables(counts).group_by(by, use_threads=False).aggregate([("n", "sum")])
+    return sums.select([*by, "n_sum"]).rename_columns([*by, "n"])
+
+
+def _parcels(counts: Iterable[pa.Table]) -> dict[str, list]:
+    """Each ``adder`` and its counts as one compressed ``parcel``, which is a fraction of the size of as many rows."""
+    sums = _summed(counts, ["adder", *_NAME]).sort_by("adder")
+    adders, sizes = np.unique(sums["adder"], return_counts=True)
+    layout = {"use_dictionary": ["lang", "n"], "column_encoding": {"phrase": "DELTA_LENGTH_BYTE_ARRAY"}}
+    parcels = []
+    for start, size in zip(bounds_of(sizes), sizes):
+        own, parcel = sums.slice(start, size).drop_columns("adder"), pa.BufferOutputStream()
+        pq.write_table(own, parcel, compression="zstd", write_statistics=False, store_schema=False, **layout)
+        parcels.append(parcel.getvalue().to_pybytes())
+    return {"adder": adders.tolist(), "parcel": parcels}
+
+
+def _add_parcels(parcels: DataFrame, adders: int, min_count: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of the phrases whose counts in all parcels reach ``min_count``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, unsummed = [], 0
+        for parcel in itertools.chain.from_iterable(batch["parcel"] for batch in batches):
+            counts.append(pq.ParquetFile(parcel.as_buffer()).read(use_threads=False))
+            unsummed += len(counts[-1])
+            if unsummed > max(_NAMES_AT_ONCE, len(counts[0])):
+                counts, unsummed = [_summed(counts, _NAME)], 0
+        if counts:
+            sums = _summed(counts, _NAME)
+            yield from sums.filter(pc.greater_equal(sums["n"], min_count)).to_batches()
+
+    return map_batches(parcels.select("adder", "parcel").repartitionById(adders, "adder"), add, _NAMED_COUNTS)
+
+
+def _count(
+    texts: DataFrame, candidates: pa.Table, overflow: _Overflow | None, min_count: int, max_words: int
+) -> DataFrame:
+    """Walk the candidates' trie over all texts, and count the phrases of the ``overflow``, if any, by name."""
     vocabulary, built = _trie(candidates, max_words)
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, *built))
+    context = texts.sparkSession.sparkContext
+    shared, shared_overflow = context.broadcast((vocabulary, *built)), overflow and context.broadcast(vars(overflow))
     tally, schema = Tally.of(len(built.base), shuffle_tasks(texts)), to_arrow_schema(StructType.fromDDL(_COUNTS))
 
     def rows(**columns) -> pa.RecordBatch:
-        """Packed counts of states, or counts by name. The columns of the other kind are null."""
+        """Packed counts of states, numbers of words, or parcels. The columns of the other kinds are null."""
         missing = [None] * max(map(len, columns.values()))
         return pa.record_batch([pa.array(columns.get(field.name, missing), field.type) for field in schema], schema)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, trie = shared.value[0], DoubleArray(*shared.value[1:])
         index, visits = pd.Index(names.to_numpy(zero_copy_only=False), object), np.zeros(len(trie.base), np.int64)
+        rest, waiting = shared_overflow and _Overflow(**shared_overflow.value), []
         for text in map(_Positions.of, batches):
             symbols = 1 + index.get_indexer(pd.Index(text.names.to_numpy(zero_copy_only=False), object))
             sizes = np.bincount(text.langs)
-            yield rows(lang=text.names[: len(sizes)], phrase=[""] * len(sizes), n=sizes)
+            yield rows(lang=text.names[: len(sizes)], n=sizes)
             at = np.arange(len(text.words))
             states = trie.advance(np.full(len(sizes), ROOT), symbols[: len(sizes)])[text.langs]
+            if rest:
+                name_hashes = hash_values(text.names)
+                hashes = name_hashes[text.langs]
             for level in range(max_words):
                 states = trie.advance(states, symbols[text.words[at + level]])
                 visits += np.bincount(states, minlength=len(visits))
-                if not complete:
-                    others = text.spelled(at[states == DEAD], level + 1).group_by(_NAME, use_threads=False)
-                    for counted in others.aggregate([([], "count_all")]).to_batches():
-                        yield rows(lang=counted["lang"], phrase=counted["phrase"], n=counted["count_all"])
-                going_on = (text.room[at] > level + 1) & ((states != DEAD) | (not complete))
+                alive = states != DEAD
+                if rest:
+                    hashes[at] = combine(hashes[at], name_hashes[text.words[at + level]])
+                    admitted = rest.admits(hashes[at])
+                    others = at[admitted & ~alive]
+                    named = text.spelled(others, level + 1).append_column("n", [np.ones(len(others), np.int64)])
+                    waiting.append(named.append_column("adder", [_buckets(hashes[others], 32) % rest.adders]))
+                    at, states = at[admitted], states[admitted]
+                    alive = np.diff(at, append=-1) == 1
+                going_on = alive & (text.room[at] > level + 1)
                 at, states = at[going_on], states[going_on]
+            if sum(map(len, waiting)) >= _NAMES_AT_ONCE:
+                yield rows(**_parcels(waiting))
+                waiting = []
+        if any(map(len, waiting)):
+            yield rows(**_parcels(waiting))
         accepted = ROOT + np.flatnonzero(visits[ROOT:])
         yield rows(**tally.pack(accepted, visits[accepted]))
 
@@ -219,6 +313,8 @@ def _count(texts: DataFrame, candidates: pa.Table, complete: bool, min_count: in
 
     shards = stored(map_batches(texts, walk, _COUNTS))
     by_state = stored(tally.totals(shards.where("block IS NOT NULL"), min_count))
-    by_name = aggregate(shards.where("block IS NULL"), _NAME, {"n": "sum(n)"})
-    spelled = map_batches(by_state, spell, "lang string, phrase string, n bigint")
-    return stored(spelled.union(by_name.where(f"n >= IF(phrase = '', 1, {min_count})")))
+    words = aggregate(shards.where("n > 0"), ["lang"], {"n": "sum(n)"}).selectExpr("lang", "'' AS phrase", "n")
+    counts = map_batches(by_state, spell, _NAMED_COUNTS).union(words)
+    if overflow:
+        counts = counts.union(stored(_add_parcels(shards.where("adder IS NOT NULL"), overflow.adders, min_count)))
+    return stored(counts)

@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -100,6 +101,25 @@ def test_counts_are_exact_whatever_the_trie_may_hold(spark, corpus, monkeypatch,
     assert len(expected) < sizes[0] <= trie_phrases if trie_phrases > 300 else sizes[0] <= trie_phrases
 
 
+def test_rare_phrases_are_not_written_out_when_the_trie_is_full(spark, monkeypatch):
+    written, store = [], phrases.stored
+    monkeypatch.setattr(phrases, "stored", lambda table: written.append(store(table)) or written[-1])
+    # Made up for the test: 200,000 phrases that occur once, around a few frequent ones.
+    docs = [(" ".join(f"w{doc}x{word}" for word in range(500)) + " in new york city", "en") for doc in range(100)]
+    counts = phrases.frequent_phrases(small_table(spark, docs, DOCS).repartition(2), 30, 4, trie_phrases=4)
+    expected = [{"lang": "en", "phrase": " ".join(key[1]), "n": n} for key, n in every_phrase(docs).items() if n >= 30]
+    assert_same_rows(counts, expected)
+    assert sum(Path.from_uri(file).stat().st_size for table in written for file in table.inputFiles()) < 50_000
+
+
+def test_counts_are_exact_when_buckets_share_the_bitmap_and_parcels_are_many(spark, corpus, monkeypatch):
+    monkeypatch.setattr(phrases, "_MOST_BITMAP_BITS", 16)
+    monkeypatch.setattr(phrases, "_NAMES_AT_ONCE", 10)
+    counts = every_phrase(corpus).items()
+    expected = [{"lang": lang, "phrase": " ".join(words), "n": n} for (lang, words), n in counts if n >= 4 or not words]
+    assert_same_rows(phrases.frequent_phrases(small_table(spark, corpus, DOCS).repartition(3), 4, 4, 300), expected)
+
+
 @pytest.mark.parametrize("top", [7, 2000])
 def test_collocations_equal_those_of_plain_counting(spark, corpus, top):
     docs = with_clashes(small_table(spark, corpus, DOCS)).selectExpr("*", "1 AS phrase", "2 AS n").repartition(3)
