@@ -15,17 +15,25 @@ from coverline.sources.store import Store
 from coverline.sources.tables import conform, read_table, small_table, table_path
 
 MAX_FILES = 256
+MAX_BYTES = 2**30
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-def file_reader(spark: SparkSession, max_files: int) -> DataStreamReader:
-    """A reader that takes up to ``max_files`` per batch, however old they are when they land."""
+
+def file_reader(spark: SparkSession, max_files: int | None, max_bytes: int = MAX_BYTES) -> DataStreamReader:
+    """A reader that takes up to ``max_files`` per batch, or else ``max_bytes``, however old they are when they land."""
+    # By default Spark starts a task for every file of a batch, only to look up its size. A set value stays.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, str(4 * spark.sparkContext.defaultParallelism))
+    limit = {"maxBytesPerTrigger": max_bytes} if max_files is None else {"maxFilesPerTrigger": max_files}
     # By default Spark ignores a file that was last modified a week before the newest one it has seen.
-    return spark.readStream.option("maxFileAge", "36500d").option("maxFilesPerTrigger", max_files)
+    return spark.readStream.options(maxFileAge="36500d", **limit)
 
 
-def files_per_batch(waiting: int, batches: int, max_files: int) -> int:
+def files_per_batch(waiting: int, batches: int, max_files: int | None) -> int:
     """How many files a batch takes: at most ``max_files``, and few enough to make ``batches`` of those waiting."""
-    return min(max_files, max(1, math.ceil(waiting / batches)))
+    share = max(1, math.ceil(waiting / batches))
+    return share if max_files is None else min(max_files, share)
 
 
 def table_feed(store: Store, data_dir: str, table: str, batches: int, max_files: int, follow: bool) -> DataFrame:

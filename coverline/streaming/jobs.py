@@ -5,6 +5,8 @@ Started again on the same ``output``, a job continues where it stopped. No batch
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coverline.functions.sql import derive
@@ -16,8 +18,8 @@ from coverline.sources import game_files
 from coverline.sources.store import Store
 from coverline.sources.tables import read_table
 from coverline.sources.text_files import from_splits, split_lines
-from coverline.streaming.feeds import MAX_FILES, file_reader, files_per_batch, run_batches, table_feed
-from coverline.workspace import materialize, scratch_folder
+from coverline.streaming.feeds import MAX_BYTES, MAX_FILES, file_reader, files_per_batch, run_batches, table_feed
+from coverline.workspace import materialize, scratch_folder, stored
 
 BATCHES = 3
 
@@ -123,34 +125,46 @@ def stream_game_folder(
     output: str | None = None,
     *,
     default_league: int = 0,
-    max_files: int = MAX_FILES,
+    max_files: int | None = None,
+    max_bytes: int = MAX_BYTES,
     follow: bool = False,
     names: DataFrame | None = None,
 ) -> DataFrame:
     """Merge each CSV export that lands in a folder into ``games`` once, and count how often each game was seen.
 
     An export may have any size. In the quarantine it is called by its path, or by its ``file_name`` in ``names``.
+    Most exports are tiny and every batch costs a merge, so a batch takes ``max_bytes`` unless ``max_files`` is given.
     """
     store = Store(spark, output)
 
     def apply(batch: DataFrame) -> None:
-        lines = materialize(game_files.judge_lines(game_files.identified(from_splits(batch), default_league)))
+        lines = stored(game_files.judge_lines(game_files.identified(from_splits(batch), default_league)))
         store.quarantine("rejected_lines", game_files.rejected_lines(lines, names), append=True)
         maintenance.apply_export_lines(store, lines)
         maintenance.count_sightings(store, lines)
 
-    run_batches("exports", split_lines(file_reader(spark, max_files), folder), store, apply, follow)
+    run_batches("exports", split_lines(file_reader(spark, max_files, max_bytes), folder), store, apply, follow)
     counted = store.read(GAMES).join(store.read("sightings"), [*game_files.GAME_KEY, "season"])
     result = ("played", "home_score", "away_score", "vegasline")
     return counted.selectExpr(*game_files.GAME_KEY, *result, "file_id", "line_no", "sightings")
 
 
 def stream_game_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = BATCHES, max_files: int = MAX_FILES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    batches: int = BATCHES,
+    max_files: int | None = None,
+    max_bytes: int = MAX_BYTES,
 ) -> DataFrame:
-    """Restore the archived CSV exports to a folder and take in the new ones with ``stream_game_folder``."""
+    """Restore the archived CSV exports to a folder and take in the new ones with ``stream_game_folder``.
+
+    They make ``batches`` batches, or more if the average one would exceed ``max_bytes``.
+    """
     files, output = read_table(spark, data_dir, "game_files"), output or scratch_folder(spark)
     game_files.unpack_game_files(files, f"{output}/exports")
-    limit = files_per_batch(files.count(), batches, max_files)
+    waiting, size = files.selectExpr("count(*)", "nvl(sum(octet_length(file_text)), 0)").first()
+    limit = files_per_batch(waiting, max(batches, math.ceil(size / max_bytes)), max_files)
     counted = stream_game_folder(spark, f"{output}/exports", output, max_files=limit, names=files)
     return derive(counted, {"line_no": "int(line_no)"})

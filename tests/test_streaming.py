@@ -103,6 +103,15 @@ def test_no_batch_takes_more_than_its_limit_of_files(spark, tmp_path):
     assert (result.count(), last_batch(Store(spark, str(tmp_path / "out")))) == (4, 1)
 
 
+def test_many_small_exports_are_batched_by_their_bytes(spark, tmp_path):
+    folder, output, text = tmp_path / "exports", str(tmp_path / "out"), export_text([scrape(1)]).encode()
+    folder.mkdir()
+    for number in range(520):
+        (folder / f"{number}.csv").write_bytes(text)
+    result = jobs.stream_game_folder(spark, str(folder), output, max_bytes=400 * len(text))
+    assert ([game["sightings"] for game in rows_of(result)], last_batch(Store(spark, output))) == ([520], 1)
+
+
 def test_a_single_file_that_changes_between_runs_is_refused(spark, tmp_path):
     data_dir, output = tmp_path / "my data", str(tmp_path / "my output")
     jobs.stream_games_upsert(spark, write_tables(data_dir, scraped_games=[scrape(1)]), output)
