@@ -1,5 +1,6 @@
 """The learners on planted signals and degenerate input."""
 
+import datetime as dt
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
@@ -11,12 +12,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from coverline.models import bayes, classifiers, curves, grouped, linear, passes, trees
+from coverline.models import bayes, classifiers, curves, grouped, linear, passes, recipes, trees
 from coverline.models.learners import SparkLearner
 from coverline.models.moments import moments_of
 from coverline.models.predictors import sweep
 from coverline.models.scaling import Scaler
 from coverline.models.stages import load_model, save_model
+from coverline.models.study import History
 from coverline.operators import metrics
 from coverline.workspace import shared_root
 from tests.support import naive_models as naive
@@ -124,6 +126,14 @@ def test_a_deep_forest_checkpoints_its_nodes_and_equals_one_that_walks_its_trees
     assert_same_rows(*(model.transform(few).select("game_id", "prediction") for model in (deep, walked)))
 
 
+def test_a_deep_forest_learns_from_all_examples_in_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(trees, "fit_forest", lambda rows, *_, **shape: (rows.rdd.getNumPartitions(), rows.count()))
+    when = ("true AS played", "2000 AS season", "DATE '2000-09-10' AS game_date")
+    games = spark.range(420_000).selectExpr("id AS game_id", "double(id % 7) AS a", "id % 2 AS home_win", *when)
+    history = History(games, ["a"], dt.date(2015, 8, 1), holdout_share=0.0)
+    assert [recipes.win_forest(history, depth=depth).stages[0] for depth in (5, 30)] == [(32, 420_000), (12, 420_000)]
+
+
 def test_a_learning_curve_takes_any_spark_ml_estimator(examples):
     pipeline = Pipeline(
         stages=[VectorAssembler(inputCols=INPUTS, outputCol="features"), LinearRegression(labelCol="line")]
