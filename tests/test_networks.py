@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from coverline.models import batches, network, optimizers, passes
 from coverline.models.batches import Batches
@@ -129,6 +130,14 @@ def test_a_full_batch_step_uses_every_example_at_any_size(examples, planted, mon
     assert weights_of(model) == pytest.approx(plain_adagrad([matrix] * 12, False), abs=1e-5)
 
 
+def test_the_gradients_of_many_tasks_are_added_in_order_before_they_are_collected(spark, monkeypatch):
+    collected, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda sums: collected.append(collect(sums)) or collected[-1])
+    blocks = list(np.random.default_rng(0).normal(size=(15, 100)).astype(np.float32))
+    (total,) = passes.sum_over_tasks(spark.sparkContext.parallelize(blocks, 16), lambda block: (block,))
+    assert np.array_equal(total, sum(blocks)) and list(map(len, collected)) == [1]
+
+
 def test_lbfgs_on_summed_gradients_equals_the_textbook_update(examples, planted):
     def objective(at):
         loss, gradient = network.loss_and_gradient(at, SIZES, planted[[*INPUTS, "line"]].to_numpy(), False)
