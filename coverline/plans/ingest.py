@@ -176,7 +176,7 @@ def grade_vector_files(spark: SparkSession, data_dir: str, output: str | None =
 
     Publishes ``graded_vectors``: for each run its picks, its covers and its hits, as one-column text in line order.
     """
-    lines = materialize(vector_files.graded_lines(read_table(spark, data_dir, "vector_files")))
+    lines = stored(vector_files.graded_lines(read_table(spark, data_dir, "vector_files")))
     store = Store(spark, output)
     vector_files.write_graded_vectors(lines, store.new_location("graded_vectors"))
     store.commit()

@@ -138,8 +138,13 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     Cutting a text into lines is cheap and parsing them is not, so the lines are dealt out in runs to all
     tasks. One very long file then holds up no task.
     """
+    return stretches_of_lines(files, "file_id").drop("stretch")
+
+
+def stretches_of_lines(files: DataFrame, key: str, least_tasks: int = 1) -> DataFrame:
+    """:func:`numbered_lines`, partitioned by ``key`` and by ``stretch``, which numbers ranges of ``line_no``."""
     lines = f"posexplode({delimited.lines('file_text')}) AS (line_no, line)"
     exploded = files.selectExpr("* EXCEPT (file_text)", lines)
-    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    dealt = exploded.repartition(tasks, "file_id", F.expr(f"line_no DIV {_LINES_PER_RUN}"))
-    return derive(dealt, {"line_no": "line_no + 1L"})
+    tasks = max(least_tasks, files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    numbered = derive(exploded, {"line_no": "line_no + 1L", "stretch": f"line_no DIV {_LINES_PER_RUN}"})
+    return numbered.repartition(tasks, key, "stretch")

@@ -2,35 +2,96 @@
 
 from __future__ import annotations
 
+import itertools
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from coverline.functions import betting, numbers
 from coverline.functions.sql import aggregate, derive, literal
-from coverline.operators.relational import best_per_key
+from coverline.operators.relational import best_per_key, shuffle_tasks
 from coverline.sources.exports import in_order
-from coverline.sources.text_files import numbered_lines
+from coverline.sources.folders import Folder
+from coverline.sources.text_files import stretches_of_lines
 from coverline.workspace import materialize
 
 INPUT_VECTORS = ("home_score", "away_score", "market_line", "model_line")
 GRADED_VECTORS = ("pick", "cover", "hit")
 
+# The folder name that Spark reads back as null.
+_NO_RUN = "__HIVE_DEFAULT_PARTITION__"
+
 
 def graded_lines(files: DataFrame) -> DataFrame:
     """One row per run and line number, with the values of the run's newest four vectors and their grade."""
     saves = files.where(files["vector_name"].isin(*INPUT_VECTORS))
-    lines = numbered_lines(materialize(best_per_key(saves, ["run_id", "vector_name"], ["file_id"])))
+    newest = materialize(best_per_key(saves, ["run_id", "vector_name"], ["file_id"]))
+    # The same lines of a run's vectors are dealt to the same task, so matching them needs no further shuffle.
+    lines = stretches_of_lines(newest, "run_id", shuffle_tasks(files))
     values = derive(lines, {"line_no": "int(line_no)", "value": numbers.decimal_number("trim(line)")})
     vectors = {name: f"max(IF(vector_name = {literal(name)}, value, NULL))" for name in INPUT_VECTORS}
     pick, cover = betting.pick("model_line", "market_line"), betting.cover("home_score", "away_score", "market_line")
     grades = {"pick": pick, "cover": cover, "hit": betting.hit(pick, cover)}
-    return derive(aggregate(values, ["run_id", "line_no"], vectors), grades)
+    return derive(aggregate(values, ["run_id", "stretch", "line_no"], vectors).drop("stretch"), grades)
 
 
 def write_graded_vectors(lines: DataFrame, folder: str) -> None:
     """Write each run's picks, covers and hits as one-column text in line order, with ``nan`` for gaps.
 
     A vector is the folder ``run_id=<run>/vector=<name>``. A long one has several parts, which join in name order.
+    Spark's writer would move all these folders one by one on the driver, so it is used only where Arrow cannot write.
     """
+    target = Folder(lines.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    try:
+        FileSystem.from_uri(target.uri())
+    except (pa.ArrowException, OSError):
+        _write_with_spark(lines, folder)
+    else:
+        _write_in_tasks(lines, target.uri())
+        target.publish_text("_SUCCESS", "")
+
+
+def _write_in_tasks(lines: DataFrame, uri: str) -> None:
+    """A part is named after its task and is hidden until it is complete, so a repeated task doubles nothing."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in itertools.pairwise([0, *pc.run_end_encode(batch["run"]).run_ends.to_pylist()]):
+                yield batch[start:end]
+
+    def write_run(system: FileSystem, path: str, run: Iterable[pa.RecordBatch]) -> None:
+        folders, draft = [f"{path}/vector={name}" for name in GRADED_VECTORS], f".{uuid.uuid4().hex}.draft"
+        for folder in folders:
+            system.create_dir(folder)
+        with ExitStack() as stack:
+            streams = [stack.enter_context(system.open_output_stream(f"{folder}/{draft}")) for folder in folders]
+            for piece in run:
+                for name, stream in zip(GRADED_VECTORS, streams):
+                    text = pc.binary_join(pa.ListArray.from_arrays([0, len(piece)], piece[name].cast(pa.string())), "")
+                    stream.write(text[0].as_buffer())
+        for folder in folders:
+            system.move(f"{folder}/{draft}", f"{folder}/part-{TaskContext.get().partitionId():05d}.txt")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for name, run in itertools.groupby(pieces(batches), lambda piece: piece["run"][0].as_py()):
+            write_run(system, f"{root.rstrip('/')}/run_id={name}", run)
+        yield from ()
+
+    ordered = in_order(lines.select("run_id", "line_no", *GRADED_VECTORS), ["run_id", "line_no"])
+    texts = (f"concat(nvl(string({name}), 'nan'), chr(10)) AS {name}" for name in GRADED_VECTORS)
+    ordered.selectExpr(f"nvl(string(run_id), '{_NO_RUN}') AS run", *texts).mapInArrow(write, "nothing int").collect()
+
+
+def _write_with_spark(lines: DataFrame, folder: str) -> None:
     # If Spark can see that ``run_id`` is a constant, its writer replaces the sort below by one without the line number.
     grades = materialize(lines.select("run_id", "line_no", *GRADED_VECTORS))
     values = grades.unpivot(["run_id", "line_no"], list(GRADED_VECTORS), "vector", "grade")

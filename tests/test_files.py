@@ -170,6 +170,19 @@ def test_graded_vectors_are_written_in_line_order(spark, awkward_dir, tmp_path):
     assert {str(vector.relative_to(folder)): joined_parts(vector) for vector in folder.glob("*/vector=*")} == expected
 
 
+def test_tasks_put_vectors_in_place_themselves_as_sparks_writer_would(spark, tmp_path, monkeypatch):
+    def vectors(folder):
+        return {str(vector.relative_to(folder)): joined_parts(vector) for vector in folder.glob("*/vector=*")}
+
+    grades = ("id AS pick", "id % 2 AS cover", "nullif(id % 3, 0) AS hit")
+    lines = spark.range(200).selectExpr("nullif(id % 5, 0) AS run_id", "-id AS line_no", *grades)
+    vector_files._write_with_spark(lines, f"{tmp_path}/moved")
+    monkeypatch.delattr(type(lines.write), "text")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        vector_files.write_graded_vectors(lines, f"{tmp_path}/in place")
+    assert len(vectors(tmp_path / "moved")) == 15 and vectors(tmp_path / "in place") == vectors(tmp_path / "moved")
+
+
 def test_no_task_holds_a_whole_vector_of_a_long_run(spark, tmp_path):
     lines = spark.range(30_000).selectExpr("1L AS run_id", "id AS line_no", "id AS pick", "id AS cover", "id AS hit")
     with configured(spark, MANY_PARTS | {"spark.sql.shuffle.partitions": "12"}):
