@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from coverline.functions import dates
 from coverline.functions.sql import aggregate, derive
-from coverline.operators.relational import lookup, with_summary
+from coverline.operators.relational import broadcast_if_small, lookup, with_summary
 from coverline.schema import LEAGUE_SEASON
+from coverline.workspace import materialize
 
 
 def with_weeks(games: DataFrame, overrides: DataFrame, week_start: str = dates.WEEK_START) -> DataFrame:
@@ -20,7 +21,9 @@ def with_weeks(games: DataFrame, overrides: DataFrame, week_start: str = dates.W
     newest = aggregate(usable, [*LEAGUE_SEASON, "game_date"], {"week_no": "max_by(week_no, override_id)"})
     entries = aggregate(newest, LEAGUE_SEASON, {"entries": "map_from_entries(collect_list((game_date, week_no)))"})
     seasons = aggregate(games, LEAGUE_SEASON, {"first_date": "min(game_date)"})
-    dated = lookup(games, seasons.join(entries, list(LEAGUE_SEASON), "left"), LEAGUE_SEASON, "left")
+    # Spark takes the calendars to be as many as the games, and would shuffle all of those before it found out.
+    calendars = broadcast_if_small(materialize(seasons.join(entries, list(LEAGUE_SEASON), "left")))
+    dated = lookup(games, calendars, LEAGUE_SEASON, "left")
 
     counted, entered = dates.week_number("game_date", "first_date", week_start), "try_element_at(entries, game_date)"
     weeks = {

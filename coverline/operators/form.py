@@ -1,8 +1,8 @@
 """Team form: each statistic's season-to-date mean, and the matchups built from it.
 
 A team's form for a week is the game-by-game mean over its played games in strictly earlier weeks of the
-same league and season, skipping gaps statistic by statistic. Games are summed per team and week before
-any window runs, so a window never holds more rows than a season has weeks, however many games share a name.
+same league and season, skipping gaps statistic by statistic. Where very many games share a name, they are summed per
+team and week before any window runs, so that no window holds them all.
 
 The functions take games with ``week`` and the ``home_`` and ``away_`` columns of the statistics.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from coverline.functions.sql import aggregate, derive
 from coverline.operators.calendar import with_latest_week
-from coverline.operators.relational import lookup
+from coverline.operators.relational import lookup, split_hot
 from coverline.operators.sides import stack_sides, with_differentials, with_side_statistics
 from coverline.schema import FEATURES, LEAGUE_SEASON, SIDES, STATISTICS, TEAM_SEASON, TEAM_WEEK, statistics_of
 
@@ -25,9 +25,21 @@ _BY_WEEK = f"PARTITION BY {', '.join(TEAM_SEASON)} ORDER BY week"
 
 
 def weekly_form(games: DataFrame, statistics: Sequence[str] = STATISTICS) -> DataFrame:
-    """Each team's form going into every week in which it has a game."""
-    form = _means_over(f"({_BY_WEEK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)", statistics)
-    return _weekly_totals(games, statistics).selectExpr(*TEAM_WEEK, *form)
+    """Each team's form going into every week in which it has a game.
+
+    An ordinary team has about one game a week, so weekly sums would be as many as its games and twice as wide. Its
+    games are shuffled once as they are, and the first of each week looks back on the earlier ones.
+    """
+    ordinary, hot = split_hot(_weekly_sides(games, statistics), TEAM_SEASON)
+    earlier = f"({_BY_WEEK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    form = ordinary.selectExpr(
+        *TEAM_WEEK,
+        f"count_if(played) OVER {earlier} AS prior_games",
+        *(f"avg({name}) OVER {earlier} AS {name}" for name in statistics),
+        f"rank() OVER ({_BY_WEEK}) = row_number() OVER ({_BY_WEEK}) AS opens_week",
+    )
+    summed = _weekly_totals(hot, statistics).selectExpr(*TEAM_WEEK, *_means_over(earlier, statistics))
+    return form.where("opens_week").drop("opens_week").unionByName(summed)
 
 
 def calendar_form(
@@ -38,7 +50,7 @@ def calendar_form(
     The form after a week with a game holds until the next such week. A team's first row also stands in for
     the weeks up to it, in which there is no form yet.
     """
-    after_each_week = _weekly_totals(games, statistics).selectExpr(
+    after_each_week = _weekly_totals(_weekly_sides(games, statistics), statistics).selectExpr(
         *TEAM_SEASON,
         "week AS game_week",
         f"IF(row_number() OVER ({_BY_WEEK}) = 1, {first_week}, greatest(week + 1L, {first_week})) AS holds_from",
@@ -102,11 +114,15 @@ def latest_matchups(games: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     return with_differentials(with_form(marked.where("week = latest_week"), form, statistics), features, prefix="form_")
 
 
-def _weekly_totals(games: DataFrame, statistics: Sequence[str]) -> DataFrame:
+def _weekly_sides(games: DataFrame, statistics: Sequence[str]) -> DataFrame:
+    return stack_sides(games, [*LEAGUE_SEASON, "week", "played"], statistics)
+
+
+def _weekly_totals(sides: DataFrame, statistics: Sequence[str]) -> DataFrame:
     totals = {"games": "count_if(played)"}
     for name in statistics:
         totals |= {f"{name}_sum": f"sum(double({name}))", f"{name}_count": f"count({name})"}
-    return aggregate(stack_sides(games, [*LEAGUE_SEASON, "week", "played"], statistics), TEAM_WEEK, totals)
+    return aggregate(sides, TEAM_WEEK, totals)
 
 
 def _means_over(window: str, statistics: Sequence[str]) -> list[str]:

@@ -13,7 +13,7 @@ from coverline.functions import dates
 from coverline.functions.sql import aggregate, derive
 from coverline.operators import form, games, pages, picks
 from coverline.operators.crawl import FETCH_PRECEDENCE
-from coverline.operators.relational import best_per_key
+from coverline.operators.relational import best_per_key, broadcast_if_small
 from coverline.operators.upsert import Change, in_seasons, matching, replace_rows, upsert
 from coverline.schema import GAME_FIELDS, LEAGUE_SEASON, TEAM_SEASON
 from coverline.sources import game_files
@@ -63,13 +63,13 @@ def apply_crawl(store: Store, crawled_games: DataFrame) -> Change:
 
 def refresh_league_seasons(
     store: Store, table: str, change: Change, compute: Callable[[DataFrame], DataFrame], other_inputs: str = ""
-) -> None:
+) -> DataFrame | None:
     """Recompute a table derived from the games, for just the league seasons that a change took games from or to.
 
     The whole table is rebuilt if it has missed an earlier change to the games, or if the fingerprint of the
-    ``other_inputs`` of ``compute`` is no longer the same.
+    ``other_inputs`` of ``compute`` is no longer the same. Returns those league seasons, or ``None`` after a rebuild.
     """
-    _refresh(store, table, change, change.places().select(*LEAGUE_SEASON).distinct(), compute, other_inputs)
+    return _refresh(store, table, change, change.places().select(*LEAGUE_SEASON).distinct(), compute, other_inputs)
 
 
 def refresh_team_averages(store: Store, change: Change) -> None:
@@ -139,16 +139,19 @@ def apply_forecasts_and_results(store: Store, forecasts: DataFrame, results: Dat
 
 def _refresh(
     store: Store, table: str, change: Change, scope: DataFrame, compute: Callable, other_inputs: str
-) -> None:
-    """Replace the derived rows that match a row of ``scope``, or all of them if the table is not up to date."""
+) -> DataFrame | None:
+    """Replace the derived rows that match ``scope``, which is returned, or all if the table is not up to date."""
     note = f"{table}_built_from"
     if store.notes.get(note) != [change.base, other_inputs]:
-        store.write(table, compute(store.read(GAMES)), split_by="season")
+        store.write_in_place(table, compute(store.read(GAMES)), split_by="season")
+        scope = None
     elif change.seasons:
         scope = materialize(scope)
         affected = matching(scope.select(*LEAGUE_SEASON))(in_seasons(store.read(GAMES), change.seasons))
-        replace_rows(store, table, compute(affected).join(scope, scope.columns, "left_semi"), scope.columns, scope)
+        recomputed = compute(affected).join(broadcast_if_small(scope), scope.columns, "left_semi")
+        replace_rows(store, table, recomputed, scope.columns, scope)
     store.notes[note] = [store.fingerprint(GAMES), other_inputs]
+    return scope
 
 
 def _tallies(forecasts: DataFrame, results: DataFrame, sign: int) -> DataFrame:

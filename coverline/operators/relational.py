@@ -10,8 +10,11 @@ from coverline.functions.sql import aggregate, derive, quote, struct
 from coverline.workspace import stored
 
 BROADCAST_BYTES = 32 * 2**20
+# A key with no more rows than this does not hold up the task that gets them all.
+HOT_ROWS = 100_000
 
 _ROW_OVERHEAD_BYTES = 64
+_KEY_BUCKETS = 4096
 
 
 def top_per_key(
@@ -31,6 +34,19 @@ def best_per_key(df: DataFrame, key: Sequence[str], precedence: Sequence[str]) -
     return top_per_key(df, key, [f"{quote(name)} DESC" for name in precedence], 1, "_rank").drop("_rank")
 
 
+def split_hot(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that can be shuffled by a key as they are, and the rows that must be reduced first, if there are any.
+
+    Rows are counted by hash buckets of the key, which reads no other column and shuffles next to nothing. The second
+    table has the buckets that stand out, so all rows of a key are on the same side.
+    """
+    bucket = f"pmod(xxhash64({_listed(key)}), {_KEY_BUCKETS})"
+    sizes = dict(df.selectExpr(f"{bucket} AS bucket").groupBy("bucket").count().collect())
+    most = HOT_ROWS + 2 * sum(sizes.values()) // _KEY_BUCKETS
+    full = ", ".join(str(number) for number, size in sorted(sizes.items()) if size > most)
+    return (df.where(f"{bucket} NOT IN ({full})"), df.where(f"{bucket} IN ({full})")) if full else (df, df.limit(0))
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per key, in a way that lets Spark split a hot key.
 

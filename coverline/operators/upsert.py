@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverline.operators.relational import best_per_key, broadcast_if_small
+from coverline.operators.relational import best_per_key, broadcast_if_small, split_hot
 from coverline.sources.store import Store
 from coverline.sources.tables import SchemaMismatch
 from coverline.workspace import materialize
@@ -58,7 +58,7 @@ def upsert(
     best, base = best_per_key(rows, key, precedence), store.fingerprint(table)
     rank, where = (f"struct({', '.join(columns)})" for columns in (precedence, place))
     if not store.has(table):
-        store.write(table, best, split_by="season", key=key)
+        store.write_in_place(table, _best_by_range(rows, key, precedence), split_by="season")
         written = store.read(table).selectExpr("*", f"{where} AS place", f"IF(false, {where}, NULL) AS displaced")
         return Change(written, store.splits(table), base)
 
@@ -113,5 +113,12 @@ def seasons_of(df: DataFrame) -> list[int]:
     return df.selectExpr("sort_array(collect_set(season))").first()[0]
 
 
+def _best_by_range(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Each key's best row, clustered for writing. One shuffle serves both the choice and the clustering."""
+    ordinary, hot = split_hot(rows, key)
+    ranged = ordinary.union(best_per_key(hot, key, precedence)).repartitionByRange(*key)
+    return best_per_key(ranged, key, precedence).sortWithinPartitions("season", *key)
+
+
 def _places(written: DataFrame) -> DataFrame:
     return written.selectExpr("inline(array(place, coalesce(displaced, place)))")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from coverline.operators import form, maintenance
 from coverline.operators.calendar import from_week, with_weeks
 from coverline.operators.games import seasons_from, with_cover
 from coverline.operators.known_form import matchups_as_known
+from coverline.operators.relational import broadcast_if_small
 from coverline.operators.sides import with_side_statistics
 from coverline.plans.inputs import (
     BACKTEST_START,
@@ -98,16 +100,27 @@ def incremental_form_refresh(
     store = Store(spark, output)
     calendar = table_fingerprint(spark, data_dir, "week_overrides")
 
-    def apply(delivery: DataFrame) -> None:
-        change = maintenance.apply_scrapes(store, delivery)
-        maintenance.refresh_league_seasons(store, "form", change, lambda games: _form_table(games, overrides), calendar)
+    def apply(delivery: DataFrame) -> DataFrame | None:
+        change, compute = maintenance.apply_scrapes(store, delivery), partial(_form_table, overrides=overrides)
+        touched = maintenance.refresh_league_seasons(store, "form", change, compute, calendar)
         store.commit()
+        return touched
 
     if not store.has("form"):
         apply(records.where(f"scraped_at < {literal(update_from)}"))
     before = store.read("form").selectExpr(*TEAM_WEEK, "prior_games AS prior_games_before")
-    apply(records.where(f"scraped_at >= {literal(update_from)}"))
-    return store.read("form").join(before, list(TEAM_WEEK), "left")
+    touched = apply(records.where(f"scraped_at >= {literal(update_from)}"))
+    return _compared(store.read("form"), before, touched)
+
+
+def _compared(after: DataFrame, before: DataFrame, touched: DataFrame | None) -> DataFrame:
+    """Add ``prior_games_before``. Outside the ``touched`` league seasons a row is its own earlier version."""
+    if touched is None:
+        return after.join(before, list(TEAM_WEEK), "left")
+    touched, key = broadcast_if_small(touched), list(LEAGUE_SEASON)
+    new, old = (rows.join(touched, key, "left_semi") for rows in (after, before))
+    unchanged = after.join(touched, key, "left_anti").selectExpr("*", "prior_games AS prior_games_before")
+    return new.join(old, list(TEAM_WEEK), "left").unionByName(unchanged)
 
 
 def _form_table(games: DataFrame, overrides: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from coverline.operators.relational import broadcast_if_small
+
 _MARKS = "_patch int, _deleted boolean"
 
 
@@ -32,7 +34,11 @@ def newest(patches: DataFrame, key: Sequence[str]) -> DataFrame:
     return patches.selectExpr("*", age).where("_age = 1").drop("_age")
 
 
-def patched(table: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table with its patches applied. Keys are never null."""
-    untouched = table.join(patches.select(*key), list(key), "left_anti").select(*table.columns)
+def patched(table: DataFrame, patches: DataFrame, key: Sequence[str], large: bool = False) -> DataFrame:
+    """The table with its patches applied. Keys are never null.
+
+    Spark would shuffle the whole table for ``large`` patches. They may still name few keys, so those are measured.
+    """
+    keys = broadcast_if_small(patches.select(*key).distinct()) if large else patches.select(*key)
+    untouched = table.join(keys, list(key), "left_anti").select(*table.columns)
     return untouched.union(newest(patches, key).where("NOT _deleted").select(*table.columns))

@@ -28,6 +28,7 @@ from coverline.sources.tables import small_table
 from coverline.workspace import scratch_folder
 
 _COMMITS = "_commits"
+_SMALL_PATCH_BYTES = 2**20
 _logger = logging.getLogger(__name__)
 
 
@@ -66,7 +67,8 @@ class Store:
         if name not in self._patches:
             return table
         changes = self._read_parquet(name, self._patches[name]["folders"], patches.patch_schema(schema))
-        return patches.patched(table, narrow(changes), self._patches[name]["key"])
+        large = sum(self.patch_sizes(name)) > _SMALL_PATCH_BYTES
+        return patches.patched(table, narrow(changes), self._patches[name]["key"], large)
 
     def splits(self, name: str) -> list[int]:
         """The values for which a split table has a folder."""
@@ -91,6 +93,10 @@ class Store:
         elif split_by:
             # Rebalancing gives files of even size: small splits share a task and large ones get many.
             df = df.hint("rebalance", split_by)
+        self.write_in_place(name, df, split_by)
+
+    def write_in_place(self, name: str, df: DataFrame, split_by: str | None = None) -> None:
+        """Replace a table by rows that a shuffle has just dealt evenly. Each task writes a file per split it has."""
         self._folders[name], self._schemas[name] = self._write_parquet(name, df, split_by), df.schema.jsonValue()
         self._patches.pop(name, None)
 
