@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from coverline.functions import dates
 from coverline.functions.sql import aggregate, derive
 from coverline.operators.games import RECORD_PRECEDENCE, valid_records
-from coverline.operators.relational import best_per_key, lookup
+from coverline.operators.relational import best_per_key, lookup, split_hot
 from coverline.operators.sides import side_columns, stack_sides, with_differentials, with_side_statistics
 from coverline.schema import LEAGUE_SEASON, SIDES, TEAM_SEASON, statistics_of
-from coverline.workspace import materialize
+from coverline.workspace import stored
 
 _TEAM_DAY = (*TEAM_SEASON, "day")
 
@@ -28,21 +28,16 @@ def matchups_as_known(records: DataFrame, features: Sequence[str]) -> DataFrame:
     """Every game with ``<side>_known_games`` and the differences in form over those games."""
     statistics = statistics_of(features)
     measures = _measures(statistics)
-    versions = materialize(_versions(records, statistics))
+    versions = stored(_versions(records, statistics))
 
     results = versions.where("played AND (exits IS NULL OR enters < exits)")
     counted = derive(stack_sides(results, ["game_id", *LEAGUE_SEASON, "enters", "exits"], statistics), measures)
     games = versions.where("exits IS NULL").withColumnRenamed("game_date", "day")
     asked = stack_sides(games, ["game_id", *LEAGUE_SEASON, "day"], statistics=())
 
-    # A game whose date was corrected would find an earlier version of itself among its known games. It is the ``owner``
-    # of that version, and gets the totals of the day without it.
-    passing = materialize(_on_game_days(counted.where("exits IS NOT NULL"), asked))
-    owners = passing.join(asked, ["game_id", *_TEAM_DAY]).selectExpr("game_id", *_TEAM_DAY, "game_id AS owner")
-    passing, owning = (side.join(owners, ["game_id", *_TEAM_DAY], "left") for side in (passing, asked))
-    daily = _daily_totals(counted.where("exits IS NULL"), passing, asked, list(measures))
-
-    totals = lookup(owning, daily, [*_TEAM_DAY, "owner"]).selectExpr("game_id", "day AS game_date", "side", *measures)
+    standing = _standing_totals(counted.where("exits IS NULL"), asked, list(measures))
+    corrected = _corrected_totals(counted.where("exits IS NOT NULL"), asked, list(measures))
+    totals = standing.unionByName(corrected).withColumnRenamed("day", "game_date")
     matchups = with_differentials(_form_by_game(totals, statistics), features)
     return matchups.selectExpr("game_id", "game_date", "home_known_games", "away_known_games", *features)
 
@@ -56,7 +51,7 @@ def _measures(statistics: Sequence[str]) -> dict[str, str]:
 
 
 def _form_by_game(totals: DataFrame, statistics: Sequence[str]) -> DataFrame:
-    """From totals by game and side to one row per game with both teams' means."""
+    """From partial totals by game and side to one row per game with both teams' means."""
 
     def total(side: str, measure: str) -> str:
         return f"sum(IF(side = '{side}', {measure}, 0))"
@@ -64,7 +59,8 @@ def _form_by_game(totals: DataFrame, statistics: Sequence[str]) -> DataFrame:
     form = {f"{side}_known_games": total(side, "games") for side in SIDES}
     for side, name in itertools.product(SIDES, statistics):
         form[f"{side}_{name}"] = f"try_divide({total(side, name + '_sum')}, {total(side, name + '_count')})"
-    return aggregate(totals, ["game_id", "game_date"], form)
+    # A game's few rows come from different tasks, so summing before the shuffle would only widen them.
+    return aggregate(totals.repartition("game_id"), ["game_id", "game_date"], form)
 
 
 def _versions(records: DataFrame, statistics: Sequence[str]) -> DataFrame:
@@ -74,7 +70,10 @@ def _versions(records: DataFrame, statistics: Sequence[str]) -> DataFrame:
     placeholder does not end a result.
     """
     dated = derive(valid_records(records), {"known_from": "date_add(date(scraped_at), 1)"})
-    daily = best_per_key(dated, ["game_id", "known_from"], RECORD_PRECEDENCE)
+    # One shuffle by game serves both the choice within a day and the order of the days.
+    game_day, (ordinary, hot) = ["game_id", "known_from"], split_hot(dated, ["game_id"])
+    by_game = ordinary.union(best_per_key(hot, game_day, RECORD_PRECEDENCE)).repartition("game_id")
+    daily = best_per_key(by_game, game_day, RECORD_PRECEDENCE)
     return with_side_statistics(daily, statistics).selectExpr(
         "game_id",
         *LEAGUE_SEASON,
@@ -93,21 +92,42 @@ def _on_game_days(corrected: DataFrame, asked: DataFrame) -> DataFrame:
     return lookup(corrected, calendars, TEAM_SEASON).selectExpr("* EXCEPT (days, side)", within)
 
 
-def _daily_totals(standing: DataFrame, passing: DataFrame, asked: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Each team's totals on its game days: in full under the null ``owner``, and for each owner without its version."""
-    sums = {name: f"sum({name})" for name in measures}
+def _standing_totals(standing: DataFrame, asked: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """What the versions that stand add up to for each side of each game.
+
+    An ordinary team's results and games share one window. Those of a team with very many are summed by day first.
+    """
     entries = standing.selectExpr(*TEAM_SEASON, "enters AS day", "false AS asked", *measures)
-    questions = asked.selectExpr(*_TEAM_DAY, "true AS asked", *(f"0 AS {name}" for name in measures))
-    daily = aggregate(entries.unionByName(questions), _TEAM_DAY, {"asked": "bool_or(asked)"} | sums)
-    so_far = f"(PARTITION BY {', '.join(TEAM_SEASON)} ORDER BY day ROWS UNBOUNDED PRECEDING)"
-    running = derive(daily, {name: f"sum({name}) OVER {so_far}" for name in measures}).where("asked")
+    questions = asked.selectExpr(*_TEAM_DAY, "true AS asked", "game_id", "side", *(f"0 AS {name}" for name in measures))
+    ordinary, hot = split_hot(entries.unionByName(questions, allowMissingColumns=True), TEAM_SEASON)
+
+    def answered(events: DataFrame) -> DataFrame:
+        so_far = f"(PARTITION BY {', '.join(TEAM_SEASON)} ORDER BY day, asked ROWS UNBOUNDED PRECEDING)"
+        return derive(events, {name: f"sum({name}) OVER {so_far}" for name in measures}).where("asked")
 
-    parts = running.selectExpr(*_TEAM_DAY, "NULL AS owner", *measures)
-    shares = aggregate(parts.unionByName(passing.select(*parts.columns)), [*_TEAM_DAY, "owner"], sums)
+    daily = aggregate(hot, _TEAM_DAY, {"asked": "bool_or(asked)"} | {name: f"sum({name})" for name in measures})
+    looked_up = lookup(hot.where("asked").select("game_id", "side", *_TEAM_DAY), answered(daily), _TEAM_DAY)
+    return answered(ordinary).unionByName(looked_up).select("game_id", "day", "side", *measures)
+
+
+def _corrected_totals(corrected: DataFrame, asked: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """What the versions that were corrected later add up to, for the sides of games that knew any.
+
+    A game whose date was corrected would find an earlier version of itself among them. It is the ``owner`` of that
+    version, and gets the totals of the day without it. The null owner has them in full.
+    """
+    passing = stored(_on_game_days(corrected, asked))
+    days = passing.select(*_TEAM_DAY).distinct()
+    games = stored(lookup(asked.select("game_id", "side", *_TEAM_DAY), days, _TEAM_DAY))
+    owners = passing.join(games, ["game_id", *_TEAM_DAY]).selectExpr("game_id", *_TEAM_DAY, "game_id AS owner")
+    passing, owning = (side.join(owners, ["game_id", *_TEAM_DAY], "left") for side in (passing, games))
+    unowned = owners.selectExpr(*_TEAM_DAY, "NULL AS owner", *(f"0 AS {name}" for name in measures))
+    sums = {name: f"sum({name})" for name in measures}
+    shares = aggregate(unowned.unionByName(passing.select(*unowned.columns)), [*_TEAM_DAY, "owner"], sums)
 
     def others(name: str, direction: str) -> str:
         frame = f"ORDER BY owner {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return f"coalesce(sum({name}) OVER (PARTITION BY {', '.join(_TEAM_DAY)} {frame}), 0)"
 
     totals = {name: f"IF(owner IS NULL, {name}, 0) + {others(name, 'ASC')} + {others(name, 'DESC')}" for name in sums}
-    return derive(shares, totals)
+    return lookup(owning, derive(shares, totals), [*_TEAM_DAY, "owner"]).select("game_id", "day", "side", *measures)

@@ -48,3 +48,13 @@ def test_only_the_bucket_of_a_hot_key_is_set_aside(spark):
     parts = relational.split_hot(rows, ["team"])
     ordinary, hot = (part.selectExpr("count(*)", "count(team)").first() for part in parts)
     assert ordinary[0] + hot[0] == 300_000 and ordinary[0] == ordinary[1] and hot[1] < 100
+
+
+def test_form_as_known_shuffles_partial_sums_of_corrected_results_only(awkward_dir, shuffles_of):
+    summed = [columns for columns in shuffles_of(form.form_as_known, awkward_dir) if "sum" in columns]
+    assert ["owner" in columns for columns in summed] == [True]
+
+
+def test_form_as_known_is_the_same_with_hot_keys(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(relational, "HOT_ROWS", 2)
+    assert_same_rows(form.form_as_known(spark, awkward_dir), stated(awkward_dir, "form_as_known"))
