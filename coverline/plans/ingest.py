@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverline.functions.sql import derive
+from coverline.functions.sql import derive, literal
 from coverline.operators import calendar, games, maintenance
 from coverline.operators.relational import with_row_number
 from coverline.plans.inputs import FIRST_PICK_WEEK, PICKS_START, load_games, load_overrides
@@ -57,7 +57,7 @@ def load_game_archive(
     store = Store(spark, output)
     judged = stored(archive.judge_records(split_files(spark, file)))
     store.quarantine("rejected_lines", archive.rejected_lines(judged))
-    store.write(maintenance.GAMES, archive.traced_games(judged), split_by="season")
+    store.write_in_place(maintenance.GAMES, archive.traced_games(judged), split_by="season")
 
     weeks = calendar.with_weeks(store.read(maintenance.GAMES), load_overrides(spark, calendar_dir or store.root))
     shown = (*games.GAME_COLUMNS[:8], "home_score", "away_score", "line_no", "week", "home_line")
@@ -66,7 +66,9 @@ def load_game_archive(
     exports.write_lines(to_pick, store.new_location("market_lines"))
     store.commit()
     places = with_row_number(to_pick.select(*exports.LINE_ORDER), exports.LINE_ORDER, "export_line_no")
-    return traced.join(places.drop("game_date"), "game_id", "left")
+    # Games before the cutoff have no place, and are spared the shuffle.
+    later = games.games_from(traced, cutoff).join(places.drop("game_date"), "game_id", "left")
+    return later.unionByName(traced.where(f"game_date < {literal(cutoff)}"), allowMissingColumns=True)
 
 
 def load_game_folder(

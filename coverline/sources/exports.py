@@ -35,9 +35,9 @@ def in_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(*parts, *order).sortWithinPartitions(*order)
 
 
-def write_csv(df: DataFrame, path: str, header: bool) -> None:
+def write_csv(df: DataFrame, path: str, header: bool, compression: str | None = None) -> None:
     """Write a new CSV folder. Nulls and empty texts both become empty fields."""
-    df.write.options(header=header, **_DIALECT).csv(path)
+    df.write.options(header=header, **_DIALECT).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool) -> DataFrame:

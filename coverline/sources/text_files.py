@@ -81,7 +81,8 @@ def from_splits(lines: DataFrame) -> TextFiles:
     Each task numbers the lines of the splits that it reads. A line's place in its file then follows from the line
     counts of the splits before its own, so nothing is sorted and no task holds a file. The files are read once.
     """
-    read = stored(derive(lines, {"serial": "monotonically_increasing_id()"}))
+    # Parquet's default compression does little for lines of digits.
+    read = stored(derive(lines, {"serial": "monotonically_increasing_id()"}), compression="zstd")
     counts = {"first": "min(serial)", "n": "count(*)", "size": "sum(octet_length(value) + 1L)"}
     splits = stored(
         aggregate(read, ["file_path", "file_size", "modified_at", "split"], counts).selectExpr(

@@ -42,7 +42,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+def stored(df: DataFrame, split_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, for large results that are read in parts.
 
     Unlike a checkpoint, the table is compressed, and its readers skip the columns and the ``split_by`` values that
@@ -52,7 +52,8 @@ def stored(df: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     path = f"{scratch_folder(spark)}/table"
     with _releasing_shuffles(spark):
         # Without rebalancing, every task would write a small file for every value.
-        (df.hint("rebalance", *split_by) if split_by else df).write.parquet(path, partitionBy=list(split_by))
+        dealt = df.hint("rebalance", *split_by) if split_by else df
+        dealt.write.parquet(path, partitionBy=list(split_by), compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from coverline.operators import relational
-from coverline.plans import form
+from coverline.plans import form, ingest
 from coverline.sources import store
-from tests.support.tables import assert_same_rows, configured, stated
+from tests.support.awkward import export_text
+from tests.support.tables import assert_same_rows, configured, scrape, stated
 
 
 @pytest.fixture
@@ -58,3 +59,9 @@ def test_form_as_known_shuffles_partial_sums_of_corrected_results_only(awkward_d
 def test_form_as_known_is_the_same_with_hot_keys(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(relational, "HOT_ROWS", 2)
     assert_same_rows(form.form_as_known(spark, awkward_dir), stated(awkward_dir, "form_as_known"))
+
+
+def test_an_archive_is_shuffled_once_in_its_full_width(shuffles_of, tmp_path):
+    (tmp_path / "games.csv").write_text(export_text([scrape(1), scrape(2, "2016-10-09")]))
+    shuffles = shuffles_of(ingest.load_game_archive, f"{tmp_path}/games.csv")
+    assert sum("home_oyds" in columns for columns in shuffles) == 1
