@@ -57,7 +57,7 @@ def current_team_form(spark: SparkSession, data_dir: str, *, first_date: dt.date
 
 def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 prediction features of every game: the home team's form minus the away team's."""
-    games = materialize(load_scheduled(spark, data_dir, statistics_of(FEATURES)))
+    games = load_scheduled(spark, data_dir, statistics_of(FEATURES))
     return form.matchups(games).selectExpr(*_FIXTURE, "home_prior_games", "away_prior_games", *FEATURES)
 
 

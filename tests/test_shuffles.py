@@ -65,3 +65,8 @@ def test_an_archive_is_shuffled_once_in_its_full_width(shuffles_of, tmp_path):
     (tmp_path / "games.csv").write_text(export_text([scrape(1), scrape(2, "2016-10-09")]))
     shuffles = shuffles_of(ingest.load_game_archive, f"{tmp_path}/games.csv")
     assert sum("home_oyds" in columns for columns in shuffles) == 1
+
+
+def test_matchups_shuffle_no_weekly_sums_and_read_games_by_column(spark, awkward_dir, shuffles_of):
+    assert not any("sum" in columns for columns in shuffles_of(form.matchup_features, awkward_dir))
+    assert form.matchup_features(spark, awkward_dir).inputFiles()
