@@ -28,18 +28,17 @@ def weekly_form(games: DataFrame, statistics: Sequence[str] = STATISTICS) -> Dat
     """Each team's form going into every week in which it has a game.
 
     An ordinary team has about one game a week, so weekly sums would be as many as its games and twice as wide. Its
-    games are shuffled once as they are, and the first of each week looks back on the earlier ones.
+    games are shuffled once as they are, and summed by week in the order that the window needs anyway.
     """
     ordinary, hot = split_hot(_weekly_sides(games, statistics), TEAM_SEASON)
-    earlier = f"({_BY_WEEK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    form = ordinary.selectExpr(
+    same_week = f"({_BY_WEEK} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
+    weeks = ordinary.selectExpr(
         *TEAM_WEEK,
-        f"count_if(played) OVER {earlier} AS prior_games",
-        *(f"avg({name}) OVER {earlier} AS {name}" for name in statistics),
+        *(f"{total} OVER {same_week} AS {name}" for name, total in _totals(statistics).items()),
         f"rank() OVER ({_BY_WEEK}) = row_number() OVER ({_BY_WEEK}) AS opens_week",
-    )
-    summed = _weekly_totals(hot, statistics).selectExpr(*TEAM_WEEK, *_means_over(earlier, statistics))
-    return form.where("opens_week").drop("opens_week").unionByName(summed)
+    ).where("opens_week")
+    form = (*TEAM_WEEK, *_means_over(f"({_BY_WEEK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)", statistics))
+    return weeks.selectExpr(*form).union(_weekly_totals(hot, statistics).selectExpr(*form))
 
 
 def calendar_form(
@@ -119,10 +118,14 @@ def _weekly_sides(games: DataFrame, statistics: Sequence[str]) -> DataFrame:
 
 
 def _weekly_totals(sides: DataFrame, statistics: Sequence[str]) -> DataFrame:
+    return aggregate(sides, TEAM_WEEK, _totals(statistics))
+
+
+def _totals(statistics: Sequence[str]) -> dict[str, str]:
     totals = {"games": "count_if(played)"}
     for name in statistics:
         totals |= {f"{name}_sum": f"sum(double({name}))", f"{name}_count": f"count({name})"}
-    return aggregate(sides, TEAM_WEEK, totals)
+    return totals
 
 
 def _means_over(window: str, statistics: Sequence[str]) -> list[str]:

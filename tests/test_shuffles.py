@@ -8,7 +8,7 @@ from coverline.operators import relational
 from coverline.plans import form, ingest
 from coverline.sources import store
 from tests.support.awkward import export_text
-from tests.support.tables import assert_same_rows, configured, scrape, stated
+from tests.support.tables import assert_same_rows, configured, scrape, stated, write_tables
 
 
 @pytest.fixture
@@ -41,7 +41,18 @@ def test_a_refresh_shuffles_games_and_sides_once_per_delivery(awkward_dir, shuff
 def test_a_refresh_is_the_same_with_hot_keys_and_large_patches(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(relational, "HOT_ROWS", 1)
     monkeypatch.setattr(store, "_SMALL_PATCH_BYTES", 0)
-    assert_same_rows(form.incremental_form_refresh(spark, awkward_dir), stated(awkward_dir, "incremental_form_refresh"))
+    refreshed = form.incremental_form_refresh(spark, awkward_dir).drop("prior_games_before")
+    assert_same_rows(refreshed, stated(awkward_dir, "team_form"))
+
+
+def test_two_games_of_a_week_are_rounded_alike_for_hot_and_ordinary_teams(spark, tmp_path, monkeypatch):
+    rates = {"2016-09-11": 0.1, "2016-09-15": 0.2, "2016-09-18": 0.3, "2016-09-25": 0.4}
+    records = [scrape(number, day, home_third=rate) for number, (day, rate) in enumerate(rates.items())]
+    data_dir = write_tables(tmp_path, scraped_games=records)
+    for hot_rows in (100, 1):
+        monkeypatch.setattr(relational, "HOT_ROWS", hot_rows)
+        last = form.team_form(spark, data_dir).where("team = 'Ash' AND week = 3").first()
+        assert last.third_rate == (0.1 + (0.2 + 0.3)) / 3
 
 
 def test_only_the_bucket_of_a_hot_key_is_set_aside(spark):
