@@ -14,7 +14,7 @@ from coverline.functions.sql import aggregate, derive
 from coverline.operators import form, games, pages, picks
 from coverline.operators.crawl import FETCH_PRECEDENCE
 from coverline.operators.relational import best_per_key, broadcast_if_small
-from coverline.operators.upsert import Change, in_seasons, matching, replace_rows, upsert
+from coverline.operators.upsert import Change, around, in_seasons, matching, replace_rows, upsert
 from coverline.schema import GAME_FIELDS, LEAGUE_SEASON, TEAM_SEASON
 from coverline.sources import game_files
 from coverline.sources.store import Store
@@ -115,7 +115,7 @@ def apply_forecasts_and_results(store: Store, forecasts: DataFrame, results: Dat
     """Bring the table ``pick_tallies``, by forecaster and season, up to date with new forecasts and results.
 
     Forecasts are stored whether or not their game is known yet. For the games that either delivery names,
-    the old grades are taken out of the tallies and the new ones put in.
+    the old grades are taken out of the tallies and the new ones put in. For other games that are read, these cancel.
     """
 
     def store_both() -> None:
@@ -128,7 +128,7 @@ def apply_forecasts_and_results(store: Store, forecasts: DataFrame, results: Dat
         store.write("pick_tallies", _tallies(store.read("forecasts"), store.read("results"), sign=1))
         return
 
-    named = matching(forecasts.select("game_id").union(results.select("game_id")))
+    named = around(forecasts.select("game_id").union(results.select("game_id")))
     withdrawn = _tallies(store.read("forecasts", named), store.read("results", named), sign=-1)
     store_both()
     added = _tallies(store.read("forecasts", named), store.read("results", named), sign=1)

@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverline.operators.relational import best_per_key, broadcast_if_small, split_hot
+from coverline.operators.relational import best_per_key, broadcast_if_small, fits_broadcast, split_hot
 from coverline.sources.store import Store
 from coverline.sources.tables import SchemaMismatch
 from coverline.workspace import materialize
@@ -62,7 +62,7 @@ def upsert(
         written = store.read(table).selectExpr("*", f"{where} AS place", f"IF(false, {where}, NULL) AS displaced")
         return Change(written, store.splits(table), base)
 
-    rivals = store.read(table, matching(rows.selectExpr(*key)))
+    rivals = store.read(table, around(rows.selectExpr(*key)))
     if set(rivals.columns) != set(rows.columns):
         raise SchemaMismatch(f"{store.root} holds a table {table} from another kind of source")
     rivals = rivals.selectExpr(*key, f"{rank} AS _rival", f"{where} AS displaced")
@@ -93,16 +93,21 @@ def replace_rows(
 
 def matching(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step that narrows a stored table to the rows with these keys. The first key column reaches the file scan."""
-    leading = F.col(keys.columns[0])
-    listed = [value for (value,) in keys.select(leading).distinct().orderBy(leading).take(_LISTED_VALUES + 1)]
-    if len(listed) <= _LISTED_VALUES:
-        nearby = leading.isin(listed)
-    else:
-        nearby = leading.between(listed[0], keys.select(F.max(leading)).first()[0])
-    wanted = broadcast_if_small(keys)
+    nearby, wanted = _nearby(keys), broadcast_if_small(keys)
     return lambda table: table.where(nearby).join(wanted, keys.columns, "left_semi")
 
 
+def around(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """:func:`matching` for readers to whom rows of other keys do no harm. Many keys narrow by their range alone.
+
+    Joining those would sort them anew for the table and for its patches, and one task would hold all these sorts.
+    """
+    nearby = _nearby(keys)
+    if not fits_broadcast(keys):
+        return lambda table: table.where(nearby)
+    return lambda table: table.where(nearby).join(keys.hint("broadcast"), keys.columns, "left_semi")
+
+
 def in_seasons(df: DataFrame, seasons: Sequence[int]) -> DataFrame:
     """The rows of these seasons; on a stored table the other seasons are not read."""
     return df.where(df["season"].isin(list(seasons)))
@@ -113,6 +118,15 @@ def seasons_of(df: DataFrame) -> list[int]:
     return df.selectExpr("sort_array(collect_set(season))").first()[0]
 
 
+def _nearby(keys: DataFrame) -> Column:
+    """A condition on the first key column that all the keys meet, and that the Parquet reader can use."""
+    leading = F.col(keys.columns[0])
+    listed = [value for (value,) in keys.select(leading).distinct().orderBy(leading).take(_LISTED_VALUES + 1)]
+    if len(listed) <= _LISTED_VALUES:
+        return leading.isin(listed)
+    return leading.between(listed[0], keys.select(F.max(leading)).first()[0])
+
+
 def _best_by_range(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Each key's best row, clustered for writing. One shuffle serves both the choice and the clustering."""
     ordinary, hot = split_hot(rows, key)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from coverline.operators.relational import broadcast_if_small
+from coverline.operators.relational import fits_broadcast
 
 _MARKS = "_patch int, _deleted boolean"
 
@@ -38,7 +38,16 @@ def patched(table: DataFrame, patches: DataFrame, key: Sequence[str], large: boo
     """The table with its patches applied. Keys are never null.
 
     Spark would shuffle the whole table for ``large`` patches. They may still name few keys, so those are measured.
+    If they are many, the table counts as the oldest patch, so that a task holds one sort and not those of a join too.
     """
-    keys = broadcast_if_small(patches.select(*key).distinct()) if large else patches.select(*key)
+    keys = patches.select(*key)
+    if large:
+        if not fits_broadcast(keys.distinct()):
+            return _standing(as_patch(table, None, -1).unionByName(patches), key).select(*table.columns)
+        keys = keys.distinct().hint("broadcast")
     untouched = table.join(keys, list(key), "left_anti").select(*table.columns)
-    return untouched.union(newest(patches, key).where("NOT _deleted").select(*table.columns))
+    return untouched.union(_standing(patches, key).select(*table.columns))
+
+
+def _standing(patches: DataFrame, key: Sequence[str]) -> DataFrame:
+    return newest(patches, key).where("NOT _deleted")

@@ -7,6 +7,7 @@ import pytest
 from coverline.operators import relational
 from coverline.plans import form, ingest
 from coverline.sources import store
+from coverline.streaming import jobs
 from tests.support.awkward import export_text
 from tests.support.tables import assert_same_rows, configured, scrape, stated, write_tables
 
@@ -45,6 +46,33 @@ def test_a_refresh_is_the_same_with_hot_keys_and_large_patches(spark, awkward_di
     assert_same_rows(refreshed, stated(awkward_dir, "team_form"))
 
 
+def test_large_deliveries_are_graded_without_sorting_their_keys_beside_the_tables(
+    awkward_dir, shuffles_of, monkeypatch
+):
+    def graded(spark):
+        rates = jobs.stream_hit_rates(spark, awkward_dir)
+        assert_same_rows(rates, stated(awkward_dir, "stream_hit_rates"))
+        return rates
+
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(store, "_SMALL_PATCH_BYTES", 0)
+    shuffles = shuffles_of(graded)
+    assert shuffles and not [columns for columns in shuffles if set(columns) <= {"game_id", "forecaster_id"}]
+
+
+def test_patches_with_many_keys_replace_and_delete_all_rows_of_a_key(spark, tmp_path, monkeypatch):
+    def table(*rows):
+        return spark.createDataFrame(rows, "team int, week int")
+
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(store, "_SMALL_PATCH_BYTES", 0)
+    output = store.Store(spark, str(tmp_path))
+    output.write("form", table((1, 1), (1, 1), (2, 1), (2, 2), (3, 1), (4, 1)))
+    output.patch("form", table((2, 3), (5, 1)), ["team"], table((2, 0), (3, 0), (4, 0)).select("team"))
+    output.patch("form", table((4, 2), (4, 3)), ["team"])
+    assert sorted(map(tuple, output.read("form").collect())) == [(1, 1), (1, 1), (2, 3), (4, 2), (4, 3), (5, 1)]
+
+
 def test_two_games_of_a_week_are_rounded_alike_for_hot_and_ordinary_teams(spark, tmp_path, monkeypatch):
     rates = {"2016-09-11": 0.1, "2016-09-15": 0.2, "2016-09-18": 0.3, "2016-09-25": 0.4}
     records = [scrape(number, day, home_third=rate) for number, (day, rate) in enumerate(rates.items())]
