@@ -6,12 +6,13 @@ Every learner takes scaled examples with the labels ``home_win``, ``margin`` and
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import ProbabilisticClassifier
 from pyspark.sql import DataFrame
 
@@ -97,11 +98,8 @@ class SparkLearner(Learner):
     output: str = "probability"
 
     def fit(self, examples: DataFrame, features: Sequence[str], setting: float) -> Predictor:
-        estimator = self.estimator.copy({self.estimator.getParam(self.parameter): setting})
-        stages = [trees.fit_estimator(estimator, examples, features, LABELS[self.output])]
-        if isinstance(estimator, ProbabilisticClassifier):
-            stages.append(trees.ClassProbability())
-        return Predictor(tuple(features), stages, self.output)
+        model = trees.fit_estimator(self._at(setting), examples, features, LABELS[self.output])
+        return self._predictor(model, features)
 
     def eliminate(self, examples: DataFrame, features: Sequence[str], keep: int) -> list[list[Predictor]]:
         shuffles = cache(lambda: Shuffles(examples.select(*features, LABELS[self.output]), features))
@@ -113,10 +111,28 @@ class SparkLearner(Learner):
             return list(shuffles().importances(model, model.features, SCORES[self.output])[1].values())
 
         def path_of(setting: float) -> list[Predictor]:
-            left, path = list(features), [self.fit(examples, features, setting)]
+            left, path = list(features), [fit(features, setting)]
             while len(left) > keep:
                 del left[np.argmin(importances(path[-1]))]
-                path.append(self.fit(examples, left, setting))
+                path.append(fit(left, setting))
             return path
 
-        return concurrently(examples.sparkSession, path_of, self.settings)
+        with self._refitting(examples, features) as fit:
+            return concurrently(examples.sparkSession, path_of, self.settings)
+
+    @contextmanager
+    def _refitting(self, examples: DataFrame, features: Sequence[str]) -> Iterator[Callable[..., Predictor]]:
+        """:meth:`fit` on these examples, for some of the features and a setting. Trees share their passes."""
+        estimators, label = [self._at(setting) for setting in self.settings], LABELS[self.output]
+        if trees.share_bins(estimators, examples, features, label):
+            with trees.on_shared_bins(estimators[0], examples, features, label) as fit:
+                yield lambda kept, setting: self._predictor(fit(self._at(setting), kept), kept)
+        else:
+            yield partial(self.fit, examples)
+
+    def _at(self, setting: float) -> Estimator:
+        return self.estimator.copy({self.estimator.getParam(self.parameter): setting})
+
+    def _predictor(self, model: PipelineModel, features: Sequence[str]) -> Predictor:
+        probability = [trees.ClassProbability()] if isinstance(self.estimator, ProbabilisticClassifier) else []
+        return Predictor(tuple(features), [model, *probability], self.output)
